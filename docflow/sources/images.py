@@ -1,0 +1,115 @@
+"""A recogniser for greyscale images of dot-matrix capitals, such as labels and fax headers. Needs no other package.
+
+It is not general OCR. For scans and photographs, pass ``formats.tesseract_text`` or another recogniser.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+# The common 5 x 7 dot-matrix font: each character's seven rows in hexadecimal, the leftmost dot being the top bit.
+FONT = {
+    "A": "0E 11 11 11 1F 11 11", "B": "1E 11 11 1E 11 11 1E", "C": "0E 11 10 10 10 11 0E",
+    "D": "1C 12 11 11 11 12 1C", "E": "1F 10 10 1E 10 10 1F", "F": "1F 10 10 1E 10 10 10",
+    "G": "0E 11 10 17 11 11 0F", "H": "11 11 11 1F 11 11 11", "I": "0E 04 04 04 04 04 0E",
+    "J": "07 02 02 02 02 12 0C", "K": "11 12 14 18 14 12 11", "L": "10 10 10 10 10 10 1F",
+    "M": "11 1B 15 15 11 11 11", "N": "11 11 19 15 13 11 11", "O": "0E 11 11 11 11 11 0E",
+    "P": "1E 11 11 1E 10 10 10", "Q": "0E 11 11 11 15 12 0D", "R": "1E 11 11 1E 14 12 11",
+    "S": "0F 10 10 0E 01 01 1E", "T": "1F 04 04 04 04 04 04", "U": "11 11 11 11 11 11 0E",
+    "V": "11 11 11 11 11 0A 04", "W": "11 11 11 15 15 15 0A", "X": "11 11 0A 04 0A 11 11",
+    "Y": "11 11 11 0A 04 04 04", "Z": "1F 01 02 04 08 10 1F", "0": "0E 11 13 15 19 11 0E",
+    "1": "04 0C 04 04 04 04 0E", "2": "0E 11 01 02 04 08 1F", "3": "1F 02 04 02 01 11 0E",
+    "4": "02 06 0A 12 1F 02 02", "5": "1F 10 1E 01 01 11 0E", "6": "06 08 10 1E 11 11 0E",
+    "7": "1F 01 02 04 08 08 08", "8": "0E 11 11 0E 11 11 0E", "9": "0E 11 11 0F 01 02 0C",
+    " ": "00 00 00 00 00 00 00", ".": "00 00 00 00 00 0C 0C", ",": "00 00 00 00 0C 04 08",
+    ":": "00 0C 0C 00 0C 0C 00", "-": "00 00 00 1F 00 00 00", "/": "00 01 02 04 08 10 00",
+}
+_CELL_WIDTH, _GLYPH_HEIGHT = 6, 7
+_CHARACTERS = np.array(list(FONT))
+_ROWS = np.frombuffer(bytes.fromhex(" ".join(FONT.values())), np.uint8).reshape(len(FONT), _GLYPH_HEIGHT, 1)
+_GLYPHS = np.unpackbits(_ROWS << 3, axis=2)[:, :, :_CELL_WIDTH].reshape(len(FONT), -1).astype(np.float32)
+
+
+def block_capitals(content: bytes) -> str:
+    """The lines of text in a PNG or JPEG image. Raises if the image is damaged or shows anything else."""
+    if content.startswith(b"\x89PNG"):
+        ink = _png_ink(content)
+    elif content.startswith(b"\xff\xd8"):
+        ink = _jpeg_ink(content)
+    else:
+        raise ValueError("not a PNG or JPEG image")
+    if not ink.any():
+        return ""
+    rows, columns = (np.flatnonzero(np.diff(ink, axis=a, prepend=False, append=False).any(axis=1 - a)) for a in (0, 1))
+    dot = np.gcd.reduce(np.concatenate([np.diff(rows), np.diff(columns)]))
+    dots = np.pad(ink[rows[0] : rows[-1] : dot, columns[0] : columns[-1] : dot], _GLYPH_HEIGHT)
+    lines = []
+    while dots.any():
+        top = dots.any(axis=1).argmax()
+        lines.append(_read_line(dots[top : top + _GLYPH_HEIGHT]))
+        dots = dots[top + _GLYPH_HEIGHT :]
+    return "\n".join(lines)
+
+
+def _read_line(dots: np.ndarray) -> str:
+    """Match each character cell to the nearest glyph, at the alignment of cells that leaves the fewest wrong dots."""
+    readings = []
+    for shift in range(_CELL_WIDTH):
+        n_cells = (dots.shape[1] - shift) // _CELL_WIDTH
+        cells = dots[:, shift : shift + n_cells * _CELL_WIDTH].reshape(_GLYPH_HEIGHT, n_cells, _CELL_WIDTH)
+        cells = cells.swapaxes(0, 1).reshape(n_cells, -1).astype(np.float32)
+        wrong = cells @ (1 - _GLYPHS).T + (1 - cells) @ _GLYPHS.T
+        readings.append((wrong.min(axis=1).sum(), "".join(_CHARACTERS[wrong.argmin(axis=1)]).strip()))
+    n_wrong, text = min(readings)
+    if n_wrong > dots.sum() / 4:
+        raise ValueError("the image does not show block capitals and needs a full recogniser")
+    return text
+
+
+def _png_ink(content: bytes) -> np.ndarray:
+    """Which pixels of an unfiltered greyscale PNG are dark."""
+    width, height, depth, colour, _, _, interlaced = struct.unpack_from(">IIBBBBB", content, 16)
+    position, packed = 8, b""
+    while (chunk := struct.unpack_from(">I4s", content, position))[1] != b"IEND":
+        packed += content[position + 8 : position + 8 + chunk[0]] if chunk[1] == b"IDAT" else b""
+        position += chunk[0] + 12
+    lines = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(height, -1)
+    if colour or interlaced or depth not in (1, 8) or lines[:, 0].any():
+        raise ValueError("the PNG is not plain greyscale and needs a full recogniser")
+    return (np.unpackbits(lines[:, 1:], axis=1) == 0 if depth == 1 else lines[:, 1:] < 128)[:, :width]
+
+
+def _jpeg_ink(content: bytes) -> np.ndarray:
+    """Which 8 x 8 blocks of a baseline greyscale JPEG are dark. A block's mean is its first coefficient."""
+    position, marker, frame, codes = 2, None, None, {}
+    while marker != 0xFFDA:
+        marker, length = struct.unpack_from(">HH", content, position)
+        body, position = content[position + 4 : position + 2 + length], position + 2 + length
+        frame = struct.unpack_from(">xHHB", body) if marker == 0xFFC0 else frame
+        while marker == 0xFFC4 and body:
+            counts, symbols, code = body[1:17], iter(body[17:]), 0
+            for size, count in enumerate(counts, 1):
+                codes |= {(body[0] >> 4, f"{code + i:0{size}b}"): next(symbols) for i in range(count)}
+                code = (code + count) * 2
+            body = body[17 + sum(counts) :]
+    if frame is None or frame[2] != 1 or not content.endswith(b"\xff\xd9"):
+        raise ValueError("the JPEG is cut, or is not baseline greyscale and needs a full recogniser")
+    bits, at = "".join(f"{byte:08b}" for byte in content[position:-2].replace(b"\xff\x00", b"\xff")), 0
+
+    def read(table: int) -> tuple[int, int]:
+        """The next symbol and the signed number that follows it."""
+        nonlocal at
+        size = next(size for size in range(1, 17) if (table, bits[at : at + size]) in codes)
+        symbol = codes[table, bits[at : at + size]]
+        digits, at = bits[at + size : at + size + symbol % 16], at + size + symbol % 16
+        return symbol, int(digits or "0", 2) - (2 ** len(digits) - 1) * digits.startswith("0")
+
+    means = np.zeros((-(-frame[0] // 8), -(-frame[1] // 8)), int)
+    for block in range(means.size):
+        means.flat[block], coefficient = read(0)[1], 1
+        while coefficient < 64 and (symbol := read(1)[0]):
+            coefficient += symbol // 16 + 1
+    return means.cumsum().reshape(means.shape) < 0
