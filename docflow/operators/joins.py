@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docflow.session import BROADCAST_BYTES, ROWS_PER_TASK, materialize
+from docflow.session import BROADCAST_BYTES, ROWS_PER_TASK, is_tiny, materialize
 
 # Only the largest keys are split. Any other key holds less than 1/4096 of the rows, and is joined as it is.
 MAX_HOT_KEYS = 4096
@@ -35,10 +35,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The count reads the key columns only and is combined before the shuffle. The result has at most
     ``MAX_HOT_KEYS`` rows whatever the size of the input.
     """
-    share = F.count("*") / ROWS_PER_TASK.value(rows.sparkSession)
+    if is_tiny(rows):
+        return None
+    limit = ROWS_PER_TASK.value(rows.sparkSession)
     hot = (
         rows.groupBy(*keys)
-        .agg(F.ceil(share).alias("_splits"))
+        .agg(F.ceil(F.count("*") / limit).alias("_splits"))
         .where("_splits > 1")
         .orderBy(F.desc("_splits"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -74,6 +76,8 @@ def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: st
 
     Few requests are broadcast, so the table is scanned in place and never shuffled. Many take a salted join.
     """
+    if is_tiny(table):
+        return requests.join(table, list(keys))
     requests = materialize(requests)
     if fits_broadcast(requests):
         return F.broadcast(requests).join(table, list(keys))

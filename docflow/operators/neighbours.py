@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from docflow.functions import vectors
 from docflow.operators.joins import fits_broadcast, lookup
 from docflow.operators.ordering import top_per_group
-from docflow.session import BROADCAST_BYTES, TILE_ROWS, materialize
+from docflow.session import BROADCAST_BYTES, TILE_ROWS, is_tiny, materialize
 
 METRICS = ("l2", "cosine")
 
@@ -105,6 +105,8 @@ class _Search:
 
 def _search_groups(search: _Search, queries: DataFrame, candidates: DataFrame, within: str) -> DataFrame:
     """Give every group that both sides have a grid of tiles that fits its size."""
+    if is_tiny(queries) and is_tiny(candidates):
+        return _search_tiles(search, queries, candidates, [within], F.lit(1), F.lit(1))
     tile_rows = TILE_ROWS.value(queries.sparkSession)
     sides = queries.select(within, F.lit(True).alias("asks")).union(candidates.select(within, F.lit(False)))
     grids = materialize(
@@ -129,7 +131,7 @@ def _search_all(search: _Search, queries: DataFrame, candidates: DataFrame) -> D
     n_queries, n_candidates = queries.count(), candidates.count()
     if min(n_queries, n_candidates) * search.width * 8 > BROADCAST_BYTES.value(spark):
         tile_rows = TILE_ROWS.value(spark)
-        rows, columns = (F.lit(max(1, math.ceil(n / tile_rows))).cast("long") for n in (n_queries, n_candidates))
+        rows, columns = (F.lit(max(1, math.ceil(n / tile_rows))) for n in (n_queries, n_candidates))
         return _search_tiles(search, queries, candidates, [], rows, columns)
 
     few_queries = n_queries < n_candidates
@@ -160,7 +162,7 @@ def _search_tiles(
         return F.pmod(F.xxhash64(row_id), count)
 
     def each_of(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
     asking = place(queries, one_of(rows, search.query_id), each_of(columns), search.query_fields)
     offered = place(candidates, each_of(rows), one_of(columns, search.candidate_id), search.candidate_fields)

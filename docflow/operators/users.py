@@ -80,7 +80,7 @@ def _decide(change: dict, facts: Facts) -> str | Facts:
 def _replay(log: DataFrame, opening: DataFrame) -> DataFrame:
     """Give every change of every slice its ``reason`` for rejection or its ``writes``."""
     schema = T.StructType.fromDDL(_VERDICTS)
-    writes_type = to_arrow_schema(schema).field("writes").type
+    arrow_schema = to_arrow_schema(schema)
 
     def replay_slice(changes: pa.Table, known: pa.Table) -> pa.Table:
         changes = changes.sort_by([("requested_at", "ascending"), ("change_id", "ascending")])
@@ -93,7 +93,7 @@ def _replay(log: DataFrame, opening: DataFrame) -> DataFrame:
             reasons.append(reason)
             writes.append([(*fact, value) for fact, value in written.items()])
         judged = changes.append_column("reason", pa.array(reasons, pa.string()))
-        return judged.append_column("writes", pa.array(writes, writes_type))
+        return judged.append_column("writes", pa.array(writes, arrow_schema.field("writes").type)).cast(arrow_schema)
 
     return log.groupBy("slice").cogroup(opening.groupBy("opens")).applyInArrow(replay_slice, schema)
 

@@ -17,7 +17,6 @@ from docflow.operators.extraction import decode_files, is_top_level
 from docflow.operators.file_index import FileIndex
 from docflow.plans.corpus import keep_readable
 from docflow.schemas import STORED_VECTOR_WIDTH, TABLES
-from docflow.session import materialize
 from docflow.sources.files import read_files
 from docflow.sources.store import Table, Workspace
 from docflow.sources.tables import read_table

@@ -29,6 +29,10 @@ BROADCAST_BYTES = Setting("spark.docflow.broadcastBytes", 32 * 1024 * 1024)
 # Exact search compares about this many queries with as many candidates at a time.
 TILE_ROWS = Setting("spark.docflow.tileRows", 8192)
 
+_NARROW_ROW_BYTES = 64
+_BYTES_WORTH_A_TASK = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session in UTC with adaptive execution; ``conf`` overrides any default."""
@@ -73,11 +77,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size, from the sizes of its files. Runs no job; huge if nothing is known."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` is no more than one task's worth, so that it cannot be skewed enough to matter."""
+    return estimated_bytes(rows) <= ROWS_PER_TASK.value(rows.sparkSession) * _NARROW_ROW_BYTES
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that is too small to occupy the cluster out to every core; a large scan is left alone.
+    """Deal a scan that is too small to occupy the cluster out to more cores; a large or a tiny one is left alone.
 
     Call it on a plain scan before costly per-row work: a Parquet row group is never split, so a small table
     would otherwise be processed by one task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan

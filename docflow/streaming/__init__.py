@@ -1 +1,12 @@
 """Structured Streaming jobs. Each works off what has arrived, or with ``follow`` keeps running, and can be resumed."""
+
+from docflow.streaming import objects, prompts, retrieval, uploads
+
+JOBS = (
+    objects.stream_object_catalog,
+    prompts.stream_sanitize_prompts,
+    retrieval.stream_index_files,
+    retrieval.stream_answer_sessions,
+    uploads.stream_upload_catalog,
+    uploads.stream_document_jobs,
+)
