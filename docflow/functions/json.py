@@ -22,27 +22,46 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is one strict JSON object with only white space around it, else null."""
+    return _parse(text, "variant")
+
+
+def parse_as(text: Column, fields: str) -> Column:
+    """A strict JSON object as a struct of the ``fields``, given in DDL and read as by ``read_as``; else null."""
+    schema = T.StructType.fromDDL(fields)
+    return let(_parse(text, outline(schema)), lambda outlined: _convert(outlined, schema, False))
+
+
+def _parse(text: Column, target: str) -> Column:
     allow_repeated_names(SparkSession.active())
 
     def parse(source: Column) -> Column:
         # The parser ignores whatever follows the first value, so parse [text, seal] and insist on reaching the
-        # seal. It is a hash of the text, which the text itself cannot contain.
+        # seal. It is a hash of the text, so no text brings its own.
         seal = F.xxhash64(source)
         pair = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
-        value = let(pair, lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == seal, member(p, 0)))
-        return F.when(source.rlike(r"\A\s*\{"), value)
+
+        def unseal(both: Column) -> Column:
+            return F.when(F.try_variant_get(both, "$[1]", "bigint") == seal, F.try_variant_get(both, "$[0]", target))
+
+        return F.when(source.rlike(r"\A\s*\{"), let(pair, unseal))
 
     return let(text, parse)
 
 
-def parse_as(text: Column, fields: str) -> Column:
-    """A strict JSON object as a struct of the ``fields``, given in DDL and read as by ``read_as``; else null."""
-    return let(parse_object(text), lambda value: read_as(value, T.StructType.fromDDL(fields)))
+def outline(data_type: T.DataType) -> str:
+    """The type with variants in place of its scalars. Casting to it takes a value apart in one pass."""
+    if isinstance(data_type, T.StructType):
+        return f"struct<{','.join(f'`{field.name}`:{outline(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{outline(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<string,{outline(data_type.valueType)}>"
+    return "variant"
 
 
-def member(value: Column, name: str | int) -> Column:
-    """An object's field or a list's element as a variant; null if there is none. Names are case-sensitive."""
-    return F.try_variant_get(value, f"$[{name}]" if isinstance(name, int) else f'$["{name}"]', "variant")
+def member(value: Column, name: str) -> Column:
+    """An object's field as a variant; null if there is none. Names are case-sensitive."""
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
 
 
 def entries(value: Column) -> Column:
@@ -50,11 +69,6 @@ def entries(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def elements(value: Column) -> Column:
-    """A list as an array of variants; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def is_string(value: Column) -> Column:
     """Whether the variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
@@ -76,12 +90,21 @@ def read_as(value: Column, data_type: T.DataType, skip_misfits: bool = False) ->
     Numbers may be quoted if they are plain digits; nothing else is converted. Decimals round halves away from
     zero. A list element of the wrong type becomes null in its place, or is left out with ``skip_misfits``.
     """
+    if isinstance(data_type, T.AtomicType):
+        return _convert(value, data_type, skip_misfits)
+    return let(value.try_cast(outline(data_type)), lambda outlined: _convert(outlined, data_type, skip_misfits))
+
+
+def _convert(value: Column, data_type: T.DataType, skip_misfits: bool) -> Column:
+    """Turn a value of the type's ``outline`` into one of the type."""
     if isinstance(data_type, T.StructType):
-        fields = [read_as(member(value, f.name), f.dataType, skip_misfits).alias(f.name) for f in data_type]
-        return F.when(entries(value).isNotNull(), F.struct(*fields))
+        fields = [_convert(value[f.name], f.dataType, skip_misfits).alias(f.name) for f in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
-        items = F.transform(elements(value), lambda item: read_as(item, data_type.elementType, skip_misfits))
+        items = F.transform(value, lambda item: _convert(item, data_type.elementType, skip_misfits))
         return F.filter(items, lambda item: item.isNotNull()) if skip_misfits else items
+    if isinstance(data_type, T.VariantType):
+        return value
 
     text = value.try_cast("string")
     if isinstance(data_type, T.StringType):

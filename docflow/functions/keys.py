@@ -34,4 +34,5 @@ def decode_key(raw_key: Column) -> Column:
     """Undo the URL encoding of a notified key. Malformed escapes stay, and each invalid byte becomes U+FFFD."""
     escaped = F.regexp_replace(raw_key, "%(?![0-9A-Fa-f]{2})", "%25")
     # The JVM would replace the three bytes of an encoded surrogate with a single U+FFFD.
-    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB][0-9A-F])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB][0-9A-F])", "%FF"))
+    return F.when(raw_key.contains("%"), decoded).otherwise(F.replace(raw_key, F.lit("+"), F.lit(" ")))

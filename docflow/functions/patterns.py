@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,29 +41,35 @@ def any_phrase(phrases: Iterable[str]) -> str:
     return "|".join(map(re.escape, phrases)) or "(?!)"
 
 
+def contains_any(text: Column, phrases: Iterable[str]) -> Column:
+    """Whether any of the phrases occurs literally, also inside a longer word."""
+    return reduce(or_, [text.contains(phrase) for phrase in phrases], F.lit(False))
+
+
 def lexicon_words(text: Column, lexicon: Iterable[str] = PROFANITY) -> Column:
     """The distinct words of the lexicon that occur as whole words, in lower case and alphabetical order."""
     known = F.split(F.lit(" ".join(word.lower() for word in lexicon if word.isalpha())), " ")
     return F.sort_array(F.array_intersect(words(text), known))
 
 
-def _without_backtracking(pattern: str) -> str:
-    """An equivalent of ``word.*word.*...`` that reads each line once; other patterns are returned as they are.
+def _occurs(text: Column, pattern: str) -> Column:
+    """Whether an injection pattern occurs, with two shortcuts for those of the form ``word.*word.*...``.
 
-    If such a pattern matches a line at all, it matches with the first occurrence of each word. Without that
-    shortcut a text that repeats the leading words, as an attacker's may, takes polynomial time.
+    Such a pattern needs its first word, which is cheap to look for. And if it matches a line at all, it matches with
+    the first occurrence of each word, so nothing need be retried. Otherwise a text that repeats the leading words,
+    as an attacker's may, would take polynomial time.
     """
-    if not re.fullmatch(r"([\w ]+\.\*)+([\w ]+|\([\w |]+\))", pattern):
-        return pattern
-    return "(?m)^" + "".join(f"(?>.*?{step})" for step in pattern.split(".*"))
+    if not re.fullmatch(r"[\w ]+(\.\*[\w ]+)*(\.\*\([\w |]+\))?", pattern, re.ASCII):
+        return text.rlike("(?iud)" + pattern)
+    steps = pattern.split(".*")
+    # Only i and s have other cases (dotted, dotless, long) that lower-casing does not turn into them.
+    plausible = F.lower(text).contains(max(re.split("[is]", steps[0].lower()), key=len))
+    return plausible & text.rlike("(?iudm)^" + "".join(f"(?>.*?{step})" for step in steps))
 
 
 def injection_numbers(text: Column, patterns: Sequence[str] = INJECTION_PATTERNS) -> Column:
     """The numbers, from 1 and ascending, of the injection patterns that occur in the text."""
-    numbers = [
-        F.when(text.rlike("(?iud)" + _without_backtracking(pattern)), number).otherwise(0)
-        for number, pattern in enumerate(patterns, 1)
-    ]
+    numbers = [F.when(_occurs(text, pattern), number).otherwise(0) for number, pattern in enumerate(patterns, 1)]
     return F.array_remove(F.array(*numbers), 0)
 
 

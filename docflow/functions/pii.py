@@ -63,7 +63,10 @@ PATTERNS = {
 DEFAULT_ENTITIES = ("EMAIL_ADDRESS", "PHONE_NUMBER", "IN_AADHAAR")
 ALL_ENTITIES = tuple(PATTERNS)
 
-_FINDINGS = "array<struct<start:int,entity:string,matched:string>>"
+FINDINGS = "array<struct<start:int,entity:string,matched:string>>"
+
+# No pattern looks further back than this many characters.
+_CONTEXT = 16
 
 
 def _in_priority_order(entities: Iterable[str]) -> list[str]:
@@ -74,29 +77,33 @@ def _in_priority_order(entities: Iterable[str]) -> list[str]:
 
 
 def _any_of(entities: Iterable[str]) -> str:
-    return "|".join(f"({PATTERNS[entity]})" for entity in _in_priority_order(entities))
+    # Nothing starts in the middle of a word, and one test of that saves trying every entity at most positions.
+    alternatives = "|".join(PATTERNS[entity] for entity in _in_priority_order(entities))
+    return rf"(?>(?![a-z])|(?<![A-Za-z])|\G)(?:{alternatives})"
 
 
 def contains_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
     """Whether the text has any finding."""
     found = text.rlike(_any_of(entities))
-    # Most text has neither an at sign nor a digit, and that is much cheaper to see.
-    return text.rlike("[@0-9]") & found if set(entities) <= set(DEFAULT_ENTITIES) else found
+    if not set(entities) <= set(DEFAULT_ENTITIES):
+        return found
+    # Most text has neither an at sign nor four digits in a row, and that is much cheaper to see.
+    return (text.contains("@") | text.rlike("[0-9][0-9]{3}")) & found
 
 
 def _pieces(text: Column, entities: Iterable[str]) -> Column:
-    """The text as a list of (gap, entity, matched): plain text and the finding after it. The last has no finding."""
-    pattern = _any_of(entities)
-    names = _in_priority_order(entities)
-    groups = [F.regexp_extract_all(text, F.lit(pattern), i).alias(name) for i, name in enumerate(names, 1)]
-    return F.transform(
-        F.arrays_zip(F.split(text, pattern).alias("gap"), *groups),
-        lambda piece: F.struct(
-            piece["gap"].alias("gap"),
-            F.coalesce(*[F.when(piece[name] != "", name) for name in names]).alias("entity"),
-            F.concat(*[piece[name] for name in names]).alias("matched"),
-        ),
-    )
+    """The text as a list of (gap, entity, matched): plain text and the finding after it, which the end lacks."""
+    step = F.lit(rf"(?s)(.*?)({_any_of(entities)}|\z)")
+
+    def piece(gap: Column, matched: Column) -> Column:
+        in_context = F.concat(F.lpad(F.right(gap, F.lit(_CONTEXT)), _CONTEXT, " "), matched)
+        named = [
+            F.when(in_context.rlike(rf"(?s)\A.{{{_CONTEXT}}}(?:{PATTERNS[entity]})\z"), entity)
+            for entity in _in_priority_order(entities)
+        ]
+        return F.struct(gap.alias("gap"), F.coalesce(*named).alias("entity"), matched.alias("matched"))
+
+    return F.zip_with(F.regexp_extract_all(text, step, 1), F.regexp_extract_all(text, step, 2), piece)
 
 
 def count_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
@@ -107,18 +114,20 @@ def count_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Colum
 def find_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
     """The findings in order, as (start, entity, matched), with ``start`` counted from 1."""
 
-    def extend(ends: Column, piece: Column) -> Column:
-        return F.concat(ends, F.array(F.element_at(ends, -1) + F.length(piece["gap"]) + F.length(piece["matched"])))
+    def extend(starts: Column, piece: Column) -> Column:
+        end = F.element_at(starts, -1) + F.length(piece["gap"]) + F.length(piece["matched"])
+        return F.concat(starts, F.array(end))
+
+    def finding(piece: Column, gap_start: Column) -> Column:
+        start = gap_start + F.length(piece["gap"])
+        return F.when(piece["matched"] != "", F.struct(start, piece["entity"], piece["matched"]))
 
     def locate(pieces: Column) -> Column:
         gap_starts = F.aggregate(pieces, F.array(F.lit(1)), extend)
-        located = F.zip_with(
-            pieces, gap_starts, lambda piece, at: F.struct(at + F.length(piece["gap"]), piece["entity"], piece["matched"])
-        )
-        return F.slice(located, 1, F.size(pieces) - 1).cast(_FINDINGS)
+        return F.filter(F.zip_with(pieces, gap_starts, finding), lambda found: found.isNotNull()).cast(FINDINGS)
 
-    found = let(_pieces(text, entities), locate)
-    return F.when(contains_pii(text, entities), found).otherwise(F.array().cast(_FINDINGS))
+    located = let(_pieces(text, entities), locate)
+    return F.when(contains_pii(text, entities), located).otherwise(F.array().cast(FINDINGS))
 
 
 def redact(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -56,7 +56,7 @@ class RecordSchema:
         failure = F.when(value.isNull(), "not_object")
         for declared in self.struct:
             item = json.member(value, declared.name)
-            valid = _fits(item, declared.dataType)
+            valid = let(item.try_cast(json.outline(declared.dataType)), partial(_fits, data_type=declared.dataType))
             if declared.name in self.patterns:
                 valid = valid & item.try_cast("string").rlike(rf"\A(?:{self.patterns[declared.name]})\z")
             if declared.name in self.empty_when:
@@ -75,14 +75,13 @@ class RecordSchema:
 
 
 def _fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether a variant is a value of the type. Never null."""
+    """Whether a value of the type's outline is a value of the type. Never null."""
     if isinstance(data_type, T.StructType):
-        members = [_fits(json.member(value, f.name), f.dataType) for f in data_type]
-        fits = reduce(and_, members, json.entries(value).isNotNull())
+        fits = reduce(and_, [_fits(value[f.name], f.dataType) for f in data_type], value.isNotNull())
     elif isinstance(data_type, T.ArrayType):
-        fits = F.forall(json.elements(value), lambda item: _fits(item, data_type.elementType))
+        fits = F.forall(value, lambda item: _fits(item, data_type.elementType))
     elif isinstance(data_type, T.MapType):
-        fits = F.forall(F.map_values(json.entries(value)), lambda item: _fits(item, data_type.valueType))
+        fits = F.forall(F.map_values(value), lambda item: _fits(item, data_type.valueType))
     elif isinstance(data_type, T.NumericType):
         fits = json.is_number(value) & json.read_as(value, data_type).isNotNull()
     elif isinstance(data_type, T.StringType):

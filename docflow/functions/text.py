@@ -23,7 +23,7 @@ def or_empty(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?", 0)
 
 
 def has_content(text: Column) -> Column:

@@ -33,7 +33,8 @@ def parse_iso(text: Column) -> Column:
     """ISO 8601 text as a timestamp, in UTC unless it gives an offset; null if it is anything else."""
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
     zoned = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_OFFSET}\z"), with_seconds)
+        F.when(text.rlike(rf"\A(?=.{{16}}:){_DATE}{_TIME}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"\A{_DATE}{_TIME}{_OFFSET}\z"), with_seconds)
         .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
         .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )

@@ -29,7 +29,8 @@ def terms(text: Column) -> Column:
     """The distinct words and pairs of neighbouring words of a text, and the empty term, which every text has."""
 
     def with_pairs(found: Column) -> Column:
-        pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.concat_ws(" ", a, b))
+        following = F.slice(found, 2, F.size(found))
+        pairs = F.zip_with(F.slice(found, 1, F.size(following)), following, lambda a, b: F.concat(a, F.lit(" "), b))
         return F.array_distinct(F.concat(found, pairs, F.array(F.lit(""))))
 
     return let(words(or_empty(text)), with_pairs)
@@ -50,7 +51,8 @@ class TextClassifier:
         """
         rows = examples.select("text", "label", F.col("weight").cast("double"))
         for label, weight in (priors or {}).items():
-            rows = rows.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(label), F.lit(weight)))
+            prior = rows.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(label), F.lit(weight))
+            rows = rows.union(prior)
         # Every step of the solver is a job over these rows, so they are packed into as few tasks as their size allows.
         rows = materialize(rows.select(terms(F.col("text")).alias("_terms"), "label", "weight").hint("rebalance"))
         total_weight, n_labels = rows.agg(F.sum("weight"), F.count_distinct("label")).first()
@@ -58,7 +60,13 @@ class TextClassifier:
             raise ValueError("There is nothing to learn from.")
         stages = [
             StringIndexer(inputCol="_label", outputCol="_target", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=max(1, MAX_COEFFICIENTS // n_labels)),
+            CountVectorizer(
+                inputCol="_terms",
+                outputCol="_features",
+                vocabSize=max(1, MAX_COEFFICIENTS // n_labels),
+                # With enough examples, a term that was seen only once is noise.
+                minDF=2 if total_weight > 1000 else 1,
+            ),
             LogisticRegression(
                 featuresCol="_features",
                 labelCol="_target",
@@ -72,8 +80,6 @@ class TextClassifier:
                 tol=1e-3,
             ),
         ]
-        # With enough examples, a term that was seen only once is noise.
-        stages[1].setMinDF(2 if total_weight > 1000 else 1)
         return cls(Pipeline(stages=stages).fit(rows.withColumnRenamed("label", "_label")))
 
     @classmethod
@@ -112,9 +118,8 @@ class SentenceScorer:
         to be the one with the term that is most typical of positive texts.
         """
         label = F.col("label")
-        pieces = examples.select(key, "label", F.explode(sentences(F.col("text"))).alias("text"))
-        pieces = materialize(pieces.withColumn("terms", terms(F.col("text"))))
-        occurrences = pieces.withColumn("term", F.explode("terms"))
+        pieces = examples.select(key, "label", F.posexplode(sentences(F.col("text"))).alias("position", "text"))
+        occurrences = pieces.select(key, "label", "position", F.explode(terms(F.col("text"))).alias("term"))
         # The constant in the divisor keeps a term that was seen once or twice from looking typical.
         telling = (
             occurrences.groupBy(F.xxhash64("term").alias("term_id"))
@@ -123,13 +128,14 @@ class SentenceScorer:
             .orderBy(F.desc("typical"), "term_id")
             .limit(MAX_TELLING_TERMS)
         )
-        positives = (
+        culprits = (
             occurrences.where(label)
             .join(F.broadcast(telling), F.xxhash64("term") == F.col("term_id"), "left")
             .groupBy(key)
-            .agg(F.max(F.struct("typical", "text"))["text"].alias("text"))
-            .select("text", F.lit("1").alias("label"), F.lit(_POSITIVE_WEIGHT).alias("weight"))
+            .agg(F.max_by("position", F.struct("typical", "position")).alias("position"))
         )
+        positives = pieces.where(label).join(culprits, [key, "position"])
+        positives = positives.select("text", F.lit("1").alias("label"), F.lit(_POSITIVE_WEIGHT).alias("weight"))
         negatives = pieces.where(~label).select("text", F.lit("0"), F.lit(1.0))
         return cls(TextClassifier.fit(positives.union(negatives), priors={"0": 1.0, "1": 0.1}))
 

@@ -29,12 +29,14 @@ class LanguageModel(Protocol):
 class LiveModel:
     """A caller's model. ``load`` runs once per worker and returns a function from a prompt to its reply.
 
-    Each task keeps up to ``concurrency`` calls in flight. Replies are stored in the shared folder before anything
-    reads them, so using the result twice, or losing an executor afterwards, repeats no call.
+    Prompts are dealt out evenly to ``tasks`` tasks, by default one per core, and each keeps up to ``concurrency``
+    calls in flight. Replies are stored in the shared folder before anything reads them, so using the result twice,
+    or losing an executor afterwards, repeats no call.
     """
 
-    def __init__(self, load: Callable[[], Callable[[str], str]], concurrency: int = 1):
+    def __init__(self, load: Callable[[], Callable[[str], str]], concurrency: int = 1, tasks: int | None = None):
         self.load = once_per_worker(load)
+        self.tasks = tasks
         self.concurrency = concurrency
 
     def complete(self, requests: DataFrame, task: str, subject: str, attempt: int = 1) -> DataFrame:
@@ -48,7 +50,8 @@ class LiveModel:
                     results = (pool.map if concurrency > 1 else map)(lambda prompt: _call(model, prompt), prompts)
                     yield pd.DataFrame(list(results), columns=["called", "reply", "model_error"])
 
-        answered = requests.withColumn("_call", call.asNondeterministic()("prompt"))
+        dealt = requests.repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism, subject)
+        answered = dealt.withColumn("_call", call.asNondeterministic()("prompt"))
         return materialize(answered.select(*requests.columns, "_call.*"))
 
 

@@ -128,12 +128,13 @@ def strip_echo(reply: Column, prompt: Column | None = None) -> Column:
     return strip(answer)
 
 
-def summarize(answers: DataFrame, model: LanguageModel | None = None, template: str = SUMMARY_TEMPLATE) -> DataFrame:
+def summarize(
+    answers: DataFrame, answer: Column, model: LanguageModel | None = None, template: str = SUMMARY_TEMPLATE
+) -> DataFrame:
     """Add a two-sentence ``summary``, and a ``summary_error``, to each row whose ``answer`` is not null or blank.
 
     Without a model the summary is extractive: the answer's first two sentences.
     """
-    answer = F.col("answer")
     if model is None:
         lead = F.when(has_content(answer), F.array_join(F.slice(sentences(answer), 1, 2), " "))
         return answers.withColumns({"summary": lead, "summary_error": F.lit(None).cast("string")})
@@ -174,7 +175,7 @@ def session_histories(answers: DataFrame) -> DataFrame:
         .groupBy("session_id", "_alone")
         .agg(F.sort_array(F.collect_list(F.struct("asked_at", "query_id", "question", "answer"))).alias("turns"))
     )
-    entries = F.transform(turns, lambda turn: F.struct(turn["question"].alias("question"), turn["answer"].alias("answer")))
+    entries = F.arrays_zip(turns["question"].alias("question"), turns["answer"].alias("answer"))
     runs = (
         sessions.select("session_id", turns["query_id"].alias("ids"), entries.alias("entries"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("ids"), F.lit(_TURNS_PER_TASK))))

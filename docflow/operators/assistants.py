@@ -92,7 +92,11 @@ def diagnose(prompts: DataFrame, model: LanguageModel, toxicity: guards.Scorer |
     )
     prompt = fill(DIAGNOSIS_TEMPLATE, fields=F.lit(DIAGNOSIS.fields), text=F.col("sent_prompt"))
     replies = model.complete(accepted.withColumn("prompt", prompt), "diagnosis", "prompt_id")
-    outcome = F.when(F.col("sent_prompt").isNull(), "input_rejected").otherwise(F.coalesce("outcome", F.lit("model_error")))
+    outcome = (
+        F.when(F.col("sent_prompt").isNull(), "input_rejected")
+        .when(F.col("reply").isNull(), "model_error")
+        .otherwise(F.col("outcome"))
+    )
     return repair_replies(replies, "prompt_id", toxicity=toxicity).select(
         *prompts.columns,
         "input_outcome",
@@ -166,7 +170,8 @@ def reask_for_records(
     )
     settled = []
     for attempt in range(1, budget + 1):
-        outcome = F.when(~called, "unanswered").when(failure.isNull(), "valid").when(F.lit(attempt == budget), "exhausted")
+        if_invalid = "exhausted" if attempt == budget else None
+        outcome = F.when(~called, "unanswered").when(failure.isNull(), "valid").otherwise(if_invalid)
         judged = materialize(
             validate_records(model.complete(pending, task, "prompt_id", attempt), schema).select(
                 "prompt_id",

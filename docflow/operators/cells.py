@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import vectors
-from docflow.operators.joins import lookup
+from docflow.operators.joins import attach
 from docflow.operators.neighbours import nearest
+from docflow.operators.ordering import number_rows
 from docflow.session import materialize
 from docflow.sources.store import Workspace
 
@@ -32,26 +33,30 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
     points = chunks.where(vectors.is_usable(F.col("embedding"), width)).select("chunk_id", "embedding")
     n_points = points.count()
     n_cells = math.isqrt(n_points - 1) + 1 if n_points else 0
-    seeds = points.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(n_cells)
-    members = _assign(points.withColumn("cell", F.lit(-1)), _numbered(seeds), width)
+    # Hashing the vectors into as many buckets as there are cells, and taking one from each, gives distinct seeds.
+    draw = F.xxhash64("embedding")
+    buckets = points.groupBy(F.pmod(draw, n_cells).cast("int").alias("cell"))
+    seeds = buckets.agg(F.min_by("embedding", draw).alias("embedding"))
+    members = _assign(points.withColumn("cell", F.lit(-1)), materialize(seeds), width)
     while True:
         centres = _means(members, width)
         moved = _assign(members, centres, width)
-        n_unused = n_cells - centres.count()
-        if n_unused > (1 - MIN_SHARE_OF_CELLS_USED) * n_cells:
-            outliers = moved.where("distance > 1e-12").select("embedding", "distance").distinct()
-            extra = outliers.orderBy(F.desc("distance"), "embedding").limit(n_unused).select("embedding")
-            if not extra.isEmpty():
-                members = _assign(members, _numbered(centres.select("embedding").union(extra)), width)
-                continue
-        if moved.where("cell = previous").count() >= settled_share * n_points:
+        n_used, n_settled = moved.agg(F.count_distinct("previous"), F.count_if(F.expr("cell = previous"))).first()
+        if n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not (outliers := moved.where("distance > 1e-12")).isEmpty():
+            members = _assign(members, _reseed(centres, outliers, n_cells), width)
+        elif n_settled < settled_share * n_points:
+            members = moved
+        else:
             return members.select("chunk_id", "embedding", "cell"), centres
-        members = moved
 
 
-def _numbered(centres: DataFrame) -> DataFrame:
-    in_order = centres.repartition(1).sortWithinPartitions("embedding")
-    return materialize(in_order.withColumn("cell", F.monotonically_increasing_id().cast("int")))
+def _reseed(centres: DataFrame, outliers: DataFrame, n_cells: int) -> DataFrame:
+    """Add a centre for each unused cell, on the vectors that lie farthest from any centre."""
+    cells = centres.sparkSession.range(n_cells).select(F.col("id").cast("int").alias("cell"))
+    unused = number_rows(cells.join(centres, "cell", "left_anti"), ["cell"], "place")
+    distinct = outliers.select("embedding", "distance").distinct()
+    farthest = number_rows(distinct, [F.desc("distance"), "embedding"], "place")
+    return materialize(centres.unionByName(unused.join(farthest, "place").select("cell", "embedding")))
 
 
 def _assign(members: DataFrame, centres: DataFrame, width: int) -> DataFrame:
@@ -83,7 +88,7 @@ class CellIndex:
     def build(self, chunks: DataFrame, settled_share: float = 0.9) -> None:
         """Replace the index. Each member is stored with its squared ``distance`` to its own centre."""
         members, centres = cluster(chunks, self.width, settled_share)
-        paired = lookup(members, centres.withColumnRenamed("embedding", "centre"), ["cell"], "chunk_id")
+        paired = attach(members, centres.withColumnRenamed("embedding", "centre"), ["cell"], "chunk_id")
         measured = paired.withColumn("distance", vectors.squared_distance(F.col("embedding"), F.col("centre")))
         self.members.overwrite(measured.select(*self.members.schema.names).hint("rebalance", "cell"))
         self.centres.overwrite(centres, self._build_tag())

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import vectors
-from docflow.operators.joins import lookup
+from docflow.operators.joins import attach
 from docflow.operators.ordering import Order, number_rows
 from docflow.session import materialize
 from docflow.sources.store import Workspace
@@ -21,7 +19,7 @@ COLLECTION_SCHEMA = (
 
 def chunk_id(path: Column, chunk_index: Column) -> Column:
     """An id that is the same whenever the file is chunked again, and that sorts by path, then position."""
-    return F.format_string("%s\t%09d", path, chunk_index)
+    return F.concat(path, F.lit("\t"), F.lpad(chunk_index.cast("string"), 10, "0"))
 
 
 def audit(chunks: DataFrame) -> DataFrame:
@@ -64,7 +62,8 @@ class CollectionStore:
     def open(self, collection: str) -> DataFrame:
         """One collection, reading no other's files."""
         name = F.lit(collection)
-        return self.table.read().where((F.col("folder") == _folder(name)) & (F.col("collection") == name)).drop("folder")
+        in_folder = self.table.read().where(F.col("folder") == _folder(name))
+        return in_folder.where(F.col("collection") == name).drop("folder")
 
     def counts(self) -> DataFrame:
         """The number of rows in each collection."""
@@ -79,7 +78,7 @@ class CollectionStore:
         batches = self._judge(chunks)
         self.refusals.overwrite(batches.where("reason is not null").select("collection", "reason"))
         accepted = batches.where("reason is null").select("collection", "n_stored")
-        rows = lookup(chunks, accepted, ["collection"], "chunk_id", "inner")
+        rows = attach(chunks, accepted, ["collection"], "chunk_id", "inner")
         if self.table.exists():
             rows = rows.join(self.table.read().select("chunk_id"), "chunk_id", "left_anti")
         numbered = number_rows(rows, order, "doc_index", within=["collection"], start=0).withColumns(
@@ -93,7 +92,7 @@ class CollectionStore:
 
     def _judge(self, chunks: DataFrame) -> DataFrame:
         """Per collection offered: why its batch is refused, or null, and how many rows it holds so far."""
-        columns: Sequence[str] = ("collection", "text", "embedding")
+        columns = ("collection", "text", "embedding")
         # One stored row per collection is enough to know the width that its vectors have.
         widths = self.table.read().where("doc_index = 0").select(*columns)
         width = F.array_size("embedding")

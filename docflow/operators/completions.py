@@ -14,7 +14,9 @@ from docflow.sources.store import Table
 _MAX_INSTALMENTS = 64
 
 
-def complete_into(table: Table, requests: DataFrame, model: LanguageModel, task: str, retry_failed: bool = False) -> None:
+def complete_into(
+    table: Table, requests: DataFrame, model: LanguageModel, task: str, retry_failed: bool = False
+) -> None:
     """Store a ``completion`` or an ``error`` for each request whose key, the table's, has none yet.
 
     Results are committed in instalments of about one task's worth of rows per core, so a stopped run loses only
@@ -28,6 +30,6 @@ def complete_into(table: Table, requests: DataFrame, model: LanguageModel, task:
     n_instalments = min(math.ceil(pending.count() / (ROWS_PER_TASK.value(spark) * cores)), _MAX_INSTALMENTS)
     store = table.upsert if retry_failed else table.append
     for instalment in range(n_instalments):
-        due = pending.where(F.pmod(F.xxhash64(key), n_instalments) == instalment).repartition(cores, key)
+        due = pending.where(F.pmod(F.xxhash64(key), n_instalments) == instalment)
         completed = model.complete(due, task, key)
         store(completed.select(key, F.col("reply").alias("completion"), F.col("model_error").alias("error")))

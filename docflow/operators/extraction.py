@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from docflow.functions.keys import base_name, extension
 from docflow.functions.text import decode_utf8
 from docflow.models.loading import describe
-from docflow.operators.joins import fetch
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.sources.formats import PdfDecoder, Recogniser, csv_head, docx_text, plain_pdf_pages
+from docflow.sources.objects import ObjectStore
 
 FILE_TYPES = ("txt", "pdf", "docx")
 # The text that stands for the content of an upload whose type has no decoder.
@@ -113,7 +113,7 @@ def decode_files(
 
 def extract_objects(
     requests: DataFrame,
-    objects: DataFrame,
+    store: ObjectStore,
     decoders: Decoders = Decoders(),
     max_length: int | None = STORED_TEXT_LENGTH,
 ) -> DataFrame:
@@ -122,11 +122,10 @@ def extract_objects(
     Requests whose object is missing or archived give no row. The others gain ``text`` (cut to ``max_length``
     unless that is None), ``page_count``, a CSV file's ``column_names`` and ``sample_rows``, and ``error``.
     """
-    contents = objects.where("content is not null").select("bucket", "s3_key", "content")
     mime_type, decoded = F.col("file_type"), F.col("_decoded")
     text = F.when(decoded.isNull(), UNSUPPORTED_FORMAT).otherwise(F.array_join(decoded["pages"], ""))
     return (
-        fetch(requests, contents, ["bucket", "s3_key"], "file_id")
+        store.fetch(requests)
         .select(*requests.columns, _decode(mime_type, F.col("content"), decoders).alias("_decoded"))
         .select(
             *requests.columns,
@@ -141,7 +140,7 @@ def extract_objects(
 
 def extract_uploads(
     uploads: DataFrame,
-    objects: DataFrame,
+    store: ObjectStore,
     decoders: Decoders = Decoders(),
     max_length: int | None = STORED_TEXT_LENGTH,
     bucket: str = UPLOAD_BUCKET,
@@ -150,4 +149,4 @@ def extract_uploads(
     requests = uploads.where("s3_key is not null").select(
         "file_id", "user_id", "file_type", F.lit(bucket).alias("bucket"), "s3_key"
     )
-    return extract_objects(requests, objects.where(F.col("bucket") == bucket), decoders, max_length)
+    return extract_objects(requests, store, decoders, max_length)

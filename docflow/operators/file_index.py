@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.operators.chunking import Chunker, chunk_pages
+from docflow.operators.collections import chunk_id
 from docflow.operators.embedding import embed
 from docflow.operators.extraction import Decoders, decode_files, has_suffix
 from docflow.operators.ordering import latest_per_key
@@ -49,6 +50,10 @@ class FileIndex:
         """The stored index; empty if nothing was indexed yet."""
         return self.chunks.read()
 
+    def searchable(self) -> DataFrame:
+        """The stored index with a ``chunk_id``, by which equally near chunks are ordered by path and position."""
+        return self.read().withColumn("chunk_id", chunk_id(F.col("path"), F.col("chunk_index")))
+
     def build(self, files: DataFrame) -> None:
         """Replace the whole index with the chunks of ``files``."""
         decoded, report = self._decode(files)

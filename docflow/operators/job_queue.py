@@ -62,11 +62,9 @@ def resolve(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     job = F.col("_job")
     fields = {"file_id": job["fileId"], "bucket": job["s3Location"]["bucket"], "s3_key": job["s3Location"]["key"]}
     complete = F.least(*[value.isNotNull() for value in fields.values()])
-    parsed = materialize(
-        deliveries.withColumn("_job", json.parse_as(F.col("body"), JOB_SCHEMA)).select(
-            "delivery_id", "received_at", "body", *[F.when(complete, value).alias(name) for name, value in fields.items()]
-        )
-    )
+    named = [F.when(complete, value).alias(name) for name, value in fields.items()]
+    messages = deliveries.withColumn("_job", json.parse_as(F.col("body"), JOB_SCHEMA))
+    parsed = materialize(messages.select("delivery_id", "received_at", "body", *named))
     known = catalog.select("file_id", "file_type", F.lit("ready").alias("outcome"))
     otherwise = F.when(F.col("file_id").isNull(), "malformed").otherwise("unknown_file")
     return lookup(parsed, known, ["file_id"], "delivery_id").withColumn("outcome", F.coalesce("outcome", otherwise))

@@ -18,11 +18,13 @@ MAX_SPLITS = 4096
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of scalar columns and say whether it may be broadcast. Runs a job, so materialize it first."""
+    """Measure a table of scalars and vectors and say whether it may be broadcast. Materialize it first."""
     sizes = [F.lit(16 * len(rows.columns)).cast("long")]
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.NumericType):
+            sizes.append(16 * F.coalesce(F.array_size(field.name), F.lit(0)))
         elif not isinstance(field.dataType, T.AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}.")
     total = rows.agg(F.sum(reduce(add, sizes))).first()[0] or 0
@@ -45,8 +47,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .orderBy(F.desc("_splits"), *keys)
         .limit(MAX_HOT_KEYS)
     )
-    found = hot.collect()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found else None
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def attach_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,6 +73,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str,
     return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
 
 
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """``lookup`` in a ``summary`` that is usually, but not certainly, small: one row per collection, say.
+
+    If it measures small it is broadcast, so that ``rows`` is not shuffled at all.
+    """
+    if is_tiny(rows):
+        return rows.join(summary, list(keys), how)
+    summary = materialize(summary)
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return lookup(rows, summary, keys, row_id, how)
+
+
 def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Inner-join narrow ``requests`` to a large, wide ``table`` that has one row per key.
 

@@ -146,7 +146,8 @@ def typed_table(replies: DataFrame, document_type: str) -> DataFrame:
     record = json.read_as(value, T.StructType.fromDDL(ddl), skip_misfits=True).cast(columns)
     parsed = fence(replies.withColumn("_value", read_reply(F.col("reply"))), "_value")
     typed = parsed.where(found_type == document_type).select("file_id", F.inline(F.array(record)))
-    return typed.select("file_id", *[f"{f.name}.*" if isinstance(f.dataType, T.StructType) else f.name for f in columns])
+    flat = [f"{f.name}.*" if isinstance(f.dataType, T.StructType) else f.name for f in columns]
+    return typed.select("file_id", *flat)
 
 
 def spend_by_supplier(invoices: DataFrame) -> DataFrame:

@@ -190,25 +190,16 @@ def _first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
 def _best_pairs(queries: np.ndarray, candidates: np.ndarray, k: int, cosine: bool) -> list[np.ndarray]:
     """Query position, candidate position, rank, value and sort key of each query's ``k`` best candidates.
 
-    The matrix product only shortlists, with room for its rounding error. Shortlisted pairs are measured again
-    directly, so a value never depends on what else is in the tile.
+    Shortlisted pairs are measured directly and in double precision, so a value never depends on what else is in
+    the tile.
     """
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),) * 2]
     if len(queries) and len(candidates):
         if cosine:
             queries, candidates = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (queries, candidates))
         kept = _first_copies(candidates, k)
-        scaled, lengths = -2 * candidates[kept].T, np.square(candidates[kept]).sum(axis=1)
-        last = min(k, len(kept)) - 1
-        step = max(1, _BLOCK_CELLS // len(kept))
-        for start in range(0, len(queries), step):
-            block = queries[start : start + step]
-            rough = block @ scaled
-            rough += lengths
-            bound = np.partition(rough, last, axis=1)[:, last] if last else rough.min(axis=1)
-            slack = 1e-8 * (np.square(block).sum(axis=1) + np.abs(bound))
-            rows, columns = np.divmod(np.flatnonzero(rough <= (bound + slack)[:, None]), len(kept))
-            rows, columns = rows + start, kept[columns]
+        for rows, columns in _shortlists(queries, candidates[kept], min(k, len(kept))):
+            columns = kept[columns]
             values = _measure(queries, candidates, rows, columns, cosine)
             keys = -np.round(values, _COSINE_DECIMALS) if cosine else values
             order = np.lexsort((columns, keys, rows))
@@ -218,6 +209,41 @@ def _best_pairs(queries: np.ndarray, candidates: np.ndarray, k: int, cosine: boo
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
+def _shortlists(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one block of queries after another, the positions of all pairs that can be among a query's nearest ``k``.
+
+    Distances come from a matrix product, with room for its rounding error. Single precision is tried first; double
+    precision takes over if the numbers are too large for it, or too close together for it to rule out much.
+    """
+    query_lengths, lengths = np.square(queries).sum(axis=1), np.square(candidates).sum(axis=1)
+    precisions = [np.float32, np.float64] if max(query_lengths.max(), lengths.max()) < 1e30 else [np.float64]
+    start, step = 0, max(1, _BLOCK_CELLS // len(candidates))
+    for precision in precisions:
+        scaled, offsets, limits = (-2 * candidates.T).astype(precision), lengths.astype(precision), np.finfo(precision)
+        while start < len(queries):
+            block = slice(start, start + step)
+            rough = queries[block].astype(precision) @ scaled
+            rough += offsets
+            bound = _at_least_kth_smallest(rough, k)
+            error = limits.eps * (query_lengths[block] + np.abs(bound)) + limits.tiny
+            close = np.flatnonzero(rough <= (bound + 8 * (queries.shape[1] + 4) * error).astype(precision)[:, None])
+            if precision is np.float32 and len(close) > len(rough) * (4 * k + len(candidates) // 64):
+                break
+            rows, columns = np.divmod(close, len(candidates))
+            yield rows + start, columns
+            start += step
+
+
+def _at_least_kth_smallest(matrix: np.ndarray, k: int) -> np.ndarray:
+    """A close upper bound on each row's k-th smallest value: the k-th smallest among the minima of column groups."""
+    if k == 1:
+        return matrix.min(axis=1)
+    n_groups = 16 * k
+    if (depth := matrix.shape[1] // n_groups) > 1:
+        matrix = matrix[:, : depth * n_groups].reshape(len(matrix), depth, n_groups).min(axis=1)
+    return np.partition(matrix, k - 1, axis=1)[:, k - 1]
+
+
 def _measure(
     queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosine: bool
 ) -> np.ndarray:

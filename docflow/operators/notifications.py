@@ -14,6 +14,7 @@ from docflow.functions import json
 from docflow.functions.evaluation import fence
 from docflow.functions.keys import decode_key
 
+PAYLOAD_SCHEMA = "Records array<variant>"
 MESSAGE_SCHEMA = "body string, Sns struct<Message:string>"
 EVENT_SCHEMA = (
     "Event string, Records array<struct<eventName:string,eventTime:timestamp,"
@@ -25,7 +26,6 @@ CREATION_PREFIX = "ObjectCreated:"
 # The order in which a handler meets records.
 ARRIVAL = ("received_at", "invocation_id", "message_index", "record_index")
 
-_INVOCATION = ("invocation_id", "channel", "received_at")
 _SKIPPED_TEST = "test event"
 
 
@@ -35,59 +35,63 @@ def unwrap(notifications: DataFrame, bare_events: bool = False) -> DataFrame:
     ``problem`` is null for a record that names a bucket and a key. Otherwise it says what is wrong, and ``raw``
     keeps the offending text. With ``bare_events``, a message without a body is taken to be the event itself.
     """
-    channel, message, event, record = F.col("channel"), F.col("_message"), F.col("_event"), F.col("_record")
-    listed = json.elements(json.member(json.parse_object(F.col("payload")), "Records"))
-    messages = notifications.withColumn("_listed", listed).select(
-        *_INVOCATION,
-        F.when(F.col("_listed").isNull(), F.col("payload")).alias("_bad_payload"),
-        F.coalesce(F.array_size("_listed"), F.lit(0)).alias("n_messages"),
-        F.posexplode_outer("_listed").alias("message_index", "_message"),
+    event, record = F.col("event"), F.col("record")
+    events = _messages(notifications, bare_events).withColumn("event", json.parse_as(F.col("text"), EVENT_SCHEMA))
+    is_test = event["Event"].eqNullSafe(TEST_EVENT)
+    bucket, key = record["s3"]["bucket"]["name"], record["s3"]["object"]["key"]
+    problem = (
+        F.when((bucket != "") & (key != ""), None)
+        .when(F.col("record_index").isNotNull(), "the record lacks a bucket or key")
+        .when(is_test, _SKIPPED_TEST)
+        .when(event.isNotNull(), "the message has no record")
+        .when(F.col("text") != "", "the message is not a JSON object")
+        .when(F.col("message_index").isNotNull(), "the message has no text")
+        .otherwise("the payload is not JSON with a list of messages")
+    )
+    unwrapped = (
+        fence(events, "event")
+        .select("*", F.posexplode_outer(event["Records"]).alias("record_index", "record"))
+        .withColumn("problem", problem)
+        .select(
+            "invocation_id",
+            "message_index",
+            "record_index",
+            "channel",
+            "received_at",
+            bucket.alias("bucket"),
+            key.alias("raw_key"),
+            decode_key(key).alias("s3_key"),
+            record["eventName"].alias("event_name"),
+            record["eventTime"].alias("event_time"),
+            record["s3"]["object"]["size"].alias("event_size"),
+            "n_messages",
+            is_test.alias("is_test"),
+            "problem",
+            F.when(F.col("problem").isNotNull(), F.coalesce("text", "empty_payload")).alias("raw"),
+        )
     )
+    return fence(unwrapped, "problem", "s3_key")
 
+
+def _messages(notifications: DataFrame, bare_events: bool) -> DataFrame:
+    """One row per message with its ``text``, which lies in a different field on each channel."""
+    channel, message = F.col("channel"), F.col("message")
+    listed = notifications.withColumn("listed", json.parse_as(F.col("payload"), PAYLOAD_SCHEMA)["Records"])
     fields = json.read_as(message, T.StructType.fromDDL(MESSAGE_SCHEMA))
     text = F.when(channel == "queue", fields["body"]).when(channel == "topic", fields["Sns"]["Message"])
     if bare_events:
         has_body = json.member(message, "body").try_cast("string") != ""
         text = F.when(has_body, text).otherwise(json.serialize(message))
-    events = messages.withColumn("_text", text).withColumn("_event", json.parse_as(F.col("_text"), EVENT_SCHEMA))
-    no_records = (
-        F.when(F.col("_bad_payload").isNotNull(), "the payload is not JSON with a list of messages")
-        .when(F.col("message_index").isNull(), "the payload has no message")
-        .when(F.coalesce("_text", F.lit("")) == "", "the message has no text")
-        .when(event.isNull(), "the message is not a JSON object")
-        .when(event["Event"] == TEST_EVENT, _SKIPPED_TEST)
-        .otherwise("the message has no record")
-    )
-    records = events.select(
-        *_INVOCATION,
-        "n_messages",
-        "message_index",
-        event["Event"].eqNullSafe(TEST_EVENT).alias("is_test"),
-        no_records.alias("_no_records"),
-        F.coalesce("_bad_payload", "_text").alias("_raw"),
-        event["Records"].alias("_records"),
-    )
-
-    bucket, key = record["s3"]["bucket"]["name"], record["s3"]["object"]["key"]
-    sound = (bucket != "") & (key != "")
-    problem = F.when(F.col("record_index").isNull(), F.col("_no_records")).otherwise("the record lacks a bucket or key")
-    return records.select("*", F.posexplode_outer("_records").alias("record_index", "_record")).select(
+    n_messages = F.coalesce(F.array_size("listed"), F.lit(0))
+    messages = listed.select(
         "invocation_id",
-        "message_index",
-        "record_index",
         "channel",
         "received_at",
-        bucket.alias("bucket"),
-        key.alias("raw_key"),
-        decode_key(key).alias("s3_key"),
-        record["eventName"].alias("event_name"),
-        record["eventTime"].alias("event_time"),
-        record["s3"]["object"]["size"].alias("event_size"),
-        "n_messages",
-        "is_test",
-        F.when(sound, None).otherwise(problem).alias("problem"),
-        F.when(sound, None).otherwise(F.col("_raw")).alias("raw"),
-    ).transform(fence, "problem", "is_test")
+        n_messages.alias("n_messages"),
+        F.when(n_messages == 0, F.col("payload")).alias("empty_payload"),
+        F.posexplode_outer("listed").alias("message_index", "message"),
+    )
+    return messages.withColumn("text", text).drop("message")
 
 
 def records(unwrapped: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.keys import extension
 from docflow.operators import notifications
-from docflow.operators.joins import lookup
+from docflow.operators.joins import attach, lookup
 from docflow.operators.notifications import ARRIVAL
 from docflow.operators.ordering import latest_per_key
 from docflow.session import materialize
@@ -38,7 +38,8 @@ def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str =
         table.overwrite(latest, tag)
         return
     stored = table.read().select(*table.key, F.struct(*order).alias("_stored"))
-    newer = latest.join(stored, table.key, "left").where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+    is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
+    newer = latest.join(stored, table.key, "left").where(is_newer)
     table.upsert(newer.select(*rows.columns), tag)
 
 
@@ -46,10 +47,9 @@ class ObjectCatalog:
     """Table ``object_catalog`` of a workspace, with one row per ``key``, and its quarantine and load report."""
 
     def __init__(self, workspace: Workspace, objects: DataFrame, key: Sequence[str] = OBJECT):
+        self.workspace = workspace
         self.objects = objects
         self.table = workspace.table("object_catalog", CATALOG_SCHEMA, key=key)
-        self.quarantine = workspace.table("quarantined_notifications")
-        self.report = workspace.table("object_catalog_loads")
 
     def read(self, no_extension: Column | str = "") -> DataFrame:
         """The catalog. A key without a dot gets ``no_extension`` as its extension."""
@@ -76,10 +76,10 @@ class ObjectCatalog:
         missing = looked_up.where("file_size is null").select(
             *ARRIVAL, F.lit("the object does not exist").alias("reason"), F.concat_ws("/", *OBJECT).alias("raw")
         )
-        written = found.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_written"), F.count("*").alias("n_objects"))
+        n_written = F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_written")
         self.upsert(found, tag)
-        for table, rows in ((self.quarantine, malformed.unionByName(missing)), (self.report, written)):
-            (table.append if tag else table.overwrite)(rows, tag)
+        self.workspace.report("quarantined_notifications", malformed.unionByName(missing), tag)
+        self.workspace.report("object_catalog_loads", found.agg(n_written, F.count("*").alias("n_objects")), tag)
 
     def upsert(self, found: DataFrame, tag: str = "") -> None:
         """Store records that were looked up already. The last to arrive wins."""
@@ -123,6 +123,6 @@ def unnotified(objects: DataFrame, events: DataFrame, prefix: str) -> DataFrame:
     created = F.bool_or(F.col("event_name").startswith(notifications.CREATION_PREFIX))
     announced = materialize(events.groupBy(*OBJECT).agg(created.alias("created")))
     candidates = _inventory(objects).where(F.col("s3_key").startswith(prefix))
-    watched = lookup(candidates, announced.select("bucket").distinct(), ["bucket"], "s3_key", "inner")
+    watched = attach(candidates, announced.select("bucket").distinct(), ["bucket"], "s3_key", "inner")
     missed = watched.join(announced.where("created"), OBJECT, "left_anti")
     return missed.withColumn("extension", extension(F.col("s3_key")))

@@ -86,10 +86,11 @@ def sources(hits: Column, preview_length: int) -> Column:
 
 def cite(answer: Column, cited: Column) -> Column:
     """The answer followed by a numbered list of its sources; unchanged if it has none."""
-    lines = F.transform(
-        cited, lambda entry, i: fill("\n[{n}] {source} (page {page})", n=i + 1, source=entry["source"], page=entry["page"])
-    )
-    with_list = F.concat(answer, F.lit("\n\nCitations:"), F.array_join(lines, ""))
+
+    def line(entry: Column, i: Column) -> Column:
+        return fill("\n[{number}] {source} (page {page})", number=i + 1, source=entry["source"], page=entry["page"])
+
+    with_list = F.concat(answer, F.lit("\n\nCitations:"), F.array_join(F.transform(cited, line), ""))
     return F.when(F.size(cited) > 0, with_list).otherwise(answer)
 
 

@@ -19,8 +19,8 @@ STATUS_MESSAGES = {
     "failed": "Processing failed.",
 }
 UNKNOWN_STATUS = "Unknown status"
-
-_LISTED = ("file_id", "user_id", "file_name", "status", "upload_time", "completed_time", "error")
+# What a listing shows of each file.
+LISTED_FIELDS = ("file_name", "status", "upload_time", "completed_time", "error")
 
 
 def reject_reason(request: Column) -> Column:
@@ -98,13 +98,14 @@ def _newest_first() -> list[Column]:
 
 def list_by_user(catalog: DataFrame, users: DataFrame) -> DataFrame:
     """All uploads of the given users, with a ``position`` from 1 for each user's newest."""
-    owned = lookup(catalog.select(*_LISTED), users.select("user_id"), ["user_id"], "file_id", "inner")
+    files = catalog.select("file_id", "user_id", *LISTED_FIELDS)
+    owned = lookup(files, users.select("user_id"), ["user_id"], "file_id", "inner")
     return number_rows(owned, _newest_first(), "position", within=["user_id"])
 
 
 def most_recent(catalog: DataFrame, limit: int) -> DataFrame:
     """Each owner's newest ``limit`` uploads, with a ``position`` from 1."""
-    owned = catalog.where("user_id is not null").select(*_LISTED)
+    owned = catalog.where("user_id is not null").select("file_id", "user_id", *LISTED_FIELDS)
     return top_per_group(owned, ["user_id"], _newest_first(), limit, "position")
 
 

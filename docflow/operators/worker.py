@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow.functions import json
+from docflow.models.classifiers import TextClassifier
 from docflow.models.language import LanguageModel
 from docflow.operators import metadata
 from docflow.operators.extraction import Decoders, extract_objects
 from docflow.operators.joins import lookup
 from docflow.operators.metadata import PromptTemplates
+from docflow.sources.objects import ObjectStore
 from docflow.sources.store import Table, Workspace
 
 OUTCOME_SCHEMA = (
@@ -28,41 +30,44 @@ def outcomes_table(workspace: Workspace) -> Table:
     return workspace.table("job_outcomes", OUTCOME_SCHEMA, key=["delivery_id"])
 
 
-def classify(documents: DataFrame, model: LanguageModel, templates: PromptTemplates = PromptTemplates()) -> DataFrame:
-    """Add ``label`` and ``classify_error`` to files with a ``text``. Empty text costs no model call.
-
-    The label is null unless the model names a supported type.
-    """
-    text = F.col("text")
-    requests = documents.withColumn("prompt", F.when(text != "", templates.classify_prompt(text)))
-    return model.complete(requests, "classify", "file_id").select(
-        *documents.columns,
-        metadata.read_label(F.col("reply")).alias("label"),
-        F.col("model_error").alias("classify_error"),
-    )
-
-
-def enrich(documents: DataFrame, model: LanguageModel, templates: PromptTemplates = PromptTemplates()) -> DataFrame:
-    """Classify files and ask for the fields of the labelled ones. Adds ``found`` and ``model_error``."""
-    text, label, page_count = F.col("text"), F.col("label"), F.col("page_count")
-    requests = classify(documents, model, templates).withColumn(
-        "prompt", templates.extract_prompt(text, label, page_count)
-    )
-    return model.complete(requests, "extract", "file_id").select(
-        *documents.columns,
-        F.when(text.isNotNull(), metadata.model_metadata(label, F.col("reply"), text, page_count)).alias("found"),
-        F.coalesce("classify_error", "model_error").alias("model_error"),
-    )
-
-
 @dataclass(frozen=True)
 class Worker:
-    """Runs jobs against an object store. A bad file fails only its job, and a model error fails none."""
+    """Runs jobs against an object store. A bad file fails only its job, and a model error fails none.
+
+    With a learned ``classifier``, documents are classified without a model call.
+    """
 
-    objects: DataFrame
+    store: ObjectStore
     model: LanguageModel
     decoders: Decoders = Decoders()
     templates: PromptTemplates = PromptTemplates()
+    classifier: TextClassifier | None = None
+
+    def classify(self, documents: DataFrame) -> DataFrame:
+        """Add ``label`` and ``classify_error`` to files with a ``text``. Empty text costs no model call.
+
+        The label is null unless the file is found to be of a supported type.
+        """
+        text = F.col("text")
+        if self.classifier:
+            judged = self.classifier.predict(documents)
+            verdict, error = F.when(text != "", F.col("predicted")), F.lit(None).cast("string")
+        else:
+            requests = documents.withColumn("prompt", F.when(text != "", self.templates.classify_prompt(text)))
+            judged = self.model.complete(requests, "classify", "file_id")
+            verdict, error = F.col("reply"), F.col("model_error")
+        label = metadata.read_label(verdict)
+        return judged.select(*documents.columns, label.alias("label"), error.alias("classify_error"))
+
+    def enrich(self, documents: DataFrame) -> DataFrame:
+        """Classify files and ask for the fields of the labelled ones. Adds ``found`` and ``model_error``."""
+        text, label, page_count = F.col("text"), F.col("label"), F.col("page_count")
+        requests = self.classify(documents).withColumn("prompt", self.templates.extract_prompt(text, label, page_count))
+        return self.model.complete(requests, "extract", "file_id").select(
+            *documents.columns,
+            F.when(text.isNotNull(), metadata.model_metadata(label, F.col("reply"), text, page_count)).alias("found"),
+            F.coalesce("classify_error", "model_error").alias("model_error"),
+        )
 
     def run(self, jobs: DataFrame) -> DataFrame:
         """The outcome of each job, in the columns of ``OUTCOME_SCHEMA``.
@@ -70,8 +75,8 @@ class Worker:
         ``jobs`` is read more than once, so it should be materialized. However many jobs name the same file and
         object, it is decoded and sent to the model once.
         """
-        extracted = extract_objects(jobs.select(*_TARGET, "file_type").distinct(), self.objects, self.decoders)
-        results = enrich(extracted.select(*_TARGET, "text", "page_count", "error"), self.model, self.templates)
+        extracted = extract_objects(jobs.select(*_TARGET, "file_type").distinct(), self.store, self.decoders)
+        results = self.enrich(extracted.select(*_TARGET, "text", "page_count", "error"))
         results = results.withColumn("text_preview", F.substring("text", 1, metadata.TEXT_PREVIEW_LENGTH)).drop("text")
         found, completed = F.col("found"), F.col("text_preview").isNotNull()
         envelope = metadata.envelope(found, F.col("text_preview"), F.col("page_count"), F.col("received_at"))

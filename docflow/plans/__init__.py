@@ -31,6 +31,7 @@ JOBS = (
     indexing.audit_index,
     indexing.index_redacted_uploads,
     search.knn_search,
+    search.search_corpus_index,
     search.knn_join,
     search.retrieve_scored,
     search.retrieve_by_cosine,

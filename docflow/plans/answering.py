@@ -10,13 +10,13 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import answers, retrieval
 from docflow.operators.chunking import Chunker
-from docflow.operators.collections import chunk_id
 from docflow.operators.completions import complete_into
 from docflow.operators.embedding import embed
 from docflow.operators.extraction import decode_files, is_top_level
 from docflow.operators.file_index import FileIndex
 from docflow.plans.corpus import keep_readable
 from docflow.schemas import STORED_VECTOR_WIDTH, TABLES
+from docflow.session import spread
 from docflow.sources.files import read_files
 from docflow.sources.store import Table, Workspace
 from docflow.sources.tables import read_table
@@ -51,9 +51,8 @@ def answer_from_text_folders(
     index = FileIndex(workspace, Chunker(size=500, overlap=100), encoder)
     index.chunks.overwrite(index.index_rows(texts.withColumn("pages", F.array(clean(F.col("pages")[0])))))
 
-    chunks = index.read().withColumn("chunk_id", chunk_id(F.col("path"), F.col("chunk_index")))
-    questions = embed(answers.valid_questions(read_table(spark, data_dir, "questions")), "question", encoder)
-    retrieved = answers.retrieve(questions, chunks, k, None, width=encoder.width)
+    questions = embed(answers.valid_questions(spread(read_table(spark, data_dir, "questions"))), "question", encoder)
+    retrieved = answers.retrieve(questions, index.searchable(), k, None, width=encoder.width)
     answered = answers.generate(retrieved, model or RecordedModel.read(spark, data_dir), grounded=F.lit(True))
     answer = answers.strip_echo(F.col("answer"), F.col("prompt"))
     return answered.select("query_id", F.size("hits").alias("n_hits"), "context", answer.alias("answer"))
@@ -116,7 +115,9 @@ def answer_with_citations(
         threshold,
         preview_length=120,
     )
-    history.append(answers.history_rows(answers.summarize(answered, model) if summarize else answered))
+    if summarize:
+        answered = answers.summarize(answered, F.when(F.size("hits") > 0, F.col("answer")), model)
+    history.append(answers.history_rows(answered))
 
     stored = history.read()
     cited = retrieval.cite(F.col("answer"), F.col("sources"))
@@ -142,7 +143,7 @@ def answer_with_hit_report(
     """
     questions = read_table(spark, data_dir, "questions")
     blank = questions.where(~has_content(F.col("question"))).select("query_id", F.lit("blank question").alias("reason"))
-    Workspace(spark, out_dir).table("invalid_questions").overwrite(blank)
+    Workspace(spark, out_dir).report("invalid_questions", blank)
     if index_dir:
         chunks = Table.open(spark, index_dir, TABLES["collection_chunks"]).read()
     else:
@@ -180,7 +181,7 @@ def guarded_question_answering(
         model or RecordedModel.read(spark, data_dir),
     )
     stored = workspace.save("guarded_answers", answered)
-    workspace.table("blocked_questions").overwrite(stored.where("outcome = 'blocked'").select("query_id", "question"))
+    workspace.report("blocked_questions", stored.where("outcome = 'blocked'").select("query_id", "question"))
     return stored.drop("question")
 
 
@@ -230,5 +231,5 @@ def strip_echoed_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_answers(spark: SparkSession, data_dir: str, *, model: LanguageModel | None = None) -> DataFrame:
     """Summarise every non-empty recorded answer in two sentences: by a model, or else by its first two."""
-    summarized = answers.summarize(strip_echoed_prompts(spark, data_dir).where("answer != ''"), model)
+    summarized = answers.summarize(strip_echoed_prompts(spark, data_dir).where("answer != ''"), F.col("answer"), model)
     return summarized.select("query_id", "answer", "summary", F.col("summary_error").alias("error"))

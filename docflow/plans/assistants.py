@@ -43,8 +43,8 @@ def guarded_fault_diagnosis(
     judged = materialize(diagnose_complaints(spark, data_dir, model, toxicity))
     accepted = F.col("outcome").isin("passed", "repaired")
     workspace.table("diagnoses").overwrite(judged.where(accepted).select("prompt_id", "valid_problem", "causes"))
-    workspace.table("quarantined_diagnoses").overwrite(
-        judged.where(~accepted).select("prompt_id", "outcome", "reason", "text", "reply")
+    workspace.report(
+        "quarantined_diagnoses", judged.where(~accepted).select("prompt_id", "outcome", "reason", "text", "reply")
     )
     return judged.select("prompt_id", "input_outcome", "sent_prompt", "outcome", "valid_problem", "causes")
 
@@ -54,7 +54,9 @@ def parts_demand(spark: SparkSession, data_dir: str, *, model: LanguageModel | N
     needs = diagnose_complaints(spark, data_dir, model).select(
         utc_date(F.col("sent_at")).alias("day"), F.explode(assistants.required_parts()).alias("part"), "user_id"
     )
-    return needs.groupBy("day", "part").agg(F.count("*").alias("n_prompts"), F.count_distinct("user_id").alias("n_users"))
+    return needs.groupBy("day", "part").agg(
+        F.count("*").alias("n_prompts"), F.count_distinct("user_id").alias("n_users")
+    )
 
 
 def guarded_review_records(
@@ -75,7 +77,7 @@ def guarded_review_records(
     checked = materialize(checked.select("prompt_id", "reply", "failure", "record"))
     passed = F.col("failure").isNull()
     workspace.table("reviews").overwrite(checked.where(passed).select("prompt_id", "record.*"))
-    workspace.table("invalid_reviews").overwrite(checked.where(~passed).drop("record"))
+    workspace.report("invalid_reviews", checked.where(~passed).drop("record"))
     return checked.select("prompt_id", passed.alias("passed"), "failure", "record.*")
 
 
@@ -105,5 +107,5 @@ def guarded_chat_replies(
     judged = materialize(judged.select("prompt_id", "outcome", "text", "raw_output", "validated_output"))
     passed = F.col("outcome") == "passed"
     workspace.table("chat_replies").overwrite(judged.where(passed).select("prompt_id", "validated_output"))
-    workspace.table("quarantined_chats").overwrite(judged.where(~passed).drop("validated_output"))
+    workspace.report("quarantined_chats", judged.where(~passed).drop("validated_output"))
     return judged.drop("text")

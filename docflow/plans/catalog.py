@@ -44,7 +44,7 @@ def register_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     snapshot, events = _snapshot_and_log(spark, data_dir)
     requests = materialize(uploads.register(events, snapshot))
     UploadCatalog(workspace, snapshot).table.insert_new(_admitted(requests))
-    workspace.table("rejected_requests").overwrite(uploads.rejected(requests))
+    workspace.report("rejected_requests", uploads.rejected(requests))
     return requests.select("file_id", *uploads.REQUEST_FIELDS, "reject_reason", "status", "upload_time", "s3_key")
 
 
@@ -74,8 +74,10 @@ def enqueue_finished_uploads(
     job_id = F.concat_ws("-", F.lit("transfer"), "event_id").alias("job_id")
     job_queue.jobs_table(workspace).insert_new(transfers.where(known).select(job_id, "file_id", "body"))
     catalog.mark_queued(transfers.where(known))
-    workspace.table("unknown_transfers").overwrite(transfers.where(~known).select("event_id", "file_id"))
-    return transfers.select("event_id", "file_id", known.alias("known"), "status", "user_id", "file_type", "s3_key", "body")
+    workspace.report("unknown_transfers", transfers.where(~known).select("event_id", "file_id"))
+    return transfers.select(
+        "event_id", "file_id", known.alias("known"), "status", "user_id", "file_type", "s3_key", "body"
+    )
 
 
 def maintain_upload_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,8 +119,8 @@ def delete_uploads(
     sized = uploads.with_stored_size(asked, read_table(spark, data_dir, "stored_objects"), bucket)
     deletions = materialize(sized.select("file_id", "found", "s3_key", F.col("stored_size").alias("freed_bytes")))
     purge = deletions.where("s3_key is not null").select(F.lit(bucket).alias("bucket"), "s3_key", "file_id")
-    workspace.table("objects_to_purge").overwrite(purge)
-    workspace.table("unknown_deletions").overwrite(deletions.where("not found").select("file_id"))
+    workspace.report("objects_to_purge", purge)
+    workspace.report("unknown_deletions", deletions.where("not found").select("file_id"))
     UploadCatalog(workspace, snapshot).table.delete(deletions.where("found"))
     return deletions
 
@@ -132,13 +134,13 @@ def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_user_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all uploads of every known user, newest first."""
     listed = uploads.list_by_user(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "app_users"))
-    return listed.select("file_id", "user_id", "position", "file_name", "status", "upload_time", "completed_time", "error")
+    return listed.select("file_id", "user_id", "position", *uploads.LISTED_FIELDS)
 
 
 def recent_uploads(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
     """Give every user's upload history: their newest files."""
     listed = uploads.most_recent(read_table(spark, data_dir, "uploads"), limit)
-    return listed.select("user_id", "position", "file_id", "file_name", "status", "upload_time", "completed_time", "error")
+    return listed.select("user_id", "position", "file_id", *uploads.LISTED_FIELDS)
 
 
 def reconcile_uploads_with_store(spark: SparkSession, data_dir: str, *, bucket: str = UPLOAD_BUCKET) -> DataFrame:
@@ -200,5 +202,5 @@ def apply_user_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     updated, rejected = users.apply_changes(
         read_table(spark, data_dir, "app_users"), read_table(spark, data_dir, "user_changes")
     )
-    workspace.table("rejected_user_changes").overwrite(rejected)
+    workspace.report("rejected_user_changes", rejected)
     return workspace.save("users", updated)

@@ -16,11 +16,12 @@ from docflow.operators.collections import CollectionStore
 from docflow.operators.embedding import embed
 from docflow.operators.extraction import Decoders, decode_files, extract_uploads, is_top_level
 from docflow.operators.file_index import FileIndex, chunk_files
-from docflow.operators.joins import lookup
+from docflow.operators.joins import attach
 from docflow.plans.corpus import keep_readable
 from docflow.schemas import DOCX, PDF, TABLES
-from docflow.session import materialize, spread
+from docflow.session import materialize
 from docflow.sources.files import read_files
+from docflow.sources.objects import ObjectStore, ObjectTable
 from docflow.sources.store import DELETED, Workspace
 from docflow.sources.tables import read_table
 
@@ -120,8 +121,8 @@ def reopen_or_rebuild_index(
     plan = materialize(collections.plan_repairs(index.read(), files))
     stale = plan.where("outcome != 'kept'").select("collection")
 
-    decoded = decode_files(lookup(files, stale, ["collection"], "path", "inner"), decoders=decoders)
-    rebuilt = _as_collection_chunks(keep_readable(decoded.where(is_top_level()), workspace), encoder)
+    sources = attach(files.where(is_top_level()), stale, ["collection"], "path", "inner")
+    rebuilt = _as_collection_chunks(keep_readable(decode_files(sources, decoders=decoders), workspace), encoder)
     emptied = stale.withColumn(DELETED, F.lit(True))
     index.upsert(rebuilt.select(*index.schema.names).unionByName(emptied, allowMissingColumns=True))
 
@@ -145,7 +146,7 @@ def build_pdf_collections(
     pdfs = keep_readable(decode_files(read_files(spark, source), ["pdf"], decoders), workspace)
     store = CollectionStore(workspace)
     store.add(materialize(_as_collection_chunks(pdfs, encoder)), ["path", "chunk_index"])
-    workspace.table("collection_counts").overwrite(store.counts())
+    workspace.report("collection_counts", store.counts())
     return store.read().select(
         "collection",
         "doc_index",
@@ -183,6 +184,7 @@ def index_redacted_uploads(
     *,
     encoder: Encoder = DEFAULT_ENCODER,
     decoders: Decoders = Decoders(),
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Make owned PDF and DOCX uploads searchable without their personal data.
 
@@ -190,10 +192,11 @@ def index_redacted_uploads(
     ``upload_index``, which is sorted by owner so that a search for one owner skips the rest.
     """
     workspace = Workspace(spark, out_dir)
-    uploads = read_table(spark, data_dir, "uploads").where(F.col("file_type").isin(PDF, DOCX) & F.col("user_id").isNotNull())
-    extracted = extract_uploads(uploads, spread(read_table(spark, data_dir, "stored_objects")), decoders, max_length=None)
+    owned = read_table(spark, data_dir, "uploads").where("user_id is not null")
+    documents = owned.where(F.col("file_type").isin(PDF, DOCX))
+    extracted = extract_uploads(documents, store or ObjectTable.read(spark, data_dir), decoders, max_length=None)
     redacted = materialize(extracted.select("file_id", "user_id", redact(F.col("text")).alias("text"), "error"))
-    workspace.table("unreadable_uploads").overwrite(redacted.where("error is not null").select("file_id", "error"))
+    workspace.report("unreadable_uploads", redacted.where("error is not null").select("file_id", "error"))
 
     # Ranges of owner and file keep an owner's rows together, yet split an owner who has a large share of them.
     by_owner = redacted.where("error is null").drop("error").orderBy("user_id", "file_id")

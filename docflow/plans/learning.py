@@ -38,7 +38,7 @@ def _report(workspace: Workspace, name: str, model_dir: str, held_out: DataFrame
     """Write one row: the model's location, the number of held-out rows, and the share of them that meet each test."""
     shares = [F.avg(test.cast("double")).alias(measure) for measure, test in measures.items()]
     report = held_out.agg(F.lit(model_dir).alias("model_dir"), F.count("*").alias("n_held_out"), *shares)
-    workspace.table(f"{name}_report").overwrite(report)
+    workspace.report(f"{name}_report", report)
 
 
 def _score_prompts(

@@ -30,8 +30,10 @@ def parse_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed(spark: SparkSession, data_dir: str, document_type: str) -> DataFrame:
     recorded = RecordedModel.read(spark, data_dir)
-    labels = recorded.nth_replies("classify", "file_id").select("file_id", metadata.read_label(F.col("reply")).alias("label"))
-    return metadata.typed_table(recorded.nth_replies("extract", "file_id").join(labels, "file_id", "left"), document_type)
+    label = metadata.read_label(F.col("reply")).alias("label")
+    labels = recorded.nth_replies("classify", "file_id").select("file_id", label)
+    replies = recorded.nth_replies("extract", "file_id").join(labels, "file_id", "left")
+    return metadata.typed_table(replies, document_type)
 
 
 def extract_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,9 @@ _CATALOG_COLUMNS = ("s3_key", "bucket", "file_size", "last_modified", "processed
 
 def _unwrap(spark: SparkSession, data_dir: str, channel: str | None = None, bare_events: bool = False) -> DataFrame:
     received = read_table(spark, data_dir, "notifications")
-    return notifications.unwrap(spread(received.where(F.col("channel") == channel) if channel else received), bare_events)
+    if channel:
+        received = received.where(F.col("channel") == channel)
+    return notifications.unwrap(spread(received), bare_events)
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_object_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unwrap queue and topic notifications into one row per object event. Writes ``quarantined_notifications``."""
     unwrapped = materialize(_unwrap(spark, data_dir))
-    Workspace(spark, out_dir).table("quarantined_notifications").overwrite(notifications.malformed(unwrapped))
+    Workspace(spark, out_dir).report("quarantined_notifications", notifications.malformed(unwrapped))
     return notifications.records(unwrapped)
 
 
@@ -43,7 +45,9 @@ def parse_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.records(_unwrap(spark, data_dir, "topic")).drop("channel", "s3_key")
 
 
-def filter_object_events(spark: SparkSession, data_dir: str, *, prefix: str = "uploads/", suffix: str = "") -> DataFrame:
+def filter_object_events(
+    spark: SparkSession, data_dir: str, *, prefix: str = "uploads/", suffix: str = ""
+) -> DataFrame:
     """Keep the events that a subscription to new objects with a key prefix and suffix would deliver."""
     return notifications.creations(notifications.records(_unwrap(spark, data_dir)), prefix, suffix)
 
@@ -88,9 +92,11 @@ def catalog_first_queue_records(spark: SparkSession, data_dir: str, out_dir: str
     messages = materialize(object_catalog.handle_strictly(_unwrap(spark, data_dir, "queue", bare_events=True), objects))
     catalog = ObjectCatalog(workspace, objects, key=["s3_key"])
     catalog.upsert(messages.where("counted"))
-    failures = messages.where("message_index = failed_at").select("invocation_id", "failed_at", F.col("problem").alias("reason"))
-    workspace.table("failed_invocations").overwrite(
-        read_table(spark, data_dir, "notifications").join(failures, "invocation_id")
+    failures = messages.where("message_index = failed_at").select(
+        "invocation_id", "failed_at", F.col("problem").alias("reason")
+    )
+    workspace.report(
+        "failed_invocations", read_table(spark, data_dir, "notifications").join(failures, "invocation_id")
     )
     return catalog.read(no_extension=F.col("s3_key")).select(*_CATALOG_COLUMNS, "extension")
 
@@ -101,7 +107,11 @@ def count_processed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_object_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = datetime(2025, 3, 16, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    since: datetime = datetime(2025, 3, 16, tzinfo=UTC),
 ) -> DataFrame:
     """Merge the notifications received from ``since`` on into a table of each object's latest event.
 
@@ -119,8 +129,8 @@ def upsert_object_events(
     object_catalog.merge_latest(table, events.where(is_new), order)
 
     change = F.when(F.col("before").isNull(), "inserted").when(F.struct(*order) > F.col("before"), "updated")
-    merged = table.read().join(before, OBJECT, "left")
-    return merged.select(*OBJECT, "event_name", "event_time", "event_size", change.otherwise("unchanged").alias("change"))
+    merged = table.read().join(before, OBJECT, "left").withColumn("change", change.otherwise("unchanged"))
+    return merged.select(*OBJECT, "event_name", "event_time", "event_size", "change")
 
 
 def backfill_unnotified_objects(

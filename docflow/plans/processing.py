@@ -8,26 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions import json
+from docflow.models.classifiers import TextClassifier
 from docflow.models.language import LanguageModel, RecordedModel
-from docflow.operators import job_queue, metadata, uploads, worker
+from docflow.operators import job_queue, lifecycle, metadata, uploads
 from docflow.operators.extraction import Decoders, extract_uploads
 from docflow.operators.metadata import PromptTemplates
 from docflow.operators.upload_catalog import UploadCatalog
-from docflow.operators.worker import Worker
+from docflow.operators.worker import OUTCOME_SCHEMA, Worker, outcomes_table
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.session import materialize, spread
 from docflow.sources.formats import Recogniser
 from docflow.sources.images import block_capitals
+from docflow.sources.objects import ObjectStore, ObjectTable
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
 
+def open_worker(
+    spark: SparkSession,
+    data_dir: str,
+    decoders: Decoders,
+    model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
+    classifier_dir: str | None = None,
+) -> Worker:
+    """A worker that takes what the caller does not supply, objects and replies, from the tables in ``data_dir``."""
+    return Worker(
+        store or ObjectTable.read(spark, data_dir),
+        model or RecordedModel.read(spark, data_dir),
+        decoders,
+        classifier=TextClassifier.load(classifier_dir) if classifier_dir else None,
+    )
+
+
 def _extract(spark: SparkSession, data_dir: str, decoders: Decoders, *mime_types: str) -> DataFrame:
     """Decode the stored uploads of the given types, or of all types."""
     files = read_table(spark, data_dir, "uploads")
     if mime_types:
         files = files.where(F.col("file_type").isin(*mime_types))
-    extracted = extract_uploads(files, spread(read_table(spark, data_dir, "stored_objects")), decoders)
+    extracted = extract_uploads(files, ObjectTable.read(spark, data_dir), decoders)
     return extracted.withColumn("failed", F.col("error").isNotNull())
 
 
@@ -61,11 +80,16 @@ def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_documents(
-    spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders(), model: LanguageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    classifier_dir: str | None = None,
+    decoders: Decoders = Decoders(),
+    model: LanguageModel | None = None,
 ) -> DataFrame:
-    """Give every readable upload one of the supported document types, or the type that stands for all others."""
-    readable = _extract(spark, data_dir, decoders).where("not failed")
-    classified = worker.classify(readable.select("file_id", "text"), model or RecordedModel.read(spark, data_dir))
+    """Give every readable upload a document type, by the model or by the classifier saved in ``classifier_dir``."""
+    readable = _extract(spark, data_dir, decoders).where("not failed").select("file_id", "text")
+    classified = open_worker(spark, data_dir, decoders, model, classifier_dir=classifier_dir).classify(readable)
     document_type = F.coalesce("label", F.lit(metadata.OTHER_TYPE)).alias("document_type")
     return classified.select("file_id", document_type, F.col("classify_error").alias("model_error"))
 
@@ -75,7 +99,7 @@ def extract_metadata(
 ) -> DataFrame:
     """Classify every readable upload and extract the fields of its type as JSON, without touching the catalog."""
     readable = _extract(spark, data_dir, decoders).where("not failed").select("file_id", "text", "page_count")
-    enriched = worker.enrich(readable, model or RecordedModel.read(spark, data_dir))
+    enriched = open_worker(spark, data_dir, decoders, model).enrich(readable)
     return enriched.select("file_id", json.serialize(F.col("found")).alias("metadata"), "model_error")
 
 
@@ -94,7 +118,7 @@ def build_document_prompts(
     """
     text, label = F.col("text"), F.col("label")
     readable = _extract(spark, data_dir, decoders).where(text != "").select("file_id", "text", "page_count")
-    labelled = worker.classify(readable, RecordedModel.read(spark, data_dir), templates)
+    labelled = open_worker(spark, data_dir, decoders).classify(readable)
     both = F.stack(
         F.lit(2),
         *(F.lit("classify"), F.lit(None), metadata.classified_excerpt(text), templates.classify_prompt(text)),
@@ -106,7 +130,8 @@ def build_document_prompts(
 
 def resolve_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match job messages to catalog rows, and sort out malformed messages and unknown files."""
-    jobs = job_queue.resolve(spread(read_table(spark, data_dir, "job_deliveries")), read_table(spark, data_dir, "uploads"))
+    deliveries = spread(read_table(spark, data_dir, "job_deliveries"))
+    jobs = job_queue.resolve(deliveries, read_table(spark, data_dir, "uploads"))
     return jobs.select("delivery_id", "outcome", "file_id", "bucket", "s3_key", "file_type")
 
 
@@ -118,12 +143,6 @@ def route_dead_letters(
     return Workspace(spark, out_dir).table("routed_messages", partition_by=["outcome"]).overwrite(routed).read()
 
 
-def open_worker(spark: SparkSession, data_dir: str, decoders: Decoders, model: LanguageModel | None) -> Worker:
-    """A worker over the object store of ``data_dir``."""
-    objects = spread(read_table(spark, data_dir, "stored_objects"))
-    return Worker(objects, model or RecordedModel.read(spark, data_dir), decoders)
-
-
 def process_document_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +150,8 @@ def process_document_jobs(
     *,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
+    classifier_dir: str | None = None,
 ) -> DataFrame:
     """Work through the job queue: fetch each file, extract its text, classify it and extract its metadata.
 
@@ -138,11 +159,12 @@ def process_document_jobs(
     """
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
-    outcomes = worker.outcomes_table(workspace)
+    outcomes = outcomes_table(workspace)
     deliveries = outcomes.unknown(spread(read_table(spark, data_dir, "job_deliveries")))
     jobs = materialize(job_queue.resolve(deliveries, catalog.read()))
-    workspace.table("skipped_jobs").overwrite(job_queue.skipped(jobs))
-    outcomes.append(open_worker(spark, data_dir, decoders, model).run(jobs.where("outcome = 'ready'")))
+    workspace.report("skipped_jobs", job_queue.skipped(jobs))
+    worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
+    outcomes.append(worker.run(jobs.where("outcome = 'ready'")))
     catalog.record_outcomes(outcomes.read())
     return outcomes.read().drop("received_at", "model_error")
 
@@ -156,6 +178,8 @@ def ingest_uploads_end_to_end(
     processed_at: datetime | None = None,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
+    classifier_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole upload flow: apply the event log, process the files that wait for it, and report every status.
 
@@ -164,20 +188,22 @@ def ingest_uploads_end_to_end(
     """
     workspace = Workspace(spark, out_dir)
     snapshot, events = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_events")
-    workspace.table("rejected_requests").overwrite(uploads.rejected(uploads.register(events, snapshot)))
+    workspace.report("rejected_requests", uploads.rejected(uploads.register(events, snapshot)))
     catalog = UploadCatalog(workspace)
-    catalog.apply_log(snapshot, events)
+    catalog.table.overwrite(lifecycle.current_catalog(snapshot, events))
 
     jobs = materialize(job_queue.waiting(catalog.read(), events, bucket))
     job_queue.jobs_table(workspace).insert_new(jobs.select("job_id", "file_id", "body"))
-    outcomes = workspace.table("ingest_outcomes", worker.OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
+    outcomes = workspace.table("ingest_outcomes", OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
     due = outcomes.unknown(jobs).withColumn("received_at", F.lit(processed_at or datetime.now(UTC)))
-    outcomes.append(open_worker(spark, data_dir, decoders, model).run(due))
+    worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
+    outcomes.append(worker.run(due))
     finished = outcomes.read().join(jobs, outcomes.key, "left_semi")
     catalog.record_outcomes(finished)
 
     results = finished.select(
         "file_id", F.lit(True).alias("processed"), "document_type", "page_count", "text_preview"
     )
-    files = catalog.read().select("file_id", "user_id", "status", uploads.status_message(F.col("status")).alias("message"))
+    message = uploads.status_message(F.col("status")).alias("message")
+    files = catalog.read().select("file_id", "user_id", "status", message)
     return files.join(results, "file_id", "left").fillna(False, ["processed"])

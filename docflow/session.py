@@ -39,6 +39,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the call site of every column expression costs several JVM round trips each.

@@ -8,15 +8,14 @@ replacing, and an update costs as much as its changes and not as much as the tab
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docflow.session import fresh_folder
+from docflow.operators.joins import attach
+from docflow.session import fresh_folder, is_tiny
 from docflow.sources import paths
 
 # An upserted row with this flag set removes its key.
@@ -66,10 +65,6 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {path}.")
         return table
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now."""
-        return [commit.folder for commit in self._current()]
-
     def version(self) -> int:
         """The number of the last finished write; 0 for a table that was never written."""
         return max((commit.number for commit in self._finished()), default=0)
@@ -91,11 +86,11 @@ class Table:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         rows = self._scan(commits)
         if upserts := [commit for commit in commits if commit.kind == "upsert"]:
-            touched = self._scan(upserts).groupBy(*[F.col(name).alias(f"_new_{name}") for name in self.key])
-            same_key = [F.col(name) == F.col(f"_new_{name}") for name in self.key]
-            outdated = reduce(and_, same_key, F.col("commit") < F.col("_newest"))
-            rows = rows.join(touched.agg(F.max("commit").alias("_newest")), outdated, "left_anti")
-            rows = rows.where(f"{DELETED} is not true")
+            if not self.key:
+                raise ValueError(f"{self.path} has been updated by key, so its key is needed to read it.")
+            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("_newest"))
+            dated = attach(rows, newest, self.key, row_id=self.schema.names[0])
+            rows = dated.where(f"(_newest is null or commit >= _newest) and {DELETED} is not true")
         return rows.select(*self.schema.names)
 
     def read_tagged(self, tag: str) -> DataFrame:
@@ -187,3 +182,11 @@ class Workspace:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
         return self.table(name).overwrite(rows).read()
+
+    def report(self, name: str, rows: DataFrame, tag: str = "") -> None:
+        """Write a sparse by-product, such as a quarantine, as a few files and not as a sliver from every task.
+
+        It replaces the table, unless it has a tag: then it is one batch of a stream, and is added.
+        """
+        table, packed = self.table(name), rows if is_tiny(rows) else rows.hint("rebalance")
+        (table.append if tag else table.overwrite)(packed, tag)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docflow.schemas import TABLES
+from docflow.session import spread
 from docflow.sources import paths
 
 
@@ -21,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_replies(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     """The ``reply_id`` and ``reply`` of every recorded call for a task. Repeated rows count once."""
     replies = read_table(spark, data_dir, "model_replies")
-    return replies.where(replies["task"] == task).select("reply_id", "reply").distinct()
+    return spread(replies.where(replies["task"] == task).select("reply_id", "reply").distinct())
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -37,5 +37,6 @@ def stream_object_catalog(
         # The inventory is listed anew for every batch, so that it has the objects that the batch announces.
         open_catalog().load(created, notifications.malformed(unwrapped), tag)
 
-    run_stream(stream_table(spark, data_dir, "notifications", files_per_batch), load, workspace, "object_catalog", follow)
+    arrivals = stream_table(spark, data_dir, "notifications", files_per_batch)
+    run_stream(arrivals, load, workspace, "object_catalog", follow)
     return open_catalog().read()

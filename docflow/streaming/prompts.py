@@ -35,7 +35,7 @@ def stream_sanitize_prompts(
         accepted = judged.where(outcome != "rejected").select("prompt_id", "user_id", "sent_at", "app", "clean_text")
         workspace.table("accepted_prompts").append(accepted, tag)
         rejected = judged.where(outcome == "rejected").select("prompt_id", "text", "reason")
-        workspace.table("rejected_prompts").append(rejected, tag)
+        workspace.report("rejected_prompts", rejected, tag)
         counts = judged.groupBy(utc_hour(F.col("sent_at")).alias("hour_start")).agg(
             *[F.count_if(outcome == name).alias(f"n_{name}") for name in ("passed", "repaired", "rejected")]
         )

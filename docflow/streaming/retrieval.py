@@ -74,7 +74,8 @@ def stream_answer_sessions(
         )
         accumulate(sessions, partials, tag, n_turns=F.sum, n_without_hits=F.sum, confidence_sum=F.sum, last_turn=F.max)
 
-    run_stream(stream_table(spark, data_dir, "questions", files_per_batch), answer, workspace, "answer_sessions", follow)
+    arrivals = stream_table(spark, data_dir, "questions", files_per_batch)
+    run_stream(arrivals, answer, workspace, "answer_sessions", follow)
     return sessions.read().select(
         "session_id",
         "n_turns",

@@ -1,17 +1,13 @@
-"""What all streaming jobs share: running a batch handler exactly once per batch, and replaying a stored log."""
+"""What all streaming jobs share: a batch handler whose writes take effect exactly once, and running totals."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from docflow.functions.json import allow_repeated_names
 from docflow.session import shared_folder
-from docflow.sources import paths
 from docflow.sources.store import Table, Workspace
 
 FILES_PER_BATCH = 1000
@@ -53,20 +49,3 @@ def accumulate(table: Table, partials: DataFrame, tag: str, **merges: Callable[[
     merged = partials.unionByName(stored).groupBy(*table.key)
     columns = [merge(name).cast(table.schema[name].dataType).alias(name) for name, merge in merges.items()]
     table.upsert(merged.agg(*columns), tag)
-
-
-def replay(log: DataFrame, arrived_at: str, workspace: Workspace, name: str, n_batches: int) -> DataFrame:
-    """Stream an archived log in the order in which it arrived, in about ``n_batches`` batches.
-
-    The log is copied once to the table ``<name>``, as consecutive periods of arrival time, and read from there.
-    """
-    spark, arrival = log.sparkSession, F.unix_micros(arrived_at)
-    staged = workspace.table(name)
-    first, last = log.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    bounds = [first + (last + 1 - first) * i // n_batches for i in range(n_batches + 1)]
-    for start, end in pairwise(bounds):
-        staged.append(log.where((arrival >= start) & (arrival < end)), f"{start}_{end}")
-    folders = staged.folders()
-    n_files = sum(len(paths.matching(spark, f"{folder}/*.parquet")) for folder in folders)
-    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", math.ceil(n_files / len(folders)))
-    return reader.parquet(f"{staged.path}/*")

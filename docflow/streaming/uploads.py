@@ -13,34 +13,19 @@ from docflow.operators.upload_catalog import UploadCatalog
 from docflow.operators.worker import outcomes_table
 from docflow.plans.processing import open_worker
 from docflow.session import materialize, spread
+from docflow.sources.objects import ObjectStore
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table, stream_table
-from docflow.streaming.runner import FILES_PER_BATCH, replay, run_stream
+from docflow.streaming.runner import FILES_PER_BATCH, run_stream
 
 
-def stream_upload_catalog(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    replay_batches: int = 3,
-    files_per_batch: int = FILES_PER_BATCH,
-    follow: bool = False,
-) -> DataFrame:
-    """Keep each upload's state current from a stream of late, repeated and unordered events. Writes ``uploads``.
+def apply_event_stream(snapshot: DataFrame, events: DataFrame, workspace: Workspace, follow: bool = False) -> DataFrame:
+    """Keep the workspace's catalog current from a stream of the events after its snapshot, and return it.
 
     The stream's state is one summary per file, so events take effect by their own time however they arrive, and
-    none is too late. The log is replayed in order of arrival in ``replay_batches`` batches; with 0, or with
-    ``follow``, its files are read as they appear.
+    none is too late. Each batch writes only the files whose summary it touched.
     """
-    workspace = Workspace(spark, out_dir)
-    snapshot = read_table(spark, data_dir, "uploads")
     catalog = UploadCatalog(workspace, snapshot)
-    if replay_batches and not follow:
-        log = read_table(spark, data_dir, "upload_events")
-        events = replay(log, "logged_at", workspace, "replayed_upload_events", replay_batches)
-    else:
-        events = stream_table(spark, data_dir, "upload_events", files_per_batch)
 
     def store_changes(summaries: DataFrame, tag: str) -> None:
         # The state of a batch is saved as a side effect of reading it, so read it even if its write is done already.
@@ -50,6 +35,19 @@ def stream_upload_catalog(
     return catalog.read()
 
 
+def stream_upload_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep each upload's state current from a stream of late, repeated and unordered events. Writes ``uploads``."""
+    events = stream_table(spark, data_dir, "upload_events", files_per_batch)
+    return apply_event_stream(read_table(spark, data_dir, "uploads"), events, Workspace(spark, out_dir), follow)
+
+
 def stream_document_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +55,8 @@ def stream_document_jobs(
     *,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
+    classifier_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
@@ -66,12 +66,14 @@ def stream_document_jobs(
     """
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
-    worker, outcomes = open_worker(spark, data_dir, decoders, model), outcomes_table(workspace)
+    outcomes = outcomes_table(workspace)
 
     def work_off(deliveries: DataFrame, tag: str) -> None:
         if not outcomes.has(tag):
             jobs = materialize(job_queue.resolve(spread(deliveries), catalog.read()))
-            workspace.table("skipped_jobs").append(job_queue.skipped(jobs), tag)
+            workspace.report("skipped_jobs", job_queue.skipped(jobs), tag)
+            # The store is opened anew for every batch, so that it has the objects that the batch names.
+            worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
             outcomes.append(worker.run(jobs.where("outcome = 'ready'")), tag)
         catalog.record_outcomes(outcomes.read_tagged(tag), tag)
 

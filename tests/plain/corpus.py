@@ -75,7 +75,8 @@ def files(tables):
         file_type = next((suffix for suffix in readers if file["path"].endswith("." + suffix)), None)
         pages = readers[file_type](file["content"]) if file_type else None
         names = file["path"].split("/")
-        decoded.append(file | {"file_type": file_type, "pages": pages, "top": len(names) == 2, "source_file": names[-1]})
+        place = {"top": len(names) == 2, "source_file": names[-1]}
+        decoded.append(file | place | {"file_type": file_type, "pages": pages})
     return decoded
 
 

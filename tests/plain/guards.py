@@ -105,7 +105,7 @@ def prompts_of(tables, app):
 def detect_pii(tables):
     for row in tables["prompts"]:
         for start, end, entity in findings(row["text"]):
-            yield {"prompt_id": row["prompt_id"], "start": start + 1, "entity": entity, "matched": row["text"][start:end]}
+            yield pick(row, "prompt_id") | {"start": start + 1, "entity": entity, "matched": row["text"][start:end]}
 
 
 @expects("doc_id")

@@ -26,7 +26,8 @@ def objects(tables):
 
 @cache
 def events(tables):
-    return sorted(by(tables["upload_events"], "event_id").values(), key=lambda row: (row["event_time"], row["event_id"]))
+    distinct = by(tables["upload_events"], "event_id").values()
+    return sorted(distinct, key=lambda row: (row["event_time"], row["event_id"]))
 
 
 @cache
@@ -97,7 +98,7 @@ def reconcile_uploads_with_store(tables):
             issue = {"issue": "missing_object" if size is None else "size_mismatch", "subject": file["file_id"]}
             yield issue | {"status": file["status"], "declared_size": file["file_size"], "stored_size": size}
     for key in sizes.keys() - {file["s3_key"] for file in maintain_upload_catalog(tables)}:
-        yield {"issue": "orphan_object", "subject": key, "status": None, "declared_size": None, "stored_size": sizes[key]}
+        yield {"issue": "orphan_object", "subject": key, "stored_size": sizes[key]} | pick(None, "status declared_size")
 
 
 @expects("user_id")
@@ -122,7 +123,7 @@ def apply_user_changes(tables):
 
 def csv_records(content):
     try:
-        text = content.decode().removeprefix("﻿") + "\n"
+        text = content.decode().removeprefix("\ufeff") + "\n"
     except UnicodeDecodeError:
         return []
     records, record = [], []
@@ -153,7 +154,8 @@ def stored_uploads(tables):
         if (content := dig(objects(tables).get((UPLOAD_BUCKET, file["s3_key"])), "content")) is not None:
             text, pages = extract(tables, UPLOAD_BUCKET, file["s3_key"], file["file_type"])
             failure = {"failed": text is None, "error": ANY_TEXT if text is None else None}
-            found.append(file | failure | {"content": content, "whole": text, "text": text and text[:5000], "page_count": pages})
+            decoded = {"content": content, "whole": text, "text": text and text[:5000], "page_count": pages}
+            found.append(file | failure | decoded)
     return found
 
 

@@ -48,6 +48,14 @@ def write_table(folder, name: str, rows: list[dict], part: int | None = None) ->
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def write_files(root: Path, files: dict[str, bytes]) -> Path:
+    """Write files at their relative paths under ``root``, and return ``root``."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
 def march(day: float) -> datetime:
     """A moment in March 2025; day 1.5 is noon of the first."""
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=day - 1)
@@ -89,7 +97,7 @@ def logging_model(log: Path, reply: str = "fine", fail_on: str | None = None) ->
 
         return complete
 
-    return LiveModel(load, concurrency=2)
+    return LiveModel(load, concurrency=2, tasks=2)
 
 
 def prompts_sent(log: Path) -> list[str]:
@@ -140,7 +148,7 @@ def _same(actual, expected) -> bool:
     if isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        return math.isnan(actual) if math.isnan(expected) else math.isclose(actual, expected, abs_tol=1e-12)
     return actual == expected
 
 
