@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions import vectors
 from docflow.operators.joins import attach
 from docflow.operators.ordering import Order, number_rows
+from docflow.schemas import TABLES
 from docflow.session import materialize
-from docflow.sources.store import Workspace
+from docflow.sources.store import Table, Workspace
 
 COLLECTION_SCHEMA = (
     "chunk_id string, collection string, doc_index bigint, content_length int, text string, source string, "
@@ -22,6 +23,15 @@ def chunk_id(path: Column, chunk_index: Column) -> Column:
     return F.concat(path, F.lit("\t"), F.lpad(chunk_index.cast("string"), 10, "0"))
 
 
+def read_index(spark: SparkSession, location: str) -> DataFrame:
+    """Reopen stored chunks and vectors, in the columns of ``collection_chunks``.
+
+    ``location`` is a table of collections that a job wrote, or plain Parquet. It is an error if nothing is there.
+    """
+    table = Table(spark, location, TABLES["collection_chunks"], key=["collection"])
+    return table.read() if table.exists() else spark.read.schema(table.schema).parquet(table.path)
+
+
 def audit(chunks: DataFrame) -> DataFrame:
     """Count the texts and vectors of each collection. One in which the two counts differ needs a rebuild."""
     has_text, has_vector = F.col("text").isNotNull(), F.col("embedding").isNotNull()

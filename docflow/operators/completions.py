@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docflow.functions.text import has_content
 from docflow.models.language import LanguageModel
 from docflow.session import ROWS_PER_TASK, materialize
 from docflow.sources.store import Table
@@ -25,11 +26,13 @@ def complete_into(
     [key] = table.key
     spark = requests.sparkSession
     done = table.read().where("error is null") if retry_failed else table.read()
-    pending = materialize(requests.select(key, "prompt").join(done, key, "left_anti"))
+    prompt = F.when(has_content(F.col("prompt")), F.col("prompt")).alias("prompt")
+    error = F.when(F.col("prompt").isNull(), "the prompt is blank").otherwise(F.col("model_error")).alias("error")
+    pending = materialize(requests.select(key, prompt).join(done, key, "left_anti"))
     cores = spark.sparkContext.defaultParallelism
     n_instalments = min(math.ceil(pending.count() / (ROWS_PER_TASK.value(spark) * cores)), _MAX_INSTALMENTS)
     store = table.upsert if retry_failed else table.append
     for instalment in range(n_instalments):
         due = pending.where(F.pmod(F.xxhash64(key), n_instalments) == instalment)
         completed = model.complete(due, task, key)
-        store(completed.select(key, F.col("reply").alias("completion"), F.col("model_error").alias("error")))
+        store(completed.select(key, F.col("reply").alias("completion"), error))

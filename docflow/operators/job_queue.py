@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import json
-from docflow.operators.joins import lookup
+from docflow.operators.joins import lookup, restrict
 from docflow.operators.ordering import top_per_group
 from docflow.schemas import UPLOAD_BUCKET
 from docflow.session import materialize
@@ -65,7 +65,7 @@ def resolve(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     named = [F.when(complete, value).alias(name) for name, value in fields.items()]
     messages = deliveries.withColumn("_job", json.parse_as(F.col("body"), JOB_SCHEMA))
     parsed = materialize(messages.select("delivery_id", "received_at", "body", *named))
-    known = catalog.select("file_id", "file_type", F.lit("ready").alias("outcome"))
+    known = restrict(catalog, parsed, ["file_id"]).select("file_id", "file_type", F.lit("ready").alias("outcome"))
     otherwise = F.when(F.col("file_id").isNull(), "malformed").otherwise("unknown_file")
     return lookup(parsed, known, ["file_id"], "delivery_id").withColumn("outcome", F.coalesce("outcome", otherwise))
 

@@ -97,3 +97,15 @@ def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: st
     if fits_broadcast(requests):
         return F.broadcast(requests).join(table, list(keys))
     return lookup(requests, table, keys, row_id, "inner")
+
+
+def restrict(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a large ``table`` for any kind of join with a materialized ``batch``.
+
+    If the batch's keys measure small, rows that match none of them are dropped at the scan, so that a micro-batch
+    never causes the whole table to be shuffled. Otherwise the table is returned as it is.
+    """
+    wanted = batch.select(*keys)
+    if is_tiny(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")

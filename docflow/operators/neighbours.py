@@ -7,7 +7,6 @@ third of the index is simply more tiles.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +27,9 @@ METRICS = ("l2", "cosine")
 _COSINE_DECIMALS = 9
 # Numbers that a task holds in one intermediate matrix.
 _BLOCK_CELLS = 1 << 20
+# Numbers on one side of the largest tile.
+_TILE_CELLS = 1 << 23
+_AMPLE_SPLITS = 64
 
 
 def nearest(
@@ -83,6 +85,15 @@ class _Search:
         rows = side.where(vectors.is_usable(embedding, self.width))
         return rows.where(~vectors.is_zero(embedding)) if self.metric == "cosine" else rows
 
+    def splits(self, n_rows: Column, tile_rows: int) -> Column:
+        """Into how many parts one side of a group is cut.
+
+        The other side is copied once per part. So when there are enough parts for any cluster, parts grow instead,
+        as far as a task's memory allows.
+        """
+        largest_tile = max(tile_rows, _TILE_CELLS // self.width)
+        return F.greatest(F.least(F.ceil(n_rows / tile_rows), F.lit(_AMPLE_SPLITS)), F.ceil(n_rows / largest_tile))
+
     def merge(self, partial_hits: DataFrame) -> DataFrame:
         return top_per_group(partial_hits, [self.query_id], ["_order", self.candidate_id], self.k)
 
@@ -112,8 +123,8 @@ def _search_groups(search: _Search, queries: DataFrame, candidates: DataFrame, w
     grids = materialize(
         sides.groupBy(within)
         .agg(
-            F.ceil(F.count_if("asks") / tile_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("asks")) / tile_rows).alias("_columns"),
+            search.splits(F.count_if("asks"), tile_rows).alias("_rows"),
+            search.splits(F.count_if(~F.col("asks")), tile_rows).alias("_columns"),
         )
         .where("_rows > 0 and _columns > 0")
     )
@@ -131,7 +142,7 @@ def _search_all(search: _Search, queries: DataFrame, candidates: DataFrame) -> D
     n_queries, n_candidates = queries.count(), candidates.count()
     if min(n_queries, n_candidates) * search.width * 8 > BROADCAST_BYTES.value(spark):
         tile_rows = TILE_ROWS.value(spark)
-        rows, columns = (F.lit(max(1, math.ceil(n / tile_rows))) for n in (n_queries, n_candidates))
+        rows, columns = (search.splits(F.lit(n), tile_rows) for n in (n_queries, n_candidates))
         return _search_tiles(search, queries, candidates, [], rows, columns)
 
     few_queries = n_queries < n_candidates

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.keys import extension
 from docflow.operators import notifications
-from docflow.operators.joins import attach, lookup
+from docflow.operators.joins import attach, lookup, restrict
 from docflow.operators.notifications import ARRIVAL
 from docflow.operators.ordering import latest_per_key
 from docflow.session import materialize
@@ -37,7 +37,7 @@ def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str =
     if not table.exists():
         table.overwrite(latest, tag)
         return
-    stored = table.read().select(*table.key, F.struct(*order).alias("_stored"))
+    stored = restrict(table.read(), rows, table.key).select(*table.key, F.struct(*order).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
     newer = latest.join(stored, table.key, "left").where(is_newer)
     table.upsert(newer.select(*rows.columns), tag)
@@ -69,9 +69,8 @@ class ObjectCatalog:
         """
         last = F.max(F.struct(*ARRIVAL)).alias("_last")
         per_object = events.groupBy(*OBJECT).agg(last, F.count("*").alias("n_records"))
-        looked_up = materialize(
-            per_object.select(*OBJECT, "_last.*", "n_records").join(_inventory(self.objects), OBJECT, "left")
-        )
+        inventory = restrict(_inventory(self.objects), events, OBJECT)
+        looked_up = materialize(per_object.select(*OBJECT, "_last.*", "n_records").join(inventory, OBJECT, "left"))
         found = looked_up.where("file_size is not null")
         missing = looked_up.where("file_size is null").select(
             *ARRIVAL, F.lit("the object does not exist").alias("reason"), F.concat_ws("/", *OBJECT).alias("raw")

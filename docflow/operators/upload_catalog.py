@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.operators import lifecycle
+from docflow.operators.joins import restrict
 from docflow.schemas import TABLES, columns_of
 from docflow.sources.store import Workspace
 
@@ -44,13 +45,13 @@ class UploadCatalog:
     def mark_queued(self, events: DataFrame) -> None:
         """Set the files of ``queued`` events to ``processing`` and clear their errors, once per event."""
         latest = events.groupBy("file_id").agg(F.max(_mark("event_time", "event_id")).alias("_queued"))
-        due = self.table.read().join(latest, "file_id").where(_is_after(F.col("_queued"), "last_queued"))
+        due = self._rows_for(events).join(latest, "file_id").where(_is_after(F.col("_queued"), "last_queued"))
         changes = {"status": F.lit("processing"), "error": F.lit(None).cast("string"), "last_queued": F.col("_queued")}
         self.table.upsert(due.withColumns(changes).drop("_queued"))
 
-    def reset(self, file_ids: DataFrame) -> None:
-        """Set files back to ``pending`` and clear their errors. Earlier results stay until new ones replace them."""
-        files = self.table.read().join(file_ids.select("file_id"), "file_id", "left_semi")
+    def reset(self, condition: Column) -> None:
+        """Set matching files back to ``pending`` and clear their errors. Earlier results stay until replaced."""
+        files = self.table.read().where(condition)
         self.table.upsert(files.withColumns({"status": F.lit("pending"), "error": F.lit(None).cast("string")}))
 
     def record_outcomes(self, outcomes: DataFrame, tag: str = "") -> None:
@@ -73,8 +74,11 @@ class UploadCatalog:
             "extracted_metadata": (new_success, success["metadata"]),
             "last_success": (new_success, success["mark"]),
         }
-        changed = self.table.read().join(latest, "file_id").where(new_job | new_success)
+        changed = self._rows_for(outcomes).join(latest, "file_id").where(new_job | new_success)
         updated = changed.withColumns(
             {name: F.when(is_new, value).otherwise(F.col(name)) for name, (is_new, value) in assignments.items()}
         )
         self.table.upsert(updated.drop("_job", "_success"), tag)
+
+    def _rows_for(self, batch: DataFrame) -> DataFrame:
+        return restrict(self.table.read(), batch, ["file_id"])

@@ -10,16 +10,17 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import answers, retrieval
 from docflow.operators.chunking import Chunker
+from docflow.operators.collections import read_index
 from docflow.operators.completions import complete_into
 from docflow.operators.embedding import embed
 from docflow.operators.extraction import decode_files, is_top_level
 from docflow.operators.file_index import FileIndex
 from docflow.plans.corpus import keep_readable
-from docflow.schemas import STORED_VECTOR_WIDTH, TABLES
+from docflow.schemas import STORED_VECTOR_WIDTH
 from docflow.session import spread
 from docflow.sources.files import read_files
-from docflow.sources.store import Table, Workspace
-from docflow.sources.tables import read_table
+from docflow.sources.store import Workspace
+from docflow.sources.tables import read_table, table_path
 
 
 def _answer_all(spark: SparkSession, data_dir: str, model: LanguageModel | None, **options) -> DataFrame:
@@ -144,10 +145,7 @@ def answer_with_hit_report(
     questions = read_table(spark, data_dir, "questions")
     blank = questions.where(~has_content(F.col("question"))).select("query_id", F.lit("blank question").alias("reason"))
     Workspace(spark, out_dir).report("invalid_questions", blank)
-    if index_dir:
-        chunks = Table.open(spark, index_dir, TABLES["collection_chunks"]).read()
-    else:
-        chunks = read_table(spark, data_dir, "collection_chunks")
+    chunks = read_index(spark, index_dir or table_path(data_dir, "collection_chunks"))
 
     retrieved = answers.retrieve(answers.valid_questions(questions), chunks, k, None, width=width)
     answered = answers.generate(
@@ -208,14 +206,14 @@ def generate_answers(
     retry_failed: bool = False,
     model: LanguageModel | None = None,
 ) -> DataFrame:
-    """Send every non-blank prompt to a model and store its completion, or the error of the call.
+    """Send every prompt to a model and store its completion, or the error that kept it from getting one.
 
     Appends to ``completions``. A resumed run sends only the prompts that have no row yet.
     """
     table = Workspace(spark, out_dir).table(
         "completions", "prompt_id bigint, completion string, error string", key=["prompt_id"]
     )
-    prompts = read_table(spark, data_dir, "prompts").where(has_content(F.col("text")))
+    prompts = read_table(spark, data_dir, "prompts")
     model = model or RecordedModel(read_table(spark, data_dir, "model_replies").withColumn("task", F.lit("complete")))
     complete_into(table, prompts.withColumnRenamed("text", "prompt"), model, "complete", retry_failed)
     return table.read()

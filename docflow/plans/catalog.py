@@ -6,6 +6,8 @@ the input snapshot. The input itself is never written to.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,17 +90,22 @@ def maintain_upload_catalog(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def requeue_failed_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, bucket: str = UPLOAD_BUCKET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    statuses: Sequence[str] = ("failed",),
+    bucket: str = UPLOAD_BUCKET,
 ) -> DataFrame:
     """Send every failed upload back to the queue and reset it to pending. Writes ``jobs`` and ``uploads``."""
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
-    failed = catalog.read().where("status = 'failed'")
-    retried = failed.select("file_id", F.col("error").alias("previous_error"), job_queue.job_body(bucket).alias("body"))
+    is_due, body = F.col("status").isin(*statuses), job_queue.job_body(bucket).alias("body")
+    retried = catalog.read().where(is_due).select("file_id", F.col("error").alias("previous_error"), body)
     # A run that stops between its two writes finds the same catalog version again, and so makes the same job ids.
     job_id = F.concat(F.lit(f"retry-{catalog.table.version()}-"), "file_id").alias("job_id")
     job_queue.jobs_table(workspace).insert_new(retried.select(job_id, "file_id", "body"))
-    catalog.reset(failed)
+    catalog.reset(is_due)
     return (
         catalog.read()
         .join(retried, "file_id")

@@ -40,6 +40,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Stream state has a row for every file ever seen, which is too much for the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the call site of every column expression costs several JVM round trips each.

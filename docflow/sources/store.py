@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow.operators.joins import attach
-from docflow.session import fresh_folder, is_tiny
+from docflow.session import estimated_bytes, fresh_folder, is_tiny
 from docflow.sources import paths
 
 # An upserted row with this flag set removes its key.
 DELETED = "_deleted"
-# A table is rewritten as one folder once readers would have to reconcile this many upserts.
+# A table is rewritten as one folder once readers have to reconcile this many upserts, provided that they amount to
+# this share of its size. So rewriting never costs more than a fixed multiple of what has changed.
 MAX_PENDING_UPSERTS = 32
+MIN_PENDING_SHARE = 0.1
 
 
 class _Commit(NamedTuple):
@@ -57,14 +59,6 @@ class Table:
         self.key = list(key)
         self.partition_by = list(partition_by)
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> Table:
-        """Open a table that must exist already."""
-        table = cls(spark, path, schema)
-        if not table.exists():
-            raise FileNotFoundError(f"No table has been written to {path}.")
-        return table
-
     def version(self) -> int:
         """The number of the last finished write; 0 for a table that was never written."""
         return max((commit.number for commit in self._finished()), default=0)
@@ -119,8 +113,11 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str = "") -> Table:
         """Replace all stored rows of each key in ``rows``. A row flagged ``DELETED`` is not stored itself."""
         self._write(rows, "upsert", tag)
-        if sum(commit.kind == "upsert" for commit in self._current()) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        commits = self._current()
+        pending = [commit for commit in commits if commit.kind == "upsert"]
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            if estimated_bytes(self._scan(pending)) >= MIN_PENDING_SHARE * estimated_bytes(self._scan(commits)):
+                self.compact()
         return self
 
     def delete(self, keys: DataFrame, tag: str = "") -> Table:

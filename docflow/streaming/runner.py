@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from docflow.functions.json import allow_repeated_names
+from docflow.operators.joins import restrict
 from docflow.session import shared_folder
 from docflow.sources.store import Table, Workspace
 
@@ -45,7 +46,7 @@ def accumulate(table: Table, partials: DataFrame, tag: str, **merges: Callable[[
 
     Each keyword names a column and the aggregate that merges two of its values, such as ``F.sum``.
     """
-    stored = table.read().join(partials, table.key, "left_semi")
+    stored = restrict(table.read(), partials, table.key).join(partials, table.key, "left_semi")
     merged = partials.unionByName(stored).groupBy(*table.key)
     columns = [merge(name).cast(table.schema[name].dataType).alias(name) for name, merge in merges.items()]
     table.upsert(merged.agg(*columns), tag)

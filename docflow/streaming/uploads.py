@@ -9,6 +9,7 @@ from docflow.functions import json
 from docflow.models.language import LanguageModel
 from docflow.operators import job_queue, lifecycle
 from docflow.operators.extraction import Decoders
+from docflow.operators.joins import restrict
 from docflow.operators.upload_catalog import UploadCatalog
 from docflow.operators.worker import outcomes_table
 from docflow.plans.processing import open_worker
@@ -29,7 +30,8 @@ def apply_event_stream(snapshot: DataFrame, events: DataFrame, workspace: Worksp
 
     def store_changes(summaries: DataFrame, tag: str) -> None:
         # The state of a batch is saved as a side effect of reading it, so read it even if its write is done already.
-        catalog.table.upsert(lifecycle.changes(snapshot, materialize(summaries)), tag)
+        touched = materialize(summaries)
+        catalog.table.upsert(lifecycle.changes(restrict(snapshot, touched, ["file_id"]), touched), tag)
 
     run_stream(lifecycle.summarize(events), store_changes, workspace, "upload_catalog", follow, output_mode="update")
     return catalog.read()

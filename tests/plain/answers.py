@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 
 from tests.plain import SPACES, expects, first_reply, grouped, is_blank, pick
-from tests.plain.corpus import files, split, vector
+from tests.plain.corpus import build_corpus_index, files, split, vector
 from tests.plain.guards import injected, redact
 from tests.support import Satisfies
 
@@ -171,6 +171,19 @@ def answer_from_text_folders(tables):
         yield {"query_id": question["query_id"], "n_hits": len(best), "context": "\n\n".join(best), "answer": reply}
 
 
+@expects("query_id rank")
+def search_corpus_index(tables):
+    index = sorted(build_corpus_index(tables), key=lambda row: (row["path"], row["chunk_index"]))
+    collections = grouped(index, lambda row: row["collection"])
+    for question, _, _ in asked(tables):
+        wanted = vector(question["question"])
+        chunks = collections[question["collection"]]
+        hits = [chunk | {"distance": distance(vector(chunk["text"]), wanted)} for chunk in chunks]
+        for rank, hit in enumerate(sorted(hits, key=lambda hit: hit["distance"])[:5], 1):
+            labelled = {"rank": rank, "labelled_text": f"[Score: {hit['distance']:.4f}] {hit['text']}"}
+            yield pick(question, "query_id") | pick(hit, "path chunk_index page distance") | labelled
+
+
 @expects("item_id rank")
 def match_whole_documents(tables):
     documents = sorted((row for row in tables["documents"] if not is_blank(row["text"])), key=lambda row: row["doc_id"])

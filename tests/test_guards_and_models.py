@@ -9,7 +9,7 @@ from docflow.models.language import LiveModel
 from docflow.operators import assistants, guards
 from docflow.operators.entities import findings
 from docflow.operators.worker import Worker
-from docflow.plans import answering, screening
+from docflow.plans import answering, indexing, screening
 from tests.plain import by
 from tests.support import logging_model, march, prompts_sent, rows_of, stored, write_table
 
@@ -165,3 +165,13 @@ def test_summary_without_a_model_is_the_first_two_sentences(spark, tmp_path):
     rows = [{"reply_id": i, "query_id": i, "task": "answer", "reply": reply} for i, reply in replies]
     write_table(tmp_path, "model_replies", rows)
     assert [row.summary for row in answering.summarize_answers(spark, tmp_path).collect()] == ["One. Two!"]
+
+
+def test_hit_report_reopens_a_stored_index_and_reports_blank_questions(spark, knowledge):
+    indexing.add_to_collections(spark, knowledge, knowledge)
+    model = logging_model(knowledge / "calls")
+    index_dir = knowledge / "collections"
+    hits = answering.answer_with_hit_report(spark, knowledge, knowledge, index_dir=index_dir, model=model)
+    assert hits.count() == 6
+    assert all("orders.\nWrite" in prompt for prompt in prompts_sent(knowledge / "calls"))
+    assert [row["query_id"] for row in stored(spark, knowledge, "invalid_questions")] == [3]

@@ -57,9 +57,9 @@ def test_many_upserts_are_compacted(spark, table, monkeypatch):
     assert all("-full/" in path for path in table.read().inputFiles())
 
 
-def test_a_missing_table_cannot_be_opened(spark, tmp_path):
+def test_a_missing_table_without_a_schema_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Table.open(spark, tmp_path / "nothing", "key string")
+        Table(spark, tmp_path / "nothing").read()
 
 
 def test_runs_without_a_destination_write_under_the_configured_folder(spark):
