@@ -45,7 +45,7 @@ class HashingEncoder:
     def encode(self, texts: pa.Array) -> np.ndarray:
         rows, hashes, weights = _words(texts)
         paired = rows[1:] == rows[:-1]
-        pair_hashes = _scramble(hashes[:-1] * np.uint64(31) + hashes[1:])
+        pair_hashes = pd.util.hash_array(hashes[:-1] * np.uint64(31) + hashes[1:])
         pair_weights = np.sqrt(weights[:-1] * weights[1:])
         matrix = self._sum_distinct(len(texts), rows, hashes, weights)
         matrix += self._sum_distinct(len(texts), rows[1:][paired], pair_hashes[paired], pair_weights[paired])
@@ -65,12 +65,12 @@ class HashingEncoder:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word in order: the position of its text, its hash and its weight from 1 to 64."""
+    """For every word in order: the position of its text, its hash and its weight from 8 to 64."""
     # Scripts that are written without spaces count one word per character.
     tokens = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, r"[\x{3040}-\x{9FFF}]", r" \0 "))
     coded = pc.dictionary_encode(tokens.flatten())
     bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN\pM]+", "")
-    weights = np.clip(pc.binary_length(bare).to_numpy(), 1, 8) ** 2
+    weights = np.clip(pc.binary_length(bare).to_numpy(), 1, 8) * 8
     hashes = _hash(pc.if_else(pc.equal(bare, ""), coded.dictionary, bare))
     codes = coded.indices.to_numpy()
     present = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
@@ -82,8 +82,4 @@ def _hash(texts: pa.Array) -> np.ndarray:
     return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def _scramble(hashes: np.ndarray) -> np.ndarray:
-    return pd.util.hash_array(hashes)
-
-
 DEFAULT_ENCODER = HashingEncoder()
