@@ -48,8 +48,8 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
 
 def lexicon_words(text: Column, lexicon: Iterable[str] = PROFANITY) -> Column:
     """The distinct words of the lexicon that occur as whole words, in lower case and alphabetical order."""
-    known = F.split(F.lit(" ".join(word.lower() for word in lexicon if word.isalpha())), " ")
-    return F.sort_array(F.array_intersect(words(text), known))
+    known = [word.lower() for word in lexicon]
+    return F.sort_array(F.array_distinct(F.filter(words(text), lambda word: word.isin(known))))
 
 
 def _occurs(text: Column, pattern: str) -> Column:

@@ -7,19 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty, sentences, words
+from docflow.operators.joins import attach
 from docflow.session import materialize
 
-# The vocabulary shrinks as labels grow in number, so that a model never has more coefficients than this.
-MAX_COEFFICIENTS = 1 << 20
-# How many of the most telling terms are used to find the sentence that earned a text its label.
-MAX_TELLING_TERMS = 1 << 16
+# Terms are hashed into fewer features as labels grow in number, so that a model has at most this many coefficients.
+MAX_COEFFICIENTS = 1 << 19
 
 _L2_PENALTY = 0.5
 _POSITIVE_WEIGHT = 3.0
@@ -55,18 +54,14 @@ class TextClassifier:
             rows = rows.union(prior)
         # Every step of the solver is a job over these rows, so they are packed into as few tasks as their size allows.
         rows = materialize(rows.select(terms(F.col("text")).alias("_terms"), "label", "weight").hint("rebalance"))
-        total_weight, n_labels = rows.agg(F.sum("weight"), F.count_distinct("label")).first()
+        sizes = rows.agg(F.sum("weight"), F.count_distinct("label"), F.sum(F.size("_terms")))
+        total_weight, n_labels, n_terms = sizes.first()
         if not n_labels:
             raise ValueError("There is nothing to learn from.")
+        n_features = max(1, min(MAX_COEFFICIENTS // n_labels, max(n_terms, 4096)))
         stages = [
             StringIndexer(inputCol="_label", outputCol="_target", stringOrderType="alphabetAsc"),
-            CountVectorizer(
-                inputCol="_terms",
-                outputCol="_features",
-                vocabSize=max(1, MAX_COEFFICIENTS // n_labels),
-                # With enough examples, a term that was seen only once is noise.
-                minDF=2 if total_weight > 1000 else 1,
-            ),
+            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=n_features, binary=True),
             LogisticRegression(
                 featuresCol="_features",
                 labelCol="_target",
@@ -119,18 +114,13 @@ class SentenceScorer:
         """
         label = F.col("label")
         pieces = examples.select(key, "label", F.posexplode(sentences(F.col("text"))).alias("position", "text"))
-        occurrences = pieces.select(key, "label", "position", F.explode(terms(F.col("text"))).alias("term"))
+        hashed = F.explode(F.transform(terms(F.col("text")), lambda term: F.xxhash64(term))).alias("term")
+        occurrences = pieces.select(key, "label", "position", hashed)
         # The constant in the divisor keeps a term that was seen once or twice from looking typical.
-        telling = (
-            occurrences.groupBy(F.xxhash64("term").alias("term_id"))
-            .agg((F.count_if(label) / (F.count("*") + 3)).alias("typical"))
-            .where("typical > 0")
-            .orderBy(F.desc("typical"), "term_id")
-            .limit(MAX_TELLING_TERMS)
-        )
+        typical = (F.count_if(label) / (F.count("*") + 3)).alias("typical")
+        telling = occurrences.groupBy("term").agg(typical).where("typical > 0")
         culprits = (
-            occurrences.where(label)
-            .join(F.broadcast(telling), F.xxhash64("term") == F.col("term_id"), "left")
+            attach(occurrences.where(label), telling, ["term"], key, "inner")
             .groupBy(key)
             .agg(F.max_by("position", F.struct("typical", "position")).alias("position"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docflow.models.loading import describe, once_per_worker
 from docflow.operators.ordering import top_per_group
-from docflow.session import materialize
+from docflow.session import full_parallelism, materialize
 from docflow.sources.tables import read_table
 
 
@@ -29,9 +29,9 @@ class LanguageModel(Protocol):
 class LiveModel:
     """A caller's model. ``load`` runs once per worker and returns a function from a prompt to its reply.
 
-    Prompts are dealt out evenly to ``tasks`` tasks, by default one per core, and each keeps up to ``concurrency``
-    calls in flight. Replies are stored in the shared folder before anything reads them, so using the result twice,
-    or losing an executor afterwards, repeats no call.
+    Prompts are dealt out evenly to ``tasks`` tasks, by default at least one per core, and each keeps up to
+    ``concurrency`` calls in flight. Replies are stored in the shared folder before anything reads them, so using the
+    result twice, or losing an executor afterwards, repeats no call.
     """
 
     def __init__(self, load: Callable[[], Callable[[str], str]], concurrency: int = 1, tasks: int | None = None):
@@ -50,7 +50,7 @@ class LiveModel:
                     results = (pool.map if concurrency > 1 else map)(lambda prompt: _call(model, prompt), prompts)
                     yield pd.DataFrame(list(results), columns=["called", "reply", "model_error"])
 
-        dealt = requests.repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism, subject)
+        dealt = requests.repartition(self.tasks or full_parallelism(requests.sparkSession), subject)
         answered = dealt.withColumn("_call", call.asNondeterministic()("prompt"))
         return materialize(answered.select(*requests.columns, "_call.*"))
 

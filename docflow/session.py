@@ -29,28 +29,38 @@ BROADCAST_BYTES = Setting("spark.docflow.broadcastBytes", 32 * 1024 * 1024)
 # Exact search compares about this many queries with as many candidates at a time.
 TILE_ROWS = Setting("spark.docflow.tileRows", 8192)
 
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression costs several JVM round trips each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Stream state has a row for every file ever seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 _NARROW_ROW_BYTES = 64
 _BYTES_WORTH_A_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session in UTC with adaptive execution; ``conf`` overrides any default."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Stream state has a row for every file ever seen, which is too much for the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Recording the call site of every column expression costs several JVM round trips each.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("docflow").config(map={**defaults, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Create or reuse a session with the library's defaults. ``conf`` overrides any of them."""
+    builder = SparkSession.builder.appName("docflow").config(map={**_STARTUP_DEFAULTS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """How many tasks to use for rows that are small but slow to handle, such as downloads and model calls."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_folder(spark: SparkSession) -> str:

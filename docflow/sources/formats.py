@@ -13,8 +13,7 @@ from xml.etree import ElementTree
 PdfDecoder = Callable[[bytes], list[str]]
 Recogniser = Callable[[bytes], str]
 
-_PDF_STREAM = re.compile(rb"<<([^<>]*)>>\s*stream\r?\n")
-_PDF_PLAIN = re.compile(rb"\s*/Length\s+(\d+)\s*")
+_PDF_STREAM = re.compile(rb"(?:<<\s*/Length\s+(?P<length>\d+)\s*)?>>\s*stream\r?\n")
 _PDF_SHOWN = re.compile(rb"\(([^\\()]*+(?:\\.[^\\()]*+)*+)\)\s*Tj", re.DOTALL)
 _PDF_ESCAPE = re.compile(rb"\\([\\()])")
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
@@ -24,17 +23,19 @@ _WORD_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 def plain_pdf_pages(content: bytes) -> list[str]:
     """The page texts of a PDF that has one uncompressed stream per page and shows each line with ``Tj``.
 
-    This needs no other package. Any richer PDF is refused, not misread; pass ``pypdf_pages`` for those.
+    This needs no other package. A PDF with encoded streams or kerned text is refused; pass ``pypdf_pages`` for it.
     """
     if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
         raise ValueError("not a complete PDF file")
     pages, position = [], 0
     while stream := _PDF_STREAM.search(content, position):
-        plain = _PDF_PLAIN.fullmatch(stream[1])
-        if not plain:
+        if stream["length"] is None:
             raise ValueError("the PDF has encoded streams and needs a full decoder")
-        position = stream.end() + int(plain[1])
-        lines = _PDF_SHOWN.findall(content, stream.end(), position)
+        position = stream.end() + int(stream["length"])
+        parts = _PDF_SHOWN.split(content[stream.end() : position])
+        operators, lines = b"".join(parts[::2]), parts[1::2]
+        if b"TJ" in operators.upper():
+            raise ValueError("the PDF shows text in other ways and needs a full decoder")
         pages.append(_PDF_ESCAPE.sub(rb"\1", b"\n".join(lines)).decode("cp1252", "replace"))
     return pages
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators.joins import fetch
-from docflow.session import spread
+from docflow.session import full_parallelism, spread
 from docflow.sources.tables import read_table
 
 _BUCKET = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -56,7 +56,7 @@ class ObjectFolder:
                     if (content := self._read(buckets, bucket, key)) is not None:
                         yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
 
-        dealt = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "file_id")
+        dealt = requests.repartition(full_parallelism(requests.sparkSession), "file_id")
         return dealt.mapInArrow(download, requests.withColumn("content", F.lit(None).cast("binary")).schema)
 
     def _read(self, buckets: dict, bucket: str | None, key: str | None) -> bytes | None:

@@ -17,7 +17,7 @@ from docflow.sources.tables import read_table, stream_table
 from docflow.streaming.runner import FILES_PER_BATCH, accumulate, run_stream
 
 # Confidences are summed as decimals, so that the sum does not depend on how questions fall into batches.
-_EXACT = "decimal(38,15)"
+_EXACT = "decimal(38,20)"
 _SESSION_SCHEMA = (
     f"session_id bigint, n_turns bigint, n_without_hits bigint, confidence_sum {_EXACT}, "
     "last_turn struct<asked_at:timestamp,query_id:bigint,answer:string>"

@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL statement or its plain Python version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -66,11 +68,21 @@ def test_every_statement_is_compared():
     assert sql.stated_jobs() == sorted(SQL_KEYS)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in PLAIN or name in SQL_KEYS])
-def test_result(spark, tables, name):
-    rows, key = expected(tables, name)
-    assert rows
-    assert_same_rows(rows_of(JOBS[name](spark, tables.folder)), rows, key)
+class TestResults:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tables):
+        """The selected jobs, started a few at a time, since on these tables each occupies only a core or two."""
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(lambda job: rows_of(job(spark, tables.folder)), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", [name for name in JOBS if name in PLAIN or name in SQL_KEYS])
+    def test_result(self, results, tables, name):
+        rows, key = expected(tables, name)
+        assert rows
+        assert_same_rows(results[name].result(), rows, key)
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)

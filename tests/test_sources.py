@@ -50,8 +50,9 @@ def test_a_folder_tree_is_read_like_the_table(spark, tmp_path):
 
 def test_a_pdf_beyond_the_plain_decoder_needs_the_callers_own(spark, tmp_path):
     compressed = pdf(["text"]).replace(b">>", b"/Filter /FlateDecode >>")
-    with pytest.raises(ValueError, match="full decoder"):
-        plain_pdf_pages(compressed)
+    for content in (compressed, pdf(["text"]).replace(b"(text) Tj", b"[(te)] TJ")):
+        with pytest.raises(ValueError, match="full decoder"):
+            plain_pdf_pages(content)
     root = write_files(tmp_path, {"a/b.pdf": compressed})
     pages = corpus.scan_pdf_pages(spark, root, decoders=Decoders(pdf=lambda content: [content[:4].decode(), None]))
     assert [row.text for row in pages.collect()] == ["%PDF", ""]
