@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import types
 import typing
@@ -58,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("docflow").setLevel(logging.INFO)
     job, source, destination = JOBS[options.pop("job")], options.pop("input"), options.pop("result")
     result = job(build_session(), source, **options)
     if destination:

@@ -6,7 +6,7 @@ A text is read once, left to right. At the earliest position where anything matc
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,8 @@ PATTERNS = {
         rf"(?!(?i:mr|mrs|ms|dr|prof)\b){_NAME}"
     ),
 }
+# Serial numbers look like card numbers, so only a match with the right check digit counts.
+CHECKSUMS = {"CREDIT_CARD": lambda matched: F.call_function("luhn_check", F.translate(matched, " -", ""))}
 
 # What the guards look for unless they are told otherwise.
 DEFAULT_ENTITIES = ("EMAIL_ADDRESS", "PHONE_NUMBER", "IN_AADHAAR")
@@ -69,21 +71,28 @@ FINDINGS = "array<struct<start:int,entity:string,matched:string>>"
 _CONTEXT = 16
 
 
-def _in_priority_order(entities: Iterable[str]) -> list[str]:
+def _in_priority_order(entities: Collection[str]) -> list[str]:
     wanted = set(entities)
     if not wanted or not wanted <= PATTERNS.keys():
         raise ValueError(f"Choose entities from {ALL_ENTITIES}, not {sorted(wanted)}.")
     return [entity for entity in PATTERNS if entity in wanted]
 
 
-def _any_of(entities: Iterable[str]) -> str:
+def _any_of(entities: Collection[str]) -> str:
     # Nothing starts in the middle of a word, and one test of that saves trying every entity at most positions.
     alternatives = "|".join(PATTERNS[entity] for entity in _in_priority_order(entities))
     return rf"(?>(?![a-z])|(?<![A-Za-z])|\G)(?:{alternatives})"
 
 
-def contains_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
+def contains_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """Whether the text has any finding."""
+    possible = _may_contain(text, entities)
+    if CHECKSUMS.keys().isdisjoint(entities):
+        return possible
+    return possible & F.exists(_pieces(text, entities), lambda piece: piece["entity"].isNotNull())
+
+
+def _may_contain(text: Column, entities: Collection[str]) -> Column:
     found = text.rlike(_any_of(entities))
     if not set(entities) <= set(DEFAULT_ENTITIES):
         return found
@@ -91,27 +100,31 @@ def contains_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Co
     return (text.contains("@") | text.rlike("[0-9][0-9]{3}")) & found
 
 
-def _pieces(text: Column, entities: Iterable[str]) -> Column:
-    """The text as a list of (gap, entity, matched): plain text and the finding after it, which the end lacks."""
+def _pieces(text: Column, entities: Collection[str]) -> Column:
+    """The text as a list of (gap, entity, matched): plain text and the match after it.
+
+    The entity is null at the end of the text, and for a match whose checksum is wrong.
+    """
     step = F.lit(rf"(?s)(.*?)({_any_of(entities)}|\z)")
 
     def piece(gap: Column, matched: Column) -> Column:
         in_context = F.concat(F.lpad(F.right(gap, F.lit(_CONTEXT)), _CONTEXT, " "), matched)
-        named = [
-            F.when(in_context.rlike(rf"(?s)\A.{{{_CONTEXT}}}(?:{PATTERNS[entity]})\z"), entity)
-            for entity in _in_priority_order(entities)
-        ]
+        named = []
+        for entity in _in_priority_order(entities):
+            fits = in_context.rlike(rf"(?s)\A.{{{_CONTEXT}}}(?:{PATTERNS[entity]})\z")
+            named.append(F.when(fits & CHECKSUMS[entity](matched) if entity in CHECKSUMS else fits, entity))
         return F.struct(gap.alias("gap"), F.coalesce(*named).alias("entity"), matched.alias("matched"))
 
     return F.zip_with(F.regexp_extract_all(text, step, 1), F.regexp_extract_all(text, step, 2), piece)
 
 
-def count_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
+def count_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The number of findings; 0 for null text."""
-    return F.when(contains_pii(text, entities), F.regexp_count(text, F.lit(_any_of(entities)))).otherwise(0)
+    count = F.size(F.filter(_pieces(text, entities), lambda piece: piece["entity"].isNotNull()))
+    return F.when(_may_contain(text, entities), count).otherwise(0)
 
 
-def find_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
+def find_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The findings in order, as (start, entity, matched), with ``start`` counted from 1."""
 
     def extend(starts: Column, piece: Column) -> Column:
@@ -120,20 +133,21 @@ def find_pii(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column
 
     def finding(piece: Column, gap_start: Column) -> Column:
         start = gap_start + F.length(piece["gap"])
-        return F.when(piece["matched"] != "", F.struct(start, piece["entity"], piece["matched"]))
+        return F.when(piece["entity"].isNotNull(), F.struct(start, piece["entity"], piece["matched"]))
 
     def locate(pieces: Column) -> Column:
         gap_starts = F.aggregate(pieces, F.array(F.lit(1)), extend)
         return F.filter(F.zip_with(pieces, gap_starts, finding), lambda found: found.isNotNull()).cast(FINDINGS)
 
     located = let(_pieces(text, entities), locate)
-    return F.when(contains_pii(text, entities), located).otherwise(F.array().cast(FINDINGS))
+    return F.when(_may_contain(text, entities), located).otherwise(F.array().cast(FINDINGS))
 
 
-def redact(text: Column, entities: Iterable[str] = DEFAULT_ENTITIES) -> Column:
+def redact(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """Replace each finding with its entity in angle brackets and leave everything else as it is."""
-    tagged = F.transform(
-        _pieces(text, entities),
-        lambda piece: F.concat_ws("", piece["gap"], F.concat(F.lit("<"), piece["entity"], F.lit(">"))),
-    )
-    return F.when(contains_pii(text, entities), F.array_join(tagged, "")).otherwise(text)
+
+    def tagged(piece: Column) -> Column:
+        return F.concat(piece["gap"], F.coalesce(F.concat(F.lit("<"), piece["entity"], F.lit(">")), piece["matched"]))
+
+    redacted = F.array_join(F.transform(_pieces(text, entities), tagged), "")
+    return F.when(_may_contain(text, entities), redacted).otherwise(text)

@@ -6,6 +6,7 @@ whose centres are nearest to a query, as in the inverted file of Jégou, Douze a
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from docflow.operators.ordering import number_rows
 from docflow.session import materialize
 from docflow.sources.store import Workspace
 
+_log = logging.getLogger(__name__)
+
 MIN_SHARE_OF_CELLS_USED = 0.8
 # The number of cells to probe is calibrated by an exact search for this many queries.
 CALIBRATION_QUERIES = 128
@@ -42,6 +45,7 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
         centres = _means(members, width)
         moved = _assign(members, centres, width)
         n_used, n_settled = moved.agg(F.count_distinct("previous"), F.count_if(F.expr("cell = previous"))).first()
+        _log.info("%d of %d cells used, %d of %d vectors settled", n_used, n_cells, n_settled, n_points)
         if n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not (outliers := moved.where("distance > 1e-12")).isEmpty():
             members = _assign(members, _reseed(centres, outliers, n_cells), width)
         elif n_settled < settled_share * n_points:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 
 from docflow.session import BROADCAST_BYTES, ROWS_PER_TASK, is_tiny, materialize
 
+_log = logging.getLogger(__name__)
+
 # Only the largest keys are split. Any other key holds less than 1/4096 of the rows, and is joined as it is.
 MAX_HOT_KEYS = 4096
 MAX_SPLITS = 4096
@@ -48,6 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
     )
     found = hot.toArrow()
+    _log.info("%d hot values of %s", found.num_rows, ", ".join(keys))
     return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 

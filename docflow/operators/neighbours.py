@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from docflow.functions import vectors
 from docflow.operators.joins import fits_broadcast, lookup
 from docflow.operators.ordering import top_per_group
-from docflow.session import BROADCAST_BYTES, TILE_ROWS, is_tiny, materialize
+from docflow.session import BROADCAST_BYTES, TILE_ROWS, estimated_bytes, is_tiny, materialize
 
 METRICS = ("l2", "cosine")
 
@@ -137,17 +137,19 @@ def _search_groups(search: _Search, queries: DataFrame, candidates: DataFrame, w
 
 
 def _search_all(search: _Search, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Broadcast the smaller side if it is small enough and scan the other in place; otherwise use tiles."""
-    spark = queries.sparkSession
-    n_queries, n_candidates = queries.count(), candidates.count()
-    if min(n_queries, n_candidates) * search.width * 8 > BROADCAST_BYTES.value(spark):
-        tile_rows = TILE_ROWS.value(spark)
-        rows, columns = (search.splits(F.lit(n), tile_rows) for n in (n_queries, n_candidates))
-        return _search_tiles(search, queries, candidates, [], rows, columns)
-
-    few_queries = n_queries < n_candidates
+    """Broadcast a side that counts few enough rows and scan the other in place; otherwise use tiles."""
+    spark, sides, counts = queries.sparkSession, {"queries": queries, "candidates": candidates}, {}
+    for side in sorted(sides, key=lambda name: estimated_bytes(sides[name])):
+        counts[side] = sides[side].count()
+        if counts[side] * search.width * 8 <= BROADCAST_BYTES.value(spark):
+            return _search_broadcast(search, queries, candidates, few_queries=side == "queries")
+    grid = [search.splits(F.lit(counts[side]), TILE_ROWS.value(spark)) for side in ("queries", "candidates")]
+    return _search_tiles(search, queries, candidates, [], *grid)
+
+
+def _search_broadcast(search: _Search, queries: DataFrame, candidates: DataFrame, few_queries: bool) -> DataFrame:
     small, large = (queries, candidates) if few_queries else (candidates, queries)
-    shared = spark.sparkContext.broadcast(search.usable(small).toArrow())
+    shared = queries.sparkSession.sparkContext.broadcast(search.usable(small).toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +167,9 @@ def _search_tiles(
     """Send each query to one row of the grid and each candidate to one column, so that every pair meets once."""
 
     def place(side: DataFrame, row: Column, column: Column, fields: list[T.StructField]):
-        carried = [field.name for field in fields]
-        placed = search.usable(side).select(*group, row.alias("_row"), column.alias("_column"), *carried, "embedding")
+        # Fresh aliases keep the two sides' columns apart when both come from the same table.
+        kept = [F.col(name).alias(name) for name in (*group, *[field.name for field in fields], "embedding")]
+        placed = search.usable(side).select(*kept, row.alias("_row"), column.alias("_column"))
         return placed.groupBy(*group, "_row", "_column")
 
     def one_of(count: Column, row_id: str) -> Column:

@@ -98,9 +98,9 @@ def _newest_first() -> list[Column]:
 
 def list_by_user(catalog: DataFrame, users: DataFrame) -> DataFrame:
     """All uploads of the given users, with a ``position`` from 1 for each user's newest."""
-    files = catalog.select("file_id", "user_id", *LISTED_FIELDS)
-    owned = lookup(files, users.select("user_id"), ["user_id"], "file_id", "inner")
-    return number_rows(owned, _newest_first(), "position", within=["user_id"])
+    owned = catalog.where("user_id is not null").select("file_id", "user_id", *LISTED_FIELDS)
+    numbered = number_rows(owned, _newest_first(), "position", within=["user_id"])
+    return lookup(numbered, users.select("user_id"), ["user_id"], "file_id", "inner")
 
 
 def most_recent(catalog: DataFrame, limit: int) -> DataFrame:

@@ -9,6 +9,7 @@ pass changes nothing all of them are, which usually takes a handful of passes ho
 
 from __future__ import annotations
 
+import logging
 import math
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from docflow.schemas import TABLES, columns_of
 from docflow.session import ROWS_PER_TASK, materialize
 
+_log = logging.getLogger(__name__)
+
 ROLES = ("admin", "system")
 
 # The state is a set of facts: the "username" and "role" of a user id, and the "holder" of a username. A user
@@ -37,7 +40,8 @@ def apply_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     by_time = changes.distinct().repartitionByRange(n_slices, "requested_at", "change_id")
     log = materialize(by_time.withColumn("slice", F.spark_partition_id()))
     verdicts = None
-    for _ in range(n_slices):
+    for number in range(1, n_slices + 1):
+        _log.info("Pass %d over %d slices of user changes", number, n_slices)
         previous, verdicts = verdicts, materialize(_replay(log, _opening_facts(log, users, verdicts)))
         if previous is not None and verdicts.exceptAll(previous).isEmpty():
             break

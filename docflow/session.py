@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -94,7 +95,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, from the sizes of its files. Runs no job; huge if nothing is known."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes()
+    except ValueError:
+        # Every join multiplies the estimate, and after many it has more digits than Python will read.
+        return sys.maxsize
 
 
 def is_tiny(rows: DataFrame) -> bool:

@@ -7,6 +7,7 @@ replacing, and an update costs as much as its changes and not as much as the tab
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from docflow.operators.joins import attach
 from docflow.session import estimated_bytes, fresh_folder, is_tiny
 from docflow.sources import paths
 
+_log = logging.getLogger(__name__)
+
 # An upserted row with this flag set removes its key.
 DELETED = "_deleted"
 # A table is rewritten as one folder once readers have to reconcile this many upserts, provided that they amount to
@@ -146,12 +149,14 @@ class Table:
         if self.schema is None and (kind == "full" or not self.exists()):
             self.schema = T.StructType([field for field in rows.schema if field.name != DELETED])
         if tag and self.has(tag):
+            _log.info("%s has the write %s already", self.path, tag)
             return self
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
         started = [_Commit.at(folder).number for folder in paths.matching(self.spark, f"{self.path}/commit=*")]
         name = "-".join(filter(None, [f"{max(started, default=0) + 1:09d}", kind, tag]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)
+        _log.info("Wrote %s/commit=%s", self.path, name)
         return self
 
 

@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL statement or its plain Python version."""
 
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -68,14 +70,25 @@ def test_every_statement_is_compared():
     assert sql.stated_jobs() == sorted(SQL_KEYS)
 
 
+def run(spark, name, data_dir, out_dir):
+    """A job's rows, once it is known to have written the very tables that it documents."""
+    job = JOBS[name]
+    if "out_dir" not in inspect.signature(job).parameters:
+        return rows_of(job(spark, data_dir))
+    rows = rows_of(job(spark, data_dir, out_dir))
+    documented = re.findall(r"``(\w+)``", re.search(r"(?:Writes|Appends to)[^.]*", job.__doc__)[0])
+    assert {marker.parts[-3] for marker in out_dir.glob("*/commit=*/_SUCCESS")} == set(documented)
+    return rows
+
+
 class TestResults:
     @pytest.fixture(scope="class")
     @classmethod
-    def results(cls, request, spark, tables):
+    def results(cls, request, spark, tables, tmp_path_factory):
         """The selected jobs, started a few at a time, since on these tables each occupies only a core or two."""
         names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
         pool = ThreadPoolExecutor(4)
-        yield {name: pool.submit(lambda job: rows_of(job(spark, tables.folder)), JOBS[name]) for name in names}
+        yield {name: pool.submit(run, spark, name, tables.folder, tmp_path_factory.mktemp(name)) for name in names}
         pool.shutdown(cancel_futures=True)
 
     @pytest.mark.parametrize("name", [name for name in JOBS if name in PLAIN or name in SQL_KEYS])

@@ -66,11 +66,14 @@ def test_all_entities(spark):
         "Dear Dr. Okoro, come to 12 Mill Road, Welen": "Dear Dr. <PERSON>, come to <LOCATION>",
         "On 3rd of May 2024, 2024-05-03 or next week": "On <DATE_TIME>, <DATE_TIME> or <DATE_TIME>",
         "Card 4111 1111 1111 1111, id 078-05-1120": "Card <CREDIT_CARD>, id <US_SSN>",
+        "Serial 4111111111111112": "Serial 4111111111111112",
         "See https://a.example/x?y=1, or 192.0.2.1.": "See <URL>, or <IP_ADDRESS>.",
         "Pay GB82 WEST 1234 5698 7654 32 now": "Pay <IBAN_CODE> now",
         "Version 1.2.3.4.5 of 999.1.1.1 may dear me": "Version 1.2.3.4.5 of 999.1.1.1 may dear me",
     }
     assert_maps(spark, lambda value: pii.redact(value, pii.ALL_ENTITIES), examples)
+    verdicts = {original: original != redacted for original, redacted in examples.items()}
+    assert_maps(spark, lambda value: pii.contains_pii(value, pii.ALL_ENTITIES), verdicts)
 
 
 def test_injection_shortcuts_change_no_verdict(spark):

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from docflow.cli import JOBS
 from docflow.functions.pii import PATTERNS
+from docflow.operators.joins import attach, fetch, restrict
+from docflow.session import BROADCAST_BYTES
 
 
 @pytest.fixture
@@ -54,3 +57,14 @@ def test_a_filter_on_a_costly_result_does_not_repeat_the_work(plan_of):
     assert plan_of("filter_object_events", "event_size > 0").count("parseJson") == 2
     assert nodes(plan_of("extract_by_mime", "not failed")).count("ArrowEvalPython") == 1
     assert plan_of("parts_demand").count(PATTERNS["IN_AADHAAR"]) == 4
+
+
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, at_scale, capsys):
+    spark.conf.set(BROADCAST_BYTES.key, "1000")
+    large, small = spark.range(10_000), spark.range(5).withColumn("mark", F.lit("x"))
+    joins = fetch(small, large, ["id"], "id"), attach(large, small, ["id"], "id"), restrict(large, small, ["id"])
+    for joined in joins:
+        joined.explain("formatted")
+        assert "Exchange" not in nodes(capsys.readouterr().out)
+    assert restrict(large, small, ["id"]).count() == 5
+    assert restrict(large, spark.range(500), ["id"]) is large
