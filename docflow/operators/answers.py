@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.patterns import is_injection
@@ -35,6 +37,11 @@ def valid_questions(questions: DataFrame) -> DataFrame:
     return questions.where(has_content(F.col("question")))
 
 
+def typed_questions(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    """A few questions that are given as text, numbered from 0. They belong to no collection."""
+    return spark.createDataFrame(list(enumerate(texts)), "query_id bigint, question string")
+
+
 def retrieve(questions: DataFrame, chunks: DataFrame, k: int, min_similarity: float | None, **options) -> DataFrame:
     """Replace each question's vector by its gathered ``hits``. ``options`` are those of ``retrieval.search``."""
     hits = retrieval.search(questions, chunks, k, min_similarity=min_similarity, **options)

@@ -189,6 +189,10 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
     return numbers.astype(np.float64).reshape(-1, width)
 
 
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(matrix, axis=1)
+
+
 def _place_in_run(sorted_keys: np.ndarray) -> np.ndarray:
     """For each element of a sorted array, how many equal ones precede it."""
     return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
@@ -209,10 +213,10 @@ def _best_pairs(queries: np.ndarray, candidates: np.ndarray, k: int, cosine: boo
     """
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),) * 2]
     if len(queries) and len(candidates):
-        if cosine:
-            queries, candidates = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (queries, candidates))
         kept = _first_copies(candidates, k)
-        for rows, columns in _shortlists(queries, candidates[kept], min(k, len(kept))):
+        # Among vectors of unit length, the nearest is the one with the highest cosine.
+        points = [m / _lengths(m)[:, None] if cosine else m for m in (queries, candidates[kept])]
+        for rows, columns in _shortlists(*points, min(k, len(kept))):
             columns = kept[columns]
             values = _measure(queries, candidates, rows, columns, cosine)
             keys = -np.round(values, _COSINE_DECIMALS) if cosine else values
@@ -229,17 +233,17 @@ def _shortlists(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator
     Distances come from a matrix product, with room for its rounding error. Single precision is tried first; double
     precision takes over if the numbers are too large for it, or too close together for it to rule out much.
     """
-    query_lengths, lengths = np.square(queries).sum(axis=1), np.square(candidates).sum(axis=1)
-    precisions = [np.float32, np.float64] if max(query_lengths.max(), lengths.max()) < 1e30 else [np.float64]
+    query_squares, squares = np.square(queries).sum(axis=1), np.square(candidates).sum(axis=1)
+    precisions = [np.float32, np.float64] if max(query_squares.max(), squares.max()) < 1e30 else [np.float64]
     start, step = 0, max(1, _BLOCK_CELLS // len(candidates))
     for precision in precisions:
-        scaled, offsets, limits = (-2 * candidates.T).astype(precision), lengths.astype(precision), np.finfo(precision)
+        scaled, offsets, limits = (-2 * candidates.T).astype(precision), squares.astype(precision), np.finfo(precision)
         while start < len(queries):
             block = slice(start, start + step)
             rough = queries[block].astype(precision) @ scaled
             rough += offsets
             bound = _at_least_kth_smallest(rough, k)
-            error = limits.eps * (query_lengths[block] + np.abs(bound)) + limits.tiny
+            error = limits.eps * (query_squares[block] + np.abs(bound)) + limits.tiny
             close = np.flatnonzero(rough <= (bound + 8 * (queries.shape[1] + 4) * error).astype(precision)[:, None])
             if precision is np.float32 and len(close) > len(rough) * (4 * k + len(candidates) // 64):
                 break
@@ -266,5 +270,8 @@ def _measure(
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
         left, right = queries[rows[part]], candidates[columns[part]]
-        values[part] = (left * right if cosine else np.square(left - right)).sum(axis=1)
+        if cosine:
+            values[part] = (left * right).sum(axis=1) / (_lengths(left) * _lengths(right))
+        else:
+            values[part] = np.square(left - right).sum(axis=1)
     return values

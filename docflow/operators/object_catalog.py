@@ -44,12 +44,13 @@ def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str =
 
 
 class ObjectCatalog:
-    """Table ``object_catalog`` of a workspace, with one row per ``key``, and its quarantine and load report."""
+    """A workspace's table ``name``, with one row per ``key``, beside ``<name>_quarantine`` and ``<name>_loads``."""
 
-    def __init__(self, workspace: Workspace, objects: DataFrame, key: Sequence[str] = OBJECT):
+    def __init__(self, workspace: Workspace, name: str, objects: DataFrame, key: Sequence[str] = OBJECT):
         self.workspace = workspace
+        self.name = name
         self.objects = objects
-        self.table = workspace.table("object_catalog", CATALOG_SCHEMA, key=key)
+        self.table = workspace.table(name, CATALOG_SCHEMA, key=key)
 
     def read(self, no_extension: Column | str = "") -> DataFrame:
         """The catalog. A key without a dot gets ``no_extension`` as its extension."""
@@ -77,8 +78,8 @@ class ObjectCatalog:
         )
         n_written = F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_written")
         self.upsert(found, tag)
-        self.workspace.report("quarantined_notifications", malformed.unionByName(missing), tag)
-        self.workspace.report("object_catalog_loads", found.agg(n_written, F.count("*").alias("n_objects")), tag)
+        self.workspace.report(f"{self.name}_quarantine", malformed.unionByName(missing), tag)
+        self.workspace.report(f"{self.name}_loads", found.agg(n_written, F.count("*").alias("n_objects")), tag)
 
     def upsert(self, found: DataFrame, tag: str = "") -> None:
         """Store records that were looked up already. The last to arrive wins."""

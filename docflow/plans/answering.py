@@ -38,13 +38,15 @@ def answer_from_text_folders(
     out_dir: str | None = None,
     *,
     folder: str | None = None,
+    ask: Sequence[str] = (),
     k: int = 3,
     encoder: Encoder = DEFAULT_ENCODER,
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Go from folders of text files to answers: load, clean, chunk, embed, store, reload, retrieve and answer.
 
-    Files come from ``folder`` if it is given, else from ``corpus_files``. Writes ``index`` and ``unreadable_files``.
+    Files come from ``folder`` if it is given, else from ``corpus_files``. The texts in ``ask`` take the place of
+    the table of questions, and are put to all collections. Writes ``index`` and ``unreadable_files``.
     """
     workspace = Workspace(spark, out_dir)
     files = read_files(spark, folder or data_dir).where(is_top_level())
@@ -52,8 +54,10 @@ def answer_from_text_folders(
     index = FileIndex(workspace, Chunker(size=500, overlap=100), encoder)
     index.chunks.overwrite(index.index_rows(texts.withColumn("pages", F.array(clean(F.col("pages")[0])))))
 
-    questions = embed(answers.valid_questions(spread(read_table(spark, data_dir, "questions"))), "question", encoder)
-    retrieved = answers.retrieve(questions, index.searchable(), k, None, width=encoder.width)
+    asked = answers.typed_questions(spark, ask) if ask else spread(read_table(spark, data_dir, "questions"))
+    questions = embed(answers.valid_questions(asked), "question", encoder)
+    scope = None if ask else "collection"
+    retrieved = answers.retrieve(questions, index.searchable(), k, None, width=encoder.width, within=scope)
     answered = answers.generate(retrieved, model or RecordedModel.read(spark, data_dir), grounded=F.lit(True))
     answer = answers.strip_echo(F.col("answer"), F.col("prompt"))
     return answered.select("query_id", F.size("hits").alias("n_hits"), "context", answer.alias("answer"))

@@ -61,7 +61,7 @@ def enrich_object_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog_channel(spark: SparkSession, data_dir: str, out_dir: str | None, channel: str, key: str) -> DataFrame:
-    catalog = ObjectCatalog(Workspace(spark, out_dir), _objects(spark, data_dir), key=["s3_key"])
+    catalog = ObjectCatalog(Workspace(spark, out_dir), f"{channel}_catalog", _objects(spark, data_dir), key=["s3_key"])
     unwrapped = materialize(_unwrap(spark, data_dir, channel))
     catalog.load(notifications.records(unwrapped).withColumn("s3_key", F.col(key)), notifications.malformed(unwrapped))
     return catalog.read()
@@ -70,7 +70,7 @@ def _catalog_channel(spark: SparkSession, data_dir: str, out_dir: str | None, ch
 def catalog_queue_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn queued notifications into a catalog with one record per decoded key, whatever the bucket.
 
-    Writes ``object_catalog``, ``object_catalog_loads`` and ``quarantined_notifications``.
+    Writes ``queue_catalog``, ``queue_catalog_loads`` and ``queue_catalog_quarantine``.
     """
     return _catalog_channel(spark, data_dir, out_dir, "queue", "s3_key").select(*_CATALOG_COLUMNS)
 
@@ -78,7 +78,7 @@ def catalog_queue_events(spark: SparkSession, data_dir: str, out_dir: str | None
 def catalog_topic_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn topic notifications into a catalog with one record per key, taken as it was sent, and its extension.
 
-    Writes ``object_catalog``, ``object_catalog_loads`` and ``quarantined_notifications``.
+    Writes ``topic_catalog``, ``topic_catalog_loads`` and ``topic_catalog_quarantine``.
     """
     return _catalog_channel(spark, data_dir, out_dir, "topic", "raw_key").select(*_CATALOG_COLUMNS, "extension")
 
@@ -86,11 +86,11 @@ def catalog_topic_events(spark: SparkSession, data_dir: str, out_dir: str | None
 def catalog_first_queue_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the strict queue handler: catalog each message's first record, and fail a call at its first bad message.
 
-    Writes ``object_catalog``, and ``failed_invocations`` with their payloads for redelivery.
+    Writes ``first_record_catalog``, and ``failed_invocations`` with their payloads for redelivery.
     """
     workspace, objects = Workspace(spark, out_dir), _objects(spark, data_dir)
     messages = materialize(object_catalog.handle_strictly(_unwrap(spark, data_dir, "queue", bare_events=True), objects))
-    catalog = ObjectCatalog(workspace, objects, key=["s3_key"])
+    catalog = ObjectCatalog(workspace, "first_record_catalog", objects, key=["s3_key"])
     catalog.upsert(messages.where("counted"))
     failures = messages.where("message_index = failed_at").select(
         "invocation_id", "failed_at", F.col("problem").alias("reason")

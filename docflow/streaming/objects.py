@@ -24,12 +24,12 @@ def stream_object_catalog(
 ) -> DataFrame:
     """Keep the object catalog of several buckets current as creation notices arrive from queue and topic.
 
-    Writes ``object_catalog``, ``object_catalog_loads`` and ``quarantined_notifications``.
+    Writes ``object_catalog``, ``object_catalog_loads`` and ``object_catalog_quarantine``.
     """
     workspace = Workspace(spark, out_dir)
 
     def open_catalog() -> ObjectCatalog:
-        return ObjectCatalog(workspace, read_table(spark, data_dir, "stored_objects"))
+        return ObjectCatalog(workspace, "object_catalog", read_table(spark, data_dir, "stored_objects"))
 
     def load(batch: DataFrame, tag: str) -> None:
         unwrapped = materialize(notifications.unwrap(spread(batch)))

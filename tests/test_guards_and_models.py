@@ -9,9 +9,9 @@ from docflow.models.language import LiveModel
 from docflow.operators import assistants, guards
 from docflow.operators.entities import findings
 from docflow.operators.worker import Worker
-from docflow.plans import answering, indexing, screening
+from docflow.plans import answering, indexing, screening, search
 from tests.plain import by
-from tests.support import logging_model, march, prompts_sent, rows_of, stored, write_table
+from tests.support import logging_model, march, prompts_sent, rows_of, stored, write_files, write_table
 
 
 def prompts(spark, *texts):
@@ -175,3 +175,13 @@ def test_hit_report_reopens_a_stored_index_and_reports_blank_questions(spark, kn
     assert hits.count() == 6
     assert all("orders.\nWrite" in prompt for prompt in prompts_sent(knowledge / "calls"))
     assert [row["query_id"] for row in stored(spark, knowledge, "invalid_questions")] == [3]
+
+
+def test_a_typed_question_goes_from_a_plain_folder_to_an_answer(spark, tmp_path):
+    folder = write_files(tmp_path / "notes", {"oven.txt": b"Reset the oven.", "washer.txt": b"Drain the\nwasher."})
+    options = {"ask": ["How to drain a washer?"]}
+    model = logging_model(tmp_path / "calls", "Answer: By the hose.")
+    [row] = answering.answer_from_text_folders(spark, folder, tmp_path / "out", model=model, **options).collect()
+    assert row[1:] == (2, "Drain the washer.\n\nReset the oven.", "By the hose.")
+    [hit] = search.search_corpus_index(spark, folder, tmp_path / "out", k=1, **options).collect()
+    assert hit.path == "notes/washer.txt"
