@@ -13,6 +13,7 @@ from docflow.functions.text import fill, has_content, sentences, strip
 from docflow.models.language import LanguageModel
 from docflow.operators import retrieval
 from docflow.operators.ordering import number_rows
+from docflow.session import materialize
 
 ANSWER_MARK = "Answer:"
 ANSWER_TEMPLATE = (
@@ -95,7 +96,7 @@ def answer_guarded(
     Question, context and answer are redacted.
     """
     blocked, hits = F.col("blocked"), F.col("hits")
-    screened = (
+    screened = materialize(
         valid_questions(questions)
         .withColumn("blocked", is_injection(F.col("question")))
         .withColumns({"question": redact(F.col("question")), "embedding": F.when(~blocked, F.col("embedding"))})

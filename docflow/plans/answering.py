@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,7 +180,7 @@ def guarded_question_answering(
     """
     workspace = Workspace(spark, out_dir)
     answered = answers.answer_guarded(
-        read_table(spark, data_dir, "questions"),
+        spread(read_table(spark, data_dir, "questions")),
         read_table(spark, data_dir, "collection_chunks"),
         model or RecordedModel.read(spark, data_dir),
     )
