@@ -10,16 +10,29 @@ from docflow.operators.joins import lookup, restrict
 from docflow.operators.ordering import top_per_group
 from docflow.schemas import UPLOAD_BUCKET
 from docflow.session import materialize
-from docflow.sources.store import Table, Workspace
+from docflow.sources.store import Workspace
 
 # The fields without which a job cannot be run.
 JOB_SCHEMA = "fileId string, s3Location struct<bucket:string,key:string>"
 MAX_RECEIVES = 3
 
 
-def jobs_table(workspace: Workspace) -> Table:
-    """The table to which job messages are appended."""
-    return workspace.table("jobs", "job_id string, file_id string, body string", key=["job_id"])
+class JobTable:
+    """Table ``jobs`` of a workspace: the messages to be sent to the queue, or to be worked off without one."""
+
+    def __init__(self, workspace: Workspace):
+        schema = "job_id string, file_id string, body string, sent_at timestamp"
+        self.table = workspace.table("jobs", schema, key=["job_id"])
+
+    def send(self, jobs: DataFrame) -> None:
+        """Append the jobs whose ``job_id`` is new."""
+        self.table.insert_new(jobs.select("job_id", "file_id", "body", F.current_timestamp().alias("sent_at")))
+
+    def deliveries(self) -> DataFrame:
+        """Every job as one delivery, received when it was sent."""
+        return self.table.read().select(
+            F.xxhash64("job_id").alias("delivery_id"), F.col("sent_at").alias("received_at"), "body"
+        )
 
 
 def job_body(bucket: str = UPLOAD_BUCKET) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators import lifecycle
 from docflow.operators.joins import restrict
 from docflow.schemas import TABLES, columns_of
 from docflow.sources.store import Workspace
+from docflow.sources.tables import read_table
 
 # Beside its public columns, a row remembers which messages it reflects, so that a late or repeated one is ignored.
 _MARK = "struct<at:timestamp,id:bigint>"
@@ -82,3 +83,13 @@ class UploadCatalog:
 
     def _rows_for(self, batch: DataFrame) -> DataFrame:
         return restrict(self.table.read(), batch, ["file_id"])
+
+
+def read_catalog(spark: SparkSession, data_dir: str, catalog_dir: str | None) -> DataFrame:
+    """The catalog that jobs have kept in ``catalog_dir``, or without that the snapshot in ``data_dir``."""
+    if catalog_dir is None:
+        return read_table(spark, data_dir, "uploads")
+    catalog = UploadCatalog(Workspace(spark, catalog_dir))
+    if not catalog.table.exists():
+        raise FileNotFoundError(f"No catalog has been written to {catalog_dir}.")
+    return catalog.read()

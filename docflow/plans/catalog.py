@@ -1,7 +1,8 @@
 """Jobs over the catalog of uploads and the table of users.
 
 The jobs that change the catalog keep it in the table ``uploads`` of their output folder, which starts as a copy of
-the input snapshot. The input itself is never written to.
+the input snapshot. The input itself is never written to. The jobs that only read it take such a folder as
+``catalog_dir``, and otherwise read the snapshot.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.operators import job_queue, lifecycle, uploads, users
+from docflow.operators import lifecycle, uploads, users
+from docflow.operators.job_queue import JobTable, job_body
 from docflow.operators.joins import lookup
 from docflow.operators.ordering import number_rows
-from docflow.operators.upload_catalog import UploadCatalog
+from docflow.operators.upload_catalog import UploadCatalog, read_catalog
 from docflow.schemas import UPLOAD_BUCKET, columns_of
 from docflow.session import materialize
 from docflow.sources.database import Database, read_application_tables
@@ -63,18 +65,12 @@ def enqueue_finished_uploads(
     catalog.table.insert_new(_admitted(uploads.register(events, snapshot)))
 
     finished = events.where("kind = 'queued'").select("event_id", "event_time", "file_id").distinct()
-    files = catalog.read().select(
-        "file_id",
-        F.lit("processing").alias("status"),
-        "user_id",
-        "file_type",
-        "s3_key",
-        job_queue.job_body(bucket).alias("body"),
-    )
-    known = F.col("body").isNotNull()
-    transfers = materialize(lookup(finished, files, ["file_id"], "event_id"))
-    job_id = F.concat_ws("-", F.lit("transfer"), "event_id").alias("job_id")
-    job_queue.jobs_table(workspace).insert_new(transfers.where(known).select(job_id, "file_id", "body"))
+    files = catalog.read().select("file_id", F.lit("processing").alias("status"), "user_id", "file_type", "s3_key")
+    known = F.col("status").isNotNull()
+    matched = lookup(finished, files, ["file_id"], "event_id")
+    transfers = materialize(matched.withColumn("body", F.when(known, job_body(bucket))))
+    job_id = F.concat_ws("-", F.lit("transfer"), "event_id")
+    JobTable(workspace).send(transfers.where(known).withColumn("job_id", job_id))
     catalog.mark_queued(transfers.where(known))
     workspace.report("unknown_transfers", transfers.where(~known).select("event_id", "file_id"))
     return transfers.select(
@@ -100,11 +96,11 @@ def requeue_failed_uploads(
     """Send every failed upload back to the queue and reset it to pending. Writes ``jobs`` and ``uploads``."""
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
-    is_due, body = F.col("status").isin(*statuses), job_queue.job_body(bucket).alias("body")
+    is_due, body = F.col("status").isin(*statuses), job_body(bucket).alias("body")
     retried = catalog.read().where(is_due).select("file_id", F.col("error").alias("previous_error"), body)
     # A run that stops between its two writes finds the same catalog version again, and so makes the same job ids.
-    job_id = F.concat(F.lit(f"retry-{catalog.table.version()}-"), "file_id").alias("job_id")
-    job_queue.jobs_table(workspace).insert_new(retried.select(job_id, "file_id", "body"))
+    job_id = F.concat(F.lit(f"retry-{catalog.table.version()}-"), "file_id")
+    JobTable(workspace).send(retried.withColumn("job_id", job_id))
     catalog.reset(is_due)
     return (
         catalog.read()
@@ -132,21 +128,21 @@ def delete_uploads(
     return deletions
 
 
-def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_status(spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None) -> DataFrame:
     """Answer all status requests at once: message, last update, error, metadata and download location."""
-    snapshot, events = _snapshot_and_log(spark, data_dir)
-    return uploads.status_report(uploads.files_named_by(events, "polled", snapshot))
+    events, files = read_table(spark, data_dir, "upload_events"), read_catalog(spark, data_dir, catalog_dir)
+    return uploads.status_report(uploads.files_named_by(events, "polled", files))
 
 
-def list_user_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_user_uploads(spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None) -> DataFrame:
     """List all uploads of every known user, newest first."""
-    listed = uploads.list_by_user(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "app_users"))
+    listed = uploads.list_by_user(read_catalog(spark, data_dir, catalog_dir), read_table(spark, data_dir, "app_users"))
     return listed.select("file_id", "user_id", "position", *uploads.LISTED_FIELDS)
 
 
-def recent_uploads(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+def recent_uploads(spark: SparkSession, data_dir: str, *, limit: int = 50, catalog_dir: str | None = None) -> DataFrame:
     """Give every user's upload history: their newest files."""
-    listed = uploads.most_recent(read_table(spark, data_dir, "uploads"), limit)
+    listed = uploads.most_recent(read_catalog(spark, data_dir, catalog_dir), limit)
     return listed.select("user_id", "position", "file_id", *uploads.LISTED_FIELDS)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from docflow.functions import json
 from docflow.models.language import RecordedModel
 from docflow.operators import metadata
+from docflow.operators.upload_catalog import read_catalog
 from docflow.session import spread
 from docflow.sources.store import Workspace
-from docflow.sources.tables import read_replies, read_table
+from docflow.sources.tables import read_replies
 
 
 def parse_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,11 @@ def invoice_spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_metadata(
-    spark: SparkSession, data_dir: str, *, queries: Sequence[str] = ("Institute", "PAGE", "")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    queries: Sequence[str] = ("Institute", "PAGE", ""),
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Search the stored metadata of all uploads and return the matching top-level entries."""
-    return metadata.search(spread(read_table(spark, data_dir, "uploads")), queries)
+    return metadata.search(spread(read_catalog(spark, data_dir, catalog_dir)), queries)

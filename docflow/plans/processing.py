@@ -148,6 +148,7 @@ def process_document_jobs(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    own_jobs: bool = False,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
@@ -156,12 +157,13 @@ def process_document_jobs(
     """Work through the job queue: fetch each file, extract its text, classify it and extract its metadata.
 
     Writes ``job_outcomes``, ``skipped_jobs`` and ``uploads``. A delivery that has an outcome is not run again.
+    With ``own_jobs``, the queue is not ``job_deliveries`` but what was enqueued and requeued in ``out_dir``.
     """
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
     outcomes = outcomes_table(workspace)
-    deliveries = outcomes.unknown(spread(read_table(spark, data_dir, "job_deliveries")))
-    jobs = materialize(job_queue.resolve(deliveries, catalog.read()))
+    queue = job_queue.JobTable(workspace).deliveries() if own_jobs else read_table(spark, data_dir, "job_deliveries")
+    jobs = materialize(job_queue.resolve(outcomes.unknown(spread(queue)), catalog.read()))
     workspace.report("skipped_jobs", job_queue.skipped(jobs))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
     outcomes.append(worker.run(jobs.where("outcome = 'ready'")))
@@ -193,7 +195,7 @@ def ingest_uploads_end_to_end(
     catalog.table.overwrite(lifecycle.current_catalog(snapshot, events))
 
     jobs = materialize(job_queue.waiting(catalog.read(), events, bucket))
-    job_queue.jobs_table(workspace).insert_new(jobs.select("job_id", "file_id", "body"))
+    job_queue.JobTable(workspace).send(jobs)
     outcomes = workspace.table("ingest_outcomes", OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
     due = outcomes.unknown(jobs).withColumn("received_at", F.lit(processed_at or datetime.now(UTC)))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
