@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.models.loading import describe, once_per_worker
+from docflow.models.loading import describe, once_per_worker, storable
 from docflow.operators.ordering import top_per_group
 from docflow.session import full_parallelism, materialize
 from docflow.sources.tables import read_table
@@ -62,7 +62,7 @@ def _call(model: Callable[[str], str], prompt: str | None) -> tuple[bool, str |
         reply = model(prompt)
     except Exception as error:
         return True, None, describe(error)
-    return (True, reply, None) if isinstance(reply, str) else (True, None, "the model returned no text")
+    return (True, storable(reply), None) if isinstance(reply, str) else (True, None, "the model returned no text")
 
 
 class RecordedModel:

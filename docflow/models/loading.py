@@ -1,4 +1,4 @@
-"""Loading of a caller's model inside Python workers."""
+"""Running a caller's model or decoder inside Python workers."""
 
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ def once_per_worker(load: Callable[[], Callable]) -> Callable[[], Callable]:
     return cached
 
 
+def storable(text: str) -> str:
+    """The text with ``?`` for each lone surrogate, one of which would otherwise fail its whole batch."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def describe(error: Exception) -> str:
     """An exception as the text of an ``error`` column. Never empty."""
-    return f"{type(error).__name__}: {error}"
+    return storable(f"{type(error).__name__}: {error}")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from docflow.functions.keys import base_name, extension
 from docflow.functions.text import decode_utf8
-from docflow.models.loading import describe
+from docflow.models.loading import describe, storable
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.sources.formats import PdfDecoder, Recogniser, csv_head, docx_text, plain_pdf_pages
 from docflow.sources.objects import ObjectStore
@@ -40,7 +40,7 @@ class Decoders:
     def decode(self, mime_type: str, content: bytes) -> dict:
         """The pages of one file, and for a CSV file its profile. Raises if the file cannot be read."""
         if mime_type == PDF:
-            return {"pages": [page or "" for page in self.pdf(content)]}
+            return {"pages": [storable(page or "") for page in self.pdf(content)]}
         if mime_type == DOCX:
             return {"pages": [docx_text(content)]}
         if mime_type == CSV:
@@ -48,7 +48,7 @@ class Decoders:
             return {"pages": [""], "column_names": names, "sample_rows": rows}
         if self.image is None:
             raise ValueError("no text recogniser was supplied for images")
-        return {"pages": [self.image(content)]}
+        return {"pages": [storable(self.image(content))]}
 
 
 def _decode(mime_type: Column, content: Column, decoders: Decoders) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -28,7 +30,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, glob: str) -> list[str]:
-    """The paths that match a glob, sorted."""
+def last_first(spark: SparkSession, glob: str) -> Iterator[str]:
+    """The paths that match a glob, in descending order. Each is fetched from the JVM only when it is asked for."""
     file_system, location = _locate(spark, glob)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))

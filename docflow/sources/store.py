@@ -8,7 +8,7 @@ replacing, and an update costs as much as its changes and not as much as the tab
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ class Table:
 
     def version(self) -> int:
         """The number of the last finished write; 0 for a table that was never written."""
-        return max((commit.number for commit in self._finished()), default=0)
+        return next((commit.number for commit in self._finished()), 0)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -72,7 +72,7 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self._finished(f"*-{tag}"))
+        return bool(self._tagged(tag))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the result. Empty if only a schema is known."""
@@ -92,8 +92,7 @@ class Table:
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        commits = [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
-        return self._scan(commits).select(*self.schema.names)
+        return self._scan(self._tagged(tag)).select(*self.schema.names)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
@@ -131,13 +130,22 @@ class Table:
         """Rewrite the current rows as one folder, so that readers need no older one."""
         return self.overwrite(self.read())
 
-    def _finished(self, name: str = "*") -> list[_Commit]:
-        markers = paths.matching(self.spark, f"{self.path}/commit={name}/_SUCCESS")
-        return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def _finished(self, name: str = "*") -> Iterator[_Commit]:
+        """The finished writes, newest first."""
+        markers = paths.last_first(self.spark, f"{self.path}/commit={name}/_SUCCESS")
+        return (_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+
+    def _tagged(self, tag: str) -> list[_Commit]:
+        return [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
 
     def _current(self) -> list[_Commit]:
-        commits = self._finished()
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+        """The last full write and all later ones, oldest first."""
+        commits = []
+        for commit in self._finished():
+            commits.append(commit)
+            if commit.kind == "full":
+                break
+        return commits[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if self.schema is None:
@@ -152,8 +160,8 @@ class Table:
             _log.info("%s has the write %s already", self.path, tag)
             return self
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
-        started = [_Commit.at(folder).number for folder in paths.matching(self.spark, f"{self.path}/commit=*")]
-        name = "-".join(filter(None, [f"{max(started, default=0) + 1:09d}", kind, tag]))
+        started = (_Commit.at(folder).number for folder in paths.last_first(self.spark, f"{self.path}/commit=*"))
+        name = "-".join(filter(None, [f"{next(started, 0) + 1:09d}", kind, tag]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)
         _log.info("Wrote %s/commit=%s", self.path, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docflow.functions.json import allow_repeated_names
 from docflow.schemas import TABLES
 from docflow.session import spread
 from docflow.sources import paths
@@ -15,7 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema, and ready its session for the JSON that the tables hold."""
+    allow_repeated_names(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -146,7 +146,7 @@ PAYLOADS = [
     _queue(_event(_record("%2B%2520%ff%C3%A9%E2%82%ED%A0%80%4%zz%-1"))),
     _queue(_event(*[_record("t", eventTime=time) for time in ("2025-03-02T10:00:00+05:30", "2025-03-02T10:00:00")])),
     _queue(_event(*[_record("t", eventTime=time) for time in ("today", "2025", 17, "2025-02-30T00:00:00Z")])),
-    _queue(_event(*[_record("s", size=size, eventName=3) for size in (1.5, True, "big", 2**40, 2**70)])),
+    _queue(_event(*[_record("s", size=size, eventName=3) for size in (1.5, 2.0, "3", True, "big", 2**40, 2**70)])),
     _queue(_event(_record("plain")), "{bad", _event(_record("after.failure"))),
     _queue(json.dumps({"Event": "s3:TestEvent"}), _event(_record("after.test"))),
     _queue(_event(_record("x")) + " tail", {"Records": [_record("x")]}),

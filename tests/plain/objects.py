@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 from urllib.parse import unquote_plus
 
 from tests.plain import dig, expects, grouped, pick, strict_json
-from tests.plain.uploads import objects
+from tests.plain.uploads import objects, whole
 from tests.support import ANY_TEXT, march
 
 POSITION = "invocation_id message_index record_index"
@@ -56,7 +56,7 @@ def decode_object_events(tables):
                         "s3_key": unquote_plus(key),
                         "event_name": dig(record, "eventName", kind=str),
                         "event_time": instant(record.get("eventTime")),
-                        "event_size": size if type(size) is int and abs(size) < 2**63 else None,
+                        "event_size": whole(size, bits=63),
                     }
 
 

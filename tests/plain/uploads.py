@@ -345,9 +345,9 @@ def number(value):
     return float(value) if quoted or type(value) in (int, float) else None
 
 
-def whole(value):
+def whole(value, bits=31):
     found = number(value) if not isinstance(value, str) or value.isdigit() else None
-    return int(found) if found is not None and found.is_integer() and abs(found) < 2**31 else None
+    return int(found) if found is not None and found.is_integer() and abs(found) < 2**bits else None
 
 
 def money(value):

@@ -54,8 +54,8 @@ def test_a_pdf_beyond_the_plain_decoder_needs_the_callers_own(spark, tmp_path):
         with pytest.raises(ValueError, match="full decoder"):
             plain_pdf_pages(content)
     root = write_files(tmp_path, {"a/b.pdf": compressed})
-    pages = corpus.scan_pdf_pages(spark, root, decoders=Decoders(pdf=lambda content: [content[:4].decode(), None]))
-    assert [row.text for row in pages.collect()] == ["%PDF", ""]
+    decoders = Decoders(pdf=lambda content: [content[:4].decode(), None, "\ud800"])
+    assert [row.text for row in corpus.scan_pdf_pages(spark, root, decoders=decoders).collect()] == ["%PDF", "", "?"]
 
 
 def png_of(lines, dot):
