@@ -165,10 +165,10 @@ def _with_session_key(questions: DataFrame) -> DataFrame:
 
 
 def number_turns(questions: DataFrame) -> DataFrame:
-    """Each question's ``turn`` in its session, from 1 by ``asked_at``, as (``query_id``, ``turn``)."""
-    keyed = _with_session_key(questions.select("query_id", "session_id", "asked_at"))
+    """Add each question's ``turn`` in its session, from 1 by ``asked_at``."""
+    keyed = _with_session_key(questions)
     numbered = number_rows(keyed, ["asked_at", "query_id"], "turn", within=["session_id", "_alone"])
-    return numbered.select("query_id", F.col("turn").cast("int"))
+    return numbered.select(*questions.columns, F.col("turn").cast("int"))
 
 
 def session_histories(answers: DataFrame) -> DataFrame:

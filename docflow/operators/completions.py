@@ -15,6 +15,11 @@ from docflow.sources.store import Table
 _MAX_INSTALMENTS = 64
 
 
+def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """Cut rows into ``count`` parts by their key, so that each part's results can be stored before the next starts."""
+    return [rows] if count == 1 else [rows.where(F.pmod(F.xxhash64(key), count) == part) for part in range(count)]
+
+
 def complete_into(
     table: Table, requests: DataFrame, model: LanguageModel, task: str, retry_failed: bool = False
 ) -> None:
@@ -32,7 +37,6 @@ def complete_into(
     cores = spark.sparkContext.defaultParallelism
     n_instalments = min(math.ceil(pending.count() / (ROWS_PER_TASK.value(spark) * cores)), _MAX_INSTALMENTS)
     store = table.upsert if retry_failed else table.append
-    for instalment in range(n_instalments):
-        due = pending.where(F.pmod(F.xxhash64(key), n_instalments) == instalment)
+    for due in in_instalments(pending, key, n_instalments):
         completed = model.complete(due, task, key)
         store(completed.select(key, F.col("reply").alias("completion"), error))

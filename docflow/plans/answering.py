@@ -126,9 +126,8 @@ def answer_with_citations(
         answered = answers.summarize(answered, F.when(F.size("hits") > 0, F.col("answer")), model)
     history.append(answers.history_rows(answered))
 
-    stored = history.read()
     cited = retrieval.cite(F.col("answer"), F.col("sources"))
-    return stored.join(answers.number_turns(stored), "query_id").select(
+    return answers.number_turns(history.read()).select(
         "query_id", "session_id", "turn", cited.alias("answer"), "sources", *(["summary"] if summarize else [])
     )
 

@@ -1,4 +1,7 @@
-"""Jobs that process uploaded files. Without a ``model``, the replies recorded in ``model_replies`` are used."""
+"""Jobs that process uploaded files. Without a ``model``, the replies recorded in ``model_replies`` are used.
+
+A long run can store its outcomes in several ``instalments``, so that a stop costs only the one under way.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from docflow.functions import json
 from docflow.models.classifiers import TextClassifier
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import job_queue, lifecycle, metadata, uploads
+from docflow.operators.completions import in_instalments
 from docflow.operators.extraction import Decoders, extract_uploads
 from docflow.operators.metadata import PromptTemplates
 from docflow.operators.upload_catalog import UploadCatalog
@@ -149,6 +153,7 @@ def process_document_jobs(
     out_dir: str | None = None,
     *,
     own_jobs: bool = False,
+    instalments: int = 1,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
@@ -166,7 +171,8 @@ def process_document_jobs(
     jobs = materialize(job_queue.resolve(outcomes.unknown(spread(queue)), catalog.read()))
     workspace.report("skipped_jobs", job_queue.skipped(jobs))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    outcomes.append(worker.run(jobs.where("outcome = 'ready'")))
+    for part in in_instalments(jobs.where("outcome = 'ready'"), "file_id", instalments):
+        outcomes.append(worker.run(part))
     catalog.record_outcomes(outcomes.read())
     return outcomes.read().drop("received_at", "model_error")
 
@@ -178,6 +184,7 @@ def ingest_uploads_end_to_end(
     *,
     bucket: str = UPLOAD_BUCKET,
     processed_at: datetime | None = None,
+    instalments: int = 1,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
@@ -199,7 +206,8 @@ def ingest_uploads_end_to_end(
     outcomes = workspace.table("ingest_outcomes", OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
     due = outcomes.unknown(jobs).withColumn("received_at", F.lit(processed_at or datetime.now(UTC)))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    outcomes.append(worker.run(due))
+    for part in in_instalments(due, "file_id", instalments):
+        outcomes.append(worker.run(part))
     finished = outcomes.read().join(jobs, outcomes.key, "left_semi")
     catalog.record_outcomes(finished)
 

@@ -28,6 +28,12 @@ DELETED = "_deleted"
 MAX_PENDING_UPSERTS = 32
 MIN_PENDING_SHARE = 0.1
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # The numbers in vectors hardly repeat, so a dictionary of them only slows the write.
+    "parquet.enable.dictionary#embedding.list.element": "false",
+}
+
 
 class _Commit(NamedTuple):
     number: int
@@ -162,7 +168,7 @@ class Table:
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
         started = (_Commit.at(folder).number for folder in paths.last_first(self.spark, f"{self.path}/commit=*"))
         name = "-".join(filter(None, [f"{next(started, 0) + 1:09d}", kind, tag]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)
         _log.info("Wrote %s/commit=%s", self.path, name)
         return self

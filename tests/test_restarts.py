@@ -122,6 +122,14 @@ def test_a_resumed_worker_redoes_no_finished_file(spark, small, tmp_path, name,
     assert prompts_sent(tmp_path / "calls") == []
 
 
+def test_a_stop_between_instalments_costs_only_the_unfinished_one(spark, small, tmp_path):
+    with stopping_after("job_outcomes", 1):
+        JOBS["process_document_jobs"](spark, small.folder, tmp_path, instalments=2)
+    rows, key = expected(small, "process_document_jobs")
+    assert 0 < len(stored(spark, tmp_path, "job_outcomes")) < len(rows)
+    assert_same_rows(rows_of(JOBS["process_document_jobs"](spark, small.folder, tmp_path)), rows, key)
+
+
 def test_no_transfer_is_enqueued_twice(spark, small, tmp_path):
     with stopping_after("jobs", 1):
         JOBS["enqueue_finished_uploads"](spark, small.folder, tmp_path)
