@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +42,19 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
     buckets = points.groupBy(F.pmod(draw, n_cells).cast("int").alias("cell"))
     seeds = buckets.agg(F.min_by("embedding", draw).alias("embedding"))
     members = _assign(points.withColumn("cell", F.lit(-1)), materialize(seeds), width)
+    cells = _summarize(members, width)
     while True:
-        centres = _means(members, width)
-        moved = _assign(members, centres, width)
-        n_used, n_settled = moved.agg(F.count_distinct("previous"), F.count_if(F.expr("cell = previous"))).first()
-        _log.info("%d of %d cells used, %d of %d vectors settled", n_used, n_cells, n_settled, n_points)
-        if n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not (outliers := moved.where("distance > 1e-12")).isEmpty():
-            members = _assign(members, _reseed(centres, outliers, n_cells), width)
-        elif n_settled < settled_share * n_points:
-            members = moved
+        moved = _assign(members, cells.centres, width)
+        after = _summarize(moved, width)
+        _log.info("%d of %d cells used, %d of %d vectors settled", cells.n_used, n_cells, after.n_stayed, n_points)
+        outliers = moved.where("distance > 1e-12")
+        if cells.n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not outliers.isEmpty():
+            members = _assign(members, _reseed(cells.centres, outliers, n_cells), width)
+            cells = _summarize(members, width)
+        elif after.n_stayed < settled_share * n_points:
+            members, cells = moved, after
         else:
-            return members.select("chunk_id", "embedding", "cell"), centres
+            return members.select("chunk_id", "embedding", "cell"), cells.centres
 
 
 def _reseed(centres: DataFrame, outliers: DataFrame, n_cells: int) -> DataFrame:
@@ -70,9 +73,19 @@ def _assign(members: DataFrame, centres: DataFrame, width: int) -> DataFrame:
     return materialize(placed.select("chunk_id", F.col("point").alias("embedding"), "cell", "previous", "distance"))
 
 
-def _means(members: DataFrame, width: int) -> DataFrame:
-    means = ", ".join(f"sum(embedding[{i}]) / count(*)" for i in range(width))
-    return materialize(members.groupBy("cell").agg(F.expr(f"array({means})").alias("embedding")))
+class _Cells(NamedTuple):
+    centres: DataFrame
+    n_used: int
+    n_stayed: int
+
+
+def _summarize(members: DataFrame, width: int) -> _Cells:
+    """The mean of each cell, and how many members are in the cell that they were in before."""
+    mean = F.expr(f"array({', '.join(f'sum(embedding[{i}]) / count(*)' for i in range(width))})")
+    stayed = F.count_if(F.col("cell") == F.col("previous"))
+    cells = materialize(members.groupBy("cell").agg(mean.alias("embedding"), stayed.alias("n_stayed")))
+    n_used, n_stayed = cells.agg(F.count("*"), F.sum("n_stayed")).first()
+    return _Cells(cells.drop("n_stayed"), n_used, n_stayed or 0)
 
 
 class CellIndex:
