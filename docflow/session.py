@@ -116,4 +116,5 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
+    too_few_splits = tasks > 1 and size < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < tasks
+    return scan.repartition(tasks) if too_few_splits else scan

@@ -1,6 +1,7 @@
 """What each job should return, worked out row by row in plain Python, without Spark."""
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
@@ -39,6 +40,11 @@ def is_blank(text: str | None) -> bool:
     return not (text or "").strip(SPACES)
 
 
+def sentences(text: str | None) -> list[str]:
+    pieces = re.split(f"\n|(?<=[.!?])(?=[{SPACES}])", text or "")
+    return [piece.strip(SPACES) for piece in pieces if not is_blank(piece)]
+
+
 def strict_json(text):
     def refuse(constant):
         raise ValueError(constant)

@@ -5,10 +5,10 @@ from functools import cache
 
 import numpy as np
 
-from tests.plain import SPACES, expects, first_reply, grouped, is_blank, pick
+from tests.plain import SPACES, by, dig, expects, first_reply, grouped, is_blank, pick, replies_to, sentences
 from tests.plain.corpus import build_corpus_index, files, split, vector
 from tests.plain.guards import injected, redact
-from tests.support import Satisfies
+from tests.support import ANY_TEXT, Satisfies
 
 NOTHING_FOUND = "No relevant context found."
 
@@ -48,6 +48,10 @@ def prompt_for(context, question):
     return Satisfies(lambda prompt: re.fullmatch(layout, prompt), "context, question and cue")
 
 
+def without_echo(reply):
+    return reply and reply.split("Answer:")["Answer:" in reply].strip(SPACES)
+
+
 def sessions(tables):
     """The answered questions of each session, in order."""
     turns = [
@@ -166,9 +170,8 @@ def answer_from_text_folders(tables):
     for question, _, reply in asked(tables):
         chunks = cleaned_chunks(tables).get(question["collection"], [])
         best = sorted(chunks, key=lambda chunk: distance(vector(chunk), vector(question["question"])))[:3]
-        if reply is not None:
-            reply = reply.split("Answer:")["Answer:" in reply].strip(SPACES)
-        yield {"query_id": question["query_id"], "n_hits": len(best), "context": "\n\n".join(best), "answer": reply}
+        answer = without_echo(reply)
+        yield {"query_id": question["query_id"], "n_hits": len(best), "context": "\n\n".join(best), "answer": answer}
 
 
 @expects("query_id rank")
@@ -200,3 +203,18 @@ def match_whole_documents(tables):
                     "length": len(text),
                     "topic": re.search(f"[^{SPACES}]+", text)[0],
                 }
+
+
+@expects("prompt_id")
+def generate_answers(tables):
+    first_calls = by(sorted(tables["model_replies"], key=lambda call: -call["reply_id"]), "prompt_id")
+    for prompt in tables["prompts"]:
+        reply = None if is_blank(prompt["text"]) else dig(first_calls.get(prompt["prompt_id"]), "reply")
+        yield pick(prompt, "prompt_id") | {"completion": reply, "error": ANY_TEXT if reply is None else None}
+
+
+@expects("query_id")
+def summarize_answers(tables):
+    for query_id, calls in replies_to(tables, "answer", "query_id").items():
+        if query_id is not None and (answer := without_echo(calls[0]["reply"])):
+            yield {"query_id": query_id, "answer": answer, "summary": " ".join(sentences(answer)[:2]), "error": None}

@@ -1,6 +1,8 @@
 """Jobs that are run again, or stopped between two writes and resumed, end with the same tables."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -85,6 +87,26 @@ def test_a_watched_folder_indexes_only_what_is_new(spark, tmp_path):
     assert {row.path: row.n_chunks for row in report.collect()} == {"a/first.txt": 1, "b/deep/second.txt": 1}
 
 
+def test_a_followed_folder_is_indexed_until_the_stream_is_stopped(spark, tmp_path):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 300
+        while not (tmp_path / f"out/checkpoints/index_files/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    folder = write_files(tmp_path / "in", {"a/first.txt": b"text", "a/.unfinished": b"text"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_index_files"], spark, folder, tmp_path / "out", follow=True)
+        try:
+            wait_for_batch(0)
+            (folder / "a/second.txt").hardlink_to(folder / "a/.unfinished")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().where("outcome = 'indexed'").count() == 2
+
+
 @pytest.mark.parametrize(
     "name", ["build_corpus_index", "add_to_collections", "maintain_upload_catalog", "catalog_queue_events"]
 )
