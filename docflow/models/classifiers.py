@@ -20,6 +20,7 @@ from docflow.session import materialize
 # Terms are hashed into fewer features as labels grow in number, so that a model has at most this many coefficients.
 MAX_COEFFICIENTS = 1 << 19
 
+_MIN_FEATURES = 4096
 _L2_PENALTY = 0.5
 _POSITIVE_WEIGHT = 3.0
 
@@ -58,7 +59,7 @@ class TextClassifier:
         total_weight, n_labels, n_terms = sizes.first()
         if not n_labels:
             raise ValueError("There is nothing to learn from.")
-        n_features = max(1, min(MAX_COEFFICIENTS // n_labels, max(n_terms, 4096)))
+        n_features = max(1, min(MAX_COEFFICIENTS // n_labels, max(n_terms, _MIN_FEATURES)))
         stages = [
             StringIndexer(inputCol="_label", outputCol="_target", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=n_features, binary=True),

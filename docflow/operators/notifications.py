@@ -50,7 +50,7 @@ def unwrap(notifications: DataFrame, bare_events: bool = False) -> DataFrame:
     )
     unwrapped = (
         fence(events, "event")
-        .select("*", F.posexplode_outer(event["Records"]).alias("record_index", "record"))
+        .select("*", F.posexplode_outer(F.when(~is_test, event["Records"])).alias("record_index", "record"))
         .withColumn("problem", problem)
         .select(
             "invocation_id",
@@ -65,7 +65,6 @@ def unwrap(notifications: DataFrame, bare_events: bool = False) -> DataFrame:
             record["eventTime"].alias("event_time"),
             record["s3"]["object"]["size"].alias("event_size"),
             "n_messages",
-            is_test.alias("is_test"),
             "problem",
             F.when(F.col("problem").isNotNull(), F.coalesce("text", "empty_payload")).alias("raw"),
         )
@@ -96,12 +95,13 @@ def _messages(notifications: DataFrame, bare_events: bool) -> DataFrame:
 
 def records(unwrapped: DataFrame) -> DataFrame:
     """The sound records among unwrapped notifications."""
-    return unwrapped.where("problem is null").drop("n_messages", "is_test", "problem", "raw")
+    return unwrapped.where("problem is null").drop("n_messages", "problem", "raw")
 
 
 def first_records(unwrapped: DataFrame) -> DataFrame:
     """One row per message that is not a test event: its first record, or the ``problem`` with it."""
-    return unwrapped.where("message_index is not null and not is_test and coalesce(record_index, 0) = 0")
+    firsts = unwrapped.where("message_index is not null and coalesce(record_index, 0) = 0")
+    return firsts.where(~F.col("problem").eqNullSafe(_SKIPPED_TEST))
 
 
 def malformed(unwrapped: DataFrame) -> DataFrame:

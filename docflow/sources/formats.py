@@ -71,9 +71,11 @@ def docx_text(content: bytes) -> str:
 
 def csv_head(content: bytes, n_rows: int = 3) -> tuple[list[str], list[list[str]]]:
     """The column names and first rows of a UTF-8 CSV file, as written, each row fitted to the header's width."""
-    text = content.decode("utf-8-sig")
+    # Only LF and CR LF end a record. A lone CR is hidden from the reader as a code point that UTF-8 cannot hold.
+    text = re.sub("\r(?!\n)", "\ud800", content.decode("utf-8-sig"))
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), n_rows + 1))
+    head = islice(filter(None, csv.reader(io.StringIO(text, newline=""))), n_rows + 1)
+    records = [[field.replace("\ud800", "\r") for field in record] for record in head]
     if not records:
         raise ValueError("the CSV file has no record")
     names, *rows = records

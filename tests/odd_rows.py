@@ -120,6 +120,7 @@ UPLOADED = [
     (CSV, b'\xef\xbb\xbfa,"b ""x""",a\r\n\r\n007,"1\r\n2"\nNA,,3,4\n \n5\n'),
     (CSV, b"\n\r\n"),
     (CSV, b"only,header"),
+    (CSV, b"lone\rreturn,b\r\n1,2"),
     (CSV, b"a\n1\n2\n3\n4\n5\n6\n\xff"),
     (CSV, b"wide\n" + b"x" * 200_000),
     (DOCX, docx(["mail a@b.example " * 400])),
@@ -148,7 +149,7 @@ PAYLOADS = [
     _queue(_event(*[_record("t", eventTime=time) for time in ("today", "2025", 17, "2025-02-30T00:00:00Z")])),
     _queue(_event(*[_record("s", size=size, eventName=3) for size in (1.5, 2.0, "3", True, "big", 2**40, 2**70)])),
     _queue(_event(_record("plain")), "{bad", _event(_record("after.failure"))),
-    _queue(json.dumps({"Event": "s3:TestEvent"}), _event(_record("after.test"))),
+    _queue(json.dumps({"Event": "s3:TestEvent", "Records": [_record("x")]}), _event(_record("after.test"))),
     _queue(_event(_record("x")) + " tail", {"Records": [_record("x")]}),
     ("queue", _event(None, {"Records": [_record("x")]})),
     ("queue", _event({"body": "", "Records": [_record("bare")]})),

@@ -47,7 +47,7 @@ def decode_object_events(tables):
             event = strict_json(dig(message, *paths[call["channel"]], kind=str))
             for j, record in enumerate(dig(event, "Records", kind=list) or []):
                 (bucket, key), size = location(record), dig(record, "s3", "object", "size")
-                if bucket and key:
+                if bucket and key and dig(event, "Event") != "s3:TestEvent":
                     yield pick(call, "invocation_id channel received_at") | {
                         "message_index": i,
                         "record_index": j,

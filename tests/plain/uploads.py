@@ -127,7 +127,7 @@ def csv_records(content):
     except UnicodeDecodeError:
         return []
     records, record = [], []
-    for field, ending in re.findall(r'("(?:[^"]|"")*"|[^,\r\n]*)(,|\r?\n)', text):
+    for field, ending in re.findall(r'("(?:[^"]|"")*"|[^,\n]*?)(,|\r?\n)', text):
         record.append(field)
         if ending != ",":
             if record != [""]:
