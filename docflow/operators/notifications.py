@@ -38,20 +38,22 @@ def unwrap(notifications: DataFrame, bare_events: bool = False) -> DataFrame:
     event, record = F.col("event"), F.col("record")
     events = _messages(notifications, bare_events).withColumn("event", json.parse_as(F.col("text"), EVENT_SCHEMA))
     is_test = event["Event"].eqNullSafe(TEST_EVENT)
-    bucket, key = record["s3"]["bucket"]["name"], record["s3"]["object"]["key"]
-    problem = (
-        F.when((bucket != "") & (key != ""), None)
-        .when(F.col("record_index").isNotNull(), "the record lacks a bucket or key")
-        .when(is_test, _SKIPPED_TEST)
+    message_problem = (
+        F.when(is_test, _SKIPPED_TEST)
+        .when(F.array_size(event["Records"]) > 0, None)
         .when(event.isNotNull(), "the message has no record")
         .when(F.col("text") != "", "the message is not a JSON object")
         .when(F.col("message_index").isNotNull(), "the message has no text")
         .otherwise("the payload is not JSON with a list of messages")
     )
+    bucket, key = record["s3"]["bucket"]["name"], record["s3"]["object"]["key"]
+    incomplete = ~((bucket != "") & (key != "")).eqNullSafe(True)
     unwrapped = (
         fence(events, "event")
-        .select("*", F.posexplode_outer(F.when(~is_test, event["Records"])).alias("record_index", "record"))
-        .withColumn("problem", problem)
+        .withColumn("problem", message_problem)
+        .withColumn("raw", F.when(F.col("problem").isNotNull(), F.coalesce("text", "empty_payload")))
+        .withColumn("records", F.when(~is_test, event["Records"]))
+        .select("*", F.posexplode_outer("records").alias("record_index", "record"))
         .select(
             "invocation_id",
             "message_index",
@@ -65,8 +67,8 @@ def unwrap(notifications: DataFrame, bare_events: bool = False) -> DataFrame:
             record["eventTime"].alias("event_time"),
             record["s3"]["object"]["size"].alias("event_size"),
             "n_messages",
-            "problem",
-            F.when(F.col("problem").isNotNull(), F.coalesce("text", "empty_payload")).alias("raw"),
+            F.coalesce("problem", F.when(incomplete, "the record lacks a bucket or key")).alias("problem"),
+            F.coalesce("raw", F.when(incomplete, json.serialize(record))).alias("raw"),
         )
     )
     return fence(unwrapped, "problem", "s3_key")
@@ -81,16 +83,11 @@ def _messages(notifications: DataFrame, bare_events: bool) -> DataFrame:
     if bare_events:
         has_body = json.member(message, "body").try_cast("string") != ""
         text = F.when(has_body, text).otherwise(json.serialize(message))
-    n_messages = F.coalesce(F.array_size("listed"), F.lit(0))
-    messages = listed.select(
-        "invocation_id",
-        "channel",
-        "received_at",
-        n_messages.alias("n_messages"),
-        F.when(n_messages == 0, F.col("payload")).alias("empty_payload"),
-        F.posexplode_outer("listed").alias("message_index", "message"),
-    )
-    return messages.withColumn("text", text).drop("message")
+    # These are worked out before the explode, which would otherwise copy the whole payload to every message.
+    counted = listed.withColumn("n_messages", F.coalesce(F.array_size("listed"), F.lit(0)))
+    counted = counted.withColumn("empty_payload", F.when(F.col("n_messages") == 0, F.col("payload")))
+    messages = counted.select("*", F.posexplode_outer("listed").alias("message_index", "message"))
+    return messages.withColumn("text", text).drop("payload", "listed", "message")
 
 
 def records(unwrapped: DataFrame) -> DataFrame:

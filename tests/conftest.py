@@ -18,13 +18,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, and not by whole hours, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             # The jobs are too short here to repay the optimising compiler.

@@ -62,11 +62,17 @@ def test_a_missing_table_without_a_schema_cannot_be_read(spark, tmp_path):
         Table(spark, tmp_path / "nothing").read()
 
 
-def test_runs_without_a_destination_write_under_the_configured_folder(spark):
-    assert fresh_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def session_on(master, conf, chosen):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
-def test_a_cluster_gets_no_machine_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_checkpoints_and_runs_without_a_destination_use_the_configured_folder():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, chosen := [])
+    assert fresh_folder(session).startswith("hdfs:///shared/run-") and chosen == ["hdfs:///shared"]
+
+
+def test_only_a_local_session_gets_a_machine_local_folder():
+    assert [shared_folder(session_on("local[2]", {}, chosen := []))] == chosen
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_on("yarn", {}, []))
