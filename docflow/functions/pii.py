@@ -118,6 +118,16 @@ def _pieces(text: Column, entities: Collection[str]) -> Column:
     return F.zip_with(F.regexp_extract_all(text, step, 1), F.regexp_extract_all(text, step, 2), piece)
 
 
+def _running_totals(numbers: Column) -> Column:
+    """Prefix sums by doubling the reach in each pass. Appending one sum at a time would take quadratic time."""
+
+    def widen(sums: Column, exponent: Column) -> Column:
+        reach = F.pow(F.lit(2), exponent).cast("int")
+        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, widen)
+
+
 def count_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The number of findings; 0 for null text."""
     count = F.size(F.filter(_pieces(text, entities), lambda piece: piece["entity"].isNotNull()))
@@ -127,17 +137,14 @@ def count_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Col
 def find_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The findings in order, as (start, entity, matched), with ``start`` counted from 1."""
 
-    def extend(starts: Column, piece: Column) -> Column:
-        end = F.element_at(starts, -1) + F.length(piece["gap"]) + F.length(piece["matched"])
-        return F.concat(starts, F.array(end))
-
-    def finding(piece: Column, gap_start: Column) -> Column:
-        start = gap_start + F.length(piece["gap"])
+    def finding(piece: Column, end: Column) -> Column:
+        start = end - F.length(piece["matched"]) + 1
         return F.when(piece["entity"].isNotNull(), F.struct(start, piece["entity"], piece["matched"]))
 
     def locate(pieces: Column) -> Column:
-        gap_starts = F.aggregate(pieces, F.array(F.lit(1)), extend)
-        return F.filter(F.zip_with(pieces, gap_starts, finding), lambda found: found.isNotNull()).cast(FINDINGS)
+        lengths = F.transform(pieces, lambda piece: F.length(piece["gap"]) + F.length(piece["matched"]))
+        findings = F.zip_with(pieces, let(lengths, _running_totals), finding)
+        return F.filter(findings, lambda found: found.isNotNull()).cast(FINDINGS)
 
     located = let(_pieces(text, entities), locate)
     return F.when(_may_contain(text, entities), located).otherwise(F.array().cast(FINDINGS))

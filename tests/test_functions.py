@@ -88,6 +88,8 @@ def test_hostile_text_takes_linear_time(spark):
     assert evaluate(spark, patterns.is_injection, hostile) == [False] * 3
     assert evaluate(spark, pii.count_pii, hostile) == [0] * 3
     assert evaluate(spark, patterns.outermost_braces, hostile) == [None] * 3
+    [found] = evaluate(spark, pii.find_pii, ["2025550143 " * 200_000])
+    assert [finding["start"] for finding in found] == list(range(1, 2_200_000, 11))
 
 
 def test_keys_decode_as_form_data_does(spark):
