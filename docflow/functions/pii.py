@@ -86,10 +86,7 @@ def _any_of(entities: Collection[str]) -> str:
 
 def contains_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """Whether the text has any finding."""
-    possible = _may_contain(text, entities)
-    if CHECKSUMS.keys().isdisjoint(entities):
-        return possible
-    return possible & F.exists(_pieces(text, entities), lambda piece: piece["entity"].isNotNull())
+    return _may_contain(text, entities) if CHECKSUMS.keys().isdisjoint(entities) else count_pii(text, entities) > 0
 
 
 def _may_contain(text: Column, entities: Collection[str]) -> Column:
@@ -130,7 +127,10 @@ def _running_totals(numbers: Column) -> Column:
 
 def count_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The number of findings; 0 for null text."""
-    count = F.size(F.filter(_pieces(text, entities), lambda piece: piece["entity"].isNotNull()))
+    if CHECKSUMS.keys().isdisjoint(entities):
+        count = F.regexp_count(text, F.lit(_any_of(entities)))
+    else:
+        count = F.size(F.filter(_pieces(text, entities), lambda piece: piece["entity"].isNotNull()))
     return F.when(_may_contain(text, entities), count).otherwise(0)
 
 

@@ -211,9 +211,7 @@ def ingest_uploads_end_to_end(
     finished = outcomes.read().join(jobs, outcomes.key, "left_semi")
     catalog.record_outcomes(finished)
 
-    results = finished.select(
-        "file_id", F.lit(True).alias("processed"), "document_type", "page_count", "text_preview"
-    )
+    results = finished.select("file_id", F.lit(True).alias("processed"), "document_type", "page_count", "text_preview")
     message = uploads.status_message(F.col("status")).alias("message")
     files = catalog.read().select("file_id", "user_id", "status", message)
     return files.join(results, "file_id", "left").fillna(False, ["processed"])
