@@ -18,6 +18,9 @@ _log = logging.getLogger(__name__)
 # Only the largest keys are split. Any other key holds less than 1/4096 of the rows, and is joined as it is.
 MAX_HOT_KEYS = 4096
 MAX_SPLITS = 4096
+# What one 64-bit word of a Bloom filter weighs as a broadcast row, and the fewest words that a filter is given.
+_BLOOM_ROW_BYTES = 32
+_MIN_BLOOM_WORDS = 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -90,6 +93,23 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: str
     return lookup(rows, summary, keys, row_id, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose keys are not in ``wanted``; never drop one whose keys are.
+
+    The keys set bits in a blocked Bloom filter that has no more words than the broadcast limit allows, however many
+    keys there are. At the default limit, seven million keys let about 2% of the other rows through. The key columns
+    must have the same types on both sides.
+    """
+    words = max(_MIN_BLOOM_WORDS, BROADCAST_BYTES.value(rows.sparkSession) // _BLOOM_ROW_BYTES)
+    digest = F.xxhash64(*keys)
+    word, one = F.pmod(digest, F.lit(words)), F.lit(1).cast("long")
+    places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits), "semi")
+
+
 def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Inner-join narrow ``requests`` to a large, wide ``table`` that has one row per key.
 

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docflow.sources import paths
+
 
 class Setting(NamedTuple):
     """A whole-number setting that can be overridden in the session's configuration."""
@@ -44,6 +46,7 @@ _SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 _NARROW_ROW_BYTES = 64
 _BYTES_WORTH_A_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -93,6 +96,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop: written as Parquet, so that Spark knows its true size again.
+
+    A checkpoint inherits the size estimate of its plan, which every join of every pass would multiply.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
+
+
+def bound_arrow_batches() -> None:
+    """Keep batches of whole texts small enough for a Python worker to expand them, unless the session says otherwise."""
+    spark, (key, value) = SparkSession.active(), _ARROW_BATCH_BYTES
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, from the sizes of its files. Runs no job; huge if nothing is known."""
     statistics = rows._jdf.queryExecution().optimizedPlan().stats()
