@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
+Model = TypeVar("Model")
 
-def once_per_worker(load: Callable[[], Callable]) -> Callable[[], Callable]:
-    """Wrap a model factory so that each Python worker calls it once, not once per task or batch."""
-    identity = uuid.uuid4()
 
-    def cached() -> Callable:
+def once_per_worker(load: Callable[[], Model], identity: Hashable | None = None) -> Callable[[], Model]:
+    """Wrap a model factory so that each Python worker calls it once, not once per task or batch.
+
+    Factories with the same ``identity`` share one model, so that a long session does not pile up copies of it.
+    """
+    identity = identity or uuid.uuid4()
+
+    def cached() -> Model:
         from pyspark.ml.model_cache import ModelCache
 
         if ModelCache.get(identity) is None:
