@@ -116,14 +116,9 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip``, whether the ids decode to exactly the text."""
-    codec = PieceCodec(model_path)
-    encoded = fence(docs.select("doc_id", "text", codec.encode(F.col("text")).alias("piece_ids")), "piece_ids")
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        codec.decode(F.col("piece_ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", PieceCodec(model_path).encode_verified(F.col("text")).alias("encoded"))
+    n_pieces = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long").alias("n_pieces")
+    return encoded.select("doc_id", F.col("encoded.ids").alias("piece_ids"), n_pieces, "encoded.round_trip")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ the two apart, which admits exactly the segmentation of the merges.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -137,7 +138,7 @@ class Segmenter:
 
 
 class PieceCodec:
-    """Column functions for one SentencePiece model. Both are plain scans, and each worker builds its automaton once.
+    """Column functions for one SentencePiece model. All are plain scans, and each worker builds its automaton once.
 
     The driver reads ``model_path``, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names, and the
     model travels with the tasks.
@@ -145,7 +146,7 @@ class PieceCodec:
 
     def __init__(self, model_path: str | None = None, by_merges: bool | None = None):
         model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-        self._load = once_per_worker(lambda: Segmenter(model, by_merges))
+        self._load = once_per_worker(lambda: Segmenter(model, by_merges), (hashlib.sha256(model).digest(), by_merges))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text: none for an empty text, null for null.
@@ -161,6 +162,21 @@ class PieceCodec:
         bound_arrow_batches()
         return encode_pieces(text.cast("string"))
 
+    def encode_verified(self, text: Column) -> Column:
+        """A struct of the ``ids`` and ``round_trip``, whether they decode to exactly the text, as null does to null.
+
+        Unlike chaining ``encode`` and ``decode``, this takes one Python worker per task and not two.
+        """
+
+        @F.arrow_udf("struct<ids:array<int>,round_trip:boolean>")
+        def encode_and_decode_pieces(texts: pa.Array) -> pa.Array:
+            ids = self._load().encode(texts)
+            same = pc.equal(self._load().decode(ids), texts).fill_null(True)
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        bound_arrow_batches()
+        return encode_and_decode_pieces(text.cast("string"))
+
     def decode(self, ids: Column) -> Column:
         """The normalised text that the ids stand for, in which U+2581 is a space; null for null.
 
