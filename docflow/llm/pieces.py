@@ -11,10 +11,12 @@ the two apart, which admits exactly the segmentation of the merges.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from itertools import groupby
 from pathlib import Path
 
 import ahocorasick
@@ -30,15 +32,13 @@ from docflow.session import bound_arrow_batches
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space.
 SPACE = "\u2581"
-_WORDS = re.compile(f"{SPACE}*+[^{SPACE}]++|{SPACE}++")
-_UNKNOWN_PENALTY = 10.0
-# A worker remembers at most so many words and pairs of pieces, and no word that is longer than this.
-_MEMO_ENTRIES = 300_000
-_MEMO_KEY_LENGTH = 48
+# A worker remembers at most so many words, and as many pairs of pieces. It remembers no word longer than this.
+_MEMO_ENTRIES = 600_000
+_MEMO_WORD_LENGTH = 48
 
 
 class _Memo(dict):
-    """The results of a function. It starts anew when it is full, so its size is bounded."""
+    """The results of a function. When it is full it forgets its latest quarter, as frequent keys come early."""
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -47,12 +47,29 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
+            for _ in range(len(self) // 4):
+                self.popitem()
+        if isinstance(key, int) or len(key) <= _MEMO_WORD_LENGTH:
             self[key] = value
         return value
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts a text only where no piece can span the cut: before spaces, and between alphabets that no piece mixes.
+
+    So punctuation and line breaks are words of their own, and do not multiply the words to be remembered.
+    """
+    if any(" " in piece.lstrip(" ") for piece in pieces):
+        return re.compile("(?s).+")
+    alphabets: list[set[str]] = []
+    for characters in (set(piece.lstrip(" ")) for piece in pieces if len(piece.lstrip(" ")) > 1):
+        if not any(characters <= alphabet for alphabet in alphabets):
+            merged = characters.union(*[alphabet for alphabet in alphabets if alphabet & characters])
+            alphabets = [merged, *[alphabet for alphabet in alphabets if not alphabet & characters]]
+    runs = [f"[{re.escape(''.join(sorted(alphabet)))}]++" for alphabet in sorted(alphabets, key=len, reverse=True)]
+    return re.compile(f"(?s) *+(?:{'|'.join([*runs, '.'])})| ++")
+
+
 class Segmenter:
     """The automaton and tables of one model. The library only reads the file and normalises the text.
 
@@ -61,7 +78,7 @@ class Segmenter:
 
     def __init__(self, model: bytes, by_merges: bool | None = None):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pieces = self._model.id_to_piece(list(range(len(self._model))))
+        self._pieces = [self._model.id_to_piece(number).replace(SPACE, " ") for number in range(len(self._model))]
         self._scores: dict[str, float] = {}
         self._byte_ids: dict[int, int] = {}
         self._automaton = ahocorasick.Automaton()
@@ -73,23 +90,22 @@ class Segmenter:
             elif self._model.is_unknown(number):
                 surfaces[number] = "\ufffd".encode()
             elif not self._model.is_control(number) and not self._model.is_unused(number):
-                surfaces[number] = piece.replace(SPACE, " ").encode()
+                surfaces[number] = piece.encode()
                 self._scores[piece] = self._model.get_score(number)
                 self._automaton.add_word(piece, (number, len(piece), self._scores[piece]))
         self._automaton.make_automaton()
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._by_merges = all(map(float.is_integer, self._scores.values())) if by_merges is None else by_merges
         self._prefix = " " if self._model.normalize("a").startswith(SPACE) else ""
-        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
+        self._characters = frozenset(piece for piece in self._scores if len(piece) == 1)
+        self._words = _word_pattern(self._scores)
         self._segmented, self._apart = _Memo(self._viterbi), _Memo(self._merges_leave_apart)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each text. Where no piece spans two words, each word is segmented once and remembered."""
+        """A list of ids for each text. Each word is segmented once and remembered."""
         ids, offsets = array("i"), [0]
         for text in texts.to_pylist():
-            normal = self._model.normalize(text or "")
-            words = [normal] if self._pieces_span_words else _WORDS.findall(normal)
+            words = self._words.findall(self._model.normalize(text or "").replace(SPACE, " "))
             ids.frombytes(b"".join(map(self._segmented.__getitem__, words)))
             offsets.append(len(ids))
         values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
@@ -106,30 +122,31 @@ class Segmenter:
 
     def _viterbi(self, text: str) -> bytes:
         """The ids of the best segmentation, packed. Of equal scores the longer last piece wins."""
-        best = [0.0] + [-float("inf")] * len(text)
-        # The last piece of the best way to each position; -1 for a character that is no piece.
-        last, reached = [-1] * len(best), 0
-        for final, (number, length, score) in self._automaton.iter(text):
-            while reached <= final:
-                if text[reached] not in self._scores:
-                    best[reached + 1] = best[reached] + self._unknown_score
-                reached += 1
-            start = reached - length
-            if best[start] + score > best[reached] and (not self._by_merges or self._apart[last[start], number]):
-                best[reached], last[reached] = best[start] + score, number
-
-        ids, end = [], len(text)
+        if not self._characters.issuperset(text):
+            runs = ((known, "".join(run)) for known, run in groupby(text, self._characters.__contains__))
+            return b"".join(self._viterbi(run) if known else self._fallback(run) for known, run in runs)
+        # For each position the best score of reaching it, and the last piece on that way; none comes before the first.
+        none, apart, by_merges = len(self._pieces), self._apart, self._by_merges
+        best, last = [0.0] + [-math.inf] * len(text), [none] * (len(text) + 1)
+        for end, (number, length, score) in self._automaton.iter(text):
+            end += 1
+            score += best[end - length]
+            if score > best[end] and (not by_merges or apart[last[end - length] * none + number]):
+                best[end], last[end] = score, number
+
+        ids, end = array("i"), len(text)
         while end:
-            ids += reversed(self._fallback(text[end - 1])) if last[end] < 0 else [last[end]]
-            end -= 1 if last[end] < 0 else len(self._pieces[last[end]])
-        return array("i", reversed(ids)).tobytes()
+            ids.append(last[end])
+            end -= len(self._pieces[last[end]])
+        return ids[::-1].tobytes()
 
-    def _fallback(self, character: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._model.unk_id()]
+    def _fallback(self, unknown: str) -> bytes:
+        ids = [self._byte_ids[byte] for byte in unknown.encode()] if self._byte_ids else [self._model.unk_id()]
+        return array("i", ids).tobytes()
 
-    def _merges_leave_apart(self, pair: tuple[int, int]) -> bool:
+    def _merges_leave_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best rank first and leftmost first, ends in those two."""
-        pieces = [self._pieces[number] for number in pair if number >= 0]
+        pieces = [self._pieces[number] for number in divmod(pair, len(self._pieces)) if number < len(self._pieces)]
         parts, scores = list("".join(pieces)), self._scores
         while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
             at = min(merges)[1]
