@@ -52,7 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=argparse.SUPPRESS, **_option(hints[parameter.name]))
+            required = parameter.default is parameter.empty
+            command.add_argument(flag, default=argparse.SUPPRESS, required=required, **_option(hints[parameter.name]))
     return parser
 
 

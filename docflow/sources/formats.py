@@ -16,6 +16,7 @@ Recogniser = Callable[[bytes], str]
 _PDF_STREAM = re.compile(rb"(?:<<\s*/Length\s+(?P<length>\d+)\s*)?>>\s*stream\r?\n")
 _PDF_SHOWN = re.compile(rb"\(([^\\()]*+(?:\\.[^\\()]*+)*+)\)\s*Tj", re.DOTALL)
 _PDF_ESCAPE = re.compile(rb"\\([\\()])")
+_PDF_SHOWN_OTHERWISE = re.compile(rb"T[Jj]|['\"]")
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _WORD_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 
@@ -23,7 +24,7 @@ _WORD_BREAKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n"}
 def plain_pdf_pages(content: bytes) -> list[str]:
     """The page texts of a PDF that has one uncompressed stream per page and shows each line with ``Tj``.
 
-    This needs no other package. A PDF with encoded streams or kerned text is refused; pass ``pypdf_pages`` for it.
+    This needs no other package. Any richer PDF is refused, and needs the caller's own decoder.
     """
     if not content.startswith(b"%PDF-") or not content.rstrip().endswith(b"%%EOF"):
         raise ValueError("not a complete PDF file")
@@ -34,27 +35,12 @@ def plain_pdf_pages(content: bytes) -> list[str]:
         position = stream.end() + int(stream["length"])
         parts = _PDF_SHOWN.split(content[stream.end() : position])
         operators, lines = b"".join(parts[::2]), parts[1::2]
-        if b"TJ" in operators.upper():
+        if _PDF_SHOWN_OTHERWISE.search(operators) or b"\\" in _PDF_ESCAPE.sub(b"", b"".join(lines)):
             raise ValueError("the PDF shows text in other ways and needs a full decoder")
         pages.append(_PDF_ESCAPE.sub(rb"\1", b"\n".join(lines)).decode("cp1252", "replace"))
     return pages
 
 
-def pypdf_pages(content: bytes) -> list[str]:
-    """The page texts of any PDF. Needs the optional ``pypdf`` package on the executors."""
-    import pypdf
-
-    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
-
-
-def tesseract_text(content: bytes) -> str:
-    """The text in any image. Needs the optional ``pytesseract`` and ``pillow`` packages on the executors."""
-    import PIL.Image
-    import pytesseract
-
-    return pytesseract.image_to_string(PIL.Image.open(io.BytesIO(content)))
-
-
 def docx_text(content: bytes) -> str:
     """The paragraphs of a Word document, empty ones included, joined by line feeds."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
