@@ -7,7 +7,7 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,18 +96,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` for the state of a loop: written as Parquet, so that Spark knows its true size again.
 
     A checkpoint inherits the size estimate of its plan, which every join of every pass would multiply.
     """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
 
 
 def bound_arrow_batches() -> None:
-    """Keep batches of whole texts small enough for a Python worker to expand them, unless the session says otherwise."""
+    """Keep batches of whole texts small enough for a Python worker to expand, unless the session sets their size."""
     spark, (key, value) = SparkSession.active(), _ARROW_BATCH_BYTES
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)

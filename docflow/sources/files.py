@@ -1,55 +1,114 @@
-"""Knowledge files, from a folder tree or from a table of their bytes. Both give the ``corpus_files`` columns."""
+"""Knowledge files, from a folder tree or from a table of their bytes. Both give the ``corpus_files`` columns.
+
+Spark's file source passes over empty files and names that start with ``.`` or ``_``. So trees are listed by tasks, one
+level at a time, and files are read by path, which gives every file a row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from docflow.session import spread
+from docflow.session import materialize, spread
 from docflow.sources import paths
-from docflow.sources.tables import read_table, stream_table, table_path
+from docflow.sources.tables import has_table, read_table
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "relative string, modified_at timestamp, size bigint"
+_BYTES_PER_TASK = 32 * 1024 * 1024
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 64 * 1024
 
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """The table ``corpus_files`` of ``source`` if it has one, else the files under that folder."""
-    if _has_table(spark, source):
+    if has_table(spark, source, "corpus_files"):
         return spread(read_table(spark, source, "corpus_files"))
     return read_folder(spark, source)
 
 
-def stream_files(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_files``, as a stream of what arrives."""
-    if _has_table(spark, source):
-        return stream_table(spark, source, "corpus_files", files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(str(source))
-    return _relative_to(files, paths.qualified(spark, source))
+def read_folder(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """One row for every file in ``root`` and, if ``recursive``, in the folders below it."""
+    folder = Folder(spark, root)
+    return folder.read(folder.listing(recursive))
+
+
+class Folder:
+    """A folder tree in a file system that PyArrow opens on the executors: local, HDFS, S3, GCS or Azure."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        if not paths.exists(spark, root):
+            raise FileNotFoundError(f"There is no folder {root}.")
+        qualified = paths.qualified(spark, root)
+        self.spark, self.name, self.uri = spark, qualified.rpartition("/")[2], quote(qualified, safe="/:@")
+
+    def listing(self, recursive: bool = True) -> DataFrame:
+        """The ``relative`` path, ``modified_at`` and ``size`` of every file."""
+        uri, schema = self.uri, T.StructType.fromDDL(f"{_LISTING}, is_folder boolean")
+        arrow_schema = to_arrow_schema(schema)
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+                entries = file_system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{prefix}"))
+                rows = [(prefix + e.base_name, e.mtime, e.size, e.type == e.type.Directory) for e in entries]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
+
+        folders, levels = self.spark.range(1, numPartitions=1).select(F.lit("").alias("prefix")), []
+        while True:
+            levels.append(materialize(folders.mapInArrow(list_folders, schema)))
+            folders = levels[-1].where("is_folder").select(F.concat("relative", F.lit("/")).alias("prefix"))
+            if not recursive or not (n_folders := folders.count()):
+                return reduce(DataFrame.unionByName, levels).where("not is_folder").drop("is_folder")
+            folders = folders.repartition(min(n_folders, self.spark.sparkContext.defaultParallelism))
+
+    def read(self, listing: DataFrame) -> DataFrame:
+        """The listed files. One is opened only if its ``content`` is used, which is null if it is gone or forbidden.
 
+        A file's collection is its top folder. Those directly in the root have the path ``./name``, and form a
+        collection that is named after the root.
+        """
+        uri, relative = self.uri, F.col("relative")
 
-def read_folder(spark: SparkSession, root: str, recursive: bool = True, glob: str = "*") -> DataFrame:
-    """One row per file whose name matches ``glob``, with its path relative to ``root``.
+        @F.arrow_udf("binary")
+        def contents(names: pa.Array) -> pa.Array:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            return pa.array([_read(file_system, f"{root}/{name}") for name in names.to_pylist()], pa.binary())
 
-    A file's collection is its top folder; files directly in ``root`` form a collection named after ``root``.
-    Spark passes over empty files and names that start with ``.`` or ``_``.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=recursive, pathGlobFilter=glob)
-    return _relative_to(reader.load(str(root)), paths.qualified(spark, root))
+        n_files, cost = listing.agg(F.count("*"), F.sum(F.col("size") + _OPENING_BYTES)).first()
+        tasks = max(min(n_files, self.spark.sparkContext.defaultParallelism), (cost or 0) // _BYTES_PER_TASK + 1)
+        nested = relative.contains("/")
+        return listing.repartition(tasks, "relative").select(
+            F.when(nested, relative).otherwise(F.concat(F.lit("./"), relative)).alias("path"),
+            F.when(nested, F.substring_index(relative, "/", 1)).otherwise(self.name).alias("collection"),
+            "modified_at",
+            contents(relative).alias("content"),
+        )
 
+    def announce(self, manifest: str, files_per_batch: int) -> None:
+        """Add the files that the Parquet folder ``manifest`` does not list yet to it, one part for each batch."""
+        new, is_first = self.listing(), not paths.exists(self.spark, manifest)
+        if not is_first:
+            known = self.spark.read.schema(_LISTING).parquet(paths.literal(manifest))
+            new = materialize(new.join(known, "relative", "left_anti"))
+        if is_first or not new.isEmpty():
+            new.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).parquet(manifest, mode="append")
 
-def _has_table(spark: SparkSession, source: str) -> bool:
-    return paths.exists(spark, table_path(source, "corpus_files"))
+    def arrivals(self, manifest: str) -> DataFrame:
+        """What is announced in ``manifest``, as a stream of listings."""
+        return self.spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(paths.literal(manifest))
 
 
-def _relative_to(files: DataFrame, root: str) -> DataFrame:
-    root = root.rstrip("/")
-    relative = F.substr("path", F.lit(len(root) + 2))
-    in_root = F.concat(F.lit(root.rpartition("/")[2] + "/"), relative)
-    path = F.when(relative.contains("/"), relative).otherwise(in_root)
-    return files.select(
-        path.alias("path"),
-        F.substring_index(path, "/", 1).alias("collection"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def _read(file_system: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None

@@ -100,6 +100,15 @@ class Table:
         """The rows of the write with this tag."""
         return self._scan(self._tagged(tag)).select(*self.schema.names)
 
+    def last_tag(self, prefix: str) -> str | None:
+        """What follows ``prefix`` in the newest tag that starts with it."""
+        tags = (commit.tag for commit in self._finished(f"*-{prefix}*") if commit.tag.startswith(prefix))
+        return next((tag.removeprefix(prefix) for tag in tags), None)
+
+    def read_after(self, version: int) -> DataFrame:
+        """The rows that were written to an append-only table after it had this version."""
+        return self._scan([commit for commit in self._current() if commit.number > version]).select(*self.schema.names)
+
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
         if not self.exists():
@@ -136,10 +145,13 @@ class Table:
         """Rewrite the current rows as one folder, so that readers need no older one."""
         return self.overwrite(self.read())
 
+    def _started(self, name: str = "*") -> Iterator[_Commit]:
+        """All writes, finished or not, newest first."""
+        return map(_Commit.at, paths.last_first(self.spark, f"{paths.literal(self.path)}/commit={name}"))
+
     def _finished(self, name: str = "*") -> Iterator[_Commit]:
-        """The finished writes, newest first."""
-        markers = paths.last_first(self.spark, f"{self.path}/commit={name}/_SUCCESS")
-        return (_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        """The finished writes, newest first. A write's folder is looked into only when its turn comes."""
+        return (commit for commit in self._started(name) if paths.exists(self.spark, f"{commit.folder}/_SUCCESS"))
 
     def _tagged(self, tag: str) -> list[_Commit]:
         return [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
@@ -154,10 +166,11 @@ class Table:
         return commits[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
+        folders = [paths.literal(commit.folder) for commit in commits]
         if self.schema is None:
-            self.schema = self.spark.read.parquet(commits[0].folder).drop(DELETED).schema
+            self.schema = self.spark.read.parquet(folders[0]).drop(DELETED).schema
         schema = T.StructType(list(self.schema)).add(DELETED, T.BooleanType()).add("commit", T.StringType())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*[c.folder for c in commits])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> Table:
         if self.schema is None and (kind == "full" or not self.exists()):
@@ -166,7 +179,7 @@ class Table:
             _log.info("%s has the write %s already", self.path, tag)
             return self
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
-        started = (_Commit.at(folder).number for folder in paths.last_first(self.spark, f"{self.path}/commit=*"))
+        started = (commit.number for commit in self._started())
         name = "-".join(filter(None, [f"{next(started, 0) + 1:09d}", kind, tag]))
         writer = rows.write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)

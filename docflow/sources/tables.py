@@ -15,10 +15,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds this input table."""
+    return paths.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, and ready its session for the JSON that the tables hold."""
     allow_repeated_names(spark)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(paths.literal(table_path(data_dir, name)))
 
 
 def read_replies(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
@@ -32,4 +37,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a glob, so a single file is spelt as a glob that matches only itself.
-    return reader.parquet(path if paths.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+    glob = paths.literal(path)
+    return reader.parquet(glob if paths.is_folder(spark, path) else f"{glob[:-1]}[{glob[-1]}]")

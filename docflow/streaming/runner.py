@@ -21,11 +21,14 @@ def run_stream(
     name: str,
     follow: bool = False,
     output_mode: str = "append",
+    feed: Callable[[], None] = lambda: None,
+    feed_seconds: float = 60,
 ) -> None:
     """Call ``handle(batch, tag)`` for each micro-batch, until the input is used up or, with ``follow``, for ever.
 
     Progress is recorded under ``checkpoints/<name>`` only after the handler has returned, so no batch is lost. A
-    batch that is repeated after a stop has the same tag, so a handler that tags its writes repeats none.
+    batch that is repeated after a stop has the same tag, so a handler that tags its writes repeats none. A
+    followed stream whose input has to be looked for calls ``feed`` every ``feed_seconds``.
     """
     spark = stream.sparkSession
     # Batches run in a copy of the session that is taken when the query starts.
@@ -38,7 +41,13 @@ def run_stream(
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
+    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    try:
+        while not query.awaitTermination(feed_seconds):
+            if follow:
+                feed()
+    finally:
+        query.stop()
 
 
 def accumulate(table: Table, partials: DataFrame, tag: str, **merges: Callable[[str], Column]) -> None:
