@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.text import has_content
 from docflow.models.language import LanguageModel
-from docflow.session import ROWS_PER_TASK, materialize
+from docflow.session import materialize, stage
 from docflow.sources.store import Table
 
-_MAX_INSTALMENTS = 64
+PROMPTS_PER_COMMIT = 1000
 
 
-def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` parts by their key, so that each part's results can be stored before the next starts."""
-    return [rows] if count == 1 else [rows.where(F.pmod(F.xxhash64(key), count) == part) for part in range(count)]
+def in_commits(rows: DataFrame, key: str, keys_per_commit: int) -> Iterator[DataFrame]:
+    """Cut materialized rows into as many parts as it takes to have about ``keys_per_commit`` keys in each.
+
+    Each part's results can then be stored before the next one starts. A part is read without reading the others.
+    """
+    if keys_per_commit < 1:
+        raise ValueError("A commit takes at least one row.")
+    count = math.ceil(rows.select(key).distinct().count() / keys_per_commit)
+    if count <= 1:
+        yield rows
+        return
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(count)))
+    parts = stage(dealt.hint("rebalance", "part"), partition_by=["part"])
+    for part in range(count):
+        yield parts.where(F.col("part") == part).drop("part")
 
 
 def complete_into(
-    table: Table, requests: DataFrame, model: LanguageModel, task: str, retry_failed: bool = False
+    table: Table,
+    requests: DataFrame,
+    model: LanguageModel,
+    task: str,
+    retry_failed: bool = False,
+    prompts_per_commit: int = PROMPTS_PER_COMMIT,
 ) -> None:
     """Store a ``completion`` or an ``error`` for each request whose key, the table's, has none yet.
 
-    Results are committed in instalments of about one task's worth of rows per core, so a stopped run loses only
-    the calls of the instalment under way. With ``retry_failed``, requests stored with an error are sent again.
+    A stopped run loses only the calls of the commit under way. With ``retry_failed``, requests stored with an error
+    are sent again.
     """
     [key] = table.key
-    spark = requests.sparkSession
     done = table.read().where("error is null") if retry_failed else table.read()
     prompt = F.when(has_content(F.col("prompt")), F.col("prompt")).alias("prompt")
     error = F.when(F.col("prompt").isNull(), "the prompt is blank").otherwise(F.col("model_error")).alias("error")
     pending = materialize(requests.select(key, prompt).join(done, key, "left_anti"))
-    cores = spark.sparkContext.defaultParallelism
-    n_instalments = min(math.ceil(pending.count() / (ROWS_PER_TASK.value(spark) * cores)), _MAX_INSTALMENTS)
     store = table.upsert if retry_failed else table.append
-    for due in in_instalments(pending, key, n_instalments):
+    for due in in_commits(pending, key, prompts_per_commit):
         completed = model.complete(due, task, key)
         store(completed.select(key, F.col("reply").alias("completion"), error))

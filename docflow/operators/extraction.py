@@ -27,6 +27,8 @@ UNSUPPORTED_FORMAT = "Unsupported format"
 # How much of an upload's text is kept for the catalog and the model.
 STORED_TEXT_LENGTH = 5000
 
+# The types that have a decoder of their own; JPEG shares that of PNG.
+_FORMATS = (PDF, DOCX, CSV, PNG)
 _DECODED = "pages array<string>, column_names array<string>, sample_rows array<array<string>>, error string"
 
 
@@ -71,7 +73,7 @@ def _decode(mime_type: Column, content: Column, decoders: Decoders) -> Column:
         return pa.array([None if data is None else attempt(kind, data) for kind, data in files], arrow_type)
 
     # Declared nondeterministic only so that a later filter on the result does not get a second copy of the call.
-    return decode.asNondeterministic()(mime_type, F.when(mime_type.isin(PDF, DOCX, CSV, JPEG, PNG), content))
+    return decode.asNondeterministic()(mime_type, F.when(mime_type.isin(*_FORMATS), content))
 
 
 def has_suffix(file_types: Sequence[str] = FILE_TYPES) -> Column:
@@ -98,6 +100,7 @@ def decode_files(
     else:
         decoded = _decode(F.when(file_type == "pdf", PDF).when(file_type == "docx", DOCX), content, decoders)
     is_text, text = file_type == "txt", F.col("_text")
+    error = F.when(content.isNull(), "the file cannot be opened").when(is_text & text.isNull(), "not valid UTF-8")
     return (
         files.where(has_suffix(file_types))
         .withColumns({"_decoded": decoded, "_text": F.when(is_text, decode_utf8(content))})
@@ -106,7 +109,7 @@ def decode_files(
             base_name(F.col("path")).alias("source_file"),
             file_type.alias("file_type"),
             F.when(text.isNotNull(), F.array(text)).otherwise(F.col("_decoded.pages")).alias("pages"),
-            F.when(is_text & text.isNull(), "not valid UTF-8").otherwise(F.col("_decoded.error")).alias("error"),
+            error.otherwise(F.col("_decoded.error")).alias("error"),
         )
     )
 
@@ -122,19 +125,18 @@ def extract_objects(
     Requests whose object is missing or archived give no row. The others gain ``text`` (cut to ``max_length``
     unless that is None), ``page_count``, a CSV file's ``column_names`` and ``sample_rows``, and ``error``.
     """
-    mime_type, decoded = F.col("file_type"), F.col("_decoded")
-    text = F.when(decoded.isNull(), UNSUPPORTED_FORMAT).otherwise(F.array_join(decoded["pages"], ""))
-    return (
-        store.fetch(requests)
-        .select(*requests.columns, _decode(mime_type, F.col("content"), decoders).alias("_decoded"))
-        .select(
-            *requests.columns,
-            (text if max_length is None else F.substring(text, 1, max_length)).alias("text"),
-            F.when(mime_type.isin(PDF, JPEG, PNG), F.array_size(decoded["pages"])).alias("page_count"),
-            "_decoded.column_names",
-            "_decoded.sample_rows",
-            "_decoded.error",
-        )
+    mime_type, decoded, fetched = F.col("file_type"), F.col("result"), F.isnull("fetch_error")
+    read_as = F.when(mime_type == JPEG, PNG).when(mime_type.isin(*_FORMATS), mime_type).otherwise("")
+    result = _decode(F.col("format"), F.col("content"), decoders)
+    found = store.fetch(requests.withColumn("format", read_as), result, [*_FORMATS, ""])
+    text = F.when(fetched & decoded.isNull(), UNSUPPORTED_FORMAT).otherwise(F.array_join(decoded["pages"], ""))
+    return found.where("not archived").select(
+        *requests.columns,
+        (text if max_length is None else F.substring(text, 1, max_length)).alias("text"),
+        F.when(mime_type.isin(PDF, JPEG, PNG), F.array_size(decoded["pages"])).alias("page_count"),
+        "result.column_names",
+        "result.sample_rows",
+        F.coalesce("fetch_error", "result.error").alias("error"),
     )
 
 

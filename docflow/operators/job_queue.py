@@ -47,15 +47,15 @@ def job_body(bucket: str = UPLOAD_BUCKET) -> Column:
     )
 
 
-def waiting(catalog: DataFrame, events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
-    """One job for each file that is ``processing``.
+def latest_jobs(catalog: DataFrame, events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
+    """Each file's latest job, and whether the file is ``waiting`` for it, which it is while it is ``processing``.
 
     Its ``delivery_id`` counts how often the file was queued or started, so the job is the same in every run until
     the file is sent to the worker again.
     """
     sent = events.where(F.col("kind").isin("queued", "started"))
     attempts = sent.groupBy("file_id").agg(F.count_distinct("event_id").alias("delivery_id"))
-    files = catalog.where("status = 'processing'").join(attempts, "file_id", "left").fillna(0, ["delivery_id"])
+    files = catalog.join(attempts, "file_id", "left").fillna(0, ["delivery_id"])
     return files.select(
         F.concat_ws("-", F.lit("attempt"), "delivery_id", "file_id").alias("job_id"),
         "delivery_id",
@@ -64,6 +64,7 @@ def waiting(catalog: DataFrame, events: DataFrame, bucket: str = UPLOAD_BUCKET)
         "s3_key",
         "file_type",
         job_body(bucket).alias("body"),
+        F.col("status").eqNullSafe("processing").alias("waiting"),
     )
 
 

@@ -113,23 +113,26 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Inner-join narrow ``requests`` to a large, wide ``table`` that has one row per key.
 
-    Few requests are broadcast, so the table is scanned in place and never shuffled. Many take a salted join.
+    Few requests are broadcast, so the table is scanned in place and never shuffled. Many take a salted join, with
+    the rows that nobody asked for sieved out at the scan.
     """
     if is_tiny(table):
         return requests.join(table, list(keys))
     requests = materialize(requests)
     if fits_broadcast(requests):
         return F.broadcast(requests).join(table, list(keys))
-    return lookup(requests, table, keys, row_id, "inner")
+    return lookup(requests, sieve(table, requests, keys), keys, row_id, "inner")
 
 
 def restrict(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare a large ``table`` for any kind of join with a materialized ``batch``.
 
-    If the batch's keys measure small, rows that match none of them are dropped at the scan, so that a micro-batch
-    never causes the whole table to be shuffled. Otherwise the table is returned as it is.
+    Rows that match none of the batch's keys are dropped at the scan, so that a micro-batch never causes the whole
+    table to be shuffled: all of them if the keys measure small, else nearly all.
     """
     wanted = batch.select(*keys)
-    if is_tiny(table) or not fits_broadcast(wanted):
+    if is_tiny(table):
         return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return sieve(table, wanted, keys)

@@ -1,6 +1,7 @@
 """Jobs that process uploaded files. Without a ``model``, the replies recorded in ``model_replies`` are used.
 
-A long run can store its outcomes in several ``instalments``, so that a stop costs only the one under way.
+Objects come from the ``store`` that a job is given, else from ``stored_objects``. The worker stores its outcomes after
+about every ``files_per_commit`` files, so that a stop costs only the commit under way.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from docflow.functions import json
 from docflow.models.classifiers import TextClassifier
 from docflow.models.language import LanguageModel, RecordedModel
-from docflow.operators import job_queue, lifecycle, metadata, uploads
-from docflow.operators.completions import in_instalments
+from docflow.operators import job_queue, metadata, uploads
+from docflow.operators.completions import in_commits
 from docflow.operators.extraction import Decoders, extract_uploads
 from docflow.operators.metadata import PromptTemplates
 from docflow.operators.upload_catalog import UploadCatalog
@@ -22,11 +23,12 @@ from docflow.operators.worker import OUTCOME_SCHEMA, Worker, outcomes_table
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.session import materialize, spread
 from docflow.sources.formats import Recogniser
-from docflow.sources.images import block_capitals
 from docflow.sources.objects import ObjectStore, ObjectTable
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
+FILES_PER_COMMIT = 5000
+
 
 def open_worker(
     spark: SparkSession,
@@ -45,12 +47,14 @@ def open_worker(
     )
 
 
-def _extract(spark: SparkSession, data_dir: str, decoders: Decoders, *mime_types: str) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, store: ObjectStore | None, decoders: Decoders, *mime_types: str
+) -> DataFrame:
     """Decode the stored uploads of the given types, or of all types."""
     files = read_table(spark, data_dir, "uploads")
     if mime_types:
         files = files.where(F.col("file_type").isin(*mime_types))
-    extracted = extract_uploads(files, ObjectTable.read(spark, data_dir), decoders)
+    extracted = extract_uploads(files, store or ObjectTable.read(spark, data_dir), decoders)
     return extracted.withColumn("failed", F.col("error").isNotNull())
 
 
@@ -58,29 +62,36 @@ def _texts(extracted: DataFrame) -> DataFrame:
     return extracted.select("file_id", "text", "page_count", "failed", "error")
 
 
-def extract_by_mime(spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders()) -> DataFrame:
+def extract_by_mime(
+    spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders(), store: ObjectStore | None = None
+) -> DataFrame:
     """Extract text and page count from every stored upload, choosing the decoder by its declared type."""
-    return _texts(_extract(spark, data_dir, decoders))
+    return _texts(_extract(spark, data_dir, store, decoders))
 
 
-def extract_pdf_text(spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders()) -> DataFrame:
+def extract_pdf_text(
+    spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders(), store: ObjectStore | None = None
+) -> DataFrame:
     """Extract text and page count from every uploaded PDF, without decoding uploads of other types."""
-    return _texts(_extract(spark, data_dir, decoders, PDF))
+    return _texts(_extract(spark, data_dir, store, decoders, PDF))
 
 
-def extract_docx_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_docx_text(spark: SparkSession, data_dir: str, *, store: ObjectStore | None = None) -> DataFrame:
     """Extract the paragraphs of every uploaded Word document, without decoding uploads of other types."""
-    return _texts(_extract(spark, data_dir, Decoders(), DOCX))
+    return _texts(_extract(spark, data_dir, store, Decoders(), DOCX))
 
 
-def extract_image_text(spark: SparkSession, data_dir: str, *, recogniser: Recogniser = block_capitals) -> DataFrame:
-    """Recognise the text of every uploaded JPEG and PNG. The default recogniser reads block capitals only."""
-    return _texts(_extract(spark, data_dir, Decoders(image=recogniser), JPEG, PNG))
+def extract_image_text(
+    spark: SparkSession, data_dir: str, *, recogniser: Recogniser, store: ObjectStore | None = None
+) -> DataFrame:
+    """Recognise the text of every uploaded JPEG and PNG with the caller's ``recogniser``; the library has none."""
+    return _texts(_extract(spark, data_dir, store, Decoders(image=recogniser), JPEG, PNG))
 
 
-def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_csv_files(spark: SparkSession, data_dir: str, *, store: ObjectStore | None = None) -> DataFrame:
     """Give the column names and first three rows of every uploaded CSV file, each with its own header."""
-    return _extract(spark, data_dir, Decoders(), CSV).select("file_id", "column_names", "sample_rows", "failed")
+    profiles = _extract(spark, data_dir, store, Decoders(), CSV)
+    return profiles.select("file_id", "column_names", "sample_rows", "failed")
 
 
 def classify_documents(
@@ -90,20 +101,26 @@ def classify_documents(
     classifier_dir: str | None = None,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Give every readable upload a document type, by the model or by the classifier saved in ``classifier_dir``."""
-    readable = _extract(spark, data_dir, decoders).where("not failed").select("file_id", "text")
-    classified = open_worker(spark, data_dir, decoders, model, classifier_dir=classifier_dir).classify(readable)
+    readable = _extract(spark, data_dir, store, decoders).where("not failed").select("file_id", "text")
+    classified = open_worker(spark, data_dir, decoders, model, store, classifier_dir).classify(readable)
     document_type = F.coalesce("label", F.lit(metadata.OTHER_TYPE)).alias("document_type")
     return classified.select("file_id", document_type, F.col("classify_error").alias("model_error"))
 
 
 def extract_metadata(
-    spark: SparkSession, data_dir: str, *, decoders: Decoders = Decoders(), model: LanguageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    decoders: Decoders = Decoders(),
+    model: LanguageModel | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Classify every readable upload and extract the fields of its type as JSON, without touching the catalog."""
-    readable = _extract(spark, data_dir, decoders).where("not failed").select("file_id", "text", "page_count")
-    enriched = open_worker(spark, data_dir, decoders, model).enrich(readable)
+    readable = _extract(spark, data_dir, store, decoders).where("not failed").select("file_id", "text", "page_count")
+    enriched = open_worker(spark, data_dir, decoders, model, store).enrich(readable)
     return enriched.select("file_id", json.serialize(F.col("found")).alias("metadata"), "model_error")
 
 
@@ -114,6 +131,7 @@ def build_document_prompts(
     *,
     templates: PromptTemplates = PromptTemplates(),
     decoders: Decoders = Decoders(),
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Prepare the prompts of every readable upload for batch submission to a model. Writes ``document_prompts``.
 
@@ -121,8 +139,8 @@ def build_document_prompts(
     extraction prompt of that type.
     """
     text, label = F.col("text"), F.col("label")
-    readable = _extract(spark, data_dir, decoders).where(text != "").select("file_id", "text", "page_count")
-    labelled = open_worker(spark, data_dir, decoders).classify(readable)
+    readable = _extract(spark, data_dir, store, decoders).where(text != "").select("file_id", "text", "page_count")
+    labelled = open_worker(spark, data_dir, decoders, store=store).classify(readable)
     both = F.stack(
         F.lit(2),
         *(F.lit("classify"), F.lit(None), metadata.classified_excerpt(text), templates.classify_prompt(text)),
@@ -139,6 +157,33 @@ def resolve_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.select("delivery_id", "outcome", "file_id", "bucket", "s3_key", "file_type")
 
 
+def fetch_job_objects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store: ObjectStore | None = None
+) -> DataFrame:
+    """Fetch just the objects that runnable jobs name, once each, and give their measured size and SHA-256.
+
+    The outcome is ``fetched``, ``missing``, ``archived``, or ``failed`` if a real store gave an error. Writes
+    ``unfetched_objects``.
+    """
+    deliveries, content = spread(read_table(spark, data_dir, "job_deliveries")), F.col("content")
+    ready = job_queue.resolve(deliveries, read_table(spark, data_dir, "uploads")).where("outcome = 'ready'")
+    named = ready.groupBy("bucket", "s3_key").agg(F.count("*").alias("n_deliveries"), F.min("file_id").alias("file_id"))
+    named = materialize(named.withColumn("format", F.lit("")))
+    measures = F.struct(F.length(content).cast("long").alias("n_bytes"), F.sha2(content, 256).alias("sha256"))
+    found = (store or ObjectTable.read(spark, data_dir)).fetch(named, measures, [""])
+    outcome = (
+        F.when(F.isnull("archived"), "missing")
+        .when(F.col("archived"), "archived")
+        .when(F.isnull("fetch_error"), "fetched")
+        .otherwise("failed")
+    )
+    joined = named.join(found.drop("file_id", "n_deliveries"), ["bucket", "s3_key", "format"], "left")
+    objects = joined.select("bucket", "s3_key", "n_deliveries", outcome.alias("outcome"), "result.*", "fetch_error")
+    objects = materialize(objects)
+    Workspace(spark, out_dir).report("unfetched_objects", objects.where("sha256 is null").drop("n_bytes", "sha256"))
+    return objects.drop("fetch_error")
+
+
 def route_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_receives: int = job_queue.MAX_RECEIVES
 ) -> DataFrame:
@@ -153,7 +198,7 @@ def process_document_jobs(
     out_dir: str | None = None,
     *,
     own_jobs: bool = False,
-    instalments: int = 1,
+    files_per_commit: int = FILES_PER_COMMIT,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
@@ -171,9 +216,10 @@ def process_document_jobs(
     jobs = materialize(job_queue.resolve(outcomes.unknown(spread(queue)), catalog.read()))
     workspace.report("skipped_jobs", job_queue.skipped(jobs))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    for part in in_instalments(jobs.where("outcome = 'ready'"), "file_id", instalments):
+    for part in in_commits(jobs.where("outcome = 'ready'"), "file_id", files_per_commit):
         outcomes.append(worker.run(part))
-    catalog.record_outcomes(outcomes.read())
+    recorded = int(catalog.table.last_tag("outcomes-") or 0)
+    catalog.record_outcomes(outcomes.read_after(recorded), f"outcomes-{outcomes.version()}")
     return outcomes.read().drop("received_at", "model_error")
 
 
@@ -184,7 +230,7 @@ def ingest_uploads_end_to_end(
     *,
     bucket: str = UPLOAD_BUCKET,
     processed_at: datetime | None = None,
-    instalments: int = 1,
+    files_per_commit: int = FILES_PER_COMMIT,
     decoders: Decoders = Decoders(),
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
@@ -192,21 +238,22 @@ def ingest_uploads_end_to_end(
 ) -> DataFrame:
     """Run the whole upload flow: apply the event log, process the files that wait for it, and report every status.
 
-    Writes ``rejected_requests``, ``jobs``, ``ingest_outcomes`` and ``uploads``. A restarted run processes only the
-    files without an outcome. ``processed_at``, by default now, becomes their completion time.
+    Writes ``rejected_requests``, ``jobs``, ``ingest_outcomes``, ``uploads`` and ``deleted_uploads``. A restarted run
+    processes only the files without an outcome. ``processed_at``, by default now, becomes their completion time.
     """
     workspace = Workspace(spark, out_dir)
     snapshot, events = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_events")
     workspace.report("rejected_requests", uploads.rejected(uploads.register(events, snapshot)))
     catalog = UploadCatalog(workspace)
-    catalog.table.overwrite(lifecycle.current_catalog(snapshot, events))
+    catalog.apply_log(snapshot, events)
 
-    jobs = materialize(job_queue.waiting(catalog.read(), events, bucket))
-    job_queue.JobTable(workspace).send(jobs)
+    jobs = materialize(job_queue.latest_jobs(catalog.read(), events, bucket))
+    job_queue.JobTable(workspace).send(jobs.where("waiting"))
     outcomes = workspace.table("ingest_outcomes", OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
-    due = outcomes.unknown(jobs).withColumn("received_at", F.lit(processed_at or datetime.now(UTC)))
+    now = F.lit(processed_at or datetime.now(UTC))
+    due = materialize(outcomes.unknown(jobs.where("waiting")).withColumn("received_at", now))
     worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    for part in in_instalments(due, "file_id", instalments):
+    for part in in_commits(due, "file_id", files_per_commit):
         outcomes.append(worker.run(part))
     finished = outcomes.read().join(jobs, outcomes.key, "left_semi")
     catalog.record_outcomes(finished)

@@ -1,72 +1,107 @@
-"""Where the bytes of uploaded objects come from: a table that holds them, or the object store itself."""
+"""Where the bytes of uploaded objects come from: a table that holds them, or the object store itself.
+
+Either way the bytes are used in the task that reads them, and never shuffled.
+"""
+
+from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.operators.joins import fetch
-from docflow.session import full_parallelism, spread
+from docflow.models.loading import describe
+from docflow.operators.joins import lookup, sieve
+from docflow.session import full_parallelism
 from docflow.sources.tables import read_table
 
 _BUCKET = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
 class ObjectStore(Protocol):
     """Whatever can fetch objects in bulk."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add ``content`` to requests with a ``file_id``, ``bucket`` and ``s3_key``; drop those that find none."""
+    def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        """Add ``archived``, ``fetch_error`` and ``result`` to the requests whose object exists, and drop the others.
+
+        A request has ``file_id``, ``bucket``, ``s3_key`` and ``format``, which is one of the few ``formats``.
+        ``result`` is computed from that and from ``content``, which is null if the object is archived or failed.
+        """
 
 
 @dataclass(frozen=True)
 class ObjectTable:
-    """The ``stored_objects`` table. Archived objects, whose content is null, cannot be fetched."""
+    """The ``stored_objects`` table, in which an archived object has null content.
+
+    A Bloom filter of the requests picks the objects at the scan, and only their results meet the requests.
+    """
 
     objects: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "ObjectTable":
+    def read(cls, spark: SparkSession, data_dir: str) -> ObjectTable:
         """The table in ``data_dir``."""
-        return cls(spread(read_table(spark, data_dir, "stored_objects")))
+        return cls(read_table(spark, data_dir, "stored_objects"))
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        contents = self.objects.where("content is not null").select("bucket", "s3_key", "content")
-        return fetch(requests, contents, ["bucket", "s3_key"], "file_id")
+    def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        keys = ["bucket", "s3_key", "format"]
+        picked = sieve(self.objects.withColumn("format", F.explode(F.lit(list(formats)))), requests, keys)
+        state = [F.isnull("content").alias("archived"), F.lit(None).cast("string").alias("fetch_error")]
+        return lookup(requests, picked.select(*keys, *state, result.alias("result")), keys, "file_id", "inner")
 
 
 @dataclass(frozen=True)
 class ObjectFolder:
     """Objects at ``<root><bucket>/<key>``, where ``root`` is, say, ``s3://`` or ``file:///mnt/store/``.
 
-    Tasks download just the objects that were asked for, so nothing is listed, scanned or shuffled.
+    Each task downloads just the objects that were asked for, ``concurrency`` at a time, so nothing is listed or scanned.
     """
 
     root: str
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        def download(batches):
-            buckets = {}
+    concurrency: int = 8
+
+    def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        added = {"content": F.lit(None).cast("binary"), "fetch_error": F.lit(None).cast("string")}
+        dealt = requests.repartition(full_parallelism(requests.sparkSession), "file_id", "bucket", "s3_key")
+        fetched = dealt.mapInArrow(lambda batches: self._download(batches), requests.withColumns(added).schema)
+        found = fetched.where("content is not null or fetch_error is not null")
+        return found.select(*requests.columns, F.lit(False).alias("archived"), "fetch_error", result.alias("result"))
+
+    def _download(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = partial(self._read, {})
+        with ThreadPoolExecutor(self.concurrency) as pool:
             for batch in batches:
-                for row, (bucket, key) in enumerate(zip(batch["bucket"].to_pylist(), batch["s3_key"].to_pylist())):
-                    if (content := self._read(buckets, bucket, key)) is not None:
-                        yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
-
-        dealt = requests.repartition(full_parallelism(requests.sparkSession), "file_id")
-        return dealt.mapInArrow(download, requests.withColumn("content", F.lit(None).cast("binary")).schema)
-
-    def _read(self, buckets: dict, bucket: str | None, key: str | None) -> bytes | None:
+                while batch.num_rows:
+                    done, size = [], 0
+                    while len(done) < batch.num_rows and size < _BYTES_PER_BATCH:
+                        wave = batch.slice(len(done), self.concurrency)
+                        done += pool.map(read, wave["bucket"].to_pylist(), wave["s3_key"].to_pylist())
+                        size += sum(len(content or b"") for content, _ in done[-wave.num_rows :])
+                    contents, errors = zip(*done)
+                    loaded = batch.slice(0, len(done)).append_column("content", pa.array(contents, pa.binary()))
+                    yield loaded.append_column("fetch_error", pa.array(errors, pa.string()))
+                    batch = batch.slice(len(done))
+
+    def _read(self, buckets: dict, bucket: str | None, key: str | None) -> tuple[bytes | None, str | None]:
+        """An object's content, or why it could not be fetched; neither if there is no such object."""
         # Bucket and key come from messages, and must not lead out of the store.
-        if not _BUCKET.fullmatch(bucket or "") or not key or "\0" in key or {"", ".."} & set(key.split("/")):
-            return None
-        if bucket not in buckets:
-            buckets[bucket] = pyarrow.fs.FileSystem.from_uri(self.root + bucket)
-        file_system, folder = buckets[bucket]
-        if not file_system.get_file_info(f"{folder}/{key}").is_file:
-            return None
-        with file_system.open_input_stream(f"{folder}/{key}", compression=None) as stream:
-            return stream.read()
+        if not _BUCKET.fullmatch(bucket or "") or not key or "\0" in key or {"", ".", ".."} & set(key.split("/")):
+            return None, None
+        try:
+            if bucket not in buckets:
+                buckets[bucket] = pyarrow.fs.FileSystem.from_uri(self.root + bucket)
+            file_system, folder = buckets[bucket]
+            if not file_system.get_file_info(f"{folder}/{key}").is_file:
+                return None, None
+            with file_system.open_input_stream(f"{folder}/{key}", compression=None) as stream:
+                return stream.read(), None
+        except OSError as error:
+            return None, describe(error)
