@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.keys import upload_key
-from docflow.operators.uploads import REQUEST_FIELDS, reject_reason
+from docflow.operators.joins import lookup
+from docflow.operators.ordering import number_rows
+from docflow.operators.uploads import REQUEST_FIELDS, register, reject_reason
 from docflow.schemas import columns_of
+from docflow.session import materialize
 from docflow.sources.store import DELETED
 
 # The status that each kind of event leaves a file in.
@@ -27,21 +30,28 @@ SETS_ERROR = ("enqueue_failed", "failed")
 CLEARS_ERROR = ("queued", "succeeded", "retried")
 
 
+def _moment(time: str = "event_time") -> Column:
+    """An event's place in the order in which events take effect."""
+    return F.struct(F.col(time).alias("event_time"), "event_id").alias("at")
+
+
+def _status_after(kind: Column) -> Column:
+    return F.coalesce(*[F.when(kind == name, after) for name, after in STATUS_AFTER.items()])
+
+
 def summarize(events: DataFrame) -> DataFrame:
     """One row per file with its earliest request and, per field, the last event that sets it. Works on streams."""
-    kind, detail = F.col("kind"), F.col("detail")
-    at = F.struct("event_time", "event_id").alias("at")
+    kind, detail, at = F.col("kind"), F.col("detail"), _moment()
 
     def last(kinds, value: Column) -> Column:
         return F.max(F.when(kind.isin(*kinds), F.struct(at, value.alias("value"))))
 
-    status = F.coalesce(*[F.when(kind == name, after) for name, after in STATUS_AFTER.items()])
     return (
         events.where(kind.isin("requested", "deleted", *STATUS_AFTER, *SETS_ERROR))
         .groupBy("file_id")
         .agg(
             F.min(F.when(kind == "requested", F.struct(at, *REQUEST_FIELDS))).alias("request"),
-            last(STATUS_AFTER, status).alias("last_status"),
+            last(STATUS_AFTER, _status_after(kind)).alias("last_status"),
             last(SETS_ERROR + CLEARS_ERROR, F.when(kind.isin(*SETS_ERROR), detail)).alias("last_error"),
             last(["succeeded"], detail).alias("last_success"),
             last(["deleted"], F.lit(True)).alias("last_deletion"),
@@ -50,13 +60,16 @@ def summarize(events: DataFrame) -> DataFrame:
 
 
 def changes(snapshot: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The current row of each summarised file that exists or existed, flagged ``DELETED`` if it is gone."""
+    """The current row of each summarised file that exists or existed, flagged ``DELETED`` if it is gone.
+
+    ``status_at``, ``error_at`` and ``success_at`` say when the log last set those fields, and are null if it never did.
+    """
     return _resolve(snapshot, summaries, "left")
 
 
 def current_catalog(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The catalog after the events that followed its snapshot."""
-    return _resolve(snapshot, summarize(events), "full").where(~F.col(DELETED)).drop(DELETED)
+    return _resolve(snapshot, summarize(events), "full").where(~F.col(DELETED)).select(*columns_of("uploads"))
 
 
 def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
@@ -74,6 +87,7 @@ def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
         counts = F.col(event).isNotNull() & (is_old | (F.col(f"{event}.at") > request["at"]))
         return F.when(counts, F.col(f"{event}.{value}")).otherwise(otherwise)
 
+    times = [effect(f"last_{name}", "at", F.lit(None)).alias(f"{name}_at") for name in ("status", "error", "success")]
     return (
         summaries.join(snapshot.withColumn("_old", F.lit(True)), "file_id", how)
         .where(is_old | reject_reason(request).isNull())
@@ -87,5 +101,61 @@ def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
                 DELETED: effect("last_deletion", "value", F.lit(False)),
             }
         )
-        .select(*columns_of("uploads"), DELETED)
+        .select(*columns_of("uploads"), DELETED, *times)
+    )
+
+
+def _lives(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Every file that ever existed, as it began; ``born`` is null for a file of the snapshot, ``died`` if it lives."""
+    fields = ("file_id", "user_id", "status", "s3_key")
+    admitted = register(events, snapshot).where("reject_reason is null")
+    later = admitted.select(*fields, _moment("upload_time").alias("born"))
+    files = materialize(snapshot.select(*fields).unionByName(later, allowMissingColumns=True))
+    deletions = _while_alive(events.where("kind = 'deleted'"), files.withColumn("died", F.lit(None)))
+    return materialize(files.join(deletions.groupBy("file_id").agg(F.min("at").alias("died")), "file_id", "left"))
+
+
+def _while_alive(events: DataFrame, lives: DataFrame) -> DataFrame:
+    """The ``file_id``, ``at`` and ``kind`` of the events that found their file in the catalog."""
+    steps = events.select("file_id", _moment(), "kind")
+    dated = lookup(steps, lives.select("file_id", "born", "died"), ["file_id"], "at", "inner")
+    return dated.where("(born is null or at > born) and (died is null or at < died)").select(*steps.columns)
+
+
+def deletions(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """For each ``deleted`` event, whether it ``found`` its file, and if so the file as it was at that moment."""
+    dead = _lives(snapshot, events).where("died is not null")
+    steps = _while_alive(events.where(F.col("kind").isin(*STATUS_AFTER)), dead)
+    last = steps.groupBy("file_id").agg(F.max_by(_status_after(F.col("kind")), "at").alias("last_status"))
+    removed = dead.join(last, "file_id", "left").select(
+        "died.event_id",
+        F.lit(True).alias("found"),
+        F.col("born").isNotNull().alias("after_snapshot"),
+        "user_id",
+        F.coalesce("last_status", "status").alias("status"),
+        "s3_key",
     )
+    asked = events.where("kind = 'deleted'").select("event_id", "file_id").distinct()
+    return asked.join(removed, "event_id", "left").fillna(False, ["found"])
+
+
+def status_periods(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per ``period`` in which a file kept one ``status``, with ``valid_from``, ``valid_to`` and ``ended_by``.
+
+    Neighbouring steps meet by their numbers and not in a window, so a file in a retry loop is spread over many tasks.
+    """
+    lives, kind = _lives(snapshot, events), F.col("kind")
+    logged = _while_alive(events.where(kind.isin(*STATUS_AFTER)), lives).withColumn("status", _status_after(kind))
+    births = lives.select("file_id", "born", F.lit("requested"), "status")
+    deaths = lives.where("died is not null").select("file_id", "died", F.lit("deleted"), F.lit(None))
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(number_rows(materialize(rows), [F.asc_nulls_first("at")], name, within=["file_id"]))
+
+    steps = numbered(logged.union(births).union(deaths), "step")
+    before = steps.select("file_id", (F.col("step") + 1).alias("step"), F.col("status").alias("before"))
+    is_turn = kind.isin("requested", "deleted") | ~F.col("status").eqNullSafe(F.col("before"))
+    turns = numbered(steps.join(before, ["file_id", "step"], "left").where(is_turn), "period")
+    endings = turns.selectExpr("file_id", "period - 1 as period", "at.event_time as valid_to", "kind as ended_by")
+    periods = turns.where(kind != "deleted").selectExpr("file_id", "period", "status", "at.event_time as valid_from")
+    return periods.join(endings, ["file_id", "period"], "left")

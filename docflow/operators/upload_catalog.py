@@ -1,4 +1,4 @@
-"""The stored catalog of uploads, which the API jobs and the worker keep current."""
+"""The stored catalog of uploads, which the API jobs, the event log and the worker keep current together."""
 
 from __future__ import annotations
 
@@ -8,52 +8,100 @@ from pyspark.sql import functions as F
 from docflow.operators import lifecycle
 from docflow.operators.joins import restrict
 from docflow.schemas import TABLES, columns_of
-from docflow.sources.store import Workspace
+from docflow.session import materialize
+from docflow.sources.store import DELETED, Workspace
 from docflow.sources.tables import read_table
 
 # Beside its public columns, a row remembers which messages it reflects, so that a late or repeated one is ignored.
 _MARK = "struct<at:timestamp,id:bigint>"
-_STORED_SCHEMA = f"{TABLES['uploads']}, last_queued {_MARK}, last_job {_MARK}, last_success {_MARK}"
+_MARKS = ("last_queued", "last_reset", "last_job", "last_success")
+_STORED_SCHEMA = ", ".join([TABLES["uploads"], *(f"{name} {_MARK}" for name in _MARKS)])
 
 
 def _mark(at: str, number: str) -> Column:
     return F.struct(F.col(at).alias("at"), F.col(number).alias("id"))
 
 
-def _is_after(mark: Column, stored: str) -> Column:
-    return mark.isNotNull() & (F.col(stored).isNull() | (mark > F.col(stored)))
+def _is_after(mark: Column, stored: Column) -> Column:
+    return mark.isNotNull() & (stored.isNull() | (mark > stored))
 
 
 class UploadCatalog:
-    """Table ``uploads`` of a workspace. It starts as a copy of ``snapshot``; after that only changes are written."""
+    """Tables ``uploads`` and ``deleted_uploads`` of a workspace.
+
+    The first starts as a copy of ``snapshot``; after that only changes are written. The second has the id and object
+    key of every file that was ever removed, so that no replayed request or event brings one back.
+    """
 
     def __init__(self, workspace: Workspace, snapshot: DataFrame | None = None):
         self.table = workspace.table("uploads", _STORED_SCHEMA, key=["file_id"])
+        self.deleted = workspace.table("deleted_uploads", "file_id string, s3_key string", key=["file_id"])
         if snapshot is not None and not self.table.exists():
-            self.table.overwrite(snapshot)
+            self.table.overwrite(self.deleted.unknown(snapshot))
 
     def read(self) -> DataFrame:
         """The catalog, with the columns of ``uploads``."""
         return self.table.read().select(*columns_of("uploads"))
 
+    def ever_held(self) -> DataFrame:
+        """The ``file_id`` and ``s3_key`` of every file that the catalog holds or has removed."""
+        return self.read().select("file_id", "s3_key").union(self.deleted.read()).distinct()
+
+    def register(self, files: DataFrame) -> None:
+        """Add the files that the catalog never held."""
+        self.table.insert_new(self.deleted.unknown(files))
+
+    def remove(self, files: DataFrame) -> None:
+        """Remove files, given once each by ``file_id`` and ``s3_key``, for good."""
+        self._remember(files)
+        self.table.delete(files)
+
     def apply_log(self, snapshot: DataFrame, events: DataFrame) -> None:
-        """Give every file that the log speaks of the state that follows from the snapshot and the whole log."""
+        """Bring the catalog up to date with the whole log of the events after its snapshot."""
         if self.table.exists():
-            self.table.upsert(lifecycle.changes(snapshot, lifecycle.summarize(events)))
+            self.merge(lifecycle.changes(snapshot, lifecycle.summarize(events)))
         else:
+            decisive = lifecycle.summarize(events.where("kind in ('requested', 'deleted')"))
+            self._remember(lifecycle.changes(snapshot, decisive).where(DELETED))
             self.table.overwrite(lifecycle.current_catalog(snapshot, events))
 
+    def merge(self, changes: DataFrame, tag: str = "") -> None:
+        """Apply ``lifecycle.changes`` field by field. A field keeps what a later job, retry or transfer gave it."""
+        changes, public = materialize(changes), columns_of("uploads")
+        stored, is_new = F.col("stored"), F.isnull("stored")
+        touched = F.greatest(stored["last_queued"], stored["last_reset"], stored["last_job"])
+        contested = {
+            "status": ("status_at", touched),
+            "error": ("error_at", touched),
+            "completed_time": ("success_at", stored["last_success"]),
+            "extracted_metadata": ("success_at", stored["last_success"]),
+        }
+        log_wins = {name: _is_after(F.col(at).cast(_MARK), mark) for name, (at, mark) in contested.items()}
+        fields = {name: F.when(is_new | log_wins.get(name, False), F.col(name)).otherwise(stored[name]) for name in public}
+        merged = (
+            changes.join(self._rows_for(changes).select("file_id", F.struct("*").alias("stored")), "file_id", "left")
+            .withColumns(fields | {name: stored[name] for name in _MARKS})
+            .where(F.col(DELETED) | (F.struct(*public) != F.struct(*[stored[name] for name in public])))
+            .select(*self.table.schema.names, DELETED)
+        )
+        gone = changes.where(DELETED)
+        self._remember(gone)
+        alive = merged.where(~F.col(DELETED)).join(restrict(self.deleted.read(), changes, ["file_id"]), "file_id", "anti")
+        self.table.upsert(alive.unionByName(gone.select("file_id", DELETED), allowMissingColumns=True), tag)
+
     def mark_queued(self, events: DataFrame) -> None:
         """Set the files of ``queued`` events to ``processing`` and clear their errors, once per event."""
+        queued = F.col("_queued")
         latest = events.groupBy("file_id").agg(F.max(_mark("event_time", "event_id")).alias("_queued"))
-        due = self._rows_for(events).join(latest, "file_id").where(_is_after(F.col("_queued"), "last_queued"))
-        changes = {"status": F.lit("processing"), "error": F.lit(None).cast("string"), "last_queued": F.col("_queued")}
+        due = self._rows_for(events).join(latest, "file_id").where(_is_after(queued, F.col("last_queued")))
+        changes = {"status": F.lit("processing"), "error": F.lit(None).cast("string"), "last_queued": queued}
         self.table.upsert(due.withColumns(changes).drop("_queued"))
 
     def reset(self, condition: Column) -> None:
         """Set matching files back to ``pending`` and clear their errors. Earlier results stay until replaced."""
-        files = self.table.read().where(condition)
-        self.table.upsert(files.withColumns({"status": F.lit("pending"), "error": F.lit(None).cast("string")}))
+        now = F.struct(F.current_timestamp(), F.lit(0)).cast(_MARK)
+        changes = {"status": F.lit("pending"), "error": F.lit(None).cast("string"), "last_reset": now}
+        self.table.upsert(self.table.read().where(condition).withColumns(changes))
 
     def record_outcomes(self, outcomes: DataFrame, tag: str = "") -> None:
         """Apply job outcomes by ``received_at`` and ``delivery_id``, in whatever batches and order they come.
@@ -66,7 +114,8 @@ class UploadCatalog:
             F.max(F.when(F.col("status") == "completed", F.struct(mark, "metadata"))).alias("_success"),
         )
         job, success = F.col("_job"), F.col("_success")
-        new_job, new_success = _is_after(job["mark"], "last_job"), _is_after(success["mark"], "last_success")
+        new_job = _is_after(job["mark"], F.col("last_job"))
+        new_success = _is_after(success["mark"], F.col("last_success"))
         assignments = {
             "status": (new_job, job["status"]),
             "error": (new_job, job["error"]),
@@ -81,6 +130,10 @@ class UploadCatalog:
         )
         self.table.upsert(updated.drop("_job", "_success"), tag)
 
+    def _remember(self, files: DataFrame) -> None:
+        # This goes before the removal, so that a stop in between cannot leave a file gone but forgotten.
+        self.deleted.insert_new(files.select("file_id", "s3_key"))
+
     def _rows_for(self, batch: DataFrame) -> DataFrame:
         return restrict(self.table.read(), batch, ["file_id"])
 

@@ -47,7 +47,7 @@ def register_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, out_dir)
     snapshot, events = _snapshot_and_log(spark, data_dir)
     requests = materialize(uploads.register(events, snapshot))
-    UploadCatalog(workspace, snapshot).table.insert_new(_admitted(requests))
+    UploadCatalog(workspace, snapshot).register(_admitted(requests))
     workspace.report("rejected_requests", uploads.rejected(requests))
     return requests.select("file_id", *uploads.REQUEST_FIELDS, "reject_reason", "status", "upload_time", "s3_key")
 
@@ -62,7 +62,7 @@ def enqueue_finished_uploads(
     workspace = Workspace(spark, out_dir)
     snapshot, events = _snapshot_and_log(spark, data_dir)
     catalog = UploadCatalog(workspace, snapshot)
-    catalog.table.insert_new(_admitted(uploads.register(events, snapshot)))
+    catalog.register(_admitted(uploads.register(events, snapshot)))
 
     finished = events.where("kind = 'queued'").select("event_id", "event_time", "file_id").distinct()
     files = catalog.read().select("file_id", F.lit("processing").alias("status"), "user_id", "file_type", "s3_key")
@@ -79,7 +79,10 @@ def enqueue_finished_uploads(
 
 
 def maintain_upload_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the log of API and worker events into the catalog, giving each file's current state. Writes ``uploads``."""
+    """Merge the log of API and worker events into the catalog, giving each file's current state.
+
+    What the worker or a retry stored at a later time than the log's stays. Writes ``uploads`` and ``deleted_uploads``.
+    """
     catalog = UploadCatalog(Workspace(spark, out_dir))
     catalog.apply_log(*_snapshot_and_log(spark, data_dir))
     return catalog.read()
@@ -114,20 +117,52 @@ def delete_uploads(
 ) -> DataFrame:
     """Remove the files that were asked to be deleted from the catalog, and list their objects for purging.
 
-    Writes ``uploads``, ``objects_to_purge`` and ``unknown_deletions``. No object is removed here.
+    Writes ``uploads``, ``deleted_uploads``, ``objects_to_purge`` and ``unknown_deletions``. A file that an earlier run
+    removed still counts as found, so that its object stays on the list. No object is removed here.
     """
     workspace = Workspace(spark, out_dir)
     snapshot, events = _snapshot_and_log(spark, data_dir)
-    asked = uploads.files_named_by(events, "deleted", snapshot.select("file_id", "s3_key"))
-    sized = uploads.with_stored_size(asked, read_table(spark, data_dir, "stored_objects"), bucket)
-    deletions = materialize(sized.select("file_id", "found", "s3_key", F.col("stored_size").alias("freed_bytes")))
+    catalog = UploadCatalog(workspace, snapshot)
+    deletions = _delete(uploads.files_named_by(events, "deleted", catalog.ever_held()), workspace, data_dir, bucket)
+    return deletions.select("file_id", "found", "s3_key", "freed_bytes")
+
+
+def delete_from_live_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, bucket: str = UPLOAD_BUCKET
+) -> DataFrame:
+    """Judge each deletion at its own moment in the log, and remove for good the files that one found.
+
+    That includes files uploaded after the snapshot. Other files keep what is stored about them. Writes ``uploads``,
+    ``deleted_uploads``, ``objects_to_purge`` and ``unknown_deletions``.
+    """
+    workspace = Workspace(spark, out_dir)
+    snapshot, events = _snapshot_and_log(spark, data_dir)
+    if not (catalog := UploadCatalog(workspace)).table.exists():
+        catalog.apply_log(snapshot, events)
+    return _delete(materialize(lifecycle.deletions(snapshot, events)), workspace, data_dir, bucket)
+
+
+def _delete(asked: DataFrame, workspace: Workspace, data_dir: str, bucket: str) -> DataFrame:
+    """Remove the files that were ``found``, report them and the others, and add ``freed_bytes``."""
+    sized = uploads.with_stored_size(asked, read_table(workspace.spark, data_dir, "stored_objects"), bucket)
+    deletions = materialize(sized.select(*asked.columns, F.col("stored_size").alias("freed_bytes")))
     purge = deletions.where("s3_key is not null").select(F.lit(bucket).alias("bucket"), "s3_key", "file_id")
     workspace.report("objects_to_purge", purge)
-    workspace.report("unknown_deletions", deletions.where("not found").select("file_id"))
-    UploadCatalog(workspace, snapshot).table.delete(deletions.where("found"))
+    identity = [name for name in ("event_id", "file_id") if name in asked.columns]
+    workspace.report("unknown_deletions", deletions.where("not found").select(*identity))
+    UploadCatalog(workspace).remove(deletions.where("found"))
     return deletions
 
 
+def upload_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the catalog's audit trail: every status of every file, from when, until when and what ended it.
+
+    Deleted files are included, and the first period of a file of the snapshot has no start. Writes ``status_history``.
+    """
+    periods = lifecycle.status_periods(*_snapshot_and_log(spark, data_dir))
+    return Workspace(spark, out_dir).save("status_history", periods)
+
+
 def upload_status(spark: SparkSession, data_dir: str, *, catalog_dir: str | None = None) -> DataFrame:
     """Answer all status requests at once: message, last update, error, metadata and download location."""
     events, files = read_table(spark, data_dir, "upload_events"), read_catalog(spark, data_dir, catalog_dir)

@@ -31,7 +31,7 @@ def apply_event_stream(snapshot: DataFrame, events: DataFrame, workspace: Worksp
     def store_changes(summaries: DataFrame, tag: str) -> None:
         # The state of a batch is saved as a side effect of reading it, so read it even if its write is done already.
         touched = materialize(summaries)
-        catalog.table.upsert(lifecycle.changes(restrict(snapshot, touched, ["file_id"]), touched), tag)
+        catalog.merge(lifecycle.changes(restrict(snapshot, touched, ["file_id"]), touched), tag)
 
     run_stream(lifecycle.summarize(events), store_changes, workspace, "upload_catalog", follow, output_mode="update")
     return catalog.read()
@@ -45,7 +45,10 @@ def stream_upload_catalog(
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep each upload's state current from a stream of late, repeated and unordered events. Writes ``uploads``."""
+    """Keep each upload's state current from a stream of late, repeated and unordered events.
+
+    Writes ``uploads`` and ``deleted_uploads``.
+    """
     events = stream_table(spark, data_dir, "upload_events", files_per_batch)
     return apply_event_stream(read_table(spark, data_dir, "uploads"), events, Workspace(spark, out_dir), follow)
 
