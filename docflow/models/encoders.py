@@ -14,8 +14,12 @@ from docflow.models.loading import once_per_worker
 
 
 class Encoder(Protocol):
-    """Turns a batch of non-blank texts into a matrix with one row of ``width`` numbers per text."""
+    """Turns a batch of non-blank texts into a matrix with one row of ``width`` numbers per text.
 
+    An index records ``name`` and ``width``, so encoders whose vectors cannot be compared must differ in one of them.
+    """
+
+    name: str
     width: int
 
     def encode(self, texts: pa.Array) -> np.ndarray: ...
@@ -24,9 +28,10 @@ class Encoder(Protocol):
 class ModelEncoder:
     """A caller's model. ``load`` runs once per worker and returns a function from a list of texts to their vectors."""
 
-    def __init__(self, load: Callable[[], Callable[[list[str]], Sequence]], width: int):
+    def __init__(self, load: Callable[[], Callable[[list[str]], Sequence]], width: int, name: str):
         self.load = once_per_worker(load)
         self.width = width
+        self.name = name
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         return np.asarray(self.load()(texts.to_pylist()))
@@ -39,6 +44,8 @@ class HashingEncoder:
     refitting anything. Short words weigh less, since they are the ones that all texts share.
     """
 
+    name = "hashed-words-and-pairs"
+
     def __init__(self, width: int = 384):
         self.width = width
 

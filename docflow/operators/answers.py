@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflow.functions.patterns import is_injection
 from docflow.functions.pii import redact
-from docflow.functions.text import fill, has_content, sentences, strip
+from docflow.functions.text import fill, has_content, sentences, strip, words
 from docflow.models.language import LanguageModel
 from docflow.operators import retrieval
-from docflow.operators.ordering import number_rows
+from docflow.operators.ordering import number_rows, top_per_group
 from docflow.session import materialize
 
 ANSWER_MARK = "Answer:"
@@ -78,9 +78,10 @@ def answer_with_sources(
     k: int = 5,
     min_similarity: float = 0.2,
     preview_length: int = 300,
+    **options,
 ) -> DataFrame:
-    """Answer each valid question, adding its ``sources`` and a ``confidence``."""
-    answered = generate(retrieve(valid_questions(questions), chunks, k, min_similarity), model)
+    """Answer each valid question, adding its ``sources`` and a ``confidence``. ``options`` go to the search."""
+    answered = generate(retrieve(valid_questions(questions), chunks, k, min_similarity, **options), model)
     hits = F.col("hits")
     return answered.withColumns(
         {"sources": retrieval.sources(hits, preview_length), "confidence": retrieval.confidence(hits)}
@@ -88,7 +89,7 @@ def answer_with_sources(
 
 
 def answer_guarded(
-    questions: DataFrame, chunks: DataFrame, model: LanguageModel, k: int = 5, min_similarity: float = 0.2
+    questions: DataFrame, chunks: DataFrame, model: LanguageModel, k: int = 5, min_similarity: float = 0.2, **options
 ) -> DataFrame:
     """Answer each valid question without letting injections or personal data reach the model or the asker.
 
@@ -99,9 +100,9 @@ def answer_guarded(
     screened = materialize(
         valid_questions(questions)
         .withColumn("blocked", is_injection(F.col("question")))
-        .withColumns({"question": redact(F.col("question")), "embedding": F.when(~blocked, F.col("embedding"))})
+        .withColumns({"question": redact(F.col("question")), "collection": F.when(~blocked, F.col("collection"))})
     )
-    harmless = retrieve(screened, chunks, k, min_similarity).withColumns(
+    harmless = retrieve(screened, chunks, k, min_similarity, **options).withColumns(
         {"n_retrieved": F.size(hits), "hits": F.filter(hits, lambda hit: ~is_injection(hit["text"]))}
     )
     answered = generate(
@@ -139,20 +140,48 @@ def strip_echo(reply: Column, prompt: Column | None = None) -> Column:
 def summarize(
     answers: DataFrame, answer: Column, model: LanguageModel | None = None, template: str = SUMMARY_TEMPLATE
 ) -> DataFrame:
-    """Add a two-sentence ``summary``, and a ``summary_error``, to each row whose ``answer`` is not null or blank.
+    """Add a two-sentence ``summary``, its ``method`` and a ``summary_error`` to each row whose ``answer`` has content.
 
-    Without a model the summary is extractive: the answer's first two sentences.
+    The method is ``model``. Without a model it is ``key_sentences``, or ``unchanged`` for an answer that has no more
+    than two.
     """
+    due = has_content(answer)
     if model is None:
-        lead = F.when(has_content(answer), F.array_join(F.slice(sentences(answer), 1, 2), " "))
-        return answers.withColumns({"summary": lead, "summary_error": F.lit(None).cast("string")})
-    prompt = F.when(has_content(answer), fill(template, answer=answer))
+        answers, is_long = materialize(answers), F.size(sentences(answer)) > 2
+        picked = key_sentences(answers.where(is_long).select("query_id", answer.alias("text")), "query_id")
+        return answers.join(picked, "query_id", "left").withColumns(
+            {
+                "summary": F.when(due, F.coalesce("summary", strip(answer))),
+                "method": F.when(is_long, "key_sentences").when(due, "unchanged"),
+                "summary_error": F.lit(None).cast("string"),
+            }
+        )
+    prompt = F.when(due, fill(template, answer=answer))
     requests = answers.select("query_id", F.struct("*").alias("_row"), prompt.alias("prompt"))
     return model.complete(requests, "summary", "query_id").select(
-        "_row.*", F.col("reply").alias("summary"), F.col("model_error").alias("summary_error")
+        "_row.*",
+        F.col("reply").alias("summary"),
+        F.when(F.col("prompt").isNotNull(), "model").alias("method"),
+        F.col("model_error").alias("summary_error"),
     )
 
 
+def key_sentences(texts: DataFrame, key: str, count: int = 2) -> DataFrame:
+    """As ``summary``, the ``count`` sentences of each ``text`` that have most in common with the rest, in order.
+
+    A word weighs its length, up to 8, for every other sentence that has it. A sentence weighs the sum of its distinct
+    words over the square root of their number. Ties go to the earlier sentence, and a repeated one counts once.
+    """
+    pieces = texts.select(key, F.posexplode(F.array_distinct(sentences(F.col("text")))).alias("position", "sentence"))
+    uses = pieces.select(key, "position", F.explode(F.array_distinct(words(F.col("sentence")))).alias("word"))
+    shared = (F.count("*").over(Window.partitionBy(key, "word")) - 1) * F.least(F.length("word"), F.lit(8))
+    weight = (F.sum("shared") / F.sqrt(F.count("*"))).alias("weight")
+    weights = uses.withColumn("shared", shared).groupBy(key, "position").agg(weight)
+    best = top_per_group(pieces.join(weights, [key, "position"], "left"), [key], [F.desc("weight"), "position"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "sentence")))["sentence"]
+    return best.groupBy(key).agg(F.array_join(in_order, " ").alias("summary"))
+
+
 def history_rows(answers: DataFrame) -> DataFrame:
     """Answers with their sources, in the columns of ``HISTORY_SCHEMA``."""
     summary = F.col("summary") if "summary" in answers.columns else F.lit(None).cast("string").alias("summary")

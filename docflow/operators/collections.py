@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import vectors
+from docflow.operators.embedding import PROVENANCE
 from docflow.operators.joins import attach
 from docflow.operators.ordering import Order, number_rows
-from docflow.schemas import TABLES
 from docflow.session import materialize
-from docflow.sources.store import Table, Workspace
+from docflow.sources.store import Workspace
 
 COLLECTION_SCHEMA = (
     "chunk_id string, collection string, doc_index bigint, content_length int, text string, source string, "
-    "source_file string, page int, embedding array<float>, folder string"
+    f"source_file string, chunk_index int, page int, embedding array<float>, {PROVENANCE}, folder string"
 )
 
 
@@ -23,15 +23,6 @@ def chunk_id(path: Column, chunk_index: Column) -> Column:
     return F.concat(path, F.lit("\t"), F.lpad(chunk_index.cast("string"), 10, "0"))
 
 
-def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """Reopen stored chunks and vectors, in the columns of ``collection_chunks``.
-
-    ``location`` is a table of collections that a job wrote, or plain Parquet. It is an error if nothing is there.
-    """
-    table = Table(spark, location, TABLES["collection_chunks"], key=["collection"])
-    return table.read() if table.exists() else spark.read.schema(table.schema).parquet(table.path)
-
-
 def audit(chunks: DataFrame) -> DataFrame:
     """Count the texts and vectors of each collection. One in which the two counts differ needs a rebuild."""
     has_text, has_vector = F.col("text").isNotNull(), F.col("embedding").isNotNull()
@@ -82,9 +73,11 @@ class CollectionStore:
     def add(self, chunks: DataFrame, order: Order) -> None:
         """Add the chunks of each collection as one batch, numbered in ``order`` after the rows it already has.
 
-        A batch is refused whole if a text or vector is missing or the vectors differ in width. Chunks whose id
-        is stored already are left out.
+        A batch is refused whole if a text or vector is missing or the vectors differ in width or encoder. Chunks
+        whose id is stored already are left out.
         """
+        absent = [field for field in self.table.schema if field.name not in (*chunks.columns, "doc_index")]
+        chunks = chunks.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
         batches = self._judge(chunks)
         self.refusals.overwrite(batches.where("reason is not null").select("collection", "reason"))
         accepted = batches.where("reason is null").select("collection", "n_stored")
@@ -102,14 +95,15 @@ class CollectionStore:
 
     def _judge(self, chunks: DataFrame) -> DataFrame:
         """Per collection offered: why its batch is refused, or null, and how many rows it holds so far."""
-        columns = ("collection", "text", "embedding")
-        # One stored row per collection is enough to know the width that its vectors have.
+        columns = ("collection", "text", "embedding", "encoder")
+        # One stored row per collection is enough to know the width and encoder of its vectors.
         widths = self.table.read().where("doc_index = 0").select(*columns)
-        width = F.array_size("embedding")
+        width, encoder = F.array_size("embedding"), F.coalesce("encoder", F.lit(""))
         reason = (
             F.when(F.count("text") < F.count("*"), "a vector has no text")
             .when(F.count("embedding") < F.count("*"), "a text has no vector")
             .when(F.min(width) < F.max(width), "the vectors differ in width")
+            .when(F.min(encoder) < F.max(encoder), "the vectors come from different encoders")
         )
         judged = chunks.select(*columns).union(widths).groupBy("collection").agg(reason.alias("reason"))
         counted = judged.join(self.counts(), "collection", "left")

@@ -8,9 +8,25 @@ from pyspark.sql import functions as F
 from docflow.functions.text import has_content
 from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 
+# Every row of an index says what made its vector, so that no stopped write can part the one from the other.
+PROVENANCE = "encoder string, width int"
+
 _TEXTS_PER_CALL = 512
 
 
+def embed_for_index(chunks: DataFrame, encoder: Encoder) -> DataFrame:
+    """``embed`` each ``text``, and add the ``PROVENANCE`` columns."""
+    return embed(chunks, encoder=encoder).withColumns({"encoder": F.lit(encoder.name), "width": F.lit(encoder.width)})
+
+
+def require_encoder(index: DataFrame, encoder: Encoder) -> None:
+    """Raise ``ValueError`` unless this encoder made all vectors of the index. Reads the ``PROVENANCE`` columns only."""
+    fits = F.col("encoder").eqNullSafe(encoder.name) & F.col("width").eqNullSafe(encoder.width)
+    if other := index.where(~fits).select("encoder", "width").first():
+        made_by = f"{other.encoder} at width {other.width}" if other.encoder else "an unknown encoder"
+        raise ValueError(f"The index was made by {made_by}, not by {encoder.name} at width {encoder.width}.")
+
+
 def embed(rows: DataFrame, text: str = "text", encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Set ``embedding`` to the vector of each row's whole text, or to null if the text is null or blank."""
 

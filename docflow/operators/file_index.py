@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.operators.chunking import Chunker, chunk_pages
 from docflow.operators.collections import chunk_id
-from docflow.operators.embedding import embed
+from docflow.operators.embedding import PROVENANCE, embed_for_index, require_encoder
 from docflow.operators.extraction import Decoders, decode_files, has_suffix
+from docflow.operators.joins import sieve
 from docflow.operators.ordering import latest_per_key
 from docflow.session import materialize
 from docflow.sources.store import DELETED, Workspace
 
 INDEX_SCHEMA = (
     "path string, chunk_index int, collection string, page int, text string, embedding array<float>, "
-    "modified_at timestamp"
+    f"modified_at timestamp, {PROVENANCE}"
 )
 REPORT_SCHEMA = "path string, collection string, outcome string, reason string"
 
@@ -50,6 +51,11 @@ class FileIndex:
         """The stored index; empty if nothing was indexed yet."""
         return self.chunks.read()
 
+    def require_own_encoder(self) -> None:
+        """Raise ``ValueError`` if another encoder made the stored index."""
+        if self.chunks.exists():
+            require_encoder(self.read(), self.encoder)
+
     def searchable(self) -> DataFrame:
         """The stored index with a ``chunk_id``, by which equally near chunks are ordered by path and position."""
         return self.read().withColumn("chunk_id", chunk_id(F.col("path"), F.col("chunk_index")))
@@ -68,9 +74,13 @@ class FileIndex:
             self.report.append(report, tag)
 
     def add_new(self, files: DataFrame) -> None:
-        """Add the files whose path is not in the index yet. The others are not even decoded."""
+        """Add the files whose path is not in the index yet.
+
+        That is decided on the paths alone, which then pick the files at the scan, so no file's bytes are shuffled.
+        """
         indexed = self.read().where("chunk_index = 0").select("path")
-        decoded, report = self._decode(files.join(indexed, "path", "left_anti"))
+        new = materialize(files.select("path").join(indexed, "path", "left_anti"))
+        decoded, report = (rows.join(new, "path", "left_semi") for rows in self._decode(sieve(files, new, ["path"])))
         # The chunks go last: they are what marks a file as done.
         self.report.upsert(report)
         self.chunks.append(self.index_rows(decoded))
@@ -88,7 +98,7 @@ class FileIndex:
 
     def index_rows(self, decoded: DataFrame) -> DataFrame:
         """Chunk and embed decoded files."""
-        return embed(chunk_files(decoded, self.chunker), encoder=self.encoder).select(*self.chunks.schema.names)
+        return embed_for_index(chunk_files(decoded, self.chunker), self.encoder).select(*self.chunks.schema.names)
 
     def _decode(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         decoded = materialize(decode_files(files, decoders=self.decoders))

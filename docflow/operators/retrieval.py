@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.text import fill, preview
+from docflow.models.encoders import Encoder
+from docflow.operators.embedding import embed
 from docflow.operators.joins import fetch
 from docflow.operators.neighbours import nearest
 from docflow.schemas import STORED_VECTOR_WIDTH
@@ -24,12 +26,16 @@ def search(
     metric: str = "l2",
     width: int = STORED_VECTOR_WIDTH,
     within: str | None = "collection",
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Each question's ``k`` nearest chunks that have a text, by default among those of its own collection.
 
     Gives ``query_id``, ``chunk_id``, ``rank``, ``distance`` and ``similarity``. Ranks are fixed before hits below
-    ``min_similarity`` are dropped. Only ids and vectors are shuffled.
+    ``min_similarity`` are dropped. Only ids and vectors are shuffled. With an ``encoder``, a question's vector is made
+    from its text.
     """
+    if encoder is not None:
+        questions = embed(questions, "question", encoder)
     scope = [within] if within else []
     # Hiding the vector instead of filtering the row lets the search size its tiles without reading any text.
     vector = F.when(F.col("text").isNotNull(), F.col("embedding")).alias("embedding")
@@ -84,6 +90,20 @@ def sources(hits: Column, preview_length: int) -> Column:
     )
 
 
+def passages(hits: Column, preview_length: int) -> Column:
+    """One (path, chunk_index, page, score, preview) entry per gathered hit, by which its chunk can be found again."""
+    return F.transform(
+        hits,
+        lambda hit: F.struct(
+            hit["source"].alias("path"),
+            hit["chunk_index"].alias("chunk_index"),
+            hit["page"].alias("page"),
+            hit["similarity"].alias("score"),
+            preview(hit["text"], preview_length).alias("preview"),
+        ),
+    )
+
+
 def cite(answer: Column, cited: Column) -> Column:
     """The answer followed by a numbered list of its sources; unchanged if it has none."""
 

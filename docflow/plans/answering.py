@@ -1,4 +1,8 @@
-"""Jobs that answer a table of questions. Without a ``model``, the replies recorded in ``model_replies`` are used."""
+"""Jobs that answer a table of questions. Without a ``model``, the replies recorded in ``model_replies`` are used.
+
+A job with an ``index_dir`` searches the table of that location, which any indexing job may have written, by each
+question's text. Without one it searches ``collection_chunks`` by the questions' stored vectors.
+"""
 
 from __future__ import annotations
 
@@ -12,26 +16,73 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import answers, retrieval
 from docflow.operators.chunking import Chunker
-from docflow.operators.collections import read_index
-from docflow.operators.completions import complete_into
+from docflow.operators.completions import PROMPTS_PER_COMMIT, complete_into
 from docflow.operators.embedding import embed
-from docflow.operators.extraction import decode_files, is_top_level
+from docflow.operators.extraction import Decoders, decode_files, is_top_level
 from docflow.operators.file_index import FileIndex
+from docflow.operators.stored_index import open_index
 from docflow.plans.corpus import keep_readable
 from docflow.schemas import STORED_VECTOR_WIDTH
-from docflow.session import spread
+from docflow.session import materialize, spread
 from docflow.sources.files import read_files
 from docflow.sources.store import Workspace
-from docflow.sources.tables import read_table, table_path
+from docflow.sources.tables import read_table
 
 
-def _answer_all(spark: SparkSession, data_dir: str, model: LanguageModel | None, **options) -> DataFrame:
-    return answers.answer_with_sources(
-        read_table(spark, data_dir, "questions"),
-        read_table(spark, data_dir, "collection_chunks"),
-        model or RecordedModel.read(spark, data_dir),
-        **options,
+def _answer_all(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel | None,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
+    **options,
+) -> DataFrame:
+    chunks, search = open_index(spark, data_dir, index_dir, encoder)
+    questions, model = read_table(spark, data_dir, "questions"), model or RecordedModel.read(spark, data_dir)
+    return answers.answer_with_sources(questions, chunks, model, **options, **search)
+
+
+def answer_from_built_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    index_dir: str | None = None,
+    ask: Sequence[str] = (),
+    k: int = 5,
+    threshold: float = 0.2,
+    encoder: Encoder = DEFAULT_ENCODER,
+    decoders: Decoders = Decoders(),
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Go from folders of PDF, text and DOCX files to answers that cite file and page.
+
+    Files come from ``folder`` if it is given, else from ``corpus_files``; with an ``index_dir``, that index is searched
+    and none is built. The texts in ``ask`` take the place of the table of questions, and are put to all collections.
+    Writes ``index``, ``index_report`` and ``cited_answers``.
+    """
+    workspace, hits = Workspace(spark, out_dir), F.col("hits")
+    if index_dir is None:
+        index = FileIndex(workspace, encoder=encoder, decoders=decoders)
+        index.build(read_files(spark, folder or data_dir).where(is_top_level()))
+        index_dir = index.chunks.path
+    chunks, _ = open_index(spark, data_dir, index_dir, encoder)
+
+    asked = answers.typed_questions(spark, ask) if ask else spread(read_table(spark, data_dir, "questions"))
+    questions = materialize(embed(answers.valid_questions(asked), "question", encoder))
+    search = {"metric": "cosine", "width": encoder.width, "within": None if ask else "collection"}
+    found = retrieval.search(questions, chunks, k, min_similarity=threshold, **search)
+    found = retrieval.fetch_chunks(found, chunks, [*retrieval.CHUNK_PAYLOAD, "chunk_index"])
+    answered = answers.generate(retrieval.gather_hits(questions, found), model or RecordedModel.read(spark, data_dir))
+    cited = answered.select(
+        "query_id",
+        "embedding",
+        retrieval.passages(hits, preview_length=120).alias("sources"),
+        retrieval.confidence(hits).alias("confidence"),
+        retrieval.cite(F.col("answer"), retrieval.sources(hits, preview_length=0)).alias("answer"),
     )
+    return workspace.save("cited_answers", cited)
 
 
 def answer_from_text_folders(
@@ -66,15 +117,23 @@ def answer_from_text_folders(
 
 
 def answer_questions_simple(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 3, model: LanguageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = 3,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
     """Answer every question from its nearest chunks, with a fixed reply where there is no context.
 
     Writes ``simple_answers``.
     """
     questions = answers.valid_questions(read_table(spark, data_dir, "questions"))
+    chunks, search = open_index(spark, data_dir, index_dir, encoder)
     answered = answers.generate(
-        answers.retrieve(questions, read_table(spark, data_dir, "collection_chunks"), k, min_similarity=0.0),
+        answers.retrieve(questions, chunks, k, min_similarity=0.0, **search),
         model or RecordedModel.read(spark, data_dir),
         fallback=answers.NO_CONTEXT_LONG,
         grounded=F.col("context") != "",
@@ -90,10 +149,12 @@ def answer_with_sources(
     *,
     k: int = 5,
     threshold: float = 0.2,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Answer every question with its sources, a confidence and the full context. Writes ``answers``."""
-    answered = _answer_all(spark, data_dir, model, k=k, min_similarity=threshold)
+    answered = _answer_all(spark, data_dir, model, index_dir, encoder, k=k, min_similarity=threshold)
     return Workspace(spark, out_dir).save(
         "answers", answered.select("query_id", "answer", "sources", "confidence", "context")
     )
@@ -107,6 +168,8 @@ def answer_with_citations(
     k: int = 5,
     threshold: float = 0.2,
     summarize: bool = False,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Answer the questions of every session with numbered citations, and optionally a summary.
@@ -114,13 +177,15 @@ def answer_with_citations(
     Appends to ``history``. A question that is in the history already is neither answered nor appended again.
     """
     history = Workspace(spark, out_dir).table("history", answers.HISTORY_SCHEMA, key=["query_id"])
+    chunks, search = open_index(spark, data_dir, index_dir, encoder)
     answered = answers.answer_with_sources(
         history.unknown(read_table(spark, data_dir, "questions")),
-        read_table(spark, data_dir, "collection_chunks"),
+        chunks,
         model or RecordedModel.read(spark, data_dir),
         k,
         threshold,
         preview_length=120,
+        **search,
     )
     if summarize:
         answered = answers.summarize(answered, F.when(F.size("hits") > 0, F.col("answer")), model)
@@ -138,21 +203,21 @@ def answer_with_hit_report(
     out_dir: str | None = None,
     *,
     index_dir: str | None = None,
+    encoder: Encoder | None = None,
     k: int = 3,
     width: int = STORED_VECTOR_WIDTH,
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Answer every question and show each of its best chunks with rank, score, page, source and preview.
 
-    The index is the stored table of collections at ``index_dir``, else ``collection_chunks``. Writes
-    ``invalid_questions``.
+    Writes ``invalid_questions``.
     """
     questions = read_table(spark, data_dir, "questions")
     blank = questions.where(~has_content(F.col("question"))).select("query_id", F.lit("blank question").alias("reason"))
     Workspace(spark, out_dir).report("invalid_questions", blank)
-    chunks = read_index(spark, index_dir or table_path(data_dir, "collection_chunks"))
+    chunks, search = open_index(spark, data_dir, index_dir, encoder, width)
 
-    retrieved = answers.retrieve(answers.valid_questions(questions), chunks, k, None, width=width)
+    retrieved = answers.retrieve(answers.valid_questions(questions), chunks, k, None, **search)
     answered = answers.generate(
         retrieved, model or RecordedModel.read(spark, data_dir), context=retrieval.context(F.col("hits"), "\n")
     )
@@ -171,18 +236,22 @@ def answer_with_hit_report(
 
 
 def guarded_question_answering(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: LanguageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
     """Answer questions safely: block injected questions, drop injected chunks and redact personal data.
 
     Writes ``guarded_answers`` and ``blocked_questions``.
     """
     workspace = Workspace(spark, out_dir)
-    answered = answers.answer_guarded(
-        spread(read_table(spark, data_dir, "questions")),
-        read_table(spark, data_dir, "collection_chunks"),
-        model or RecordedModel.read(spark, data_dir),
-    )
+    chunks, search = open_index(spark, data_dir, index_dir, encoder)
+    questions = spread(read_table(spark, data_dir, "questions"))
+    answered = answers.answer_guarded(questions, chunks, model or RecordedModel.read(spark, data_dir), **search)
     stored = workspace.save("guarded_answers", answered)
     workspace.report("blocked_questions", stored.where("outcome = 'blocked'").select("query_id", "question"))
     return stored.drop("question")
@@ -209,18 +278,20 @@ def generate_answers(
     out_dir: str | None = None,
     *,
     retry_failed: bool = False,
+    prompts_per_commit: int = PROMPTS_PER_COMMIT,
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Send every prompt to a model and store its completion, or the error that kept it from getting one.
 
-    Appends to ``completions``. A resumed run sends only the prompts that have no row yet.
+    Appends to ``completions``. That happens after about every ``prompts_per_commit`` prompts, and a resumed run sends
+    only those that have no row yet. Raise it to a few minutes' worth of calls on a large cluster.
     """
     table = Workspace(spark, out_dir).table(
         "completions", "prompt_id bigint, completion string, error string", key=["prompt_id"]
     )
-    prompts = read_table(spark, data_dir, "prompts")
+    prompts = read_table(spark, data_dir, "prompts").withColumnRenamed("text", "prompt")
     model = model or RecordedModel(read_table(spark, data_dir, "model_replies").withColumn("task", F.lit("complete")))
-    complete_into(table, prompts.withColumnRenamed("text", "prompt"), model, "complete", retry_failed)
+    complete_into(table, prompts, model, "complete", retry_failed, prompts_per_commit)
     return table.read()
 
 
@@ -233,6 +304,9 @@ def strip_echoed_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_answers(spark: SparkSession, data_dir: str, *, model: LanguageModel | None = None) -> DataFrame:
-    """Summarise every non-empty recorded answer in two sentences: by a model, or else by its first two."""
+    """Summarise every non-empty recorded answer in two sentences, and say by which ``method``.
+
+    Without a model, every sentence of an answer is weighed and the two most central ones are taken.
+    """
     summarized = answers.summarize(strip_echoed_prompts(spark, data_dir).where("answer != ''"), F.col("answer"), model)
-    return summarized.select("query_id", "answer", "summary", F.col("summary_error").alias("error"))
+    return summarized.select("query_id", "answer", "summary", "method", F.col("summary_error").alias("error"))

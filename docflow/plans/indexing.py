@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from docflow.functions.keys import extension
 from docflow.functions.pii import redact
+from docflow.functions.text import has_content
 from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.operators import collections
 from docflow.operators.chunking import Chunker, chunk_texts
 from docflow.operators.collections import CollectionStore
-from docflow.operators.embedding import embed
+from docflow.operators.embedding import embed_for_index
 from docflow.operators.extraction import Decoders, decode_files, extract_uploads, is_top_level
 from docflow.operators.file_index import FileIndex, chunk_files
 from docflow.operators.joins import attach
+from docflow.operators.stored_index import STORED_CHUNKS, read_index
 from docflow.plans.corpus import keep_readable
-from docflow.schemas import DOCX, PDF, TABLES
-from docflow.session import materialize
+from docflow.schemas import DOCX, PDF, columns_of
+from docflow.session import materialize, spread
 from docflow.sources.files import read_files
 from docflow.sources.objects import ObjectStore, ObjectTable
 from docflow.sources.store import DELETED, Workspace
-from docflow.sources.tables import read_table
+from docflow.sources.tables import read_table, table_path
+
+_BOOKKEEPING = ("modified_at", "encoder", "width")
 
 
 def build_corpus_index(
@@ -42,12 +46,13 @@ def build_corpus_index(
     """
     index = FileIndex(Workspace(spark, out_dir), Chunker(size, overlap), encoder, decoders)
     index.build(read_files(spark, source).where(is_top_level()))
-    return index.read().drop("modified_at")
+    return index.read().drop(*_BOOKKEEPING)
 
 
 def _open_index(index: FileIndex, files: DataFrame, since: datetime) -> DataFrame:
     """Build the index from the files before ``since`` if there is none yet, and return the files from then on."""
     is_new = F.col("modified_at") >= since
+    index.require_own_encoder()
     if not index.chunks.exists():
         index.build(files.where(~is_new & is_top_level()))
     return files.where(is_new)
@@ -68,7 +73,7 @@ def append_files_to_index(
     """
     index = FileIndex(Workspace(spark, out_dir), encoder=encoder, decoders=decoders)
     index.add_new(_open_index(index, read_files(spark, source), since))
-    return index.read().withColumn("appended", F.col("modified_at") >= since).drop("modified_at")
+    return index.read().withColumn("appended", F.col("modified_at") >= since).drop(*_BOOKKEEPING)
 
 
 def replace_index_with_upload(
@@ -86,12 +91,12 @@ def replace_index_with_upload(
     """
     index = FileIndex(Workspace(spark, out_dir), encoder=encoder, decoders=decoders)
     index.replace_collections(_open_index(index, read_files(spark, source), since))
-    return index.read().withColumn("replaced", F.col("modified_at") >= since).drop("modified_at")
+    return index.read().withColumn("replaced", F.col("modified_at") >= since).drop(*_BOOKKEEPING)
 
 
 def _as_collection_chunks(decoded: DataFrame, encoder: Encoder) -> DataFrame:
     """Chunk and embed decoded files, with the ids and source columns that collections have."""
-    return embed(chunk_files(decoded), encoder=encoder).withColumns(
+    return embed_for_index(chunk_files(decoded), encoder).withColumns(
         {
             "chunk_id": collections.chunk_id(F.col("path"), F.col("chunk_index")),
             "doc_id": F.xxhash64("path"),
@@ -114,7 +119,7 @@ def reopen_or_rebuild_index(
     Writes ``collection_chunks`` and ``unreadable_files``. Sound collections are neither decoded nor embedded.
     """
     workspace = Workspace(spark, out_dir)
-    index = workspace.table("collection_chunks", TABLES["collection_chunks"], key=["collection"])
+    index = workspace.table("collection_chunks", STORED_CHUNKS, key=["collection"])
     if not index.exists():
         index.overwrite(read_table(spark, data_dir, "collection_chunks"))
     files = read_files(spark, data_dir)
@@ -130,6 +135,27 @@ def reopen_or_rebuild_index(
     return plan.join(written, "collection", "left").fillna(0, ["rows_after"])
 
 
+def reembed_stored_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    index_dir: str | None = None,
+    encoder: Encoder = DEFAULT_ENCODER,
+) -> DataFrame:
+    """Move a stored index to the current encoder from its own texts, so that it can be searched like a new one.
+
+    The old index is the one at ``index_dir``, else the input table. Writes ``collection_chunks``, in one step so that
+    it never mixes two encoders, and ``chunks_without_text``, which are left out.
+    """
+    workspace, has_text = Workspace(spark, out_dir), has_content(F.col("text"))
+    old = read_index(spark, index_dir or table_path(data_dir, "collection_chunks")).drop("embedding")
+    workspace.report("chunks_without_text", old.where(~has_text).select("chunk_id", "collection"))
+    index = workspace.table("collection_chunks", STORED_CHUNKS, key=["collection"])
+    index.overwrite(embed_for_index(spread(old).where(has_text), encoder).select(*index.schema.names))
+    return index.read().select(*columns_of("collection_chunks"))
+
+
 def build_pdf_collections(
     spark: SparkSession,
     source: str,
@@ -200,5 +226,5 @@ def index_redacted_uploads(
 
     # Ranges of owner and file keep an owner's rows together, yet split an owner who has a large share of them.
     by_owner = redacted.where("error is null").drop("error").orderBy("user_id", "file_id")
-    chunks = embed(chunk_texts(by_owner), encoder=encoder)
-    return workspace.save("upload_index", chunks.select("file_id", "chunk_index", "user_id", "text", "embedding"))
+    chunks = embed_for_index(chunk_texts(by_owner), encoder)
+    return workspace.save("upload_index", chunks).select("file_id", "chunk_index", "user_id", "text", "embedding")

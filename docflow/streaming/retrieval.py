@@ -10,10 +10,11 @@ from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import answers
 from docflow.operators.extraction import Decoders
 from docflow.operators.file_index import FileIndex
+from docflow.operators.stored_index import open_index
 from docflow.session import spread
-from docflow.sources.files import stream_files
+from docflow.sources.files import Folder
 from docflow.sources.store import Workspace
-from docflow.sources.tables import read_table, stream_table
+from docflow.sources.tables import has_table, stream_table
 from docflow.streaming.runner import FILES_PER_BATCH, accumulate, run_stream
 
 # Confidences are summed as decimals, so that the sum does not depend on how questions fall into batches.
@@ -33,15 +34,24 @@ def stream_index_files(
     decoders: Decoders = Decoders(),
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    poll_seconds: float = 60,
 ) -> DataFrame:
     """Watch a folder tree, or a ``corpus_files`` table, and index each file as it arrives.
 
-    Writes ``index`` and ``index_report``, and returns what became of every file.
+    Writes ``index`` and ``index_report``, and returns what became of every file. A followed tree is listed every
+    ``poll_seconds``; a file should get its final name only once it is complete.
     """
     workspace = Workspace(spark, out_dir)
     index = FileIndex(workspace, encoder=encoder, decoders=decoders)
-    arrivals = stream_files(spark, source, files_per_batch)
-    run_stream(arrivals, lambda files, tag: index.append(spread(files), tag), workspace, "index_files", follow)
+    index.require_own_encoder()
+    if has_table(spark, source, "corpus_files"):
+        arrivals, load, feeding = stream_table(spark, source, "corpus_files", files_per_batch), spread, {}
+    else:
+        folder, manifest = Folder(spark, source), workspace.path("checkpoints/announced_files")
+        feeding = {"feed": lambda: folder.announce(manifest, files_per_batch), "feed_seconds": poll_seconds}
+        feeding["feed"]()
+        arrivals, load = folder.arrivals(manifest), folder.read
+    run_stream(arrivals, lambda files, tag: index.append(load(files), tag), workspace, "index_files", follow, **feeding)
     sizes = index.read().groupBy("path").agg(F.count("*").alias("n_chunks"), F.sum(F.length("text")).alias("n_chars"))
     return index.report.read().drop("reason").join(sizes, "path", "left").fillna(0, ["n_chunks", "n_chars"])
 
@@ -51,6 +61,8 @@ def stream_answer_sessions(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    index_dir: str | None = None,
+    encoder: Encoder | None = None,
     model: LanguageModel | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
@@ -62,8 +74,9 @@ def stream_answer_sessions(
 
     def answer(questions: DataFrame, tag: str) -> None:
         if not history.has(tag):
-            chunks = read_table(spark, data_dir, "collection_chunks")
-            answered = answers.answer_with_sources(questions, chunks, model or RecordedModel.read(spark, data_dir))
+            chunks, search = open_index(spark, data_dir, index_dir, encoder)
+            replying = model or RecordedModel.read(spark, data_dir)
+            answered = answers.answer_with_sources(questions, chunks, replying, **search)
             history.append(answers.history_rows(answered), tag)
         turns = history.read_tagged(tag).where("session_id is not null")
         partials = turns.groupBy("session_id").agg(
