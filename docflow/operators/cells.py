@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ from docflow.functions import vectors
 from docflow.operators.joins import attach
 from docflow.operators.neighbours import nearest
 from docflow.operators.ordering import number_rows
-from docflow.session import materialize
+from docflow.session import materialize, stage
 from docflow.sources.store import Workspace
 
 _log = logging.getLogger(__name__)
 
 MIN_SHARE_OF_CELLS_USED = 0.8
-# The number of cells to probe is calibrated by an exact search for this many queries.
-CALIBRATION_QUERIES = 128
+# A query's search widens by this factor, until none of its hits lies in the farthest such part of its cells.
+WIDENING = 3
 
 
 def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[DataFrame, DataFrame]:
@@ -33,15 +34,18 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
     Returns the members (``chunk_id``, ``embedding``, ``cell``) and the centres (``cell``, ``embedding``), each the
     mean of its members. Cells are refined until ``settled_share`` of the members have no centre nearer than their
     own. Equal vectors share a cell.
+
+    The vectors are pinned once. A pass stores only centres, and finds each member's cell again from the centres
+    of the pass before.
     """
-    points = chunks.where(vectors.is_usable(F.col("embedding"), width)).select("chunk_id", "embedding")
+    usable = chunks.where(vectors.is_usable(F.col("embedding"), width))
+    points = materialize(usable.select("chunk_id", "embedding", F.lit(-1).alias("cell")))
     n_points = points.count()
     n_cells = math.isqrt(n_points - 1) + 1 if n_points else 0
     # Hashing the vectors into as many buckets as there are cells, and taking one from each, gives distinct seeds.
     draw = F.xxhash64("embedding")
     buckets = points.groupBy(F.pmod(draw, n_cells).cast("int").alias("cell"))
-    seeds = buckets.agg(F.min_by("embedding", draw).alias("embedding"))
-    members = _assign(points.withColumn("cell", F.lit(-1)), materialize(seeds), width)
+    members = _assign(points, stage(buckets.agg(F.min_by("embedding", draw).alias("embedding"))), width)
     cells = _summarize(members, width)
     while True:
         moved = _assign(members, cells.centres, width)
@@ -49,10 +53,10 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
         _log.info("%d of %d cells used, %d of %d vectors settled", cells.n_used, n_cells, after.n_stayed, n_points)
         outliers = moved.where("distance > 1e-12")
         if cells.n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not outliers.isEmpty():
-            members = _assign(members, _reseed(cells.centres, outliers, n_cells), width)
+            members = _assign(points, _reseed(cells.centres, outliers, n_cells), width)
             cells = _summarize(members, width)
         elif after.n_stayed < settled_share * n_points:
-            members, cells = moved, after
+            members, cells = _assign(points, cells.centres, width), after
         else:
             return members.select("chunk_id", "embedding", "cell"), cells.centres
 
@@ -63,14 +67,14 @@ def _reseed(centres: DataFrame, outliers: DataFrame, n_cells: int) -> DataFrame:
     unused = number_rows(cells.join(centres, "cell", "left_anti"), ["cell"], "place")
     distinct = outliers.select("embedding", "distance").distinct()
     farthest = number_rows(distinct, [F.desc("distance"), "embedding"], "place")
-    return materialize(centres.unionByName(unused.join(farthest, "place").select("cell", "embedding")))
+    return stage(centres.unionByName(unused.join(farthest, "place").select("cell", "embedding")))
 
 
 def _assign(members: DataFrame, centres: DataFrame, width: int) -> DataFrame:
     """Move every member to the cell of its nearest centre, remembering the ``previous`` one."""
     points = members.select("chunk_id", "embedding", F.col("embedding").alias("point"), F.col("cell").alias("previous"))
     placed = nearest(points, centres, 1, width=width, query_id="chunk_id", candidate_id="cell")
-    return materialize(placed.select("chunk_id", F.col("point").alias("embedding"), "cell", "previous", "distance"))
+    return placed.select("chunk_id", F.col("point").alias("embedding"), "cell", "previous", "distance")
 
 
 class _Cells(NamedTuple):
@@ -83,7 +87,7 @@ def _summarize(members: DataFrame, width: int) -> _Cells:
     """The mean of each cell, and how many members are in the cell that they were in before."""
     mean = F.expr(f"array({', '.join(f'sum(embedding[{i}]) / count(*)' for i in range(width))})")
     stayed = F.count_if(F.col("cell") == F.col("previous"))
-    cells = materialize(members.groupBy("cell").agg(mean.alias("embedding"), stayed.alias("n_stayed")))
+    cells = stage(members.groupBy("cell").agg(mean.alias("embedding"), stayed.alias("n_stayed")))
     n_used, n_stayed = cells.agg(F.count("*"), F.sum("n_stayed")).first()
     return _Cells(cells.drop("n_stayed"), n_used, n_stayed or 0)
 
@@ -98,9 +102,9 @@ class CellIndex:
             "cells", "chunk_id string, embedding array<float>, distance double, cell int", partition_by=["cell"]
         )
 
-    def exists(self) -> bool:
-        """Whether the last build finished, so that centres and cells belong together."""
-        return self.centres.has(self._build_tag())
+    def is_built_from(self, chunks: DataFrame) -> bool:
+        """Whether the last build finished, and was given the very ids and vectors that ``chunks`` has now."""
+        return self.centres.exists() and self.centres.has(self._build_tag(chunks))
 
     def build(self, chunks: DataFrame, settled_share: float = 0.9) -> None:
         """Replace the index. Each member is stored with its squared ``distance`` to its own centre."""
@@ -108,28 +112,29 @@ class CellIndex:
         paired = attach(members, centres.withColumnRenamed("embedding", "centre"), ["cell"], "chunk_id")
         measured = paired.withColumn("distance", vectors.squared_distance(F.col("embedding"), F.col("centre")))
         self.members.overwrite(measured.select(*self.members.schema.names).hint("rebalance", "cell"))
-        self.centres.overwrite(centres, self._build_tag())
+        self.centres.overwrite(centres, self._build_tag(chunks))
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Each query's ``k`` nearest members of its ``probes`` nearest cells, with their true distances.
+        """Each query's ``k`` nearest members of its nearest cells, with their true distances.
 
-        At least ``k`` cells are probed. None is empty, so a query gets fewer hits only if fewer members exist.
+        A query probes ``probes`` cells, and at least ``k``, so it gets fewer hits only if fewer members exist. While a
+        hit comes from the farthest third of them, it tries again with three times as many. So its hits depend on
+        nothing but itself and the index.
         """
-        points = queries.select("query_id", "embedding", F.col("embedding").alias("point"))
-        probed = nearest(points, self.centres.read(), max(probes, k), width=self.width, candidate_id="cell")
-        visits = materialize(probed.select("query_id", "cell", F.col("point").alias("embedding")))
-        members = self.members.read().select("chunk_id", "cell", "embedding")
-        return nearest(visits, members, k, width=self.width, within="cell")
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells must be probed to find this share of the true neighbours, measured on a few queries."""
-        usable = queries.where(vectors.is_usable(F.col("embedding"), self.width)).select("query_id", "embedding")
-        sample = materialize(usable.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
-        centres = self.centres.read()
-        truth = nearest(sample, self.members.read().select("chunk_id", "cell", "embedding"), k, width=self.width)
-        ranking = nearest(sample, centres, max(1, centres.count()), width=self.width, candidate_id="cell")
-        needed = truth.select("query_id", "cell").join(ranking, ["query_id", "cell"])
-        return math.ceil(needed.agg(F.percentile("rank", recall)).first()[0] or 1)
-
-    def _build_tag(self) -> str:
-        return f"cells-{self.members.version()}"
+        centres, members = self.centres.read(), self.members.read().select("chunk_id", "cell", "embedding")
+        asking, n_cells = queries.select("query_id", "embedding", F.col("embedding").alias("point")), centres.count()
+        probes, settled = max(probes, k), []
+        while True:
+            probed = nearest(asking, centres, probes, width=self.width, candidate_id="cell")
+            visits = stage(probed.selectExpr("query_id", "cell", "rank as cell_rank", "point as embedding"))
+            hits = stage(nearest(visits, members, k, width=self.width, within="cell"))
+            unsure = hits.where(F.col("cell_rank") > probes - probes // WIDENING).select("query_id")
+            if probes >= n_cells or unsure.isEmpty():
+                return reduce(DataFrame.unionByName, settled, hits).drop("cell_rank")
+            settled.append(hits.join(unsure, "query_id", "left_anti"))
+            again = visits.where("cell_rank = 1").join(unsure, "query_id", "left_semi")
+            asking, probes = again.selectExpr("query_id", "embedding", "embedding as point"), probes * WIDENING
+
+    def _build_tag(self, chunks: DataFrame) -> str:
+        count, digest = chunks.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("chunk_id", "embedding")))).first()
+        return f"cells-{self.members.version()}-{count}-{digest}"
