@@ -1,16 +1,18 @@
 """Creates, partial updates and deletes on the user table, as if they were applied one after another.
 
-Whether a change is accepted depends on who holds a name at that moment, so changes depend on each other across
-users, and one contested name can tie a third of the log together. Grouping by user or by name cannot bound a
-task. The log is therefore cut by time, into slices of bounded size that are all replayed in parallel. Each starts
-from what the slices before it wrote in the previous pass. After n passes the first n slices are exact, and once a
-pass changes nothing all of them are, which usually takes a handful of passes however long the log is.
+Most users contest no name with anyone else in the log. Their changes are dealt out by user and settled at once.
+
+The other changes depend on each other across users, and one contested name can tie a third of the log together, so
+grouping cannot bound a task. They are cut by time, into slices of bounded size that are replayed in parallel, each
+from what the slices before it wrote in the previous pass. The first pass takes every name to be free, which settles a
+chain of hand-overs in two. After the second, only a slice whose opening facts have changed is replayed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docflow.operators.joins import lookup, restrict, sieve
 from docflow.schemas import TABLES, columns_of
-from docflow.session import ROWS_PER_TASK, materialize
+from docflow.session import ROWS_PER_TASK, stage
+from docflow.sources.store import Workspace
 
 _log = logging.getLogger(__name__)
 
@@ -29,6 +33,7 @@ ROLES = ("admin", "system")
 # exists while it has a username. "created" and "updated" carry no value; the time of their write is what counts.
 Facts = dict[tuple[str, str], str | None]
 
+_FACT = ["fact", "subject"]
 _VERDICTS = (
     f"{TABLES['user_changes']}, slice int, reason string, writes array<struct<fact:string,subject:string,value:string>>"
 )
@@ -36,19 +41,62 @@ _VERDICTS = (
 
 def apply_changes(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The users after the changes, taken by ``requested_at`` and ``change_id``; and the rejected changes."""
-    n_slices = max(1, math.ceil(changes.count() / ROWS_PER_TASK.value(changes.sparkSession)))
-    by_time = changes.distinct().repartitionByRange(n_slices, "requested_at", "change_id")
-    log = materialize(by_time.withColumn("slice", F.spark_partition_id()))
-    verdicts = None
-    for number in range(1, n_slices + 1):
-        _log.info("Pass %d over %d slices of user changes", number, n_slices)
-        previous, verdicts = verdicts, materialize(_replay(log, _opening_facts(log, users, verdicts)))
-        if previous is not None and verdicts.exceptAll(previous).isEmpty():
-            break
+    spark, log = changes.sparkSession, stage(changes.distinct())
+    limit = ROWS_PER_TASK.value(spark)
+    by_id, by_name = (restrict(users, log, [key]) for key in ("user_id", "username"))
+    named = stage(by_id.unionByName(by_name).distinct())
+    marked = stage(lookup(log, _entangled_users(log, named, limit), ["user_id"], "change_id"))
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(log.count() / limit))
+    by_user = F.pmod(F.xxhash64("user_id"), F.lit(tasks)).cast("int").alias("slice")
+    private = marked.where("entangled is null").select(*log.columns, by_user)
+    verdicts = stage(_replay(private, _opening_facts(_reads(private), named, None)))
+    verdicts = verdicts.unionByName(_settle(marked.where("entangled").select(*log.columns), named, limit))
     rejected = verdicts.where("reason is not null").select(*columns_of("user_changes"), "reason")
     return _final_users(users, verdicts), rejected
 
 
+def _entangled_users(log: DataFrame, users: DataFrame, limit: int) -> DataFrame:
+    """The users of the log who hold or claim a name that another of them does, or who alone would fill a task."""
+    claimed = log.select("user_id", "username").dropna()
+    sizes = log.groupBy("user_id").count()
+    stakes = claimed.union(users.join(sizes, "user_id", "left_semi").select(*claimed.columns)).distinct()
+    shared = stakes.groupBy("username").count().where("count > 1")
+    rivals = lookup(stakes, shared, ["username"], "user_id", "inner").select("user_id")
+    busy = sizes.where(F.col("count") > limit).select("user_id")
+    return rivals.union(busy).distinct().withColumn("entangled", F.lit(True))
+
+
+def _settle(changes: DataFrame, users: DataFrame, limit: int) -> DataFrame:
+    """The verdicts on changes that depend on each other."""
+    n_slices = max(1, math.ceil(changes.count() / limit))
+    by_time = changes.repartitionByRange(n_slices, "requested_at", "change_id")
+    log = stage(by_time.withColumn("slice", F.spark_partition_id()))
+    reads = _reads(log)
+    hopeful = _opening_facts(reads, users, None).where("fact != 'holder' or opens = 0")
+    table = Workspace(changes.sparkSession).table("verdicts", _VERDICTS, key=["slice"])
+    verdicts = table.overwrite(_replay(log, hopeful)).read()
+
+    def only(rows: DataFrame, slices: Collection[int]) -> DataFrame:
+        return rows if len(slices) == n_slices else rows.where(F.col("slice").isin(*slices))
+
+    due = range(n_slices) if n_slices > 1 else []
+    while due:
+        _log.info("Replaying %d of %d slices of user changes", len(due), n_slices)
+        replayed = _replay(only(log, due), _opening_facts(only(reads, due), users, verdicts))
+        before, verdicts = verdicts, table.upsert(replayed).read()
+        rewritten = _differences(*[_writes(only(state, due)) for state in (before, verdicts)])
+        affected = stage(sieve(reads, rewritten, _FACT))
+        reopened = _differences(*[_opening_facts(affected, users, state) for state in (before, verdicts)])
+        due = [row.opens for row in reopened.select("opens").distinct().collect()]
+    return verdicts
+
+
+def _differences(these: DataFrame, those: DataFrame) -> DataFrame:
+    """The rows that only one of two sets has."""
+    return these.unionByName(those).groupBy(*these.columns).count().where("count = 1")
+
+
 def _decide(change: dict, facts: Facts) -> str | Facts:
     """Why one change is rejected, or else the facts that it writes."""
     kind, user, name, role = change["kind"], change["user_id"], change["username"], change["role"]
@@ -106,20 +154,27 @@ def _fact(name: str, subject: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("fact"), F.col(subject).alias("subject"), value.alias("value"))
 
 
-def _opening_facts(log: DataFrame, users: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    """For each slice, the value at its start of every fact that it consults.
+def _facts_of_row() -> Column:
+    held = [("username", "user_id", "username"), ("role", "user_id", "role"), ("holder", "username", "user_id")]
+    return F.inline(F.array(*[_fact(name, subject, F.col(value)) for name, subject, value in held]))
+
+
+def _reads(log: DataFrame) -> DataFrame:
+    """The facts that each slice consults."""
+    return log.select("slice", _facts_of_row()).where("subject is not null").drop("value").distinct()
 
-    Reads and writes are first reduced to one row per fact and slice, so even a hot fact has a short timeline.
+
+def _opening_facts(reads: DataFrame, users: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """The value of each fact that a slice reads, at the start of that slice.
+
+    Reads and writes have one row per fact and slice, so even a hot fact has a short timeline.
     """
-    held = [("username", "user_id", "username"), ("role", "user_id", "role"), ("holder", "username", "user_id")]
-    facts = F.inline(F.array(*[_fact(name, subject, F.col(value)) for name, subject, value in held]))
-    reads = log.select("slice", facts).where("subject is not null").drop("value").distinct()
     # A write is wrapped in a struct, so that writing null differs from not writing.
     written = F.struct("value").alias("written")
-    writes = users.select(F.lit(-1).alias("slice"), facts).select("slice", "fact", "subject", written)
+    writes = users.select(F.lit(-1).alias("slice"), _facts_of_row()).select("slice", *_FACT, written)
     if verdicts is not None:
         last_write = F.max_by(F.struct("value"), F.struct("requested_at", "change_id")).alias("written")
-        writes = writes.union(_writes(verdicts).groupBy("slice", "fact", "subject").agg(last_write))
+        writes = writes.union(sieve(_writes(verdicts), reads, _FACT).groupBy("slice", *_FACT).agg(last_write))
     earlier = Window.partitionBy("fact", "subject").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
     return (
         reads.unionByName(writes, allowMissingColumns=True)
