@@ -1,4 +1,4 @@
-"""Text classifiers learned with MLlib: logistic regression over a text's distinct words and word pairs."""
+"""Classifiers over a text's distinct words and word pairs: logistic regression, and for many labels a table of votes."""
 
 from __future__ import annotations
 
@@ -9,20 +9,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty, sentences, words
 from docflow.operators.joins import attach
 from docflow.session import materialize
+from docflow.sources import paths
 
-# Terms are hashed into fewer features as labels grow in number, so that a model has at most this many coefficients.
-MAX_COEFFICIENTS = 1 << 19
+# Terms are hashed into this many features, whatever the data.
+N_FEATURES = 1 << 16
 
-_MIN_FEATURES = 4096
 _L2_PENALTY = 0.5
 _POSITIVE_WEIGHT = 3.0
+# Keeps a term that was seen once or twice from looking typical of its label.
+_SMOOTHING = 3
 
 
 def terms(text: Column) -> Column:
@@ -43,8 +45,10 @@ class TextClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, priors: Mapping[str, float] | None = None) -> TextClassifier:
-        """Learn from rows of ``text``, ``label`` and ``weight``.
+    def fit(
+        cls, examples: DataFrame, priors: Mapping[str, float] | None = None, n_features: int = N_FEATURES
+    ) -> TextClassifier:
+        """Learn ``n_features`` coefficients per label from rows of ``text``, ``label`` and ``weight``.
 
         ``priors`` gives labels a weight of their own, as if seen on an empty text. They decide when there are no
         examples.
@@ -55,11 +59,9 @@ class TextClassifier:
             rows = rows.union(prior)
         # Every step of the solver is a job over these rows, so they are packed into as few tasks as their size allows.
         rows = materialize(rows.select(terms(F.col("text")).alias("_terms"), "label", "weight").hint("rebalance"))
-        sizes = rows.agg(F.sum("weight"), F.count_distinct("label"), F.sum(F.size("_terms")))
-        total_weight, n_labels, n_terms = sizes.first()
-        if not n_labels:
+        total_weight = rows.agg(F.sum("weight")).first()[0]
+        if not total_weight:
             raise ValueError("There is nothing to learn from.")
-        n_features = max(1, min(MAX_COEFFICIENTS // n_labels, max(n_terms, _MIN_FEATURES)))
         stages = [
             StringIndexer(inputCol="_label", outputCol="_target", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=n_features, binary=True),
@@ -81,7 +83,7 @@ class TextClassifier:
     @classmethod
     def load(cls, path: str) -> TextClassifier:
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        return cls(PipelineModel.load(paths.literal(path)))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -100,6 +102,43 @@ class TextClassifier:
         return named.select(*rows.columns, "predicted", vector_to_array("_probability").alias("probabilities"))
 
 
+@dataclass(frozen=True)
+class TermVotes:
+    """Predicts one of any number of labels from a text alone. The model is a table, and never leaves the cluster.
+
+    Each term votes for the labels that it was seen with, by the cube of their share of its texts, so that one telling
+    term outweighs many common ones.
+    """
+
+    votes: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> TermVotes:
+        """Count rows of ``text`` and ``labels``, an array of distinct labels."""
+        uses = examples.select("labels", F.explode(terms(F.col("text"))).alias("term"))
+        totals = uses.groupBy("term").agg(F.count("*").alias("total"))
+        counts = materialize(uses.select("term", F.explode("labels").alias("label")).groupBy("term", "label").count())
+        # Decimals add up to the same total in any order, so equal texts cannot break a tie differently.
+        vote = F.pow(F.col("count") / (F.col("total") + _SMOOTHING), 3).cast("decimal(18,17)")
+        return cls(attach(counts, totals, ["term"], "label").select("term", "label", vote.alias("vote")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TermVotes:
+        """Read a saved model."""
+        return cls(spark.read.parquet(paths.literal(path)))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.votes.write.parquet(path)
+
+    def predict(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``predicted`` label of each ``text``; ``key`` identifies a row. Ties go to the first label."""
+        uses = rows.select(key, F.explode(terms(F.col("text"))).alias("term"))
+        tallies = attach(uses, self.votes, ["term"], key, "inner").groupBy(key, "label").agg(F.sum("vote").alias("votes"))
+        winners = tallies.groupBy(key).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"))
+        return rows.join(winners, key, "left")
+
+
 @dataclass(frozen=True)
 class SentenceScorer:
     """Rates a text from 0 to 1 by its worst sentence, so that harmless padding cannot hide one."""
@@ -117,8 +156,7 @@ class SentenceScorer:
         pieces = examples.select(key, "label", F.posexplode(sentences(F.col("text"))).alias("position", "text"))
         hashed = F.explode(F.transform(terms(F.col("text")), lambda term: F.xxhash64(term))).alias("term")
         occurrences = pieces.select(key, "label", "position", hashed)
-        # The constant in the divisor keeps a term that was seen once or twice from looking typical.
-        typical = (F.count_if(label) / (F.count("*") + 3)).alias("typical")
+        typical = (F.count_if(label) / (F.count("*") + _SMOOTHING)).alias("typical")
         telling = occurrences.groupBy("term").agg(typical).where("typical > 0")
         culprits = (
             attach(occurrences.where(label), telling, ["term"], key, "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions import json
 from docflow.functions.evaluation import fence
-from docflow.models.classifiers import SentenceScorer, TextClassifier
+from docflow.models.classifiers import SentenceScorer, TermVotes, TextClassifier
 from docflow.models.language import LanguageModel
 from docflow.operators.assistants import required_parts
 from docflow.operators.metadata import DOCUMENT_FIELDS, OTHER_TYPE
@@ -28,7 +28,7 @@ PROMPTS_TRAIN_BEFORE = datetime(2025, 3, 21, tzinfo=UTC)
 UPLOADS_TRAIN_BEFORE = datetime(2025, 2, 10, tzinfo=UTC)
 
 
-def _train(workspace: Workspace, name: str, fit: Callable[[], TextClassifier]) -> str:
+def _train(workspace: Workspace, name: str, fit: Callable[[], TextClassifier | TermVotes]) -> str:
     path = workspace.path(f"models/{name}-{uuid.uuid4().hex}")
     fit().save(path)
     return path
@@ -155,12 +155,12 @@ def predict_required_parts(
             F.col("sent_prompt").alias("text"),
         )
     )
-    examples = complaints.where("training").select("text", F.explode(known).alias("label"), F.lit(1.0).alias("weight"))
+    examples = complaints.where("training").select("text", known.alias("labels"))
     if model_dir is None and examples.isEmpty():
         return complaints.drop("text").withColumn("predicted_part", F.lit(None).cast("string"))
-    model_dir = model_dir or _train(workspace, "required_part", lambda: TextClassifier.fit(examples))
-    predicted = TextClassifier.load(model_dir).predict(complaints).withColumnRenamed("predicted", "predicted_part")
-    predicted = materialize(predicted.select("prompt_id", "training", "known_parts", "predicted_part"))
+    model_dir = model_dir or _train(workspace, "required_part", lambda: TermVotes.fit(examples))
+    predicted = TermVotes.load(spark, model_dir).predict(complaints, "prompt_id").drop("text")
+    predicted = materialize(predicted.withColumnRenamed("predicted", "predicted_part"))
     held_out = predicted.where((F.size(known) > 0) & ~F.col("training"))
     _report(workspace, "required_part", model_dir, held_out, hit_rate=F.array_contains(known, F.col("predicted_part")))
     return predicted
