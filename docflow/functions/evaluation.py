@@ -1,4 +1,4 @@
-"""Two ways to keep Spark from evaluating a costly expression more than once."""
+"""Ways to keep Spark from evaluating a costly expression more than once."""
 
 from __future__ import annotations
 
@@ -13,6 +13,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_totals(numbers: Column) -> Column:
+    """Prefix sums by doubling the reach in each pass. Appending one sum at a time would take quadratic time."""
+
+    def widen(sums: Column, exponent: Column) -> Column:
+        reach = F.pow(F.lit(2), exponent).cast("int")
+        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, widen)
+
+
 def fence(rows: DataFrame, *columns: str) -> DataFrame:
     """Return the same rows, but keep later filters on ``columns`` above this point.
 

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docflow.functions.evaluation import let
+from docflow.functions.evaluation import let, running_totals
 
 
 def _number(*shapes: str) -> str:
@@ -24,7 +24,8 @@ def _phrase(*shapes: str) -> str:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
 _WEEKDAY = "(?:Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday)"
 _DAY = "[0-3]?[0-9](?:st|nd|rd|th)?"
 _NAME = r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40}){0,2}"
@@ -35,7 +36,7 @@ PATTERNS = {
     "EMAIL_ADDRESS": rf"(?:(?<!{_MAILBOX})|\G){_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}",
     "URL": r"(?<![\p{L}0-9])(?:https?://|www\.)[^\s<>\"]*[^\s<>\".,;:!?)]",
     "IBAN_CODE": _phrase("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
-    "CREDIT_CARD": _number("[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}", "3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}"),
+    "CREDIT_CARD": _number("[2-9][0-9]{3}(?:[ -]?[0-9]{4}){3}", "3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}"),
     "PHONE_NUMBER": _number(r"\+[0-9] \([0-9]{3}\) [0-9]{3}-[0-9]{4}", "[0-9]{3}-[0-9]{3}-[0-9]{4}", "[0-9]{10}"),
     "IN_AADHAAR": _number("[0-9]{4} [0-9]{4} [0-9]{4}", "[0-9]{12}"),
     "US_SSN": _number("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
@@ -48,18 +49,33 @@ PATTERNS = {
         "[0-2]?[0-9]:[0-5][0-9](?: ?(?i:[ap]m))?",
         f"(?i:yesterday|today|tomorrow|(?:last|next) (?:week|month|year)|{_WEEKDAY})",
     ),
-    # Names have no shape of their own, so they are recognised by the words around them.
+    # Names have no shape of their own, so without a table of names only the words around them tell.
     "LOCATION": _phrase(
         f"[0-9]{{1,5}} {_NAME} (?:Street|Road|Lane|Avenue|Drive|Boulevard|Square)(?:, {_NAME})?",
         rf"(?=\p{{Lu}})(?<=\b(?i:live in|lives in|living in|born in|based in|moved to|am from|city of) ){_NAME}",
     ),
     "PERSON": _phrase(
-        rf"(?=\p{{Lu}})(?<=\b(?i:mr|mrs|ms|dr|prof)\.? |\b(?i:name is|dear|regards,|signed by) )"
+        rf"(?=\p{{Lu}})(?<=\b(?i:mr|mrs|ms|dr|prof)\.? |\b(?i:name is|signed by) )"
         rf"(?!(?i:mr|mrs|ms|dr|prof)\b){_NAME}"
     ),
 }
-# Serial numbers look like card numbers, so only a match with the right check digit counts.
-CHECKSUMS = {"CREDIT_CARD": lambda matched: F.call_function("luhn_check", F.translate(matched, " -", ""))}
+
+
+def _is_possible_date(matched: Column) -> Column:
+    """False for a day, month and year that no calendar has, whichever of the first two comes first."""
+    year = F.regexp_substr(matched, F.lit("[0-9]{4}")).cast("int")
+    named = F.nullif(F.array_position(F.lit(_MONTHS), F.regexp_extract(matched, _MONTH, 0)), F.lit(0))
+    numbers = F.regexp_extract_all(matched, F.lit(_number("[0-9]{1,2}")), 0).cast("array<int>")
+    day, month, zero = F.get(numbers, 0), F.coalesce(named.cast("int"), F.get(numbers, 1)), F.lit(0)
+    readings = [F.try_make_timestamp_ntz(year, *order, zero, zero, zero) for order in ((month, day), (day, month))]
+    return year.isNull() | day.isNull() | F.coalesce(*readings).isNotNull()
+
+
+# Serial numbers look like card numbers and dates, so a match counts only if its check digit or its calendar is right.
+CHECKSUMS = {
+    "CREDIT_CARD": lambda matched: F.call_function("luhn_check", F.translate(matched, " -", "")),
+    "DATE_TIME": _is_possible_date,
+}
 
 # What the guards look for unless they are told otherwise.
 DEFAULT_ENTITIES = ("EMAIL_ADDRESS", "PHONE_NUMBER", "IN_AADHAAR")
@@ -115,16 +131,6 @@ def _pieces(text: Column, entities: Collection[str]) -> Column:
     return F.zip_with(F.regexp_extract_all(text, step, 1), F.regexp_extract_all(text, step, 2), piece)
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling the reach in each pass. Appending one sum at a time would take quadratic time."""
-
-    def widen(sums: Column, exponent: Column) -> Column:
-        reach = F.pow(F.lit(2), exponent).cast("int")
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - reach), F.lit(0)))
-
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, widen)
-
-
 def count_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Column:
     """The number of findings; 0 for null text."""
     if CHECKSUMS.keys().isdisjoint(entities):
@@ -143,7 +149,7 @@ def find_pii(text: Column, entities: Collection[str] = DEFAULT_ENTITIES) -> Colu
 
     def locate(pieces: Column) -> Column:
         lengths = F.transform(pieces, lambda piece: F.length(piece["gap"]) + F.length(piece["matched"]))
-        findings = F.zip_with(pieces, let(lengths, _running_totals), finding)
+        findings = F.zip_with(pieces, let(lengths, running_totals), finding)
         return F.filter(findings, lambda found: found.isNotNull()).cast(FINDINGS)
 
     located = let(_pieces(text, entities), locate)

@@ -1,36 +1,71 @@
-"""Findings of personal data as a table, from the built-in patterns and a caller's named-entity model."""
+"""Findings of personal data as a table, from the built-in patterns, a table of names and a named-entity model."""
 
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions import pii
-from docflow.functions.evaluation import let
 from docflow.models.loading import once_per_worker
+from docflow.operators.names import find_names
 
 # Runs once per worker and returns a function from a text to its (start, end, entity) spans, as Python slices.
 TaggerFactory = Callable[[], Callable[[str], Iterable[tuple[int, int, str]]]]
 
 
-def findings(texts: DataFrame, key: str, entities: Sequence[str], tagger: TaggerFactory | None = None) -> DataFrame:
-    """One row per finding in each ``text``: ``key``, ``start`` from 1, ``entity`` and ``matched``.
+def findings(
+    texts: DataFrame,
+    key: str,
+    entities: Sequence[str],
+    tagger: TaggerFactory | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """One row per finding in each ``text``: ``key``, ``start`` from 1, ``entity`` and ``matched``. None overlap.
 
-    A ``tagger`` adds what patterns cannot see, such as a name without a title. Where they overlap, patterns win.
+    A ``tagger`` and a table of ``names`` add what patterns cannot see, such as a name without a title. What lies within
+    an address, number or date is no name. Overlapping names, and the parts of one person's name, become one finding.
     """
-    found = pii.find_pii(F.col("text"), entities)
-    if tagger is None:
-        return texts.select(key, F.inline(found))
+    found = texts.select(key, F.inline(pii.find_pii(F.col("text"), entities)))
+    if tagger is None and names is None:
+        return found
+    spans = found.withColumn("certain", ~F.col("entity").isin("PERSON", "LOCATION"))
+    if tagger is not None:
+        spans = spans.union(texts.select(key, F.inline(_tag(F.col("text"), tagger)), F.lit(False)))
+    if names is not None:
+        spans = spans.union(find_names(texts, key, names).withColumn("certain", F.lit(False)))
 
-    def overlap(a: Column, b: Column) -> Column:
-        return (a["start"] < b["start"] + F.length(b["matched"])) & (b["start"] < a["start"] + F.length(a["matched"]))
+    def with_text(span: Column) -> Column:
+        matched = F.substring("text", span["start"], span["end"] - span["start"])
+        return F.struct(span["start"].alias("start"), span["entity"].alias("entity"), matched.alias("matched"))
 
-    def merge(certain: Column) -> Column:
-        others = F.filter("_tagged", lambda span: ~F.exists(certain, lambda known: overlap(span, known)))
-        return F.concat(certain, others)
+    gathered = _disjoint(spans, key).groupBy(key).agg(F.collect_list(F.struct("start", "end", "entity")).alias("spans"))
+    return texts.join(gathered, key).select(key, F.inline(F.transform("spans", with_text)))
 
-    return texts.withColumn("_tagged", _tag(F.col("text"), tagger)).select(key, F.inline(let(found, merge)))
+
+def _disjoint(spans: DataFrame, key: str) -> DataFrame:
+    """Drop the spans that overlap a ``certain`` one, and merge the others that overlap or continue a person's name."""
+    start, end, certain = F.col("start"), F.col("end"), F.col("certain")
+    in_order = Window.partitionBy(key).orderBy("start", F.desc("end"), "entity")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_the_end = Window.partitionBy(key).orderBy(F.desc("start"))
+    inside = F.max(F.when(certain, end)).over(earlier) > start
+    inside |= F.min(F.when(certain, start)).over(from_the_end) < end
+    free = spans.withColumn("end", start + F.length("matched")).withColumn("inside", inside)
+
+    person = F.col("entity") == "PERSON"
+    continues = (F.max(end).over(earlier) > start) | person & (F.max(F.when(person, end)).over(earlier) + 1 == start)
+    return (
+        free.where("certain or inside is not true")
+        .withColumn("opens", ~continues.eqNullSafe(True))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(key, "number")
+        .agg(
+            F.min(start).alias("start"),
+            F.max(end).alias("end"),
+            F.max_by("entity", F.struct(end - start, "entity")).alias("entity"),
+        )
+    )
 
 
 def _tag(text: Column, tagger: TaggerFactory) -> Column:

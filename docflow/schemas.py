@@ -50,6 +50,8 @@ TABLES = {
         "reply_id bigint, task string, file_id string, query_id bigint, prompt_id bigint, replied_at timestamp, "
         "reply string, error string"
     ),
+    "known_names": "name_id bigint, name string, kind string",
+    "support_tickets": "ticket_id bigint, user_id string, sent_at timestamp, text string",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",
 }
