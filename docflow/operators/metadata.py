@@ -84,14 +84,19 @@ def read_label(reply: Column) -> Column:
     return F.when(label.isin(*DOCUMENT_FIELDS), label)
 
 
-def read_reply(reply: Column) -> Column:
-    """The JSON object in a reply, which may stand in a code fence, as a variant; null if there is none."""
+def unfenced(reply: Column) -> Column:
+    """A reply without outer white space and without the code fence that it may stand in."""
 
     def unfence(text: Column) -> Column:
         inside = F.regexp_replace(F.btrim(text, F.lit("`")), r"(?i)\Ajson", "")
         return F.when(text.startswith("```"), strip(inside)).otherwise(text)
 
-    return json.parse_object(let(strip(reply), unfence))
+    return let(strip(reply), unfence)
+
+
+def read_reply(reply: Column) -> Column:
+    """The JSON object in a reply, which may stand in a code fence, as a variant; null if there is none."""
+    return json.parse_object(unfenced(reply))
 
 
 def _object(**members: Column) -> Column:

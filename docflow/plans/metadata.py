@@ -25,7 +25,8 @@ def parse_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
         value.isNotNull().alias("parsed"),
         F.coalesce(F.sort_array(F.map_keys(json.entries(value))), F.array()).alias("field_names"),
         json.string_member(value, "documentType").alias("document_type"),
-        F.coalesce(json.serialize(value), F.lit("{}")).alias("metadata"),
+        # The text as it was validated, since writing the parsed value out again would round very long numbers.
+        F.when(value.isNotNull(), metadata.unfenced(F.col("reply"))).otherwise("{}").alias("metadata"),
     )
 
 
