@@ -26,6 +26,7 @@ JOBS = (
     indexing.append_files_to_index,
     indexing.replace_index_with_upload,
     indexing.reopen_or_rebuild_index,
+    indexing.reembed_stored_index,
     indexing.build_pdf_collections,
     indexing.add_to_collections,
     indexing.audit_index,
@@ -39,6 +40,7 @@ JOBS = (
     search.match_whole_documents,
     search.partition_vector_index,
     search.approximate_knn_join,
+    answering.answer_from_built_index,
     answering.answer_from_text_folders,
     answering.answer_questions_simple,
     answering.answer_with_sources,
@@ -55,6 +57,7 @@ JOBS = (
     screening.flag_prompt_injection,
     screening.detect_pii,
     screening.detect_all_pii_entities,
+    screening.detect_ticket_entities,
     screening.redact_pii,
     screening.apply_guard_policies,
     screening.apply_custom_fixes,
@@ -77,7 +80,9 @@ JOBS = (
     catalog.maintain_upload_catalog,
     catalog.requeue_failed_uploads,
     catalog.delete_uploads,
+    catalog.delete_from_live_catalog,
     catalog.upload_status,
+    catalog.upload_status_history,
     catalog.list_user_uploads,
     catalog.recent_uploads,
     catalog.reconcile_uploads_with_store,
@@ -94,6 +99,7 @@ JOBS = (
     processing.extract_metadata,
     processing.build_document_prompts,
     processing.resolve_jobs,
+    processing.fetch_job_objects,
     processing.route_dead_letters,
     processing.process_document_jobs,
     processing.ingest_uploads_end_to_end,

@@ -215,6 +215,8 @@ _REPLIES = [
 
 ODD_ROWS = {
     "documents": [{"doc_id": -i, "text": text} for i, text in enumerate(TEXTS, 1)],
+    "known_names": [{"name_id": -1, "name": " ", "kind": "person"}, {"name_id": -2, "kind": "place"}],
+    "support_tickets": [{"ticket_id": -i, "sent_at": march(1), "text": text} for i, text in enumerate(TEXTS, 1)],
     "benchmark": [{"item_id": -1, "text": "?!"}, {"item_id": -2, "text": " "}],
     "prompts": [
         *[{"prompt_id": i, "sent_at": march(25), "app": app, "text": text} for i, (app, text) in enumerate(_PROMPTS)],

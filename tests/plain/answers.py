@@ -1,12 +1,13 @@
 """Expected results of the jobs that search and answer, by comparing every pair."""
 
+import math
 import re
 from functools import cache
 
 import numpy as np
 
 from tests.plain import SPACES, by, dig, expects, first_reply, grouped, is_blank, pick, replies_to, sentences
-from tests.plain.corpus import build_corpus_index, files, split, vector
+from tests.plain.corpus import build_corpus_index, files, split, vector, vector_of
 from tests.plain.guards import injected, redact
 from tests.support import ANY_TEXT, Satisfies
 
@@ -187,6 +188,29 @@ def search_corpus_index(tables):
             yield pick(question, "query_id") | pick(hit, "path chunk_index page distance") | labelled
 
 
+@expects("query_id")
+def answer_from_built_index(tables):
+    index = sorted(build_corpus_index(tables), key=lambda row: (row["path"], row["chunk_index"]))
+    collections = grouped(index, lambda row: row["collection"])
+    for question, _, reply in asked(tables):
+        wanted, hits = vector(question["question"]), []
+        for chunk in collections[question["collection"]]:
+            cosine = vector(chunk["text"]) @ wanted / np.linalg.norm(wanted) / np.linalg.norm(vector(chunk["text"]))
+            hits.append(pick(chunk, "path chunk_index page") | {"score": cosine, "preview": chunk["text"][:120] + "..."})
+        sources = [hit for hit in sorted(hits, key=lambda hit: -round(hit["score"], 9))[:5] if hit["score"] >= 0.2]
+        lines = [
+            f"\n[{i}] {hit['path'].split('/')[-1]} (page {'unknown' if hit['page'] is None else hit['page']})"
+            for i, hit in enumerate(sources, 1)
+        ]
+        cited = None if reply is None else f"{reply}\n\nCitations:{''.join(lines)}"
+        yield pick(question, "query_id") | {
+            "embedding": vector_of(question["question"]),
+            "sources": sources,
+            "confidence": max((hit["score"] for hit in sources), default=0.0),
+            "answer": cited if sources else NOTHING_FOUND,
+        }
+
+
 @expects("item_id rank")
 def match_whole_documents(tables):
     documents = sorted((row for row in tables["documents"] if not is_blank(row["text"])), key=lambda row: row["doc_id"])
@@ -217,4 +241,17 @@ def generate_answers(tables):
 def summarize_answers(tables):
     for query_id, calls in replies_to(tables, "answer", "query_id").items():
         if query_id is not None and (answer := without_echo(calls[0]["reply"])):
-            yield {"query_id": query_id, "answer": answer, "summary": " ".join(sentences(answer)[:2]), "error": None}
+            short = len(sentences(answer)) <= 2
+            made = {"summary": answer if short else central(answer), "method": "unchanged" if short else "key_sentences"}
+            yield {"query_id": query_id, "answer": answer, "error": None} | made
+
+
+def central(text):
+    words = {one: set("".join(c if c.isalpha() else " " for c in one).lower().split()) for one in sentences(text)}
+
+    def weight(one):
+        shared = sum(min(len(word), 8) for other in words.keys() - {one} for word in words[one] & words[other])
+        return shared / math.sqrt(len(words[one])) if words[one] else -1
+
+    best = sorted(words, key=weight, reverse=True)[:2]
+    return " ".join(one for one in words if one in best)

@@ -150,6 +150,12 @@ def reopen_or_rebuild_index(tables):
         yield {"collection": name, "outcome": outcome, "rows_before": len(rows), "rows_after": len(after)}
 
 
+@expects("chunk_id")
+def reembed_stored_index(tables):
+    chunks = tables["collection_chunks"]
+    return (chunk | {"embedding": vector_of(chunk["text"])} for chunk in chunks if not is_blank(chunk["text"]))
+
+
 @expects("collection doc_index")
 def build_pdf_collections(tables):
     pdfs = sorted((file for file in files(tables) if file["file_type"] == "pdf"), key=lambda file: file["path"])

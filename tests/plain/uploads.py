@@ -1,5 +1,6 @@
 """Expected results of the jobs over uploads, users and extracted metadata, by replaying everything in order."""
 
+import hashlib
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -47,11 +48,12 @@ def admitted(tables):
     return rows
 
 
-@expects("file_id")
-def maintain_upload_catalog(tables):
-    catalog = by(tables["uploads"], "file_id")
+@cache
+def replay(tables):
+    """The final catalog, and each event with its file's row before and after it."""
+    catalog, steps = by(tables["uploads"], "file_id"), []
     for event in events(tables):
-        name, detail = event["file_id"], event["detail"]
+        name, detail, before = event["file_id"], event["detail"], catalog.get(event["file_id"])
         done = {"completed_time": event["event_time"], "extracted_metadata": detail}
         effects = {
             "queued": {"status": "processing", "error": None},
@@ -67,7 +69,39 @@ def maintain_upload_catalog(tables):
             catalog.pop(name, None)
         elif name in catalog:
             catalog[name] = catalog[name] | effects.get(event["kind"], {})
-    return catalog.values()
+        steps.append((event, before, catalog.get(name)))
+    return catalog, steps
+
+
+@expects("file_id")
+def maintain_upload_catalog(tables):
+    return replay(tables)[0].values()
+
+
+@expects("event_id")
+def delete_from_live_catalog(tables):
+    snapshot = by(tables["uploads"], "file_id")
+    for event, file, _ in replay(tables)[1]:
+        if event["kind"] == "deleted":
+            size = file and dig(objects(tables).get((UPLOAD_BUCKET, file["s3_key"])), "size_bytes")
+            verdict = {"found": bool(file), "after_snapshot": file and file["file_id"] not in snapshot}
+            yield pick(event, "event_id file_id") | verdict | pick(file, "user_id status s3_key") | {"freed_bytes": size}
+
+
+@expects("file_id period")
+def upload_status_history(tables):
+    def period(file, number, start):
+        return pick(file, "file_id status") | {"period": number, "valid_from": start, "valid_to": None, "ended_by": None}
+
+    periods = {file["file_id"]: [period(file, 1, None)] for file in tables["uploads"]}
+    for event, before, after in replay(tables)[1]:
+        if pick(before, "file_id status") != pick(after, "file_id status"):
+            own = periods.setdefault(event["file_id"], [])
+            if before:
+                own[-1] |= {"valid_to": event["event_time"], "ended_by": event["kind"]}
+            if after:
+                own.append(period(after, len(own) + 1, event["event_time"]))
+    return (row for own in periods.values() for row in own)
 
 
 @expects("file_id")
@@ -260,6 +294,17 @@ def resolve_jobs(tables):
         yield pick(delivery, "delivery_id") | {"outcome": outcome} | job | pick(file, "file_type")
 
 
+@expects("bucket s3_key")
+def fetch_job_objects(tables):
+    ready = [job for job in resolve_jobs(tables) if job["outcome"] == "ready"]
+    for place, jobs in grouped(ready, lambda job: (job["bucket"], job["s3_key"])).items():
+        row, content = pick(jobs[0], "bucket s3_key") | {"n_deliveries": len(jobs)}, dig(objects(tables).get(place), "content")
+        if content is None:
+            yield row | {"outcome": "archived" if place in objects(tables) else "missing"} | pick(None, "n_bytes sha256")
+        else:
+            yield row | {"outcome": "fetched", "n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+
+
 def run_job(tables, job, bucket, processed_at):
     text, pages = extract(tables, bucket, job["s3_key"], job["file_type"])
     if text is None:

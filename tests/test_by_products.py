@@ -2,7 +2,7 @@
 
 import json
 
-from docflow.plans import assistants, catalog, indexing, objects, processing, screening
+from docflow.plans import assistants, catalog, indexing, metadata, objects, processing, screening
 from docflow.schemas import PDF, UPLOAD_BUCKET
 from tests.plain import by
 from tests.support import march, pdf, stored, write_files, write_table
@@ -98,6 +98,12 @@ def test_the_upload_index_is_redacted_and_sorted_by_owner(spark, tmp_path):
     assert [row["file_id"] for row in stored(spark, tmp_path, "unreadable_uploads")] == ["b"]
 
 
+def test_parsed_replies_keep_numbers_that_no_double_holds(spark, tmp_path):
+    text = f'{{"huge": 1e400, "long": {"1234567890" * 5}}}'
+    write_table(tmp_path, "model_replies", [{"reply_id": 1, "task": "extract", "reply": f"```json\n{text}\n```"}])
+    assert metadata.parse_model_json(spark, tmp_path).first().metadata == text
+
+
 def write_conversation(folder, app, exchanges):
     prompts = [{"prompt_id": i, "app": app, "text": text} for i, (text, _) in enumerate(exchanges)]
     replies = [{"reply_id": i, "prompt_id": i, "task": app, "reply": reply} for i, (_, reply) in enumerate(exchanges)]

@@ -49,7 +49,7 @@ def test_callers_encoder_sees_only_texts_with_content(spark):
         return lambda texts: [[len(text), 1 / len(text.strip())] for text in texts]
 
     rows = spark.sql("select * from values ('abcd'), (' '), (null), ('xy') as t(text)").coalesce(1)
-    embedded = embed(rows, encoder=ModelEncoder(load, width=2))
+    embedded = embed(rows, encoder=ModelEncoder(load, width=2, name="two"))
     assert [row.embedding for row in embedded.collect()] == [[4, 0.25], None, None, [2, 0.5]]
     with pytest.raises(PythonException, match="width 3"):
         embed(rows, encoder=ModelEncoder(load, width=3)).collect()

@@ -51,8 +51,15 @@ SKEW_SENSITIVE = (
     "add_to_collections",
     "answer_with_citations",
     "count_processed_events",
+    "delete_from_live_catalog",
+    "extract_by_mime",
+    "knn_join",
     "list_user_uploads",
     "process_document_jobs",
+    "reopen_or_rebuild_index",
+    "stream_object_catalog",
+    "upload_status_history",
+    "upsert_object_events",
 )
 
 

@@ -4,14 +4,18 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from docflow.models.classifiers import SentenceScorer, TextClassifier
+from docflow.functions import pii
+from docflow.models.classifiers import N_FEATURES, SentenceScorer, TextClassifier
+from docflow.models.encoders import HashingEncoder
 from docflow.models.language import LiveModel
 from docflow.operators import assistants, guards
 from docflow.operators.entities import findings
 from docflow.operators.worker import Worker
 from docflow.plans import answering, indexing, screening, search
+from docflow.streaming.retrieval import stream_answer_sessions
 from tests.plain import by
-from tests.support import logging_model, march, prompts_sent, rows_of, stored, write_files, write_table
+from tests.support import logging_model, march, pdf, prompts_sent, rows_of, stored, write_files, write_table
+from tests.test_restarts import stopping_after
 
 
 def prompts(spark, *texts):
@@ -129,6 +133,74 @@ def test_generation_resumes_without_repeating_calls(spark, tmp_path):
     assert run("third", retry_failed=True) == (["b"], {1: "fine", 2: "fine", 3: "fine"})
 
 
+def test_a_stopped_generation_keeps_its_finished_commits(spark, tmp_path):
+    write_table(tmp_path, "prompts", [{"prompt_id": i, "text": str(i)} for i in range(60)])
+    with stopping_after("completions", 2):
+        answering.generate_answers(spark, tmp_path, tmp_path, model=logging_model(tmp_path / "a"), prompts_per_commit=20)
+    assert answering.generate_answers(spark, tmp_path, tmp_path, model=logging_model(tmp_path / "b")).count() == 60
+    before, after = prompts_sent(tmp_path / "a"), prompts_sent(tmp_path / "b")
+    assert sorted(map(int, before + after)) == list(range(60)) and 0 < len(after) < 30
+
+
+def test_feature_width_does_not_depend_on_the_labels(spark):
+    examples = spark.range(12).selectExpr("repeat('a', int(id) + 1) text", "string(id) label", "1 weight")
+    assert TextClassifier.fit(examples).pipeline.stages[1].getNumFeatures() == N_FEATURES
+
+
+def test_known_names_are_found_without_a_cue(spark):
+    kinds = {"person": ["John", "Smith", "van Dam", "O'Neil", "Will", "Paris"], "place": ["Paris", "Berlin", "St. Ives Bay"]}
+    listed = [(name, kind) for kind, names in kinds.items() for name in names] + [("Customer", "brand"), (None, "place")]
+    examples = {
+        "John Smith flew from Paris to Berlin.": [("PERSON", "John Smith"), ("LOCATION", "Paris"), ("LOCATION", "Berlin")],
+        "Dear Customer, the Berliner smith will call. Will he? We will see.": [],
+        "😀 Ask Will, or Paris O’Neil's son.": [("PERSON", "Will"), ("PERSON", "Paris O’Neil")],
+        "JOHN VAN DAM WILL SEE ST. IVES\u00a0BAY": [("PERSON", "JOHN VAN DAM"), ("LOCATION", "ST. IVES\u00a0BAY")],
+        "Mail John@Berlin.example or Dr. Ada Smith": [("EMAIL_ADDRESS", "John@Berlin.example"), ("PERSON", "Ada Smith")],
+        "Born 29/02/1986, or 31 June 1990, or 02/29/1988.": [("DATE_TIME", "02/29/1988")],
+        "": [],
+    }
+    names = spark.createDataFrame(listed, "name string, kind string")
+    found = sorted(findings(prompts(spark, *examples), "prompt_id", pii.ALL_ENTITIES, names=names).collect())
+    assert {text: [row[2:] for row in found if row[0] == i] for i, text in enumerate(examples)} == examples
+    assert all(list(examples)[row.prompt_id].startswith(row.matched, row.start - 1) for row in found)
+
+
+@pytest.fixture
+def manuals(tmp_path):
+    pages = ["Welcome to your kitchen."], ["To descale the kettle, boil vinegar."]
+    write_files(tmp_path / "in", {"home/kettle.pdf": pdf(*pages), "home/oven.pdf": pdf(["Ovens need no water."])})
+    question = {"query_id": 1, "session_id": 1, "asked_at": march(1), "collection": "home"}
+    write_table(tmp_path, "questions", [question | {"question": "How to descale the kettle?", "embedding": [1.0] * 64}])
+    write_table(tmp_path, "model_replies", [{"reply_id": 1, "query_id": 1, "task": "answer", "reply": "Vinegar."}])
+    return tmp_path
+
+
+def test_a_folder_of_pdfs_gives_answers_that_cite_file_and_page(spark, manuals):
+    cited = "Vinegar.\n\nCitations:\n[1] kettle.pdf (page 1)"
+    [row] = answering.answer_from_built_index(spark, manuals, manuals, folder=manuals / "in").collect()
+    assert row.answer == cited and row.sources[0][:3] == ("home/kettle.pdf", 1, 1)
+
+    indexing.build_pdf_collections(spark, manuals / "in", manuals)
+    files, collections = {"index_dir": manuals / "index"}, {"index_dir": manuals / "collections"}
+    assert answering.answer_from_built_index(spark, manuals, **collections).collect() == [row]
+    assert answering.answer_with_citations(spark, manuals, **collections).first().answer == cited
+    assert answering.guarded_question_answering(spark, manuals, **files).first().outcome == "answered"
+    assert answering.answer_with_hit_report(spark, manuals, **collections).where("rank = 1").first().page == 1
+    assert stream_answer_sessions(spark, manuals, **files).first().mean_confidence == pytest.approx(row.confidence)
+
+
+def test_an_index_of_another_encoder_is_refused_until_it_is_embedded_anew(spark, manuals):
+    indexing.build_corpus_index(spark, manuals / "in", manuals, encoder=HashingEncoder(100))
+    for job in (answering.answer_with_sources, answering.answer_from_built_index, search.retrieve_scored):
+        with pytest.raises(ValueError, match="at width 100, not by"):
+            job(spark, manuals, index_dir=manuals / "index")
+    with pytest.raises(ValueError, match="at width 100, not by"):
+        indexing.append_files_to_index(spark, manuals / "in", manuals)
+    indexing.reembed_stored_index(spark, manuals, manuals, index_dir=manuals / "index")
+    [row] = answering.answer_with_sources(spark, manuals, index_dir=manuals / "collection_chunks").collect()
+    assert row.sources[0][:2] == ("kettle.pdf", "1")
+
+
 @pytest.fixture
 def knowledge(tmp_path):
     near, far = {"collection": "c", "embedding": [0.125] * 64}, {"collection": "c", "embedding": [-0.125] * 64}
@@ -160,11 +232,15 @@ def test_answers_are_summarised_and_recorded_once(spark, knowledge):
     assert len(prompts_sent(knowledge / "calls")) == 4
 
 
-def test_summary_without_a_model_is_the_first_two_sentences(spark, tmp_path):
-    replies = enumerate(["Prompt. Answer: One. Two!\nThree.", " ", None])
+def test_summary_without_a_model_weighs_every_sentence_and_names_its_method(spark, tmp_path):
+    long = "Prompt. Answer: Hello. Good question!\nThe drain filter is blocked. Well. Clean the drain filter."
+    replies = enumerate([long, "One. Two.", " ", None])
     rows = [{"reply_id": i, "query_id": i, "task": "answer", "reply": reply} for i, reply in replies]
     write_table(tmp_path, "model_replies", rows)
-    assert [row.summary for row in answering.summarize_answers(spark, tmp_path).collect()] == ["One. Two!"]
+    assert {row.summary: row.method for row in answering.summarize_answers(spark, tmp_path).collect()} == {
+        "The drain filter is blocked. Clean the drain filter.": "key_sentences",
+        "One. Two.": "unchanged",
+    }
 
 
 def test_hit_report_reopens_a_stored_index_and_reports_blank_questions(spark, knowledge):
@@ -173,6 +249,8 @@ def test_hit_report_reopens_a_stored_index_and_reports_blank_questions(spark, kn
     index_dir = knowledge / "collections"
     hits = answering.answer_with_hit_report(spark, knowledge, knowledge, index_dir=index_dir, model=model)
     assert hits.count() == 6
+    with pytest.raises(ValueError, match="width 384"):
+        answering.answer_with_hit_report(spark, knowledge, index_dir=index_dir, width=384, model=model)
     assert all("orders.\nWrite" in prompt for prompt in prompts_sent(knowledge / "calls"))
     assert [row["query_id"] for row in stored(spark, knowledge, "invalid_questions")] == [3]
 
@@ -184,4 +262,4 @@ def test_a_typed_question_goes_from_a_plain_folder_to_an_answer(spark, tmp_path)
     [row] = answering.answer_from_text_folders(spark, folder, tmp_path / "out", model=model, **options).collect()
     assert row[1:] == (2, "Drain the washer.\n\nReset the oven.", "By the hose.")
     [hit] = search.search_corpus_index(spark, folder, tmp_path / "out", k=1, **options).collect()
-    assert hit.path == "notes/washer.txt"
+    assert hit.path == "./washer.txt"

@@ -67,4 +67,11 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, at_scale, capsys):
         joined.explain("formatted")
         assert "Exchange" not in nodes(capsys.readouterr().out)
     assert restrict(large, small, ["id"]).count() == 5
-    assert restrict(large, spark.range(500), ["id"]) is large
+    sieved = {row.id for row in restrict(large, spark.range(500), ["id"]).collect()}
+    assert sieved >= set(range(500)) and len(sieved) < 510
+
+
+@pytest.mark.parametrize("name", ["extract_by_mime", "profile_csv_files", "classify_documents", "extract_metadata"])
+def test_the_bytes_of_objects_are_never_shuffled(plan_of, at_scale, name):
+    exchanged = re.findall(r"^\(\d+\) \w*Exchange\nInput .*", plan_of(name), re.MULTILINE)
+    assert exchanged and not any("content#" in columns for columns in exchanged)

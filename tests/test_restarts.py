@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docflow.cli import JOBS
-from docflow.models.encoders import ModelEncoder
+from docflow.models.encoders import DEFAULT_ENCODER, ModelEncoder
 from docflow.operators.collections import CollectionStore
 from docflow.schemas import TABLES
 from docflow.sources.store import Table, Workspace
@@ -96,7 +96,7 @@ def test_a_followed_folder_is_indexed_until_the_stream_is_stopped(spark, tmp_pat
 
     folder = write_files(tmp_path / "in", {"a/first.txt": b"text", "a/.unfinished": b"text"})
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(JOBS["stream_index_files"], spark, folder, tmp_path / "out", follow=True)
+        running = pool.submit(JOBS["stream_index_files"], spark, folder, tmp_path / "out", follow=True, poll_seconds=0.5)
         try:
             wait_for_batch(0)
             (folder / "a/second.txt").hardlink_to(folder / "a/.unfinished")
@@ -121,10 +121,10 @@ def test_nothing_that_is_indexed_is_embedded_again(spark, small, tmp_path):
 
     append, reopen = JOBS["append_files_to_index"], JOBS["reopen_or_rebuild_index"]
     append(spark, small.folder, tmp_path)
-    again = append(spark, small.folder, tmp_path, encoder=ModelEncoder(refuse, 384))
+    again = append(spark, small.folder, tmp_path, encoder=ModelEncoder(refuse, 384, DEFAULT_ENCODER.name))
     assert_same_rows(rows_of(again), *expected(small, "append_files_to_index"))
     reopen(spark, small.folder, tmp_path)
-    again = reopen(spark, small.folder, tmp_path, encoder=ModelEncoder(refuse, 384))
+    again = reopen(spark, small.folder, tmp_path, encoder=ModelEncoder(refuse, 384, DEFAULT_ENCODER.name))
     assert all(row.rows_before == row.rows_after for row in again.collect())
 
 
@@ -144,9 +144,9 @@ def test_a_resumed_worker_redoes_no_finished_file(spark, small, tmp_path, name,
     assert prompts_sent(tmp_path / "calls") == []
 
 
-def test_a_stop_between_instalments_costs_only_the_unfinished_one(spark, small, tmp_path):
+def test_a_stop_between_commits_costs_only_the_unfinished_one(spark, small, tmp_path):
     with stopping_after("job_outcomes", 1):
-        JOBS["process_document_jobs"](spark, small.folder, tmp_path, instalments=2)
+        JOBS["process_document_jobs"](spark, small.folder, tmp_path, files_per_commit=8)
     rows, key = expected(small, "process_document_jobs")
     assert 0 < len(stored(spark, tmp_path, "job_outcomes")) < len(rows)
     assert_same_rows(rows_of(JOBS["process_document_jobs"](spark, small.folder, tmp_path)), rows, key)

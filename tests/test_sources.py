@@ -1,25 +1,22 @@
 """Folders of files, file formats, the object store and the application's database."""
 
-import struct
-import zlib
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from docflow.operators.extraction import Decoders, extract_uploads
-from docflow.plans import catalog, corpus, processing
+from docflow.plans import catalog, corpus, indexing, processing
 from docflow.schemas import JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.sources.database import Database, conform, key_ranges, read_application_tables
 from docflow.sources.files import read_folder
 from docflow.sources.formats import plain_pdf_pages
-from docflow.sources.images import FONT, block_capitals
 from docflow.sources.objects import ObjectFolder
 from docflow.sources.tables import read_table
+from docflow.streaming.retrieval import stream_index_files
 from tests.plain import by
-from tests.plain.uploads import stored_uploads
-from tests.support import docx, march, pdf, rows_of, stored, write_files
+from tests.plain.uploads import fetch_job_objects, stored_uploads
+from tests.support import assert_same_rows, docx, march, pdf, rows_of, stored, write_files
 
 # The damaged files are made up for the tests.
 TREE = {
@@ -37,20 +34,38 @@ def test_a_folder_tree_is_read_like_the_table(spark, tmp_path):
     root = write_files(tmp_path / "my files", TREE)
     documents = corpus.scan_mixed_corpus(spark, root, tmp_path / "out").collect()
     assert sorted((row.path, row.collection, row.position, row.text) for row in documents) == [
-        ("my files/top.txt", "my files", 0, "top"),
+        ("./top.txt", "my files", 0, "top"),
         ("notes/a b%20+.txt", "notes", 0, "one\ntwo"),
         ("notes/book.pdf", "notes", 0, "first"),
         ("notes/book.pdf", "notes", 1, "second"),
         ("notes/memo.docx", "notes", 0, "memo"),
     ]
     assert by(stored(spark, tmp_path / "out", "unreadable_files"), "path").keys() == {"notes/bad.txt", "notes/cut.pdf"}
-    assert [corpus.scan_text_files(spark, root, recursive=deep).count() for deep in (True, False)] == [4, 3]
-    assert read_folder(spark, root / "notes", recursive=False, glob="*.txt").count() == 2
+    assert [corpus.scan_text_files(spark, root, recursive=deep).count() for deep in (True, False)] == [4, 1]
+    assert read_folder(spark, root / "notes", recursive=False).count() == 5
+
+
+def test_no_file_of_a_tree_is_passed_over_or_confused_with_another(spark, tmp_path):
+    names = ["x.txt", "notes/x.txt", "a/_faq.txt", "a/.hidden.txt", "_drafts/[1] *.txt", "a/k=v/x:y.txt"]
+    root = write_files(tmp_path / "notes", {"a/empty.txt": b""} | {name: name.encode() for name in names})
+    expected = {"a/empty.txt": "", "./x.txt": "x.txt"} | {name: name for name in names[1:]}
+    assert sorted((row.path, row.text) for row in corpus.scan_text_files(spark, root).collect()) == sorted(expected.items())
+    streamed = stream_index_files(spark, root, tmp_path / "out", files_per_batch=4).collect()
+    assert sorted((row.path, row.n_chars) for row in streamed) == sorted((p, len(t)) for p, t in expected.items())
+    assert len(list(tmp_path.glob("out/index/commit=*"))) == 2
+
+
+def test_glob_characters_in_a_folder_are_ordinary_characters(spark, tmp_path):
+    root = write_files(tmp_path / "in{a,b} 5%?#", {"a/x.txt": b"text"})
+    assert indexing.build_corpus_index(spark, root, tmp_path / "run[1]*").count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, tmp_path / "in*")
 
 
 def test_a_pdf_beyond_the_plain_decoder_needs_the_callers_own(spark, tmp_path):
     compressed = pdf(["text"]).replace(b">>", b"/Filter /FlateDecode >>")
-    for content in (compressed, pdf(["text"]).replace(b"(text) Tj", b"[(te)] TJ")):
+    shown_otherwise = [b"[(te)] TJ", rb"(\351) Tj", b"(text)  '", b'1 2 (t) "']
+    for content in (compressed, *[pdf(["text"]).replace(b"(text) Tj", shown) for shown in shown_otherwise]):
         with pytest.raises(ValueError, match="full decoder"):
             plain_pdf_pages(content)
     root = write_files(tmp_path, {"a/b.pdf": compressed})
@@ -58,39 +73,38 @@ def test_a_pdf_beyond_the_plain_decoder_needs_the_callers_own(spark, tmp_path):
     assert [row.text for row in corpus.scan_pdf_pages(spark, root, decoders=decoders).collect()] == ["%PDF", "", "?"]
 
 
-def png_of(lines, dot):
-    dots = np.zeros((9 * len(lines) + 2, 6 * max(map(len, lines)) + 3), bool)
-    for y, line in enumerate(lines):
-        for x, character in enumerate(line):
-            glyph = np.unpackbits(np.frombuffer(bytes.fromhex(FONT[character]), np.uint8)).reshape(7, 8)[:, 3:]
-            dots[9 * y + 1 : 9 * y + 8, 6 * x + 3 : 6 * x + 8] = glyph
-    pixels = np.where(dots.repeat(dot, 0).repeat(dot, 1), 0, 255).astype(np.uint8)
-    chunks = {
-        b"IHDR": struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, 0, 0, 0, 0),
-        b"IDAT": zlib.compress(np.pad(pixels, ((0, 0), (1, 0))).tobytes()),
-        b"IEND": b"",
-    }
-    return b"\x89PNG\r\n\x1a\n" + b"".join(
-        struct.pack(">I", len(data)) + name + data + struct.pack(">I", zlib.crc32(name + data))
-        for name, data in chunks.items()
-    )
-
-
-@pytest.mark.parametrize("dot", [1, 3])
-def test_block_capitals_round_trip(dot):
-    lines = ["".join(FONT), "INVOICE 1", "1"]
-    assert block_capitals(png_of(lines, dot)) == "\n".join(lines)
+def test_images_go_to_the_callers_recogniser_and_damaged_ones_fail_alone(spark, tables):
+    endings = (b"\xff\xd9", b"IEND\xaeB`\x82")
 
+    def stand_in(content):
+        if not content.endswith(endings):
+            raise ValueError("cut")
+        return f"{len(content)} " * 2000
 
-def test_whole_images_are_recognised_and_damaged_ones_fail_alone(spark, tables):
-    rows = by(rows_of(processing.extract_image_text(spark, tables.folder)), "file_id")
+    rows = by(rows_of(processing.extract_image_text(spark, tables.folder, recogniser=stand_in)), "file_id")
     images = [file for file in stored_uploads(tables) if file["file_type"] in (JPEG, PNG)]
-    assert rows.keys() == by(images, "file_id").keys()
+    assert images and rows.keys() == by(images, "file_id").keys()
     for file in images:
-        row, whole = rows[file["file_id"]], file["content"].endswith((b"\xff\xd9", b"IEND\xaeB`\x82"))
-        assert (row["failed"], row["page_count"], bool(row["text"])) == (not whole, 1 if whole else None, whole)
-    for file_type in (JPEG, PNG):
-        assert any("INVOICE" in (rows[f["file_id"]]["text"] or "") for f in images if f["file_type"] == file_type)
+        row, whole = rows[file["file_id"]], file["content"].endswith(endings)
+        expected = (False, 1, stand_in(file["content"])[:5000]) if whole else (True, None, None)
+        assert (row["failed"], row["page_count"], row["text"]) == expected
+
+
+def test_a_real_store_gives_what_the_table_does_and_a_failed_fetch_fails_alone(spark, tables, tmp_path):
+    contents = {(row["bucket"], row["s3_key"]): row["content"] for row in tables["stored_objects"]}
+    broken, *others = sorted(fetch_job_objects(tables), key=lambda row: row["outcome"] != "fetched")
+    named = [(row["bucket"], row["s3_key"]) for row in others if row["outcome"] == "fetched"]
+    write_files(tmp_path, {f"{bucket}/{key}": contents[bucket, key] for bucket, key in named})
+    # This file exists, but reading it from its start is an input/output error.
+    unreadable = tmp_path / broken["bucket"] / broken["s3_key"]
+    unreadable.parent.mkdir(parents=True, exist_ok=True)
+    unreadable.symlink_to("/proc/self/mem")
+
+    expected = [row | {"outcome": row["outcome"].replace("archived", "missing")} for row in others]
+    expected.append(broken | {"outcome": "failed", "n_bytes": None, "sha256": None})
+    store = ObjectFolder(f"{tmp_path.as_uri()}/")
+    assert_same_rows(rows_of(processing.fetch_job_objects(spark, tables.folder, store=store)), expected, "bucket s3_key")
+    assert processing.extract_by_mime(spark, tables.folder, store=store).where("not failed").count() > 0
 
 
 def test_objects_are_downloaded_by_key_but_never_from_outside_the_store(spark, tmp_path):

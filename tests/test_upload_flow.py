@@ -2,10 +2,12 @@
 
 import json
 
+from docflow.operators.upload_catalog import UploadCatalog
 from docflow.plans import catalog, processing
 from docflow.schemas import PDF, UPLOAD_BUCKET
 from docflow.sources.objects import ObjectFolder
-from tests.support import march, pdf, write_files, write_table
+from docflow.sources.store import Workspace
+from tests.support import march, pdf, stored, write_files, write_table
 
 
 def test_a_failed_upload_completes_after_a_retry(spark, tmp_path):
@@ -33,3 +35,40 @@ def test_a_failed_upload_completes_after_a_retry(spark, tmp_path):
     status = work_off_and_poll()
     assert (status.message, status.download_key, status.error) == ("Processing completed.", key, None)
     assert json.loads(status.metadata)["llmMetadata"] == {"documentType": "Invoice", "totalAmount": 5, "pageCount": 1}
+
+
+def test_jobs_that_share_a_catalog_neither_erase_results_nor_revive_deleted_files(spark, tmp_path):
+    request = {"user_id": "u", "file_name": "a.pdf", "file_size": 99, "file_type": PDF, "event_time": march(2)}
+    logged = enumerate((name, kind) for name in "fg" for kind in ("requested", "queued", "started"))
+    events = [request | {"event_id": i, "file_id": name, "kind": kind} for i, (name, kind) in logged]
+    objects = [{"bucket": UPLOAD_BUCKET, "s3_key": f"uploads/u/2025/03/02/{name}.pdf"} for name in "fg"]
+    write_table(tmp_path, "uploads", [])
+    write_table(tmp_path, "model_replies", [])
+    write_table(tmp_path, "upload_events", events)
+    write_table(tmp_path, "stored_objects", [row | {"content": pdf(["Text"]), "size_bytes": 7} for row in objects])
+    work = tmp_path / "work"
+    live = UploadCatalog(Workspace(spark, work))
+
+    def state():
+        return {row.file_id: (row.status, row.extracted_metadata) for row in live.read().collect()}
+
+    catalog.register_uploads(spark, tmp_path, work)
+    catalog.enqueue_finished_uploads(spark, tmp_path, work)
+    processing.process_document_jobs(spark, tmp_path, work, own_jobs=True)
+    processed = state()
+    assert all(status == "completed" and metadata for status, metadata in processed.values())
+    catalog.maintain_upload_catalog(spark, tmp_path, work)
+    assert state() == processed
+
+    deleted = {"event_id": 10, "file_id": "f", "kind": "deleted", "event_time": march(3)}
+    write_table(tmp_path, "upload_events", [*events, deleted])
+    for _ in range(2):
+        assert catalog.delete_uploads(spark, tmp_path, work).collect() == [("f", True, objects[0]["s3_key"], 7)]
+    assert [row["file_id"] for row in stored(spark, work, "objects_to_purge")] == ["f"]
+
+    live.table.compact()
+    much_later = {"event_id": 11, "file_id": "g", "kind": "failed", "event_time": march(100_000)}
+    write_table(tmp_path, "upload_events", [*events, much_later])
+    catalog.register_uploads(spark, tmp_path, work)
+    catalog.maintain_upload_catalog(spark, tmp_path, work)
+    assert state() == {"g": ("failed", processed["g"][1])}
