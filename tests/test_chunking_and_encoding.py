@@ -52,4 +52,4 @@ def test_callers_encoder_sees_only_texts_with_content(spark):
     embedded = embed(rows, encoder=ModelEncoder(load, width=2, name="two"))
     assert [row.embedding for row in embedded.collect()] == [[4, 0.25], None, None, [2, 0.5]]
     with pytest.raises(PythonException, match="width 3"):
-        embed(rows, encoder=ModelEncoder(load, width=3)).collect()
+        embed(rows, encoder=ModelEncoder(load, width=3, name="three")).collect()
