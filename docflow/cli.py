@@ -8,7 +8,7 @@ import logging
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from docflow.plans import JOBS as BATCH_JOBS
 from docflow.session import build_session
 from docflow.streaming import JOBS as STREAMING_JOBS
 
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in (*BATCH_JOBS, *STREAMING_JOBS)}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+JOBS: Jobs = {job.__name__: job for job in (*BATCH_JOBS, *STREAMING_JOBS)}
 
 
 def _instant(text: str) -> datetime:
@@ -40,11 +41,11 @@ def _option(annotation) -> dict:
     return {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="docflow", description="Run a document job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input", help="the folder of input tables, or of files for a job that takes a source")
@@ -57,12 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("docflow").setLevel(logging.INFO)
-    job, source, destination = JOBS[options.pop("job")], options.pop("input"), options.pop("result")
+    job, source, destination = jobs[options.pop("job")], options.pop("input"), options.pop("result")
     result = job(build_session(), source, **options)
     if destination:
         result.write.parquet(destination)

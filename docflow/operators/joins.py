@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,20 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: str
     return lookup(rows, summary, keys, row_id, how)
 
 
+def annotate(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join wide ``rows`` to ``notes``, which has one row each for a minority of their keys.
+
+    Notes that measure small are broadcast. Otherwise only the rows that may have a note take a salted join, and a
+    second scan passes all others on where they lie.
+    """
+    notes = materialize(notes)
+    if fits_broadcast(notes):
+        return rows.join(F.broadcast(notes), list(keys), "left")
+    suspects = materialize(sieve(rows, notes, keys).withColumn("_task", F.spark_partition_id()))
+    others = rows.join(*_bloom_filter(notes, keys), "left_anti")
+    return lookup(suspects, notes, keys, "_task").drop("_task").unionByName(others, allowMissingColumns=True)
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose keys are not in ``wanted``; never drop one whose keys are.
 
@@ -100,14 +114,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys there are. At the default limit, seven million keys let about 2% of the other rows through. The key columns
     must have the same types on both sides.
     """
-    words = max(_MIN_BLOOM_WORDS, BROADCAST_BYTES.value(rows.sparkSession) // _BLOOM_ROW_BYTES)
+    return rows.join(*_bloom_filter(wanted, keys), "left_semi")
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter as a table to be broadcast, and the condition on which a row may be in it."""
+    words = max(_MIN_BLOOM_WORDS, BROADCAST_BYTES.value(wanted.sparkSession) // _BLOOM_ROW_BYTES)
     digest = F.xxhash64(*keys)
     word, one = F.pmod(digest, F.lit(words)), F.lit(1).cast("long")
     places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits), "semi")
+    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
 
 def fetch(requests: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
