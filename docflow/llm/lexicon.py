@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from docflow.operators.ordering import top_per_group
 # A word may hide symbols inside, as in "st*pid"; symbols at its ends are punctuation.
 WORD = re.compile(r"\w++(?:[@$*!]++\w++)*+")
 # A word's first letters stand for its inflections. As a term, a stem ends in a hyphen.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6, 7)
 MIN_WEIGHT = 0.3
-# How many of a toxic text's terms, best first, are taken to explain its label.
-TERMS_BLAMED = 6
+# How many of a toxic text's words, worst first, are taken to explain its label.
+WORDS_BLAMED = 4
 
 
 class Lexicon:
@@ -33,18 +33,19 @@ class Lexicon:
         found = {word: self.words[word] for word in self.words.keys() & words}
         openings, shortest = self._openings, STEM_LENGTHS[0]
         for word in [word for word in words if word[:shortest] in openings]:
-            if weight := max((self.stems.get(stem, 0) for stem in _stems([word])), default=0):
+            if weight := max((self.stems.get(word[:n], 0) for n in STEM_LENGTHS if len(word) > n), default=0):
                 found[word] = max(weight, found.get(word, 0))
         return found
 
 
-def _stems(words: Iterable[str]) -> set[str]:
-    return {word[:length] for word in words for length in STEM_LENGTHS if len(word) > length}
+def _distinct_words(texts: list[str]) -> list[list[str]]:
+    return [list(set(WORD.findall(text.lower()))) for text in texts]
 
 
-def _terms(texts: list[str]) -> list[list[str]]:
-    vocabularies = (set(WORD.findall(text.lower())) for text in texts)
-    return [[*words, *(f"{stem}-" for stem in _stems(words))] for words in vocabularies]
+def _forms(word: Column) -> Column:
+    """The terms that stand for a word: itself and its stems."""
+    stems = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("-"))) for n in STEM_LENGTHS]
+    return F.array_compact(F.array(word, *stems))
 
 
 def _assured_share(hits: Column, trials: Column) -> Column:
@@ -57,18 +58,15 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
     """For each fold the lexicon of the other folds, and last that of all; each has at most ``max_terms`` terms.
 
     ``sample`` has a unique ``digest``, ``text``, ``label`` and ``fold``. A term's weight is the share of toxic texts
-    among those that contain it, discounted where they are few. A term must also be among the best of some toxic
-    text, which keeps out harmless words that merely occur in a much-copied one.
+    among those that contain it, discounted where they are few. A term must also be the weightiest form of one of
+    the worst words of some toxic text. That keeps out stems that are too short to be safe, and harmless words that
+    merely occur in a much-copied text.
     """
-
-    def terms_of(texts: DataFrame) -> DataFrame:
-        terms = map_texts(F.col("text"), "array<string>", _terms)
-        return texts.select("digest", "label", "fold", F.explode(terms).alias("term"))
-
+    words = map_texts(F.col("text"), "array<string>", _distinct_words)
     toxic = F.col("label") == 1
     others = [F.col("fold") != left_out for left_out in range(folds + 1)]
     candidates = (
-        terms_of(sample)
+        sample.select("label", "fold", F.explode(F.array_distinct(F.flatten(F.transform(words, _forms)))).alias("term"))
         .groupBy("term")
         .agg(F.array(*[_assured_share(F.count_if(toxic & used), F.count_if(used)) for used in others]).alias("weights"))
         .where(F.array_max("weights") >= MIN_WEIGHT)
@@ -76,12 +74,16 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
         .limit(max_terms)
     )
     suspects = (
-        terms_of(sample.where(toxic))
+        sample.where(toxic)
+        .select("digest", "fold", F.explode(words).alias("word"))
+        .withColumn("term", F.explode(_forms(F.col("word"))))
         .join(F.broadcast(candidates), "term")
-        .select("digest", "fold", "term", F.posexplode("weights").alias("left_out", "weight"))
+        .select("digest", "fold", "word", "term", F.posexplode("weights").alias("left_out", "weight"))
         .where((F.col("fold") != F.col("left_out")) & (F.col("weight") >= MIN_WEIGHT))
     )
-    blamed = top_per_group(suspects, ["digest", "left_out"], [F.desc("weight"), "term"], TERMS_BLAMED)
+    order = [F.desc("weight"), F.length("term").desc(), F.desc("term")]
+    forms = top_per_group(suspects, ["digest", "left_out", "word"], order, 1)
+    blamed = top_per_group(forms, ["digest", "left_out"], order, WORDS_BLAMED)
     terms: list[dict[str, float]] = [{} for _ in others]
     for left_out, term, weight in blamed.select("left_out", "term", "weight").distinct().collect():
         terms[left_out][term] = weight
