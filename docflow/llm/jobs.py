@@ -144,3 +144,17 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation for fine-tuning, with a loss mask over what the assistant says."""
     formatted = chat.format_reply_trees(as_reply_chains(read(spark, data_dir, "conversations")))
     return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
+JOBS = (
+    score_quality,
+    score_toxicity,
+    identify_languages,
+    measure_contamination,
+    group_near_duplicates,
+    strip_boilerplate,
+    scan_licenses,
+    encode_documents,
+    search_embeddings,
+    format_conversations,
+)
