@@ -34,7 +34,7 @@ class ChatTemplate:
     def __post_init__(self):
         openers = {control[:1] for control in self.controls} | {"\\"}
         if any(len(control) < 2 or control[0] == "\\" or openers & set(control[1:]) for control in self.controls):
-            raise ValueError("A control string has two or more characters, no backslash, and no other starts within it.")
+            raise ValueError("A control string has two or more characters, no backslash, and no other starts in it.")
         if any(sum(other.startswith(control) for other in self.controls) > 1 for control in self.controls):
             raise ValueError("No control string may begin with another.")
 

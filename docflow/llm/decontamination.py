@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty
 from docflow.llm.rows import KEY, key_columns, packed
-from docflow.operators.joins import attach
+from docflow.operators.joins import annotate, attach
 from docflow.session import BROADCAST_BYTES, materialize
 
 WINDOW_WORDS = 13
@@ -82,8 +82,8 @@ def find_overlaps(
     shares = [windows.where(F.pmod(F.xxhash64("window"), F.lit(scans)) == share) for share in range(scans)]
     suspects = reduce(DataFrame.unionByName, [materialize(_scan(docs, share, id_col, text_col)) for share in shares])
 
-    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-    places = suspects.groupBy(*KEY, "window").agg(F.flatten(F.collect_list(covered)).alias("covered"))
+    covered = F.transform(F.collect_set("start"), lambda start: F.sequence(start, start + F.col("length") - 1))
+    places = suspects.groupBy(*KEY, "window", "length").agg(F.flatten(covered).alias("covered"))
     verified = attach(places, windows, ["window"], "key_id", "inner")
     return verified.groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("hit_words"),
@@ -139,8 +139,9 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, but for those with at least ``percent`` of their words in benchmark windows."""
     overlaps = find_overlaps(docs, benchmark, n, id_col, text_col)
     hits = overlaps.select(*KEY, F.size("hit_words").cast("long").alias("n_hit"))
-    marked = attach(packed(docs, id_col, text_col), hits, KEY, "row")
-    return marked.where(~_is_contaminated(F.col("n_hit"), _count_words(F.col("row")[text_col]), percent)).select("row.*")
+    marked = annotate(packed(docs, id_col, text_col), hits, KEY)
+    contaminated = _is_contaminated(F.col("n_hit"), _count_words(F.col("row")[text_col]), percent)
+    return marked.where(~contaminated).select("row.*")
 
 
 def remove_spans(
@@ -156,5 +157,5 @@ def remove_spans(
 
     rest = let(F.regexp_extract_all(text, F.lit(f"{_WORD}{_SEPARATOR}*"), 0), without_hits)
     cut = F.when(F.isnull("hit_words"), text).otherwise(F.concat(F.regexp_extract(text, rf"\A{_SEPARATOR}*", 0), rest))
-    marked = attach(packed(docs, id_col, text_col), overlaps, KEY, "row")
+    marked = annotate(packed(docs, id_col, text_col), overlaps, KEY)
     return marked.select(F.col("row").withField(text_col, cut).alias("row")).select("row.*")

@@ -125,8 +125,8 @@ def _descend(paths: np.ndarray, roots: np.ndarray, allowed: np.ndarray) -> np.nd
         a_depth, b_depth = _common_bits(paths[a_first], paths[a_last]), _common_bits(paths[b_first], paths[b_last])
         depth = np.minimum(a_depth, b_depth)
         errors = np.bitwise_count((paths[a_first] ^ paths[b_first]) & leading_bits[depth])
-        joined = (runs[a_first] == runs[a_last]) & (runs[b_first] == runs[b_last]) & (groups[a_first] == groups[b_first])
-        alive = (errors <= allowed[depth]) & ~joined
+        uniform = (runs[a_first] == runs[a_last]) & (runs[b_first] == runs[b_last])
+        alive = (errors <= allowed[depth]) & ~(uniform & (groups[a_first] == groups[b_first]))
         if (matched := alive & (depth == 64)).any():
             groups = _unite(groups, a_first[matched], b_first[matched])
             runs = np.cumsum(np.diff(groups, prepend=0) != 0)
@@ -155,7 +155,8 @@ def _split_first(paths: np.ndarray, pairs: np.ndarray, depth: np.ndarray) -> np.
     zeros, ones, other = np.stack([first, last_zero]), np.stack([first_one, last]), np.stack([other_first, other_last])
     # A node that is paired with itself gives three pairs: each child with itself, and the two with each other.
     same = first == other_first
-    children = [(zeros, other, ~same), (ones, other, ~same), (zeros, ones, same), (zeros, zeros, same), (ones, ones, same)]
+    children = [(zeros, other, ~same), (ones, other, ~same)]
+    children += [(zeros, ones, same), (zeros, zeros, same), (ones, ones, same)]
     return np.hstack([np.vstack([a[:, chosen], b[:, chosen]]) for a, b, chosen in children])
 
 

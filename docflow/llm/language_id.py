@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.rows import code_points, map_texts
+from docflow.llm.rows import code_points, for_python, map_texts
 from docflow.operators.ordering import top_per_group
 from docflow.session import bound_arrow_batches
 
@@ -22,17 +22,29 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 _POINT_BITS = 21
 _SPACE = ord(" ")
+_CHARACTERS_PER_COUNT = 1 << 19
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text, ascending, and how often each occurs. A word is a run of letters."""
-    points = code_points(f" {text.lower()} ")
+    padded, step = f" {text.lower()}   ", _CHARACTERS_PER_COUNT
+    blocks = [_count_block(padded[start : start + step + 2]) for start in range(0, len(padded) - 2, step)]
+    if len(blocks) == 1:
+        return blocks[0]
+    grams, counts = map(np.concatenate, zip(*blocks))
+    distinct, place = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
+
+
+def _count_block(block: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start in a block, but for its last two characters, which the next block begins with."""
+    points = code_points(block)
     letter = np.strings.isalpha(points.view("U1"))
     singles = np.where(letter, points, _SPACE).astype(np.int64)
-    pairs = singles[:-1] << _POINT_BITS | singles[1:]
-    triples = pairs[:-1] << _POINT_BITS | singles[2:]
-    grams = np.concatenate([singles[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
-    return np.unique(grams, return_counts=True)
+    pairs = singles[:-2] << _POINT_BITS | singles[1:-1]
+    triples = pairs << _POINT_BITS | singles[2:]
+    first, second = letter[:-2], letter[1:-1]
+    return np.unique(np.concatenate([singles[:-2][first], pairs[first | second], triples[second]]), return_counts=True)
 
 
 class LanguageProfiles:
@@ -89,12 +101,11 @@ def fit_profiles(
             for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 by_language[language].append(text)
             for language, texts in by_language.items():
-                for joined in _joined(texts):
-                    grams, counts = count_ngrams(joined)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
+                grams, counts = count_ngrams(" ".join(texts))
+                yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
     bound_arrow_batches()
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
+    labelled = docs.select(for_python(F.col(lang_col)), for_python(F.col(text_col))).toDF("lang", "text").dropna()
     counts = labelled.mapInArrow(count_batches, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_per_group(totals, ["lang"], [F.desc("count"), "gram"], size)
@@ -103,13 +114,3 @@ def fit_profiles(
     if len(profiles) > max_languages:
         raise ValueError(f"The column {lang_col} names more than {max_languages} languages.")
     return LanguageProfiles(profiles, size)
-
-
-def _joined(texts: list[str], characters: int = 1 << 19) -> Iterator[str]:
-    """The texts joined by spaces into pieces of about so many characters, which are cheaper to count at once."""
-    start = length = 0
-    for end, text in enumerate(texts, 1):
-        length += len(text)
-        if length >= characters or end == len(texts):
-            yield " ".join(texts[start:end])
-            start, length = end, 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import fence, let
 from docflow.llm.rows import KEY, key_columns, packed
-from docflow.operators.joins import attach, sieve
+from docflow.operators.joins import annotate, attach, sieve
 from docflow.session import materialize
 
 WILDCARD = "<*>"
@@ -130,8 +130,9 @@ def _stripped(docs: DataFrame, tree: TemplateTree, id_col: str, text_col: str) -
 
     text = F.col("row")[text_col]
     left = F.when(F.isnull("boilerplate"), text).otherwise(let(F.split(text, "\n"), without_boilerplate))
-    marked = attach(packed(docs, id_col, text_col), find_boilerplate(docs, tree, id_col, text_col), KEY, "row")
-    return marked.select("row", left.alias("text"), F.coalesce(F.array_size("boilerplate"), F.lit(0)).alias("n_removed"))
+    marked = annotate(packed(docs, id_col, text_col), find_boilerplate(docs, tree, id_col, text_col), KEY)
+    n_removed = F.coalesce(F.array_size("boilerplate"), F.lit(0))
+    return marked.select("row", left.alias("text"), n_removed.alias("n_removed"))
 
 
 def report_boilerplate(

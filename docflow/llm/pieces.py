@@ -26,6 +26,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docflow.llm.rows import for_python
 from docflow.models.loading import once_per_worker
 from docflow.session import bound_arrow_batches
 
@@ -177,7 +178,7 @@ class PieceCodec:
             return self._load().encode(texts)
 
         bound_arrow_batches()
-        return encode_pieces(text.cast("string"))
+        return encode_pieces(for_python(text))
 
     def encode_verified(self, text: Column) -> Column:
         """A struct of the ``ids`` and ``round_trip``, whether they decode to exactly the text, as null does to null.
@@ -192,7 +193,7 @@ class PieceCodec:
             return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
         bound_arrow_batches()
-        return encode_and_decode_pieces(text.cast("string"))
+        return encode_and_decode_pieces(for_python(text))
 
     def decode(self, ids: Column) -> Column:
         """The normalised text that the ids stand for, in which U+2581 is a space; null for null.

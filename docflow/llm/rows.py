@@ -40,7 +40,12 @@ def map_texts(text: Column, returns: str, handle: Callable[[list[str | None]], l
         return pa.array(handle(texts.to_pylist()), arrow_type)
 
     on_batch.__name__ = handle.__name__
-    return F.arrow_udf(on_batch, spark_type)(text.cast("string"))
+    return F.arrow_udf(on_batch, spark_type)(for_python(text))
+
+
+def for_python(text: Column) -> Column:
+    """The text with U+FFFD for bytes that are no UTF-8, which Parquet can hold but which would fail a whole batch."""
+    return F.make_valid_utf8(text.cast("string"))
 
 
 def code_points(text: str) -> np.ndarray:

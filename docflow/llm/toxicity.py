@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7
 STRONG_WEIGHT = 0.7
 FOLDS = 4
 _STRETCHED = re.compile(r"(.)\1\1+")
-_ASCII_PUNCTUATION = np.array([chr(code).isprintable() and not chr(code).isalnum() and code != 32 for code in range(129)])
+_ASCII_PUNCTUATION = np.array([chr(code) in string.punctuation for code in range(128)])
 
 
 class Features(NamedTuple):

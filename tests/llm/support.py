@@ -29,7 +29,7 @@ def odd_documents() -> list[tuple]:
         (9003, " \n\t\r\n "),
         (9004, prose(9004, 40_000)),
         (9005, "x" * 100_000),
-        (9006, "😀 日本語 É \x00   İ ß"),
+        (9006, "😀 日本語 É \x00 \u2028 İ ß"),
         (None, prose(9007)),
         (None, None),
         (9008, prose(9008)),

@@ -47,7 +47,8 @@ def overlap(text, items):
 
 
 def check_report(spark, docs, items):
-    report = decontamination.measure_contamination(documents(spark, docs, True), spark.createDataFrame(items, BENCHMARK))
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    report = decontamination.measure_contamination(documents(spark, docs, clashing=True), benchmark)
     found = Counter(
         (doc_id, n_words, n_hit, (*ids,), tuple(at for span in spans for at in range(*span)), contaminated)
         for doc_id, n_words, n_hit, ids, spans, contaminated in report.collect()
@@ -71,6 +72,8 @@ def test_benchmark_beyond_the_broadcast_limit_and_a_hot_passage(spark, at_scale)
     items = ITEMS + [(100 + n, prose(100 + n, 60)) for n in range(25)]
     docs = DOCS[:6] + [(100 + n, f"{ITEM} {prose(100 + n, 30)}") for n in range(30)]
     check_report(spark, docs, items)
+    kept = decontamination.drop_contaminated(documents(spark, docs), spark.createDataFrame(items, BENCHMARK))
+    assert bag(kept) == Counter(row for row in docs if not overlap(row[1], items)[3])
 
 
 def test_colliding_hashes_are_verified_away(spark, monkeypatch):

@@ -63,11 +63,18 @@ def test_memory_of_words_is_bounded(model, library, monkeypatch):
 
 def test_odd_rows(spark, library):
     encoded = jobs.encode_with_check(documents(spark, odd_documents(), clashing=True)).collect()
-    assert [row.piece_ids for row in encoded] == [text if text is None else library.encode(text) for _, text in odd_documents()]
+    expected = [None if text is None else library.encode(text) for _, text in odd_documents()]
+    assert [row.piece_ids for row in encoded] == expected
     assert all(row.round_trip for row in encoded)
     assert jobs.encode_with_check(documents(spark, [])).collect() == []
 
 
+def test_encoding_and_decoding_as_separate_columns(spark):
+    codec, text = pieces.PieceCodec(), F.col("text")
+    both = documents(spark, odd_documents()).select(text, codec.decode(codec.encode(text))).collect()
+    assert all(original == decoded for original, decoded in both)
+
+
 def test_decoding_ids_that_no_text_gives(spark, library):
     hello = library.encode("hello")
     lists = [[1, *hello, 2], [*hello, None, -1, 10**12], [library.piece_to_id("<0xFF>")], [], None]

@@ -40,7 +40,8 @@ def test_many_tiles_with_a_third_of_the_rows_tied(spark, at_scale):
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [-9, 9]), (3, []), (4, None), (5, [1, None]), (None, [5]), (6, [-1, 1, 7])]
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [-9, 9]), (3, []), (6, [-1, 1, 7])]
+    rows += [(4, None), (5, [1, None]), (None, [5])]
     check(spark, rows, rows, 10)
 
 
