@@ -1,4 +1,4 @@
-"""Classifiers over a text's distinct words and word pairs: logistic regression, and for many labels a table of votes."""
+"""Classifiers over a text's words and word pairs: logistic regression, and for many labels a table of votes."""
 
 from __future__ import annotations
 
@@ -134,7 +134,8 @@ class TermVotes:
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the ``predicted`` label of each ``text``; ``key`` identifies a row. Ties go to the first label."""
         uses = rows.select(key, F.explode(terms(F.col("text"))).alias("term"))
-        tallies = attach(uses, self.votes, ["term"], key, "inner").groupBy(key, "label").agg(F.sum("vote").alias("votes"))
+        cast = attach(uses, self.votes, ["term"], key, "inner")
+        tallies = cast.groupBy(key, "label").agg(F.sum("vote").alias("votes"))
         winners = tallies.groupBy(key).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"))
         return rows.join(winners, key, "left")
 

@@ -76,17 +76,18 @@ class UploadCatalog:
             "completed_time": ("success_at", stored["last_success"]),
             "extracted_metadata": ("success_at", stored["last_success"]),
         }
-        log_wins = {name: _is_after(F.col(at).cast(_MARK), mark) for name, (at, mark) in contested.items()}
-        fields = {name: F.when(is_new | log_wins.get(name, False), F.col(name)).otherwise(stored[name]) for name in public}
+        from_log = dict.fromkeys(public, is_new)
+        from_log |= {name: is_new | _is_after(F.col(at).cast(_MARK), mark) for name, (at, mark) in contested.items()}
+        fields = {name: F.when(from_log[name], F.col(name)).otherwise(stored[name]) for name in public}
         merged = (
             changes.join(self._rows_for(changes).select("file_id", F.struct("*").alias("stored")), "file_id", "left")
             .withColumns(fields | {name: stored[name] for name in _MARKS})
-            .where(F.col(DELETED) | (F.struct(*public) != F.struct(*[stored[name] for name in public])))
+            .where(~F.col(DELETED) & (F.struct(*public) != F.struct(*[stored[name] for name in public])))
             .select(*self.table.schema.names, DELETED)
         )
         gone = changes.where(DELETED)
         self._remember(gone)
-        alive = merged.where(~F.col(DELETED)).join(restrict(self.deleted.read(), changes, ["file_id"]), "file_id", "anti")
+        alive = merged.join(restrict(self.deleted.read(), changes, ["file_id"]), "file_id", "anti")
         self.table.upsert(alive.unionByName(gone.select("file_id", DELETED), allowMissingColumns=True), tag)
 
     def mark_queued(self, events: DataFrame) -> None:

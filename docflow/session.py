@@ -99,10 +99,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` for the state of a loop: written as Parquet, so that Spark knows its true size again.
 
-    A checkpoint inherits the size estimate of its plan, which every join of every pass would multiply.
+    A checkpoint inherits the size estimate of its plan, which every join of every pass would multiply. The new folder
+    lasts as long as the application.
     """
     folder = fresh_folder(rows.sparkSession)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    paths.discard_on_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(paths.literal(folder))
 
 

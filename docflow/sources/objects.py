@@ -62,7 +62,7 @@ class ObjectTable:
 class ObjectFolder:
     """Objects at ``<root><bucket>/<key>``, where ``root`` is, say, ``s3://`` or ``file:///mnt/store/``.
 
-    Each task downloads just the objects that were asked for, ``concurrency`` at a time, so nothing is listed or scanned.
+    Each task downloads just the objects that were asked for, ``concurrency`` at a time, and lists nothing.
     """
 
     root: str

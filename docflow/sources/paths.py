@@ -1,4 +1,4 @@
-"""Read-only questions about paths, on any file system that the cluster's Hadoop configuration knows."""
+"""Paths, on any file system that the cluster's Hadoop configuration knows."""
 
 from __future__ import annotations
 
@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def discard_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, location = _locate(spark, path)

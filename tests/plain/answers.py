@@ -196,7 +196,8 @@ def answer_from_built_index(tables):
         wanted, hits = vector(question["question"]), []
         for chunk in collections[question["collection"]]:
             cosine = vector(chunk["text"]) @ wanted / np.linalg.norm(wanted) / np.linalg.norm(vector(chunk["text"]))
-            hits.append(pick(chunk, "path chunk_index page") | {"score": cosine, "preview": chunk["text"][:120] + "..."})
+            shown = {"score": cosine, "preview": chunk["text"][:120] + "..."}
+            hits.append(pick(chunk, "path chunk_index page") | shown)
         sources = [hit for hit in sorted(hits, key=lambda hit: -round(hit["score"], 9))[:5] if hit["score"] >= 0.2]
         lines = [
             f"\n[{i}] {hit['path'].split('/')[-1]} (page {'unknown' if hit['page'] is None else hit['page']})"
@@ -241,9 +242,8 @@ def generate_answers(tables):
 def summarize_answers(tables):
     for query_id, calls in replies_to(tables, "answer", "query_id").items():
         if query_id is not None and (answer := without_echo(calls[0]["reply"])):
-            short = len(sentences(answer)) <= 2
-            made = {"summary": answer if short else central(answer), "method": "unchanged" if short else "key_sentences"}
-            yield {"query_id": query_id, "answer": answer, "error": None} | made
+            summary, method = (central(answer), "key_sentences") if sentences(answer)[2:] else (answer, "unchanged")
+            yield {"query_id": query_id, "answer": answer, "summary": summary, "method": method, "error": None}
 
 
 def central(text):

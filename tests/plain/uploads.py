@@ -85,13 +85,14 @@ def delete_from_live_catalog(tables):
         if event["kind"] == "deleted":
             size = file and dig(objects(tables).get((UPLOAD_BUCKET, file["s3_key"])), "size_bytes")
             verdict = {"found": bool(file), "after_snapshot": file and file["file_id"] not in snapshot}
-            yield pick(event, "event_id file_id") | verdict | pick(file, "user_id status s3_key") | {"freed_bytes": size}
+            removed = pick(file, "user_id status s3_key") | {"freed_bytes": size}
+            yield pick(event, "event_id file_id") | verdict | removed
 
 
 @expects("file_id period")
 def upload_status_history(tables):
     def period(file, number, start):
-        return pick(file, "file_id status") | {"period": number, "valid_from": start, "valid_to": None, "ended_by": None}
+        return pick(file, "file_id status") | {"period": number, "valid_from": start} | pick(None, "valid_to ended_by")
 
     periods = {file["file_id"]: [period(file, 1, None)] for file in tables["uploads"]}
     for event, before, after in replay(tables)[1]:
@@ -298,9 +299,9 @@ def resolve_jobs(tables):
 def fetch_job_objects(tables):
     ready = [job for job in resolve_jobs(tables) if job["outcome"] == "ready"]
     for place, jobs in grouped(ready, lambda job: (job["bucket"], job["s3_key"])).items():
-        row, content = pick(jobs[0], "bucket s3_key") | {"n_deliveries": len(jobs)}, dig(objects(tables).get(place), "content")
-        if content is None:
-            yield row | {"outcome": "archived" if place in objects(tables) else "missing"} | pick(None, "n_bytes sha256")
+        row = pick(jobs[0], "bucket s3_key") | {"n_deliveries": len(jobs), "n_bytes": None, "sha256": None}
+        if (content := dig(objects(tables).get(place), "content")) is None:
+            yield row | {"outcome": "archived" if place in objects(tables) else "missing"}
         else:
             yield row | {"outcome": "fetched", "n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
 

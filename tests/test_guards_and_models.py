@@ -135,8 +135,9 @@ def test_generation_resumes_without_repeating_calls(spark, tmp_path):
 
 def test_a_stopped_generation_keeps_its_finished_commits(spark, tmp_path):
     write_table(tmp_path, "prompts", [{"prompt_id": i, "text": str(i)} for i in range(60)])
+    model = logging_model(tmp_path / "a")
     with stopping_after("completions", 2):
-        answering.generate_answers(spark, tmp_path, tmp_path, model=logging_model(tmp_path / "a"), prompts_per_commit=20)
+        answering.generate_answers(spark, tmp_path, tmp_path, model=model, prompts_per_commit=20)
     assert answering.generate_answers(spark, tmp_path, tmp_path, model=logging_model(tmp_path / "b")).count() == 60
     before, after = prompts_sent(tmp_path / "a"), prompts_sent(tmp_path / "b")
     assert sorted(map(int, before + after)) == list(range(60)) and 0 < len(after) < 30
@@ -148,14 +149,18 @@ def test_feature_width_does_not_depend_on_the_labels(spark):
 
 
 def test_known_names_are_found_without_a_cue(spark):
-    kinds = {"person": ["John", "Smith", "van Dam", "O'Neil", "Will", "Paris"], "place": ["Paris", "Berlin", "St. Ives Bay"]}
-    listed = [(name, kind) for kind, names in kinds.items() for name in names] + [("Customer", "brand"), (None, "place")]
+    listed = [(name, "person") for name in ("John", "Smith", "van Dam", "O'Neil", "Will", "Paris")]
+    listed += [(name, "place") for name in ("Paris", "Berlin", "St. Ives Bay", None)] + [("Customer", "brand")]
     examples = {
-        "John Smith flew from Paris to Berlin.": [("PERSON", "John Smith"), ("LOCATION", "Paris"), ("LOCATION", "Berlin")],
+        "John Smith flew from Paris to Berlin.": [
+            ("PERSON", "John Smith"),
+            ("LOCATION", "Paris"),
+            ("LOCATION", "Berlin"),
+        ],
         "Dear Customer, the Berliner smith will call. Will he? We will see.": [],
         "😀 Ask Will, or Paris O’Neil's son.": [("PERSON", "Will"), ("PERSON", "Paris O’Neil")],
         "JOHN VAN DAM WILL SEE ST. IVES\u00a0BAY": [("PERSON", "JOHN VAN DAM"), ("LOCATION", "ST. IVES\u00a0BAY")],
-        "Mail John@Berlin.example or Dr. Ada Smith": [("EMAIL_ADDRESS", "John@Berlin.example"), ("PERSON", "Ada Smith")],
+        "John@Berlin.example or Dr. Ada Smith": [("EMAIL_ADDRESS", "John@Berlin.example"), ("PERSON", "Ada Smith")],
         "Born 29/02/1986, or 31 June 1990, or 02/29/1988.": [("DATE_TIME", "02/29/1988")],
         "": [],
     }

@@ -95,8 +95,9 @@ def test_a_followed_folder_is_indexed_until_the_stream_is_stopped(spark, tmp_pat
             time.sleep(0.1)
 
     folder = write_files(tmp_path / "in", {"a/first.txt": b"text", "a/.unfinished": b"text"})
+    following = {"follow": True, "poll_seconds": 0.5}
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(JOBS["stream_index_files"], spark, folder, tmp_path / "out", follow=True, poll_seconds=0.5)
+        running = pool.submit(JOBS["stream_index_files"], spark, folder, tmp_path / "out", **following)
         try:
             wait_for_batch(0)
             (folder / "a/second.txt").hardlink_to(folder / "a/.unfinished")

@@ -49,7 +49,7 @@ def test_no_file_of_a_tree_is_passed_over_or_confused_with_another(spark, tmp_pa
     names = ["x.txt", "notes/x.txt", "a/_faq.txt", "a/.hidden.txt", "_drafts/[1] *.txt", "a/k=v/x:y.txt"]
     root = write_files(tmp_path / "notes", {"a/empty.txt": b""} | {name: name.encode() for name in names})
     expected = {"a/empty.txt": "", "./x.txt": "x.txt"} | {name: name for name in names[1:]}
-    assert sorted((row.path, row.text) for row in corpus.scan_text_files(spark, root).collect()) == sorted(expected.items())
+    assert sorted(corpus.scan_text_files(spark, root).select("path", "text").collect()) == sorted(expected.items())
     streamed = stream_index_files(spark, root, tmp_path / "out", files_per_batch=4).collect()
     assert sorted((row.path, row.n_chars) for row in streamed) == sorted((p, len(t)) for p, t in expected.items())
     assert len(list(tmp_path.glob("out/index/commit=*"))) == 2
@@ -103,7 +103,8 @@ def test_a_real_store_gives_what_the_table_does_and_a_failed_fetch_fails_alone(s
     expected = [row | {"outcome": row["outcome"].replace("archived", "missing")} for row in others]
     expected.append(broken | {"outcome": "failed", "n_bytes": None, "sha256": None})
     store = ObjectFolder(f"{tmp_path.as_uri()}/")
-    assert_same_rows(rows_of(processing.fetch_job_objects(spark, tables.folder, store=store)), expected, "bucket s3_key")
+    fetched = processing.fetch_job_objects(spark, tables.folder, store=store)
+    assert_same_rows(rows_of(fetched), expected, "bucket s3_key")
     assert processing.extract_by_mime(spark, tables.folder, store=store).where("not failed").count() > 0
 
 
