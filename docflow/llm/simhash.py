@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docflow.llm.components import connected_components
 from docflow.llm.hamming import link_fingerprints
 from docflow.llm.rows import KEY, key_columns, map_texts, packed
-from docflow.operators.joins import lookup
+from docflow.operators.joins import annotate, lookup
 from docflow.session import stage
 
 SHINGLE_WORDS = 4
@@ -49,7 +49,9 @@ def _majority_bits(words: list[bytes], shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str):
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
     """The documents' ids with their fingerprints, and each distinct fingerprint's ``root`` and ``first`` document."""
     signed = stage(
         docs.select(
@@ -90,7 +92,10 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one unchanged row of each group of near-duplicates: one with the smallest id, null ids coming last."""
-    _, members = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    signed, members = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     keepers = members.groupBy("root").agg(F.min("first").alias("first")).select(*[f"first.{name}" for name in KEY])
-    # Repeated rows are reduced before the one shuffle of the texts, which the join then reuses.
-    return packed(docs, id_col, text_col).dropDuplicates(list(KEY)).join(keepers, list(KEY), "semi").select("row.*")
+    verdicts = signed.groupBy(*KEY).count().join(keepers.withColumn("keep", F.lit(True)), list(KEY), "left")
+    # Most documents are alone in their group and need no verdict, so their texts stay where they are.
+    exceptions = verdicts.where("keep is null or count > 1").select(*KEY, F.col("keep").isNotNull().alias("keep"))
+    marked = annotate(packed(docs, id_col, text_col), exceptions, KEY)
+    return marked.where("keep is null").union(marked.where("keep").dropDuplicates(list(KEY))).select("row.*")
