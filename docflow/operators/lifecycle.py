@@ -60,7 +60,7 @@ def summarize(events: DataFrame) -> DataFrame:
 
 
 def changes(snapshot: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The current row of each summarised file that exists or existed, flagged ``DELETED`` if it is gone.
+    """The current row of each summarised file, flagged ``DELETED`` if it is gone or never ``existed``.
 
     ``status_at``, ``error_at`` and ``success_at`` say when the log last set those fields, and are null if it never did.
     """
@@ -90,7 +90,7 @@ def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
     times = [effect(f"last_{name}", "at", F.lit(None)).alias(f"{name}_at") for name in ("status", "error", "success")]
     return (
         summaries.join(snapshot.withColumn("_old", F.lit(True)), "file_id", how)
-        .where(is_old | reject_reason(request).isNull())
+        .withColumn("existed", is_old | reject_reason(request).isNull())
         .withColumns({name: F.when(is_old, F.col(name)).otherwise(new) for name, new in as_registered.items()})
         .withColumns(
             {
@@ -98,10 +98,10 @@ def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
                 "error": effect("last_error", "value", F.col("error")),
                 "completed_time": effect("last_success", "at.event_time", F.col("completed_time")),
                 "extracted_metadata": effect("last_success", "value", F.col("extracted_metadata")),
-                DELETED: effect("last_deletion", "value", F.lit(False)),
+                DELETED: effect("last_deletion", "value", F.lit(False)) | ~F.col("existed"),
             }
         )
-        .select(*columns_of("uploads"), DELETED, *times)
+        .select(*columns_of("uploads"), DELETED, "existed", *times)
     )
 
 

@@ -62,13 +62,16 @@ class UploadCatalog:
             self.merge(lifecycle.changes(snapshot, lifecycle.summarize(events)))
         else:
             decisive = lifecycle.summarize(events.where("kind in ('requested', 'deleted')"))
-            self._remember(lifecycle.changes(snapshot, decisive).where(DELETED))
+            self._remember(lifecycle.changes(snapshot, decisive).where(f"existed and {DELETED}"))
             self.table.overwrite(lifecycle.current_catalog(snapshot, events))
 
     def merge(self, changes: DataFrame, tag: str = "") -> None:
-        """Apply ``lifecycle.changes`` field by field. A field keeps what a later job, retry or transfer gave it."""
-        changes, public = materialize(changes), columns_of("uploads")
-        stored, is_new = F.col("stored"), F.isnull("stored")
+        """Apply ``lifecycle.changes`` field by field. A field keeps what a later job, retry or transfer gave it.
+
+        A request that arrives late may be a file's earliest. It then replaces the file's own fields, or, if it is
+        rejected, takes the file out again.
+        """
+        changes, public, stored = materialize(changes), columns_of("uploads"), F.col("stored")
         touched = F.greatest(stored["last_queued"], stored["last_reset"], stored["last_job"])
         contested = {
             "status": ("status_at", touched),
@@ -76,19 +79,20 @@ class UploadCatalog:
             "completed_time": ("success_at", stored["last_success"]),
             "extracted_metadata": ("success_at", stored["last_success"]),
         }
-        from_log = dict.fromkeys(public, is_new)
-        from_log |= {name: is_new | _is_after(F.col(at).cast(_MARK), mark) for name, (at, mark) in contested.items()}
-        fields = {name: F.when(from_log[name], F.col(name)).otherwise(stored[name]) for name in public}
+        latest = {
+            name: F.when(mark.isNull() | (F.col(at).cast(_MARK) > mark), F.col(name)).otherwise(stored[name])
+            for name, (at, mark) in contested.items()
+        }
+        differs = F.struct(*public) != F.struct(*[stored[name] for name in public])
+        self._remember(changes.where(f"existed and {DELETED}"))
+        removed = restrict(self.deleted.read(), changes, ["file_id"]).select("file_id", F.lit(True).alias("removed"))
         merged = (
             changes.join(self._rows_for(changes).select("file_id", F.struct("*").alias("stored")), "file_id", "left")
-            .withColumns(fields | {name: stored[name] for name in _MARKS})
-            .where(~F.col(DELETED) & (F.struct(*public) != F.struct(*[stored[name] for name in public])))
-            .select(*self.table.schema.names, DELETED)
+            .join(removed, "file_id", "left")
+            .withColumns(latest | {name: stored[name] for name in _MARKS} | {DELETED: F.coalesce("removed", DELETED)})
+            .where(F.when(F.col(DELETED), stored.isNotNull()).otherwise(differs))
         )
-        gone = changes.where(DELETED)
-        self._remember(gone)
-        alive = merged.join(restrict(self.deleted.read(), changes, ["file_id"]), "file_id", "anti")
-        self.table.upsert(alive.unionByName(gone.select("file_id", DELETED), allowMissingColumns=True), tag)
+        self.table.upsert(merged.select(*self.table.schema.names, DELETED), tag)
 
     def mark_queued(self, events: DataFrame) -> None:
         """Set the files of ``queued`` events to ``processing`` and clear their errors, once per event."""

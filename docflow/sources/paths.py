@@ -42,7 +42,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def last_first(spark: SparkSession, glob: str) -> Iterator[str]:
-    """The paths that match a glob, in descending order. Each is fetched from the JVM only when it is asked for."""
+def last_first(spark: SparkSession, glob: str, holding: str | None = None) -> Iterator[str]:
+    """The paths that match a glob, in descending order, and with ``holding`` only the folders that have such a file.
+
+    Each is fetched from the JVM, and looked into, only when it is asked for.
+    """
     file_system, location = _locate(spark, glob)
-    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
+    found = (status.getPath() for status in reversed(file_system.globStatus(location) or []))
+    return (path.toString() for path in found if holding is None or file_system.exists(path.suffix(f"/{holding}")))

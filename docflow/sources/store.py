@@ -145,13 +145,12 @@ class Table:
         """Rewrite the current rows as one folder, so that readers need no older one."""
         return self.overwrite(self.read())
 
-    def _started(self, name: str = "*") -> Iterator[_Commit]:
-        """All writes, finished or not, newest first."""
-        return map(_Commit.at, paths.last_first(self.spark, f"{paths.literal(self.path)}/commit={name}"))
+    def _commits(self, name: str = "*", holding: str | None = None) -> Iterator[_Commit]:
+        """The writes that were started, newest first."""
+        return map(_Commit.at, paths.last_first(self.spark, f"{paths.literal(self.path)}/commit={name}", holding))
 
     def _finished(self, name: str = "*") -> Iterator[_Commit]:
-        """The finished writes, newest first. A write's folder is looked into only when its turn comes."""
-        return (commit for commit in self._started(name) if paths.exists(self.spark, f"{commit.folder}/_SUCCESS"))
+        return self._commits(name, holding="_SUCCESS")
 
     def _tagged(self, tag: str) -> list[_Commit]:
         return [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
@@ -179,7 +178,7 @@ class Table:
             _log.info("%s has the write %s already", self.path, tag)
             return self
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
-        started = (commit.number for commit in self._started())
+        started = (commit.number for commit in self._commits())
         name = "-".join(filter(None, [f"{next(started, 0) + 1:09d}", kind, tag]))
         writer = rows.write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)

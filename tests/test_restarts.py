@@ -13,12 +13,14 @@ from docflow.models.encoders import DEFAULT_ENCODER, ModelEncoder
 from docflow.operators.collections import CollectionStore
 from docflow.schemas import TABLES
 from docflow.sources.store import Table, Workspace
+from tests.odd_rows import ODD_ROWS
 from tests.plain import by, pick
 from tests.plain.uploads import enqueue_finished_uploads
 from tests.support import (
     Tables,
     assert_same_rows,
     logging_model,
+    march,
     prompts_sent,
     rows_of,
     stored,
@@ -81,6 +83,15 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, small, tmp_path, n
         assert len(rows) == len(by(rows, key)) > 0
 
 
+def test_a_request_that_arrives_after_a_later_one_still_decides(spark, tmp_path):
+    log = ODD_ROWS["upload_events"]
+    write_table(tmp_path, "uploads", ODD_ROWS["uploads"])
+    for part, is_late in enumerate([False, True]):
+        write_table(tmp_path, "upload_events", [row for row in log if (row["event_time"] < march(2)) == is_late], part)
+        result = JOBS["stream_upload_catalog"](spark, tmp_path, tmp_path / "out")
+    assert_same_rows(rows_of(result), *expected(Tables(tmp_path), "stream_upload_catalog"))
+
+
 def test_a_watched_folder_indexes_only_what_is_new(spark, tmp_path):
     for path in ("a/first.txt", "b/deep/second.txt"):
         report = JOBS["stream_index_files"](spark, write_files(tmp_path / "in", {path: b"text"}), tmp_path / "out")
