@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor one task."""
+"""Connected components of a graph that is too large for any one machine."""
 
 from __future__ import annotations
 

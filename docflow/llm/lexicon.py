@@ -16,6 +16,8 @@ WORD = re.compile(r"\w++(?:[@$*!]++\w++)*+")
 # A word's first letters stand for its inflections. As a term, a stem ends in a hyphen.
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_WEIGHT = 0.3
+# Anything longer is no word. With the number of terms, this bounds the size of a lexicon.
+MAX_TERM_LENGTH = 64
 # How many of a toxic text's words, worst first, are taken to explain its label.
 WORDS_BLAMED = 4
 
@@ -69,7 +71,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
         sample.select("label", "fold", F.explode(F.array_distinct(F.flatten(F.transform(words, _forms)))).alias("term"))
         .groupBy("term")
         .agg(F.array(*[_assured_share(F.count_if(toxic & used), F.count_if(used)) for used in others]).alias("weights"))
-        .where(F.array_max("weights") >= MIN_WEIGHT)
+        .where((F.array_max("weights") >= MIN_WEIGHT) & (F.length("term") <= MAX_TERM_LENGTH))
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(max_terms)
     )

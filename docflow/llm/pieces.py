@@ -158,8 +158,8 @@ class Segmenter:
 class PieceCodec:
     """Column functions for one SentencePiece model. All are plain scans, and each worker builds its automaton once.
 
-    The driver reads ``model_path``, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names, and the
-    model travels with the tasks.
+    ``model_path``, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names, is read once here. The
+    model travels with the tasks, so executors need no copy of the file.
     """
 
     def __init__(self, model_path: str | None = None, by_merges: bool | None = None):

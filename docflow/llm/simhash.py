@@ -94,8 +94,8 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group of near-duplicates: one with the smallest id, null ids coming last."""
     signed, members = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     keepers = members.groupBy("root").agg(F.min("first").alias("first")).select(*[f"first.{name}" for name in KEY])
-    verdicts = signed.groupBy(*KEY).count().join(keepers.withColumn("keep", F.lit(True)), list(KEY), "left")
-    # Most documents are alone in their group and need no verdict, so their texts stay where they are.
-    exceptions = verdicts.where("keep is null or count > 1").select(*KEY, F.col("keep").isNotNull().alias("keep"))
+    copies = signed.groupBy(*KEY).count().join(keepers.withColumn("keep", F.lit(True)), list(KEY), "left")
+    # Most documents are alone in their group and need no note, so their texts stay where they are.
+    exceptions = copies.where("keep is null or count > 1").select(*KEY, F.col("keep").isNotNull().alias("keep"))
     marked = annotate(packed(docs, id_col, text_col), exceptions, KEY)
     return marked.where("keep is null").union(marked.where("keep").dropDuplicates(list(KEY))).select("row.*")
