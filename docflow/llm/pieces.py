@@ -190,6 +190,7 @@ class PieceCodec:
         def encode_and_decode_pieces(texts: pa.Array) -> pa.Array:
             ids = self._load().encode(texts)
             same = pc.equal(self._load().decode(ids), texts).fill_null(True)
+            pa.default_memory_pool().release_unused()
             return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
         bound_arrow_batches()
