@@ -11,6 +11,8 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,15 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
     draw = F.xxhash64("embedding")
     buckets = points.groupBy(F.pmod(draw, n_cells).cast("int").alias("cell"))
     members = _assign(points, stage(buckets.agg(F.min_by("embedding", draw).alias("embedding"))), width)
-    cells = _summarize(members, width)
+    cells = _summarize(members)
     while True:
         moved = _assign(members, cells.centres, width)
-        after = _summarize(moved, width)
+        after = _summarize(moved)
         _log.info("%d of %d cells used, %d of %d vectors settled", cells.n_used, n_cells, after.n_stayed, n_points)
         outliers = moved.where("distance > 1e-12")
         if cells.n_used < MIN_SHARE_OF_CELLS_USED * n_cells and not outliers.isEmpty():
             members = _assign(points, _reseed(cells.centres, outliers, n_cells), width)
-            cells = _summarize(members, width)
+            cells = _summarize(members)
         elif after.n_stayed < settled_share * n_points:
             members, cells = _assign(points, cells.centres, width), after
         else:
@@ -83,9 +85,9 @@ class _Cells(NamedTuple):
     n_stayed: int
 
 
-def _summarize(members: DataFrame, width: int) -> _Cells:
+def _summarize(members: DataFrame) -> _Cells:
     """The mean of each cell, and how many members are in the cell that they were in before."""
-    mean = F.expr(f"array({', '.join(f'sum(embedding[{i}]) / count(*)' for i in range(width))})")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("embedding")))
     stayed = F.count_if(F.col("cell") == F.col("previous"))
     cells = stage(members.groupBy("cell").agg(mean.alias("embedding"), stayed.alias("n_stayed")))
     n_used, n_stayed = cells.agg(F.count("*"), F.sum("n_stayed")).first()
@@ -93,14 +95,13 @@ def _summarize(members: DataFrame, width: int) -> _Cells:
 
 
 class CellIndex:
-    """Tables ``centres`` and ``cells`` of a workspace; each cell has a folder of its own."""
+    """Tables ``centres`` and ``cells`` of a workspace. A cell's rows lie together, by default in their own folder."""
 
-    def __init__(self, workspace: Workspace, width: int):
+    def __init__(self, workspace: Workspace, width: int, folder_per_cell: bool = True):
         self.width = width
         self.centres = workspace.table("centres", "cell int, embedding array<double>")
-        self.members = workspace.table(
-            "cells", "chunk_id string, embedding array<float>, distance double, cell int", partition_by=["cell"]
-        )
+        schema = "chunk_id string, embedding array<float>, distance double, cell int"
+        self.members = workspace.table("cells", schema, partition_by=["cell"] if folder_per_cell else [])
 
     def is_built_from(self, chunks: DataFrame) -> bool:
         """Whether the last build finished, and was given the very ids and vectors that ``chunks`` has now."""

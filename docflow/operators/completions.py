@@ -16,14 +16,14 @@ from docflow.sources.store import Table
 PROMPTS_PER_COMMIT = 1000
 
 
-def in_commits(rows: DataFrame, key: str, keys_per_commit: int) -> Iterator[DataFrame]:
-    """Cut materialized rows into as many parts as it takes to have about ``keys_per_commit`` keys in each.
+def in_commits(rows: DataFrame, key: str, rows_per_commit: int) -> Iterator[DataFrame]:
+    """Cut materialized rows by their key into as many parts as it takes to have about ``rows_per_commit`` in each.
 
     Each part's results can then be stored before the next one starts. A part is read without reading the others.
     """
-    if keys_per_commit < 1:
+    if rows_per_commit < 1:
         raise ValueError("A commit takes at least one row.")
-    count = math.ceil(rows.select(key).distinct().count() / keys_per_commit)
+    count = math.ceil(rows.count() / rows_per_commit)
     if count <= 1:
         yield rows
         return

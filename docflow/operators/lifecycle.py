@@ -67,9 +67,14 @@ def changes(snapshot: DataFrame, summaries: DataFrame) -> DataFrame:
     return _resolve(snapshot, summaries, "left")
 
 
+def all_files(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """``changes`` after the whole log, together with the files of the snapshot that no event names."""
+    return _resolve(snapshot, summarize(events), "full")
+
+
 def current_catalog(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The catalog after the events that followed its snapshot."""
-    return _resolve(snapshot, summarize(events), "full").where(~F.col(DELETED)).select(*columns_of("uploads"))
+    return all_files(snapshot, events).where(~F.col(DELETED)).select(*columns_of("uploads"))
 
 
 def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:

@@ -61,9 +61,9 @@ class UploadCatalog:
         if self.table.exists():
             self.merge(lifecycle.changes(snapshot, lifecycle.summarize(events)))
         else:
-            decisive = lifecycle.summarize(events.where("kind in ('requested', 'deleted')"))
-            self._remember(lifecycle.changes(snapshot, decisive).where(f"existed and {DELETED}"))
-            self.table.overwrite(lifecycle.current_catalog(snapshot, events))
+            files = materialize(lifecycle.all_files(snapshot, events).select(*snapshot.columns, DELETED, "existed"))
+            self._remember(files.where(f"existed and {DELETED}"))
+            self.table.overwrite(files.where(~F.col(DELETED)).drop(DELETED, "existed"))
 
     def merge(self, changes: DataFrame, tag: str = "") -> None:
         """Apply ``lifecycle.changes`` field by field. A field keeps what a later job, retry or transfer gave it.

@@ -1,6 +1,6 @@
 """Where the bytes of uploaded objects come from: a table that holds them, or the object store itself.
 
-Either way the bytes are used in the task that reads them, and never shuffled.
+Either way the bytes are used in the task that reads them. Only a table of a few megabytes is dealt out first.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docflow.models.loading import describe
 from docflow.operators.joins import lookup, sieve
-from docflow.session import full_parallelism
+from docflow.session import full_parallelism, is_tiny, spread
 from docflow.sources.tables import read_table
 
 _BUCKET = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -52,10 +52,13 @@ class ObjectTable:
         return cls(read_table(spark, data_dir, "stored_objects"))
 
     def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        no_error = F.lit(None).cast("string").alias("fetch_error")
+        added = [F.isnull("content").alias("archived"), no_error, result.alias("result")]
+        if is_tiny(self.objects):
+            return requests.join(spread(self.objects), ["bucket", "s3_key"]).select(*requests.columns, *added)
         keys = ["bucket", "s3_key", "format"]
         picked = sieve(self.objects.withColumn("format", F.explode(F.lit(list(formats)))), requests, keys)
-        state = [F.isnull("content").alias("archived"), F.lit(None).cast("string").alias("fetch_error")]
-        return lookup(requests, picked.select(*keys, *state, result.alias("result")), keys, "file_id", "inner")
+        return lookup(requests, picked.select(*keys, *added), keys, "file_id", "inner")
 
 
 @dataclass(frozen=True)
