@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docflow.functions.evaluation import let
 from docflow.functions.patterns import is_injection
 from docflow.functions.pii import redact
 from docflow.functions.text import fill, has_content, sentences, strip, words
@@ -64,11 +65,19 @@ def build_prompts(
     return with_context.withColumn("prompt", F.when(F.size(hits) > 0 if grounded is None else grounded, prompt))
 
 
-def generate(retrieved: DataFrame, model: LanguageModel, fallback: str = NO_CONTEXT, **prompt_options) -> DataFrame:
+def generate(
+    retrieved: DataFrame,
+    model: LanguageModel,
+    fallback: str = NO_CONTEXT,
+    grounded: Column | None = None,
+    context: Column | None = None,
+) -> DataFrame:
     """``build_prompts``, then add ``answer`` and ``model_error``. Without a prompt, the answer is the ``fallback``."""
-    completed = model.complete(build_prompts(retrieved, **prompt_options), "answer", "query_id")
+    context = retrieval.context(F.col("hits")) if context is None else context
+    # Hits and prompt hold the context already, so it is made again afterwards and not sent through the model's shuffle.
+    completed = model.complete(build_prompts(retrieved, grounded, context).drop("context"), "answer", "query_id")
     answer = F.when(F.col("prompt").isNull(), fallback).otherwise(F.col("reply"))
-    return completed.withColumn("answer", answer).drop("called", "reply")
+    return completed.withColumns({"context": context, "answer": answer}).drop("called", "reply")
 
 
 def answer_with_sources(
@@ -105,9 +114,7 @@ def answer_guarded(
     harmless = retrieve(screened, chunks, k, min_similarity, **options).withColumns(
         {"n_retrieved": F.size(hits), "hits": F.filter(hits, lambda hit: ~is_injection(hit["text"]))}
     )
-    answered = generate(
-        harmless.withColumn("context", retrieval.context(hits)), model, context=redact(F.col("context"))
-    )
+    answered = generate(harmless, model, context=let(retrieval.context(hits), redact))
     outcome = (
         F.when(blocked, "blocked")
         .when(F.size(hits) == 0, "no_context")

@@ -43,6 +43,25 @@ def findings(
     return texts.join(gathered, key).select(key, F.inline(F.transform("spans", with_text)))
 
 
+def redact_findings(texts: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Replace each ``text`` by ``redacted``, with its ``findings`` as tags that name them, and ``n_findings``."""
+    text, spans = F.col("text"), F.col("spans")
+    span = F.struct("start", (F.col("start") + F.length("matched")).alias("end"), "entity")
+    gathered = found.groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+    def resumes_after(place: Column) -> Column:
+        return F.coalesce(F.get(spans, place)["end"], F.lit(1))
+
+    def up_to_tag(one: Column, place: Column) -> Column:
+        gap = F.substring(text, resumes_after(place - 1), one["start"] - resumes_after(place - 1))
+        return F.concat(gap, F.lit("<"), one["entity"], F.lit(">"))
+
+    rest = F.substr(text, resumes_after(F.size(spans) - 1))
+    results = {"redacted": F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest), "n_findings": F.size(spans)}
+    marked = texts.join(gathered, key, "left").withColumn("spans", F.coalesce(spans, F.array()))
+    return marked.withColumns(results).drop("text", "spans")
+
+
 def _disjoint(spans: DataFrame, key: str) -> DataFrame:
     """Drop the spans that overlap a ``certain`` one, and merge the others that overlap or continue a person's name."""
     start, end, certain = F.col("start"), F.col("end"), F.col("certain")

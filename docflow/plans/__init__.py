@@ -58,6 +58,7 @@ JOBS = (
     screening.detect_pii,
     screening.detect_all_pii_entities,
     screening.detect_ticket_entities,
+    screening.redact_support_tickets,
     screening.redact_pii,
     screening.apply_guard_policies,
     screening.apply_custom_fixes,
