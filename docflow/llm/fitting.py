@@ -169,9 +169,9 @@ def lasso_logistic(fired: np.ndarray, labels: np.ndarray, penalty: float) -> tup
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The knots, for ``np.interp``, of the non-decreasing function nearest to the labels; 0.5 without any label."""
+    """The knots, for ``np.interp``, of the non-decreasing function nearest to the labels; 0 without any label."""
     if not len(scores):
-        return np.zeros(1), np.full(1, 0.5)
+        return np.zeros(1), np.zeros(1)
     values, group = np.unique(scores, return_inverse=True)
     blocks: list[tuple[float, float, float, float]] = []
     for value, positives, count in zip(values, np.bincount(group, labels), np.bincount(group)):

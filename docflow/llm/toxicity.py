@@ -138,7 +138,7 @@ def fit_toxicity(
     At most ``max_training_rows`` labelled documents are used, copies counting once, and only their features are
     collected. Besides the listed ``insults``, a lexicon of at most ``max_terms`` terms is learned. No row is judged by
     its own label: its features use the lexicon of the other folds, and the calibration uses the trees of the other
-    folds. With one class every text scores that class, and with no label at all 0.5.
+    folds. With one class every text scores that class, and with no label at all 0, so that nothing is dropped.
     """
     listed = frozenset(word.lower() for word in insults)
     sample = materialize(

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from docflow.llm import hamming, jobs, simhash
 from docflow.llm.components import connected_components
@@ -106,5 +107,17 @@ def test_groups_and_survivors_among_odd_rows(spark):
     assert Counter(row[0] for row in kept) == Counter(doc_id for doc_id, _, first in expected if doc_id == first)
 
 
+def test_hot_copies_and_a_hot_row_on_the_paths_for_large_data(spark, at_scale):
+    distinct = [(n, prose(n)) for n in range(10)]
+    docs = documents(spark, distinct + [(100 + n, prose(1)) for n in range(30)] + [distinct[2]] * 30)
+    assert bag(simhash.drop_near_duplicates(docs)) == Counter(distinct)
+
+
+def test_bytes_that_are_no_text_do_not_fail_their_batch(spark):
+    # The damaged text is made up for the test.
+    found = spark.range(1).select(simhash.fingerprint(F.lit(b"a \xff").cast("string"))).first()[0]
+    assert found % 2**64 == plain_fingerprint("a \ufffd")
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
