@@ -62,9 +62,12 @@ def _configured(spark, settings):
             spark.conf.unset(key)
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def at_scale(spark):
-    """Shrink every size limit, so that small inputs take the paths that are meant for large, skewed ones."""
+    """Shrink every size limit, so that small inputs take the paths that are meant for large, skewed ones.
+
+    That lasts for one test, or for all tests of a class.
+    """
     limits = {
         ROWS_PER_TASK.key: "8",
         BROADCAST_BYTES.key: "0",

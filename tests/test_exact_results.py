@@ -88,15 +88,19 @@ def run(spark, name, data_dir, out_dir):
     return rows
 
 
+def started(request, spark, tables, tmp_path_factory):
+    """A class's selected jobs, started a few at a time, since on these tables each occupies only a core or two."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, spark, name, tables.folder, tmp_path_factory.mktemp(name)) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 class TestResults:
     @pytest.fixture(scope="class")
     @classmethod
     def results(cls, request, spark, tables, tmp_path_factory):
-        """The selected jobs, started a few at a time, since on these tables each occupies only a core or two."""
-        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
-        pool = ThreadPoolExecutor(4)
-        yield {name: pool.submit(run, spark, name, tables.folder, tmp_path_factory.mktemp(name)) for name in names}
-        pool.shutdown(cancel_futures=True)
+        yield from started(request, spark, tables, tmp_path_factory)
 
     @pytest.mark.parametrize("name", [name for name in JOBS if name in PLAIN or name in SQL_KEYS])
     def test_result(self, results, tables, name):
@@ -105,6 +109,12 @@ class TestResults:
         assert_same_rows(results[name].result(), rows, key)
 
 
-@pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_same_result_with_split_keys_and_no_broadcast(spark, tables, at_scale, name):
-    assert_same_rows(rows_of(JOBS[name](spark, tables.folder)), *expected(tables, name))
+class TestLargePlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tables, at_scale, tmp_path_factory):
+        yield from started(request, spark, tables, tmp_path_factory)
+
+    @pytest.mark.parametrize("name", SKEW_SENSITIVE)
+    def test_same_result_with_split_keys_and_no_broadcast(self, results, tables, name):
+        assert_same_rows(results[name].result(), *expected(tables, name))
