@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty
-from docflow.llm.reply_trees import best_branches
+from docflow.llm.reply_trees import ReplyTrees, best_branches, with_contents
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -74,16 +75,21 @@ class ChatTemplate:
 
 
 def format_reply_trees(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1
+    trees: ReplyTrees, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1
 ) -> DataFrame:
-    """One conversation for each branch that ``best_branches`` chooses from the ``messages``.
+    """One conversation for each branch that ``best_branches`` chooses from the ``trees``.
 
     The columns are ``tree_id``, ``branch``, ``branch_score``, ``message_ids``, ``formatted`` and ``loss_spans``: the
     ``start`` (from 0) and ``length``, in code points of ``formatted``, of each text by a trained role. A null role or
     text is empty. A conversation is one value, so a single path must fit in a task, though its tree need not.
     """
+    parts = with_contents(best_branches(trees, per_tree), trees)
+    return reduce(DataFrame.unionByName, [_format_branches(members, template) for members in parts])
+
+
+def _format_branches(members: DataFrame, template: ChatTemplate) -> DataFrame:
     head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    turns = best_branches(messages, per_tree).withColumns({"head": head, "text": template.escape(F.col("text"))})
+    turns = members.withColumns({"head": head, "text": template.escape(F.col("text"))})
     so_far = Window.partitionBy("tree_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     written = F.sum(F.length("head") + F.length("text") + len(template.turn_end)).over(so_far) + len(template.begin)
     start = written - len(template.turn_end) - F.length("text")

@@ -2,51 +2,75 @@
 
 Each self-join doubles how far every message looks towards its root, so a path of a thousand messages takes ten. Only
 ids and scores take part. The branches are ranked once their totals are known, and only the chosen ones are then spelt
-out, by the same jumps in reverse; a tree's paths are never all held at once.
+out, by the same jumps in reverse; a tree's paths are never all held at once. The texts stay where they lie until then.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docflow.operators.joins import lookup
+from docflow.operators.joins import attach_hot, hot_keys, lookup
 from docflow.operators.ordering import number_rows, top_per_group
 from docflow.session import stage
 
 _MESSAGE = ["tree_id", "message_id"]
+_SLOT = ["tree_id", "slot"]
+_CONTENT = ["role", "text"]
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
+class ReplyTrees(NamedTuple):
+    """Messages in two tables, so that the trees can be walked without moving any text.
+
+    ``links`` has one row per message: ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``slot`` and ``nth``.
+    ``contents`` has ``tree_id``, ``slot``, ``role`` and ``text``. A slot is what a scan can tell of a row's place;
+    a message says what the ``nth`` row of its slot does, counted from 1 by role and text.
+    """
+
+    links: DataFrame
+    contents: DataFrame
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """The trees in rows of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+    A null or NaN score counts as 0. A row with a null tree or id is no message. Of rows that share tree and id, the
+    best scored counts, and of those the first by parent, role and text.
+    """
+    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    rows = messages.select(*_MESSAGE, "parent_id", *_CONTENT, score.alias("score")).dropna(subset=_MESSAGE)
+    rows = rows.withColumn("slot", F.struct("message_id", "parent_id", "score"))
+    links = top_per_group(rows.drop(*_CONTENT), _MESSAGE, [F.desc("score"), "parent_id"], 1, "nth")
+    return ReplyTrees(stage(links), rows.select(*_SLOT, *_CONTENT))
+
+
+def as_reply_chains(turns: DataFrame) -> ReplyTrees:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each of which replies to the one before it.
 
-    Every row is a message, also a repeated one. Equal turns are ordered by role, then text; null turns come last.
+    Every row with a ``conv_id`` is a message, also a repeated one. Equal turns are ordered by role, then text; null
+    turns come last.
     """
-    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    numbered = number_rows(rows, [F.asc_nulls_last("turn"), "role", "text"], "message_id", within=["tree_id"])
+    rows = turns.select(F.col("conv_id").alias("tree_id"), F.struct("turn").alias("slot"), *_CONTENT)
+    rows = rows.where("tree_id is not null")
+    places = number_rows(rows.select(*_SLOT), [F.asc_nulls_last("slot.turn")], "message_id", within=["tree_id"])
+    links = number_rows(places, ["message_id"], "nth", within=_SLOT)
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.select(*_MESSAGE, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    return ReplyTrees(stage(links.withColumns({"parent_id": parent, "score": F.lit(0.0)})), rows)
 
 
-def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+def best_branches(trees: ReplyTrees, per_tree: int | None = 1) -> DataFrame:
     """The messages on the ``per_tree`` best root-to-leaf paths of each tree, or on all paths if that is None.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. The result has
-    ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``position`` (from 1), ``message_id``, ``role`` and
-    ``text``. A branch scores the mean of its messages, null and NaN counting as 0; ties go to the longer branch, then
-    to the smaller leaf id.
-
-    A message whose parent is null or missing is a root. One with a null tree or id, or whose ancestors form a cycle, is
-    on no path. Of rows that share tree and id, the best scored counts.
+    The result has ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``position`` (from 1) and
+    ``message_id``. A branch scores the mean of its messages; ties go to the longer branch, then to the smaller leaf id.
+    A message whose parent is null or missing is a root. One whose ancestors form a cycle is on no path.
     """
-    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    named = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, "parent_id", "role", "text", score.alias("score"))
-    messages = stage(top_per_group(named, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1).drop("rank"))
-    rooted, jumps = _climb(messages)
+    rooted, jumps = _climb(trees.links)
 
-    parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
+    parents = trees.links.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = rooted.join(parents, _MESSAGE, "left_anti").withColumn("branch_score", F.col("total") / F.col("position"))
     order = [F.desc("branch_score"), F.desc("position"), "message_id"]
     if per_tree is None:
@@ -57,13 +81,46 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     members = chosen.select("tree_id", F.col("branch").cast("long"), "branch_score", "position", "message_id")
     for level, jump in reversed(list(enumerate(jumps))):
         members = _with_ancestors(members, jump, 2**level)
-    return members.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE).select(*members.columns, "role", "text")
+    return members
+
+
+def with_contents(members: DataFrame, trees: ReplyTrees) -> list[DataFrame]:
+    """The ``members`` of branches with their ``role`` and ``text``, in one or two parts that share no tree.
+
+    The texts of ordinary trees are shuffled once, by tree, so grouping that part by branch takes no further shuffle.
+    Those of hot trees are spread over all tasks by message.
+    """
+    members = members.join(trees.links.select(*_MESSAGE, "slot", "nth"), _MESSAGE)
+    hot = hot_keys(trees.contents, ["tree_id"])
+    if hot is None:
+        return [_filled_by_tree(members, trees.contents)]
+
+    members, contents = (attach_hot(rows, hot, ["tree_id"]) for rows in (stage(members), trees.contents))
+    ways = ((_filled_by_tree, F.isnull("_splits")), (_filled_by_message, F.isnotnull("_splits")))
+    return [fill(*[rows.where(part).drop("_splits") for rows in (members, contents)]) for fill, part in ways]
+
+
+def _filled_by_tree(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Sort each content just before the members that want it. A join would insist on a shuffle by all its keys."""
+    both = contents.unionByName(members, allowMissingColumns=True).repartition("tree_id")
+    contents_first = F.asc_nulls_first("branch")
+    nth = F.row_number().over(Window.partitionBy(*_SLOT).orderBy(contents_first, *_CONTENT))
+    message = Window.partitionBy(*_SLOT, "nth").orderBy(contents_first).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        both.withColumn("nth", F.coalesce("nth", nth))
+        .withColumns({name: F.first(name).over(message) for name in _CONTENT})
+        .where("branch is not null")
+    )
+
+
+def _filled_by_message(members: DataFrame, contents: DataFrame) -> DataFrame:
+    return lookup(members, number_rows(contents, _CONTENT, "nth", within=_SLOT), [*_SLOT, "nth"], "branch", "inner")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each rooted message's ``position`` and ``total`` score; and for n = 0, 1, ... its ``ancestor`` 2**n steps up."""
     parents = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor"))
-    linked = lookup(messages.drop("role", "text"), parents, ["tree_id", "parent_id"], "message_id")
+    linked = lookup(messages, parents, ["tree_id", "parent_id"], "message_id")
     level = stage(linked.selectExpr(*_MESSAGE, "ancestor", "1L as position", "score as total"))
     rooted, jumps, climbing_before = [], [], None
     while True:
