@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -42,11 +42,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def last_first(spark: SparkSession, glob: str, holding: str | None = None) -> Iterator[str]:
-    """The paths that match a glob, in descending order, and with ``holding`` only the folders that have such a file.
+class Matches(Sequence[str]):
+    """The paths that match a glob, in ascending order. Each is fetched from the JVM only when it is asked for."""
 
-    Each is fetched from the JVM, and looked into, only when it is asked for.
-    """
-    file_system, location = _locate(spark, glob)
-    found = (status.getPath() for status in reversed(file_system.globStatus(location) or []))
-    return (path.toString() for path in found if holding is None or file_system.exists(path.suffix(f"/{holding}")))
+    def __init__(self, spark: SparkSession, glob: str):
+        file_system, location = _locate(spark, glob)
+        self._found = file_system.globStatus(location) or []
+
+    def __len__(self) -> int:
+        return len(self._found)
+
+    def __getitem__(self, place: int) -> str:
+        return self._found[place].getPath().toString()

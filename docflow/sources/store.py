@@ -8,6 +8,8 @@ replacing, and an update costs as much as its changes and not as much as the tab
 from __future__ import annotations
 
 import logging
+import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -27,6 +29,12 @@ DELETED = "_deleted"
 # this share of its size. So rewriting never costs more than a fixed multiple of what has changed.
 MAX_PENDING_UPSERTS = 32
 MIN_PENDING_SHARE = 0.1
+# So many appends in a row are copied into one folder, and so many of those again, unless they are large already. A
+# reader then opens a logarithmic number of small folders, however long a stream has run.
+APPENDS_PER_MERGE = 32
+MAX_MERGE_BYTES = 4 * 1024**3
+# The kind of such a copy, which is followed by the number of the first write that it stands for.
+_SINCE = "since"
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -46,6 +54,20 @@ class _Commit(NamedTuple):
         number, kind, *tag = folder.rpartition("/commit=")[2].split("-", 2)
         return cls(int(number), kind, "".join(tag), folder)
 
+    @property
+    def is_merge(self) -> bool:
+        return self.kind.startswith(_SINCE)
+
+    @property
+    def first(self) -> int:
+        """The number of the oldest write whose rows are in this folder."""
+        return int(self.kind.removeprefix(_SINCE)) if self.is_merge else self.number
+
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged, going by the number of writes that it stands for."""
+        return int(math.log(self.number - self.first + 1, APPENDS_PER_MERGE))
+
 
 class Table:
     """A stored table. ``key`` names the columns by which rows are replaced, removed or recognised as known.
@@ -107,7 +129,8 @@ class Table:
 
     def read_after(self, version: int) -> DataFrame:
         """The rows that were written to an append-only table after it had this version."""
-        return self._scan([commit for commit in self._current() if commit.number > version]).select(*self.schema.names)
+        later = [commit for commit in self._current(merged=False) if commit.number > version]
+        return self._scan(later).select(*self.schema.names)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
@@ -121,7 +144,10 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "") -> Table:
         """Add rows."""
-        return self._write(rows, "append", tag)
+        self._write(rows, "append", tag)
+        while run := self._due_for_merge():
+            self._write(self._scan(run).select(*self.schema.names), f"{_SINCE}{run[0].first}", "")
+        return self
 
     def insert_new(self, rows: DataFrame) -> Table:
         """Add the rows whose key is not stored yet."""
@@ -145,25 +171,43 @@ class Table:
         """Rewrite the current rows as one folder, so that readers need no older one."""
         return self.overwrite(self.read())
 
-    def _commits(self, name: str = "*", holding: str | None = None) -> Iterator[_Commit]:
+    def _folders(self, name: str = "*") -> Sequence[str]:
+        return paths.Matches(self.spark, f"{paths.literal(self.path)}/commit={name}")
+
+    def _commits(self, name: str = "*") -> Iterator[_Commit]:
         """The writes that were started, newest first."""
-        return map(_Commit.at, paths.last_first(self.spark, f"{paths.literal(self.path)}/commit={name}", holding))
+        return map(_Commit.at, reversed(self._folders(name)))
+
+    def _is_finished(self, commit: _Commit) -> bool:
+        return paths.exists(self.spark, f"{commit.folder}/_SUCCESS")
 
     def _finished(self, name: str = "*") -> Iterator[_Commit]:
-        return self._commits(name, holding="_SUCCESS")
+        return filter(self._is_finished, self._commits(name))
 
     def _tagged(self, tag: str) -> list[_Commit]:
         return [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
 
-    def _current(self) -> list[_Commit]:
-        """The last full write and all later ones, oldest first."""
-        commits = []
-        for commit in self._finished():
-            commits.append(commit)
-            if commit.kind == "full":
-                break
+    def _current(self, merged: bool = True) -> list[_Commit]:
+        """The last full write and all later ones, oldest first; appends either as ``merged`` or as they were made."""
+        folders, commits = self._folders(), []
+        place = len(folders)
+        while place:
+            place -= 1
+            commit = _Commit.at(folders[place])
+            if (merged or not commit.is_merge) and self._is_finished(commit):
+                commits.append(commit)
+                if commit.kind == "full":
+                    break
+                if commit.is_merge:
+                    place = bisect_left(folders, commit.first, hi=place, key=lambda folder: _Commit.at(folder).number)
         return commits[::-1]
 
+    def _due_for_merge(self) -> list[_Commit]:
+        """The newest ``APPENDS_PER_MERGE`` folders, if all are small appends of one tier; else none."""
+        run = [commit for commit in self._current()[-APPENDS_PER_MERGE:] if commit.kind == "append" or commit.is_merge]
+        alike = len(run) == APPENDS_PER_MERGE and run[0].tier <= run[-1].tier
+        return run if alike and estimated_bytes(self._scan(run)) <= MAX_MERGE_BYTES else []
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         folders = [paths.literal(commit.folder) for commit in commits]
         if self.schema is None:

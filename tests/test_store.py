@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -57,6 +58,37 @@ def test_many_upserts_are_compacted(spark, table, monkeypatch):
     assert all("-full/" in path for path in table.read().inputFiles())
 
 
+def folders_of(frame):
+    return {path.partition("/commit=")[2].partition("/")[0] for path in frame.inputFiles()}
+
+
+def test_appends_are_merged_in_tiers_and_keep_their_tags_and_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 3)
+    table, versions = Table(spark, tmp_path / "run[1]", "key string, value int", partition_by=["value"]), []
+    everything = [(f"{n:02d}", n % 2) for n in range(13)]
+    for row in everything:
+        versions.append(table.append(rows(spark, row), f"batch-{row[0]}").version())
+    table.append(rows(spark, "('replayed', 0)"), "batch-01")
+    assert content(table.read()) == everything and len(folders_of(table.read())) == 3
+    assert content(table.read_tagged("batch-01")) == [everything[1]]
+    assert content(table.read_after(versions[3])) == everything[4:]
+
+
+def test_merged_appends_stay_on_their_side_of_an_upsert(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
+    table.append(rows(spark, "('a', 1)")).append(rows(spark, "('b', 1)")).append(rows(spark, "('c', 1)"))
+    table.delete(rows(spark, "('a', 0), ('c', 0)")).append(rows(spark, "('a', 2)")).append(rows(spark, "('d', 2)"))
+    assert content(table.read()) == [("a", 2), ("b", 1), ("d", 2)]
+
+
+def test_a_stopped_merge_hides_nothing_and_large_appends_are_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
+    monkeypatch.setattr(store, "MAX_MERGE_BYTES", 0)
+    table.append(rows(spark, "('a', 1)")).append(rows(spark, "('b', 1)"))
+    Path(table.path, "commit=000000003-since1").mkdir()
+    assert folders_of(table.read()) == {"000000001-append", "000000002-append"}
+
+
 def test_a_missing_table_without_a_schema_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path / "nothing").read()
