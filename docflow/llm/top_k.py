@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,22 @@ from docflow.session import TILE_ROWS, materialize
 
 # Every pass narrows a query's range by a factor of two to this power.
 BITS_PER_PASS = 10
-_QUERIES_PER_PRODUCT = 128
+# A block weighs at most about as much as ``TILE_ROWS`` vectors of this width. Every row is copied once for each block
+# of the other side, so narrower vectors get longer blocks.
+_FULL_WIDTH = 512
+_SCORES_PER_PRODUCT = 1 << 21
 _LONG = np.iinfo(np.int64)
 
 
+class _Scores(NamedTuple):
+    """Scores by query, then by candidate id. ``query`` is a place in the arrays of ``ranges``."""
+
+    ranges: dict[str, np.ndarray]
+    query: np.ndarray
+    ids: np.ndarray
+    value: np.ndarray
+
+
 def quantise(vector: Column, scale: float) -> Column:
     """Each component as ``floor(scale * x)``. Null if one is null, not finite or too large for a long."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
@@ -45,7 +58,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip_o
 
     def over_tiles(ranges: DataFrame, handle: Callable, schema: str) -> DataFrame:
         def on_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            parts = [handle(*product) for product in _products(asking, offered, skip_own_id)]
+            parts = map(handle, _contenders(asking, offered, k, skip_own_id))
             names = [field.split()[0] for field in schema.split(", ")]
             return pa.table(list(np.hstack([np.empty((len(names), 0), np.int64), *parts])), names)
 
@@ -75,8 +88,9 @@ def _in_blocks(rows: DataFrame) -> tuple[DataFrame, int, float]:
     vector = F.max(F.col("vector").cast("array<long>"))
     unique = materialize(usable.groupBy(F.col("id").cast("long").alias("id")).agg(vector.alias("vector")))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, greatest = unique.agg(F.count("*"), F.max(square)).first()
-    blocks = count // TILE_ROWS.value(rows.sparkSession) + 1
+    count, numbers, greatest = unique.agg(F.count("*"), F.sum(F.size("vector") + 1), F.max(square)).first()
+    tile_rows, cores = TILE_ROWS.value(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max((numbers or 0) // (tile_rows * _FULL_WIDTH) + 1, min(count // tile_rows + 1, cores))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     return unique.withColumn("block", block), blocks, math.sqrt(greatest or 0)
 
@@ -106,41 +120,58 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return matrix
 
 
-def _products(asking: pa.Table, offered: pa.Table, skip_own_id: bool) -> Iterator[tuple]:
-    """For a few queries at a time: their ranges, the candidates' ascending ids, all scores, and which of them count."""
+def _scorer(queries: np.ndarray, candidates: np.ndarray) -> Callable[[slice], np.ndarray]:
+    """A function from some of the queries to all their scores, in the cheapest type that holds every sum exactly."""
+    reach = np.abs(queries, dtype=float).max(initial=0) * np.abs(candidates, dtype=float).sum(axis=1).max()
+    exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**52 else object
+    left, right = queries.astype(exact), candidates.astype(exact).T
+    if exact is object:
+        return lambda some: np.clip(left[some] @ right, _LONG.min, _LONG.max).astype(np.int64)
+    return lambda some: left[some] @ right
+
+
+def _contenders(asking: pa.Table, offered: pa.Table, k: int, skip_own_id: bool) -> Iterator[_Scores]:
+    """Score a whole tile, a few queries at a time, and give the scores that are not known to be below the k-th."""
     if not asking.num_rows or not offered.num_rows:
         return
     offered = offered.sort_by("id")
-    ids, exact = offered["id"].to_numpy(), _matrix(offered["vector"]).T
-    floats = exact.astype(float)
-    reach = np.abs(floats).sum(axis=0).max()
-    for start in range(0, asking.num_rows, _QUERIES_PER_PRODUCT):
-        some = asking.slice(start, _QUERIES_PER_PRODUCT)
-        vectors = _matrix(some["vector"], len(exact))
-        if np.abs(vectors.astype(float)).max(initial=0) * reach < 2**52:
-            scores = (vectors.astype(float) @ floats).astype(np.int64)
-        else:
-            scores = np.clip(vectors.astype(object) @ exact.astype(object), _LONG.min, _LONG.max).astype(np.int64)
-        ranges = {name: some[name].to_numpy()[:, None] for name in ("id", "low", "high", "wanted")}
-        yield ranges, ids, scores, (ranges["id"] != ids) | (not skip_own_id)
-
-
-def _histogram(bits: int) -> Callable:
-    def count(ranges: dict, _: np.ndarray, scores: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    ids, candidates = offered["id"].to_numpy(), _matrix(offered["vector"])
+    score = _scorer(_matrix(asking["vector"], candidates.shape[1]), candidates)
+    step = max(1, _SCORES_PER_PRODUCT // len(ids))
+    for start in range(0, asking.num_rows, step):
+        ranges = {name: asking[name].slice(start, step).to_numpy() for name in ("id", "low", "high", "wanted")}
+        scores = score(slice(start, start + step))
+        floor = ranges["low"].astype(scores.dtype)
+        if len(ids) > k:
+            # Each of k + 1 stretches has a score of at least the least of their maxima, and only one can be its own.
+            maxima = np.maximum.reduceat(scores, np.arange(k + 1) * len(ids) // (k + 1), axis=1)
+            floor = np.maximum(floor, maxima.min(axis=1))
+        query, place = np.divmod(np.flatnonzero(scores >= floor[:, None]), len(ids))
+        if skip_own_id:
+            other = ranges["id"][query] != ids[place]
+            query, place = query[other], place[other]
+        yield _Scores(ranges, query, ids[place], scores[query, place].astype(np.int64))
+
+
+def _histogram(bits: int) -> Callable[[_Scores], np.ndarray]:
+    def count(scores: _Scores) -> np.ndarray:
         """Rows of query id, bin and count. Bins below a tile's own ``wanted`` best scores cannot matter and stay."""
-        inside = eligible & (scores >= ranges["low"]) & (scores <= ranges["high"])
+        ranges, query, _, value = scores
         first_bin, n_bins = ranges["low"] >> bits, 2**BITS_PER_PASS
-        cells = (scores >> bits) - first_bin + np.arange(len(scores))[:, None] * n_bins
-        counts = np.bincount(cells[inside], minlength=len(scores) * n_bins).reshape(-1, n_bins)
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        query, place = np.nonzero((counts > 0) & (above < ranges["wanted"]))
-        return np.stack([ranges["id"][query, 0], first_bin[query, 0] + place, counts[query, place]])
+        cells = ((value >> bits) - first_bin[query] + query * n_bins)[value <= ranges["high"][query]]
+        cells, counts = np.unique(cells, return_counts=True)
+        query, place = np.divmod(cells, n_bins)
+        totals = counts.cumsum()
+        above = totals[np.searchsorted(query, query, "right") - 1] - totals
+        return np.stack([ranges["id"][query], first_bin[query] + place, counts])[:, above < ranges["wanted"][query]]
 
     return count
 
 
-def _reaching(ranges: dict, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+def _reaching(scores: _Scores) -> np.ndarray:
     """Rows of query id, id and score: all above the k-th score, and of those equal to it only as many as can win."""
-    tied = eligible & (scores == ranges["low"])
-    query, place = np.nonzero(eligible & (scores > ranges["low"]) | tied & (tied.cumsum(axis=1) <= ranges["wanted"]))
-    return np.stack([ranges["id"][query, 0], ids[place], scores[query, place]])
+    ranges, query, ids, value = scores
+    wins = value > ranges["low"][query]
+    tied = query[~wins]
+    wins[~wins] = np.arange(len(tied)) - np.searchsorted(tied, tied) < ranges["wanted"][tied]
+    return np.stack([ranges["id"][query[wins]], ids[wins], value[wins]])

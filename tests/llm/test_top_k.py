@@ -50,6 +50,12 @@ def test_scores_too_large_for_floating_point_stay_exact(spark):
     check(spark, rows, rows, 3)
 
 
+@pytest.mark.parametrize("size", [2**12 - 9, 2**12 + 1, 2**25])
+def test_scores_one_apart_are_told_apart_on_both_sides_of_single_precision(spark, size):
+    rows = [(n, [size, n % 7 - 3]) for n in range(30)] + [(30, [-size, 1])]
+    check(spark, rows, rows, 6, skip_own_id=True)
+
+
 @pytest.mark.parametrize(("queries", "candidates"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_find(spark, queries, candidates):
     check(spark, queries, candidates, 5, skip_own_id=True)
