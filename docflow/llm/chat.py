@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty
-from docflow.llm.reply_trees import ReplyTrees, best_branches, with_contents
+from docflow.llm.reply_trees import BRANCH, ReplyTrees, best_branches, with_contents
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -75,23 +75,37 @@ class ChatTemplate:
 
 
 def format_reply_trees(
-    trees: ReplyTrees, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1
+    trees: ReplyTrees,
+    template: ChatTemplate = ChatTemplate(),
+    per_tree: int | None = 1,
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """One conversation for each branch that ``best_branches`` chooses from the ``trees``.
 
-    The columns are ``tree_id``, ``branch``, ``branch_score``, ``message_ids``, ``formatted`` and ``loss_spans``: the
-    ``start`` (from 0) and ``length``, in code points of ``formatted``, of each text by a trained role. A null role or
-    text is empty. A conversation is one value, so a single path must fit in a task, though its tree need not.
+    The columns are ``tree_id``, ``branch``, ``branch_score``, ``part``, ``message_ids``, ``formatted`` and
+    ``loss_spans``: the ``start`` (from 0) and ``length``, in code points of ``formatted``, of each text by a trained
+    role. A null role or text is empty.
+
+    With ``turns_per_row``, a longer conversation goes on in further rows, which give all of it when they are joined in
+    order of ``part`` (from 0), and no task holds a hot path whole. Without it, each path is one row.
     """
-    parts = with_contents(best_branches(trees, per_tree), trees)
-    return reduce(DataFrame.unionByName, [_format_branches(members, template) for members in parts])
+    if turns_per_row is not None and turns_per_row < 1:
+        raise ValueError("A row has at least one turn.")
+    filled = with_contents(best_branches(trees, per_tree), trees)
+    return reduce(DataFrame.unionByName, [_format_branches(members, template, turns_per_row) for members in filled])
+
 
+def _format_branches(members: DataFrame, template: ChatTemplate, turns_per_row: int | None) -> DataFrame:
+    def part_of(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / (turns_per_row or F.col("n_messages")))
 
-def _format_branches(members: DataFrame, template: ChatTemplate) -> DataFrame:
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
+    end = F.when(F.col("part") == part_of("n_messages"), template.end).otherwise("")
     head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    turns = members.withColumns({"head": head, "text": template.escape(F.col("text"))})
-    so_far = Window.partitionBy("tree_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    written = F.sum(F.length("head") + F.length("text") + len(template.turn_end)).over(so_far) + len(template.begin)
+    turns = members.withColumns({"head": head, "text": template.escape(F.col("text")), "part": part_of("position")})
+    in_row = Window.partitionBy("tree_id", "branch", "part").orderBy("position")
+    so_far = in_row.rowsBetween(Window.unboundedPreceding, 0)
+    written = F.sum(F.length("head") + F.length("text") + len(template.turn_end)).over(so_far) + F.length(begin)
     start = written - len(template.turn_end) - F.length("text")
     span = F.struct(start.alias("start"), F.length("text").cast("long").alias("length"))
     turn = F.struct(
@@ -100,23 +114,20 @@ def _format_branches(members: DataFrame, template: ChatTemplate) -> DataFrame:
         F.concat("head", "text", F.lit(template.turn_end)).alias("content"),
         F.when(F.col("role").isin(*template.trained_roles), span).alias("span"),
     )
-    paths = (
-        turns.withColumn("turn", turn)
-        .groupBy("tree_id", "branch", "branch_score")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
-    return paths.select(
+    rows = turns.withColumn("turn", turn).groupBy(*BRANCH, "part")
+    return rows.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "tree_id",
         "branch",
         "branch_score",
+        "part",
         F.col("turns.message_id").alias("message_ids"),
-        F.concat(F.lit(template.begin), F.array_join("turns.content", ""), F.lit(template.end)).alias("formatted"),
+        F.concat(begin, F.array_join("turns.content", ""), end).alias("formatted"),
         F.array_compact("turns.span").alias("loss_spans"),
     )
 
 
 def digest_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted conversations back, for comparing them with their source without moving either.
+    """Read conversations of one row each back, for comparing them with their source without moving either.
 
     Gives ``tree_id``, ``branch``, ``n_turns``, ``turns_sha256`` (of each turn's role and text, with a line feed after
     both), ``loss_chars`` and ``loss_sha256`` (of all text under the loss mask) and ``formatted_chars``.

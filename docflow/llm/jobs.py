@@ -140,10 +140,14 @@ def search_embeddings(
     return hits.withColumnRenamed("id", "vec_id")
 
 
-def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every conversation for fine-tuning, with a loss mask over what the assistant says."""
-    formatted = chat.format_reply_trees(as_reply_chains(read(spark, data_dir, "conversations")))
-    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+def format_conversations(spark: SparkSession, data_dir: str, turns_per_row: int = 10_000) -> DataFrame:
+    """Format every conversation for fine-tuning, with a loss mask over what the assistant says.
+
+    One of more than ``turns_per_row`` turns goes on in further rows, numbered by ``part``.
+    """
+    chains = as_reply_chains(read(spark, data_dir, "conversations"))
+    formatted = chat.format_reply_trees(chains, turns_per_row=turns_per_row)
+    return formatted.select(F.col("tree_id").alias("conv_id"), "part", "formatted", "loss_spans")
 
 
 JOBS = (

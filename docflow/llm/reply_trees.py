@@ -20,6 +20,7 @@ from docflow.session import stage
 _MESSAGE = ["tree_id", "message_id"]
 _SLOT = ["tree_id", "slot"]
 _CONTENT = ["role", "text"]
+BRANCH = ["tree_id", "branch", "branch_score", "n_messages"]
 
 
 class ReplyTrees(NamedTuple):
@@ -64,9 +65,9 @@ def as_reply_chains(turns: DataFrame) -> ReplyTrees:
 def best_branches(trees: ReplyTrees, per_tree: int | None = 1) -> DataFrame:
     """The messages on the ``per_tree`` best root-to-leaf paths of each tree, or on all paths if that is None.
 
-    The result has ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``position`` (from 1) and
-    ``message_id``. A branch scores the mean of its messages; ties go to the longer branch, then to the smaller leaf id.
-    A message whose parent is null or missing is a root. One whose ancestors form a cycle is on no path.
+    The result has ``tree_id``, ``branch`` (its rank, from 1), ``branch_score``, ``n_messages``, ``position`` (from 1)
+    and ``message_id``. A branch scores the mean of its messages; ties go to the longer branch, then to the smaller leaf
+    id. A message whose parent is null or missing is a root. One whose ancestors form a cycle is on no path.
     """
     rooted, jumps = _climb(trees.links)
 
@@ -78,16 +79,17 @@ def best_branches(trees: ReplyTrees, per_tree: int | None = 1) -> DataFrame:
     else:
         chosen = top_per_group(leaves, ["tree_id"], order, per_tree, "branch")
 
-    members = chosen.select("tree_id", F.col("branch").cast("long"), "branch_score", "position", "message_id")
+    chosen = chosen.withColumns({"branch": F.col("branch").cast("long"), "n_messages": F.col("position")})
+    members = chosen.select(*BRANCH, "position", "message_id")
     for level, jump in reversed(list(enumerate(jumps))):
         members = _with_ancestors(members, jump, 2**level)
     return members
 
 
 def with_contents(members: DataFrame, trees: ReplyTrees) -> list[DataFrame]:
-    """The ``members`` of branches with their ``role`` and ``text``, in one or two parts that share no tree.
+    """The ``members`` of branches with their ``role`` and ``text``, in one or two tables that share no tree.
 
-    The texts of ordinary trees are shuffled once, by tree, so grouping that part by branch takes no further shuffle.
+    The texts of ordinary trees are shuffled once, by tree, so grouping them by branch takes no further shuffle.
     Those of hot trees are spread over all tasks by message.
     """
     members = members.join(trees.links.select(*_MESSAGE, "slot", "nth"), _MESSAGE)
@@ -143,4 +145,4 @@ def _with_ancestors(members: DataFrame, jump: DataFrame, steps: int) -> DataFram
     here = F.struct("position", "message_id")
     above = F.struct((F.col("position") - steps).alias("position"), F.col("ancestor").alias("message_id"))
     both = F.when(F.isnull("ancestor"), F.array(here)).otherwise(F.array(here, above))
-    return members.join(jump, _MESSAGE, "left").select("tree_id", "branch", "branch_score", F.inline(both))
+    return members.join(jump, _MESSAGE, "left").select(*BRANCH, F.inline(both))
