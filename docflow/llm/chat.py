@@ -45,8 +45,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string in it. Null counts as empty."""
-        openers = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls]
-        return F.regexp_replace(or_empty(text), "|".join([r"\\", *openers]), r"$0\\")
+        escaped = [(re.escape(control[0]), re.escape(control[1:])) for control in ("\\", *self.controls)]
+        # One class rules out nearly every character before any of the alternatives is tried.
+        openers = "".join(sorted({first for first, _ in escaped}))
+        alternatives = "|".join(f"(?<={first})(?={rest})" for first, rest in escaped)
+        return F.regexp_replace(or_empty(text), f"[{openers}](?:{alternatives})", r"$0\\")
 
     @staticmethod
     def unescape(text: Column) -> Column:
