@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docflow.functions.patterns import PROFANITY
 from docflow.llm.fitting import BoostedTrees, boost, isotonic
 from docflow.llm.lexicon import WORD, Lexicon, learn_lexicons
-from docflow.llm.rows import code_points, map_texts
+from docflow.llm.rows import code_points, for_python, map_texts
 from docflow.llm.training import labelled_sample
 from docflow.session import materialize
 
@@ -154,7 +154,7 @@ def fit_toxicity(
         pairs = zip(texts.to_pylist(), folds.to_pylist())
         return pa.array([features(text, listed, lexicons[fold]) for text, fold in pairs], pa.list_(pa.float64()))
 
-    measured = sample.select("digest", "label", "fold", out_of_fold_features("text", "fold").alias("features"))
+    measured = sample.withColumn("features", out_of_fold_features(for_python(F.col("text")), "fold")).drop("text")
     table = materialize(measured).orderBy("digest").limit(max_training_rows).toArrow()
     rows = np.array(table["features"].to_pylist()).reshape(table.num_rows, len(Features._fields))
     classes, folds = table["label"].to_numpy(), table["fold"].to_numpy()
