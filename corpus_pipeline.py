@@ -21,10 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, drop the documents that had nothing else, and count ``n_chars`` anew.
 
-    The first text keeps each line. Near copies share all their lines, and would otherwise all be lost here.
+    The first text keeps each line. Near copies share all their lines, and would otherwise all be lost here. Passages
+    must recur as often as other lines: cutting them from a pair of near copies would hide the pair from the next stage.
     """
-    stripped = line_templates.remove_boilerplate(docs, line_templates.TemplateTree(keep_first=True))
-    return stripped.withColumn("n_chars", F.length("text").cast("long"))
+    tree = line_templates.TemplateTree(keep_first=True, passage_tokens=None)
+    return line_templates.remove_boilerplate(docs, tree).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,11 +35,19 @@ class TemplateTree:
     similarity: float = 0.8
     # Whether the text with the smallest id keeps a recurring line, so that no content is lost altogether.
     keep_first: bool = False
+    # A line of more tokens is a passage, which no two texts share by chance: two are enough. None makes no exception.
+    passage_tokens: int | None = 50
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
             raise ValueError("Needs at least two documents, no negative depth and a similarity above 0 and up to 1.")
 
+    def least_texts(self, tokens: Column) -> Column:
+        """How many different texts must have a line's template for it to recur."""
+        if self.passage_tokens is None:
+            return F.lit(self.min_documents)
+        return F.when(F.size(tokens) > self.passage_tokens, 2).otherwise(self.min_documents)
+
     def leaf(self, tokens: Column) -> Column:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
 
@@ -71,19 +79,20 @@ def find_boilerplate(
         .where(F.col("line").rlike(r"\S"))
         .withColumn("wording", F.xxhash64("line"))
     )
-    parsed = lines.withColumn("tokens", line_tokens(F.col("line")))
-    hashes = {"leaf": tree.leaf(F.col("tokens")), "shape": F.xxhash64("tokens")}
-    occurrences = materialize(parsed.withColumns(hashes).drop("line", "tokens"))
+    parsed, tokens = lines.withColumn("tokens", line_tokens(F.col("line"))), F.col("tokens")
+    traits = {"leaf": tree.leaf(tokens), "shape": F.xxhash64(tokens), "least_texts": tree.least_texts(tokens)}
+    occurrences = materialize(parsed.withColumns(traits).drop("line", "tokens"))
 
     templated = attach(occurrences, _generalise(lines, occurrences, tree), ["shape"], "key_id").select(
-        *KEY, "copy", "number", F.coalesce("template", "shape").alias("template")
+        *KEY, "copy", "number", "least_texts", F.coalesce("template", "shape").alias("template")
     )
     recurring = (
-        templated.groupBy("template", "copy")
+        templated.groupBy("template", "least_texts", "copy")
         .agg(F.min("key_id").alias("key_id"))
-        .groupBy("template")
+        .groupBy("template", "least_texts")
         .agg(F.count("*").alias("texts"), F.min(F.struct("key_id", "copy"))["copy"].alias("first_copy"))
-        .where(F.col("texts") >= tree.min_documents)
+        .where("texts >= least_texts")
+        .select("template", "first_copy")
     )
     found = attach(templated, recurring, ["template"], "key_id", "inner")
     if tree.keep_first:

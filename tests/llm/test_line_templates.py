@@ -36,7 +36,8 @@ def plain_report(rows, tree=TemplateTree()) -> Counter:
         support.update(dict.fromkeys(fields(shape), len(texts)))
     for shape, texts in texts_with.items():
         recurrence[template(shape)] |= texts
-    gone = {shape for shape in texts_with if len(recurrence[template(shape)]) >= tree.min_documents}
+    needed = {shape: 2 if len(shape) > tree.passage_tokens else tree.min_documents for shape in texts_with}
+    gone = {shape for shape in texts_with if len(recurrence[template(shape)]) >= needed[shape]}
 
     def result(doc_id, text):
         lines = [] if text is None else text.split("\n")
@@ -82,6 +83,14 @@ def test_first_text_can_keep_its_lines_and_emptied_documents_go(spark):
     assert Counter(row[0] for row in kept.elements()) == Counter(key for key, _ in PAGES + OTHERS if key != 52)
 
 
+def test_a_passage_recurs_in_two_texts_but_not_in_two_copies(spark):
+    passage, shorter = prose(100, 51), prose(101, 50)
+    rows = [(n, f"{prose(n)}\n{passage}\n{shorter}") for n in (1, 2)] + [(n, prose(102, 80)) for n in (3, 4)]
+    stripped = [(n, f"{prose(n)}\n{shorter}") for n in (1, 2)]
+    assert bag(remove_boilerplate(documents(spark, rows))) == Counter(stripped + rows[2:])
+    assert bag(remove_boilerplate(documents(spark, rows), TemplateTree(passage_tokens=None))) == Counter(rows)
+
+
 def test_job_agrees_with_the_plain_version(spark, samples):
     rows = [tuple(row.values()) for row in ask_duckdb(samples / "sf0.01", "SELECT doc_id, text FROM documents")]
     assert bag(jobs.strip_boilerplate(spark, str(samples / "sf0.01"))) == plain_report(rows)
