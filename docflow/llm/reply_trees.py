@@ -82,7 +82,9 @@ def best_branches(trees: ReplyTrees, per_tree: int | None = 1) -> DataFrame:
     chosen = chosen.withColumns({"branch": F.col("branch").cast("long"), "n_messages": F.col("position")})
     members = chosen.select(*BRANCH, "position", "message_id")
     for level, jump in reversed(list(enumerate(jumps))):
-        members = _with_ancestors(members, jump, 2**level)
+        # A message is on no more branches than are chosen, so only without a limit can it be a hot key.
+        jumped = members.join(jump, _MESSAGE, "left") if per_tree else lookup(stage(members), jump, _MESSAGE, "branch")
+        members = _with_ancestors(jumped, 2**level)
     return members
 
 
@@ -140,9 +142,9 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         level, climbing_before = stage(joined.select(*_MESSAGE, "above.ancestor", *sums)), count
 
 
-def _with_ancestors(members: DataFrame, jump: DataFrame, steps: int) -> DataFrame:
-    """Add to each branch the message ``steps`` above each of its members, where there is one."""
+def _with_ancestors(members: DataFrame, steps: int) -> DataFrame:
+    """Add to each branch the ``ancestor`` that is ``steps`` above each of its members, where there is one."""
     here = F.struct("position", "message_id")
     above = F.struct((F.col("position") - steps).alias("position"), F.col("ancestor").alias("message_id"))
     both = F.when(F.isnull("ancestor"), F.array(here)).otherwise(F.array(here, above))
-    return members.join(jump, _MESSAGE, "left").select(*BRANCH, F.inline(both))
+    return members.select(*BRANCH, F.inline(both))
