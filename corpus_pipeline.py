@@ -6,10 +6,14 @@ Each stage takes the session, what the stage before it kept, and the folder of i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflow.cli import main
 from docflow.llm import decontamination, jobs, line_templates, simhash
+from docflow.llm.resuming import files_digest, written_once
 from docflow.session import spread, stage
 
 
@@ -52,9 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Results lie in the shared folder until the application ends, or for good under ``out_dir``. Given the same one
+    again, a run skips the stages that have finished on the same input files. Take a new one for another tokenizer.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    inputs = out_dir and files_digest([docs, jobs.read(spark, sf_dir, "labels"), jobs.read(spark, sf_dir, "benchmark")])
+    for name, apply in STAGES:
+        result = partial(apply, spark, docs, sf_dir)
+        docs = written_once(spark, f"{out_dir}/{name}/{inputs}", result) if out_dir else stage(result())
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docflow.llm import jobs
+from docflow.llm.resuming import written_once
 from docflow.session import stage
 from tests.llm.support import CLASHING, documents, odd_documents
 
@@ -45,6 +48,38 @@ def test_whole_run_keeps_most_documents(spark, samples):
     assert 150 < len(encoded) == len({row.doc_id for row in encoded}) < 190 and all(row.round_trip for row in encoded)
 
 
+def test_a_stopped_run_repeats_no_finished_stage_unless_its_input_changed(spark, samples, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(doc_id):
+        def apply(spark, docs, folder):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", apply
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out[1]").collect())
+
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").write_bytes((samples / f"sf0.001/{name}.parquet").read_bytes())
+    documents(spark, [(n, "text") for n in range(4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    with pytest.raises(InterruptedError):
+        kept()
+    assert kept() == kept() == [0, 3] and calls == [1, 2, 2]
+    documents(spark, [(4, "later")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert kept() == [0, 3, 4] and calls == [1, 2, 2, 1, 2]
+
+
+def test_what_an_unfinished_write_left_is_not_read(spark, tmp_path):
+    (tmp_path / "stage-stopped").mkdir()
+    pq.write_table(pa.table({"id": [7]}), tmp_path / "stage-stopped/part-0.parquet")
+    assert written_once(spark, f"{tmp_path}/stage", lambda: spark.range(1)).collect() == [(0,)]
+
+
 def test_empty_tables(spark, samples, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         jobs.read(spark, str(samples / "sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
