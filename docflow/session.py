@@ -38,6 +38,10 @@ _STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their plans, whose generated classes should be compiled once. That takes more than
+    # the usual hundred entries, and one class loader for all sessions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
