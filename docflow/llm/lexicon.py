@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ MIN_WEIGHT = 0.3
 MAX_TERM_LENGTH = 64
 # How many of a toxic text's words, worst first, are taken to explain its label.
 WORDS_BLAMED = 4
+# A text speaks for a stem once for each different word that has it, but no more often than this.
+FORMS_COUNTED = 3
 
 
 class Lexicon:
@@ -44,6 +47,16 @@ def _distinct_words(texts: list[str]) -> list[list[str]]:
     return [list(set(WORD.findall(text.lower()))) for text in texts]
 
 
+def _evidence(texts: list[str]) -> list[str]:
+    """Each text's distinct words, and each of their stems as often as it counts. Joined by spaces, to save memory."""
+
+    def terms(words: set[str]) -> list[str]:
+        stems = Counter([f"{word[:n]}-" for n in STEM_LENGTHS for word in words if len(word) > n])
+        return [*words, *[stem for counted in range(FORMS_COUNTED) for stem, forms in stems.items() if forms > counted]]
+
+    return [" ".join(terms(set(WORD.findall(text.lower())))) for text in texts]
+
+
 def _forms(word: Column) -> Column:
     """The terms that stand for a word: itself and its stems."""
     stems = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("-"))) for n in STEM_LENGTHS]
@@ -60,15 +73,16 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
     """For each fold the lexicon of the other folds, and last that of all; each has at most ``max_terms`` terms.
 
     ``sample`` has a unique ``digest``, ``text``, ``label`` and ``fold``. A term's weight is the share of toxic texts
-    among those that contain it, discounted where they are few. A term must also be the weightiest form of one of
-    the worst words of some toxic text. That keeps out stems that are too short to be safe, and harmless words that
-    merely occur in a much-copied text.
+    among its uses, discounted where those are few; a few texts with several inflections each can establish a stem. A
+    term must also be the weightiest form of one of the worst words of some toxic text. That keeps out stems that are
+    too short to be safe, and harmless words that merely occur in a much-copied text.
     """
     words = map_texts(F.col("text"), "array<string>", _distinct_words)
+    evidence = F.array_remove(F.split(map_texts(F.col("text"), "string", _evidence), " "), "")
     toxic = F.col("label") == 1
     others = [F.col("fold") != left_out for left_out in range(folds + 1)]
     candidates = (
-        sample.select("label", "fold", F.explode(F.array_distinct(F.flatten(F.transform(words, _forms)))).alias("term"))
+        sample.select("label", "fold", F.explode(evidence).alias("term"))
         .groupBy("term")
         .agg(F.array(*[_assured_share(F.count_if(toxic & used), F.count_if(used)) for used in others]).alias("weights"))
         .where((F.array_max("weights") >= MIN_WEIGHT) & (F.length("term") <= MAX_TERM_LENGTH))
