@@ -25,16 +25,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, drop the documents that had nothing else, and count ``n_chars`` anew.
 
-    The first text keeps each line. Near copies share all their lines, and would otherwise all be lost here. Passages
-    must recur as often as other lines: cutting them from a pair of near copies would hide the pair from the next stage.
+    The first text keeps each line. Near copies share all their lines, and would otherwise all be lost here. A text that
+    is mostly shared lines keeps its passages for now: cutting them would hide near copies from the next stage.
     """
-    tree = line_templates.TemplateTree(keep_first=True, passage_tokens=None)
+    return _strip_lines(docs, spare_near_copies=True)
+
+
+def _strip_lines(docs: DataFrame, spare_near_copies: bool) -> DataFrame:
+    tree = line_templates.TemplateTree(keep_first=True, spare_near_copies=spare_near_copies)
     return line_templates.remove_boilerplate(docs, tree).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. All null and blank texts are one group."""
-    return simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
+    """Keep the document with the smallest id of each group. All null and blank texts are one group.
+
+    Texts that kept their passages as likely near copies, and are still here, then lose those that an earlier text has.
+    """
+    kept = stage(simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE))
+    return _strip_lines(kept, spare_near_copies=False)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

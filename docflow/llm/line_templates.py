@@ -37,6 +37,8 @@ class TemplateTree:
     keep_first: bool = False
     # A line of more tokens is a passage, which no two texts share by chance: two are enough. None makes no exception.
     passage_tokens: int | None = 50
+    # Whether a text that mostly consists of shared lines is spared that exception, to be recognised as a near copy.
+    spare_near_copies: bool = False
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
@@ -81,25 +83,40 @@ def find_boilerplate(
     )
     parsed, tokens = lines.withColumn("tokens", line_tokens(F.col("line"))), F.col("tokens")
     traits = {"leaf": tree.leaf(tokens), "shape": F.xxhash64(tokens), "least_texts": tree.least_texts(tokens)}
-    occurrences = materialize(parsed.withColumns(traits).drop("line", "tokens"))
+    occurrences = materialize(parsed.withColumns({**traits, "n_tokens": F.size(tokens)}).drop("line", "tokens"))
 
     templated = attach(occurrences, _generalise(lines, occurrences, tree), ["shape"], "key_id").select(
-        *KEY, "copy", "number", "least_texts", F.coalesce("template", "shape").alias("template")
+        *KEY, "copy", "number", "n_tokens", "least_texts", F.coalesce("template", "shape").alias("template")
     )
-    recurring = (
+    shared = (
         templated.groupBy("template", "least_texts", "copy")
         .agg(F.min("key_id").alias("key_id"))
         .groupBy("template", "least_texts")
         .agg(F.count("*").alias("texts"), F.min(F.struct("key_id", "copy"))["copy"].alias("first_copy"))
-        .where("texts >= least_texts")
-        .select("template", "first_copy")
+        .where("texts > 1" if tree.spare_near_copies else "texts >= least_texts")
+        .select("template", "texts", "first_copy")
     )
-    found = attach(templated, recurring, ["template"], "key_id", "inner")
+    goes = F.col("texts") >= F.col("least_texts")
     if tree.keep_first:
-        found = found.where("copy != first_copy")
+        goes &= F.col("copy") != F.col("first_copy")
+    if tree.spare_near_copies:
+        return _spare_near_copies(attach(templated, shared, ["template"], "key_id"), goes, tree)
+    found = attach(templated, shared, ["template"], "key_id", "inner").where(goes)
     return found.groupBy(*KEY).agg(F.collect_set("number").alias("boilerplate"))
 
 
+def _spare_near_copies(lines: DataFrame, goes: Column, tree: TemplateTree) -> DataFrame:
+    """Each document's ``boilerplate``, which in a near copy is only the lines that ``min_documents`` texts have.
+
+    Those lines aside, a near copy has more words in shared lines than in its own, for which ``texts`` is null.
+    """
+    common, words = F.col("texts") >= tree.min_documents, F.col("n_tokens")
+    near_copy = F.sum(F.when(F.isnull("texts"), -words).when(~common, words)) > 0
+    common_lines, all_lines = (F.collect_set(F.when(chosen, F.col("number"))) for chosen in (goes & common, goes))
+    found = lines.groupBy(*KEY).agg(F.when(near_copy, common_lines).otherwise(all_lines).alias("boilerplate"))
+    return found.where(F.size("boilerplate") > 0)
+
+
 def _generalise(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``shape``, a sequence of tokens, that has enough fields in common with its leaf."""
     shapes = occurrences.groupBy("leaf", "shape").agg(

@@ -11,7 +11,7 @@ import corpus_pipeline
 from docflow.llm import jobs
 from docflow.llm.resuming import written_once
 from docflow.session import stage
-from tests.llm.support import CLASHING, documents, odd_documents
+from tests.llm.support import CLASHING, documents, odd_documents, prose
 
 
 def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, samples):
@@ -43,6 +43,30 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, samples):
     assert len(encoded) == len(kept) and all(row.round_trip for row in encoded)
 
 
+def deduplicated(spark, texts: dict) -> list[dict]:
+    """The texts by id after the stage for lines, and after the one for near-duplicates."""
+    stripped = stage(corpus_pipeline.strip_boilerplate(spark, documents(spark, list(texts.items())), ""))
+    results = stripped.collect(), corpus_pipeline.drop_near_duplicates(spark, stripped, "").collect()
+    assert all(row.n_chars == len(row.text) for rows in results for row in rows)
+    return [{row.doc_id: row.text for row in rows} for rows in results]
+
+
+def test_unrelated_documents_keep_a_passage_once_and_near_copies_are_still_found(spark):
+    # All texts are made up for the test. A line in capitals is another line, but leaves the fingerprint as it is.
+    passage, short_lines = prose(100, 51), "\n".join(prose(n, 20) for n in range(200, 205))
+    texts = {n: f"{prose(n, 80)}\n{passage}" for n in (1, 2)}
+    texts |= {3: f"{prose(3, 200)}\nthe end", 4: f"{prose(3, 200)}\nTHE END"}
+    texts |= {5: f"{short_lines}\n{prose(5)}\nfarewell", 6: f"{short_lines}\n{prose(5)}\nFAREWELL"}
+    stripped, kept = deduplicated(spark, texts)
+    assert stripped == texts | {2: prose(2, 80)}
+    assert kept == {n: stripped[n] for n in (1, 2, 3, 5)}
+
+
+def test_a_mostly_shared_text_that_is_no_near_duplicate_loses_its_passage_too(spark):
+    texts = {n: f"{prose(n, 40)}\n{prose(100)}" for n in (1, 2)} | {3: prose(100)}
+    assert deduplicated(spark, texts) == [texts, {1: texts[1], 2: prose(2, 40)}]
+
+
 def test_whole_run_keeps_most_documents(spark, samples):
     encoded = corpus_pipeline.run(spark, str(samples / "sf0.001")).collect()
     assert 150 < len(encoded) == len({row.doc_id for row in encoded}) < 190 and all(row.round_trip for row in encoded)
