@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import fence, let
@@ -57,7 +57,9 @@ class TemplateTree:
         """The hash of a line's constant fields, given its common ones by falling support; null if those are too few."""
 
         def constants(typical: Column) -> Column:
-            kept = F.filter(common_fields, lambda field: 2 * field["support"] > typical)
+            # Among a few texts, a name that most of them have is still a variable.
+            least = F.least(typical, F.lit(self.min_documents))
+            kept = F.filter(common_fields, lambda field: (2 * field["support"] > typical) & (field["support"] >= least))
             return F.when(typical.isNotNull(), F.xxhash64(kept["field"]))
 
         needed = F.ceil(F.round(n_tokens * self.similarity, 6)).cast("int")
@@ -119,12 +121,13 @@ def _spare_near_copies(lines: DataFrame, goes: Column, tree: TemplateTree) -> Da
 
 def _generalise(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``shape``, a sequence of tokens, that has enough fields in common with its leaf."""
-    shapes = occurrences.groupBy("leaf", "shape").agg(
+    shapes = occurrences.groupBy("leaf", "least_texts", "shape").agg(
         F.count_distinct("copy").alias("texts"), F.min("wording").alias("wording")
     )
     shapes = materialize(shapes)
-    leaves = shapes.groupBy("leaf").agg(F.count("*").alias("shapes"), F.sum("texts").alias("texts"))
-    shared = leaves.where((F.col("shapes") > 1) & (F.col("texts") >= tree.min_documents)).select("leaf")
+    leaves = shapes.groupBy("leaf", "least_texts").agg(F.count("*").alias("shapes"), F.sum("texts").alias("texts"))
+    is_small = F.col("texts") < tree.min_documents
+    shared = leaves.where("shapes > 1 and texts >= least_texts").select("leaf", is_small.alias("small"))
     members = materialize(attach(shapes, shared, ["leaf"], "shape", "inner"))
 
     def field_hashes(tokens: Column) -> Column:
@@ -132,15 +135,28 @@ def _generalise(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) ->
 
     # A shape is parsed from one of its wordings, fetched by a second scan so that the first need not keep any text.
     wordings = sieve(lines.select("wording", "line"), members, ["wording"]).distinct()
-    fields = materialize(
-        members.join(wordings, "wording")
-        .select("leaf", "shape", "texts", field_hashes(line_tokens(F.col("line"))).alias("fields"))
-    ).select("leaf", "shape", "texts", F.size("fields").alias("n_tokens"), F.explode("fields").alias("field"))
-    fields = fields.withColumn("field", F.xxhash64("leaf", "field"))
-    common = fields.groupBy("field").agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
+    parsed = members.join(wordings, "wording").withColumn("fields", field_hashes(line_tokens(F.col("line"))))
+    parsed = materialize(parsed.drop("wording", "line").withColumn("n_tokens", F.size("fields")))
+
+    fields = _fields(parsed.where("not small"))
+    supports = fields.groupBy("field", "least_texts").agg(F.sum("texts").alias("support"))
+    common = supports.where("support >= least_texts").select("field", "support")
+    in_large = attach(fields, common, ["field"], "shape", "inner")
+    # A leaf of a few texts fits one task, so its fields are counted there and never shuffled one by one.
+    support = F.sum("texts").over(Window.partitionBy("leaf", "field"))
+    in_small = _fields(parsed.where("small").repartition("leaf")).withColumn("support", support)
+    return _templates(in_large, tree).union(_templates(in_small.where("support >= least_texts"), tree))
+
+
+def _fields(shapes: DataFrame) -> DataFrame:
+    """One row for each of a shape's ``fields``, as a ``field`` that no other leaf has."""
+    fields = shapes.withColumn("field", F.explode("fields")).drop("fields")
+    return fields.withColumn("field", F.xxhash64("leaf", "field"))
+
+
+def _templates(common_fields: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
-        attach(fields, common, ["field"], "shape", "inner")
-        .groupBy("shape", "n_tokens")
+        common_fields.groupBy("leaf", "shape", "n_tokens")
         .agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("common"))
         .select("shape", tree.template(F.col("common"), F.col("n_tokens")).alias("template"))
         .where("template is not null")

@@ -22,6 +22,7 @@ def plain_report(rows, tree=TemplateTree()) -> Counter:
     for _, text in rows:
         for shape in filter(None, map(tokens_of, (text or "").split("\n"))):
             texts_with[shape].add(text)
+    needed = {shape: 2 if len(shape) > tree.passage_tokens else tree.min_documents for shape in texts_with}
 
     def fields(shape):
         return [(len(shape), shape[: tree.leading_tokens], place, token) for place, token in enumerate(shape)]
@@ -29,14 +30,13 @@ def plain_report(rows, tree=TemplateTree()) -> Counter:
     def template(shape):
         supports = sorted((support[field] for field in fields(shape)), reverse=True)
         typical = supports[math.ceil(round(tree.similarity * len(shape), 6)) - 1]
-        least = max(tree.min_documents, typical // 2 + 1)
+        least = max(needed[shape], min(typical, tree.min_documents), typical // 2 + 1)
         return shape if typical < least else tuple(field for field in fields(shape) if support[field] >= least)
 
     for shape, texts in texts_with.items():
         support.update(dict.fromkeys(fields(shape), len(texts)))
     for shape, texts in texts_with.items():
         recurrence[template(shape)] |= texts
-    needed = {shape: 2 if len(shape) > tree.passage_tokens else tree.min_documents for shape in texts_with}
     gone = {shape for shape in texts_with if len(recurrence[template(shape)]) >= needed[shape]}
 
     def result(doc_id, text):
@@ -91,6 +91,17 @@ def test_a_passage_recurs_in_two_texts_but_not_in_two_copies(spark):
     assert bag(remove_boilerplate(documents(spark, rows), TemplateTree(passage_tokens=None))) == Counter(rows)
 
 
+def test_a_passage_recurs_although_one_word_varies(spark):
+    def texts(seed, n_words, names):
+        line = f"{prose(seed, 30)} {{}} {prose(seed + 50, n_words - 31)}"
+        return [(n, f"{prose(n)}\n{line.format(name)}") for n, name in enumerate(names, seed + 1)]
+
+    passages = texts(100, 51, "AB") + texts(200, 51, "AAB") + texts(300, 51, "ABCD") + texts(400, 51, "AAAAB")
+    shorter = texts(500, 50, "ABCD")
+    stripped = [(n, prose(n)) for n, _ in passages]
+    assert bag(remove_boilerplate(documents(spark, passages + shorter))) == Counter(stripped + shorter)
+
+
 def test_job_agrees_with_the_plain_version(spark, samples):
     rows = [tuple(row.values()) for row in ask_duckdb(samples / "sf0.01", "SELECT doc_id, text FROM documents")]
     assert bag(jobs.strip_boilerplate(spark, str(samples / "sf0.01"))) == plain_report(rows)
