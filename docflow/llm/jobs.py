@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import fence
-from docflow.llm import chat, decontamination, language_id, licenses, line_templates, simhash, top_k
+from docflow.llm import chat, credentials, decontamination, language_id, licenses, line_templates, simhash, top_k
+from docflow.llm.credential_parts import STRONG_KINDS
+from docflow.llm.digests import EMPTY_SHA256, with_running_sha256
 from docflow.llm.pieces import PieceCodec
+from docflow.llm.prefix_trie import PrefixTrie, build_trie
 from docflow.llm.quality import fit_quality
 from docflow.llm.reply_trees import as_reply_chains
+from docflow.llm.structure_repair import COUNTS, repair_conversations, repaired_turns
 from docflow.llm.toxicity import ToxicityModel, fit_toxicity
 from docflow.llm.training import in_fold
 from docflow.session import spread
@@ -114,6 +118,33 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document, and the identifiers and endpoints that belong to them.
+
+    ``spans`` lists all findings as ``kind:start:end``. The counts and ``base_sha256`` cover the strong kinds alone.
+    """
+    strong = [kind.name for kind in STRONG_KINDS]
+
+    def of_kind(*names: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*names))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    return credentials.scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kind(name)).cast("long").alias(f"n_{name}") for name in strong],
+        F.sha2(listed(of_kind(*strong)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the credentials in every document by a tag."""
+    return credentials.redact_secrets(spread(read(spark, data_dir, "documents")))
+
+
 def encode_with_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip``, whether the ids decode to exactly the text."""
     encoded = docs.select("doc_id", PieceCodec(model_path).encode_verified(F.col("text")).alias("encoded"))
@@ -150,6 +181,45 @@ def format_conversations(spark: SparkSession, data_dir: str, turns_per_row: int
     return formatted.select(F.col("tree_id").alias("conv_id"), "part", "formatted", "loss_spans")
 
 
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The figures of every node, and ``ends_sha256``: the digest of the ids that end in it, in order, with commas."""
+    running = with_running_sha256(trie.endings, "node", "conv_id", F.col("conv_id").cast("string"), ",")
+    digests = running.groupBy("node").agg(F.max_by("sha256", "conv_id").alias("ends_sha256"))
+    return trie.nodes.join(digests, "node", "left").fillna(EMPTY_SHA256, ["ends_sha256"]).drop("node", "parent")
+
+
+def measure_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trie of all conversations, and say for every prefix who shares it and what caching it would save."""
+    return describe_trie(build_trie(read(spark, data_dir, "conversations")))
+
+
+def describe_repairs(parts: DataFrame, conversations: DataFrame) -> DataFrame:
+    """One row per ``conv_id`` of ``conversations``: the counts and the audit of its parts, and ``repaired_sha256``.
+
+    That is the digest of its repaired turns as lines of ``role:text``. A conversation without any part counts as empty.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    text = F.when(F.size("turns") > 0, F.array_join(lines, "\n"))
+    running = with_running_sha256(parts, "conv_id", "part", text, "\n", *COUNTS, "audit")
+    listed = running.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
+    return listed.groupBy("conv_id").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS],
+        F.array_join(F.sort_array(F.collect_list(F.struct("part", "audit")))["audit"], "").alias("audit"),
+        F.coalesce(F.max_by("sha256", "part"), F.lit(EMPTY_SHA256)).alias("repaired_sha256"),
+    )
+
+
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the structural faults of every conversation, and list the cheapest edits that would mend them."""
+    turns = read(spark, data_dir, "conversations")
+    return describe_repairs(repair_conversations(turns), turns)
+
+
+def mend_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of every conversation after the cheapest edits that let user and assistant alternate."""
+    return repaired_turns(repair_conversations(read(spark, data_dir, "conversations")))
+
+
 JOBS = (
     score_quality,
     score_toxicity,
@@ -158,7 +228,12 @@ JOBS = (
     group_near_duplicates,
     strip_boilerplate,
     scan_licenses,
+    scan_secrets,
+    redact_secrets,
     encode_documents,
     search_embeddings,
     format_conversations,
+    measure_shared_prefixes,
+    audit_conversations,
+    mend_conversations,
 )

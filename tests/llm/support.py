@@ -43,6 +43,13 @@ def documents(spark, rows, clashing: bool = False):
     return frame.withColumns({name: F.lit(name) for name in CLASHING}) if clashing else frame
 
 
+def turn_table(spark, rows):
+    """Rows of (conv_id, turn, role, text), beside columns whose names the operators use for their own."""
+    clashing = ("place", "part", "block", "rows", "tokens", "node", "state", "high", "cost", "a.b")
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    return frame.withColumns({name: F.lit(name) for name in clashing})
+
+
 def bag(frame) -> Counter:
     """The rows as tuples, each with how often it occurs."""
     return Counter(tuple(row.values()) for row in rows_of(frame))
