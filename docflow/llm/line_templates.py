@@ -1,8 +1,12 @@
 """Removing boilerplate lines by the templates that they share, with built-in functions only.
 
 Lines are parsed as a log parser does it (He et al., 2017). A tree of fixed depth sorts them by token count and leading
-tokens, and within a leaf the fields that vary become wildcards. Unlike that parser, this one does not depend on the
-order of the lines: a field is constant if it is about as common in its leaf as most other fields of its line.
+tokens, of which the rarest goes to a wildcard child, and within a leaf the fields that vary become wildcards. Unlike
+that parser, this one does not depend on the order of the lines: a field is constant if it is about as common in its
+leaf as most other fields of its line.
+
+One rule holds for lines of every length: once enough different texts have a template, the text with the smallest id
+keeps its lines and all others lose theirs. So no content leaves the corpus altogether.
 
 A token is a run of characters other than ASCII white space, and one with a digit is a wildcard from the start. Lines,
 leaves and templates travel as 64-bit hashes; tokens leave the scan only for lines that share their leaf.
@@ -21,6 +25,8 @@ from docflow.operators.joins import annotate, attach, sieve
 from docflow.session import materialize
 
 WILDCARD = "<*>"
+# A leaf of no more different lines fits one task, so its fields are counted there and never shuffled one by one.
+_SMALL_LEAF = 256
 
 
 @dataclass(frozen=True)
@@ -28,42 +34,36 @@ class TemplateTree:
     """When lines share a template, and when a template counts as boilerplate."""
 
     # A template recurs if this many different texts have it. Exact copies of a document count once.
-    min_documents: int = 5
-    # The depth of the tree below the token count.
+    min_documents: int = 2
+    # How many of a line's first tokens pick its leaf. One more among them goes to a wildcard child.
     leading_tokens: int = 3
     # The least share of a line's tokens that stay constant in its template.
     similarity: float = 0.8
-    # Whether the text with the smallest id keeps a recurring line, so that no content is lost altogether.
-    keep_first: bool = False
-    # A line of more tokens is a passage, which no two texts share by chance: two are enough. None makes no exception.
-    passage_tokens: int | None = 50
-    # Whether a text that mostly consists of shared lines is spared that exception, to be recognised as a near copy.
-    spare_near_copies: bool = False
+    # A token that some of a template's texts lack, such as a name, is a variable unless this many texts have it.
+    min_constant: int = 5
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
             raise ValueError("Needs at least two documents, no negative depth and a similarity above 0 and up to 1.")
 
-    def least_texts(self, tokens: Column) -> Column:
-        """How many different texts must have a line's template for it to recur."""
-        if self.passage_tokens is None:
-            return F.lit(self.min_documents)
-        return F.when(F.size(tokens) > self.passage_tokens, 2).otherwise(self.min_documents)
+    def paths(self, tokens: Column) -> dict[str, Column]:
+        """The leaves that a line could reach: one for each level at which it might take the wildcard child."""
+        levels = range(self.leading_tokens + 1)
+        kept = {wild: [F.get(tokens, level) for level in levels if level != wild] for wild in levels}
+        return {f"path_{wild}": F.xxhash64(F.size(tokens), F.lit(wild), *kept[wild]) for wild in levels}
 
-    def leaf(self, tokens: Column) -> Column:
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
+    def constants_needed(self, n_tokens: Column) -> Column:
+        return F.ceil(F.round(n_tokens * self.similarity, 6)).cast("int")
 
     def template(self, common_fields: Column, n_tokens: Column) -> Column:
         """The hash of a line's constant fields, given its common ones by falling support; null if those are too few."""
 
         def constants(typical: Column) -> Column:
-            # Among a few texts, a name that most of them have is still a variable.
-            least = F.least(typical, F.lit(self.min_documents))
+            least = F.least(typical, F.lit(self.min_constant))
             kept = F.filter(common_fields, lambda field: (2 * field["support"] > typical) & (field["support"] >= least))
             return F.when(typical.isNotNull(), F.xxhash64(kept["field"]))
 
-        needed = F.ceil(F.round(n_tokens * self.similarity, 6)).cast("int")
-        return let(F.get(common_fields, needed - 1)["support"], constants)
+        return let(F.get(common_fields, self.constants_needed(n_tokens) - 1)["support"], constants)
 
 
 def line_tokens(line: Column) -> Column:
@@ -84,51 +84,41 @@ def find_boilerplate(
         .withColumn("wording", F.xxhash64("line"))
     )
     parsed, tokens = lines.withColumn("tokens", line_tokens(F.col("line"))), F.col("tokens")
-    traits = {"leaf": tree.leaf(tokens), "shape": F.xxhash64(tokens), "least_texts": tree.least_texts(tokens)}
-    occurrences = materialize(parsed.withColumns({**traits, "n_tokens": F.size(tokens)}).drop("line", "tokens"))
+    traits = {"shape": F.xxhash64(tokens), "n_tokens": F.size(tokens), **tree.paths(tokens)}
+    occurrences = materialize(parsed.withColumns(traits).drop("line", "tokens"))
 
     templated = attach(occurrences, _generalise(lines, occurrences, tree), ["shape"], "key_id").select(
-        *KEY, "copy", "number", "n_tokens", "least_texts", F.coalesce("template", "shape").alias("template")
+        *KEY, "copy", "number", F.coalesce("template", "shape").alias("template")
     )
-    shared = (
-        templated.groupBy("template", "least_texts", "copy")
+    recurring = (
+        templated.groupBy("template", "copy")
         .agg(F.min("key_id").alias("key_id"))
-        .groupBy("template", "least_texts")
+        .groupBy("template")
         .agg(F.count("*").alias("texts"), F.min(F.struct("key_id", "copy"))["copy"].alias("first_copy"))
-        .where("texts > 1" if tree.spare_near_copies else "texts >= least_texts")
-        .select("template", "texts", "first_copy")
+        .where(F.col("texts") >= tree.min_documents)
+        .select("template", "first_copy")
     )
-    goes = F.col("texts") >= F.col("least_texts")
-    if tree.keep_first:
-        goes &= F.col("copy") != F.col("first_copy")
-    if tree.spare_near_copies:
-        return _spare_near_copies(attach(templated, shared, ["template"], "key_id"), goes, tree)
-    found = attach(templated, shared, ["template"], "key_id", "inner").where(goes)
+    found = attach(templated, recurring, ["template"], "key_id", "inner").where("copy != first_copy")
     return found.groupBy(*KEY).agg(F.collect_set("number").alias("boilerplate"))
 
 
-def _spare_near_copies(lines: DataFrame, goes: Column, tree: TemplateTree) -> DataFrame:
-    """Each document's ``boilerplate``, which in a near copy is only the lines that ``min_documents`` texts have.
-
-    Those lines aside, a near copy has more words in shared lines than in its own, for which ``texts`` is null.
-    """
-    common, words = F.col("texts") >= tree.min_documents, F.col("n_tokens")
-    near_copy = F.sum(F.when(F.isnull("texts"), -words).when(~common, words)) > 0
-    common_lines, all_lines = (F.collect_set(F.when(chosen, F.col("number"))) for chosen in (goes & common, goes))
-    found = lines.groupBy(*KEY).agg(F.when(near_copy, common_lines).otherwise(all_lines).alias("boilerplate"))
-    return found.where(F.size("boilerplate") > 0)
-
-
 def _generalise(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``shape``, a sequence of tokens, that has enough fields in common with its leaf."""
-    shapes = occurrences.groupBy("leaf", "least_texts", "shape").agg(
-        F.count_distinct("copy").alias("texts"), F.min("wording").alias("wording")
+    paths, n_tokens = list(tree.paths(F.col("tokens"))), F.col("n_tokens")
+    shapes = (
+        occurrences.where(tree.constants_needed(n_tokens) < n_tokens)
+        .groupBy("shape", *paths)
+        .agg(F.count_distinct("copy").alias("texts"), F.min("wording").alias("wording"))
+    )
+    # Of its possible leaves, a shape takes the one that most shapes could reach, and then the latest wildcard.
+    routes = materialize(shapes).select("shape", "texts", "wording", F.posexplode(F.array(paths)).alias("wild", "leaf"))
+    shared = routes.groupBy("leaf").agg(F.count("*").alias("shapes")).where("shapes > 1")
+    members = materialize(
+        attach(routes, shared, ["leaf"], "shape", "inner")
+        .groupBy("shape", "texts", "wording")
+        .agg(F.max(F.struct("shapes", "wild", "leaf")).alias("best"))
+        .select("shape", "texts", "wording", "best.leaf", (F.col("best.shapes") <= _SMALL_LEAF).alias("small"))
     )
-    shapes = materialize(shapes)
-    leaves = shapes.groupBy("leaf", "least_texts").agg(F.count("*").alias("shapes"), F.sum("texts").alias("texts"))
-    is_small = F.col("texts") < tree.min_documents
-    shared = leaves.where("shapes > 1 and texts >= least_texts").select("leaf", is_small.alias("small"))
-    members = materialize(attach(shapes, shared, ["leaf"], "shape", "inner"))
 
     def field_hashes(tokens: Column) -> Column:
         return F.transform(tokens, lambda token, place: F.xxhash64(place, token))
@@ -139,13 +129,12 @@ def _generalise(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) ->
     parsed = materialize(parsed.drop("wording", "line").withColumn("n_tokens", F.size("fields")))
 
     fields = _fields(parsed.where("not small"))
-    supports = fields.groupBy("field", "least_texts").agg(F.sum("texts").alias("support"))
-    common = supports.where("support >= least_texts").select("field", "support")
+    is_common = F.col("support") >= tree.min_documents
+    common = fields.groupBy("field").agg(F.sum("texts").alias("support")).where(is_common)
     in_large = attach(fields, common, ["field"], "shape", "inner")
-    # A leaf of a few texts fits one task, so its fields are counted there and never shuffled one by one.
     support = F.sum("texts").over(Window.partitionBy("leaf", "field"))
     in_small = _fields(parsed.where("small").repartition("leaf")).withColumn("support", support)
-    return _templates(in_large, tree).union(_templates(in_small.where("support >= least_texts"), tree))
+    return _templates(in_large, tree).union(_templates(in_small.where(is_common), tree))
 
 
 def _fields(shapes: DataFrame) -> DataFrame:
@@ -183,7 +172,9 @@ def report_boilerplate(
     """One row per row of ``docs``: its id, its text without boilerplate, ``n_lines`` before and ``n_removed``.
 
     Lines end at line feeds. Blank lines always stay, and so does a line that recurs only within one text. A null text
-    stays null and has no lines. Repeated rows get equal results.
+    stays null and has no lines, and a text of any length is read whole. Exact copies and repeated rows get equal
+    results, and of texts with the same smallest id a hash picks the first. An empty table gives an empty result, and
+    other columns may have any names.
     """
     n_lines = F.coalesce(F.array_size(F.split(F.col("row")[text_col], "\n")), F.lit(0))
     return _stripped(docs, tree, id_col, text_col).select(

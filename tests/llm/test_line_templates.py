@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from docflow.llm import jobs
+from docflow.llm import jobs, line_templates
 from docflow.llm.line_templates import TemplateTree, remove_boilerplate, report_boilerplate
 from tests.llm.support import CLASHING, ask_duckdb, bag, documents, odd_documents, prose
 
@@ -18,30 +18,38 @@ def tokens_of(line: str) -> tuple:
 
 
 def plain_report(rows, tree=TemplateTree()) -> Counter:
-    texts_with, support, recurrence = defaultdict(set), Counter(), defaultdict(set)
-    for _, text in rows:
+    texts_with, support, recurrence, first_id = defaultdict(set), Counter(), defaultdict(set), {}
+    for doc_id, text in rows:
+        first_id[text] = min(first_id.get(text, math.inf), math.inf if doc_id is None else doc_id)
         for shape in filter(None, map(tokens_of, (text or "").split("\n"))):
             texts_with[shape].add(text)
-    needed = {shape: 2 if len(shape) > tree.passage_tokens else tree.min_documents for shape in texts_with}
+
+    def paths(shape):
+        depth = tree.leading_tokens + 1
+        return [(wild, len(shape), shape[:wild] + shape[wild + 1 : depth]) for wild in range(depth)]
+
+    reach = Counter(path for shape in texts_with for path in paths(shape))
 
     def fields(shape):
-        return [(len(shape), shape[: tree.leading_tokens], place, token) for place, token in enumerate(shape)]
+        leaf = max(paths(shape), key=lambda path: (reach[path], path))
+        return [(leaf, place, token) for place, token in enumerate(shape)]
 
     def template(shape):
         supports = sorted((support[field] for field in fields(shape)), reverse=True)
         typical = supports[math.ceil(round(tree.similarity * len(shape), 6)) - 1]
-        least = max(needed[shape], min(typical, tree.min_documents), typical // 2 + 1)
+        least = max(tree.min_documents, min(typical, tree.min_constant), typical // 2 + 1)
         return shape if typical < least else tuple(field for field in fields(shape) if support[field] >= least)
 
     for shape, texts in texts_with.items():
         support.update(dict.fromkeys(fields(shape), len(texts)))
     for shape, texts in texts_with.items():
         recurrence[template(shape)] |= texts
-    gone = {shape for shape in texts_with if len(recurrence[template(shape)]) >= needed[shape]}
+    sharing = {shape: recurrence[template(shape)] for shape in texts_with}
+    keeper = {shape: min(all_, key=first_id.get) for shape, all_ in sharing.items() if len(all_) >= tree.min_documents}
 
     def result(doc_id, text):
         lines = [] if text is None else text.split("\n")
-        kept = [line for line in lines if tokens_of(line) not in gone]
+        kept = [line for line in lines if keeper.get(tokens_of(line), text) == text]
         return doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
     return Counter(result(*row) for row in rows)
@@ -70,36 +78,36 @@ def test_variable_fields_are_generalised_and_all_else_stays(spark):
     report = bag(report_boilerplate(documents(spark, PAGES + OTHERS, clashing=True)))
     assert report == plain_report(PAGES + OTHERS)
     assert report[7, f"{prose(7)}\n\n7 8", 6, 3] == 1
-    assert {doc_id for doc_id, _, _, removed in report if removed} == {*range(1, 25), 52, None}
+    assert {doc_id for doc_id, _, _, removed in report if removed} == {*range(2, 25), 41, 42, 43, 52, None}
 
 
-def test_hot_lines_on_the_paths_for_large_data(spark, at_scale):
+def test_hot_lines_on_the_paths_for_large_data(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF", 4)
     assert bag(report_boilerplate(documents(spark, PAGES + OTHERS[:17]))) == plain_report(PAGES + OTHERS[:17])
 
 
-def test_first_text_can_keep_its_lines_and_emptied_documents_go(spark):
-    kept = bag(remove_boilerplate(documents(spark, PAGES + OTHERS, clashing=True), TemplateTree(keep_first=True)))
+def test_first_text_keeps_its_lines_and_emptied_documents_go(spark):
+    kept = bag(remove_boilerplate(documents(spark, PAGES + OTHERS, clashing=True)))
     assert kept[(1, page(1), *CLASHING)] == 2 and kept[(2, f"{prose(2)}\n\n2 3", *CLASHING)] == 1
     assert Counter(row[0] for row in kept.elements()) == Counter(key for key, _ in PAGES + OTHERS if key != 52)
 
 
-def test_a_passage_recurs_in_two_texts_but_not_in_two_copies(spark):
-    passage, shorter = prose(100, 51), prose(101, 50)
-    rows = [(n, f"{prose(n)}\n{passage}\n{shorter}") for n in (1, 2)] + [(n, prose(102, 80)) for n in (3, 4)]
-    stripped = [(n, f"{prose(n)}\n{shorter}") for n in (1, 2)]
-    assert bag(remove_boilerplate(documents(spark, rows))) == Counter(stripped + rows[2:])
-    assert bag(remove_boilerplate(documents(spark, rows), TemplateTree(passage_tokens=None))) == Counter(rows)
+def test_a_line_of_any_length_in_two_texts_survives_once_and_copies_are_left_alone(spark):
+    shared = "\n".join(prose(100 + n, n) for n in (1, 4, 50, 51, 300))
+    rows = [(n, f"{prose(n)}\n{shared}") for n in (1, 2)] + [(n, prose(102, 80)) for n in (3, 4)]
+    assert bag(remove_boilerplate(documents(spark, rows))) == Counter([rows[0], (2, prose(2)), *rows[2:]])
+    assert bag(remove_boilerplate(documents(spark, rows), TemplateTree(min_documents=3))) == Counter(rows)
 
 
-def test_a_passage_recurs_although_one_word_varies(spark):
-    def texts(seed, n_words, names):
-        line = f"{prose(seed, 30)} {{}} {prose(seed + 50, n_words - 31)}"
+def test_a_line_recurs_whichever_word_varies(spark):
+    def texts(seed, before, after, names):
+        line = f"{prose(seed, before)} {{}} {prose(seed + 50, after)}"
         return [(n, f"{prose(n)}\n{line.format(name)}") for n, name in enumerate(names, seed + 1)]
 
-    passages = texts(100, 51, "AB") + texts(200, 51, "AAB") + texts(300, 51, "ABCD") + texts(400, 51, "AAAAB")
-    shorter = texts(500, 50, "ABCD")
-    stripped = [(n, prose(n)) for n, _ in passages]
-    assert bag(remove_boilerplate(documents(spark, passages + shorter))) == Counter(stripped + shorter)
+    groups = [texts(100 * n, 30, 20, names) for n, names in enumerate(["AB", "AAB", "ABCD", "AAAAB"], 1)]
+    groups += [texts(1000 + 100 * before, before, 8, "ABCDEFGHIJKL") for before in range(5)]
+    expected = [row for first, *others in groups for row in (first, *[(n, prose(n)) for n, _ in others])]
+    assert bag(remove_boilerplate(documents(spark, sum(groups, [])))) == Counter(expected)
 
 
 def test_job_agrees_with_the_plain_version(spark, samples):

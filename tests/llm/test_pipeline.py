@@ -51,20 +51,13 @@ def deduplicated(spark, texts: dict) -> list[dict]:
     return [{row.doc_id: row.text for row in rows} for rows in results]
 
 
-def test_unrelated_documents_keep_a_passage_once_and_near_copies_are_still_found(spark):
+def test_a_shared_passage_survives_once_and_near_duplicates_are_dropped_whole(spark):
     # All texts are made up for the test. A line in capitals is another line, but leaves the fingerprint as it is.
-    passage, short_lines = prose(100, 51), "\n".join(prose(n, 20) for n in range(200, 205))
-    texts = {n: f"{prose(n, 80)}\n{passage}" for n in (1, 2)}
-    texts |= {3: f"{prose(3, 200)}\nthe end", 4: f"{prose(3, 200)}\nTHE END"}
-    texts |= {5: f"{short_lines}\n{prose(5)}\nfarewell", 6: f"{short_lines}\n{prose(5)}\nFAREWELL"}
+    texts = {n: f"{prose(n, 40)}\n{prose(100, 51)}\n{prose(101, 6)}" for n in (1, 2)} | {3: prose(100, 51)}
+    texts |= {4: prose(4, 200), 5: prose(4, 200).upper(), 6: prose(4, 200)}
     stripped, kept = deduplicated(spark, texts)
-    assert stripped == texts | {2: prose(2, 80)}
-    assert kept == {n: stripped[n] for n in (1, 2, 3, 5)}
-
-
-def test_a_mostly_shared_text_that_is_no_near_duplicate_loses_its_passage_too(spark):
-    texts = {n: f"{prose(n, 40)}\n{prose(100)}" for n in (1, 2)} | {3: prose(100)}
-    assert deduplicated(spark, texts) == [texts, {1: texts[1], 2: prose(2, 40)}]
+    assert stripped == {n: texts[n] for n in (1, 4, 5, 6)} | {2: prose(2, 40)}
+    assert kept == {n: stripped[n] for n in (1, 2, 4)}
 
 
 def test_whole_run_keeps_most_documents(spark, samples):
