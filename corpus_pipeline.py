@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic ones, strip boilerplate, keep one of each group of near-duplicates,
 drop those that quote the benchmark, and encode the rest.
 
-Each stage takes the session, what the stage before it kept, and the folder of input tables.
+Each stage takes the session, what the stage before it kept, and the folder of input tables. All of them read texts of
+any length whole and turn an empty table into an empty one. All but the last pass on other columns of any name.
 """
 
 from __future__ import annotations
@@ -18,40 +19,42 @@ from docflow.session import spread, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents calls toxic. A null text is judged as an empty one."""
+    """Drop what the model of the folder's labelled documents calls toxic.
+
+    A null text is judged as an empty one, and repeated rows share their fate.
+    """
     return spread(docs).where(jobs.train_toxicity(spark, sf_dir).score(F.col("text")) < jobs.THRESHOLD)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, drop the documents that had nothing else, and count ``n_chars`` anew.
 
-    The first text keeps each line. Near copies share all their lines, and would otherwise all be lost here. A text that
-    is mostly shared lines keeps its passages for now: cutting them would hide near copies from the next stage.
+    The text with the smallest id keeps each line, in all its exact copies and repeated rows. Null and blank texts stay.
     """
-    return _strip_lines(docs, spare_near_copies=True)
-
-
-def _strip_lines(docs: DataFrame, spare_near_copies: bool) -> DataFrame:
-    tree = line_templates.TemplateTree(keep_first=True, spare_near_copies=spare_near_copies)
-    return line_templates.remove_boilerplate(docs, tree).withColumn("n_chars", F.length("text").cast("long"))
+    return line_templates.remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. All null and blank texts are one group.
+    """Keep, unchanged, the document with the smallest id of each group, and once only if its row is repeated.
 
-    Texts that kept their passages as likely near copies, and are still here, then lose those that an earlier text has.
+    All null and blank texts are one group.
     """
-    kept = stage(simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE))
-    return _strip_lines(kept, spare_near_copies=False)
+    return simhash.drop_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that take a twentieth or more of their words from the benchmark. Null texts stay."""
+    """Drop the documents that take a twentieth or more of their words from the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its SentencePiece ids, null for a null text, and say whether they decode to the text."""
+    """Give each row, also a repeated one, its SentencePiece ids, and say whether they decode to the text.
+
+    A null text has null ids, and an empty one has none.
+    """
     return jobs.encode_with_check(spread(docs))
 
 
