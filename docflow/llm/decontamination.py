@@ -5,13 +5,13 @@ document lies. Only the hits are shuffled, and each is verified word for word, s
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased. A window is ``n``
 consecutive words of an item, or all its words if it has fewer. A null text has no words. Repeated items count once,
-and every document row gets its own result, also if its id is null or repeated.
+and every document row gets its own result, also if its id is null or repeated. Texts of any length are read whole. No
+documents give no rows, an empty benchmark contaminates nothing, and other columns may have any names.
 """
 
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty
 from docflow.llm.rows import KEY, key_columns, packed
-from docflow.operators.joins import annotate, attach
+from docflow.operators.joins import annotate, attach, sieve
 from docflow.session import BROADCAST_BYTES, materialize
 
 WINDOW_WORDS = 13
@@ -28,9 +28,9 @@ CONTAMINATED_PERCENT = 5
 
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
-# What a window weighs in the two broadcast sets together, and the fewest windows that one scan looks for.
+# What a window weighs in the two broadcast sets together, and the fewest windows that those have room for.
 _BROADCAST_BYTES_PER_WINDOW = 48
-_MIN_WINDOWS_PER_SCAN = 1024
+_MIN_ROOM = 1024
 
 
 def normalised_words(text: Column) -> Column:
@@ -53,20 +53,32 @@ def benchmark_windows(benchmark: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _scan(docs: DataFrame, windows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The places whose words hash like one of the windows: ``KEY``, ``start`` (from 0), ``length`` and ``window``."""
-    tokens = F.split("window", " ")
+    """The places whose words hash like one of the windows: ``KEY``, ``start`` (from 0), ``length`` and ``window``.
+
+    A set beyond the broadcast limit is sent as a Bloom filter, which lets more places through and loses none.
+    """
+    room = max(_MIN_ROOM, BROADCAST_BYTES.value(docs.sparkSession) // _BROADCAST_BYTES_PER_WINDOW)
+    tokens, window = F.split("window", " "), F.slice("words", F.col("start") + 1, F.col("length"))
+    count, n_lengths = windows.agg(F.count("*"), F.count_distinct(F.size(tokens))).first()
+
+    def opening(word: Column) -> Column:
+        return F.xxhash64(word) if count <= room else F.pmod(F.xxhash64(word), F.lit(room // n_lengths + 1))
+
     # The first word says which lengths are worth hashing at a place, so that short items cost no pass of their own.
-    openings = windows.select(F.xxhash64(tokens[0]).alias("opening"), F.size(tokens).alias("length")).distinct()
-    hashes = windows.select(F.xxhash64(tokens).alias("hash")).distinct()
-    window = F.slice("words", F.col("start") + 1, F.col("length"))
-    return (
+    openings = windows.select(opening(tokens[0]).alias("opening"), F.size(tokens).alias("length")).distinct()
+    places = (
         docs.select(*key_columns(id_col, text_col), normalised_words(F.col(text_col)).alias("words"))
         # An inner explode would make Spark split every text a second time, to skip the empty ones.
         .select(*KEY, "words", F.posexplode_outer("words").alias("start", "word"))
-        .join(F.broadcast(openings), F.xxhash64("word") == F.col("opening"))
-        .join(F.broadcast(hashes), F.xxhash64(window) == F.col("hash"), "left_semi")
-        .select(*KEY, "start", F.size(window).alias("length"), F.array_join(window, " ").alias("window"))
+        .join(F.broadcast(openings), opening(F.col("word")) == F.col("opening"))
+        .withColumn("hash", F.xxhash64(window))
     )
+    hashes = windows.select(F.xxhash64(tokens).alias("hash"))
+    if count <= room:
+        suspects = places.join(F.broadcast(hashes.distinct()), "hash", "left_semi")
+    else:
+        suspects = sieve(places, hashes, ["hash"])
+    return suspects.select(*KEY, "start", F.size(window).alias("length"), F.array_join(window, " ").alias("window"))
 
 
 def find_overlaps(
@@ -74,14 +86,10 @@ def find_overlaps(
 ) -> DataFrame:
     """For each document in which a window occurs: ``KEY``, its sorted ``hit_words`` (from 0) and the ``item_ids``.
 
-    A benchmark whose hashes exceed the broadcast limit is looked for in several scans, each within the limit.
+    The documents are scanned once, however large the benchmark is.
     """
     windows = materialize(benchmark_windows(benchmark, n))
-    per_scan = max(_MIN_WINDOWS_PER_SCAN, BROADCAST_BYTES.value(docs.sparkSession) // _BROADCAST_BYTES_PER_WINDOW)
-    scans = windows.count() // per_scan + 1
-    shares = [windows.where(F.pmod(F.xxhash64("window"), F.lit(scans)) == share) for share in range(scans)]
-    suspects = reduce(DataFrame.unionByName, [materialize(_scan(docs, share, id_col, text_col)) for share in shares])
-
+    suspects = materialize(_scan(docs, windows, id_col, text_col))
     covered = F.transform(F.collect_set("start"), lambda start: F.sequence(start, start + F.col("length") - 1))
     places = suspects.groupBy(*KEY, "window", "length").agg(F.flatten(covered).alias("covered"))
     verified = attach(places, windows, ["window"], "key_id", "inner")

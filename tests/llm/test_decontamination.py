@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docflow.llm import decontamination, jobs, sql
-from tests.llm.support import CLASHING, ask_duckdb, bag, documents, odd_documents, prose
+from tests.llm.support import CLASHING, DOCUMENTS, ask_duckdb, bag, documents, odd_documents, prose
 from tests.support import assert_same_rows, rows_of
 
 BENCHMARK = "item_id long, text string"
@@ -76,6 +76,19 @@ def test_benchmark_beyond_the_broadcast_limit_and_a_hot_passage(spark, at_scale)
     assert bag(kept) == Counter(row for row in docs if not overlap(row[1], items)[3])
 
 
+def test_documents_are_scanned_once_however_large_the_benchmark_is(spark, at_scale):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(10)]).mapInArrow(counted, DOCUMENTS)
+    benchmark = spark.createDataFrame([(n, prose(n, 60)) for n in range(100)], BENCHMARK)
+    assert decontamination.find_overlaps(docs, benchmark).count() == rows_read.value == 10
+
+
 def test_colliding_hashes_are_verified_away(spark, monkeypatch):
     exact = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *columns: exact(*columns) % 2 if len(columns) == 1 else exact(*columns))
