@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.llm.rows import map_texts
+from docflow.operators.joins import attach
 from docflow.operators.ordering import top_per_group
+from docflow.session import materialize
 
 # A word may hide symbols inside, as in "st*pid"; symbols at its ends are punctuation.
 WORD = re.compile(r"\w++(?:[@$*!]++\w++)*+")
 # A word's first letters stand for its inflections. As a term, a stem ends in a hyphen.
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_WEIGHT = 0.3
-# Anything longer is no word. With the number of terms, this bounds the size of a lexicon.
-MAX_TERM_LENGTH = 64
+# Lexicons travel with every task. Larger ones are refused, never cut.
+MAX_LEXICON_BYTES = 32 * 1024 * 1024
 # How many of a toxic text's words, worst first, are taken to explain its label.
 WORDS_BLAMED = 4
 # A text speaks for a stem once for each different word that has it, but no more often than this.
@@ -69,8 +71,8 @@ def _assured_share(hits: Column, trials: Column) -> Column:
     return (hits + 2 - spread) / (trials + 4)
 
 
-def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
-    """For each fold the lexicon of the other folds, and last that of all; each has at most ``max_terms`` terms.
+def learn_lexicons(sample: DataFrame, folds: int, max_bytes: int = MAX_LEXICON_BYTES) -> list[Lexicon]:
+    """For each fold the lexicon of the other folds, and last that of all; a ``ValueError`` beyond ``max_bytes``.
 
     ``sample`` has a unique ``digest``, ``text``, ``label`` and ``fold``. A term's weight is the share of toxic texts
     among its uses, discounted where those are few; a few texts with several inflections each can establish a stem. A
@@ -85,22 +87,21 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[Lexico
         sample.select("label", "fold", F.explode(evidence).alias("term"))
         .groupBy("term")
         .agg(F.array(*[_assured_share(F.count_if(toxic & used), F.count_if(used)) for used in others]).alias("weights"))
-        .where((F.array_max("weights") >= MIN_WEIGHT) & (F.length("term") <= MAX_TERM_LENGTH))
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
+        .where(F.array_max("weights") >= MIN_WEIGHT)
     )
+    uses = sample.where(toxic).select("digest", "fold", F.explode(words).alias("word"))
     suspects = (
-        sample.where(toxic)
-        .select("digest", "fold", F.explode(words).alias("word"))
-        .withColumn("term", F.explode(_forms(F.col("word"))))
-        .join(F.broadcast(candidates), "term")
+        attach(uses.withColumn("term", F.explode(_forms(F.col("word")))), candidates, ["term"], "digest", "inner")
         .select("digest", "fold", "word", "term", F.posexplode("weights").alias("left_out", "weight"))
         .where((F.col("fold") != F.col("left_out")) & (F.col("weight") >= MIN_WEIGHT))
     )
     order = [F.desc("weight"), F.length("term").desc(), F.desc("term")]
     forms = top_per_group(suspects, ["digest", "left_out", "word"], order, 1)
     blamed = top_per_group(forms, ["digest", "left_out"], order, WORDS_BLAMED)
+    chosen = materialize(blamed.select("left_out", "term", "weight").distinct())
+    if (size := chosen.agg(F.sum(F.octet_length("term") + 16)).first()[0] or 0) > max_bytes:
+        raise ValueError(f"The learned lexicons take {size} bytes, more than the {max_bytes} that may be shipped.")
     terms: list[dict[str, float]] = [{} for _ in others]
-    for left_out, term, weight in blamed.select("left_out", "term", "weight").distinct().collect():
+    for left_out, term, weight in chosen.collect():
         terms[left_out][term] = weight
     return [Lexicon(weights) for weights in terms]

@@ -26,6 +26,7 @@ BITS_PER_PASS = 10
 _FULL_WIDTH = 512
 _SCORES_PER_PRODUCT = 1 << 21
 _LONG = np.iinfo(np.int64)
+_TOO_LARGE = "A component or a score does not fit 64 bits. Quantise with a smaller scale."
 
 
 class _Scores(NamedTuple):
@@ -38,9 +39,13 @@ class _Scores(NamedTuple):
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """Each component as ``floor(scale * x)``. Null if one is null, not finite or too large for a long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
+    """Each component as ``floor(scale * x)``. Null if one is null or not finite; an error if one exceeds a long."""
+
+    def rounded(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(_TOO_LARGE))
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, rounded))
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
@@ -48,7 +53,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip_o
 
     Both tables have an integer ``id`` and an integer ``vector``, so scores are exact and alike in every pass. Ties go
     to the smaller id. A row with a null id, vector or component takes no part, and rows that share an id count once,
-    with their greatest vector. A shorter vector is padded with zeros. A score beyond 64 bits stops at that limit.
+    with their greatest vector. A shorter vector is padded with zeros. A score beyond 64 bits is an error. If either
+    table is empty so is the result, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -125,9 +131,14 @@ def _scorer(queries: np.ndarray, candidates: np.ndarray) -> Callable[[slice], np
     reach = np.abs(queries, dtype=float).max(initial=0) * np.abs(candidates, dtype=float).sum(axis=1).max()
     exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**52 else object
     left, right = queries.astype(exact), candidates.astype(exact).T
-    if exact is object:
-        return lambda some: np.clip(left[some] @ right, _LONG.min, _LONG.max).astype(np.int64)
-    return lambda some: left[some] @ right
+
+    def checked(some: slice) -> np.ndarray:
+        scores = left[some] @ right
+        if scores.min() < _LONG.min or scores.max() > _LONG.max:
+            raise OverflowError(_TOO_LARGE)
+        return scores.astype(np.int64)
+
+    return checked if exact is object else lambda some: left[some] @ right
 
 
 def _contenders(asking: pa.Table, offered: pa.Table, k: int, skip_own_id: bool) -> Iterator[_Scores]:

@@ -1,4 +1,8 @@
-"""Toxicity by gradient-boosted trees over dense features of the whole text, with isotonic calibration."""
+"""Toxicity by gradient-boosted trees over dense features of the whole text, with isotonic calibration.
+
+A score depends on its text alone, whatever its length, so repeated rows score alike, other columns may have any names
+and an empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions.patterns import PROFANITY
 from docflow.llm.fitting import BoostedTrees, boost, isotonic
-from docflow.llm.lexicon import WORD, Lexicon, learn_lexicons
+from docflow.llm.lexicon import MAX_LEXICON_BYTES, WORD, Lexicon, learn_lexicons
 from docflow.llm.rows import code_points, for_python, map_texts
 from docflow.llm.training import labelled_sample
 from docflow.session import materialize
@@ -127,7 +131,7 @@ def fit_toxicity(
     labels: DataFrame,
     insults: Iterable[str] = PROFANITY,
     max_training_rows: int = 20_000,
-    max_terms: int = 20_000,
+    max_lexicon_bytes: int = MAX_LEXICON_BYTES,
     n_trees: int = 40,
     depth: int = 3,
     id_col: str = "doc_id",
@@ -136,7 +140,7 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (the id and ``label``: 1 toxic, 0 not) marks.
 
     At most ``max_training_rows`` labelled documents are used, copies counting once, and only their features are
-    collected. Besides the listed ``insults``, a lexicon of at most ``max_terms`` terms is learned. No row is judged by
+    collected. Besides the listed ``insults``, every term that the labels support is learned. No row is judged by
     its own label: its features use the lexicon of the other folds, and the calibration uses the trees of the other
     folds. With one class every text scores that class, and with no label at all 0, so that nothing is dropped.
     """
@@ -147,7 +151,7 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"))
         .withColumn("fold", F.pmod("digest", F.lit(FOLDS)))
     )
-    lexicons = learn_lexicons(sample, FOLDS, max_terms)
+    lexicons = learn_lexicons(sample, FOLDS, max_lexicon_bytes)
 
     @F.arrow_udf("array<double>")
     def out_of_fold_features(texts: pa.Array, folds: pa.Array) -> pa.Array:

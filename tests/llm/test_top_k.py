@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from docflow.llm import jobs, sql, top_k
@@ -20,7 +21,7 @@ def check(spark, queries, candidates, k, skip_own_id=False):
     expected = []
     for query_id, query in usable(queries).items():
         exact = {key: sum(a * b for a, b in zip(query, vector)) for key, vector in usable(candidates).items()}
-        scores = [(-max(-(2**63), min(value, 2**63 - 1)), key) for key, value in exact.items()]
+        scores = [(-value, key) for key, value in exact.items()]
         best = sorted(entry for entry in scores if not skip_own_id or entry[1] != query_id)[:k]
         expected += [(query_id, rank, key, -negated) for rank, (negated, key) in enumerate(best, 1)]
     clashing = {name: F.lit(name) for name in ("score", "rank", "block", "row", "low")}
@@ -46,10 +47,15 @@ def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
 
 
 def test_scores_too_large_for_floating_point_stay_exact(spark):
-    rows = [(n, [2**30, n]) for n in range(6)] + [(7, [2**62, 2**62]), (8, [-(2**62), 1])]
+    rows = [(n, [2**30, n]) for n in range(6)] + [(7, [2**31, 2**31 - 1]), (8, [-(2**31), 1])]
     check(spark, rows, rows, 3)
 
 
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        check(spark, [(1, [2**62])], [(2, [2])], 1)
+
+
 @pytest.mark.parametrize("size", [2**12 - 9, 2**12 + 1, 2**25])
 def test_scores_one_apart_are_told_apart_on_both_sides_of_single_precision(spark, size):
     rows = [(n, [size, n % 7 - 3]) for n in range(30)] + [(30, [-size, 1])]
@@ -62,6 +68,8 @@ def test_nothing_to_find(spark, queries, candidates):
 
 
 def test_quantising_rounds_down_and_refuses_what_is_no_number(spark):
-    vectors = [[0.5, -0.001], [], None, [None], [float("nan")], [float("-inf")], [3e38]]
+    vectors = [[0.5, -0.001], [], None, [None], [float("nan")], [3e38, float("-inf")]]
     found = spark.createDataFrame(zip(vectors), "v array<float>").select(top_k.quantise(F.col("v"), 256)).collect()
-    assert [row[0] for row in found] == [[128, -1], [], None, None, None, None, None]
+    assert [row[0] for row in found] == [[128, -1], [], None, None, None, None]
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        spark.range(1).select(top_k.quantise(F.lit([3e38]), 256)).collect()
