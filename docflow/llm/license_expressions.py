@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 # From 0, free of conditions, to 1, closed. A label has the value of its longest listed beginning.
@@ -32,10 +33,16 @@ RESTRICTIVENESS = {
 }
 # A licence that is not listed, or an expression that cannot be read, needs a person's attention.
 UNKNOWN = 0.8
+# The beginnings of further SPDX identifiers, which count as licences but have no value on the scale.
+UNRATED = (
+    "afl artistic busl cddl cdla cecill ecl elastic eupl lppl ms-pl ms-rl ncsa odbl odc-by ofl openssl osl php "
+    "polyform postgresql psf python sspl unicode upl w3c wtfpl zpl licenseref documentref"
+).split()
 # An exception lifts some of a licence's conditions.
 EXCEPTION_FACTOR = 0.75
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+_EXCEPTION = re.compile(r".+-(exception|note)(-.+)?|additionref-.+")
 _TOKEN = re.compile(r"[()]|[^\s()]+")
 
 
@@ -52,9 +59,13 @@ def label_of(identifier: str) -> str:
     return re.sub(r"-[\d.]+$", "", label) if label.startswith("cc") else label
 
 
+def _families_of(label: str, families: Iterable[str]) -> list[str]:
+    return [family for family in families if f"{label}-".startswith(f"{family}-")]
+
+
 def restrictiveness_of(label: str, scale: Mapping[str, float] = RESTRICTIVENESS) -> float:
     """The value of the longest listed beginning of a label that ends at a hyphen or with the label."""
-    listed = [family for family in scale if f"{label}-".startswith(f"{family}-")]
+    listed = _families_of(label, scale)
     return scale[max(listed, key=len)] if listed else UNKNOWN
 
 
@@ -62,7 +73,8 @@ def evaluate(expression: str, scale: Mapping[str, float] = RESTRICTIVENESS) -> T
     """Evaluate an expression by the shunting-yard algorithm; raise ``ValueError`` if it is malformed.
 
     ``WITH`` binds tightest and ``OR`` loosest, in any case. ``OR`` leaves the choice of the milder side, and ``AND``
-    imposes the stricter. Words that follow a complete expression are prose, and end it.
+    imposes the stricter. Only a known identifier or a ``LicenseRef-`` is a licence. Any other word is prose, and ends
+    the expression, as does an ``and``, ``or`` or ``with`` that leads to it; after one in capitals it is an error.
     """
     values: list[Terms] = []
     operators: list[str] = []
@@ -76,14 +88,21 @@ def evaluate(expression: str, scale: Mapping[str, float] = RESTRICTIVENESS) -> T
             value = {"or": min(sides), "and": max(sides), "with": sides[0] * EXCEPTION_FACTOR}[operator]
             values.append(Terms(left.labels | right.labels, value))
 
-    wants_operand = True
-    for token in _TOKEN.findall(expression.lower()):
+    def is_operand(label: str) -> bool:
+        return bool(_EXCEPTION.fullmatch(label) if operators[-1:] == ["with"] else _families_of(label, known))
+
+    known, wants_operand = [*scale, *UNRATED], True
+    for previous, written in pairwise(["", *_TOKEN.findall(expression)]):
+        token, label = written.lower(), label_of(written.rstrip(".:-"))
         if wants_operand and token == "(":
             operators.append(token)
-        elif wants_operand and token not in _PRECEDENCE and token[0].isalnum():
-            label = label_of(token.rstrip(".:-"))
+        elif wants_operand and is_operand(label):
             values.append(Terms(frozenset([label]), restrictiveness_of(label, scale)))
             wants_operand = False
+        elif wants_operand and previous in _PRECEDENCE and token.rstrip(".:").isalpha():
+            operators.pop()
+            wants_operand = False
+            break
         elif not wants_operand and token in _PRECEDENCE:
             apply_down_to(_PRECEDENCE[token])
             operators.append(token)

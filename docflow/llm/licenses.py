@@ -56,8 +56,8 @@ SCAN = (
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOLDED = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
-# An expression ends with its line, at the next tag, or at the first character that none can contain.
-_EXPRESSION = re.compile(rb"[ \t:=\"']*+((?:(?!(?i:spdx\W+license))[A-Za-z0-9 \t().:+-])*+)")
+# An expression follows a colon, and ends with its line, at the next tag, or at a character that none can contain.
+_EXPRESSION = re.compile(rb"[ \t\"']*+:[ \t\"']*+((?:(?!(?i:spdx\W+license))[A-Za-z0-9 \t().:+-])*+)")
 
 
 def _words(content: bytes) -> list[bytes]:
@@ -90,7 +90,9 @@ class _Scanner:
             words_read, read, expression = words_read + spaced.count(" ", read, end), end, None
             if terms is None:
                 word_ends = word_ends or [word.end() for word in _WORD.finditer(content)]
-                expression = _EXPRESSION.match(content, word_ends[words_read - 1])[1].decode().rstrip(" \t-")
+                if not (tagged := _EXPRESSION.match(content, word_ends[words_read - 1])):
+                    continue
+                expression = tagged[1].decode().rstrip(" \t-")
                 terms = self._read(expression)
             findings.append((words_read - length, phrase, expression, sorted(terms.labels), terms.restrictiveness))
         labels = sorted({label for *_, named, _ in findings for label in named})
@@ -108,7 +110,8 @@ def scan(text: Column, notices: Mapping[str, str] = NOTICES, scale: Mapping[str,
 
     A finding is a place where the words of a notice, or of an SPDX tag, stand in a row; places may overlap. It has the
     number of its first ``word`` (from 0), the ``phrase``, a tag's ``expression``, ``labels`` and ``restrictiveness``.
-    A malformed expression has the label ``unreadable``. The score is the greatest restrictiveness, and 0 without any
-    finding. A null text counts as empty.
+    A tag needs its colon, and a malformed expression has the label ``unreadable``. The score is the greatest
+    restrictiveness, and 0 without any finding. A null text counts as empty, and one of any length is read whole. Being
+    a column, the scan treats repeated rows alike, leaves an empty table empty and ignores other columns.
     """
     return map_texts(text, SCAN, _Scanner(notices, scale).scan_licenses)

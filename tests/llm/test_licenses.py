@@ -41,6 +41,19 @@ def test_notices_and_tags_in_made_up_files(spark):
     assert documents(spark, []).select(licenses.scan(F.col("text"))).collect() == []
 
 
+def test_prose_gives_no_label(spark):
+    expected = {
+        "The SPDX license identifier is MIT.": ([], 0),
+        "SPDX-License-Identifier: MIT and see the file COPYING": (["mit"], 0.1),
+        "SPDX-License-Identifier: ISC or MIT with thanks.": (["isc", "mit"], 0.1),
+        "SPDX-License-Identifier: see below": (["unreadable"], UNKNOWN),
+        "SPDX-License-Identifier: MIT AND Unheard-Of-1.0": (["unreadable"], UNKNOWN),
+        '"SPDX-License-Identifier": "MIT and EUPL-1.2"': (["eupl-1.2", "mit"], UNKNOWN),
+    }
+    found = documents(spark, list(enumerate(expected))).select("text", licenses.scan(F.col("text"))).collect()
+    assert {text: (scan.labels, scan.score) for text, scan in found} == expected
+
+
 @pytest.mark.parametrize(
     ("expression", "value"),
     [
