@@ -1,4 +1,7 @@
-"""Formatting conversations for fine-tuning, with a loss mask, and reading them back. Built-in functions only."""
+"""Formatting conversations for fine-tuning, with a loss mask, and reading them back. Built-in functions only.
+
+Texts of any length are kept whole, an empty table gives no conversation, and other columns are ignored.
+"""
 
 from __future__ import annotations
 

@@ -1,7 +1,8 @@
 """Language identification by rank-order profiles of character n-grams (Cavnar and Trenkle, 1994).
 
 The n-grams are the runs of one to three characters of each lower-cased word with a space on either side. Three code
-points fit one long, whose order breaks ties between equally frequent n-grams.
+points fit one long, whose order breaks ties between equally frequent n-grams. Texts of any length count whole.
+Being a column, a prediction treats repeated rows alike, leaves an empty table empty and ignores other columns.
 """
 
 from __future__ import annotations

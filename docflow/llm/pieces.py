@@ -5,7 +5,8 @@ ends there, and each relaxes the best score of that position, as in Viterbi's al
 
 For a unigram model that is the whole story. The scores of a BPE model are merge ranks, whose best sum is not the
 segmentation that the language model was trained on. So there a piece may follow another only if merging would leave
-the two apart, which admits exactly the segmentation of the merges.
+the two apart, which admits exactly the segmentation of the merges. Texts of any length are encoded whole.
+Being a column, an encoding treats repeated rows alike, leaves an empty table empty and ignores other columns.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 Boosted trees are grown on statistics of the text, every path of every tree becomes a conjunctive rule, and a lasso
 keeps the few rules that matter. The model compiles to one column expression, so scoring is a scan in the JVM.
+It reads texts of any length whole, scores repeated rows alike, leaves an empty table empty and ignores other columns.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
 Texts are reduced to 64 bits where they lie, and copies to one fingerprint before anything is compared. A null or
-blank text has the fingerprint zero, which is linked like any other.
+blank text has the fingerprint zero, which is linked like any other. Texts of any length are read whole, an empty table
+gives an empty result, and other columns may have any names.
 """
 
 from __future__ import annotations
