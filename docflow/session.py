@@ -10,7 +10,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docflow.sources import paths
 
@@ -31,6 +33,8 @@ ROWS_PER_TASK = Setting("spark.docflow.rowsPerTask", 50_000)
 BROADCAST_BYTES = Setting("spark.docflow.broadcastBytes", 32 * 1024 * 1024)
 # Exact search compares about this many queries with as many candidates at a time.
 TILE_ROWS = Setting("spark.docflow.tileRows", 8192)
+# A table that is updated by key is cut into buckets of about this size.
+BUCKET_BYTES = Setting("spark.docflow.bucketBytes", 64 * 1024 * 1024)
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,7 +49,7 @@ _STARTUP_DEFAULTS = {
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Stream state has a row for every file ever seen, which is too much for the heap.
+    # Stream state has a row for every active file, which after a backlog is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -94,12 +98,24 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and removes from joins and unions."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where("false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that neither reuse nor a lost executor repeats the work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_counting(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and observe counts and sums over the rows as they pass. Without rows they are 0."""
+    observation = Observation()
+    pinned = materialize(rows.observe(observation, *[count.alias(name) for name, count in counts.items()]))
+    return pinned, {name: observation.get.get(name) or 0 for name in counts}
+
+
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` for the state of a loop: written as Parquet, so that Spark knows its true size again.
 

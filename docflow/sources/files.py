@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -46,8 +45,8 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         if not paths.exists(spark, root):
             raise FileNotFoundError(f"There is no folder {root}.")
-        qualified = paths.qualified(spark, root)
-        self.spark, self.name, self.uri = spark, qualified.rpartition("/")[2], quote(qualified, safe="/:@")
+        self.spark, self.uri = spark, paths.as_uri(spark, root)
+        self.name = paths.qualified(spark, root).rpartition("/")[2]
 
     def listing(self, recursive: bool = True) -> DataFrame:
         """The ``relative`` path, ``modified_at`` and ``size`` of every file."""

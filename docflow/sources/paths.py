@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def discard_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     file_system, location = _locate(spark, own_folder)
@@ -42,6 +49,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The address under which PyArrow opens the same path in a task."""
+    return quote(qualified(spark, path), safe="/:@")
+
+
 class Matches(Sequence[str]):
     """The paths that match a glob, in ascending order. Each is fetched from the JVM only when it is asked for."""
 

@@ -1,43 +1,32 @@
 """Where jobs write: plain Parquet, one new folder per write.
 
-A write goes to ``<table>/commit=<number>-<kind>[-<tag>]`` and counts once Spark has put ``_SUCCESS`` in it. Nothing
-is ever changed or removed, so a stopped write leaves the earlier table readable, a job can read the table it is
-replacing, and an update costs as much as its changes and not as much as the table. A table has one writer at a time.
+A write goes to ``<table>/commit=<number>-<kind>-<buckets>[-<tag>]`` and counts once it has ``_SUCCESS``. Nothing is
+changed or removed, so a stopped write leaves the earlier table readable. A large table that is updated by key is
+partitioned by a hash of that key, and a batch reads and writes anew only the buckets of its own keys. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docflow.operators.joins import attach
-from docflow.session import estimated_bytes, fresh_folder, is_tiny
+from docflow.operators.joins import attach, restrict
+from docflow.session import BUCKET_BYTES, empty_frame, estimated_bytes, fresh_folder, is_tiny, materialize
 from docflow.sources import paths
 
 _log = logging.getLogger(__name__)
 
 # An upserted row with this flag set removes its key.
 DELETED = "_deleted"
-# A table is rewritten as one folder once readers have to reconcile this many upserts, provided that they amount to
-# this share of its size. So rewriting never costs more than a fixed multiple of what has changed.
-MAX_PENDING_UPSERTS = 32
-MIN_PENDING_SHARE = 0.1
-# So many appends in a row are copied into one folder, and so many of those again, unless they are large already. A
-# reader then opens a logarithmic number of small folders, however long a stream has run.
-APPENDS_PER_MERGE = 32
-MAX_MERGE_BYTES = 4 * 1024**3
-# The kind of such a copy, which is followed by the number of the first write that it stands for.
-_SINCE = "since"
-
+_BUCKET = "key_bucket"
 _WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # The numbers in vectors hardly repeat, so a dictionary of them only slows the write.
     "parquet.enable.dictionary#embedding.list.element": "false",
 }
@@ -46,31 +35,13 @@ _WRITE_OPTIONS = {
 class _Commit(NamedTuple):
     number: int
     kind: str
+    n_buckets: int
     tag: str
     folder: str
 
-    @classmethod
-    def at(cls, folder: str) -> _Commit:
-        number, kind, *tag = folder.rpartition("/commit=")[2].split("-", 2)
-        return cls(int(number), kind, "".join(tag), folder)
-
-    @property
-    def is_merge(self) -> bool:
-        return self.kind.startswith(_SINCE)
-
-    @property
-    def first(self) -> int:
-        """The number of the oldest write whose rows are in this folder."""
-        return int(self.kind.removeprefix(_SINCE)) if self.is_merge else self.number
-
-    @property
-    def tier(self) -> int:
-        """How often its rows have been merged, going by the number of writes that it stands for."""
-        return int(math.log(self.number - self.first + 1, APPENDS_PER_MERGE))
-
 
 class Table:
-    """A stored table. ``key`` names the columns by which rows are replaced, removed or recognised as known.
+    """A stored table. ``key`` names the columns by which rows are looked up, replaced or removed.
 
     Every write takes an optional ``tag`` and does nothing if a finished write has that tag already, which makes a
     replayed micro-batch harmless.
@@ -84,11 +55,9 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.spark, self.path = spark, str(path).rstrip("/")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
-        self.partition_by = list(partition_by)
+        self.key, self.partition_by = list(key), list(partition_by)
 
     def version(self) -> int:
         """The number of the last finished write; 0 for a table that was never written."""
@@ -100,133 +69,135 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return bool(self._tagged(tag))
+        return bool(tag and self._tagged(tag))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the result. Empty if only a schema is known."""
-        commits = self._current()
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}.")
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        rows = self._scan(commits)
-        if upserts := [commit for commit in commits if commit.kind == "upsert"]:
-            if not self.key:
-                raise ValueError(f"{self.path} has been updated by key, so its key is needed to read it.")
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("_newest"))
-            dated = attach(rows, newest, self.key, row_id=self.schema.names[0])
-            rows = dated.where(f"(_newest is null or commit >= _newest) and {DELETED} is not true")
-        return rows.select(*self.schema.names)
+        return self._scan(self._folders(range(self._n_buckets())))
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows of the write with this tag."""
-        return self._scan(self._tagged(tag)).select(*self.schema.names)
-
-    def last_tag(self, prefix: str) -> str | None:
-        """What follows ``prefix`` in the newest tag that starts with it."""
-        tags = (commit.tag for commit in self._finished(f"*-{prefix}*") if commit.tag.startswith(prefix))
-        return next((tag.removeprefix(prefix) for tag in tags), None)
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The rows that a join with a materialized ``batch`` on the key needs, read from its buckets alone."""
+        return restrict(self._scan(self._folders(self._buckets_of(batch))), batch, self.key)
 
-    def read_after(self, version: int) -> DataFrame:
-        """The rows that were written to an append-only table after it had this version."""
-        later = [commit for commit in self._current(merged=False) if commit.number > version]
-        return self._scan(later).select(*self.schema.names)
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that were appended with this tag."""
+        return self._scan(self._tagged(tag))
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*self.key), self.key, "left_anti").select(*rows.columns)
+        known = self._scan(self._folders(self._buckets_of(rows))).select(*self.key)
+        return rows.join(known, self.key, "left_anti").select(*rows.columns)
 
     def overwrite(self, rows: DataFrame, tag: str = "") -> Table:
         """Replace all rows."""
-        return self._write(rows, "full", tag)
+        return self._write(rows, "full", 1, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> Table:
         """Add rows."""
-        self._write(rows, "append", tag)
-        while run := self._due_for_merge():
-            self._write(self._scan(run).select(*self.schema.names), f"{_SINCE}{run[0].first}", "")
-        return self
+        return self._write(rows, "append", self._n_buckets(), tag)
 
     def insert_new(self, rows: DataFrame) -> Table:
         """Add the rows whose key is not stored yet."""
-        return self.append(self.unknown(rows))
+        return self.rebucket().append(self.unknown(rows))
 
     def upsert(self, rows: DataFrame, tag: str = "") -> Table:
         """Replace all stored rows of each key in ``rows``. A row flagged ``DELETED`` is not stored itself."""
-        self._write(rows, "upsert", tag)
-        commits = self._current()
-        pending = [commit for commit in commits if commit.kind == "upsert"]
-        if len(pending) >= MAX_PENDING_UPSERTS:
-            if estimated_bytes(self._scan(pending)) >= MIN_PENDING_SHARE * estimated_bytes(self._scan(commits)):
-                self.compact()
-        return self
+        if self.has(tag):
+            return self
+        rows = materialize(rows)
+        added = rows.where(f"{DELETED} is not true").drop(DELETED) if DELETED in rows.columns else rows
+        if not self.exists():
+            return self.overwrite(added, tag)
+        buckets, keys = self.rebucket()._buckets_of(rows), rows.select(*self.key, F.lit(True).alias(DELETED))
+        stored = self._scan(self._folders(buckets))
+        kept = attach(stored, keys.distinct(), self.key, stored.columns[0]).where(F.isnull(DELETED))
+        merged = kept.select(*stored.columns).unionByName(added, allowMissingColumns=True)
+        return self._write(merged, "upsert", self._n_buckets(), tag, buckets)
 
     def delete(self, keys: DataFrame, tag: str = "") -> Table:
         """Remove the rows with these keys."""
         return self.upsert(keys.select(*self.key, F.lit(True).alias(DELETED)), tag)
 
-    def compact(self) -> Table:
-        """Rewrite the current rows as one folder, so that readers need no older one."""
-        return self.overwrite(self.read())
+    def compact(self, n_buckets: int | None = None) -> Table:
+        """Write the current rows anew as well-sized files, so that readers need no older folder."""
+        return self._write(self.read().hint("rebalance"), "full", n_buckets or self._n_buckets(), "")
 
-    def _folders(self, name: str = "*") -> Sequence[str]:
-        return paths.Matches(self.spark, f"{paths.literal(self.path)}/commit={name}")
+    def rebucket(self) -> Table:
+        """Deal the rows out to more buckets if, going by the first few, they have twice the size that they should."""
+        n_buckets, size = self._n_buckets(), BUCKET_BYTES.value(self.spark)
+        sample = range(min(n_buckets, 4))
+        if not self.exists() or estimated_bytes(self._scan(self._folders(sample))) < 2 * size * len(sample):
+            return self
+        needed = estimated_bytes(self.read()) // size
+        return self.compact(needed) if needed >= 2 * n_buckets else self
 
     def _commits(self, name: str = "*") -> Iterator[_Commit]:
         """The writes that were started, newest first."""
-        return map(_Commit.at, reversed(self._folders(name)))
-
-    def _is_finished(self, commit: _Commit) -> bool:
-        return paths.exists(self.spark, f"{commit.folder}/_SUCCESS")
+        for folder in reversed(paths.Matches(self.spark, f"{paths.literal(self.path)}/commit={name}")):
+            number, kind, n_buckets, *tag = folder.rpartition("/commit=")[2].split("-", 3)
+            yield _Commit(int(number), kind, int(n_buckets), "".join(tag), folder)
 
     def _finished(self, name: str = "*") -> Iterator[_Commit]:
-        return filter(self._is_finished, self._commits(name))
-
-    def _tagged(self, tag: str) -> list[_Commit]:
-        return [commit for commit in self._finished(f"*-{tag}") if commit.tag == tag]
-
-    def _current(self, merged: bool = True) -> list[_Commit]:
-        """The last full write and all later ones, oldest first; appends either as ``merged`` or as they were made."""
-        folders, commits = self._folders(), []
-        place = len(folders)
-        while place:
-            place -= 1
-            commit = _Commit.at(folders[place])
-            if (merged or not commit.is_merge) and self._is_finished(commit):
-                commits.append(commit)
-                if commit.kind == "full":
-                    break
-                if commit.is_merge:
-                    place = bisect_left(folders, commit.first, hi=place, key=lambda folder: _Commit.at(folder).number)
-        return commits[::-1]
-
-    def _due_for_merge(self) -> list[_Commit]:
-        """The newest ``APPENDS_PER_MERGE`` folders, if all are small appends of one tier; else none."""
-        run = [commit for commit in self._current()[-APPENDS_PER_MERGE:] if commit.kind == "append" or commit.is_merge]
-        alike = len(run) == APPENDS_PER_MERGE and run[0].tier <= run[-1].tier
-        return run if alike and estimated_bytes(self._scan(run)) <= MAX_MERGE_BYTES else []
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        folders = [paths.literal(commit.folder) for commit in commits]
+        return (commit for commit in self._commits(name) if paths.exists(self.spark, f"{commit.folder}/_SUCCESS"))
+
+    def _tagged(self, tag: str) -> list[str]:
+        return [commit.folder for commit in self._finished(f"*-{tag}") if commit.tag == tag]
+
+    def _n_buckets(self) -> int:
+        return next((commit.n_buckets for commit in self._finished()), 1)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.key]), n_buckets)
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        n_buckets = self._n_buckets()
+        return [row[0] for row in rows.select(self._bucket(n_buckets)).distinct().collect()] if n_buckets > 1 else [0]
+
+    def _bucket_folders(self, folder: str, n_buckets: int) -> dict[int, str]:
+        found = paths.Matches(self.spark, f"{paths.literal(folder)}/{_BUCKET}=*") if n_buckets > 1 else None
+        return {0: folder} if found is None else {int(path.rpartition("=")[2]): path for path in found}
+
+    def _folders(self, buckets: Collection[int]) -> list[str]:
+        """For each of the buckets, the newest folder that has all of it, and those that were appended since."""
+        missing, folders = set(buckets), []
+        for commit in self._finished():
+            written = self._bucket_folders(commit.folder, commit.n_buckets)
+            folders += [folder for bucket, folder in written.items() if bucket in missing]
+            missing -= set() if commit.kind == "append" else written.keys()
+            if commit.kind == "full" or not missing:
+                break
+        return folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
-            self.schema = self.spark.read.parquet(folders[0]).drop(DELETED).schema
-        schema = T.StructType(list(self.schema)).add(DELETED, T.BooleanType()).add("commit", T.StringType())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            if not folders:
+                raise FileNotFoundError(f"No table has been written to {self.path}.")
+            self.schema = self.spark.read.parquet(paths.literal(folders[0])).drop(_BUCKET).schema
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*map(paths.literal, folders)) if folders else empty_frame(self.spark, self.schema)
+        return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> Table:
+    def _write(self, rows: DataFrame, kind: str, n_buckets: int, tag: str, replaced: Collection[int] = ()) -> Table:
         if self.schema is None and (kind == "full" or not self.exists()):
-            self.schema = T.StructType([field for field in rows.schema if field.name != DELETED])
-        if tag and self.has(tag):
+            self.schema = rows.schema
+        if self.has(tag):
             _log.info("%s has the write %s already", self.path, tag)
             return self
         # Unfinished writes are counted too, so that a retry never lands in the debris of a stopped one.
-        started = (commit.number for commit in self._commits())
-        name = "-".join(filter(None, [f"{next(started, 0) + 1:09d}", kind, tag]))
-        writer = rows.write.options(**_WRITE_OPTIONS)
-        writer.parquet(f"{self.path}/commit={name}", partitionBy=self.partition_by or None)
-        _log.info("Wrote %s/commit=%s", self.path, name)
+        number = next((commit.number for commit in self._commits()), 0) + 1
+        folder = f"{self.path}/commit={number:09d}-{kind}-{n_buckets}-{tag}".rstrip("-")
+        partition_by = self.partition_by
+        if n_buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+            partition_by = [_BUCKET, *partition_by]
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=partition_by or None)
+        # A bucket that has lost its last row still needs a folder, or its older one would count again.
+        for bucket in set(replaced) - self._bucket_folders(folder, n_buckets).keys():
+            paths.touch(self.spark, f"{folder}/{_BUCKET}={bucket}/_EMPTY")
+        paths.touch(self.spark, f"{folder}/_SUCCESS")
+        _log.info("Wrote %s", folder)
         return self
 
 
@@ -241,15 +212,9 @@ class Workspace:
         """The location of a table, model or checkpoint."""
         return f"{self.root}/{name}"
 
-    def table(
-        self,
-        name: str,
-        schema: T.StructType | str | None = None,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> Table:
-        """Open a table, which need not exist yet."""
-        return Table(self.spark, self.path(name), schema, key, partition_by)
+    def table(self, name: str, schema: T.StructType | str | None = None, **layout: Sequence[str]) -> Table:
+        """Open a table, which need not exist yet. ``layout`` is its ``key`` and ``partition_by``."""
+        return Table(self.spark, self.path(name), schema, **layout)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""

@@ -1,16 +1,15 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from docflow.schemas import TABLES
-from docflow.session import BROADCAST_BYTES, ROWS_PER_TASK, TILE_ROWS, build_session
+from docflow.session import BROADCAST_BYTES, BUCKET_BYTES, ROWS_PER_TASK, TILE_ROWS, build_session
 from tests.odd_rows import ODD_ROWS
-from tests.support import Tables, write_table
+from tests.support import Tables, configured, write_table
 
 
 def pytest_addoption(parser):
@@ -51,17 +50,6 @@ def tables(request, samples, tmp_path_factory) -> Tables:
     return Tables(folder)
 
 
-@contextmanager
-def _configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture(scope="class")
 def at_scale(spark):
     """Shrink every size limit, so that small inputs take the paths that are meant for large, skewed ones.
@@ -72,8 +60,9 @@ def at_scale(spark):
         ROWS_PER_TASK.key: "8",
         BROADCAST_BYTES.key: "0",
         TILE_ROWS.key: "16",
+        BUCKET_BYTES.key: "32768",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with _configured(spark, limits):
+    with configured(spark, limits):
         yield

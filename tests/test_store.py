@@ -1,14 +1,16 @@
 """Stored tables and the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from docflow.session import fresh_folder, shared_folder
-from docflow.sources import store
+from docflow.session import BUCKET_BYTES, fresh_folder, shared_folder
+from docflow.sources import paths
 from docflow.sources.store import Table
+from tests.support import configured
 
 
 @pytest.fixture
@@ -31,8 +33,7 @@ def test_writes_of_all_kinds_compose_and_leave_earlier_reads_alone(spark, table)
     assert content(table.read()) == [("a", 3), ("b", 4), ("c", 1)]
     assert content(Table(spark, table.path, key=["key"]).read()) == content(table.read())
     assert content(first) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
-    with pytest.raises(ValueError, match="key"):
-        Table(spark, table.path).read()
+    assert content(Table(spark, table.path).read()) == content(table.read())
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
@@ -51,42 +52,63 @@ def test_a_tagged_write_happens_once(spark, table):
     assert content(table.read_tagged("1")) == [("1", 1)]
 
 
-def test_many_upserts_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    table.upsert(rows(spark, "('a', 1), ('b', 1)")).upsert(rows(spark, "('a', 2)"))
-    assert content(table.read()) == [("a", 2), ("b", 1)]
-    assert all("-full/" in path for path in table.read().inputFiles())
+def numbered(spark, *bounds, value="int(id)"):
+    return spark.range(*bounds).selectExpr("md5(string(id)) as key", f"{value} as value")
 
 
-def folders_of(frame):
-    return {path.partition("/commit=")[2].partition("/")[0] for path in frame.inputFiles()}
+def buckets_of(frame):
+    """The number of the write and of the bucket of every folder that a DataFrame reads."""
+    places = [re.search(r"commit=(\d+)[^/]*/key_bucket=(\d+)", path) for path in frame.inputFiles()]
+    return {(int(place[1]), int(place[2])) for place in places}
 
 
-def test_appends_are_merged_in_tiers_and_keep_their_tags_and_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 3)
-    table, versions = Table(spark, tmp_path / "run[1]", "key string, value int", partition_by=["value"]), []
-    everything = [(f"{n:02d}", n % 2) for n in range(13)]
-    for row in everything:
-        versions.append(table.append(rows(spark, row), f"batch-{row[0]}").version())
-    table.append(rows(spark, "('replayed', 0)"), "batch-01")
-    assert content(table.read()) == everything and len(folders_of(table.read())) == 3
-    assert content(table.read_tagged("batch-01")) == [everything[1]]
-    assert content(table.read_after(versions[3])) == everything[4:]
-
-
-def test_merged_appends_stay_on_their_side_of_an_upsert(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
-    table.append(rows(spark, "('a', 1)")).append(rows(spark, "('b', 1)")).append(rows(spark, "('c', 1)"))
-    table.delete(rows(spark, "('a', 0), ('c', 0)")).append(rows(spark, "('a', 2)")).append(rows(spark, "('d', 2)"))
-    assert content(table.read()) == [("a", 2), ("b", 1), ("d", 2)]
-
-
-def test_a_stopped_merge_hides_nothing_and_large_appends_are_left_alone(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "APPENDS_PER_MERGE", 2)
-    monkeypatch.setattr(store, "MAX_MERGE_BYTES", 0)
-    table.append(rows(spark, "('a', 1)")).append(rows(spark, "('b', 1)"))
-    Path(table.path, "commit=000000003-since1").mkdir()
-    assert folders_of(table.read()) == {"000000001-append", "000000002-append"}
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    table = Table(spark, tmp_path / "run[1]", "key string, value int", key=["key"])
+    return table.overwrite(numbered(spark, 2000)).compact(n_buckets=30)
+
+
+def test_a_batch_of_ten_keys_reads_and_writes_only_its_buckets(spark, bucketed):
+    batch, before = numbered(spark, 1995, 2005, value="-1"), dict(content(bucketed.read()))
+    own = {row[0] for row in batch.selectExpr("pmod(xxhash64(key), 30)").collect()}
+    assert buckets_of(bucketed.read_for(batch)) == buckets_of(bucketed.unknown(batch)) == {(2, n) for n in own}
+    assert bucketed.read_for(batch).join(batch, "key").count() == bucketed.unknown(batch).count() == 5
+
+    # Whoever opened a file of another bucket would now fail.
+    others = [file for file in Path(bucketed.path).glob("*/key_*/*.parquet") if int(file.parent.name[11:]) not in own]
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    bucketed.upsert(batch)
+    for file in others:
+        file.write_bytes(contents[file])
+    assert buckets_of(bucketed.read()) == {(3 if n in own else 2, n) for n in range(30)}
+    assert dict(content(Table(spark, bucketed.path).read())) == before | dict(content(batch))
+
+
+def test_appends_and_deletions_compose_in_buckets_even_if_they_empty_them(spark, bucketed):
+    bucketed.insert_new(numbered(spark, 1990, 2010, value="-1")).delete(numbered(spark, 1, 2009))
+    assert sorted(row.value for row in bucketed.read().collect()) == [-1, 0]
+    assert bucketed.append(numbered(spark, 5, 6)).read().count() == 3
+    assert {number for number, _ in buckets_of(bucketed.compact().read())} == {bucketed.version()}
+
+
+def test_a_stopped_upsert_leaves_every_bucket_as_it_was(spark, bucketed, monkeypatch):
+    before = content(bucketed.read())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(paths, "touch", lambda *_: 1 / 0)
+        bucketed.upsert(numbered(spark, 100, value="-1"), tag="batch")
+    assert content(bucketed.read()) == before
+    assert bucketed.upsert(numbered(spark, 100, value="-1"), tag="batch").read().where("value < 0").count() == 100
+
+
+def test_a_table_gets_more_buckets_as_it_grows(spark, table):
+    with configured(spark, {BUCKET_BYTES.key: "20000"}):
+        table.upsert(numbered(spark, 3000)).upsert(numbered(spark, 1))
+        few = len(buckets_of(table.read()))
+        table.upsert(numbered(spark, 12_000)).upsert(numbered(spark, 1))
+        assert 2 <= few <= len(buckets_of(table.read())) / 2
+    assert content(table.read()) == content(numbered(spark, 12_000))
 
 
 def test_a_missing_table_without_a_schema_cannot_be_read(spark, tmp_path):
