@@ -1,22 +1,27 @@
 """Language models as table operations: a caller's live model, or a log of recorded replies."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflow.models.calling import Caller, CallPolicy, Request
 from docflow.models.loading import describe, once_per_worker, storable
 from docflow.operators.ordering import top_per_group
 from docflow.session import full_parallelism, materialize
 from docflow.sources.tables import read_table
 
+NOT_RECORDED = "no reply was recorded"
+
 
 class LanguageModel(Protocol):
     """Whatever can complete a table of prompts."""
 
+    policy: CallPolicy
+
     def complete(self, requests: DataFrame, task: str, subject: str, attempt: int = 1) -> DataFrame:
         """Add ``called``, ``reply`` and ``model_error`` to ``requests``, which has a ``prompt`` column.
 
@@ -25,49 +30,76 @@ class LanguageModel(Protocol):
         counts how often it has been asked.
         """
 
+    def deal(self, requests: DataFrame, subject: str, policy: CallPolicy) -> tuple[DataFrame, Callable[[], Caller]]:
+        """Deal requests with a ``task`` and a ``prompt`` out to tasks, each with the ``_message`` to be sent for it.
+
+        The second value gives such a task the caller that sends them.
+        """
+
 
 class LiveModel:
     """A caller's model. ``load`` runs once per worker and returns a function from a prompt to its reply.
 
     Prompts are dealt out evenly to ``tasks`` tasks, by default at least one per core, and each keeps up to
-    ``concurrency`` calls in flight. Replies are stored in the shared folder before anything reads them, so using the
-    result twice, or losing an executor afterwards, repeats no call.
+    ``concurrency`` calls in flight. The ``policy`` says how failed calls are retried, and how fast all are made.
+    Replies are stored in the shared folder before anything reads them, so using the result twice, or losing an executor
+    afterwards, repeats no call.
     """
 
-    def __init__(self, load: Callable[[], Callable[[str], str]], concurrency: int = 1, tasks: int | None = None):
+    def __init__(
+        self,
+        load: Callable[[], Callable[[str], str]],
+        concurrency: int = 1,
+        tasks: int | None = None,
+        policy: CallPolicy = CallPolicy(),
+    ):
         self.load = once_per_worker(load)
         self.tasks = tasks
         self.concurrency = concurrency
+        self.policy = policy
 
     def complete(self, requests: DataFrame, task: str, subject: str, attempt: int = 1) -> DataFrame:
-        load, concurrency = self.load, self.concurrency
+        dealt, open_caller = self.deal(requests, subject, self.policy)
 
         @F.pandas_udf("called boolean, reply string, model_error string")
         def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = load()
-            with ThreadPoolExecutor(concurrency) as pool:
-                for prompts in batches:
-                    results = (pool.map if concurrency > 1 else map)(lambda prompt: _call(model, prompt), prompts)
-                    yield pd.DataFrame(list(results), columns=["called", "reply", "model_error"])
+            caller = open_caller()
+            for prompts in batches:
+                results, budget = [(False, None, None)] * len(prompts), caller.policy.max_calls
+                asked = [Request(row, prompt, 0, budget) for row, prompt in enumerate(prompts) if prompt is not None]
+                for made in (made for wave in caller.waves(asked) for made in wave):
+                    results[made.key] = (True, made.reply, made.error)
+                yield pd.DataFrame(results, columns=["called", "reply", "model_error"])
 
-        dealt = requests.repartition(self.tasks or full_parallelism(requests.sparkSession), subject)
         answered = dealt.withColumn("_call", call.asNondeterministic()("prompt"))
         return materialize(answered.select(*requests.columns, "_call.*"))
 
+    def deal(self, requests: DataFrame, subject: str, policy: CallPolicy) -> tuple[DataFrame, Callable[[], Caller]]:
+        spark, load, concurrency = requests.sparkSession, self.load, self.concurrency
+        # A task that waits for a core would leave its share of a limited rate unused.
+        ample = spark.sparkContext.defaultParallelism if policy.calls_per_second else full_parallelism(spark)
+        n_tasks = self.tasks or ample
+        dealt = requests.repartition(n_tasks, subject).withColumn("_message", F.col("prompt"))
+        return dealt, lambda: Caller(partial(_call, load()), policy, concurrency, n_tasks)
 
-def _call(model: Callable[[str], str], prompt: str | None) -> tuple[bool, str | None, str | None]:
-    if prompt is None:
-        return False, None, None
+
+def _call(model: Callable[[str], str], prompt: str, number: int) -> tuple[str | None, str | None]:
     try:
         reply = model(prompt)
     except Exception as error:
-        return True, None, describe(error)
-    return (True, storable(reply), None) if isinstance(reply, str) else (True, None, "the model returned no text")
+        return None, describe(error)
+    return (storable(reply), None) if isinstance(reply, str) else (None, "the model returned no text")
+
+
+def _replay(recorded: list[dict], number: int) -> tuple[str | None, str | None] | None:
+    return (recorded[number - 1]["reply"], recorded[number - 1]["error"]) if number <= len(recorded) else None
 
 
 class RecordedModel:
     """Replays a ``model_replies`` log: the n-th attempt for a subject gets the n-th reply recorded for it."""
 
+    policy = CallPolicy(max_calls=1, first_wait=0.0)
+
     def __init__(self, replies: DataFrame):
         self.replies = replies
 
@@ -86,10 +118,18 @@ class RecordedModel:
     def complete(self, requests: DataFrame, task: str, subject: str, attempt: int = 1) -> DataFrame:
         recorded = self.nth_replies(task, subject, attempt).select(subject, F.struct("reply", "error").alias("_call"))
         asked, call = F.col("prompt").isNotNull(), F.col("_call")
-        why = F.coalesce(call["error"], F.lit("no reply was recorded"))
+        why = F.coalesce(call["error"], F.lit(NOT_RECORDED))
         return requests.join(recorded, subject, "left").select(
             *requests.columns,
             (asked & call.isNotNull()).alias("called"),
             F.when(asked, call["reply"]).alias("reply"),
             F.when(asked & call["reply"].isNull(), why).alias("model_error"),
         )
+
+    def deal(self, requests: DataFrame, subject: str, policy: CallPolicy) -> tuple[DataFrame, Callable[[], Caller]]:
+        asked, n_tasks = ["task", subject], requests.sparkSession.sparkContext.defaultParallelism
+        log = self.replies.where(F.col(subject).isNotNull()).select(*asked, "reply_id", "reply", "error").distinct()
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "reply", "error"))).alias("_message")
+        recorded = top_per_group(log, asked, ["reply_id"], policy.max_calls).groupBy(*asked).agg(in_order)
+        dealt = requests.join(recorded, asked).repartition(n_tasks, subject)
+        return dealt, lambda: Caller(_replay, policy, 1, n_tasks)

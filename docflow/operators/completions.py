@@ -1,57 +1,94 @@
-"""Bulk completion of prompts that can be stopped and resumed without paying for a call twice."""
+"""Bulk completion of prompts in one pass that can be stopped and resumed without paying for a call twice.
+
+The model is called by the very tasks that write the journal, and every call goes into it, failed ones too. So the
+budget of a request holds across stops, and a task that is run again after the loss of its executor goes on where it
+was.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from docflow.functions.text import has_content
-from docflow.models.language import LanguageModel
-from docflow.session import materialize, stage
-from docflow.sources.store import Table
+from docflow.models.calling import Caller, CallPolicy, Request
+from docflow.models.language import NOT_RECORDED, LanguageModel
+from docflow.session import materialize
+from docflow.sources.journal import Journal
 
 PROMPTS_PER_COMMIT = 1000
+_CALL = pa.schema([("request_id", pa.string()), ("number", pa.int32()), ("reply", pa.string()), ("error", pa.string())])
 
 
-def in_commits(rows: DataFrame, key: str, rows_per_commit: int) -> Iterator[DataFrame]:
-    """Cut materialized rows by their key into as many parts as it takes to have about ``rows_per_commit`` in each.
-
-    Each part's results can then be stored before the next one starts. A part is read without reading the others.
-    """
-    if rows_per_commit < 1:
-        raise ValueError("A commit takes at least one row.")
-    count = math.ceil(rows.count() / rows_per_commit)
-    if count <= 1:
-        yield rows
-        return
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(count)))
-    parts = stage(dealt.hint("rebalance", "part"), partition_by=["part"])
-    for part in range(count):
-        yield parts.where(F.col("part") == part).drop("part")
-
-
-def complete_into(
-    table: Table,
+def settle(
     requests: DataFrame,
     model: LanguageModel,
-    task: str,
-    retry_failed: bool = False,
-    prompts_per_commit: int = PROMPTS_PER_COMMIT,
-) -> None:
-    """Store a ``completion`` or an ``error`` for each request whose key, the table's, has none yet.
-
-    A stopped run loses only the calls of the commit under way. With ``retry_failed``, requests stored with an error
-    are sent again.
+    subject: str,
+    journal: Journal,
+    policy: CallPolicy | None = None,
+    resend: bool = False,
+) -> DataFrame:
+    """Call the model for each ``task`` and ``prompt`` until it replies or the budget is spent.
+
+    Adds ``n_calls``, the ``reply``, the ``errors`` of the failed calls in order, and the ``outcome``: ``done``,
+    ``dead_letter``, or ``pending`` if the next call cannot be made for now. A null prompt causes no call, and rows with
+    the same subject, task and prompt share theirs. The ``policy`` is by default the model's own. With ``resend``, dead
+    letters get a new budget.
     """
-    [key] = table.key
-    done = table.read().where("error is null") if retry_failed else table.read()
-    prompt = F.when(has_content(F.col("prompt")), F.col("prompt")).alias("prompt")
-    error = F.when(F.col("prompt").isNull(), "the prompt is blank").otherwise(F.col("model_error")).alias("error")
-    pending = materialize(requests.select(key, prompt).join(done, key, "left_anti"))
-    store = table.upsert if retry_failed else table.append
-    for due in in_commits(pending, key, prompts_per_commit):
-        completed = model.complete(due, task, key)
-        store(completed.select(key, F.col("reply").alias("completion"), error))
+    policy, n_calls = policy or model.policy, F.col("n_calls")
+    identity = F.sha2(F.to_json(F.struct(subject, "task", "prompt")), 256)
+    keyed = materialize(requests.withColumn("request_id", identity))
+
+    n_allowed = (F.floor(n_calls / policy.max_calls) + 1 if resend else F.lit(1)) * policy.max_calls
+    asked = keyed.where("prompt is not null").select("request_id", subject, "task", "prompt").distinct()
+    due = _with_calls(asked, journal).withColumn("n_allowed", n_allowed).where("reply is null and n_calls < n_allowed")
+    dealt, open_caller = model.deal(due.withColumn("prompt", F.make_valid_utf8("prompt")), subject, policy)
+    journal.record(dealt.select("request_id", "_message", "n_calls", "n_allowed"), partial(_make_calls, open_caller))
+
+    outcome = F.when(F.isnotnull("reply"), "done").when(n_calls >= policy.max_calls, "dead_letter").otherwise("pending")
+    return _with_calls(keyed, journal).select(*requests.columns, outcome.alias("outcome"), "n_calls", "reply", "errors")
+
+
+def complete_resumably(
+    requests: DataFrame, model: LanguageModel, task: str, subject: str, journal: Journal, resend: bool = False
+) -> DataFrame:
+    """``LanguageModel.complete``, by way of ``settle``. The ``model_error`` is that of the last call."""
+    settled = settle(requests.withColumn("task", F.lit(task)), model, subject, journal, resend=resend)
+    why = F.coalesce(F.try_element_at("errors", F.lit(-1)), F.lit(NOT_RECORDED))
+    error = F.when(F.isnotnull("prompt") & F.isnull("reply"), why).alias("model_error")
+    return settled.select(*requests.columns, (F.col("n_calls") > 0).alias("called"), "reply", error)
+
+
+def _with_calls(requests: DataFrame, journal: Journal) -> DataFrame:
+    """Add what the journal has on each request: ``n_calls``, ``reply`` and ``errors``."""
+    failed = F.isnull("reply")
+    calls = journal.read(from_arrow_schema(_CALL)).groupBy("request_id").agg(
+        F.min(F.when(~failed, F.struct("number", "reply")))["reply"].alias("reply"),
+        F.sort_array(F.collect_set(F.when(failed, F.struct("number", "error"))))["error"].alias("errors"),
+    )
+    known = requests.join(calls, "request_id", "left").withColumn("errors", F.coalesce("errors", F.array()))
+    return known.withColumn("n_calls", F.size("errors") + (~failed).cast("int"))
+
+
+def _make_calls(
+    open_caller: Callable[[], Caller], batches: Iterator[pa.RecordBatch], earlier: Iterator[pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    n_made, answered, caller = {}, set(), None
+    for call in (call for published in earlier for call in published.to_pylist()):
+        n_made[call["request_id"]] = max(call["number"], n_made.get(call["request_id"], 0))
+        if call["reply"] is not None:
+            answered.add(call["request_id"])
+
+    for batch in batches:
+        caller = caller or open_caller()
+        requests = [
+            Request(key, message, n_made.get(key, n_calls), n_allowed)
+            for key, message, n_calls, n_allowed in zip(*batch.to_pydict().values())
+            if key not in answered
+        ]
+        for wave in caller.waves(requests):
+            yield pa.RecordBatch.from_struct_array(pa.array(map(tuple, wave), pa.struct(_CALL)))

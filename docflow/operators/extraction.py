@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from docflow.functions.evaluation import let
 from docflow.functions.keys import base_name, extension
 from docflow.functions.text import decode_utf8
 from docflow.models.loading import describe, storable
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.sources.formats import PdfDecoder, Recogniser, csv_head, docx_text, plain_pdf_pages
-from docflow.sources.objects import ObjectStore
+from docflow.sources.journal import Journal
+from docflow.sources.objects import ObjectStore, fetch_resumably
 
 FILE_TYPES = ("txt", "pdf", "docx")
 # The text that stands for the content of an upload whose type has no decoder.
@@ -119,21 +121,29 @@ def extract_objects(
     store: ObjectStore,
     decoders: Decoders = Decoders(),
     max_length: int | None = STORED_TEXT_LENGTH,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Fetch and decode the object that each request names by ``bucket`` and ``s3_key``, as its ``file_type`` says.
 
     Requests whose object is missing or archived give no row. The others gain ``text`` (cut to ``max_length``
-    unless that is None), ``page_count``, a CSV file's ``column_names`` and ``sample_rows``, and ``error``.
+    unless that is None), ``page_count``, a CSV file's ``column_names`` and ``sample_rows``, and ``error``. With a
+    ``journal``, texts are stored as they are made, and an object whose text is there is not fetched again.
     """
-    mime_type, decoded, fetched = F.col("file_type"), F.col("result"), F.isnull("fetch_error")
+
+    def as_text(decoded: Column) -> Column:
+        whole = F.array_join(decoded["pages"], "")
+        text = whole if max_length is None else F.substring(whole, 1, max_length)
+        return decoded.withField("text", text).withField("n_pages", F.array_size(decoded["pages"])).dropFields("pages")
+
+    mime_type, fetched, formats = F.col("file_type"), F.isnull("fetch_error"), [*_FORMATS, ""]
     read_as = F.when(mime_type == JPEG, PNG).when(mime_type.isin(*_FORMATS), mime_type).otherwise("")
-    result = _decode(F.col("format"), F.col("content"), decoders)
-    found = store.fetch(requests.withColumn("format", read_as), result, [*_FORMATS, ""])
-    text = F.when(fetched & decoded.isNull(), UNSUPPORTED_FORMAT).otherwise(F.array_join(decoded["pages"], ""))
+    result = let(_decode(F.col("format"), F.col("content"), decoders), as_text)
+    asked = requests.withColumn("format", read_as)
+    found = fetch_resumably(store, asked, result, formats, journal) if journal else store.fetch(asked, result, formats)
     return found.where("not archived").select(
         *requests.columns,
-        (text if max_length is None else F.substring(text, 1, max_length)).alias("text"),
-        F.when(mime_type.isin(PDF, JPEG, PNG), F.array_size(decoded["pages"])).alias("page_count"),
+        F.when(fetched & F.isnull("result"), UNSUPPORTED_FORMAT).otherwise(F.col("result.text")).alias("text"),
+        F.when(mime_type.isin(PDF, JPEG, PNG), F.col("result.n_pages")).alias("page_count"),
         "result.column_names",
         "result.sample_rows",
         F.coalesce("fetch_error", "result.error").alias("error"),

@@ -10,7 +10,7 @@ from docflow.operators.joins import lookup, restrict
 from docflow.operators.ordering import top_per_group
 from docflow.schemas import UPLOAD_BUCKET
 from docflow.session import materialize
-from docflow.sources.store import Workspace
+from docflow.sources.store import Table, Workspace
 
 # The fields without which a job cannot be run.
 JOB_SCHEMA = "fileId string, s3Location struct<bucket:string,key:string>"
@@ -48,7 +48,7 @@ def job_body(bucket: str = UPLOAD_BUCKET) -> Column:
 
 
 def latest_jobs(catalog: DataFrame, events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
-    """Each file's latest job, and whether the file is ``waiting`` for it, which it is while it is ``processing``.
+    """Each stored file's latest job, and whether it is ``waiting`` for it, which it is while it is ``processing``.
 
     Its ``delivery_id`` counts how often the file was queued or started, so the job is the same in every run until
     the file is sent to the worker again.
@@ -65,13 +65,15 @@ def latest_jobs(catalog: DataFrame, events: DataFrame, bucket: str = UPLOAD_BUCK
         "file_type",
         job_body(bucket).alias("body"),
         F.col("status").eqNullSafe("processing").alias("waiting"),
+        F.col("status_at.at").alias("waiting_since"),
     )
 
 
-def resolve(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve(deliveries: DataFrame, catalog: DataFrame | Table) -> DataFrame:
     """Call each delivery ``malformed``, ``unknown_file`` or ``ready``, and give the object that it names.
 
-    The file type is the catalog's. The one in the message is not trusted.
+    The file type is the catalog's. The one in the message is not trusted. Of a stored catalog, only the buckets of the
+    named files are read.
     """
     job = F.col("_job")
     fields = {"file_id": job["fileId"], "bucket": job["s3Location"]["bucket"], "s3_key": job["s3Location"]["key"]}
@@ -79,7 +81,8 @@ def resolve(deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     named = [F.when(complete, value).alias(name) for name, value in fields.items()]
     messages = deliveries.withColumn("_job", json.parse_as(F.col("body"), JOB_SCHEMA))
     parsed = materialize(messages.select("delivery_id", "received_at", "body", *named))
-    known = restrict(catalog, parsed, ["file_id"]).select("file_id", "file_type", F.lit("ready").alias("outcome"))
+    files = catalog.read_for(parsed) if isinstance(catalog, Table) else restrict(catalog, parsed, ["file_id"])
+    known = files.select("file_id", "file_type", F.lit("ready").alias("outcome"))
     otherwise = F.when(F.col("file_id").isNull(), "malformed").otherwise("unknown_file")
     return lookup(parsed, known, ["file_id"], "delivery_id").withColumn("outcome", F.coalesce("outcome", otherwise))
 

@@ -10,11 +10,13 @@ from pyspark.sql import types as T
 
 from docflow.functions import json
 from docflow.models.classifiers import TextClassifier
-from docflow.models.language import LanguageModel
+from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import metadata
+from docflow.operators.completions import complete_resumably
 from docflow.operators.extraction import Decoders, extract_objects
 from docflow.operators.joins import lookup
 from docflow.operators.metadata import PromptTemplates
+from docflow.sources.journal import Journal
 from docflow.sources.objects import ObjectStore
 from docflow.sources.store import Table, Workspace
 
@@ -34,7 +36,8 @@ def outcomes_table(workspace: Workspace) -> Table:
 class Worker:
     """Runs jobs against an object store. A bad file fails only its job, and a model error fails none.
 
-    With a learned ``classifier``, documents are classified without a model call.
+    With a learned ``classifier``, documents are classified without a model call. With a ``journal``, texts and replies
+    are stored as tasks make them, and a worker that is given the same journal after a stop makes none of them again.
     """
 
     store: ObjectStore
@@ -42,6 +45,7 @@ class Worker:
     decoders: Decoders = Decoders()
     templates: PromptTemplates = PromptTemplates()
     classifier: TextClassifier | None = None
+    journal: Journal | None = None
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Add ``label`` and ``classify_error`` to files with a ``text``. Empty text costs no model call.
@@ -54,7 +58,7 @@ class Worker:
             verdict, error = F.when(text != "", F.col("predicted")), F.lit(None).cast("string")
         else:
             requests = documents.withColumn("prompt", F.when(text != "", self.templates.classify_prompt(text)))
-            judged = self.model.complete(requests, "classify", "file_id")
+            judged = self._ask(requests, "classify")
             verdict, error = F.col("reply"), F.col("model_error")
         label = metadata.read_label(verdict)
         return judged.select(*documents.columns, label.alias("label"), error.alias("classify_error"))
@@ -63,7 +67,7 @@ class Worker:
         """Classify files and ask for the fields of the labelled ones. Adds ``found`` and ``model_error``."""
         text, label, page_count = F.col("text"), F.col("label"), F.col("page_count")
         requests = self.classify(documents).withColumn("prompt", self.templates.extract_prompt(text, label, page_count))
-        return self.model.complete(requests, "extract", "file_id").select(
+        return self._ask(requests, "extract").select(
             *documents.columns,
             F.when(text.isNotNull(), metadata.model_metadata(label, F.col("reply"), text, page_count)).alias("found"),
             F.coalesce("classify_error", "model_error").alias("model_error"),
@@ -75,7 +79,8 @@ class Worker:
         ``jobs`` is read more than once, so it should be materialized. However many jobs name the same file and
         object, it is decoded and sent to the model once.
         """
-        extracted = extract_objects(jobs.select(*_TARGET, "file_type").distinct(), self.store, self.decoders)
+        targets, texts = jobs.select(*_TARGET, "file_type").distinct(), self.journal and self.journal.section("texts")
+        extracted = extract_objects(targets, self.store, self.decoders, journal=texts)
         results = self.enrich(extracted.select(*_TARGET, "text", "page_count", "error"))
         results = results.withColumn("text_preview", F.substring("text", 1, metadata.TEXT_PREVIEW_LENGTH)).drop("text")
         found, completed = F.col("found"), F.col("text_preview").isNotNull()
@@ -93,3 +98,9 @@ class Worker:
             F.when(completed, envelope).alias("metadata"),
             "model_error",
         )
+
+    def _ask(self, requests: DataFrame, task: str) -> DataFrame:
+        # Recorded replies are stored already.
+        if self.journal is None or isinstance(self.model, RecordedModel):
+            return self.model.complete(requests, task, "file_id")
+        return complete_resumably(requests, self.model, task, "file_id", self.journal.section(task))

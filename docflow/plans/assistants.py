@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.records import RecordSchema
+from docflow.functions.text import has_content
 from docflow.functions.times import utc_date
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import assistants, guards
+from docflow.operators.completions import PROMPTS_PER_COMMIT, settle
 from docflow.session import materialize, spread
+from docflow.sources.journal import Journal
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
+APPS = ("diagnosis", "review", "chat")
+
 
 def _prompts_of(spark: SparkSession, data_dir: str, app: str) -> DataFrame:
     prompts = read_table(spark, data_dir, "prompts").where(F.col("app") == app)
@@ -109,3 +116,35 @@ def guarded_chat_replies(
     workspace.table("chat_replies").overwrite(judged.where(passed).select("prompt_id", "validated_output"))
     workspace.report("quarantined_chats", judged.where(~passed).drop("validated_output"))
     return judged.drop("text")
+
+
+def retry_failed_model_calls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_calls: int = 3,
+    first_wait: float | None = None,
+    calls_per_second: float | None = None,
+    resend_dead_letters: bool = False,
+    prompts_per_commit: int = PROMPTS_PER_COMMIT,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Send the prompts of all assistants to the model, retry failed calls, and set aside those that keep failing.
+
+    A prompt gets ``max_calls`` calls, with waits that grow from ``first_wait`` seconds, and all tasks together keep to
+    ``calls_per_second``; both default to the model's policy. Every task stores its calls under ``progress`` after at
+    most ``prompts_per_commit`` prompts, so a resumed run repeats only unfinished work. Writes ``prompt_outcomes`` and
+    ``dead_letters``. Those are whole rows of the input, and ``resend_dead_letters`` gives each a new budget.
+    """
+    workspace, model = Workspace(spark, out_dir), model or RecordedModel.read(spark, data_dir)
+    limits = {"max_calls": max_calls, "first_wait": first_wait, "calls_per_second": calls_per_second}
+    policy = replace(model.policy, **{name: value for name, value in limits.items() if value is not None})
+    prompts = read_table(spark, data_dir, "prompts").where(F.col("app").isin(*APPS) & has_content(F.col("text")))
+    requests = prompts.withColumnsRenamed({"app": "task", "text": "prompt"})
+    journal = Journal(spark, workspace.path("progress/prompt_outcomes"), prompts_per_commit)
+    settled = materialize(settle(requests, model, "prompt_id", journal, policy, resend_dead_letters))
+
+    dead = settled.where("outcome = 'dead_letter'").withColumnsRenamed({"task": "app", "prompt": "text"})
+    workspace.report("dead_letters", dead.select(*prompts.columns, "errors"))
+    return workspace.save("prompt_outcomes", settled.select("prompt_id", "outcome", "n_calls", "reply", "errors"))

@@ -1,12 +1,13 @@
 """Jobs that process uploaded files. Without a ``model``, the replies recorded in ``model_replies`` are used.
 
-Objects come from the ``store`` that a job is given, else from ``stored_objects``. The worker stores its outcomes after
-about every ``files_per_commit`` files, so that a stop costs only the commit under way.
+Objects come from the ``store`` that a job is given, else from ``stored_objects``. The worker makes one pass over its
+inputs, in which every task stores its texts and replies under ``progress`` after at most ``files_per_commit`` files. So
+a stop costs only the commits under way.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from docflow.functions import json
 from docflow.models.classifiers import TextClassifier
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import job_queue, metadata, uploads
-from docflow.operators.completions import in_commits
 from docflow.operators.extraction import Decoders, extract_uploads
 from docflow.operators.metadata import PromptTemplates
 from docflow.operators.upload_catalog import UploadCatalog
@@ -23,11 +23,12 @@ from docflow.operators.worker import OUTCOME_SCHEMA, Worker, outcomes_table
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET
 from docflow.session import materialize, spread
 from docflow.sources.formats import Recogniser
-from docflow.sources.objects import ObjectStore, ObjectTable
+from docflow.sources.journal import Journal
+from docflow.sources.objects import ObjectStore, open_store
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
-FILES_PER_COMMIT = 5000
+FILES_PER_COMMIT = 1000
 
 
 def open_worker(
@@ -37,13 +38,15 @@ def open_worker(
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
     classifier_dir: str | None = None,
+    journal: Journal | None = None,
 ) -> Worker:
     """A worker that takes what the caller does not supply, objects and replies, from the tables in ``data_dir``."""
     return Worker(
-        store or ObjectTable.read(spark, data_dir),
+        open_store(spark, data_dir, store),
         model or RecordedModel.read(spark, data_dir),
         decoders,
         classifier=TextClassifier.load(classifier_dir) if classifier_dir else None,
+        journal=journal,
     )
 
 
@@ -54,7 +57,7 @@ def _extract(
     files = read_table(spark, data_dir, "uploads")
     if mime_types:
         files = files.where(F.col("file_type").isin(*mime_types))
-    extracted = extract_uploads(files, store or ObjectTable.read(spark, data_dir), decoders)
+    extracted = extract_uploads(files, open_store(spark, data_dir, store), decoders)
     return extracted.withColumn("failed", F.col("error").isNotNull())
 
 
@@ -170,7 +173,7 @@ def fetch_job_objects(
     named = ready.groupBy("bucket", "s3_key").agg(F.count("*").alias("n_deliveries"), F.min("file_id").alias("file_id"))
     named = materialize(named.withColumn("format", F.lit("")))
     measures = F.struct(F.length(content).cast("long").alias("n_bytes"), F.sha2(content, 256).alias("sha256"))
-    found = (store or ObjectTable.read(spark, data_dir)).fetch(named, measures, [""])
+    found = open_store(spark, data_dir, store).fetch(named, measures, [""])
     outcome = (
         F.when(F.isnull("archived"), "missing")
         .when(F.col("archived"), "archived")
@@ -213,13 +216,15 @@ def process_document_jobs(
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
     outcomes = outcomes_table(workspace)
     queue = job_queue.JobTable(workspace).deliveries() if own_jobs else read_table(spark, data_dir, "job_deliveries")
-    jobs = materialize(job_queue.resolve(outcomes.unknown(spread(queue)), catalog.read()))
+    jobs = materialize(job_queue.resolve(outcomes.unknown(spread(queue)), catalog.table))
     workspace.report("skipped_jobs", job_queue.skipped(jobs))
-    worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    for part in in_commits(jobs.where("outcome = 'ready'"), "file_id", files_per_commit):
-        outcomes.append(worker.run(part))
-    recorded = int(catalog.table.last_tag("outcomes-") or 0)
-    catalog.record_outcomes(outcomes.read_after(recorded), f"outcomes-{outcomes.version()}")
+    # The version stays the same until the outcomes are stored, so only a resumed run finds this journal again.
+    run = f"after-{outcomes.version()}"
+    journal = Journal(spark, workspace.path(f"progress/job_outcomes/{run}"), files_per_commit)
+    worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir, journal)
+    outcomes.append(worker.run(jobs.where("outcome = 'ready'")), run)
+    unrecorded = outcomes.read_tagged(run) if catalog.table.has(run) else outcomes.read()
+    catalog.record_outcomes(unrecorded, f"after-{outcomes.version()}")
     return outcomes.read().drop("received_at", "model_error")
 
 
@@ -239,7 +244,8 @@ def ingest_uploads_end_to_end(
     """Run the whole upload flow: apply the event log, process the files that wait for it, and report every status.
 
     Writes ``rejected_requests``, ``jobs``, ``ingest_outcomes``, ``uploads`` and ``deleted_uploads``. A restarted run
-    processes only the files without an outcome. ``processed_at``, by default now, becomes their completion time.
+    processes only the files without an outcome. ``processed_at``, by default now, becomes their completion time, unless
+    the log has them queued later than that.
     """
     workspace = Workspace(spark, out_dir)
     snapshot, events = read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_events")
@@ -247,14 +253,13 @@ def ingest_uploads_end_to_end(
     catalog = UploadCatalog(workspace)
     catalog.apply_log(snapshot, events)
 
-    jobs = materialize(job_queue.latest_jobs(catalog.read(), events, bucket))
+    jobs = materialize(job_queue.latest_jobs(catalog.table.read(), events, bucket))
     job_queue.JobTable(workspace).send(jobs.where("waiting"))
     outcomes = workspace.table("ingest_outcomes", OUTCOME_SCHEMA, key=["file_id", "delivery_id"])
-    now = F.lit(processed_at or datetime.now(UTC))
+    now = F.greatest(F.lit(processed_at or datetime.now(UTC)), F.col("waiting_since") + timedelta(microseconds=1))
     due = materialize(outcomes.unknown(jobs.where("waiting")).withColumn("received_at", now))
-    worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
-    for part in in_commits(due, "file_id", files_per_commit):
-        outcomes.append(worker.run(part))
+    journal = Journal(spark, workspace.path(f"progress/ingest_outcomes/after-{outcomes.version()}"), files_per_commit)
+    outcomes.append(open_worker(spark, data_dir, decoders, model, store, classifier_dir, journal).run(due))
     finished = outcomes.read().join(jobs, outcomes.key, "left_semi")
     catalog.record_outcomes(finished)
 

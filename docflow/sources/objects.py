@@ -1,16 +1,17 @@
-"""Where the bytes of uploaded objects come from: a table that holds them, or the object store itself.
+"""Where the bytes, sizes and times of uploaded objects come from: a table that holds them, or the object store itself.
 
 Either way the bytes are used in the task that reads them. Only a table of a few megabytes is dealt out first.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+import errno
+import time
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,16 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.models.loading import describe
-from docflow.operators.joins import lookup, sieve
-from docflow.session import full_parallelism, is_tiny, spread
+from docflow.operators.joins import lookup, restrict, sieve
+from docflow.session import full_parallelism, is_tiny, materialize, spread
+from docflow.sources.journal import Journal
+from docflow.sources.listing import INVENTORY, Buckets, inventory_rows, list_objects
 from docflow.sources.tables import read_table
 
-_BUCKET = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+OBJECT = ["bucket", "s3_key"]
+_READING = [*OBJECT, "format"]
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 
+Result = TypeVar("Result")
+
 
 class ObjectStore(Protocol):
-    """Whatever can fetch objects in bulk."""
+    """Whatever can fetch, look up and list objects in bulk."""
 
     def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
         """Add ``archived``, ``fetch_error`` and ``result`` to the requests whose object exists, and drop the others.
@@ -36,6 +42,33 @@ class ObjectStore(Protocol):
         ``result`` is computed from that and from ``content``, which is null if the object is archived or failed.
         """
 
+    def visit(self, wanted: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        """``fetch`` once per object and format, with no shuffle after it. A few rows may not have been wanted."""
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """The ``INVENTORY`` rows that a join with a materialized ``batch`` on bucket and key needs."""
+
+    def inventory(self, spark: SparkSession, buckets: Sequence[str] = (), prefix: str = "") -> DataFrame:
+        """The ``INVENTORY`` of the keys with a prefix, in the given buckets or else in all. No content is read."""
+
+
+def open_store(spark: SparkSession, data_dir: str, store: ObjectStore | None) -> ObjectStore:
+    """The caller's store, or else the table in ``data_dir``."""
+    return store or ObjectTable.read(spark, data_dir)
+
+
+def fetch_resumably(
+    store: ObjectStore, requests: DataFrame, result: Column, formats: Sequence[str], journal: Journal
+) -> DataFrame:
+    """``ObjectStore.fetch``, with each task's results in the journal at once. Those in it are not fetched again."""
+    found = journal.once(requests.select(*_READING), lambda wanted: store.visit(wanted, result, formats))
+    return lookup(requests, found, _READING, "file_id", "inner")
+
+
+def _lies_under(buckets: Sequence[str], prefix: str) -> Column:
+    in_bucket = F.col("bucket").isin(*buckets) if buckets else F.lit(True)
+    return in_bucket & F.col("s3_key").startswith(prefix) if prefix else in_bucket
+
 
 @dataclass(frozen=True)
 class ObjectTable:
@@ -52,34 +85,66 @@ class ObjectTable:
         return cls(read_table(spark, data_dir, "stored_objects"))
 
     def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
-        no_error = F.lit(None).cast("string").alias("fetch_error")
-        added = [F.isnull("content").alias("archived"), no_error, result.alias("result")]
         if is_tiny(self.objects):
-            return requests.join(spread(self.objects), ["bucket", "s3_key"]).select(*requests.columns, *added)
-        keys = ["bucket", "s3_key", "format"]
-        picked = sieve(self.objects.withColumn("format", F.explode(F.lit(list(formats)))), requests, keys)
-        return lookup(requests, picked.select(*keys, *added), keys, "file_id", "inner")
+            return requests.join(spread(self.objects), OBJECT).select(*requests.columns, *self._added(result))
+        return lookup(requests, self.visit(requests, result, formats), _READING, "file_id", "inner")
+
+    def visit(self, wanted: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        objects = spread(self.objects) if is_tiny(self.objects) else self.objects
+        picked = sieve(objects.withColumn("format", F.explode(F.lit(list(formats)))), wanted, _READING)
+        return picked.select(*_READING, *self._added(result))
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        return restrict(self.inventory(batch.sparkSession), batch, OBJECT)
+
+    def inventory(self, spark: SparkSession, buckets: Sequence[str] = (), prefix: str = "") -> DataFrame:
+        return self.objects.where(_lies_under(buckets, prefix)).select(*OBJECT, "size_bytes", "last_modified")
+
+    @staticmethod
+    def _added(result: Column) -> list[Column]:
+        no_error = F.lit(None).cast("string").alias("fetch_error")
+        return [F.isnull("content").alias("archived"), no_error, result.alias("result")]
 
 
 @dataclass(frozen=True)
 class ObjectFolder:
     """Objects at ``<root><bucket>/<key>``, where ``root`` is, say, ``s3://`` or ``file:///mnt/store/``.
 
-    Each task downloads just the objects that were asked for, ``concurrency`` at a time, and lists nothing.
+    Each task asks for just the objects that are wanted, ``concurrency`` at a time; only ``inventory`` lists anything.
+    A request that fails is made again after each of the ``waits``, which are in seconds.
     """
 
     root: str
     concurrency: int = 8
+    waits: Sequence[float] = (0.2, 1.0)
 
     def fetch(self, requests: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
         added = {"content": F.lit(None).cast("binary"), "fetch_error": F.lit(None).cast("string")}
-        dealt = requests.repartition(full_parallelism(requests.sparkSession), "file_id", "bucket", "s3_key")
+        dealt = requests.repartition(full_parallelism(requests.sparkSession), *requests.columns)
         fetched = dealt.mapInArrow(lambda batches: self._download(batches), requests.withColumns(added).schema)
         found = fetched.where("content is not null or fetch_error is not null")
         return found.select(*requests.columns, F.lit(False).alias("archived"), "fetch_error", result.alias("result"))
 
+    def visit(self, wanted: DataFrame, result: Column, formats: Sequence[str]) -> DataFrame:
+        return self.fetch(wanted.select(*_READING).distinct(), result, formats)
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """A store that keeps failing fails the job, since an object would otherwise pass for missing."""
+        dealt = batch.select(*OBJECT).distinct().repartition(full_parallelism(batch.sparkSession), *OBJECT)
+        return materialize(dealt.mapInArrow(lambda batches: self._describe(batches), INVENTORY))
+
+    def inventory(self, spark: SparkSession, buckets: Sequence[str] = (), prefix: str = "") -> DataFrame:
+        return list_objects(spark, self.root, _lies_under(buckets, prefix))
+
+    def _describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = partial(self._patiently, _find, Buckets(self.root))
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            for buckets, keys in (batch.to_pydict().values() for batch in batches):
+                found = zip(buckets, keys, pool.map(find, buckets, keys))
+                yield inventory_rows([(bucket, key, entry.size, entry.mtime) for bucket, key, entry in found if entry])
+
     def _download(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = partial(self._read, {})
+        read = partial(self._read, Buckets(self.root))
         with ThreadPoolExecutor(self.concurrency) as pool:
             for batch in batches:
                 while batch.num_rows:
@@ -93,18 +158,38 @@ class ObjectFolder:
                     yield loaded.append_column("fetch_error", pa.array(errors, pa.string()))
                     batch = batch.slice(len(done))
 
-    def _read(self, buckets: dict, bucket: str | None, key: str | None) -> tuple[bytes | None, str | None]:
+    def _read(self, buckets: Buckets, bucket: str | None, key: str | None) -> tuple[bytes | None, str | None]:
         """An object's content, or why it could not be fetched; neither if there is no such object."""
-        # Bucket and key come from messages, and must not lead out of the store.
-        if not _BUCKET.fullmatch(bucket or "") or not key or "\0" in key or {"", ".", ".."} & set(key.split("/")):
-            return None, None
         try:
-            if bucket not in buckets:
-                buckets[bucket] = pyarrow.fs.FileSystem.from_uri(self.root + bucket)
-            file_system, folder = buckets[bucket]
-            if not file_system.get_file_info(f"{folder}/{key}").is_file:
-                return None, None
-            with file_system.open_input_stream(f"{folder}/{key}", compression=None) as stream:
-                return stream.read(), None
+            return self._patiently(_content, buckets, bucket, key), None
         except OSError as error:
             return None, describe(error)
+
+    def _patiently(self, request: Callable[..., Result], *arguments) -> Result:
+        for wait in self.waits:
+            try:
+                return request(*arguments)
+            except OSError:
+                time.sleep(wait)
+        return request(*arguments)
+
+
+def _find(buckets: Buckets, bucket: str | None, key: str | None) -> pyarrow.fs.FileInfo | None:
+    if not key or not (located := buckets.locate(bucket, key)):
+        return None
+    file_system, path = located
+    try:
+        entry = file_system.get_file_info(path)
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return None
+        raise
+    return entry if entry.is_file else None
+
+
+def _content(buckets: Buckets, bucket: str | None, key: str | None) -> bytes | None:
+    if not _find(buckets, bucket, key):
+        return None
+    file_system, path = buckets.locate(bucket, key)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()

@@ -6,6 +6,7 @@ import io
 import json
 import math
 import zipfile
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -14,6 +15,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from docflow.models.calling import CallPolicy
 from docflow.models.language import LiveModel
 from docflow.schemas import TABLES
 from docflow.sources.store import Table
@@ -40,6 +42,18 @@ class Tables:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    """Give the session these settings for a while."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def write_table(folder, name: str, rows: list[dict], part: int | None = None) -> None:
     """Write an input table as one file, or add a numbered part to it. Columns that a row lacks are null."""
     schema = pa.schema([(field.split()[0], _ARROW_TYPES[field.split()[1]]) for field in TABLES[name].split(", ")])
@@ -84,7 +98,7 @@ def docx(*paragraphs: list[str], member: str = "word/document.xml") -> bytes:
 
 
 def logging_model(log: Path, reply: str = "fine", fail_on: str | None = None) -> LiveModel:
-    """A live model with one reply, which appends every prompt that it is sent to ``log``."""
+    """A live model with one reply, which appends every prompt that it is sent to ``log``, and retries none."""
     log.touch()
 
     def load():
@@ -97,7 +111,7 @@ def logging_model(log: Path, reply: str = "fine", fail_on: str | None = None) ->
 
         return complete
 
-    return LiveModel(load, concurrency=2, tasks=2)
+    return LiveModel(load, concurrency=2, tasks=2, policy=CallPolicy(max_calls=1, first_wait=0))
 
 
 def prompts_sent(log: Path) -> list[str]:

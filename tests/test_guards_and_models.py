@@ -15,7 +15,6 @@ from docflow.plans import answering, indexing, screening, search
 from docflow.streaming.retrieval import stream_answer_sessions
 from tests.plain import by
 from tests.support import logging_model, march, pdf, prompts_sent, rows_of, stored, write_files, write_table
-from tests.test_restarts import stopping_after
 
 
 def prompts(spark, *texts):
@@ -133,16 +132,6 @@ def test_generation_resumes_without_repeating_calls(spark, tmp_path):
     assert run("third", retry_failed=True) == (["b"], {1: "fine", 2: "fine", 3: "fine"})
 
 
-def test_a_stopped_generation_keeps_its_finished_commits(spark, tmp_path):
-    write_table(tmp_path, "prompts", [{"prompt_id": i, "text": str(i)} for i in range(60)])
-    model = logging_model(tmp_path / "a")
-    with stopping_after("completions", 2):
-        answering.generate_answers(spark, tmp_path, tmp_path, model=model, prompts_per_commit=20)
-    assert answering.generate_answers(spark, tmp_path, tmp_path, model=logging_model(tmp_path / "b")).count() == 60
-    before, after = prompts_sent(tmp_path / "a"), prompts_sent(tmp_path / "b")
-    assert sorted(map(int, before + after)) == list(range(60)) and 0 < len(after) < 30
-
-
 def test_feature_width_does_not_depend_on_the_labels(spark):
     examples = spark.range(12).selectExpr("repeat('a', int(id) + 1) text", "string(id) label", "1 weight")
     assert TextClassifier.fit(examples).pipeline.stages[1].getNumFeatures() == N_FEATURES
