@@ -7,6 +7,8 @@ loop costs one row per task, and it gives the same result for late, repeated and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ STATUS_AFTER = {
 }
 SETS_ERROR = ("enqueue_failed", "failed")
 CLEARS_ERROR = ("queued", "succeeded", "retried")
+# The parts of a file's summary, each with the kinds of event that compete for it.
+DECIDING_KINDS = {
+    "request": ("requested",),
+    "last_status": tuple(STATUS_AFTER),
+    "last_error": SETS_ERROR + CLEARS_ERROR,
+    "last_success": ("succeeded",),
+    "last_deletion": ("deleted",),
+}
 
 
 def _moment(time: str = "event_time") -> Column:
@@ -39,24 +49,26 @@ def _status_after(kind: Column) -> Column:
     return F.coalesce(*[F.when(kind == name, after) for name, after in STATUS_AFTER.items()])
 
 
-def summarize(events: DataFrame) -> DataFrame:
-    """One row per file with its earliest request and, per field, the last event that sets it. Works on streams."""
-    kind, detail, at = F.col("kind"), F.col("detail"), _moment()
+def decider(part: str) -> Callable[[Column | str], Column]:
+    """The aggregate that picks a part of the summary from its candidates, or from the summaries of several batches."""
+    return F.min if part == "request" else F.max
 
-    def last(kinds, value: Column) -> Column:
-        return F.max(F.when(kind.isin(*kinds), F.struct(at, value.alias("value"))))
 
-    return (
-        events.where(kind.isin("requested", "deleted", *STATUS_AFTER, *SETS_ERROR))
-        .groupBy("file_id")
-        .agg(
-            F.min(F.when(kind == "requested", F.struct(at, *REQUEST_FIELDS))).alias("request"),
-            last(STATUS_AFTER, _status_after(kind)).alias("last_status"),
-            last(SETS_ERROR + CLEARS_ERROR, F.when(kind.isin(*SETS_ERROR), detail)).alias("last_error"),
-            last(["succeeded"], detail).alias("last_success"),
-            last(["deleted"], F.lit(True)).alias("last_deletion"),
-        )
-    )
+def summarize(events: DataFrame) -> DataFrame:
+    """One row per file with its earliest request and, per field, the last event that sets it."""
+    kind, detail = F.col("kind"), F.col("detail")
+    values = {
+        "last_status": _status_after(kind),
+        "last_error": F.when(kind.isin(*SETS_ERROR), detail),
+        "last_success": detail,
+        "last_deletion": F.lit(True),
+    }
+    contents = {"request": REQUEST_FIELDS} | {part: [value.alias("value")] for part, value in values.items()}
+    parts = [
+        decider(part)(F.when(kind.isin(*kinds), F.struct(_moment(), *contents[part]))).alias(part)
+        for part, kinds in DECIDING_KINDS.items()
+    ]
+    return events.where(kind.isin(*set().union(*DECIDING_KINDS.values()))).groupBy("file_id").agg(*parts)
 
 
 def changes(snapshot: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -106,7 +118,7 @@ def _resolve(snapshot: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
                 DELETED: effect("last_deletion", "value", F.lit(False)) | ~F.col("existed"),
             }
         )
-        .select(*columns_of("uploads"), DELETED, "existed", *times)
+        .select(*columns_of("uploads"), DELETED, "existed", is_old.alias("in_snapshot"), *times)
     )
 
 

@@ -6,43 +6,58 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators import lifecycle
-from docflow.operators.joins import restrict
 from docflow.schemas import TABLES, columns_of
 from docflow.session import materialize
 from docflow.sources.store import DELETED, Workspace
 from docflow.sources.tables import read_table
 
-# Beside its public columns, a row remembers which messages it reflects, so that a late or repeated one is ignored.
+# Beside its public columns, a row has marks that say when its changing fields were last set. Every writer sets the
+# marks and gives way to later ones, so a late or repeated message undoes nothing, whoever wrote before it.
 _MARK = "struct<at:timestamp,id:bigint>"
-_MARKS = ("last_queued", "last_reset", "last_job", "last_success")
-_STORED_SCHEMA = ", ".join([TABLES["uploads"], *(f"{name} {_MARK}" for name in _MARKS)])
+_GUARDED = {
+    "status_at": ("status",),
+    "error_at": ("error",),
+    "success_at": ("completed_time", "extracted_metadata"),
+    "last_job": (),
+}
+_STORED_SCHEMA = ", ".join([TABLES["uploads"], "in_snapshot boolean", *(f"{name} {_MARK}" for name in _GUARDED)])
 
 
-def _mark(at: str, number: str) -> Column:
-    return F.struct(F.col(at).alias("at"), F.col(number).alias("id"))
+def _mark(at: str, number: str | Column) -> Column:
+    return F.struct(at, number).cast(_MARK)
 
 
-def _is_after(mark: Column, stored: Column) -> Column:
-    return mark.isNotNull() & (stored.isNull() | (mark > stored))
+def _new_status(status: str, mark: Column) -> list[Column]:
+    """The columns of an update that sets the status and clears the error."""
+    cleared = F.lit(None).cast("string").alias("error")
+    return [F.lit(status).alias("status"), mark.alias("status_at"), cleared, mark.alias("error_at")]
+
+
+def _with_stored_marks(changes: DataFrame) -> DataFrame:
+    return changes.withColumns({name: F.col(name).cast(_MARK) for name in _GUARDED if name in changes.columns})
 
 
 class UploadCatalog:
     """Tables ``uploads`` and ``deleted_uploads`` of a workspace.
 
-    The first starts as a copy of ``snapshot``; after that only changes are written. The second has the id and object
-    key of every file that was ever removed, so that no replayed request or event brings one back.
+    The first starts as a copy of ``snapshot``. The second has the id and object key of every file that was ever
+    removed, so that no replayed request or event brings one back.
     """
 
     def __init__(self, workspace: Workspace, snapshot: DataFrame | None = None):
         self.table = workspace.table("uploads", _STORED_SCHEMA, key=["file_id"])
         self.deleted = workspace.table("deleted_uploads", "file_id string, s3_key string", key=["file_id"])
         if snapshot is not None and not self.table.exists():
-            self.table.overwrite(self.deleted.unknown(snapshot))
+            self.table.overwrite(self.deleted.unknown(snapshot).withColumn("in_snapshot", F.lit(True)))
 
     def read(self) -> DataFrame:
         """The catalog, with the columns of ``uploads``."""
         return self.table.read().select(*columns_of("uploads"))
 
+    def snapshot_files(self, batch: DataFrame) -> DataFrame:
+        """The current rows of those of a materialized batch's files that came with the snapshot."""
+        return self.table.read_for(batch).where("in_snapshot").select(*columns_of("uploads"))
+
     def ever_held(self) -> DataFrame:
         """The ``file_id`` and ``s3_key`` of every file that the catalog holds or has removed."""
         return self.read().select("file_id", "s3_key").union(self.deleted.read()).distinct()
@@ -54,14 +69,15 @@ class UploadCatalog:
     def remove(self, files: DataFrame) -> None:
         """Remove files, given once each by ``file_id`` and ``s3_key``, for good."""
         self._remember(files)
-        self.table.delete(files)
+        if self.table.exists():
+            self.table.delete(files)
 
     def apply_log(self, snapshot: DataFrame, events: DataFrame) -> None:
         """Bring the catalog up to date with the whole log of the events after its snapshot."""
         if self.table.exists():
             self.merge(lifecycle.changes(snapshot, lifecycle.summarize(events)))
         else:
-            files = materialize(lifecycle.all_files(snapshot, events).select(*snapshot.columns, DELETED, "existed"))
+            files = materialize(_with_stored_marks(self.deleted.unknown(lifecycle.all_files(snapshot, events))))
             self._remember(files.where(f"existed and {DELETED}"))
             self.table.overwrite(files.where(~F.col(DELETED)).drop(DELETED, "existed"))
 
@@ -71,42 +87,24 @@ class UploadCatalog:
         A request that arrives late may be a file's earliest. It then replaces the file's own fields, or, if it is
         rejected, takes the file out again.
         """
-        changes, public, stored = materialize(changes), columns_of("uploads"), F.col("stored")
-        touched = F.greatest(stored["last_queued"], stored["last_reset"], stored["last_job"])
-        contested = {
-            "status": ("status_at", touched),
-            "error": ("error_at", touched),
-            "completed_time": ("success_at", stored["last_success"]),
-            "extracted_metadata": ("success_at", stored["last_success"]),
-        }
-        latest = {
-            name: F.when(mark.isNull() | (F.col(at).cast(_MARK) > mark), F.col(name)).otherwise(stored[name])
-            for name, (at, mark) in contested.items()
-        }
-        differs = F.struct(*public) != F.struct(*[stored[name] for name in public])
+        changes = materialize(_with_stored_marks(changes))
         self._remember(changes.where(f"existed and {DELETED}"))
-        removed = restrict(self.deleted.read(), changes, ["file_id"]).select("file_id", F.lit(True).alias("removed"))
-        merged = (
-            changes.join(self._rows_for(changes).select("file_id", F.struct("*").alias("stored")), "file_id", "left")
-            .join(removed, "file_id", "left")
-            .withColumns(latest | {name: stored[name] for name in _MARKS} | {DELETED: F.coalesce("removed", DELETED)})
-            .where(F.when(F.col(DELETED), stored.isNotNull()).otherwise(differs))
-        )
-        self.table.upsert(merged.select(*self.table.schema.names, DELETED), tag)
+        removed = self.deleted.read_for(changes).select("file_id", F.lit(True).alias("removed"))
+        updates = changes.join(removed, "file_id", "left").withColumn(DELETED, F.coalesce("removed", DELETED))
+        self._update(updates, changes, tag, how="left")
 
     def mark_queued(self, events: DataFrame) -> None:
-        """Set the files of ``queued`` events to ``processing`` and clear their errors, once per event."""
-        queued = F.col("_queued")
-        latest = events.groupBy("file_id").agg(F.max(_mark("event_time", "event_id")).alias("_queued"))
-        due = self._rows_for(events).join(latest, "file_id").where(_is_after(queued, F.col("last_queued")))
-        changes = {"status": F.lit("processing"), "error": F.lit(None).cast("string"), "last_queued": queued}
-        self.table.upsert(due.withColumns(changes).drop("_queued"))
-
-    def reset(self, condition: Column) -> None:
-        """Set matching files back to ``pending`` and clear their errors. Earlier results stay until replaced."""
-        now = F.struct(F.current_timestamp(), F.lit(0)).cast(_MARK)
-        changes = {"status": F.lit("pending"), "error": F.lit(None).cast("string"), "last_reset": now}
-        self.table.upsert(self.table.read().where(condition).withColumns(changes))
+        """Set the files of ``queued`` events to ``processing`` and clear their errors, unless they have moved on."""
+        latest = events.groupBy("file_id").agg(F.max(_mark("event_time", "event_id")).alias("mark"))
+        self._update(latest.select("file_id", *_new_status("processing", F.col("mark"))), events)
+
+    def reset(self, jobs: DataFrame) -> None:
+        """Set files back to ``pending`` and clear their errors, as of just before their new jobs were ``sent_at``.
+
+        Earlier results stay until they are replaced.
+        """
+        before_sending = _mark("sent_at", F.lit(-(2**63)))
+        self._update(jobs.select("file_id", *_new_status("pending", before_sending)), jobs, force=True)
 
     def record_outcomes(self, outcomes: DataFrame, tag: str = "") -> None:
         """Apply job outcomes by ``received_at`` and ``delivery_id``, in whatever batches and order they come.
@@ -115,33 +113,45 @@ class UploadCatalog:
         """
         mark = _mark("received_at", "delivery_id").alias("mark")
         latest = outcomes.groupBy("file_id").agg(
-            F.max(F.struct(mark, "status", "error")).alias("_job"),
-            F.max(F.when(F.col("status") == "completed", F.struct(mark, "metadata"))).alias("_success"),
+            F.max(F.struct(mark, "status", "error")).alias("job"),
+            F.max(F.when(F.col("status") == "completed", F.struct(mark, "metadata"))).alias("success"),
         )
-        job, success = F.col("_job"), F.col("_success")
-        new_job = _is_after(job["mark"], F.col("last_job"))
-        new_success = _is_after(success["mark"], F.col("last_success"))
-        assignments = {
-            "status": (new_job, job["status"]),
-            "error": (new_job, job["error"]),
-            "last_job": (new_job, job["mark"]),
-            "completed_time": (new_success, success["mark"]["at"]),
-            "extracted_metadata": (new_success, success["metadata"]),
-            "last_success": (new_success, success["mark"]),
-        }
-        changed = self._rows_for(outcomes).join(latest, "file_id").where(new_job | new_success)
-        updated = changed.withColumns(
-            {name: F.when(is_new, value).otherwise(F.col(name)) for name, (is_new, value) in assignments.items()}
+        updates = latest.selectExpr(
+            "file_id",
+            "job.status",
+            "job.error",
+            *[f"job.mark as {name}" for name in ("status_at", "error_at", "last_job")],
+            "success.mark as success_at",
+            "success.mark.at as completed_time",
+            "success.metadata as extracted_metadata",
         )
-        self.table.upsert(updated.drop("_job", "_success"), tag)
+        self._update(updates, outcomes, tag)
+
+    def _update(
+        self, updates: DataFrame, files: DataFrame, tag: str = "", how: str = "inner", force: bool = False
+    ) -> None:
+        """Write ``updates``, one row for each of the materialized ``files``, over the stored rows.
+
+        Guarded fields change only if their mark is later than the stored one, or by ``force``. With ``how`` set to
+        ``left``, files that are not stored are added.
+        """
+        stored, names = F.col("stored"), self.table.schema.names
+        values = {name: F.col(name) if name in updates.columns else stored[name] for name in names}
+        for mark in _GUARDED.keys() & set(updates.columns):
+            is_later = F.lit(force) | stored[mark].isNull() | (F.col(mark) > stored[mark])
+            values |= {name: F.when(is_later, F.col(name)).otherwise(stored[name]) for name in _GUARDED[mark]}
+            values[mark] = F.greatest(mark, stored[mark])
+        gone = F.col(DELETED) if DELETED in updates.columns else F.lit(False)
+        row = F.struct(*[value.alias(name) for name, value in values.items()])
+        current = self.table.read_for(files).select("file_id", F.struct(*names).alias("stored"))
+        merged = updates.join(current, "file_id", how).select(row.alias("row"), stored, gone.alias(DELETED))
+        changed = merged.where(F.when(F.col(DELETED), stored.isNotNull()).otherwise(~stored.eqNullSafe(F.col("row"))))
+        self.table.upsert(changed.select("row.*", DELETED), tag)
 
     def _remember(self, files: DataFrame) -> None:
         # This goes before the removal, so that a stop in between cannot leave a file gone but forgotten.
         self.deleted.insert_new(files.select("file_id", "s3_key"))
 
-    def _rows_for(self, batch: DataFrame) -> DataFrame:
-        return restrict(self.table.read(), batch, ["file_id"])
-
 
 def read_catalog(spark: SparkSession, data_dir: str, catalog_dir: str | None) -> DataFrame:
     """The catalog that jobs have kept in ``catalog_dir``, or without that the snapshot in ``data_dir``."""

@@ -7,7 +7,7 @@ from docflow.plans import catalog, processing
 from docflow.schemas import PDF, UPLOAD_BUCKET
 from docflow.sources.objects import ObjectFolder
 from docflow.sources.store import Workspace
-from tests.support import march, pdf, stored, write_files, write_table
+from tests.support import assert_same_rows, march, pdf, rows_of, stored, write_files, write_table
 
 
 def test_a_failed_upload_completes_after_a_retry(spark, tmp_path):
@@ -72,3 +72,16 @@ def test_jobs_that_share_a_catalog_neither_erase_results_nor_revive_deleted_file
     catalog.register_uploads(spark, tmp_path, work)
     catalog.maintain_upload_catalog(spark, tmp_path, work)
     assert state() == {"g": ("failed", processed["g"][1])}
+
+
+def test_old_transfers_do_not_send_finished_files_back_to_processing(spark, tables, tmp_path):
+    first = rows_of(processing.ingest_uploads_end_to_end(spark, tables.folder, tmp_path))
+    catalog.enqueue_finished_uploads(spark, tables.folder, tmp_path)
+    again = rows_of(processing.ingest_uploads_end_to_end(spark, tables.folder, tmp_path))
+    assert "processing" not in {row["status"] for row in again}
+    assert_same_rows(again, first, "file_id")
+
+
+def test_no_file_ends_processing_even_if_the_log_runs_ahead_of_the_clock(spark, samples):
+    files = processing.ingest_uploads_end_to_end(spark, samples / "sf0.001", processed_at=march(1))
+    assert files.where("status = 'processing'").isEmpty() and not files.where("processed").isEmpty()
