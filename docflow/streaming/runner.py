@@ -2,60 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from docflow.functions.json import allow_repeated_names
-from docflow.operators.joins import restrict
 from docflow.session import shared_folder
 from docflow.sources.store import Table, Workspace
 
 FILES_PER_BATCH = 1000
+# Is given the figures of each micro-batch once that has been committed.
+BatchReport = Callable[[dict], None]
+
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_LAST_EVENT_SECONDS = 30
+_starting = threading.Lock()
 
 
 def run_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], Mapping[str, int] | None],
     workspace: Workspace,
     name: str,
     follow: bool = False,
     output_mode: str = "append",
     feed: Callable[[], None] = lambda: None,
     feed_seconds: float = 60,
+    on_batch: BatchReport | None = None,
 ) -> None:
     """Call ``handle(batch, tag)`` for each micro-batch, until the input is used up or, with ``follow``, for ever.
 
     Progress is recorded under ``checkpoints/<name>`` only after the handler has returned, so no batch is lost. A
     batch that is repeated after a stop has the same tag, so a handler that tags its writes repeats none. A
-    followed stream whose input has to be looked for calls ``feed`` every ``feed_seconds``.
+    followed stream whose input has to be looked for calls ``feed`` every ``feed_seconds``. ``on_batch`` gets the counts
+    that the handler returned, with the ``batch_id``, the ``seconds`` and the ``state_rows`` of Spark's progress event.
     """
-    spark = stream.sparkSession
+    spark, monitor = stream.sparkSession, _Monitor(f"{name}-{uuid.uuid4().hex}", on_batch)
     # Batches run in a copy of the session that is taken when the query starts.
     allow_repeated_names(spark)
     shared_folder(spark)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{name}-{query_id}-{batch_id}")
+        counts = handle(batch, f"{name}-{query_id}-{batch_id}")
+        if on_batch:
+            monitor.unreported[batch_id] = counts or {}
 
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
+    writer = stream.writeStream.queryName(monitor.name).foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    if on_batch:
+        spark.streams.addListener(monitor)
+    query = _start(spark, writer if follow else writer.trigger(availableNow=True))
     try:
         while not query.awaitTermination(feed_seconds):
             if follow:
                 feed()
     finally:
         query.stop()
+        if on_batch:
+            monitor.ended.wait(_LAST_EVENT_SECONDS)
+            spark.streams.removeListener(monitor)
+
+
+def batch_number(tag: str) -> int:
+    """The number, from 0, of the micro-batch that has this tag."""
+    return int(tag.rpartition("-")[2])
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that runs no empty batches. State that times out by the clock would ask for them without end."""
+    with _starting:
+        before = spark.conf.get(_BATCHES_WITHOUT_DATA)
+        spark.conf.set(_BATCHES_WITHOUT_DATA, "false")
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_BATCHES_WITHOUT_DATA, before)
+
+
+class _Monitor(StreamingQueryListener):
+    """Joins one query's progress events with the counts of its handler. Events come a little after their batches."""
+
+    def __init__(self, name: str, report: BatchReport | None):
+        self.name, self.report, self.run = name, report, None
+        self.unreported: dict[int, Mapping[str, int]] = {}
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.runId == self.run and (counts := self.unreported.pop(progress.batchId, None)) is not None:
+            state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
+            figures = {"batch_id": progress.batchId, "seconds": progress.batchDuration / 1000, "state_rows": state_rows}
+            self.report(figures | dict(counts))
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
 
 
 def accumulate(table: Table, partials: DataFrame, tag: str, **merges: Callable[[str], Column]) -> None:
-    """Fold a batch's partial aggregates into running ones. Only the keys of the batch are written.
+    """Fold a batch's partial aggregates into running ones. Only the buckets of the batch's keys are read and written.
 
     Each keyword names a column and the aggregate that merges two of its values, such as ``F.sum``.
     """
-    stored = restrict(table.read(), partials, table.key).join(partials, table.key, "left_semi")
+    stored = table.read_for(partials).join(partials, table.key, "left_semi")
     merged = partials.unionByName(stored).groupBy(*table.key)
     columns = [merge(name).cast(table.schema[name].dataType).alias(name) for name, merge in merges.items()]
     table.upsert(merged.agg(*columns), tag)

@@ -1,4 +1,4 @@
-"""Streaming jobs that keep the upload catalog current."""
+"""Streaming jobs that keep the upload catalog current, and watch for uploads that stall."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from docflow.functions import json
 from docflow.models.language import LanguageModel
 from docflow.operators import job_queue, lifecycle
 from docflow.operators.extraction import Decoders
-from docflow.operators.joins import restrict
+from docflow.operators.stalls import LIMIT_SECONDS, StallWatch
 from docflow.operators.upload_catalog import UploadCatalog
 from docflow.operators.worker import outcomes_table
 from docflow.plans.processing import open_worker
@@ -17,23 +17,37 @@ from docflow.session import materialize, spread
 from docflow.sources.objects import ObjectStore
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table, stream_table
-from docflow.streaming.runner import FILES_PER_BATCH, run_stream
+from docflow.streaming.active_files import IDLE_SECONDS, deciding_events
+from docflow.streaming.runner import FILES_PER_BATCH, BatchReport, accumulate, run_stream
 
+_LOG = "upload_events"
 
-def apply_event_stream(snapshot: DataFrame, events: DataFrame, workspace: Workspace, follow: bool = False) -> DataFrame:
+
+def apply_event_stream(
+    snapshot: DataFrame,
+    events: DataFrame,
+    workspace: Workspace,
+    idle_seconds: float = IDLE_SECONDS,
+    on_batch: BatchReport | None = None,
+    follow: bool = False,
+) -> DataFrame:
     """Keep the workspace's catalog current from a stream of the events after its snapshot, and return it.
 
-    The stream's state is one summary per file, so events take effect by their own time however they arrive, and
-    none is too late. Each batch writes only the files whose summary it touched.
+    Only active files have stream state. What the log has said of every file rests in ``upload_summaries``, so events
+    take effect by their own time however they arrive, and none is too late. The snapshot is read once, and a batch
+    reads and writes only the buckets of its own files.
     """
-    catalog = UploadCatalog(workspace, snapshot)
+    catalog, news = UploadCatalog(workspace, snapshot), deciding_events(events, idle_seconds)
+    summaries = workspace.table("upload_summaries", lifecycle.summarize(news).schema.toNullable(), key=["file_id"])
 
-    def store_changes(summaries: DataFrame, tag: str) -> None:
+    def store_changes(batch: DataFrame, tag: str) -> None:
         # The state of a batch is saved as a side effect of reading it, so read it even if its write is done already.
-        touched = materialize(summaries)
-        catalog.merge(lifecycle.changes(restrict(snapshot, touched, ["file_id"]), touched), tag)
+        touched = materialize(lifecycle.summarize(batch))
+        accumulate(summaries, touched, tag, **{part: lifecycle.decider(part) for part in lifecycle.DECIDING_KINDS})
+        merged = summaries.read_for(touched).join(touched, "file_id", "left_semi")
+        catalog.merge(lifecycle.changes(catalog.snapshot_files(touched), merged), tag)
 
-    run_stream(lifecycle.summarize(events), store_changes, workspace, "upload_catalog", follow, output_mode="update")
+    run_stream(news, store_changes, workspace, "upload_catalog", follow, output_mode="update", on_batch=on_batch)
     return catalog.read()
 
 
@@ -42,15 +56,50 @@ def stream_upload_catalog(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    idle_seconds: float = IDLE_SECONDS,
+    on_batch: BatchReport | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
     """Keep each upload's state current from a stream of late, repeated and unordered events.
 
-    Writes ``uploads`` and ``deleted_uploads``.
+    Writes ``uploads``, ``deleted_uploads`` and ``upload_summaries``. A file leaves the stream's state once it has had
+    no event for ``idle_seconds``, which changes no result.
+    """
+    snapshot, events = read_table(spark, data_dir, "uploads"), stream_table(spark, data_dir, _LOG, files_per_batch)
+    return apply_event_stream(snapshot, events, Workspace(spark, out_dir), idle_seconds, on_batch, follow)
+
+
+def watch_for_stalls(
+    events: DataFrame,
+    workspace: Workspace,
+    limit_seconds: float = LIMIT_SECONDS,
+    on_batch: BatchReport | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep the workspace's stalls current from a stream of upload events, and return them."""
+    watch = StallWatch(workspace, limit_seconds)
+    run_stream(events, watch.advance, workspace, "stalled_uploads", follow, on_batch=on_batch)
+    return watch.stalls.read()
+
+
+def stream_stalled_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    limit_seconds: float = LIMIT_SECONDS,
+    on_batch: BatchReport | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
+    """Raise an alert for every file that waits over ``limit_seconds`` in the queue or with a worker.
+
+    A late event may add, correct or withdraw an alert. Writes ``stalled_uploads``, ``open_waits``, ``upload_steps`` and
+    ``log_clock``. Take a new output folder for another limit.
     """
-    events = stream_table(spark, data_dir, "upload_events", files_per_batch)
-    return apply_event_stream(read_table(spark, data_dir, "uploads"), events, Workspace(spark, out_dir), follow)
+    events = stream_table(spark, data_dir, _LOG, files_per_batch)
+    return watch_for_stalls(events, Workspace(spark, out_dir), limit_seconds, on_batch, follow)
 
 
 def stream_document_jobs(
@@ -75,7 +124,7 @@ def stream_document_jobs(
 
     def work_off(deliveries: DataFrame, tag: str) -> None:
         if not outcomes.has(tag):
-            jobs = materialize(job_queue.resolve(spread(deliveries), catalog.read()))
+            jobs = materialize(job_queue.resolve(spread(deliveries), catalog.table))
             workspace.report("skipped_jobs", job_queue.skipped(jobs), tag)
             # The store is opened anew for every batch, so that it has the objects that the batch names.
             worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
