@@ -6,7 +6,7 @@ streams as well as on tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,7 +106,7 @@ def malformed(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(F.col("problem") != _SKIPPED_TEST).select(*ARRIVAL, F.col("problem").alias("reason"), "raw")
 
 
-def creations(events: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:
-    """The records that announce a new object whose decoded key has the prefix and the suffix."""
+def is_creation(prefix: str = "", suffix: str = "") -> Column:
+    """Whether a record announces a new object whose decoded key has the prefix and the suffix."""
     key = F.col("s3_key")
-    return events.where(F.col("event_name").startswith(CREATION_PREFIX) & key.startswith(prefix) & key.endswith(suffix))
+    return F.col("event_name").startswith(CREATION_PREFIX) & key.startswith(prefix) & key.endswith(suffix)

@@ -9,26 +9,26 @@ from pyspark.sql import functions as F
 
 from docflow.functions.keys import extension
 from docflow.operators import notifications
-from docflow.operators.joins import attach, lookup, restrict
+from docflow.operators.joins import attach, lookup
 from docflow.operators.notifications import ARRIVAL
 from docflow.operators.ordering import latest_per_key
-from docflow.session import materialize
+from docflow.session import materialize, materialize_counting
+from docflow.sources.objects import OBJECT, ObjectStore
 from docflow.sources.store import Table, Workspace
 
-OBJECT = ["bucket", "s3_key"]
 CATALOG_SCHEMA = (
     "bucket string, s3_key string, file_size bigint, last_modified timestamp, received_at timestamp, "
     "invocation_id bigint, message_index int, record_index int"
 )
 
 
-def _inventory(objects: DataFrame) -> DataFrame:
-    return objects.select(*OBJECT, F.col("size_bytes").alias("file_size"), "last_modified")
+def _as_recorded(inventory: DataFrame) -> DataFrame:
+    return inventory.withColumnRenamed("size_bytes", "file_size")
 
 
-def with_object(events: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add the stored object's ``file_size`` and ``last_modified`` to each record; both are null if it is gone."""
-    return lookup(events, _inventory(objects), OBJECT, "invocation_id")
+def with_object(events: DataFrame, store: ObjectStore) -> DataFrame:
+    """Add its object's ``file_size`` and ``last_modified`` to each materialized record; both are null if it is gone."""
+    return lookup(events, _as_recorded(store.look_up(events)), OBJECT, "invocation_id")
 
 
 def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str = "") -> None:
@@ -37,7 +37,7 @@ def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str =
     if not table.exists():
         table.overwrite(latest, tag)
         return
-    stored = restrict(table.read(), rows, table.key).select(*table.key, F.struct(*order).alias("_stored"))
+    stored = table.read_for(rows).select(*table.key, F.struct(*order).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
     newer = latest.join(stored, table.key, "left").where(is_newer)
     table.upsert(newer.select(*rows.columns), tag)
@@ -46,10 +46,9 @@ def merge_latest(table: Table, rows: DataFrame, order: Sequence[str], tag: str =
 class ObjectCatalog:
     """A workspace's table ``name``, with one row per ``key``, beside ``<name>_quarantine`` and ``<name>_loads``."""
 
-    def __init__(self, workspace: Workspace, name: str, objects: DataFrame, key: Sequence[str] = OBJECT):
+    def __init__(self, workspace: Workspace, name: str, key: Sequence[str] = OBJECT):
         self.workspace = workspace
         self.name = name
-        self.objects = objects
         self.table = workspace.table(name, CATALOG_SCHEMA, key=key)
 
     def read(self, no_extension: Column | str = "") -> DataFrame:
@@ -62,31 +61,38 @@ class ObjectCatalog:
             extension(F.col("s3_key"), no_extension).alias("extension"),
         )
 
-    def load(self, events: DataFrame, malformed: DataFrame, tag: str = "") -> None:
+    def load(
+        self, events: DataFrame, malformed: DataFrame, store: ObjectStore, tag: str = "", **figures: int
+    ) -> tuple[DataFrame, dict[str, int]]:
         """Upsert the records whose object exists, and set the others aside along with the ``malformed`` input.
 
         Records are reduced to the last one per object before the lookup, so a hot object costs one row per task.
         A tagged load is one batch of a stream and adds to quarantine and report; an untagged one replaces them.
+        Returns the objects that were found, and the report: the caller's ``figures``, ``n_written`` and ``n_objects``.
         """
-        last = F.max(F.struct(*ARRIVAL)).alias("_last")
+        last, exists = F.max(F.struct(*ARRIVAL)).alias("_last"), F.isnotnull("file_size")
         per_object = events.groupBy(*OBJECT).agg(last, F.count("*").alias("n_records"))
-        inventory = restrict(_inventory(self.objects), events, OBJECT)
-        looked_up = materialize(per_object.select(*OBJECT, "_last.*", "n_records").join(inventory, OBJECT, "left"))
-        found = looked_up.where("file_size is not null")
-        missing = looked_up.where("file_size is null").select(
+        inventory = _as_recorded(store.look_up(events))
+        looked_up, counts = materialize_counting(
+            per_object.select(*OBJECT, "_last.*", "n_records").join(inventory, OBJECT, "left"),
+            n_written=F.sum(F.when(exists, F.col("n_records"))),
+            n_objects=F.count_if(exists),
+        )
+        missing = looked_up.where(~exists).select(
             *ARRIVAL, F.lit("the object does not exist").alias("reason"), F.concat_ws("/", *OBJECT).alias("raw")
         )
-        n_written = F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_written")
-        self.upsert(found, tag)
+        report = [F.lit(count).cast("long").alias(name) for name, count in (figures | counts).items()]
+        self.upsert(looked_up.where(exists), tag)
         self.workspace.report(f"{self.name}_quarantine", malformed.unionByName(missing), tag)
-        self.workspace.report(f"{self.name}_loads", found.agg(n_written, F.count("*").alias("n_objects")), tag)
+        self.workspace.report(f"{self.name}_loads", self.workspace.spark.range(1, numPartitions=1).select(*report), tag)
+        return looked_up.where(exists), figures | counts
 
     def upsert(self, found: DataFrame, tag: str = "") -> None:
         """Store records that were looked up already. The last to arrive wins."""
         merge_latest(self.table, found.select(*self.table.schema.names), ARRIVAL, tag)
 
 
-def handle_strictly(unwrapped: DataFrame, objects: DataFrame) -> DataFrame:
+def handle_strictly(unwrapped: DataFrame, store: ObjectStore) -> DataFrame:
     """One row per message, as a handler sees it that reads only first records and gives up at the first fault.
 
     Keys are not decoded. ``failed_at`` is the position of the invocation's first message that is malformed or
@@ -97,11 +103,11 @@ def handle_strictly(unwrapped: DataFrame, objects: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("file_size").isNull(), "the object does not exist"))
     # An invocation's messages all came in one payload, so this window is bounded by the size of a row.
     failed_at = F.min(F.when(problem.isNotNull(), F.col("message_index"))).over(Window.partitionBy("invocation_id"))
-    judged = with_object(keyed, objects).withColumns({"problem": problem, "failed_at": failed_at})
+    judged = with_object(keyed, store).withColumns({"problem": problem, "failed_at": failed_at})
     return judged.withColumn("counted", F.col("failed_at").isNull() | (F.col("message_index") < F.col("failed_at")))
 
 
-def count_per_invocation(unwrapped: DataFrame, objects: DataFrame) -> DataFrame:
+def count_per_invocation(unwrapped: DataFrame, store: ObjectStore) -> DataFrame:
     """Messages received, records read and records written by each invocation. Only the queue handler decodes keys."""
     sound = F.col("problem").isNull()
     key = F.when(F.col("channel") == "queue", F.col("s3_key")).otherwise(F.col("raw_key"))
@@ -109,20 +115,20 @@ def count_per_invocation(unwrapped: DataFrame, objects: DataFrame) -> DataFrame:
         unwrapped.select("invocation_id", "channel", "n_messages", "bucket", F.when(sound, key).alias("s3_key"))
     )
     return (
-        with_object(keyed, objects)
+        with_object(keyed, store)
         .groupBy("invocation_id", "channel", "n_messages")
         .agg(F.count("s3_key").cast("int").alias("n_records"), F.count("file_size").cast("int").alias("n_written"))
     )
 
 
-def unnotified(objects: DataFrame, events: DataFrame, prefix: str) -> DataFrame:
+def unnotified(store: ObjectStore, events: DataFrame, prefix: str) -> DataFrame:
     """Catalog records for the objects under the prefix whose creation was never announced.
 
     Only buckets that some record names are watched; silence about any other means nothing.
     """
     created = F.bool_or(F.col("event_name").startswith(notifications.CREATION_PREFIX))
     announced = materialize(events.groupBy(*OBJECT).agg(created.alias("created")))
-    candidates = _inventory(objects).where(F.col("s3_key").startswith(prefix))
+    candidates = _as_recorded(store.inventory(events.sparkSession, prefix=prefix))
     watched = attach(candidates, announced.select("bucket").distinct(), ["bucket"], "s3_key", "inner")
     missed = watched.join(announced.where("created"), OBJECT, "left_anti")
     return missed.withColumn("extension", extension(F.col("s3_key")))

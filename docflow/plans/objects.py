@@ -1,15 +1,21 @@
-"""Jobs that turn object-store notifications into catalogs of objects."""
+"""Jobs that list an object store, and turn its notifications into catalogs of objects.
+
+Sizes and times come from the ``store`` that a job is given, else from ``stored_objects``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators import notifications, object_catalog
-from docflow.operators.object_catalog import OBJECT, ObjectCatalog
+from docflow.operators.object_catalog import ObjectCatalog
+from docflow.operators.storage_usage import usage_by_folder
 from docflow.session import materialize, spread
+from docflow.sources.objects import OBJECT, ObjectStore, open_store
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
@@ -23,8 +29,21 @@ def _unwrap(spark: SparkSession, data_dir: str, channel: str | None = None, bare
     return notifications.unwrap(spread(received), bare_events)
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_objects")
+def inventory_object_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: Sequence[str] = (),
+    prefix: str = "",
+    store: ObjectStore | None = None,
+) -> DataFrame:
+    """List an object store without fetching content, and report the storage used under every folder.
+
+    Only the keys with the ``prefix`` are listed, in the given ``buckets`` or else in all. Writes ``object_inventory``.
+    """
+    listed = open_store(spark, data_dir, store).inventory(spark, buckets, prefix).distinct()
+    return usage_by_folder(Workspace(spark, out_dir).save("object_inventory", listed))
 
 
 def decode_object_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,48 +68,57 @@ def filter_object_events(
     spark: SparkSession, data_dir: str, *, prefix: str = "uploads/", suffix: str = ""
 ) -> DataFrame:
     """Keep the events that a subscription to new objects with a key prefix and suffix would deliver."""
-    return notifications.creations(notifications.records(_unwrap(spark, data_dir)), prefix, suffix)
+    return notifications.records(_unwrap(spark, data_dir)).where(notifications.is_creation(prefix, suffix))
 
 
-def enrich_object_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_object_events(spark: SparkSession, data_dir: str, *, store: ObjectStore | None = None) -> DataFrame:
     """Put each object event beside its object's current size and modification time, which are null if it is gone."""
     events = materialize(notifications.records(_unwrap(spark, data_dir)))
-    return object_catalog.with_object(events, _objects(spark, data_dir)).select(
+    return object_catalog.with_object(events, open_store(spark, data_dir, store)).select(
         "invocation_id", "message_index", "record_index", *OBJECT, "event_size", "file_size", "last_modified"
     )
 
 
-def _catalog_channel(spark: SparkSession, data_dir: str, out_dir: str | None, channel: str, key: str) -> DataFrame:
-    catalog = ObjectCatalog(Workspace(spark, out_dir), f"{channel}_catalog", _objects(spark, data_dir), key=["s3_key"])
+def _catalog_channel(
+    spark: SparkSession, data_dir: str, out_dir: str | None, store: ObjectStore | None, channel: str, key: str
+) -> DataFrame:
+    catalog = ObjectCatalog(Workspace(spark, out_dir), f"{channel}_catalog", key=["s3_key"])
     unwrapped = materialize(_unwrap(spark, data_dir, channel))
-    catalog.load(notifications.records(unwrapped).withColumn("s3_key", F.col(key)), notifications.malformed(unwrapped))
+    events = notifications.records(unwrapped).withColumn("s3_key", F.col(key))
+    catalog.load(events, notifications.malformed(unwrapped), open_store(spark, data_dir, store))
     return catalog.read()
 
 
-def catalog_queue_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_queue_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store: ObjectStore | None = None
+) -> DataFrame:
     """Turn queued notifications into a catalog with one record per decoded key, whatever the bucket.
 
     Writes ``queue_catalog``, ``queue_catalog_loads`` and ``queue_catalog_quarantine``.
     """
-    return _catalog_channel(spark, data_dir, out_dir, "queue", "s3_key").select(*_CATALOG_COLUMNS)
+    return _catalog_channel(spark, data_dir, out_dir, store, "queue", "s3_key").select(*_CATALOG_COLUMNS)
 
 
-def catalog_topic_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_topic_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store: ObjectStore | None = None
+) -> DataFrame:
     """Turn topic notifications into a catalog with one record per key, taken as it was sent, and its extension.
 
     Writes ``topic_catalog``, ``topic_catalog_loads`` and ``topic_catalog_quarantine``.
     """
-    return _catalog_channel(spark, data_dir, out_dir, "topic", "raw_key").select(*_CATALOG_COLUMNS, "extension")
+    return _catalog_channel(spark, data_dir, out_dir, store, "topic", "raw_key").select(*_CATALOG_COLUMNS, "extension")
 
 
-def catalog_first_queue_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_first_queue_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store: ObjectStore | None = None
+) -> DataFrame:
     """Run the strict queue handler: catalog each message's first record, and fail a call at its first bad message.
 
     Writes ``first_record_catalog``, and ``failed_invocations`` with their payloads for redelivery.
     """
-    workspace, objects = Workspace(spark, out_dir), _objects(spark, data_dir)
-    messages = materialize(object_catalog.handle_strictly(_unwrap(spark, data_dir, "queue", bare_events=True), objects))
-    catalog = ObjectCatalog(workspace, "first_record_catalog", objects, key=["s3_key"])
+    workspace, store = Workspace(spark, out_dir), open_store(spark, data_dir, store)
+    messages = materialize(object_catalog.handle_strictly(_unwrap(spark, data_dir, "queue", bare_events=True), store))
+    catalog = ObjectCatalog(workspace, "first_record_catalog", key=["s3_key"])
     catalog.upsert(messages.where("counted"))
     failures = messages.where("message_index = failed_at").select(
         "invocation_id", "failed_at", F.col("problem").alias("reason")
@@ -101,9 +129,9 @@ def catalog_first_queue_records(spark: SparkSession, data_dir: str, out_dir: str
     return catalog.read(no_extension=F.col("s3_key")).select(*_CATALOG_COLUMNS, "extension")
 
 
-def count_processed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_processed_events(spark: SparkSession, data_dir: str, *, store: ObjectStore | None = None) -> DataFrame:
     """Count the messages received and the records written by each handler call."""
-    return object_catalog.count_per_invocation(_unwrap(spark, data_dir), _objects(spark, data_dir))
+    return object_catalog.count_per_invocation(_unwrap(spark, data_dir), open_store(spark, data_dir, store))
 
 
 def upsert_object_events(
@@ -134,9 +162,14 @@ def upsert_object_events(
 
 
 def backfill_unnotified_objects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, prefix: str = "uploads/"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prefix: str = "uploads/",
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Make catalog records for the stored objects whose creation notice never came. Writes ``backfilled_objects``."""
     events = notifications.records(_unwrap(spark, data_dir))
-    missed = object_catalog.unnotified(_objects(spark, data_dir), events, prefix)
+    missed = object_catalog.unnotified(open_store(spark, data_dir, store), events, prefix)
     return Workspace(spark, out_dir).save("backfilled_objects", missed)

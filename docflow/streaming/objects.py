@@ -1,15 +1,41 @@
-"""The streaming job that keeps the catalog of stored objects current."""
+"""The streaming jobs that keep the catalog of stored objects current, and account for that work."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from docflow.operators import notifications
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docflow.operators import event_counts, notifications
 from docflow.operators.object_catalog import ObjectCatalog
-from docflow.session import materialize, spread
+from docflow.session import materialize_counting, spread
+from docflow.sources.objects import ObjectStore, open_store
 from docflow.sources.store import Workspace
-from docflow.sources.tables import read_table, stream_table
-from docflow.streaming.runner import FILES_PER_BATCH, run_stream
+from docflow.sources.tables import stream_table
+from docflow.streaming.runner import FILES_PER_BATCH, BatchReport, accumulate, batch_number, run_stream
+
+_log = logging.getLogger(__name__)
+
+WATCHED_PREFIX = "uploads/"
+_CATALOG = "object_catalog"
+
+
+class _Loaded(NamedTuple):
+    unwrapped: DataFrame
+    objects: DataFrame
+    counts: dict[str, int]
+
+
+def _load(workspace: Workspace, store: ObjectStore, kept: Column, batch: DataFrame, tag: str) -> _Loaded:
+    """Put a batch's ``kept`` records into the catalog. Its counts are observed on the way, and cost no scan."""
+    unwrapped, received = materialize_counting(notifications.unwrap(spread(batch)), **event_counts.received(kept))
+    created, malformed = notifications.records(unwrapped).where(kept), notifications.malformed(unwrapped)
+    catalog = ObjectCatalog(workspace, _CATALOG)
+    return _Loaded(unwrapped, *catalog.load(created, malformed, store, tag, batch_id=batch_number(tag), **received))
 
 
 def stream_object_catalog(
@@ -17,26 +43,77 @@ def stream_object_catalog(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    prefix: str = "uploads/",
+    prefix: str = WATCHED_PREFIX,
     suffix: str = "",
+    store: ObjectStore | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
     """Keep the object catalog of several buckets current as creation notices arrive from queue and topic.
 
-    Writes ``object_catalog``, ``object_catalog_loads`` and ``object_catalog_quarantine``.
+    Writes ``object_catalog``, ``object_catalog_quarantine``, and each batch's counts to ``object_catalog_loads``.
     """
-    workspace = Workspace(spark, out_dir)
-
-    def open_catalog() -> ObjectCatalog:
-        return ObjectCatalog(workspace, "object_catalog", read_table(spark, data_dir, "stored_objects"))
+    workspace, kept = Workspace(spark, out_dir), notifications.is_creation(prefix, suffix)
 
     def load(batch: DataFrame, tag: str) -> None:
-        unwrapped = materialize(notifications.unwrap(spread(batch)))
-        created = notifications.creations(notifications.records(unwrapped), prefix, suffix)
-        # The inventory is listed anew for every batch, so that it has the objects that the batch announces.
-        open_catalog().load(created, notifications.malformed(unwrapped), tag)
-
-    arrivals = stream_table(spark, data_dir, "notifications", files_per_batch)
-    run_stream(arrivals, load, workspace, "object_catalog", follow)
-    return open_catalog().read()
+        # The table of objects is opened anew for every batch, so that it has those that the batch announces.
+        _load(workspace, open_store(spark, data_dir, store), kept, batch, tag)
+
+    run_stream(stream_table(spark, data_dir, "notifications", files_per_batch), load, workspace, _CATALOG, follow)
+    return ObjectCatalog(workspace, _CATALOG).read()
+
+
+def log_batch(figures: dict) -> None:
+    """Write a batch's figures to the log."""
+    _log.info("Object events: %s", figures)
+
+
+def count_object_stream(
+    arrivals: DataFrame,
+    current_store: Callable[[], ObjectStore],
+    workspace: Workspace,
+    prefix: str = WATCHED_PREFIX,
+    suffix: str = "",
+    on_batch: BatchReport = log_batch,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep the workspace's object catalog from a stream of notifications, and return the hourly counts of that work.
+
+    A batch's counts are stored once, and only what was stored is added to the totals. So the two agree even if the
+    batch is repeated after a stop, and the store has changed by then.
+    """
+    batches = workspace.table("object_stream_batches")
+    hourly = workspace.table("hourly_object_events", event_counts.HOURLY_SCHEMA, key=event_counts.HOUR)
+    kept = notifications.is_creation(prefix, suffix)
+
+    def load_and_count(batch: DataFrame, tag: str) -> dict[str, int]:
+        loaded = _load(workspace, current_store(), kept, batch, tag)
+        counts = event_counts.per_hour(loaded.unwrapped, kept, loaded.objects)
+        stored = batches.append(counts.withColumn("batch_id", F.lit(batch_number(tag))), tag).read_tagged(tag)
+        accumulate(hourly, stored.drop("batch_id"), tag, **dict.fromkeys(event_counts.COUNTS, F.sum))
+        return loaded.counts
+
+    run_stream(arrivals, load_and_count, workspace, "object_monitor", follow, on_batch=on_batch)
+    return hourly.read()
+
+
+def monitor_object_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prefix: str = WATCHED_PREFIX,
+    suffix: str = "",
+    store: ObjectStore | None = None,
+    on_batch: BatchReport = log_batch,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
+) -> DataFrame:
+    """Run the object catalog's stream, and count what it received, filtered, missed and wrote per channel and hour.
+
+    Writes ``object_catalog``, ``object_catalog_loads``, ``object_catalog_quarantine``, ``object_stream_batches`` and
+    their totals in ``hourly_object_events``. Each batch's counts and duration also go to ``on_batch`` as it ends.
+    """
+    arrivals, workspace = stream_table(spark, data_dir, "notifications", files_per_batch), Workspace(spark, out_dir)
+    current_store = partial(open_store, spark, data_dir, store)
+    return count_object_stream(arrivals, current_store, workspace, prefix, suffix, on_batch, follow)

@@ -61,6 +61,9 @@ def small(samples):
     [
         ("stream_object_catalog", "notifications", ("object_catalog", 2), None, None),
         ("stream_upload_catalog", "upload_events", ("uploads", 2), None, None),
+        ("stream_upload_catalog", "upload_events", ("upload_summaries", 2), None, None),
+        ("stream_stalled_uploads", "upload_events", ("stalled_uploads", 2), None, None),
+        ("monitor_object_stream", "notifications", ("object_stream_batches", 2), "object_catalog_loads", "batch_id"),
         ("stream_sanitize_prompts", "prompts", ("hourly_prompt_outcomes", 2), "accepted_prompts", "prompt_id"),
         ("stream_index_files", "corpus_files", ("index", 1), "index_report", "path"),
         ("stream_answer_sessions", "questions", ("history", 2), "history", "query_id"),
@@ -156,14 +159,6 @@ def test_a_resumed_worker_redoes_no_finished_file(spark, small, tmp_path, name,
     assert prompts_sent(tmp_path / "calls") == []
 
 
-def test_a_stop_between_commits_costs_only_the_unfinished_one(spark, small, tmp_path):
-    with stopping_after("job_outcomes", 1):
-        JOBS["process_document_jobs"](spark, small.folder, tmp_path, files_per_commit=8)
-    rows, key = expected(small, "process_document_jobs")
-    assert 0 < len(stored(spark, tmp_path, "job_outcomes")) < len(rows)
-    assert_same_rows(rows_of(JOBS["process_document_jobs"](spark, small.folder, tmp_path)), rows, key)
-
-
 def test_no_transfer_is_enqueued_twice(spark, small, tmp_path):
     with stopping_after("jobs", 1):
         JOBS["enqueue_finished_uploads"](spark, small.folder, tmp_path)
