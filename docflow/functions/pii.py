@@ -114,10 +114,29 @@ def _may_contain(text: Column, entities: Collection[str]) -> Column:
 
 
 def _pieces(text: Column, entities: Collection[str]) -> Column:
-    """The text as a list of (gap, entity, matched): plain text and the match after it.
+    """The text as a list of (gap, entity, matched): plain text and the match after it, if there is an entity.
 
-    The entity is null at the end of the text, and for a match whose checksum is wrong.
+    A match whose checksum is wrong is searched again, with the gap after it, for the entities that have no checksum.
     """
+    unchecked = [entity for entity in entities if entity not in CHECKSUMS]
+    if not unchecked or CHECKSUMS.keys().isdisjoint(entities):
+        return _matches(text, entities)
+
+    def search_again(matches: Column) -> Column:
+        def revised(match: Column, place: Column) -> Column:
+            before = F.get(matches, place - 1)
+            own = match.withField("matched", F.when(match["entity"].isNull(), "").otherwise(match["matched"]))
+            inner = _matches(F.concat(before["matched"], match["gap"]), unchecked)
+            reopened = F.array_append(inner, own.withField("gap", F.lit("")))
+            return F.when(before.isNotNull() & before["entity"].isNull(), reopened).otherwise(F.array(own))
+
+        return F.flatten(F.transform(matches, revised))
+
+    return let(_matches(text, entities), search_again)
+
+
+def _matches(text: Column, entities: Collection[str]) -> Column:
+    """``_pieces`` after one search. The entity is null at the end of the text, and where a checksum is wrong."""
     step = F.lit(rf"(?s)(.*?)({_any_of(entities)}|\z)")
 
     def piece(gap: Column, matched: Column) -> Column:

@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docflow.functions.evaluation import let, running_totals
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -14,6 +16,7 @@ WHITE_SPACE = (
 )
 _SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"
+WORD = r"[\p{L}\p{M}\p{N}_]++"
 
 
 def or_empty(text: Column) -> Column:
@@ -54,6 +57,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " ")), " "), "")
 
 
+def is_one_case(text: Column) -> Column:
+    """Whether the text is all in lower or all in upper case, so that its capitals tell nothing."""
+    return (text == F.lower(text)) | (text == F.upper(text))
+
+
+def located(text: Column, pattern: str) -> Column:
+    """The matches of a pattern without groups, each as its ``start`` from 1, the ``gap`` before it and ``matched``."""
+    step = F.lit(rf"(?s)\G(.*?)({pattern})")
+
+    def with_starts(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda piece: F.length(piece["gap"]) + F.length(piece["matched"]))
+        ends = F.when(F.size(pieces) > 0, let(lengths, running_totals)).otherwise(lengths)
+        return F.zip_with(pieces, ends, lambda one, end: one.withField("start", end - F.length(one["matched"]) + 1))
+
+    gaps, matches = (F.regexp_extract_all(text, step, group) for group in (1, 2))
+    return let(F.arrays_zip(gaps.alias("gap"), matches.alias("matched")), with_starts)
+
+
 def sentences(text: Column) -> Column:
     """The stripped, non-empty pieces between line feeds and after a ``.``, ``!`` or ``?`` that white space follows."""
     return F.array_remove(F.transform(F.split(text, rf"\n|(?<=[.!?]){_SPACE}"), strip), "")

@@ -1,17 +1,21 @@
 """Findings of personal data as a table, from the built-in patterns, a table of names and a named-entity model."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions import pii
+from docflow.functions.text import located
 from docflow.models.loading import once_per_worker
-from docflow.operators.names import find_names
+from docflow.operators.names import NameModel, find_names
 
 # Runs once per worker and returns a function from a text to its (start, end, entity) spans, as Python slices.
 TaggerFactory = Callable[[], Callable[[str], Iterable[tuple[int, int, str]]]]
+# A word with a capital that follows another word, and so does not owe it to the start of a sentence.
+_INNER_CAPITAL = r"(?<=[\p{L}\p{M},][\h-])(?:\p{Lu}['’])?\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 
 
 def findings(
@@ -20,20 +24,28 @@ def findings(
     entities: Sequence[str],
     tagger: TaggerFactory | None = None,
     names: DataFrame | None = None,
+    learned: NameModel | None = None,
 ) -> DataFrame:
     """One row per finding in each ``text``: ``key``, ``start`` from 1, ``entity`` and ``matched``. None overlap.
 
-    A ``tagger`` and a table of ``names`` add what patterns cannot see, such as a name without a title. What lies within
-    an address, number or date is no name. Overlapping names, and the parts of one person's name, become one finding.
+    A ``tagger``, a table of ``names`` and a ``learned`` model add what patterns cannot see, such as a name without a
+    title. What lies within an address, number or date is no name. Overlapping names, and the parts of one person's
+    name, become one finding, which takes in the words with a capital next to it. No text's findings depend on another
+    text.
     """
-    found = texts.select(key, F.inline(pii.find_pii(F.col("text"), entities)))
-    if tagger is None and names is None:
+    text = F.col("text")
+    found = texts.select(key, F.inline(pii.find_pii(text, entities)))
+    if tagger is None and names is None and learned is None:
         return found
-    spans = found.withColumn("certain", ~F.col("entity").isin("PERSON", "LOCATION"))
-    if tagger is not None:
-        spans = spans.union(texts.select(key, F.inline(_tag(F.col("text"), tagger)), F.lit(False)))
+    guesses = [texts.select(key, F.inline(_tag(text, tagger)))] if tagger else []
+    if learned:
+        guesses.append(learned.tag(texts, key))
     if names is not None:
-        spans = spans.union(find_names(texts, key, names).withColumn("certain", F.lit(False)))
+        guesses.append((learned.find_listed if learned else find_names)(texts, key, names))
+    capitals = texts.select(key, F.inline(located(text, _INNER_CAPITAL)))
+    guesses.append(capitals.select(key, "start", F.lit(None).alias("entity"), "matched"))
+    spans = found.withColumn("certain", ~F.col("entity").isin("PERSON", "LOCATION"))
+    spans = spans.union(reduce(DataFrame.union, guesses).withColumn("certain", F.lit(False)))
 
     def with_text(span: Column) -> Column:
         matched = F.substring("text", span["start"], span["end"] - span["start"])
@@ -63,7 +75,10 @@ def redact_findings(texts: DataFrame, found: DataFrame, key: str) -> DataFrame:
 
 
 def _disjoint(spans: DataFrame, key: str) -> DataFrame:
-    """Drop the spans that overlap a ``certain`` one, and merge the others that overlap or continue a person's name."""
+    """Drop the spans that overlap a ``certain`` one, and merge the others that overlap or continue a person's name.
+
+    A span without an entity may be part of a name, but is none on its own.
+    """
     start, end, certain = F.col("start"), F.col("end"), F.col("certain")
     in_order = Window.partitionBy(key).orderBy("start", F.desc("end"), "entity")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +87,7 @@ def _disjoint(spans: DataFrame, key: str) -> DataFrame:
     inside |= F.min(F.when(certain, start)).over(from_the_end) < end
     free = spans.withColumn("end", start + F.length("matched")).withColumn("inside", inside)
 
-    person = F.col("entity") == "PERSON"
+    person = F.coalesce("entity", F.lit("PERSON")) == "PERSON"
     continues = (F.max(end).over(earlier) > start) | person & (F.max(F.when(person, end)).over(earlier) + 1 == start)
     return (
         free.where("certain or inside is not true")
@@ -82,8 +97,9 @@ def _disjoint(spans: DataFrame, key: str) -> DataFrame:
         .agg(
             F.min(start).alias("start"),
             F.max(end).alias("end"),
-            F.max_by("entity", F.struct(end - start, "entity")).alias("entity"),
+            F.max_by("entity", F.struct(F.isnotnull("entity"), end - start, "entity")).alias("entity"),
         )
+        .where("entity is not null")
     )
 
 

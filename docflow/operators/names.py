@@ -1,4 +1,4 @@
-"""Finding the people and places of a caller's table of names in texts, by a join on their words."""
+"""Finding people and places in texts: a caller's by a join on their words, and others by a tagger that those train."""
 
 from __future__ import annotations
 
@@ -6,59 +6,128 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let, running_totals
-from docflow.functions.text import or_empty
+from docflow.functions.text import WORD, is_one_case, or_empty
+from docflow.models.tagger import COUNTS, NameTagger
 from docflow.operators.joins import attach, sieve
 from docflow.session import materialize
+from docflow.sources.store import Workspace
 
-_WORD = r"[\p{L}\p{M}\p{N}_]++"
 _GAP = r"[^\p{L}\p{M}\p{N}_]"
 # Words after which a name that can be either is a place.
 PLACE_CUES = ("in", "from", "at", "near")
+# A name that is written in lower case fewer times than this has been mistyped, and is no ordinary word.
+MIN_PLAIN_USES = 2
 
 
 def _folded(phrase: Column) -> Column:
     """A phrase from its first word to its last, in lower case, with plain apostrophes and single spaces."""
-    inner = F.regexp_extract(phrase, rf"{_WORD}(?:{_GAP}++{_WORD})*+", 0)
+    inner = F.regexp_extract(phrase, rf"{WORD}(?:{_GAP}++{WORD})*+", 0)
     return F.lower(F.regexp_replace(F.translate(inner, "’", "'"), r"\p{IsWhite_Space}+", " "))
 
 
-def find_names(texts: DataFrame, key: str, names: DataFrame) -> DataFrame:
+def find_names(texts: DataFrame, key: str, names: DataFrame, ordinary: DataFrame | None = None) -> DataFrame:
     """Every use of a ``name`` whose ``kind`` is ``person`` or ``place``: ``key``, ``start``, ``entity``, ``matched``.
 
     Whole words match, in any white space, and uses may overlap. A use must have a capital, unless its text is all in
-    one case. A name that the texts mostly write in lower case is also an ordinary word, and counts only where it has a
-    capital in the middle of a sentence.
+    one case. A name that is also one of the ``ordinary`` words counts only where it has a capital in the middle of a
+    sentence. No text's result depends on another text.
     """
+    uses, is_ordinary = _uses(texts, key, names), F.lit(False)
+    if ordinary is not None:
+        uses = attach(uses, ordinary.select("name", F.lit(True).alias("ordinary")), ["name"], key)
+        is_ordinary = F.isnotnull("ordinary")
+    meant = uses.where(F.col("telling") | ~is_ordinary & ~F.col("plain"))
+    is_place = F.col("place") & (~F.col("person") | F.col("before").isin(*PLACE_CUES))
+    return meant.select(key, "start", F.when(is_place, "LOCATION").otherwise("PERSON").alias("entity"), "matched")
+
+
+def ordinary_words(texts: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Each ``name``, in lower case, that the texts write without a capital several times, and more often than with."""
+    habits = _uses(texts, key, names).groupBy("name").agg(*[F.count_if(use).alias(use) for use in ("plain", "telling")])
+    return habits.where(f"plain >= {MIN_PLAIN_USES} and plain > telling").select("name")
+
+
+class NameModel:
+    """What was learned about names once, for all later texts: tables ``ordinary_words`` and ``name_tagger``."""
+
+    def __init__(self, workspace: Workspace):
+        self.ordinary = workspace.table("ordinary_words", "name string")
+        self.counts = workspace.table("name_tagger", COUNTS)
+
+    def exists(self) -> bool:
+        """Whether a fit has finished."""
+        return self.counts.exists()
+
+    def fit(self, texts: DataFrame, key: str, names: DataFrame) -> None:
+        """Learn from the texts and the uses of the listed ``names`` in them, and replace the stored model."""
+        self.ordinary.overwrite(ordinary_words(texts, key, names))
+        self.counts.overwrite(NameTagger.fit(texts, key, self.find_listed(texts, key, names)).counts)
+
+    def find_listed(self, texts: DataFrame, key: str, names: DataFrame) -> DataFrame:
+        """``find_names`` with the stored ordinary words."""
+        return find_names(texts, key, names, self.ordinary.read())
+
+    def tag(self, texts: DataFrame, key: str) -> DataFrame:
+        """The names that the stored tagger finds, which needs no list."""
+        return NameTagger(self.counts.read()).tag(texts, key)
+
+
+def measure_tagging(found: DataFrame, listed: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """One row that holds findings against the ``listed`` names of the same texts; ``seen`` are those of the training.
+
+    ``recall`` is the share of listed names that lie within a finding of their entity, and ``unseen_recall`` the same
+    for those that were not seen. ``precision`` is the share of the findings' characters that lie within a listed name.
+    """
+    start, name = F.col("start"), _folded(F.col("matched")).alias("name")
+    end = (start + F.length("matched")).alias("end")
+    known = seen.select(name).distinct().withColumn("is_seen", F.lit(True))
+    wanted = attach(materialize(listed.select(key, "start", end, "entity", name)), known, ["name"], key)
+
+    def characters(spans: DataFrame) -> DataFrame:
+        return spans.withColumn("place", F.explode(F.sequence(start, F.col("end") - 1)))
+
+    tagged = characters(found.select(key, "start", end, "entity"))
+    covers = tagged.select(key, F.col("place").alias("start"), "entity", F.col("end").alias("reach"))
+    is_found, is_unseen = F.expr("(reach >= end) is true").cast("double"), F.isnull("is_seen")
+    tallies = wanted.join(covers, [key, "start", "entity"], "left").select(
+        is_found.alias("recall"), F.when(is_unseen, is_found).alias("unseen_recall")
+    )
+    right = characters(wanted).select(key, "place", F.lit(1.0).alias("precision")).distinct()
+    marks = tagged.join(right, [key, "place"], "left").select("precision").fillna(0.0)
+    return tallies.unionByName(marks, allowMissingColumns=True).agg(
+        F.count("recall").alias("n_listed"),
+        F.count("unseen_recall").alias("n_unseen"),
+        *[F.avg(share).alias(share) for share in ("precision", "recall", "unseen_recall")],
+    )
+
+
+def _uses(texts: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Every match of a name. Its case is ``telling`` if it shows a name, and ``plain`` if it shows an ordinary word."""
     known = materialize(
         names.where("kind in ('person', 'place')")
         .groupBy(_folded(F.col("name")).alias("name"))
         .agg(F.bool_or(F.col("kind") == "person").alias("person"), F.bool_or(F.col("kind") == "place").alias("place"))
         .where("name != ''")
     )
-    uses = materialize(attach(_phrases(texts, key, known), known, ["name"], key, "inner"))
-
-    capital, one_case = F.col("matched") != F.lower("matched"), F.col("one_case")
-    telling = capital & ~one_case & ~F.col("opens_sentence")
-    habits = uses.groupBy("name").agg((F.count_if(~capital & ~one_case) > F.count_if(telling)).alias("ordinary"))
-    meant = attach(uses, habits, ["name"], key).where(telling | ~F.col("ordinary") & (capital | one_case))
-    is_place = F.col("place") & (~F.col("person") | F.col("before").isin(*PLACE_CUES))
-    return meant.select(key, "start", F.when(is_place, "LOCATION").otherwise("PERSON").alias("entity"), "matched")
+    capital, both_cases = F.col("matched") != F.lower("matched"), ~F.col("one_case")
+    judged = {"telling": capital & both_cases & ~F.col("opens_sentence"), "plain": ~capital & both_cases}
+    return materialize(attach(_phrases(texts, key, known), known, ["name"], key, "inner").withColumns(judged))
 
 
 def _phrases(texts: DataFrame, key: str, known: DataFrame) -> DataFrame:
     """The runs of words that could be a known ``name``, judging by their first word and their length."""
     text, pieces, place = or_empty(F.col("text")), F.col("pieces"), F.col("place")
-    longest = known.agg(F.max(F.regexp_count("name", F.lit(_WORD)))).first()[0] or 1
+    longest = known.agg(F.max(F.regexp_count("name", F.lit(WORD)))).first()[0] or 1
     # A piece is a word with the gap before it, so the pieces' lengths add up to the place at which each word ends.
     split = texts.select(
         key,
-        ((text == F.lower(text)) | (text == F.upper(text))).alias("one_case"),
-        F.regexp_extract_all(text, F.lit(rf"\G{_GAP}*+{_WORD}"), 0).alias("pieces"),
+        is_one_case(text).alias("one_case"),
+        F.regexp_extract_all(text, F.lit(rf"\G{_GAP}*+{WORD}"), 0).alias("pieces"),
     )
     ends = let(F.transform(pieces, lambda piece: F.length(piece)), running_totals)
     words = split.select("*", F.posexplode(F.when(F.size(pieces) > 0, ends)).alias("place", "end"))
-    words = words.withColumn("word", F.regexp_extract(pieces[place], _WORD, 0)).withColumn("opening", F.lower("word"))
-    openings = known.select(F.regexp_extract("name", _WORD, 0).alias("opening"))
+    words = words.withColumn("word", F.regexp_extract(pieces[place], WORD, 0)).withColumn("opening", F.lower("word"))
+    openings = known.select(F.regexp_extract("name", WORD, 0).alias("opening"))
 
     def phrase(more: Column) -> Column:
         return F.concat("word", F.array_join(F.slice(pieces, place + 2, more), ""))
@@ -68,7 +137,7 @@ def _phrases(texts: DataFrame, key: str, known: DataFrame) -> DataFrame:
         "one_case",
         (F.col("end") - F.length("word") + 1).alias("start"),
         ((place == 0) | pieces[place].rlike(r"[.!?\n]")).alias("opens_sentence"),
-        F.lower(F.regexp_extract(F.get(pieces, place - 1), _WORD, 0)).alias("before"),
+        F.lower(F.regexp_extract(F.get(pieces, place - 1), WORD, 0)).alias("before"),
         F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(longest - 1)), phrase))).alias("matched"),
     )
     return phrases.withColumn("name", _folded(F.col("matched")))

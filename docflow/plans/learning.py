@@ -19,12 +19,14 @@ from docflow.models.classifiers import SentenceScorer, TermVotes, TextClassifier
 from docflow.models.language import LanguageModel
 from docflow.operators.assistants import required_parts
 from docflow.operators.metadata import DOCUMENT_FIELDS, OTHER_TYPE
+from docflow.operators.names import NameModel, measure_tagging
 from docflow.plans.assistants import diagnose_complaints
 from docflow.session import materialize, spread
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
 PROMPTS_TRAIN_BEFORE = datetime(2025, 3, 21, tzinfo=UTC)
+TICKETS_TRAIN_BEFORE = datetime(2025, 3, 21, tzinfo=UTC)
 UPLOADS_TRAIN_BEFORE = datetime(2025, 2, 10, tzinfo=UTC)
 
 
@@ -164,3 +166,34 @@ def predict_required_parts(
     held_out = predicted.where((F.size(known) > 0) & ~F.col("training"))
     _report(workspace, "required_part", model_dir, held_out, hit_rate=F.array_contains(known, F.col("predicted_part")))
     return predicted
+
+
+def learn_name_tagger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_before: datetime = TICKETS_TRAIN_BEFORE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Learn from known names and their contexts to find people and places that no list holds, and tag every ticket.
+
+    Writes ``name_tagger``, ``ordinary_words`` and ``name_tagger_report``. The output folder is then a ``model_dir``,
+    for detection and redaction too. Tagging with it needs no list of names, and writes nothing.
+    """
+    tickets, key = spread(read_table(spark, data_dir, "support_tickets")), "ticket_id"
+    workspace = Workspace(spark, model_dir or out_dir)
+    model = NameModel(workspace)
+    if model_dir:
+        if not model.exists():
+            raise FileNotFoundError(f"No name tagger has been written to {model_dir}.")
+        return model.tag(tickets, key)
+
+    names, is_training = read_table(spark, data_dir, "known_names"), F.col("sent_at") < train_before
+    model.fit(tickets.where(is_training), key, names)
+    found, listed = materialize(model.tag(tickets, key)), model.find_listed(tickets, key, names)
+    training = tickets.where(is_training).select(key)
+    held_out = [rows.join(training, key, "left_anti") for rows in (found, listed)]
+    report = measure_tagging(*held_out, listed.join(training, key, "left_semi"), key)
+    workspace.report("name_tagger_report", report.select(F.lit(workspace.root).alias("model_dir"), "*"))
+    return found
