@@ -50,7 +50,7 @@ class HashingEncoder:
         self.width = width
 
     def encode(self, texts: pa.Array) -> np.ndarray:
-        rows, hashes, weights = _words(texts)
+        rows, hashes, weights = hashed_words(texts)
         paired = rows[1:] == rows[:-1]
         pair_hashes = pd.util.hash_array(hashes[:-1] * np.uint64(31) + hashes[1:])
         pair_weights = np.sqrt(weights[:-1] * weights[1:])
@@ -71,7 +71,7 @@ class HashingEncoder:
         return np.bincount(slots, signed, n_texts * self.width).astype(np.float64).reshape(n_texts, self.width)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word in order: the position of its text, its hash and its weight from 8 to 64."""
     # Scripts that are written without spaces count one word per character.
     tokens = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, r"[\x{3040}-\x{9FFF}]", r" \0 "))

@@ -68,7 +68,7 @@ def build_prompts(
 def generate(
     retrieved: DataFrame,
     model: LanguageModel,
-    fallback: str = NO_CONTEXT,
+    fallback: str | None = NO_CONTEXT,
     grounded: Column | None = None,
     context: Column | None = None,
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 
 # Every row of an index says what made its vector, so that no stopped write can part the one from the other.
 PROVENANCE = "encoder string, width int"
+# The encoder of vectors that came with their chunks. The library cannot run it, so questions must bring theirs too.
+PRECOMPUTED = "precomputed"
 
 _TEXTS_PER_CALL = 512
 

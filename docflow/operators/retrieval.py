@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from docflow.functions.text import fill, preview
 from docflow.models.encoders import Encoder
 from docflow.operators.embedding import embed
-from docflow.operators.joins import fetch
+from docflow.operators.joins import attach, fetch
 from docflow.operators.neighbours import nearest
 from docflow.schemas import STORED_VECTOR_WIDTH
 
@@ -27,13 +28,22 @@ def search(
     width: int = STORED_VECTOR_WIDTH,
     within: str | None = "collection",
     encoder: Encoder | None = None,
+    precomputed_width: int | None = None,
 ) -> DataFrame:
     """Each question's ``k`` nearest chunks that have a text, by default among those of its own collection.
 
     Gives ``query_id``, ``chunk_id``, ``rank``, ``distance`` and ``similarity``. Ranks are fixed before hits below
     ``min_similarity`` are dropped. Only ids and vectors are shuffled. With an ``encoder``, a question's vector is made
-    from its text.
+    from its text. With a ``precomputed_width`` too, that goes only for the collections which this encoder made, and the
+    others are searched by the questions' own vectors and by distance. So vectors of two encoders never meet.
     """
+    if precomputed_width is not None:
+        is_encoded = F.col("encoder") == encoder.name
+        collections = chunks.groupBy("collection").agg(F.bool_or(is_encoded).alias("_by_text"))
+        routed = attach(questions, collections, ["collection"], "query_id", "inner")
+        found = partial(search, k=k, min_similarity=min_similarity)
+        by_text = found(routed.where("_by_text"), chunks.where(is_encoded), metric=metric, width=width, encoder=encoder)
+        return by_text.union(found(routed.where("not _by_text"), chunks.where(~is_encoded), width=precomputed_width))
     if encoder is not None:
         questions = embed(questions, "question", encoder)
     scope = [within] if within else []

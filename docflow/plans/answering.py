@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.text import clean, has_content, preview
@@ -16,15 +16,18 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.models.language import LanguageModel, RecordedModel
 from docflow.operators import answers, retrieval
 from docflow.operators.chunking import Chunker
-from docflow.operators.completions import PROMPTS_PER_COMMIT, complete_into
-from docflow.operators.embedding import embed
+from docflow.operators.completions import PROMPTS_PER_COMMIT, complete_resumably
+from docflow.operators.embedding import embed, require_encoder
 from docflow.operators.extraction import Decoders, decode_files, is_top_level
 from docflow.operators.file_index import FileIndex
-from docflow.operators.stored_index import open_index
+from docflow.operators.joins import attach
+from docflow.operators.stored_index import open_index, read_index
 from docflow.plans.corpus import keep_readable
+from docflow.plans.indexing import repair_index
 from docflow.schemas import STORED_VECTOR_WIDTH
 from docflow.session import materialize, spread
 from docflow.sources.files import read_files
+from docflow.sources.journal import Journal
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
@@ -67,7 +70,8 @@ def answer_from_built_index(
         index = FileIndex(workspace, encoder=encoder, decoders=decoders)
         index.build(read_files(spark, folder or data_dir).where(is_top_level()))
         index_dir = index.chunks.path
-    chunks, _ = open_index(spark, data_dir, index_dir, encoder)
+    chunks = read_index(spark, index_dir)
+    require_encoder(chunks, encoder)
 
     asked = answers.typed_questions(spark, ask) if ask else spread(read_table(spark, data_dir, "questions"))
     questions = materialize(embed(answers.valid_questions(asked), "question", encoder))
@@ -85,6 +89,38 @@ def answer_from_built_index(
     return workspace.save("cited_answers", cited)
 
 
+def answer_from_repaired_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = 3,
+    encoder: Encoder = DEFAULT_ENCODER,
+    decoders: Decoders = Decoders(),
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Start up and answer: repair the stored index, then answer every question from its kept or rebuilt collection.
+
+    A kept collection is searched by the question's stored vector, and a rebuilt one by its text. A question without
+    hits causes no call and has no answer. Writes ``collection_chunks``, ``unreadable_files`` and ``startup_answers``.
+    """
+    workspace, hits, place = Workspace(spark, out_dir), F.col("hits"), ("source", "chunk_index", "page")
+    index, plan = repair_index(workspace, data_dir, encoder, decoders)
+    chunks, search = open_index(spark, data_dir, index.path, encoder)
+    questions = answers.valid_questions(read_table(spark, data_dir, "questions"))
+    found = retrieval.search(questions, chunks, k, **search | {"metric": "l2"})
+    found = retrieval.fetch_chunks(found, chunks, ["text", *place])
+
+    def source(hit: Column) -> Column:
+        return F.struct(*[hit[name].alias(name) for name in place], hit["distance"].alias("score"))
+
+    asked = attach(questions.drop("embedding"), plan.select("collection", "outcome"), ["collection"], "query_id")
+    model = model or RecordedModel.read(spark, data_dir)
+    answered = answers.generate(retrieval.gather_hits(asked, found), model, None, context=retrieval.context(hits, "\n"))
+    about_hits = F.size(hits).alias("n_hits"), F.transform(hits, source).alias("sources")
+    return workspace.save("startup_answers", answered.select("query_id", "outcome", *about_hits, "context", "answer"))
+
+
 def answer_from_text_folders(
     spark: SparkSession,
     data_dir: str,
@@ -283,16 +319,18 @@ def generate_answers(
 ) -> DataFrame:
     """Send every prompt to a model and store its completion, or the error that kept it from getting one.
 
-    Appends to ``completions``. That happens after about every ``prompts_per_commit`` prompts, and a resumed run sends
-    only those that have no row yet. Raise it to a few minutes' worth of calls on a large cluster.
+    Writes ``completions``. Every task stores its calls under ``progress`` after at most ``prompts_per_commit`` prompts,
+    and a later run sends only the prompts that have had no reply yet and have calls left, or with ``retry_failed`` all
+    that have had no reply.
     """
-    table = Workspace(spark, out_dir).table(
-        "completions", "prompt_id bigint, completion string, error string", key=["prompt_id"]
-    )
-    prompts = read_table(spark, data_dir, "prompts").withColumnRenamed("text", "prompt")
+    workspace, prompt = Workspace(spark, out_dir), F.when(has_content(F.col("text")), F.col("text")).alias("prompt")
+    prompts = read_table(spark, data_dir, "prompts").select("prompt_id", prompt)
     model = model or RecordedModel(read_table(spark, data_dir, "model_replies").withColumn("task", F.lit("complete")))
-    complete_into(table, prompts, model, "complete", retry_failed, prompts_per_commit)
-    return table.read()
+    journal = Journal(spark, workspace.path("progress/completions"), prompts_per_commit)
+    completed = complete_resumably(prompts, model, "complete", "prompt_id", journal, retry_failed)
+    error = F.when(F.col("prompt").isNull(), "the prompt is blank").otherwise(F.col("model_error")).alias("error")
+    completions = workspace.table("completions", key=["prompt_id"])
+    return completions.upsert(completed.select("prompt_id", F.col("reply").alias("completion"), error)).read()
 
 
 def strip_echoed_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

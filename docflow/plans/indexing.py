@@ -14,17 +14,17 @@ from docflow.models.encoders import DEFAULT_ENCODER, Encoder
 from docflow.operators import collections
 from docflow.operators.chunking import Chunker, chunk_texts
 from docflow.operators.collections import CollectionStore
-from docflow.operators.embedding import embed_for_index
+from docflow.operators.embedding import PRECOMPUTED, embed_for_index
 from docflow.operators.extraction import Decoders, decode_files, extract_uploads, is_top_level
 from docflow.operators.file_index import FileIndex, chunk_files
 from docflow.operators.joins import attach
 from docflow.operators.stored_index import STORED_CHUNKS, read_index
 from docflow.plans.corpus import keep_readable
-from docflow.schemas import DOCX, PDF, columns_of
+from docflow.schemas import DOCX, PDF, STORED_VECTOR_WIDTH, columns_of
 from docflow.session import materialize, spread
 from docflow.sources.files import read_files
-from docflow.sources.objects import ObjectStore, ObjectTable
-from docflow.sources.store import DELETED, Workspace
+from docflow.sources.objects import ObjectStore, open_store
+from docflow.sources.store import DELETED, Table, Workspace
 from docflow.sources.tables import read_table, table_path
 
 _BOOKKEEPING = ("modified_at", "encoder", "width")
@@ -118,21 +118,25 @@ def reopen_or_rebuild_index(
 
     Writes ``collection_chunks`` and ``unreadable_files``. Sound collections are neither decoded nor embedded.
     """
-    workspace = Workspace(spark, out_dir)
+    index, plan = repair_index(Workspace(spark, out_dir), data_dir, encoder, decoders)
+    written = index.read().groupBy("collection").agg(F.count("*").alias("rows_after"))
+    return plan.join(written, "collection", "left").fillna(0, ["rows_after"])
+
+
+def repair_index(workspace: Workspace, data_dir: str, encoder: Encoder, decoders: Decoders) -> tuple[Table, DataFrame]:
+    """The repaired index, in which every row names its encoder and width, and the ``outcome`` of each collection."""
     index = workspace.table("collection_chunks", STORED_CHUNKS, key=["collection"])
+    provenance = {"encoder": F.lit(PRECOMPUTED), "width": F.lit(STORED_VECTOR_WIDTH)}
     if not index.exists():
-        index.overwrite(read_table(spark, data_dir, "collection_chunks"))
-    files = read_files(spark, data_dir)
+        index.overwrite(read_table(workspace.spark, data_dir, "collection_chunks").withColumns(provenance))
+    files = read_files(workspace.spark, data_dir)
     plan = materialize(collections.plan_repairs(index.read(), files))
     stale = plan.where("outcome != 'kept'").select("collection")
 
     sources = attach(files.where(is_top_level()), stale, ["collection"], "path", "inner")
     rebuilt = _as_collection_chunks(keep_readable(decode_files(sources, decoders=decoders), workspace), encoder)
     emptied = stale.withColumn(DELETED, F.lit(True))
-    index.upsert(rebuilt.select(*index.schema.names).unionByName(emptied, allowMissingColumns=True))
-
-    written = index.read().groupBy("collection").agg(F.count("*").alias("rows_after"))
-    return plan.join(written, "collection", "left").fillna(0, ["rows_after"])
+    return index.upsert(rebuilt.select(*index.schema.names).unionByName(emptied, allowMissingColumns=True)), plan
 
 
 def reembed_stored_index(
@@ -220,7 +224,7 @@ def index_redacted_uploads(
     workspace = Workspace(spark, out_dir)
     owned = read_table(spark, data_dir, "uploads").where("user_id is not null")
     documents = owned.where(F.col("file_type").isin(PDF, DOCX))
-    extracted = extract_uploads(documents, store or ObjectTable.read(spark, data_dir), decoders, max_length=None)
+    extracted = extract_uploads(documents, open_store(spark, data_dir, store), decoders, max_length=None)
     redacted = materialize(extracted.select("file_id", "user_id", redact(F.col("text")).alias("text"), "error"))
     workspace.report("unreadable_uploads", redacted.where("error is not null").select("file_id", "error"))
 

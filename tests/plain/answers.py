@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 
 from tests.plain import SPACES, by, dig, expects, first_reply, grouped, is_blank, pick, replies_to, sentences
-from tests.plain.corpus import build_corpus_index, files, split, vector, vector_of
+from tests.plain.corpus import build_corpus_index, files, reopen_or_rebuild_index, split, vector, vector_of
 from tests.plain.guards import injected, redact
 from tests.support import ANY_TEXT, Satisfies
 
@@ -188,6 +188,25 @@ def search_corpus_index(tables):
             yield pick(question, "query_id") | pick(hit, "path chunk_index page distance") | labelled
 
 
+@expects("query_id")
+def answer_from_repaired_index(tables):
+    repairs = by(reopen_or_rebuild_index(tables), "collection")
+    texts = {(row["path"], row["chunk_index"]): row["text"] for row in build_corpus_index(tables)}
+    rebuilt = grouped(search_corpus_index(tables), lambda hit: hit["query_id"])
+    for question, hits, reply in asked(tables):
+        if (outcome := dig(repairs, question["collection"], "outcome")) != "kept":
+            found = rebuilt[question["query_id"]]
+            hits = [hit | {"source": hit["path"], "text": texts[hit["path"], hit["chunk_index"]]} for hit in found]
+        yield {
+            "query_id": question["query_id"],
+            "outcome": outcome,
+            "n_hits": len(hits[:3]),
+            "sources": [pick(hit, "source chunk_index page") | {"score": hit["distance"]} for hit in hits[:3]],
+            "context": "\n".join(hit["text"] for hit in hits[:3]),
+            "answer": reply if hits else None,
+        }
+
+
 @expects("query_id")
 def answer_from_built_index(tables):
     index = sorted(build_corpus_index(tables), key=lambda row: (row["path"], row["chunk_index"]))
