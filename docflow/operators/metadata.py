@@ -178,16 +178,20 @@ def spend_by_supplier(invoices: DataFrame) -> DataFrame:
     )
 
 
+def entries(catalog: DataFrame) -> DataFrame:
+    """The ``file_id``, ``entry_key`` and JSON ``entry_value`` of each top-level entry of the files' metadata."""
+    stored = json.entries(json.parse_object(F.col("extracted_metadata")))
+    return catalog.select("file_id", F.explode(stored).alias("entry_key", "_value")).select(
+        "file_id", "entry_key", F.coalesce(json.serialize(F.col("_value")), F.lit("null")).alias("entry_value")
+    )
+
+
 def search(catalog: DataFrame, queries: Sequence[str]) -> DataFrame:
     """The top-level metadata entries whose key or JSON value contains a query, ignoring case.
 
-    All queries are answered in one pass. The empty query matches every entry.
+    A few queries are answered in one pass; for many, use a ``MetadataIndex``. The empty query matches every entry.
     """
-    stored = json.entries(json.parse_object(F.col("extracted_metadata")))
-    entries = catalog.select("file_id", F.explode(stored).alias("entry_key", "_value")).select(
-        "file_id", "entry_key", F.coalesce(json.serialize(F.col("_value")), F.lit("null")).alias("entry_value")
-    )
-    lowered = entries.withColumns({"_key": F.lower("entry_key"), "_text": F.lower("entry_value")})
+    lowered = entries(catalog).withColumns({"_key": F.lower("entry_key"), "_text": F.lower("entry_value")})
     matches = [
         F.when(F.col("_key").contains(query.lower()) | F.col("_text").contains(query.lower()), query)
         for query in dict.fromkeys(queries)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions import json
+from docflow.functions.text import has_content
 from docflow.models.language import RecordedModel
 from docflow.operators import metadata
+from docflow.operators.metadata_index import MetadataIndex
 from docflow.operators.upload_catalog import read_catalog
 from docflow.session import spread
+from docflow.sources import paths
 from docflow.sources.store import Workspace
-from docflow.sources.tables import read_replies
+from docflow.sources.tables import read_replies, read_table
 
 
 def parse_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +75,26 @@ def search_metadata(
 ) -> DataFrame:
     """Search the stored metadata of all uploads and return the matching top-level entries."""
     return metadata.search(spread(read_catalog(spark, data_dir, catalog_dir)), queries)
+
+
+def search_metadata_in_bulk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    queries_path: str | None = None,
+    catalog_dir: str | None = None,
+) -> DataFrame:
+    """Index the stored metadata of all uploads, and search it for a whole table of strings at once.
+
+    The strings are the column ``query`` of the Parquet at ``queries_path``, else the known names; blank ones are passed
+    over. Writes ``metadata_entries``, ``metadata_postings`` and ``metadata_trigrams``, which later runs reuse for as
+    long as the metadata stays the same.
+    """
+    index = MetadataIndex(Workspace(spark, out_dir))
+    index.refresh(spread(read_catalog(spark, data_dir, catalog_dir)))
+    if queries_path:
+        queries = spark.read.parquet(paths.literal(queries_path))
+    else:
+        queries = read_table(spark, data_dir, "known_names").withColumnRenamed("name", "query")
+    return index.search(queries.where(has_content(F.col("query")))).drop("entry_value")
