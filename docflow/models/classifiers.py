@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.functions.text import or_empty, sentences, words
 from docflow.operators.joins import attach
-from docflow.session import materialize
+from docflow.operators.ordering import number_rows
+from docflow.session import materialize, stage
 from docflow.sources import paths
 
 # Terms are hashed into this many features, whatever the data.
 N_FEATURES = 1 << 16
+# A term first casts this many of its votes, and so many times more whenever that leaves a text undecided.
+VOTES_PER_TERM = 8
 
 _L2_PENALTY = 0.5
 _POSITIVE_WEIGHT = 3.0
@@ -132,12 +137,58 @@ class TermVotes:
         self.votes.write.parquet(path)
 
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the ``predicted`` label of each ``text``; ``key`` identifies a row. Ties go to the first label."""
-        uses = rows.select(key, F.explode(terms(F.col("text"))).alias("term"))
-        cast = attach(uses, self.votes, ["term"], key, "inner")
-        tallies = cast.groupBy(key, "label").agg(F.sum("vote").alias("votes"))
-        winners = tallies.groupBy(key).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"))
-        return rows.join(winners, key, "left")
+        """Add the ``predicted`` label of each ``text``; ``key`` identifies a row. Ties go to the first label.
+
+        Each term casts only its few highest votes, and its next one bounds all the rest. A text whose leader cannot be
+        overtaken within those bounds is settled, and only the others are counted again with more votes. So the result
+        is that of all votes, without a row for every text and label.
+        """
+        priors = self.votes.where("term = ''").select("label", F.col("vote").alias("prior"))
+        if (favourite := priors.orderBy(F.desc("prior"), "label").first()) is None:
+            return rows.withColumn("predicted", F.lit(None).cast("string"))
+        ranked = stage(number_rows(self.votes.where("term != ''"), [F.desc("vote"), "label"], "place", ["term"]))
+        undecided, depth, winners = rows.select(key, "text"), VOTES_PER_TERM, []
+        while True:
+            cast = self.leading_votes(undecided, key, ranked, depth, favourite.label)
+            leaders = stage(_leaders(cast, key, priors, favourite.prior))
+            winners.append(leaders.where("is_settled").select(key, "predicted"))
+            if leaders.where("not is_settled").isEmpty():
+                return rows.join(reduce(DataFrame.union, winners), key, "left")
+            undecided = rows.select(key, "text").join(leaders.where("not is_settled"), key, "left_semi")
+            depth *= VOTES_PER_TERM
+
+    @staticmethod
+    def leading_votes(texts: DataFrame, key: str, ranked: DataFrame, depth: int, favourite: str) -> DataFrame:
+        """The first ``depth`` votes of each text's terms, each with the ``cutoff`` that the term's others stay within.
+
+        The empty term only enters the ``favourite``, the label with the highest prior, in every text's count.
+        """
+        cutoffs = ranked.where(F.col("place") == depth + 1).select("term", F.col("vote").alias("cutoff"))
+        leading = ranked.where(F.col("place") <= depth).join(cutoffs, "term", "left")
+        entry = texts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(favourite)).toDF("term", "label")
+        ballots = leading.unionByName(entry, allowMissingColumns=True).fillna(0, ["vote", "cutoff", "place"])
+        return attach(texts.select(key, F.explode(terms(F.col("text"))).alias("term")), ballots, ["term"], key, "inner")
+
+
+def _leaders(cast: DataFrame, key: str, priors: DataFrame, highest_prior: Decimal) -> DataFrame:
+    """Each text's leading label as ``predicted``, and whether the votes that were not cast could not change that."""
+    vote, cutoff, prior, text = F.col("vote"), F.col("cutoff"), F.col("prior"), Window.partitionBy(key)
+    tallies = cast.groupBy(key, "label").agg(
+        F.sum(vote).alias("votes"),
+        F.sum(vote - cutoff).alias("surplus"),
+        F.sum(F.when(F.col("place") == 1, cutoff).otherwise(0)).alias("slack"),
+    )
+    standing = F.row_number().over(text.orderBy(F.desc(F.col("votes") + prior), "label"))
+    leads, slack = F.col("standing") == 1, F.sum("slack")
+    # No label gets more than its surplus and its prior, and on top of that the cutoff of every term.
+    rival = F.greatest(F.max(F.when(~leads, F.col("surplus") + prior)), F.lit(highest_prior)) + slack
+    is_settled = (slack == 0) | (F.max(F.col("votes") + prior) > rival)
+    return (
+        attach(tallies, priors, ["label"], key)
+        .withColumn("standing", standing)
+        .groupBy(key)
+        .agg(F.max(F.when(leads, F.col("label"))).alias("predicted"), is_settled.alias("is_settled"))
+    )
 
 
 @dataclass(frozen=True)
