@@ -8,11 +8,12 @@ the input snapshot. The input itself is never written to. The jobs that only rea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.operators import lifecycle, uploads, users
+from docflow.operators import erasure, lifecycle, uploads, users
 from docflow.operators.job_queue import JobTable, job_body
 from docflow.operators.joins import lookup
 from docflow.operators.ordering import number_rows
@@ -20,6 +21,7 @@ from docflow.operators.upload_catalog import UploadCatalog, read_catalog
 from docflow.schemas import UPLOAD_BUCKET, columns_of
 from docflow.session import materialize
 from docflow.sources.database import Database, read_application_tables
+from docflow.sources.objects import ObjectStore, open_store
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
 
@@ -102,9 +104,9 @@ def requeue_failed_uploads(
     is_due, body = F.col("status").isin(*statuses), job_body(bucket).alias("body")
     retried = catalog.read().where(is_due).select("file_id", F.col("error").alias("previous_error"), body)
     # A run that stops between its two writes finds the same catalog version again, and so makes the same job ids.
-    job_id = F.concat(F.lit(f"retry-{catalog.table.version()}-"), "file_id")
-    JobTable(workspace).send(retried.withColumn("job_id", job_id))
-    catalog.reset(is_due)
+    jobs, prefix = JobTable(workspace), f"retry-{catalog.table.version()}-"
+    jobs.send(retried.withColumn("job_id", F.concat(F.lit(prefix), "file_id")))
+    catalog.reset(jobs.table.read().where(F.col("job_id").startswith(prefix)))
     return (
         catalog.read()
         .join(retried, "file_id")
@@ -242,3 +244,49 @@ def apply_user_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     workspace.report("rejected_user_changes", rejected)
     return workspace.save("users", updated)
+
+
+def erase_deleted_users(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    bucket: str = UPLOAD_BUCKET,
+    store: ObjectStore | None = None,
+) -> DataFrame:
+    """Erase the files, objects, prompts, tickets and model replies of users who no longer exist, and list them by id.
+
+    Writes ``erasure_record``, ``erased_objects_to_purge`` and ``deleted_uploads``, and then ``uploads``, ``prompts``,
+    ``support_tickets`` and ``model_replies`` without those rows. Everything is traced in the inputs, which stay as they
+    are, so a stopped run is finished by running it again. No object is removed here.
+    """
+    workspace, read = Workspace(spark, out_dir), partial(read_table, spark, data_dir)
+    snapshot, events = _snapshot_and_log(spark, data_dir)
+    accounts, prompts, tickets, replies = map(read, ("app_users", "prompts", "support_tickets", "model_replies"))
+    remaining, _ = users.apply_changes(accounts, read("user_changes"))
+    gone = materialize(erasure.departed_users(remaining, [accounts, snapshot, events, prompts, tickets]))
+
+    current = lifecycle.current_catalog(snapshot, events)
+    files = materialize(erasure.owned_by(current, gone, "user_id", "file_id", "s3_key"))
+    sent = materialize(erasure.owned_by(prompts, gone, "user_id", "prompt_id"))
+    about_files = erasure.owned_by(replies, files.drop("s3_key"), "file_id", "reply_id")
+    answered = materialize(about_files.union(erasure.owned_by(replies, sent, "prompt_id", "reply_id")))
+    removed = erasure.record(
+        file=(files, "file_id"),
+        object=(erasure.objects_of(open_store(spark, data_dir, store), bucket, gone), "s3_key"),
+        prompt=(sent, "prompt_id"),
+        ticket=(erasure.owned_by(tickets, gone, "user_id", "ticket_id"), "ticket_id"),
+        reply=(answered, "reply_id"),
+    )
+    removed = workspace.save("erasure_record", removed)
+    keys = removed.where("kind = 'object'").select(F.lit(bucket).alias("bucket"), F.col("id").alias("s3_key"))
+    workspace.report("erased_objects_to_purge", keys.distinct())
+
+    # The files are struck off first, so that a new catalog never holds them.
+    catalog = UploadCatalog(workspace)
+    catalog.remove(files)
+    catalog.apply_log(snapshot, events)
+    workspace.save("prompts", erasure.without(prompts, gone, "user_id"))
+    workspace.save("support_tickets", erasure.without(tickets, gone, "user_id"))
+    workspace.save("model_replies", erasure.without(replies, answered, "reply_id"))
+    return removed

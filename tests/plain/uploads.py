@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 from docflow.schemas import CSV, DOCX, JPEG, PDF, PNG, UPLOAD_BUCKET, UPLOAD_TYPES, columns_of
-from tests.plain import SPACES, by, dig, expects, first_reply, grouped, pick, replies_to, strict_json
+from tests.plain import SPACES, by, dig, expects, first_reply, grouped, is_blank, pick, replies_to, strict_json
 from tests.plain.corpus import docx_pages, pdf_pages, split, vector_of
 from tests.plain.guards import redact
 from tests.support import ANY_TEXT, containing, json_of
@@ -156,6 +156,25 @@ def apply_user_changes(tables):
     return users.values()
 
 
+@expects("user_id kind id")
+def erase_deleted_users(tables):
+    naming = ("app_users", "uploads", "upload_events", "prompts", "support_tickets")
+    named = {row["user_id"] for table in naming for row in tables[table]}
+    for user in named - by(apply_user_changes(tables), "user_id").keys() - {None}:
+        files = {row["file_id"] for row in maintain_upload_catalog(tables) if row["user_id"] == user}
+        prompts = {row["prompt_id"] for row in tables["prompts"] if row["user_id"] == user}
+        replies = [row for row in tables["model_replies"] if row["file_id"] in files or row["prompt_id"] in prompts]
+        keys = [key for bucket, key in objects(tables) if bucket == UPLOAD_BUCKET]
+        removed = {
+            "file": files,
+            "object": {key for key in keys if key.startswith(f"uploads/{user}/")},
+            "prompt": prompts,
+            "ticket": {row["ticket_id"] for row in tables["support_tickets"] if row["user_id"] == user},
+            "reply": by(replies, "reply_id"),
+        }
+        yield from ({"user_id": user, "kind": kind, "id": str(one)} for kind, ids in removed.items() for one in ids)
+
+
 def csv_records(content):
     try:
         text = content.decode().removeprefix("\ufeff") + "\n"
@@ -378,6 +397,17 @@ def search_metadata(tables):
                     yield {"query": query, "file_id": file["file_id"], "entry_key": key, "entry_value": json_of(value)}
 
 
+@expects("query file_id entry_key")
+def search_metadata_in_bulk(tables):
+    queries = {row["name"] for row in tables["known_names"] if not is_blank(row["name"])}
+    for file in tables["uploads"]:
+        for key, value in (dig(strict_json(file["extracted_metadata"]), kind=dict) or {}).items():
+            texts = key.lower(), json.dumps(value, ensure_ascii=False).lower()
+            for query in queries:
+                if query.lower() in texts[0] or query.lower() in texts[1]:
+                    yield {"query": query, "file_id": file["file_id"], "entry_key": key}
+
+
 def string(value):
     return dig(value, kind=str)
 
