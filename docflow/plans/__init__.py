@@ -40,7 +40,9 @@ JOBS = (
     search.match_whole_documents,
     search.partition_vector_index,
     search.approximate_knn_join,
+    search.learn_semantic_index,
     answering.answer_from_built_index,
+    answering.answer_from_repaired_index,
     answering.answer_from_text_folders,
     answering.answer_questions_simple,
     answering.answer_with_sources,
@@ -54,6 +56,7 @@ JOBS = (
     answering.summarize_answers,
     screening.check_patterns,
     screening.flag_profanity,
+    screening.flag_misspelt_abuse,
     screening.flag_prompt_injection,
     screening.detect_pii,
     screening.detect_all_pii_entities,
@@ -71,10 +74,12 @@ JOBS = (
     assistants.guarded_review_records,
     assistants.reask_until_valid,
     assistants.guarded_chat_replies,
+    assistants.retry_failed_model_calls,
     learning.flag_toxic_sentences,
     learning.score_jailbreak,
     learning.learn_document_classifier,
     learning.predict_required_parts,
+    learning.learn_name_tagger,
     catalog.admit_uploads,
     catalog.register_uploads,
     catalog.enqueue_finished_uploads,
@@ -91,6 +96,7 @@ JOBS = (
     catalog.import_catalog,
     catalog.list_users,
     catalog.apply_user_changes,
+    catalog.erase_deleted_users,
     processing.extract_by_mime,
     processing.extract_pdf_text,
     processing.extract_docx_text,
@@ -111,6 +117,8 @@ JOBS = (
     metadata.extract_information_documents,
     metadata.invoice_spend_by_supplier,
     metadata.search_metadata,
+    metadata.search_metadata_in_bulk,
+    objects.inventory_object_store,
     objects.decode_object_events,
     objects.parse_queue_events,
     objects.parse_topic_events,

@@ -28,21 +28,26 @@ SQL_KEYS = {
     "clean_documents": "doc_id",
     "delete_uploads": "file_id",
     "document_stats": "doc_id",
+    "flag_misspelt_abuse": "prompt_id word term",
     "flag_profanity": "prompt_id",
     "flag_prompt_injection": "prompt_id",
     "import_catalog": "file_id",
+    "inventory_object_store": "bucket folder",
     "knn_join": "query_id rank",
     "knn_search": "rank",
     "list_user_uploads": "file_id",
     "list_users": "user_id",
+    "monitor_object_stream": "channel hour_start",
     "recent_uploads": "user_id position",
     "register_uploads": "file_id",
     "requeue_failed_uploads": "file_id",
     "retrieve_by_cosine": "query_id rank",
     "retrieve_scored": "query_id rank",
+    "retry_failed_model_calls": "prompt_id",
     "route_dead_letters": "message_id",
     "scan_text_files": "path",
     "source_usage_report": "collection source",
+    "stream_stalled_uploads": "event_id",
     "strip_echoed_prompts": "query_id",
     "upload_status": "file_id",
 }
@@ -52,12 +57,18 @@ SKEW_SENSITIVE = (
     "answer_with_citations",
     "count_processed_events",
     "delete_from_live_catalog",
+    "erase_deleted_users",
     "extract_by_mime",
+    "flag_misspelt_abuse",
     "knn_join",
     "list_user_uploads",
+    "monitor_object_stream",
     "process_document_jobs",
     "reopen_or_rebuild_index",
+    "search_metadata_in_bulk",
     "stream_object_catalog",
+    "stream_stalled_uploads",
+    "stream_upload_catalog",
     "upload_status_history",
     "upsert_object_events",
 )
