@@ -118,7 +118,16 @@ def _words() -> Column:
 
 
 def _names(words: Column, states: Column) -> Column:
-    """Each name as its ``first`` word, the ``state`` of that, and its ``last`` word."""
+    """Each name as its ``first`` word, the ``state`` that opens it, and its ``last`` word.
+
+    A name may begin with an ordinary word, as in "New Haven", which only its capital in mid-sentence gives away.
+    """
+
+    def with_modifier(word: Column, place: Column) -> Column:
+        before = F.get(words, place - 1)
+        between = F.concat(before["gap"], before["matched"], word["gap"])
+        is_free = (place > 1) & (states[place] > 0) & (F.get(states, place - 1) == 0)
+        return F.when(is_free & between.rlike(r"\A\h\p{Lu}\p{Ll}+\h\z"), before).otherwise(word)
 
     def opens(_: Column, place: Column) -> Column:
         return states[place] % 2 == 1
@@ -127,7 +136,8 @@ def _names(words: Column, states: Column) -> Column:
         following = F.coalesce(F.get(states, place + 1), F.lit(0))
         return (states[place] > 0) & ((following == 0) | (following % 2 == 1))
 
-    picked = {"first": F.filter(words, opens), "state": F.filter(states, opens), "last": F.filter(words, closes)}
+    firsts = F.filter(F.transform(words, with_modifier), opens)
+    picked = {"first": firsts, "state": F.filter(states, opens), "last": F.filter(words, closes)}
     return F.arrays_zip(*[values.alias(name) for name, values in picked.items()])
 
 
