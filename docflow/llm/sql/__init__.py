@@ -3,6 +3,6 @@
 from importlib import resources
 
 
-def statement(name: str) -> str:
-    """The SQL of that name."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def statement(name: str, turns: str = "conversations") -> str:
+    """The SQL of this name. One about conversations takes their rows from ``turns``, a table or a subquery."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").replace("{turns}", turns)

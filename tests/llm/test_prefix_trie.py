@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from docflow.llm import jobs
+from docflow.llm import jobs, sql
 from docflow.llm.prefix_trie import build_trie
 from tests.llm.support import ask_duckdb, bag, plan_of, turn_table
 
@@ -77,10 +77,11 @@ def test_tied_turns_take_one_order_and_tokens_can_be_counted_otherwise(spark):
     assert "Expand" in plan_of(trie.nodes) and "Python" not in plan_of(trie.nodes)
 
 
-def test_job_agrees_with_the_plain_trie(spark, samples):
+def test_job_agrees_with_the_plain_trie_and_with_its_sql(spark, samples):
     statement = "SELECT conv_id, list([role, text] ORDER BY turn) AS turns FROM conversations GROUP BY conv_id"
     conversations = {row["conv_id"]: row["turns"] for row in ask_duckdb(samples / "sf0.01", statement)}
-    assert bag(jobs.measure_shared_prefixes(spark, str(samples / "sf0.01"))) == plain_trie(conversations)
+    stated = Counter(tuple(row.values()) for row in ask_duckdb(samples / "sf0.01", sql.statement("shared_prefixes")))
+    assert bag(jobs.measure_shared_prefixes(spark, str(samples / "sf0.01"))) == plain_trie(conversations) == stated
 
 
 def test_no_conversations_and_bad_settings(spark):

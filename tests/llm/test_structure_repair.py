@@ -9,7 +9,7 @@ from itertools import pairwise, product
 
 import pytest
 
-from docflow.llm import jobs
+from docflow.llm import jobs, sql
 from docflow.llm.edit_tables import END, MUST_GO, START, TRUNCATED, BlockTables, EditCosts
 from docflow.llm.structure_repair import FAULTS, repair_conversations, repaired_turns
 from tests.llm.support import ask_duckdb, bag, turn_table
@@ -112,10 +112,11 @@ def test_repaired_turns_are_numbered_through_all_parts(spark):
     assert bag(repaired_turns(repair_conversations(turn_table(spark, rows), rows_per_part=7))) == expected
 
 
-def test_job_agrees_with_the_search(spark, samples):
+def test_job_agrees_with_the_search_and_with_its_sql(spark, samples):
     rows = [tuple(row.values()) for row in ask_duckdb(samples / "sf0.01", "FROM conversations")]
     expected = plain_repairs(rows, [row[0] for row in rows])
-    assert bag(jobs.audit_conversations(spark, str(samples / "sf0.01"))) == expected
+    stated = Counter(tuple(row.values()) for row in ask_duckdb(samples / "sf0.01", sql.statement("cheapest_repairs")))
+    assert bag(jobs.audit_conversations(spark, str(samples / "sf0.01"))) == expected == stated
 
 
 def test_no_conversations_and_bad_settings(spark):
