@@ -54,7 +54,7 @@ _SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 _NARROW_ROW_BYTES = 64
 _BYTES_WORTH_A_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
