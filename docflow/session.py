@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource
 
 from docflow.sources import paths
 
@@ -70,6 +71,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python source or sink usable from the calling thread, and return the name of its format."""
+    spark.dataSource.register(source)
+    # Spark looks the name up in the thread's active session, which only the thread that built the session has.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    return source.name()
+
+
 def full_parallelism(spark: SparkSession) -> int:
     """How many tasks to use for rows that are small but slow to handle, such as downloads and model calls."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,6 +8,7 @@ its inputs once, however often it stores progress, and a resumed job leaves out
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from docflow.session import empty_frame
+from docflow.session import empty_frame, register_source
 from docflow.sources import paths
 
 # Turns a task's rows into the rows to publish. It is also shown what earlier attempts of the same task have published.
@@ -51,20 +52,20 @@ class Journal:
 
     def record(self, rows: DataFrame, work: Work = lambda batches, earlier: batches) -> None:
         """Publish ``rows``, or what ``work`` makes of them. Each batch is safe before the next one is asked for."""
-        run = uuid.uuid4().hex
-        publisher = _Publisher(paths.as_uri(self.spark, f"{self.path}/run-{run}"), self.rows_per_commit, work)
+        run, own_name = f"{self.path}/run-{uuid.uuid4().hex}", f"journal_{threading.get_ident()}"
+        publisher = _Publisher(paths.as_uri(self.spark, run), self.rows_per_commit, work)
 
-        # The options of a write can only be strings, so the work travels in the class of the sink.
+        # The options of a write can only be strings, so the work travels in the class of the sink. It takes the place
+        # of the thread's last one, so that a long stream does not pile them up.
         class Sink(DataSource):
             @classmethod
             def name(cls) -> str:
-                return f"journal_{run}"
+                return own_name
 
             def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
                 return publisher
 
-        rows.sparkSession.dataSource.register(Sink)
-        rows.write.format(Sink.name()).mode("append").save()
+        rows.write.format(register_source(rows.sparkSession, Sink)).mode("append").save()
 
     def once(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``compute(keys)``, which has at most one row per key, without computing again what has been published."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith
 
-from docflow.session import ROWS_PER_TASK, full_parallelism, materialize
+from docflow.session import ROWS_PER_TASK, full_parallelism, materialize, register_source
 
 INVENTORY = "bucket string, s3_key string, size_bytes bigint, last_modified timestamp"
 _ENTRY = pa.struct(
@@ -103,14 +103,13 @@ class _ListingReader(DataSourceReader):
 def list_objects(spark: SparkSession, root: str, condition: Column) -> DataFrame:
     """The ``INVENTORY`` of the objects that meet a ``condition`` on their bucket and on the start of their key."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(ObjectListing)
     limit = ROWS_PER_TASK.value(spark)
 
     def walk_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _walk(root, zip(*batch.to_pydict().values()), "", limit)
 
-    source = spark.read.format(ObjectListing.name()).options(root=root, entries_per_task=limit).load()
+    source = spark.read.format(register_source(spark, ObjectListing)).options(root=root, entries_per_task=limit).load()
     listed = latest = materialize(source.where(condition))
     while n_folders := (unreached := latest.where("size_bytes is null").select("bucket", "s3_key")).count():
         # Every pass may list twice as much per task, so that the number of passes stays small for any store.

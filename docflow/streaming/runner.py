@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
@@ -53,18 +54,16 @@ def run_stream(
 
     writer = stream.writeStream.queryName(monitor.name).foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    if on_batch:
-        spark.streams.addListener(monitor)
-    query = _start(spark, writer if follow else writer.trigger(availableNow=True))
-    try:
+    with ExitStack() as at_the_end:
+        if on_batch:
+            spark.streams.addListener(monitor)
+            at_the_end.callback(spark.streams.removeListener, monitor)
+            at_the_end.callback(monitor.wait_for_last_event)
+        query = _start(spark, writer if follow else writer.trigger(availableNow=True))
+        at_the_end.callback(query.stop)
         while not query.awaitTermination(feed_seconds):
             if follow:
                 feed()
-    finally:
-        query.stop()
-        if on_batch:
-            monitor.ended.wait(_LAST_EVENT_SECONDS)
-            spark.streams.removeListener(monitor)
 
 
 def batch_number(tag: str) -> int:
@@ -89,7 +88,11 @@ class _Monitor(StreamingQueryListener):
     def __init__(self, name: str, report: BatchReport | None):
         self.name, self.report, self.run = name, report, None
         self.unreported: dict[int, Mapping[str, int]] = {}
-        self.ended = threading.Event()
+        self._ended = threading.Event()
+
+    def wait_for_last_event(self) -> None:
+        if self.run:
+            self._ended.wait(_LAST_EVENT_SECONDS)
 
     def onQueryStarted(self, event) -> None:
         if event.name == self.name:
@@ -104,7 +107,7 @@ class _Monitor(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self.run:
-            self.ended.set()
+            self._ended.set()
 
 
 def accumulate(table: Table, partials: DataFrame, tag: str, **merges: Callable[[str], Column]) -> None:

@@ -12,8 +12,9 @@ from docflow.operators.extraction import Decoders
 from docflow.operators.stalls import LIMIT_SECONDS, StallWatch
 from docflow.operators.upload_catalog import UploadCatalog
 from docflow.operators.worker import outcomes_table
-from docflow.plans.processing import open_worker
+from docflow.plans.processing import FILES_PER_COMMIT, open_worker
 from docflow.session import materialize, spread
+from docflow.sources.journal import Journal
 from docflow.sources.objects import ObjectStore
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table, stream_table
@@ -111,12 +112,14 @@ def stream_document_jobs(
     model: LanguageModel | None = None,
     store: ObjectStore | None = None,
     classifier_dir: str | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
     """Run the worker over the job queue as a stream, and keep the catalog current across restarts.
 
-    Writes ``job_outcomes``, ``skipped_jobs`` and ``uploads``.
+    Writes ``job_outcomes``, ``skipped_jobs`` and ``uploads``. A batch that is repeated after a stop finds its texts and
+    replies so far under ``progress``.
     """
     workspace = Workspace(spark, out_dir)
     catalog = UploadCatalog(workspace, read_table(spark, data_dir, "uploads"))
@@ -126,8 +129,9 @@ def stream_document_jobs(
         if not outcomes.has(tag):
             jobs = materialize(job_queue.resolve(spread(deliveries), catalog.table))
             workspace.report("skipped_jobs", job_queue.skipped(jobs), tag)
+            journal = Journal(spark, workspace.path(f"progress/job_outcomes/{tag}"), files_per_commit)
             # The store is opened anew for every batch, so that it has the objects that the batch names.
-            worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir)
+            worker = open_worker(spark, data_dir, decoders, model, store, classifier_dir, journal)
             outcomes.append(worker.run(jobs.where("outcome = 'ready'")), tag)
         catalog.record_outcomes(outcomes.read_tagged(tag), tag)
 
