@@ -138,8 +138,8 @@ class UploadCatalog:
         stored, names = F.col("stored"), self.table.schema.names
         values = {name: F.col(name) if name in updates.columns else stored[name] for name in names}
         for mark in _GUARDED.keys() & set(updates.columns):
-            is_later = F.lit(force) | stored[mark].isNull() | (F.col(mark) > stored[mark])
-            values |= {name: F.when(is_later, F.col(name)).otherwise(stored[name]) for name in _GUARDED[mark]}
+            applies = F.lit(force) | stored.isNull() | F.coalesce(F.col(mark) > stored[mark], F.isnotnull(mark))
+            values |= {name: F.when(applies, F.col(name)).otherwise(stored[name]) for name in _GUARDED[mark]}
             values[mark] = F.greatest(mark, stored[mark])
         gone = F.col(DELETED) if DELETED in updates.columns else F.lit(False)
         row = F.struct(*[value.alias(name) for name, value in values.items()])

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from docflow.cli import JOBS
 from docflow.models.encoders import DEFAULT_ENCODER, ModelEncoder
 from docflow.operators.collections import CollectionStore
+from docflow.operators.upload_catalog import UploadCatalog
 from docflow.schemas import TABLES
 from docflow.sources.store import Table, Workspace
 from tests.odd_rows import ODD_ROWS
@@ -183,7 +184,7 @@ def test_deletion_leaves_exactly_the_other_files(spark, tables, tmp_path):
     JOBS["delete_uploads"](spark, tables.folder, tmp_path)
     deleted = {event["file_id"] for event in tables["upload_events"] if event["kind"] == "deleted"}
     survivors = [file for file in tables["uploads"] if file["file_id"] not in deleted]
-    assert_same_rows(stored(spark, tmp_path, "uploads", ["file_id"]), survivors, "file_id")
+    assert_same_rows(rows_of(UploadCatalog(Workspace(spark, tmp_path)).read()), survivors, "file_id")
     keys = {file["s3_key"] for file in tables["uploads"] if file["file_id"] in deleted} - {None}
     assert by(stored(spark, tmp_path, "objects_to_purge"), "s3_key").keys() == keys
 
