@@ -50,7 +50,7 @@ class StallWatch:
         steps = events.where(F.col("kind").isin(*ENDS_A_WAIT))
         self.steps.rebucket().append(steps, tag)
 
-        touched = materialize(steps.groupBy("file_id").agg(F.min(F.struct(*_ORDER)).alias("since")))
+        touched = materialize(steps.groupBy("file_id").agg(F.min("event_time").alias("since")))
         silent = self.open_waits.read().join(touched, "file_id", "left_anti")
         waits = self._waits_since(touched).unionByName(silent, allowMissingColumns=True)
         waits = waits.withColumn("deadline", F.timestamp_micros(F.unix_micros("event_time") + self.limit_micros))
@@ -72,7 +72,7 @@ class StallWatch:
         Those are a file's waits from its earliest new step on, and the one just before. Neighbours meet by their
         numbers and not in a window, so a file in a retry loop is spread over many tasks.
         """
-        names, is_new = self.steps.schema.names, F.struct(*_ORDER) >= F.col("since")
+        names, is_new = self.steps.schema.names, F.col("event_time") >= F.col("since")
         known = attach(self.steps.read_for(touched), touched, ["file_id"], "event_id", "inner")
         before = known.where(~is_new).groupBy("file_id").agg(F.max(F.struct(*_ORDER, "kind")).alias("last"))
         timeline = known.where(is_new).select(*names).distinct().unionByName(before.select("file_id", "last.*"))

@@ -5,8 +5,10 @@ WITH invocations AS (
     FROM notifications
 ), events AS (
     SELECT invocation_id,
-           CASE channel WHEN 'queue' THEN message ->> '$.body' WHEN 'topic' THEN message ->> '$.Sns.Message' END AS text
+           CASE channel WHEN 'queue' THEN message -> '$.body' WHEN 'topic' THEN message -> '$.Sns.Message' END AS field,
+           field ->> '$' AS text
     FROM (SELECT *, unnest(messages) AS message FROM invocations)
+    WHERE json_type(field) = 'VARCHAR'
 ), records AS (
     SELECT invocation_id, unnest(try(json_extract(text, '$.Records[*]'))) AS record
     FROM events
