@@ -36,22 +36,23 @@ class NameTagger:
     def fit(cls, texts: DataFrame, key: str, examples: DataFrame) -> "NameTagger":
         """Learn from each ``text`` and its ``examples``: ``key``, ``start``, ``entity`` and ``matched``.
 
-        Of examples that overlap, the first and then the longest counts. They need not be complete. A word with a
-        capital that no example covers may be a missing name, so it is not remembered by its spelling, and its repeats
-        count only by their logarithm.
+        Of examples that overlap, the first and then the longest counts. They need not be complete. A word that no
+        example covers may be a missing name, unless its case says otherwise. So it is not remembered by its spelling,
+        and its repeats count only by their logarithm.
         """
         marked = texts.join(_character_states(examples, key), key, "left").withColumn("words", _words())
         states = F.transform("words", lambda word: F.coalesce(F.get("mask", word["start"] - 1), F.lit(0)))
-        labelled = marked.select("words", _features().alias("slots"), states.alias("states"))
+        one_case = is_one_case(F.col("text")).alias("one_case")
+        labelled = marked.select("words", _features().alias("slots"), states.alias("states"), one_case)
 
         def observed(slots: Column, place: Column) -> Column:
             state, word = F.col("states")[place], F.col("words")[place]["matched"]
-            doubt = F.when((state == 0) & (word != F.lower(word)), F.hash(F.lower(word)))
+            doubt = F.when((state == 0) & (F.col("one_case") | (word != F.lower(word))), F.hash(F.lower(word)))
             move = -1 - F.coalesce(F.get("states", place - 1), F.lit(0))
             trusted = F.when(doubt.isNull(), slots).otherwise(F.slice(slots, 2, F.size(slots)))
             return F.struct(F.array_append(trusted, move).alias("slots"), state.alias("state"), doubt.alias("doubt"))
 
-        words = labelled.select(F.inline(F.transform("slots", observed)))
+        words = fence(labelled, "one_case").select(F.inline(F.transform("slots", observed)))
         seen = words.withColumn("slot", F.explode("slots")).groupBy("slot", "state", "doubt").count()
         weight = F.when(F.isnull("doubt"), F.col("count")).otherwise(1 + F.floor(F.log("count")))
         return cls(seen.groupBy("slot", "state").agg(F.sum(weight).alias("count")))

@@ -10,9 +10,11 @@ from docflow.models.encoders import HashingEncoder
 from docflow.models.language import LiveModel
 from docflow.operators import assistants, guards
 from docflow.operators.entities import findings
+from docflow.operators.names import NameModel, ordinary_words
 from docflow.operators.worker import Worker
 from docflow.plans import answering, indexing, screening, search
 from docflow.streaming.retrieval import stream_answer_sessions
+from docflow.sources.store import Workspace
 from tests.plain import by
 from tests.support import logging_model, march, pdf, prompts_sent, rows_of, stored, write_files, write_table
 
@@ -137,7 +139,7 @@ def test_feature_width_does_not_depend_on_the_labels(spark):
     assert TextClassifier.fit(examples).pipeline.stages[1].getNumFeatures() == N_FEATURES
 
 
-def test_known_names_are_found_without_a_cue(spark):
+def test_known_names_are_found_without_a_cue(spark, tmp_path):
     listed = [(name, "person") for name in ("John", "Smith", "van Dam", "O'Neil", "Will", "Paris")]
     listed += [(name, "place") for name in ("Paris", "Berlin", "St. Ives Bay", None)] + [("Customer", "brand")]
     examples = {
@@ -154,7 +156,9 @@ def test_known_names_are_found_without_a_cue(spark):
         "": [],
     }
     names = spark.createDataFrame(listed, "name string, kind string")
-    found = sorted(findings(prompts(spark, *examples), "prompt_id", pii.ALL_ENTITIES, names=names).collect())
+    texts, model = prompts(spark, *examples), NameModel(Workspace(spark, tmp_path))
+    model.ordinary.overwrite(ordinary_words(texts, "prompt_id", names))
+    found = sorted(findings(texts, "prompt_id", pii.ALL_ENTITIES, names=names, learned=model).collect())
     assert {text: [row[2:] for row in found if row[0] == i] for i, text in enumerate(examples)} == examples
     assert all(list(examples)[row.prompt_id].startswith(row.matched, row.start - 1) for row in found)
 
