@@ -37,8 +37,8 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
     mean of its members. Cells are refined until ``settled_share`` of the members have no centre nearer than their
     own. Equal vectors share a cell.
 
-    The vectors are pinned once. A pass stores only centres, and finds each member's cell again from the centres
-    of the pass before.
+    A pass compares each vector with the centres once and pins the outcome, since that comparison costs far more than
+    writing the vector.
     """
     usable = chunks.where(vectors.is_usable(F.col("embedding"), width))
     points = materialize(usable.select("chunk_id", "embedding", F.lit(-1).alias("cell")))
@@ -58,7 +58,7 @@ def cluster(chunks: DataFrame, width: int, settled_share: float = 0.9) -> tuple[
             members = _assign(points, _reseed(cells.centres, outliers, n_cells), width)
             cells = _summarize(members)
         elif after.n_stayed < settled_share * n_points:
-            members, cells = _assign(points, cells.centres, width), after
+            members, cells = moved, after
         else:
             return members.select("chunk_id", "embedding", "cell"), cells.centres
 
@@ -76,7 +76,7 @@ def _assign(members: DataFrame, centres: DataFrame, width: int) -> DataFrame:
     """Move every member to the cell of its nearest centre, remembering the ``previous`` one."""
     points = members.select("chunk_id", "embedding", F.col("embedding").alias("point"), F.col("cell").alias("previous"))
     placed = nearest(points, centres, 1, width=width, query_id="chunk_id", candidate_id="cell")
-    return placed.select("chunk_id", F.col("point").alias("embedding"), "cell", "previous", "distance")
+    return materialize(placed.select("chunk_id", F.col("point").alias("embedding"), "cell", "previous", "distance"))
 
 
 class _Cells(NamedTuple):
