@@ -155,3 +155,14 @@ def restrict(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     if fits_broadcast(wanted):
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
     return sieve(table, wanted, keys)
+
+
+def exclude(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys are not in a materialized ``batch``. Hardly any of them is shuffled."""
+    unwanted = batch.select(*keys)
+    if is_tiny(table) or fits_broadcast(unwanted):
+        kept = table.join(unwanted if is_tiny(table) else F.broadcast(unwanted), list(keys), "left_anti")
+    else:
+        marks = unwanted.distinct().withColumn("_unwanted", F.lit(True))
+        kept = annotate(table, marks, keys).where("_unwanted is null")
+    return kept.select(*table.columns)

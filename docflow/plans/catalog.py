@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docflow.operators import erasure, lifecycle, uploads, users
 from docflow.operators.job_queue import JobTable, job_body
-from docflow.operators.joins import lookup
+from docflow.operators.joins import exclude, lookup
 from docflow.operators.ordering import number_rows
 from docflow.operators.upload_catalog import UploadCatalog, read_catalog
 from docflow.schemas import UPLOAD_BUCKET, columns_of
@@ -286,7 +286,7 @@ def erase_deleted_users(
     catalog = UploadCatalog(workspace)
     catalog.remove(files)
     catalog.apply_log(snapshot, events)
-    workspace.save("prompts", erasure.without(prompts, gone, "user_id"))
-    workspace.save("support_tickets", erasure.without(tickets, gone, "user_id"))
-    workspace.save("model_replies", erasure.without(replies, answered, "reply_id"))
+    workspace.save("prompts", exclude(prompts, gone, ["user_id"]))
+    workspace.save("support_tickets", exclude(tickets, gone, ["user_id"]))
+    workspace.save("model_replies", exclude(replies, answered, ["reply_id"]))
     return removed

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docflow.operators.joins import attach, restrict
+from docflow.operators.joins import exclude, restrict
 from docflow.session import BUCKET_BYTES, empty_frame, estimated_bytes, fresh_folder, is_tiny, materialize
 from docflow.sources import paths
 
@@ -110,11 +110,9 @@ class Table:
         added = rows.where(f"{DELETED} is not true").drop(DELETED) if DELETED in rows.columns else rows
         if not self.exists():
             return self.overwrite(added, tag)
-        buckets, keys = self.rebucket()._buckets_of(rows), rows.select(*self.key, F.lit(True).alias(DELETED))
-        stored = self._scan(self._folders(buckets))
-        kept = attach(stored, keys.distinct(), self.key, stored.columns[0]).where(F.isnull(DELETED))
-        merged = kept.select(*stored.columns).unionByName(added, allowMissingColumns=True)
-        return self._write(merged, "upsert", self._n_buckets(), tag, buckets)
+        buckets = self.rebucket()._buckets_of(rows)
+        kept = exclude(self._scan(self._folders(buckets)), rows, self.key)
+        return self._write(kept.unionByName(added, allowMissingColumns=True), "upsert", self._n_buckets(), tag, buckets)
 
     def delete(self, keys: DataFrame, tag: str = "") -> Table:
         """Remove the rows with these keys."""
