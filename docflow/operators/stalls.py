@@ -48,7 +48,7 @@ class StallWatch:
         [latest] = self.clock.overwrite(times.agg(F.max("micros").alias("micros")), tag).read().first()
         now = F.timestamp_micros(F.lit(latest).cast("long"))
         steps = events.where(F.col("kind").isin(*ENDS_A_WAIT))
-        self.steps.rebucket().append(steps, tag)
+        self.steps.extend(steps, tag)
 
         touched = materialize(steps.groupBy("file_id").agg(F.min("event_time").alias("since")))
         silent = self.open_waits.read().join(touched, "file_id", "left_anti")

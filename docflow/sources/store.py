@@ -24,6 +24,7 @@ _log = logging.getLogger(__name__)
 
 # An upserted row with this flag set removes its key.
 DELETED = "_deleted"
+MAX_FOLDERS_PER_BUCKET = 16
 _BUCKET = "key_bucket"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -100,7 +101,15 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> Table:
         """Add the rows whose key is not stored yet."""
-        return self.rebucket().append(self.unknown(rows))
+        return self.extend(self.unknown(rows))
+
+    def extend(self, rows: DataFrame, tag: str = "") -> Table:
+        """``append`` to a table that is looked up by key. Buckets that lie in many folders are written anew instead."""
+        buckets = self.rebucket()._buckets_of(rows)
+        if len(folders := self._folders(buckets)) <= MAX_FOLDERS_PER_BUCKET * len(buckets):
+            return self.append(rows, tag)
+        whole = self._scan(folders).unionByName(rows, allowMissingColumns=True)
+        return self._write(whole, "upsert", self._n_buckets(), tag, buckets)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> Table:
         """Replace all stored rows of each key in ``rows``. A row flagged ``DELETED`` is not stored itself."""

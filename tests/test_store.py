@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from docflow.session import BUCKET_BYTES, fresh_folder, shared_folder
-from docflow.sources import paths
+from docflow.sources import paths, store
 from docflow.sources.store import Table
 from tests.support import configured
 
@@ -93,6 +93,13 @@ def test_appends_and_deletions_compose_in_buckets_even_if_they_empty_them(spark,
     assert {number for number, _ in buckets_of(bucketed.compact().read())} == {bucketed.version()}
 
 
+def test_a_bucket_that_is_extended_again_and_again_stays_in_few_folders(spark, bucketed, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_BUCKET", 2)
+    for number in (0, 1, 2, 2):
+        bucketed.extend(numbered(spark, 1), f"batch-{number}")
+    assert len(buckets_of(bucketed.read_for(numbered(spark, 1)))) == 1 and bucketed.read().count() == 2003
+
+
 def test_a_stopped_upsert_leaves_every_bucket_as_it_was(spark, bucketed, monkeypatch):
     before = content(bucketed.read())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
