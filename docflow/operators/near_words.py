@@ -14,6 +14,10 @@ from docflow.functions.text import words
 from docflow.operators.joins import attach, sieve
 from docflow.session import is_tiny, materialize
 
+# If two strings meet by k deletions, so do their openings of any one length. Expanding only so many characters
+# therefore loses no pair, and bounds the work for a very long word.
+_EXPANDED_LENGTH = 24
+
 
 def find_near_words(texts: DataFrame, key: str, lexicon: DataFrame, limit: int = 1) -> DataFrame:
     """One row per ``text``, distinct ``word`` and ``term`` of the lexicon that are at most ``limit`` edits apart.
@@ -38,8 +42,8 @@ def near_pairs(vocabulary: DataFrame, terms: DataFrame, limit: int) -> DataFrame
         # Nearly all words are far from every term, and go before anything is shuffled.
         of_words = materialize(sieve(of_words, of_terms, ["remainder"]))
     proposed = attach(of_words, of_terms, ["remainder"], "word", "inner")
-    measured = proposed.select("word", "term", F.levenshtein("word", "term").alias("distance"))
-    return measured.where(F.col("distance") <= limit).distinct()
+    measured = proposed.select("word", "term", F.levenshtein("word", "term", limit).alias("distance"))
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def _remainders(rows: DataFrame, name: str, limit: int) -> DataFrame:
@@ -50,7 +54,7 @@ def _remainders(rows: DataFrame, name: str, limit: int) -> DataFrame:
         places = F.sequence(F.lit(1), F.length(text) + 1)
         return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
 
-    left = F.array(name)
+    left = F.array(F.substring(name, 1, _EXPANDED_LENGTH))
     for _ in range(limit):
         left = F.array_distinct(F.flatten(F.transform(left, with_one_deletion)))
     return rows.select(name, F.explode(left).alias("remainder")).withColumn("remainder", F.xxhash64("remainder"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docflow.models.classifiers import VOTES_PER_TERM, TermVotes, terms
-from docflow.operators import metadata
+from docflow.operators import metadata, near_words
 from docflow.operators.metadata_index import MetadataIndex
 from docflow.operators.ordering import number_rows
 from docflow.plans.metadata import search_metadata_in_bulk
@@ -26,8 +26,9 @@ def edits(one: str, other: str) -> int:
     return min(edits(one[1:], other) + 1, edits(one, other[1:]) + 1, edits(one[1:], other[1:]) + (one[0] != other[0]))
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 3])
-def test_near_words_are_those_of_comparing_every_word_with_every_term(spark, tmp_path, limit):
+@pytest.mark.parametrize(("limit", "length"), [(0, 24), (1, 3), (2, 4), (3, 24)])
+def test_near_words_are_those_of_comparing_every_word_with_every_term(spark, tmp_path, monkeypatch, limit, length):
+    monkeypatch.setattr(near_words, "_EXPANDED_LENGTH", length)
     choose = random.Random(limit)
 
     def word():
