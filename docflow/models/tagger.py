@@ -73,10 +73,7 @@ class NameTagger:
         described = texts.select(key, "text", _words().alias("words")).withColumn("slots", _features())
         # Spark cannot plan the call once the lambdas that make its argument have been merged into it.
         tagged = fence(described, "slots").withColumn("states", best_states("slots"))
-        start, end = F.col("first.start"), F.col("last.start") + F.length("last.matched")
-        entity = F.lit(list(ENTITIES))[F.shiftright("state", 1)].alias("entity")
-        found = tagged.select(key, "text", F.inline(_names(F.col("words"), F.col("states"))))
-        return found.select(key, start.alias("start"), entity, F.substring("text", start, end - start).alias("matched"))
+        return tagged.select(key, F.inline(F.transform(_names(F.col("words"), F.col("states")), _finding)))
 
     def _weights(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The slots in order, the log odds that each gives every state, and the log probability of every move."""
@@ -142,6 +139,12 @@ def _names(words: Column, states: Column) -> Column:
     return F.arrays_zip(*[values.alias(name) for name, values in picked.items()])
 
 
+def _finding(name: Column) -> Column:
+    start, end = name["first"]["start"], name["last"]["start"] + F.length(name["last"]["matched"])
+    entity = F.lit(list(ENTITIES))[F.shiftright(name["state"], 1)].alias("entity")
+    return F.struct(start.alias("start"), entity, F.substring("text", start, end - start).alias("matched"))
+
+
 def _features() -> Column:
     """The slots of each of the ``words`` of a ``text``. The first stands for the word itself."""
 
