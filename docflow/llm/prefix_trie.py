@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions.text import or_empty
-from docflow.operators.joins import lookup
+from docflow.operators.joins import MAX_SPLITS, lookup
 from docflow.operators.ordering import number_rows
 from docflow.session import ROWS_PER_TASK, stage
 
 TURNS_PER_BLOCK = 8
+# A conversation's figures are copied once for so many of its blocks, so that a long one is no hot key of their join.
+_BLOCKS_PER_SALT = 4
 _HALVES = ("high", "low")
 
 
@@ -57,14 +59,17 @@ def build_trie(
     layout = _Layout(turns_per_block)
     blocks = stage(_chain(layout.pivot(_numbered_steps(turns, conversations, count_tokens)), layout))
     last_blocks = blocks.where("is_last")
-    totals = last_blocks.select("conv_id", F.element_at("tokens", -1).alias("total"))
+    salt = F.floor(F.col("block") / _BLOCKS_PER_SALT)
+    salts = F.sequence(F.lit(0), F.least(salt, F.lit(MAX_SPLITS - 1))).alias("salt")
+    totals = last_blocks.select("conv_id", salts, F.element_at("tokens", -1).alias("total"))
     members = totals.join(_branchings(blocks, layout), "conv_id", "left")
     members = members.withColumn("shared_tokens", F.coalesce("shared_tokens", "total")).drop("total")
+    copies = members.withColumn("salt", F.explode("salt"))
 
     depth, own_from = layout.depth, F.col("own_from")
     owner_of_parent = F.when(own_from < depth, F.col("conv_id")).when(own_from == depth, F.col("leaves_conv_id"))
     nodes = layout.roll_up(
-        lookup(blocks, members, ["conv_id"], "block"),
+        blocks.withColumn("salt", salt % MAX_SPLITS).join(copies, ["conv_id", "salt"]),
         parent_conv_id=F.max(owner_of_parent),
         n_convs=F.count("*"),
         n_children=F.count_if(layout.goes_on & (own_from <= depth + 1)),
