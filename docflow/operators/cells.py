@@ -95,13 +95,13 @@ def _summarize(members: DataFrame) -> _Cells:
 
 
 class CellIndex:
-    """Tables ``centres`` and ``cells`` of a workspace. Each cell's rows lie in a folder of their own."""
+    """Tables ``centres`` and ``cells`` of a workspace. A cell's rows lie together, by default in their own folder."""
 
-    def __init__(self, workspace: Workspace, width: int):
+    def __init__(self, workspace: Workspace, width: int, folder_per_cell: bool = True):
         self.width = width
         self.centres = workspace.table("centres", "cell int, embedding array<double>")
         schema = "chunk_id string, embedding array<float>, distance double, cell int"
-        self.members = workspace.table("cells", schema, partition_by=["cell"])
+        self.members = workspace.table("cells", schema, key=["cell"], partition_by=["cell"] if folder_per_cell else [])
 
     def is_built_from(self, chunks: DataFrame) -> bool:
         """Whether the last build finished, and was given the very ids and vectors that ``chunks`` has now."""
@@ -113,6 +113,8 @@ class CellIndex:
         paired = attach(members, centres.withColumnRenamed("embedding", "centre"), ["cell"], "chunk_id")
         measured = paired.withColumn("distance", vectors.squared_distance(F.col("embedding"), F.col("centre")))
         self.members.overwrite(measured.select(*self.members.schema.names).hint("rebalance", "cell"))
+        if not self.members.partition_by:
+            self.members.rebucket()
         self.centres.overwrite(centres, self._build_tag(chunks))
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -120,16 +122,16 @@ class CellIndex:
 
         A query probes ``probes`` cells, and at least ``k``, so it gets fewer hits only if fewer members exist. While a
         hit comes from the farthest third of them, it tries again with three times as many. So its hits depend on
-        nothing but itself and the index. A pass reads only the cells that one of its queries probes.
+        nothing but itself and the index. A pass reads only the buckets of the cells that its queries probe.
         """
-        centres, members = self.centres.read(), self.members.read().select("chunk_id", "cell", "embedding")
+        centres = self.centres.read()
         asking, n_cells = queries.select("query_id", "embedding", F.col("embedding").alias("point")), centres.count()
         probes, settled = max(probes, k), []
         while True:
             probed = nearest(asking, centres, probes, width=self.width, candidate_id="cell")
             visits = stage(probed.selectExpr("query_id", "cell", "rank as cell_rank", "point as embedding"))
-            visited = F.col("cell").isin([row.cell for row in visits.select("cell").distinct().collect()])
-            hits = stage(nearest(visits, members.where(visited), k, width=self.width, within="cell"))
+            members = self.members.read_for(visits).select("chunk_id", "cell", "embedding")
+            hits = stage(nearest(visits, members, k, width=self.width, within="cell"))
             unsure = hits.where(F.col("cell_rank") > probes - probes // WIDENING).select("query_id")
             if probes >= n_cells or unsure.isEmpty():
                 return reduce(DataFrame.unionByName, settled, hits).drop("cell_rank")
