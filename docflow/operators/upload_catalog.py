@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflow.functions.evaluation import fence
 from docflow.operators import lifecycle
 from docflow.schemas import TABLES, columns_of
 from docflow.session import materialize
@@ -142,11 +143,12 @@ class UploadCatalog:
             values |= {name: F.when(applies, F.col(name)).otherwise(stored[name]) for name in _GUARDED[mark]}
             values[mark] = F.greatest(mark, stored[mark])
         gone = F.col(DELETED) if DELETED in updates.columns else F.lit(False)
-        row = F.struct(*[value.alias(name) for name, value in values.items()])
+        row = [value.alias(name) for name, value in values.items()]
+        differs = F.when(gone, stored.isNotNull()).otherwise(~stored.eqNullSafe(F.struct(*row))).alias("differs")
         current = self.table.read_for(files).select("file_id", F.struct(*names).alias("stored"))
-        merged = updates.join(current, "file_id", how).select(row.alias("row"), stored, gone.alias(DELETED))
-        changed = merged.where(F.when(F.col(DELETED), stored.isNotNull()).otherwise(~stored.eqNullSafe(F.col("row"))))
-        self.table.upsert(changed.select("row.*", DELETED), tag)
+        merged = updates.join(current, "file_id", how).select(*row, gone.alias(DELETED), differs)
+        # Pushed below these columns, the filter would have Spark derive a constraint for every subset of them.
+        self.table.upsert(fence(merged, "differs").where("differs").drop("differs"), tag)
 
     def _remember(self, files: DataFrame) -> None:
         # This goes before the removal, so that a stop in between cannot leave a file gone but forgotten.
