@@ -31,7 +31,7 @@ def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def map_texts(text: Column, returns: str, handle: Callable[[list[str | None]], list | np.ndarray]) -> Column:
-    """Apply ``handle`` to the texts in batches of a few megabytes. ``returns`` is the type of one result, in DDL."""
+    """Apply ``handle`` to the texts in batches of about a megabyte. ``returns`` is the type of one result, in DDL."""
     bound_arrow_batches()
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
