@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.operators.joins import lookup
-from docflow.session import stage
+from docflow.session import estimated_bytes, stage
+
+_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = stage(edges.distinct())
     while not _all_stars(edges):
-        edges = stage(_large_star(stage(_small_star(edges))))
+        # No step adds edges, so their present size says how many tasks and files the next pass is worth.
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, estimated_bytes(edges) // _BYTES_PER_TASK)
+        for step in (_small_star, _large_star):
+            edges = stage(step(edges).coalesce(tasks))
     return edges
 
 
