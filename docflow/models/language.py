@@ -1,6 +1,7 @@
 """Language models as table operations: a caller's live model, or a log of recorded replies."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 from typing import Protocol
 
@@ -67,7 +68,7 @@ class LiveModel:
             for prompts in batches:
                 results, budget = [(False, None, None)] * len(prompts), caller.policy.max_calls
                 asked = [Request(row, prompt, 0, budget) for row, prompt in enumerate(prompts) if prompt is not None]
-                for made in (made for wave in caller.waves(asked) for made in wave):
+                for made in (made for wave in caller.waves([asked]) for made in wave):
                     results[made.key] = (True, made.reply, made.error)
                 yield pd.DataFrame(results, columns=["called", "reply", "model_error"])
 
@@ -132,4 +133,4 @@ class RecordedModel:
         in_order = F.sort_array(F.collect_list(F.struct("rank", "reply", "error"))).alias("_message")
         recorded = top_per_group(log, asked, ["reply_id"], policy.max_calls).groupBy(*asked).agg(in_order)
         dealt = requests.join(recorded, asked).repartition(n_tasks, subject)
-        return dealt, lambda: Caller(_replay, policy, 1, n_tasks)
+        return dealt, lambda: Caller(_replay, replace(policy, probe=None), 1, n_tasks)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,18 +78,20 @@ def _with_calls(requests: DataFrame, journal: Journal) -> DataFrame:
 def _make_calls(
     open_caller: Callable[[], Caller], batches: Iterator[pa.RecordBatch], earlier: Iterator[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
-    n_made, answered, caller = {}, set(), None
+    n_made, answered = {}, set()
     for call in (call for published in earlier for call in published.to_pylist()):
         n_made[call["request_id"]] = max(call["number"], n_made.get(call["request_id"], 0))
         if call["reply"] is not None:
             answered.add(call["request_id"])
 
-    for batch in batches:
-        caller = caller or open_caller()
-        requests = [
+    def unanswered(batch: pa.RecordBatch) -> list[Request]:
+        return [
             Request(key, message, n_made.get(key, n_calls), n_allowed)
             for key, message, n_calls, n_allowed in zip(*batch.to_pydict().values())
             if key not in answered
         ]
-        for wave in caller.waves(requests):
+
+    # A task without requests loads no model.
+    if (first := next(batches, None)) is not None:
+        for wave in open_caller().waves(map(unanswered, chain([first], batches))):
             yield pa.RecordBatch.from_struct_array(pa.array(map(tuple, wave), pa.struct(_CALL)))
