@@ -178,11 +178,11 @@ def spend_by_supplier(invoices: DataFrame) -> DataFrame:
     )
 
 
-def entries(catalog: DataFrame) -> DataFrame:
-    """The ``file_id``, ``entry_key`` and JSON ``entry_value`` of each top-level entry of the files' metadata."""
+def entries(catalog: DataFrame, *kept: str) -> DataFrame:
+    """The ``file_id``, ``kept`` columns, ``entry_key`` and JSON ``entry_value`` of each top-level metadata entry."""
     stored = json.entries(json.parse_object(F.col("extracted_metadata")))
-    return catalog.select("file_id", F.explode(stored).alias("entry_key", "_value")).select(
-        "file_id", "entry_key", F.coalesce(json.serialize(F.col("_value")), F.lit("null")).alias("entry_value")
+    return catalog.select("file_id", *kept, F.explode(stored).alias("entry_key", "_value")).select(
+        "file_id", *kept, "entry_key", F.coalesce(json.serialize(F.col("_value")), F.lit("null")).alias("entry_value")
     )
 
 

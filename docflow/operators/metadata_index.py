@@ -3,22 +3,30 @@
 Entries are numbered, and cut by their numbers into shards. A posting list holds the entries of one shard that have one
 trigram, so even the commonest trigram makes no large row and no hot key. A search intersects, shard by shard, the lists
 of each query's rarest trigrams, and then checks the few entries that are left.
+
+New and changed files are indexed as further shards. Outdated entries are deleted, but their numbers stay in the lists,
+where they lead nowhere, until so much has changed that the index is built anew.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.operators import metadata
 from docflow.operators.joins import attach, fetch
 from docflow.operators.ordering import top_per_group
-from docflow.session import materialize
+from docflow.session import materialize, materialize_counting
 from docflow.sources.store import Workspace
 
 # So many of a query's trigrams are intersected. That only narrows the entries to check, and can lose no match.
 LISTS_PER_QUERY = 4
+# The index is built anew once the entries added and deleted since a build exceed this share of those it had then.
+REBUILD_SHARE = 0.5
 _SHARD_BITS = 14
+_VERSION = ["file_id", "digest"]
 # JSON text never holds this character as it is. Two of them end every text, so that each character starts a trigram.
 _FILLER = "\0"
 
@@ -27,33 +35,92 @@ def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def _numbered_entries(files: DataFrame, first_shard: int) -> DataFrame:
+    entry_id = F.monotonically_increasing_id() + (first_shard << _SHARD_BITS)
+    return metadata.entries(files, "digest").withColumn("entry_id", entry_id)
+
+
+def _next_shard() -> Column:
+    return F.max(F.shiftright("entry_id", _SHARD_BITS)) + 1
+
+
+def _posting_lists(entries: DataFrame) -> DataFrame:
+    entry_id, ending = F.col("entry_id"), F.lit(2 * _FILLER)
+    text = F.concat(F.lower("entry_key"), ending, F.lower("entry_value"), ending)
+    occurrences = entries.select(
+        F.explode(_trigrams(text)).alias("gram"),
+        F.shiftright(entry_id, _SHARD_BITS).alias("shard"),
+        (entry_id % (1 << _SHARD_BITS)).cast("short").alias("place"),
+    )
+    return occurrences.groupBy("gram", "shard").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+
+def _sizes(lists: DataFrame) -> DataFrame:
+    return lists.groupBy("gram").agg(F.sum(F.size("places")).alias("n_entries"))
+
+
+class _Extent(NamedTuple):
+    """The entries of the last build, those added or deleted since, and the first shard that was never used."""
+
+    n_built: int
+    n_changed: int
+    next_shard: int
+
+
 class MetadataIndex:
-    """Tables ``metadata_entries``, ``metadata_postings`` and ``metadata_trigrams`` of a workspace."""
+    """Tables ``metadata_entries``, ``metadata_postings``, ``metadata_trigrams`` and ``metadata_index_state``."""
 
     def __init__(self, workspace: Workspace):
-        entries = "entry_id bigint, file_id string, entry_key string, entry_value string"
+        entries = "entry_id bigint, file_id string, digest bigint, entry_key string, entry_value string"
         postings = "gram string, shard bigint, places array<short>"
-        self.entries = workspace.table("metadata_entries", entries)
+        state = "catalog string, entries_version bigint, extent array<bigint>"
+        self.entries = workspace.table("metadata_entries", entries, key=["entry_id"])
         self.postings = workspace.table("metadata_postings", postings, key=["gram"])
         self.trigrams = workspace.table("metadata_trigrams", "gram string, n_entries bigint")
+        self.state = workspace.table("metadata_index_state", state)
 
     def refresh(self, catalog: DataFrame) -> None:
-        """Build the index, unless its last build finished and was given the very metadata that the catalog has now."""
-        count, digest = catalog.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("file_id", "extracted_metadata")))).first()
-        if self.trigrams.has(f"{self.entries.version()}-{count}-{digest}"):
+        """Bring the index up to date with the catalog, parsing only the files that it has no current entries of.
+
+        Every refresh writes the entries first and the state last. One that stopped in between is followed by a build.
+        """
+        files = catalog.select("file_id", "extracted_metadata").where("extracted_metadata is not null")
+        files = files.withColumn("digest", F.xxhash64(*files.columns))
+        [summary] = files.agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("digest")))).first()
+        last = self.state.read().where(F.col("entries_version") == self.entries.version()).first()
+        if last and last.catalog == summary:
             return
-        numbered = metadata.entries(catalog).withColumn("entry_id", F.monotonically_increasing_id())
-        entry_id, ending = F.col("entry_id"), F.lit(2 * _FILLER)
-        text = F.concat(F.lower("entry_key"), ending, F.lower("entry_value"), ending)
-        occurrences = self.entries.overwrite(numbered).read().select(
-            F.explode(_trigrams(text)).alias("gram"),
-            F.shiftright(entry_id, _SHARD_BITS).alias("shard"),
-            (entry_id % (1 << _SHARD_BITS)).cast("short").alias("place"),
-        )
-        lists = occurrences.groupBy("gram", "shard").agg(F.sort_array(F.collect_list("place")).alias("places"))
-        stored = self.postings.overwrite(lists).rebucket().read()
-        sizes = stored.groupBy("gram").agg(F.sum(F.size("places")).alias("n_entries"))
-        self.trigrams.overwrite(sizes, f"{self.entries.version()}-{count}-{digest}")
+        extent = self._update(files, _Extent(*last.extent)) if last else self._build(files)
+        values = zip((summary, self.entries.version(), list(extent)), self.state.schema)
+        state = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in values]
+        self.state.overwrite(catalog.sparkSession.range(1, numPartitions=1).select(*state))
+
+    def _build(self, files: DataFrame) -> _Extent:
+        entries = self.entries.overwrite(_numbered_entries(files, 0)).read()
+        self.trigrams.overwrite(_sizes(self.postings.overwrite(_posting_lists(entries)).rebucket().read()))
+        n_built, next_shard = entries.agg(F.count("*"), _next_shard()).first()
+        return _Extent(n_built, 0, next_shard or 0)
+
+    def _update(self, files: DataFrame, extent: _Extent) -> _Extent:
+        """Index what has changed. Finding that shuffles ids and digests only."""
+        indexed, current = self.entries.read().select("entry_id", *_VERSION), materialize(files.select(*_VERSION))
+        outdated, gone = materialize_counting(indexed.join(current, _VERSION, "left_anti"), n=F.count("*"))
+        changed = fetch(current.join(indexed, _VERSION, "left_anti"), files, _VERSION, "file_id")
+        numbered = _numbered_entries(changed, extent.next_shard)
+        added, new = materialize_counting(numbered, n=F.count("*"), next_shard=_next_shard())
+        n_changed = extent.n_changed + gone["n"] + new["n"]
+        if n_changed > REBUILD_SHARE * extent.n_built:
+            return self._build(files)
+
+        if gone["n"]:
+            self.entries.delete(outdated)
+        if new["n"]:
+            self.entries.extend(added)
+            lists = materialize(_posting_lists(added))
+            self.postings.extend(lists)
+            sizes = self.trigrams.read().union(_sizes(lists))
+            self.trigrams.overwrite(sizes.groupBy("gram").agg(F.sum("n_entries").alias("n_entries")))
+        return _Extent(extent.n_built, n_changed, max(extent.next_shard, new["next_shard"]))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The rows of ``metadata.search`` for every distinct ``query`` that is neither null nor empty."""

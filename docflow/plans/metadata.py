@@ -88,8 +88,8 @@ def search_metadata_in_bulk(
     """Index the stored metadata of all uploads, and search it for a whole table of strings at once.
 
     The strings are the column ``query`` of the Parquet at ``queries_path``, else the known names; blank ones are passed
-    over. Writes ``metadata_entries``, ``metadata_postings`` and ``metadata_trigrams``, which later runs reuse for as
-    long as the metadata stays the same.
+    over. Writes ``metadata_entries``, ``metadata_postings``, ``metadata_trigrams`` and ``metadata_index_state``. Later
+    runs reuse them, and index only the files whose metadata is new or has changed.
     """
     index = MetadataIndex(Workspace(spark, out_dir))
     index.refresh(spread(read_catalog(spark, data_dir, catalog_dir)))

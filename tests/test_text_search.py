@@ -3,6 +3,7 @@
 import json
 import random
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,41 @@ def test_the_index_finds_the_ends_of_texts_reads_few_lists_and_is_rebuilt_only_f
     assert len(one_list.inputFiles()) == 1 < len(index.postings.read().inputFiles())
 
 
+class TestChangingCatalog:
+    FILES = {f"file {number}": json.dumps({"title": f"report {number}"}) for number in range(10)}
+    QUERIES = ("report", "report 3", "ledger", "le", "q")
+
+    @staticmethod
+    def catalog(spark, files: dict):
+        return spark.createDataFrame(list(files.items()), "file_id string, extracted_metadata string").coalesce(2)
+
+    def check(self, spark, index: MetadataIndex, files: dict) -> None:
+        index.refresh(catalog := self.catalog(spark, files))
+        asked = spark.range(1).select(F.explode(F.lit(list(self.QUERIES))).alias("query"))
+        assert sorted(index.search(asked).collect()) == sorted(metadata.search(catalog, self.QUERIES).collect())
+
+    def test_only_changed_files_are_indexed_until_much_has_changed(self, spark, tmp_path):
+        self.check(spark, index := MetadataIndex(Workspace(spark, tmp_path)), self.FILES)
+        first_lists = set(index.postings.read().inputFiles())
+        edited = self.FILES | {"file 3": '{"title": "ledger"}', "file 4": None, "new": '{"q": 1}', "cut": "{"}
+        self.check(spark, index, edited)
+        self.check(spark, index, {name: text for name, text in edited.items() if name != "new"})
+        added_lists = spark.read.parquet(*set(index.postings.read().inputFiles()) - first_lists)
+        assert first_lists < set(index.postings.read().inputFiles())
+        assert {row.gram for row in added_lists.collect()} & {"led", "rep"} == {"led"}
+
+        self.check(spark, index, self.FILES)
+        assert index.postings.read().where("gram = 'led'").isEmpty()
+
+    def test_a_refresh_that_was_stopped_loses_no_match(self, spark, tmp_path, monkeypatch):
+        stopped, grown = MetadataIndex(Workspace(spark, tmp_path)), self.FILES | {"new": '{"title": "ledger"}'}
+        stopped.refresh(self.catalog(spark, self.FILES))
+        monkeypatch.setattr(stopped.postings, "extend", Mock(side_effect=InterruptedError))
+        with pytest.raises(InterruptedError):
+            stopped.refresh(self.catalog(spark, grown))
+        self.check(spark, MetadataIndex(Workspace(spark, tmp_path)), grown)
+
+
 def test_pruned_votes_elect_the_label_that_all_votes_would(spark):
     choose = random.Random(0)
 
