@@ -23,7 +23,14 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _LABEL_START = r"(?<![A-Za-z])"
 # A value that opens like a variable or a template's placeholder stands for a secret, and is none.
 _LITERAL = r"""(?P<value>[^\s"',;$<{%*][^\s"',;]*+)"""
+_HOST = r"(?P<value>[\w-]++(?:\.[\w-]++)*+(?::\d++)?)(?!:)"
 _MIN_BITS_PER_CHARACTER = 3.5
+# The names under which settings, command-line options and XML elements give each role.
+_LABELS = {
+    SECRET: "(?:pass(?:word|wd|phrase)?|pwd|secret|token)",
+    IDENTIFIER: "(?:user(?:_?name|_?id)?|login|uid|(?:client|app|account|key)[_-]?s?id|account(?:_?name)?)",
+    ENDPOINT: "(?:host(?:name)?|server|endpoint)",
+}
 
 
 @dataclass(frozen=True)
@@ -60,40 +67,72 @@ def _labelled(name: str, role: str, labels: str, value: str, min_length: int, ne
     return PartKind(name, role, f"(?i:{labels}){_ASSIGNED}{value}", min_length, needs, marks=(":", "="))
 
 
+def _option(name: str, role: str, value: str, min_length: int, needs: tuple[str, ...]) -> PartKind:
+    option = rf"""(?<!\S)--(?:[a-z]++-)?{_LABELS[role]}\x20++["']?(?!-)"""
+    return PartKind(name, role, option + value, min_length, needs, marks=("--",))
+
+
+def _element(name: str, role: str, min_length: int, needs: tuple[str, ...]) -> PartKind:
+    element = rf"<(?i:{_LABELS[role]})>\s*+(?P<value>[^\s$<{{%*][^\s<]*+)\s*+</"
+    return PartKind(name, role, element, min_length, needs, marks=("</",))
+
+
+def _netrc_field(name: str, role: str, needs: tuple[str, ...]) -> PartKind:
+    keywords = {ENDPOINT: "machine", IDENTIFIER: "login", SECRET: "password"}
+    fields = [word + r"\s++" + (_LITERAL if own == role else r"\S++") for own, word in keywords.items()]
+    entry = r"(?m)^[ \t]*+" + r"\s++".join(fields) + r"[ \t\r]*+$"
+    return PartKind(name, role, entry, needs=needs, marks=("machine",))
+
+
 # What is a finding wherever it stands: a long value given to a telling name, a cloud access key, a long hex string.
 STRONG_KINDS = (
     _labelled("assign", SECRET, "password|passwd|secret|token|api_?key", "(?P<value>[A-Za-z0-9+/_.=-]+)", 8),
     PartKind("access", IDENTIFIER, "(?P<value>AKIA[A-Z0-9]{12,})"),
     PartKind("hex", SECRET, "(?P<value>[0-9a-f][0-9a-f]{31,})"),
 )
-WEAK_KINDS = (
-    _labelled(
-        "password", SECRET, f"{_LABEL_START}(?:pass(?:word|wd|phrase)?|pwd|secret|token)", _LITERAL, 4, _CONTEXT
+# Secrets whose own format says what they are: the body of a PEM private key, whole or cut off, and a signed web token.
+SELF_DESCRIBING_KINDS = (
+    PartKind(
+        "private_key",
+        SECRET,
+        r"-----BEGIN (?:[A-Z0-9]++\x20)?PRIVATE KEY(?: BLOCK)?-----\s*+"
+        r"(?P<value>(?:\s*+(?!-----)\S)++(?=\s*+-----END)|(?:\s*+[A-Za-z0-9+/=]{40,}+)++)",
+        min_length=40,
+        marks=("PRIVATE KEY",),
     ),
+    PartKind("web_token", SECRET, r"(?<![\w-])(?P<value>eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}+)", marks=(".eyJ",)),
+)
+WEAK_KINDS = (
+    _labelled("password", SECRET, _LABEL_START + _LABELS[SECRET], _LITERAL, 4, _CONTEXT),
     PartKind("url_password", SECRET, r"://[^\s:/@]*+:(?P<value>[^\s/@$<{*][^\s/@]*+)@", needs=_CONTEXT),
     PartKind(
         "random", SECRET, r"(?<![\w+/-])(?P<value>[\w+/-]{20,}+={0,2})", needs=(IDENTIFIER,), accept=looks_random
     ),
-    _labelled(
-        "account",
-        IDENTIFIER,
-        f"{_LABEL_START}(?:user(?:_?name|_?id)?|login|uid|(?:client|app|account|key)[_-]?s?id|account(?:_?name)?)",
-        _LITERAL,
-        2,
-        (SECRET,),
-    ),
+    _labelled("account", IDENTIFIER, _LABEL_START + _LABELS[IDENTIFIER], _LITERAL, 2, (SECRET,)),
     PartKind("url_user", IDENTIFIER, r"://(?P<value>[^\s:/@]++):[^\s/@]*+@", needs=(SECRET,)),
     PartKind("url", ENDPOINT, r"""://(?:[^\s/@]*+@)?(?P<value>\w[^\s"'<>]*[\w/])""", needs=(SECRET,)),
-    _labelled(
-        "host",
-        ENDPOINT,
-        f"{_LABEL_START}(?:host(?:name)?|server|endpoint)",
-        r"(?P<value>[\w-]++(?:\.[\w-]++)*+(?::\d++)?)(?!:)",
-        2,
-        (SECRET,),
+    _labelled("host", ENDPOINT, _LABEL_START + _LABELS[ENDPOINT], _HOST, 2, (SECRET,)),
+    # In a manual, an ordinary word follows the option, so only a value with a digit counts.
+    _option("password", SECRET, r"(?=\S*?\d)" + _LITERAL, 4, _CONTEXT),
+    _option("account", IDENTIFIER, _LITERAL, 2, (SECRET,)),
+    _option("host", ENDPOINT, _HOST, 2, (SECRET,)),
+    _element("password", SECRET, 4, _CONTEXT),
+    _element("account", IDENTIFIER, 2, (SECRET,)),
+    _element("host", ENDPOINT, 2, (SECRET,)),
+    _netrc_field("password", SECRET, _CONTEXT),
+    _netrc_field("account", IDENTIFIER, (SECRET,)),
+    _netrc_field("host", ENDPOINT, (SECRET,)),
+    PartKind(
+        "authorization",
+        SECRET,
+        rf"(?:[Aa]uthorization|AUTHORIZATION){_ASSIGNED}(?i:bearer|basic|token)\x20++(?P<value>[\w.~+/-]++=*+)",
+        min_length=8,
+        needs=_CONTEXT,
+        accept=lambda value: not re.fullmatch("[A-Z_-]+", value),
+        marks=("uthorization", "UTHORIZATION"),
     ),
 )
-KINDS = STRONG_KINDS + WEAK_KINDS
+KINDS = STRONG_KINDS + SELF_DESCRIBING_KINDS + WEAK_KINDS
 
 
 def find_parts(text: Column, kinds: Sequence[PartKind] = KINDS) -> Column:

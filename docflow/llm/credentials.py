@@ -11,6 +11,7 @@ gets its own result, also if its id is null or repeated, and other columns may h
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from docflow.functions.evaluation import let
 from docflow.llm.credential_parts import KINDS, ROLES, PartKind, find_parts
-from docflow.llm.rows import KEY, key_columns, packed
+from docflow.llm.rows import KEY, for_python, key_columns, packed
 from docflow.operators.joins import annotate
 from docflow.session import stage
 
 # Two parts belong to one credential if no more than this many characters lie between them.
 REACH = 200
+_WIDE_BYTES = 4
 _SPAN = "struct<kind:string,start:long,end:long>"
 FINDINGS = f"array<struct<kind:string,role:string,start:long,end:long,linked:array<{_SPAN}>>>"
 
@@ -56,21 +58,35 @@ def redact_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """All rows of ``docs``, with one ``tag`` in place of each stretch of findings that touch or overlap."""
+    """All rows of ``docs``, with one ``tag`` in place of each stretch of findings that touch or overlap.
+
+    In a text with findings, bytes that are no UTF-8 become U+FFFD.
+    """
     found = _findings(_scan(docs, kinds, id_col, text_col), kinds, reach)
     edges = found.select(*KEY, *[F.sort_array(f"findings.{edge}").alias(f"{edge}s") for edge in ("start", "end")])
     text, starts = F.col("row")[text_col], F.col("starts")
+    redacted = F.when(starts.isNull(), text).otherwise(F.concat_ws(tag, _uncovered(text, starts, F.col("ends"))))
+    marked = annotate(packed(docs, id_col, text_col), edges, KEY)
+    return marked.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
 
-    def between_tags(ends: Column) -> Column:
-        # With both kinds of edge sorted, text is uncovered exactly between the n-th end and the next start.
-        def before(start: Column, n: Column) -> Column:
-            return F.when((n == 0) | (start > ends[n]), F.substring(text, ends[n] + 1, start - ends[n]))
 
-        return F.concat_ws(tag, F.transform(starts, before), F.substr(text, F.element_at(ends, -1) + 1))
+def _uncovered(text: Column, starts: Column, ends: Column) -> Column:
+    """The pieces of a text before, between and after some spans, whose starts and ends are each sorted.
 
-    redacted = F.when(starts.isNull(), text).otherwise(let(F.array_prepend("ends", 0), between_tags))
-    marked = annotate(packed(docs, id_col, text_col), edges, KEY)
-    return marked.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
+    They are cut from UTF-32, where a position is found at once. In UTF-8 every cut would walk the text from its start.
+    """
+
+    def cut(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            size = F.coalesce((start - end) * _WIDE_BYTES, F.length(wide))
+            # The decoder takes this byte order mark away again, and so leaves one that belongs to the text.
+            piece = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, end * _WIDE_BYTES + 1, size))
+            return F.when((end == 0) | (size > 0), F.decode(piece, "UTF-32"))
+
+        # With both kinds of edge sorted, text is uncovered exactly between the n-th end and the next start.
+        return F.zip_with(starts, F.array_prepend(ends, 0), gap)
+
+    return let(F.encode(for_python(text), "UTF-32"), cut)
 
 
 def _scan(docs: DataFrame, kinds: Sequence[PartKind], id_col: str, text_col: str) -> DataFrame:

@@ -121,7 +121,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in every document, and the identifiers and endpoints that belong to them.
 
-    ``spans`` lists all findings as ``kind:start:end``. The counts and ``base_sha256`` cover the strong kinds alone.
+    ``spans`` lists all findings as ``kind:start:end``. The counts and ``base_sha256`` cover ``STRONG_KINDS`` alone.
     """
     strong = [kind.name for kind in STRONG_KINDS]
 

@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from docflow.llm import jobs
 from docflow.llm.credential_parts import KINDS
@@ -85,6 +87,44 @@ def test_weak_parts_count_only_beside_what_completes_them(spark):
     assert {texts[n]: [(one.kind, texts[n][one.start : one.end]) for one in all_] for n, all_ in found} == expected
 
 
+def test_command_lines_elements_netrc_entries_headers_and_key_blocks(spark):
+    body, token = f"{'MadeUp' * 10}\n{'madeup' * 10}", "eyJmadeup.eyJmadeup.madeup-madeup-madeup"
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    whole = [("host", "db.example"), ("account", "ann"), ("password", "h4nt")]
+    expected = {
+        "sql --host db.example --user ann --db-password 'h4nt' --verbose": whole,
+        "Give --user and --password flags, or --user NAME --password PASSWORD.": [],
+        "sql --user ann --password --port5": [],
+        "<server><Host>db.example</Host>\n<username> ann </username>\n<password>h4nt</password></server>": whole,
+        "<username>ann</username><password>${env.PASSWORD}</password>": [],
+        "<password>h4nt</password>": [],
+        "machine db.example\r\n  login ann\r\n  password h4nt\r\n": whole,
+        "machine learning login page password reset is broken": [],
+        'curl -H "Authorization: Bearer made.up-1" https://a.example': [
+            ("authorization", "made.up-1"),
+            ("url", "a.example"),
+        ],
+        'curl -H "Authorization: Bearer YOUR_TOKEN" https://a.example': [],
+        "Authorization: Basic bWFkZTp1cA==": [],
+        f"{begin}\nProc-Type: 4\n\n{body}\nup==\n{end}": [("private_key", f"Proc-Type: 4\n\n{body}\nup==")],
+        f"{begin.replace('RSA ', '')}\n{body}\nand there the page ends": [("private_key", body)],
+        f"A key file starts with {begin} {prose(4)}": [],
+        f"{begin}\n...\n{end}": [],
+        f"The cookie is {token}.": [("web_token", token)],
+    }
+    texts = list(expected)
+    found = scan_secrets(documents(spark, list(enumerate(texts)))).collect()
+    assert {texts[n]: [(one.kind, texts[n][one.start : one.end]) for one in all_] for n, all_ in found} == expected
+
+
+@pytest.mark.parametrize("opening", ["-----BEGIN PRIVATE KEY-----", "--password ", "<user>", "\nmachine ", ".eyJ"])
+def test_texts_that_only_ever_open_a_part_take_linear_time(opening):
+    start = time.process_time()
+    for text in (opening * 20_000, *(opening + filler * 100_000 for filler in ("x", " ", "\n", "x ", "-"))):
+        assert sum(1 for kind in KINDS for _ in kind.spans(text)) <= 1
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("reach", [1, 30, REACH])
 def test_links_agree_with_comparing_all_parts(spark, reach):
     repeated = [(7000, ACCESS), (7000, ACCESS), (7000, HEX), (None, HEX), (7001, f"{prose(3, 30_000)} {ACCESS}")]
@@ -118,5 +158,13 @@ def test_redaction_replaces_exactly_what_was_found(spark):
     assert bag(redact_secrets(documents(spark, rows, clashing=True))) == expected
 
 
+def test_redaction_hits_its_place_after_broken_bytes_and_byte_order_marks_and_in_a_long_list(spark):
+    texts = [b"\xf0 \xe2 %s and more", "\ufeff😀 %s\ufeff.".encode(), b"%s", "é %s\n".encode() * 5000]
+    rows = [(number, text.replace(b"%s", ACCESS.encode())) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    expected = [text.decode(errors="replace").replace("%s", "<SECRET>") for text in texts]
+    assert dict(redact_secrets(docs).collect()) == dict(enumerate(expected))
+
+
 def test_no_documents(spark):
     assert scan_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
