@@ -15,7 +15,7 @@ from docflow.llm.rows import map_texts
 
 IDENTIFIER, SECRET, ENDPOINT = ROLES = ("identifier", "secret", "endpoint")
 _CONTEXT = (IDENTIFIER, ENDPOINT)
-PARTS = "array<struct<start:long,kind:int,end:long,scope:int>>"
+PARTS = "array<struct<start:long,kind:int,end:long,scope:int,match_start:long>>"
 
 # A scope ends at a blank line, at the header of a configuration section, and between two YAML documents.
 _SCOPE_BREAK = re.compile(r"\n[ \t]*+(?:---|\[[^\[\]\n]++\])?[ \t\r]*+(?=\n)")
@@ -49,11 +49,14 @@ class PartKind:
     # Every match has one of these strings, so a text without any of them need not be searched.
     marks: tuple[str, ...] = ("",)
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def matches(self, text: str) -> Iterator[re.Match]:
         if any(mark in text for mark in self.marks):
             for match in re.finditer(self.pattern, text, re.ASCII):
                 if len(match["value"]) >= self.min_length and self.accept(match["value"]):
-                    yield match.span("value")
+                    yield match
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        return (match.span("value") for match in self.matches(text))
 
 
 def looks_random(value: str) -> bool:
@@ -138,26 +141,31 @@ KINDS = STRONG_KINDS + SELF_DESCRIBING_KINDS + WEAK_KINDS
 def find_parts(text: Column, kinds: Sequence[PartKind] = KINDS) -> Column:
     """A text's parts, each with the place of its ``kind`` in ``kinds`` and the number of its ``scope``.
 
-    ``start`` counts code points from 0, and ``end`` is not included. A null text has none. A weak part that a strong
-    one of its role covers exactly is left out, and so are identifiers and endpoints that no secret could complete.
+    ``start`` counts code points from 0, and ``end`` is not included. ``match_start`` is where the whole match begins,
+    with the label before the value. A null text has no parts. A weak part that a strong one of its role covers exactly
+    is left out, and so are identifiers and endpoints that no secret could complete.
     """
     completing = [number for number, kind in enumerate(kinds) if kind.role != SECRET and kind.needs == (SECRET,)]
     leading = [number for number in range(len(kinds)) if number not in completing]
 
-    def parts_of(content: str) -> list[tuple[int, int, int, int]]:
-        found = [(start, number, end) for number in leading for start, end in kinds[number].spans(content)]
+    def match_starts(content: str, numbers: list[int]) -> dict[tuple[int, int, int], int]:
+        matches = ((number, match) for number in numbers for match in kinds[number].matches(content))
+        return {(match.start("value"), number, match.end("value")): match.start() for number, match in matches}
+
+    def parts_of(content: str) -> list[tuple[int, ...]]:
+        found = match_starts(content, leading)
         if not found:
             return []
-        found += [(start, number, end) for number in completing for start, end in kinds[number].spans(content)]
+        found |= match_starts(content, completing)
         strong = {(start, kinds[number].role, end) for start, number, end in found if not kinds[number].needs}
         breaks = [match.start() for match in _SCOPE_BREAK.finditer(content)]
         return [
-            (start, number, end, bisect_right(breaks, start))
+            (start, number, end, bisect_right(breaks, start), found[start, number, end])
             for start, number, end in sorted(found)
             if not kinds[number].needs or (start, kinds[number].role, end) not in strong
         ]
 
-    def credential_parts(texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+    def credential_parts(texts: list[str | None]) -> list[list[tuple[int, ...]]]:
         return [parts_of(content or "") for content in texts]
 
     return map_texts(text, PARTS, credential_parts)

@@ -29,7 +29,7 @@ PIECES = [
 
 def strong_spans(text: str) -> list[str]:
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -148,6 +148,15 @@ def test_job_keeps_exactly_the_strong_matches(spark, samples, tmp_path):
         assert [span for span in row.spans.split(",") if span.partition(":")[0] in STRONG] == spans
 
 
+def test_an_assignment_is_listed_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 token = "{HEX}" user=ann')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = jobs.scan_secrets(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:43,hex:11:43,account:50:53"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert redact_secrets(docs).first().text == '😀 token = "<SECRET>" user=<SECRET>'
+
+
 def test_redaction_replaces_exactly_what_was_found(spark):
     def redacted(text):
         hidden = {place for _, _, start, end, _ in plain_findings(text, REACH) for place in range(start, end)}
