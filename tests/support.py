@@ -6,7 +6,7 @@ import io
 import json
 import math
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -177,3 +177,21 @@ def assert_same_rows(actual: list[dict], expected: list[dict], key: str) -> None
         assert found[identity].keys() == row.keys()
         for name, value in row.items():
             assert _same(found[identity][name], value), f"{identity} {name}: {found[identity][name]!r} != {value!r}"
+
+
+@contextmanager
+def shuffling_at_most(spark, n_bytes: int):
+    """Fail if the shuffle files that are written inside the block take more disk than this."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    yield
+    written = sum(size for path, size in sizes().items() if path not in before)
+    assert written <= n_bytes, f"{written} bytes were shuffled."

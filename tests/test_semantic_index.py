@@ -8,11 +8,21 @@ import pytest
 
 from docflow.models.encoders import DEFAULT_ENCODER, hashed_words
 from docflow.models.semantic import SemanticEncoder
+from docflow.operators.retrieval_quality import rank_among_all
 from docflow.plans import answering, indexing, search
 from docflow.session import TILE_ROWS
 from tests.plain import by, grouped, is_blank
 from tests.plain.answers import above, asked
-from tests.support import Tables, configured, logging_model, prompts_sent, rows_of, stored, write_table
+from tests.support import (
+    Tables,
+    configured,
+    logging_model,
+    prompts_sent,
+    rows_of,
+    shuffling_at_most,
+    stored,
+    write_table,
+)
 
 
 def keywords(text):
@@ -99,3 +109,21 @@ def test_a_repaired_index_answers_from_kept_and_from_rebuilt_collections(spark,
     model = logging_model(tmp_path / "calls")
     answers = answering.answer_from_repaired_index(spark, tables.folder, tmp_path, model=model)
     assert len(prompts_sent(tmp_path / "calls")) == answers.where("n_hits > 0").count() < answers.count()
+
+
+def test_ranking_among_all_chunks_is_exact_and_shuffles_no_more_vectors_for_more_tiles(spark):
+    generator = np.random.default_rng(0)
+    asked_vectors, vectors = (generator.standard_normal((n_rows, 256)).astype(np.float32) for n_rows in (100, 300))
+    # Copies, which tie, and near copies, which single precision cannot tell apart.
+    vectors[1:20], vectors[20:24] = vectors[0], vectors[24] + 1e-6 * vectors[20:24]
+    questions = spark.createDataFrame(enumerate(asked_vectors.tolist()), "query_id long, embedding array<float>")
+    named = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    chunks = spark.createDataFrame(named, "chunk_id string, embedding array<float>")
+    pairs = spark.range(300).selectExpr("id div 3 as query_id", "string(id) as chunk_id")
+    distances = np.square(asked_vectors[:, None].astype(np.float64) - vectors).sum(axis=2)
+    expected = [(n // 3, str(n), np.mean(distances[n // 3] <= distances[n // 3, n])) for n in range(300)]
+
+    for tile_rows in ("300", "20"):
+        with configured(spark, {TILE_ROWS.key: tile_rows}), shuffling_at_most(spark, 8 * vectors.nbytes):
+            ranked = rank_among_all(pairs, questions, chunks)
+            assert sorted(map(tuple, ranked.collect())) == sorted(expected)
