@@ -17,7 +17,7 @@ from docflow.plans.screening import flag_misspelt_abuse, flag_profanity
 from docflow.session import BUCKET_BYTES
 from docflow.sources.store import Workspace
 from docflow.sources.tables import read_table
-from tests.support import configured, write_table
+from tests.support import configured, shuffling_at_most, write_table
 
 
 @cache
@@ -89,6 +89,20 @@ def test_the_index_finds_the_ends_of_texts_reads_few_lists_and_is_rebuilt_only_f
     assert len(one_list.inputFiles()) == 1 < len(index.postings.read().inputFiles())
 
 
+def test_many_strings_of_common_trigrams_do_not_each_copy_their_lists(spark, tmp_path):
+    choose = random.Random(0)
+    texts = ["".join(choose.choices("abcé", k=60)) for _ in range(3000)]
+    queries = {"".join(choose.choices("abcé", k=choose.randint(9, 20))) for _ in range(500)} | {texts[0], texts[1][-9:]}
+    files = [(number, json.dumps({"k": text})) for number, text in enumerate(texts)]
+    index = MetadataIndex(Workspace(spark, tmp_path))
+    index.refresh(spark.createDataFrame(files, "file_id string, extracted_metadata string"))
+
+    with shuffling_at_most(spark, 1_000_000):
+        found = index.search(spark.createDataFrame([[query] for query in queries], "query string")).collect()
+    scanned = [(query, str(number)) for number, text in enumerate(texts) for query in queries if query in text]
+    assert sorted(row[:2] for row in found) == sorted(scanned)
+
+
 class TestChangingCatalog:
     FILES = {f"file {number}": json.dumps({"title": f"report {number}"}) for number in range(10)}
     QUERIES = ("report", "report 3", "ledger", "le", "q")
