search_metadata_in_bulk: gather posting lists one shard per task

Symptom: Building the trigram index filled each task's memory, and spilled to disk once a file split held several shards of entries.
Evidence: collect_list falls back to sorting one row per trigram occurrence of the whole split; on 60,001 uploads one such task held 470 MB of heap, and the lists then took 32 of the 53 MB shuffled.
Fix: Range-partition the entries by shard before cutting them into trigrams, with a task count that follows the number of shards; the finished lists need no shuffle, and the stored index keeps its format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 936 s, shuffle 1.33 -> 1.10 GB, spill 0.51 -> 0.00 GB, read 1.28 -> 1.37 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4454 -> 3657 s, shuffle 8.29 -> 6.91 GB, spill 4.73 -> 0.00 GB, read 7.68 -> 8.22 GB, longest task 135 -> 18 s, peak JVM execution memory of a task 307 -> 307 MB; with hot keys, at 1 GB of input CPU 1087 -> 853 s, shuffle 1.33 -> 1.10 GB, spill 0.51 -> 0.00 GB, read 1.28 -> 1.37 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -49,14 +49,27 @@ def _next_shard() -> Column:
     return F.max(F.shiftright("entry_id", _SHARD_BITS)) + 1
 
 
-def _posting_lists(entries: DataFrame) -> DataFrame:
-    entry_id, ending = F.col("entry_id"), F.lit(2 * _FILLER)
+def _place() -> Column:
+    return (F.col("entry_id") % (1 << _SHARD_BITS)).cast("short")
+
+
+def _n_shards() -> Column:
+    """The number of shards that newly numbered entries fill. Each of them begins at place 0."""
+    return F.count_if(_place() == 0)
+
+
+def _posting_lists(entries: DataFrame, n_shards: int) -> DataFrame:
+    """The lists of each shard, gathered by a task of its own.
+
+    To gather lists, a task sorts a row for every trigram of its entries, which takes about a hundred times the room of
+    their text. So the entries are dealt out before they are cut up, and the lists then need no shuffle.
+    """
+    shard, ending = F.shiftright("entry_id", _SHARD_BITS).alias("shard"), F.lit(2 * _FILLER)
+    placed = entries.select(shard, _place().alias("place"), "entry_key", "entry_value")
+    # The bounds of the ranges come from a sample. With ranges to spare, no two full shards share one.
+    by_shard = placed.repartitionByRange(max(1, 2 * n_shards), "shard")
     text = F.concat(F.lower("entry_key"), ending, F.lower("entry_value"), ending)
-    occurrences = entries.select(
-        F.explode(_trigrams(text)).alias("gram"),
-        F.shiftright(entry_id, _SHARD_BITS).alias("shard"),
-        (entry_id % (1 << _SHARD_BITS)).cast("short").alias("place"),
-    )
+    occurrences = by_shard.select(F.explode(_trigrams(text)).alias("gram"), "shard", "place")
     return occurrences.groupBy("gram", "shard").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
@@ -102,8 +115,8 @@ class MetadataIndex:
 
     def _build(self, files: DataFrame) -> _Extent:
         entries = self.entries.overwrite(_numbered_entries(files, 0)).read()
-        self.trigrams.overwrite(_sizes(self.postings.overwrite(_posting_lists(entries)).rebucket().read()))
-        n_built, next_shard = entries.agg(F.count("*"), _next_shard()).first()
+        n_built, n_shards, next_shard = entries.agg(F.count("*"), _n_shards(), _next_shard()).first()
+        self.trigrams.overwrite(_sizes(self.postings.overwrite(_posting_lists(entries, n_shards)).rebucket().read()))
         return _Extent(n_built, 0, next_shard or 0)
 
     def _update(self, files: DataFrame, extent: _Extent) -> _Extent:
@@ -112,7 +125,7 @@ class MetadataIndex:
         outdated, gone = materialize_counting(indexed.join(current, _VERSION, "left_anti"), n=F.count("*"))
         changed = fetch(current.join(indexed, _VERSION, "left_anti"), files, _VERSION, "file_id")
         numbered = _numbered_entries(changed, extent.next_shard)
-        added, new = materialize_counting(numbered, n=F.count("*"), next_shard=_next_shard())
+        added, new = materialize_counting(numbered, n=F.count("*"), n_shards=_n_shards(), next_shard=_next_shard())
         n_changed = extent.n_changed + gone["n"] + new["n"]
         if n_changed > REBUILD_SHARE * extent.n_built:
             return self._build(files)
@@ -121,7 +134,7 @@ class MetadataIndex:
             self.entries.delete(outdated)
         if new["n"]:
             self.entries.extend(added)
-            lists = materialize(_posting_lists(added))
+            lists = materialize(_posting_lists(added, new["n_shards"]))
             self.postings.extend(lists)
             sizes = self.trigrams.read().union(_sizes(lists))
             self.trigrams.overwrite(sizes.groupBy("gram").agg(F.sum("n_entries").alias("n_entries")))

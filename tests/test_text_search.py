@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docflow.models.classifiers import VOTES_PER_TERM, TermVotes, terms
-from docflow.operators import metadata, near_words
+from docflow.operators import metadata, metadata_index, near_words
 from docflow.operators.metadata_index import MetadataIndex
 from docflow.operators.ordering import number_rows
 from docflow.plans.metadata import search_metadata_in_bulk
@@ -103,6 +103,27 @@ def test_many_strings_of_common_trigrams_do_not_each_copy_their_lists(spark, tmp
     assert sorted(row[:2] for row in found) == sorted(scanned)
 
 
+def test_each_task_gathers_the_lists_of_one_shard_in_a_build_and_in_an_update(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metadata_index, "_SHARD_BITS", 4)
+    index, queries = MetadataIndex(Workspace(spark, tmp_path)), ["report", "t 1", "rt 17", "9"]
+    asked = spark.createDataFrame([[query] for query in queries], "query string")
+    text = F.to_json(F.struct(F.format_string("report %d", "id").alias("title"))).alias("extracted_metadata")
+    for n_files, n_shards in (160, 10), (208, 13):
+        files = spark.range(n_files, numPartitions=1).select(F.col("id").cast("string").alias("file_id"), text)
+        index.refresh(files)
+        by_task = index.postings.read().groupBy(F.input_file_name()).agg(F.count_distinct("shard").alias("n_shards"))
+        assert [row.n_shards for row in by_task.collect()] == [1] * n_shards
+    assert sorted(index.search(asked).collect()) == sorted(metadata.search(files, queries).collect())
+
+
+def test_the_index_keeps_null_and_repeated_ids_and_passes_over_empty_metadata(spark, tmp_path):
+    files = [(None, '{"a": "ledger"}'), *[("twice", '{"ledger": null}')] * 2, ("empty", "{}"), ("none", None)]
+    index = MetadataIndex(Workspace(spark, tmp_path))
+    index.refresh(spark.createDataFrame(files, "file_id string, extracted_metadata string"))
+    found = index.search(spark.createDataFrame([["Ledger"], ["Ledger"], [None], [""]], "query string")).collect()
+    assert sorted((row[:3] for row in found), key=str) == [*[("Ledger", "twice", "ledger")] * 2, ("Ledger", None, "a")]
+
+
 class TestChangingCatalog:
     FILES = {f"file {number}": json.dumps({"title": f"report {number}"}) for number in range(10)}
     QUERIES = ("report", "report 3", "ledger", "le", "q")
