@@ -55,9 +55,14 @@ class UploadCatalog:
         """The catalog, with the columns of ``uploads``."""
         return self.table.read().select(*columns_of("uploads"))
 
-    def snapshot_files(self, batch: DataFrame) -> DataFrame:
-        """The current rows of those of a materialized batch's files that came with the snapshot."""
-        return self.table.read_for(batch).where("in_snapshot").select(*columns_of("uploads"))
+    def current_rows(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of a materialized batch's files, with their marks. Using them reads the table no more."""
+        return materialize(self.table.read_for(batch).join(batch, "file_id", "left_semi"))
+
+    @staticmethod
+    def snapshot_files(current: DataFrame) -> DataFrame:
+        """Those of the ``current_rows`` that came with the snapshot, with the columns of ``uploads``."""
+        return current.where("in_snapshot").select(*columns_of("uploads"))
 
     def ever_held(self) -> DataFrame:
         """The ``file_id`` and ``s3_key`` of every file that the catalog holds or has removed."""
@@ -82,22 +87,22 @@ class UploadCatalog:
             self._remember(files.where(f"existed and {DELETED}"))
             self.table.overwrite(files.where(~F.col(DELETED)).drop(DELETED, "existed"))
 
-    def merge(self, changes: DataFrame, tag: str = "") -> None:
+    def merge(self, changes: DataFrame, tag: str = "", current: DataFrame | None = None) -> None:
         """Apply ``lifecycle.changes`` field by field. A field keeps what a later job, retry or transfer gave it.
 
         A request that arrives late may be a file's earliest. It then replaces the file's own fields, or, if it is
-        rejected, takes the file out again.
+        rejected, takes the file out again. A caller that has the ``current_rows`` of these files saves a read.
         """
         changes = materialize(_with_stored_marks(changes))
-        self._remember(changes.where(f"existed and {DELETED}"))
         removed = self.deleted.read_for(changes).select("file_id", F.lit(True).alias("removed"))
+        self._remember(changes.where(f"existed and {DELETED}"))
         updates = changes.join(removed, "file_id", "left").withColumn(DELETED, F.coalesce("removed", DELETED))
-        self._update(updates, changes, tag, how="left")
+        self._update(updates, self.table.read_for(changes) if current is None else current, tag, how="left")
 
     def mark_queued(self, events: DataFrame) -> None:
         """Set the files of ``queued`` events to ``processing`` and clear their errors, unless they have moved on."""
         latest = events.groupBy("file_id").agg(F.max(_mark("event_time", "event_id")).alias("mark"))
-        self._update(latest.select("file_id", *_new_status("processing", F.col("mark"))), events)
+        self._update(latest.select("file_id", *_new_status("processing", F.col("mark"))), self.table.read_for(events))
 
     def reset(self, jobs: DataFrame) -> None:
         """Set files back to ``pending`` and clear their errors, as of just before their new jobs were ``sent_at``.
@@ -105,7 +110,8 @@ class UploadCatalog:
         Earlier results stay until they are replaced.
         """
         before_sending = _mark("sent_at", F.lit(-(2**63)))
-        self._update(jobs.select("file_id", *_new_status("pending", before_sending)), jobs, force=True)
+        updates = jobs.select("file_id", *_new_status("pending", before_sending))
+        self._update(updates, self.table.read_for(jobs), force=True)
 
     def record_outcomes(self, outcomes: DataFrame, tag: str = "") -> None:
         """Apply job outcomes by ``received_at`` and ``delivery_id``, in whatever batches and order they come.
@@ -126,12 +132,12 @@ class UploadCatalog:
             "success.mark.at as completed_time",
             "success.metadata as extracted_metadata",
         )
-        self._update(updates, outcomes, tag)
+        self._update(updates, self.table.read_for(outcomes), tag)
 
     def _update(
-        self, updates: DataFrame, files: DataFrame, tag: str = "", how: str = "inner", force: bool = False
+        self, updates: DataFrame, current: DataFrame, tag: str = "", how: str = "inner", force: bool = False
     ) -> None:
-        """Write ``updates``, one row for each of the materialized ``files``, over the stored rows.
+        """Write ``updates``, one row per file, over the stored rows. ``current`` has at least those of these files.
 
         Guarded fields change only if their mark is later than the stored one, or by ``force``. With ``how`` set to
         ``left``, files that are not stored are added.
@@ -145,8 +151,8 @@ class UploadCatalog:
         gone = F.col(DELETED) if DELETED in updates.columns else F.lit(False)
         row = [value.alias(name) for name, value in values.items()]
         differs = F.when(gone, stored.isNotNull()).otherwise(~stored.eqNullSafe(F.struct(*row))).alias("differs")
-        current = self.table.read_for(files).select("file_id", F.struct(*names).alias("stored"))
-        merged = updates.join(current, "file_id", how).select(*row, gone.alias(DELETED), differs)
+        before = current.select("file_id", F.struct(*names).alias("stored"))
+        merged = updates.join(before, "file_id", how).select(*row, gone.alias(DELETED), differs)
         # Pushed below these columns, the filter would have Spark derive a constraint for every subset of them.
         self.table.upsert(fence(merged, "differs").where("differs").drop("differs"), tag)
 

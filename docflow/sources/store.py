@@ -111,11 +111,14 @@ class Table:
         whole = self._scan(folders).unionByName(rows, allowMissingColumns=True)
         return self._write(whole, "upsert", self._n_buckets(), tag, buckets)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> Table:
-        """Replace all stored rows of each key in ``rows``. A row flagged ``DELETED`` is not stored itself."""
+    def upsert(self, rows: DataFrame, tag: str = "", *, materialized: bool = False) -> Table:
+        """Replace all stored rows of each key in ``rows``. A row flagged ``DELETED`` is not stored itself.
+
+        The rows are used several times, so they are ``materialized`` here unless the caller has done that.
+        """
         if self.has(tag):
             return self
-        rows = materialize(rows)
+        rows = rows if materialized else materialize(rows)
         added = rows.where(f"{DELETED} is not true").drop(DELETED) if DELETED in rows.columns else rows
         if not self.exists():
             return self.overwrite(added, tag)

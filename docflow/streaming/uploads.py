@@ -40,13 +40,13 @@ def apply_event_stream(
     """
     catalog, news = UploadCatalog(workspace, snapshot), deciding_events(events, idle_seconds)
     summaries = workspace.table("upload_summaries", lifecycle.summarize(news).schema.toNullable(), key=["file_id"])
+    deciders = {part: lifecycle.decider(part) for part in lifecycle.DECIDING_KINDS}
 
     def store_changes(batch: DataFrame, tag: str) -> None:
         # The state of a batch is saved as a side effect of reading it, so read it even if its write is done already.
         touched = materialize(lifecycle.summarize(batch))
-        accumulate(summaries, touched, tag, **{part: lifecycle.decider(part) for part in lifecycle.DECIDING_KINDS})
-        merged = summaries.read_for(touched).join(touched, "file_id", "left_semi")
-        catalog.merge(lifecycle.changes(catalog.snapshot_files(touched), merged), tag)
+        merged, current = accumulate(summaries, touched, tag, **deciders), catalog.current_rows(touched)
+        catalog.merge(lifecycle.changes(catalog.snapshot_files(current), merged), tag, current)
 
     run_stream(news, store_changes, workspace, "upload_catalog", follow, output_mode="update", on_batch=on_batch)
     return catalog.read()
